@@ -28,6 +28,11 @@ def double(number: float | None) -> str:
     return f"double('{float(number)!r}')" if number is not None else "double(NULL)"
 
 
+def array_of(numbers: Iterable[float], kind: str = "double") -> str:
+    """An array literal. Spark folds it from JSON, which parses faster than thousands of numbers."""
+    return f"from_json('[{', '.join(map(str, numbers))}]', 'array<{kind}>')"
+
+
 def named(**formulas: str) -> list[Column]:
     """One aliased column per formula, for ``select`` and ``agg``."""
     return [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]

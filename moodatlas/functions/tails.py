@@ -19,8 +19,6 @@ _SMALLEST_PROBABILITY = 1e-300
 # From here on the chi-squared limit of F is more accurate than the incomplete beta function.
 _LIMIT_DEGREES = 1e7
 
-log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
 
 def as_column(function: Callable[..., np.ndarray], *arguments: str) -> Column:
     """Apply a function of this module to SQL formulas; null if any of them is null."""
@@ -37,6 +35,11 @@ def as_column(function: Callable[..., np.ndarray], *arguments: str) -> Column:
     return evaluate(*(F.expr(f"double({argument})") for argument in arguments))
 
 
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """The logarithm of the gamma function."""
+    return np.vectorize(math.lgamma, otypes=[float])(x)
+
+
 def chi_squared_tail(statistic: np.ndarray, df: np.ndarray) -> np.ndarray:
     """P(X > statistic), through the regularised incomplete gamma function."""
     a, x = df / 2, np.clip(statistic / 2, 1e-300, 1e300)

@@ -10,7 +10,7 @@ from moodatlas.functions.tails import (
     studentised_range_tail,
 )
 from moodatlas.operators.joins import label_pairs
-from moodatlas.operators.moments import SQUARES
+from moodatlas.operators.moments import SQUARES, weighted_products
 
 _BISECTIONS = 80
 
@@ -22,13 +22,12 @@ def f_test(moments: DataFrame) -> DataFrame:
     """
     f_value = "(ss_between / df_between) / (ss_within / df_within)"
     return (
-        moments.select("*", *named(grand_mean="sum(n * mean) OVER () / sum(n) OVER ()"))
-        .agg(
+        moments.agg(
             *named(
                 n="coalesce(sum(n), 0)",
                 df_between="count(*) - 1",
                 df_within="coalesce(sum(n - 1), 0)",
-                ss_between="sum(n * pow(mean - grand_mean, 2))",
+                ss_between=f"abs({weighted_products('n', 'mean', 'mean')})",
                 ss_within=f"sum({SQUARES})",
             )
         )

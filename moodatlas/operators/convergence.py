@@ -15,6 +15,7 @@ from moodatlas.operators.chains import numbered_series
 from moodatlas.operators.joins import join_back
 from moodatlas.operators.moments import merge_moments, moment_columns
 from moodatlas.operators.ordering import usable
+from moodatlas.session import shuffle_width
 
 _FIRST_CHECKPOINT = 51
 _CURVE_CHECKPOINTS = 50
@@ -108,7 +109,11 @@ def _half_chain_moments(draws: DataFrame, by: Sequence[str], early_checkpoints:
         .agg(*moment_columns("value - centre"))
         .where("first <= last")
     )
-    checkpoints = f"""array_distinct(transform(sequence(first, last),
-        j -> if(j = early, shortest, {_FIRST_CHECKPOINT} + j * step)))"""
-    parts = runs.select("*", *named(checkpoint=f"explode({checkpoints})"))
+    early_one = f"{_FIRST_CHECKPOINT} + j * step"
+    parts = (
+        runs.repartition(shuffle_width(draws.sparkSession), *series)
+        .select("*", *named(j="explode(sequence(first, last))"))
+        .where(f"j = early OR {early_one} < shortest")
+        .select("*", *named(checkpoint=f"if(j = early, shortest, {early_one})"))
+    )
     return merge_moments(parts, [*series, "checkpoint"])

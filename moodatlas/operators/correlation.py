@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.functions.numeric import clamp, finite, is_finite
-from moodatlas.functions.sql import named, over, quoted
-from moodatlas.operators.moments import SQUARES
+from moodatlas.functions.sql import named, quoted
+from moodatlas.operators.moments import SQUARES, weighted_products
 
 
 def correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -55,14 +55,10 @@ def member_correlations(groups: DataFrame, factors: Sequence[str]) -> DataFrame:
         *("n", "mean", "sd", "min_value", "max_value"),
         *named(**{name: f"double({finite(quoted(name))})" for name in factors}),
     ).unpivot(["n", "mean", "sd", "min_value", "max_value"], None, "factor", "x")
-
-    def centred(column: str) -> str:
-        return f"{column} - sum(n * {column}) {over(['factor'])} / sum(n) {over(['factor'])}"
-
-    r = f"try_divide(sum(n * dx * dy), sqrt(sum(n * dx * dx) * sum(n * dy * dy + {SQUARES})))"
+    xy, xx, yy = (weighted_products("n", *pair) for pair in (("x", "mean"), ("x", "x"), ("mean", "mean")))
+    r = f"try_divide({xy}, sqrt({xx} * ({yy} + sum({SQUARES}))))"
     found = (
         cells.where("x IS NOT NULL")
-        .select("*", *named(dx=centred("x"), dy=centred("mean")))
         .groupBy("factor")
         .agg(
             *named(

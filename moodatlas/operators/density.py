@@ -9,18 +9,23 @@ enough terms the result equals the direct sum up to rounding.
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
-from moodatlas.functions.numeric import clamp, normal_density, polynomial
-from moodatlas.functions.sql import double, named, over
+from moodatlas.functions.sql import double, evaluated_once, named
 from moodatlas.operators.joins import join_back, join_groups
 from moodatlas.operators.moments import moment_columns
 from moodatlas.operators.ordering import Distribution, distribution, observations
 from moodatlas.operators.quantiles import describe, sketch
-from moodatlas.session import shuffle_width
 
 POINTS = 512
+_STEP = f"((high - low) / {POINTS - 1})"
+_X = f"if(point = {POINTS - 1}, high, low + point * {_STEP})"
+# Bandwidths from its centre at which a kernel underflows to zero.
+_REACH = 40
 # Series terms per bin: 22 reach double precision, 8 are more than a plot can show.
 _EXACT_TERMS = 22
 _PLOT_TERMS = 8
@@ -35,7 +40,7 @@ def density_curve(values: Distribution, adjust: float = 1.0) -> DataFrame:
     The bandwidth is Silverman's rule of thumb times ``adjust``. The points run evenly from three
     bandwidths below the least value to three above the greatest.
     """
-    return smooth(values.counts, describe(values), values.by, adjust)
+    return _as_rows(_curves(values.counts, describe(values), values.by, adjust), values.by)
 
 
 def density_mode(values: Distribution) -> DataFrame:
@@ -46,17 +51,10 @@ def density_mode(values: Distribution) -> DataFrame:
     """
     summary = checkpoint(describe(values))
     peaks = (
-        smooth(values.counts, summary, values.by)
-        .select("*", *named(peak=f"max(density) {over(values.by)}"))
-        .where("density >= peak * (1 - 1e-9)")
-        .groupBy(*values.by)
-        .agg(
-            *named(
-                bandwidth="max(bandwidth)",
-                mode="min_by(x, point)",
-                peak_density="min_by(density, point)",
-            )
-        )
+        _curves(values.counts, summary, values.by)
+        .select("*", evaluated_once(near_peak="array_max(curve) * (1 - 1e-9)"))
+        .select("*", *named(point="int(array_position(transform(curve, d -> d >= near_peak), true)) - 1"))
+        .select(*values.by, "bandwidth", *named(mode=_X, peak_density="get(curve, point)"))
     )
     return join_groups(summary, peaks, values.by)
 
@@ -85,17 +83,22 @@ def sketched_density_curve(rows: DataFrame, value: str, by: Sequence[str] = ())
     if found["unsure"]:
         unsure = join_back(values, sketches.where("NOT sure").select(*by, "n"), by)
         summary = summary.unionByName(describe(distribution(unsure, "value", by)).select(*columns))
-    return smooth(values, summary, by, terms=_PLOT_TERMS)
+    return _as_rows(_curves(values, summary, by, terms=_PLOT_TERMS), by)
+
 
+def _as_rows(curves: DataFrame, by: Sequence[str]) -> DataFrame:
+    points = curves.select("*", F.posexplode_outer("curve").alias("point", "density"))
+    return points.select(*by, "point", "n", "bandwidth", *named(x=_X), "density")
 
-def smooth(
+
+def _curves(
     values: DataFrame,
     summary: DataFrame,
     by: Sequence[str],
     adjust: float = 1.0,
     terms: int = _EXACT_TERMS,
 ) -> DataFrame:
-    """The density curves of weighted ``values``, given each group's :func:`describe` row."""
+    """Each group's ``curve`` as an array, from weighted ``values`` and their :func:`describe` row."""
     if not adjust > 0:
         raise ValueError(f"The bandwidth factor must be positive, got {adjust}.")
     scale = """coalesce(nullif(least(sd, (q3 - q1) / 1.34D), 0), nullif(sd, 0),
@@ -115,43 +118,36 @@ def smooth(
         )
     )
     grid = [*by, "n", "bandwidth", "low", "high"]
-    bins = _series_bins(join_back(values, grids, by).where("n >= 2"), grid, terms)
-    return _evaluate_bins(bins, grid, terms).select(*by, "point", "n", "bandwidth", "x", "density")
-
-
-def _series_bins(values: DataFrame, grid: list[str], terms: int) -> DataFrame:
-    """Per bin, the sums ``term_k`` of ``weight * exp(-u^2 / 2) * u^k / k!`` over its values."""
-    sums = {
-        f"term_{k}": f"sum(damped{' * u' * k}) / {double(math.factorial(k))}" for k in range(terms)
-    }
+    sums = ", ".join(f"sum(damped{' * u' * power})" for power in range(terms))
+    # A kernel is exactly zero beyond its reach, so only a bounded number of bins can matter.
+    to_nearest_point = f"abs(value - low - rint((value - low) / {_STEP}) * {_STEP})"
+    in_reach = f"{to_nearest_point} <= {_REACH} * bandwidth + 1e-15 * (abs(low) + abs(high))"
+    evaluate = F.arrow_udf(_evaluate_curves, "array<double>")
     return (
-        values.select("*", *named(centre="rint(value / bin_width) * bin_width"))
+        join_back(values, grids, by)
+        .where(in_reach)
+        .select("*", *named(centre="rint(value / bin_width) * bin_width"))
         .select("*", *named(u="(value - centre) / bandwidth"))
         .select("*", *named(damped="weight * exp(-u * u / 2)"))
         .groupBy(*grid, "centre")
-        .agg(*named(**sums))
+        .agg(*named(bin=f"array(centre, {sums})"))
+        .groupBy(*grid)
+        .agg(*named(bins="collect_list(bin)"))
+        .select(*grid, evaluate(F.struct("n", "bandwidth", "low", "high"), "bins").alias("curve"))
     )
 
 
-def _evaluate_bins(bins: DataFrame, grid: list[str], terms: int) -> DataFrame:
-    """Add each bin to the points that it can lift by 1e-15; the lowest bins visit all points."""
-    last = POINTS - 1
-    step = f"((high - low) / {last})"
-    reach = "(bandwidth * (1 + sqrt(2 * greatest(32, ln(1e15 / bandwidth)))))"
-
-    def index(x: str) -> str:
-        return f"int({clamp(f'({x} - low) / {step}', 0, last)})"
-
-    points = f"""if(centre - 4 * bandwidth <= low, sequence(0, {last}),
-        sequence({index(f"centre - {reach}")}, {index(f"centre + {reach} + {step}")}))"""
-    series = polynomial("t", [f"term_{k}" for k in range(terms)])
-    # Bins are few but each fans out, so they are spread before adaptive execution packs them.
-    return (
-        bins.repartition(shuffle_width(bins.sparkSession), *grid, "centre")
-        .select("*", *named(point=f"explode({points})"))
-        .select("*", *named(x=f"if(point = {last}, high, low + point * {step})"))
-        .select("*", *named(t="(x - centre) / bandwidth"))
-        .groupBy(*grid, "point", "x")
-        .agg(*named(total=f"sum(if(abs(t) < 39, {normal_density('t')} * {series}, 0))"))
-        .select("*", *named(density="greatest(total, 0) / (n * bandwidth)"))
-    )
+def _evaluate_curves(grids: pa.Array, groups: pa.Array) -> pa.Array:
+    """Sum each group's bins at its points. A bin is its centre and its sums of powers."""
+    curves = []
+    for grid, group in zip(grids.to_pylist(), groups):
+        centres, *sums = group.values.flatten().to_numpy().reshape(len(group), -1).T
+        points = np.linspace(grid["low"], grid["high"], POINTS)
+        t = np.clip((points - centres[:, None]) / grid["bandwidth"], -_REACH, _REACH)
+        series = np.zeros_like(t)
+        for power in reversed(range(len(sums))):
+            series *= t
+            series += sums[power][:, None] / float(math.factorial(power))
+        total = np.maximum((series * np.exp(-t * t / 2)).sum(axis=0), 0)
+        curves.append(total / (grid["n"] * grid["bandwidth"] * math.sqrt(2 * math.pi)))
+    return pa.array(curves, pa.list_(pa.float64()))

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 
 from moodatlas.checkpoints import checkpoint
 from moodatlas.functions.numeric import clamp
-from moodatlas.functions.sql import double, named
+from moodatlas.functions.sql import array_of, double, named
 from moodatlas.operators.intervals import highest_density_intervals
 from moodatlas.operators.joins import join_back, join_groups
-from moodatlas.operators.ordering import Distribution, observations, with_range
+from moodatlas.operators.ordering import Distribution, observations, with_ranges
 
 # A value within this share of a bin's width from a break counts as lying on it.
 _FUZZ = 1e-7
@@ -36,9 +36,9 @@ def histogram(rows: DataFrame, value: str, by: Sequence[str], breaks: Sequence[f
         f"value BETWEEN {double(edges[0])} AND {double(edges[-1])}"
     )
     cuts = np.nextafter(edges[1:-1] + _FUZZ * np.diff(edges).mean(), np.inf)
-    lookup = f"from_json('{edges.tolist()}', 'array<double>')"
+    lookup = array_of(edges)
     return _with_density(
-        with_range(inside, "value", cuts, "passed")
+        with_ranges(inside, "value", passed=cuts)
         .groupBy(*by, "passed")
         .agg(*named(n="count(*)"))
         .groupBy(*by)

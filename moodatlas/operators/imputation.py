@@ -6,29 +6,33 @@ of the rows with the closest predictions. Observed cells never change, and every
 that was really observed.
 
 One step is one shuffle. Rows are cut into ranges of prediction, donors near a cut are copied to
-the ranges that may need them, and a window finds each gap's neighbours. The sums for the next
-regression are taken while the step's result is stored. Complete rows are stored only once.
+the ranges that may need them, and each range matches its own gaps. The sums for the next
+regression are taken while the step's result is stored. A table measured to fit a single range
+needs no shuffle between steps, and gets the same fills without them.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.numeric import finite, uniform
-from moodatlas.functions.sql import INFINITY, double, named, over, quoted
-from moodatlas.operators.ordering import range_cuts, range_sample, with_range
+from moodatlas.functions.sql import double, named, quoted
+from moodatlas.operators.ordering import range_cuts, range_sample, with_ranges
 from moodatlas.operators.regression import symmetric_matrix
-from moodatlas.session import side_by_side
+from moodatlas.session import rows_per_task, shuffle_width, side_by_side
 
 # Added to the diagonal of the standardised regression, so that collinear columns do no harm.
 _RIDGE = 1e-5
 # Standard deviations of seeded noise in a prediction. It breaks ties and lets a hot value split.
-_JITTER = 1e-9
+_JITTER = 1e-8
 
 
 def impute(
@@ -45,7 +49,8 @@ def impute(
 
     ``key`` must identify a row. ``predictors`` help to predict but are not filled themselves.
     """
-    return _Imputer(rows, key, columns, predictors, sweeps, donors).complete(seed)
+    options = {"times": 1, "sweeps": sweeps, "donors": donors, "seed": seed}
+    return impute_repeatedly(rows, key, columns, predictors, **options).drop("imputation")
 
 
 def impute_repeatedly(
@@ -59,149 +64,165 @@ def impute_repeatedly(
     donors: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """Independent results of :func:`impute`, run side by side and numbered by ``imputation``."""
-    imputer = _Imputer(rows, key, columns, predictors, sweeps, donors)
-
-    def numbered(number: int) -> DataFrame:
-        return imputer.complete(seed * times + number).withColumn("imputation", F.lit(number))
-
-    runs = [partial(numbered, number) for number in range(1, times + 1)]
-    return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, runs))
-
-
-class _Imputer:
-    """A table split into complete and incomplete rows, with variable ``i`` as ``_x{i}, _gap{i}``."""
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: str,
-        columns: Sequence[str],
-        predictors: Sequence[str],
-        sweeps: int,
-        donors: int,
-    ):
-        if sweeps < 1 or donors < 1:
-            raise ValueError(f"Sweeps and donors must be positive, got {sweeps} and {donors}.")
-        cells = {name: f"double({finite(quoted(name))})" for name in [*columns, *predictors]}
-        # Single precision hides the order of summation, which would otherwise change the fills.
-        self._rows, found = checkpoint_and_measure(
-            rows,
-            size="count(*)",
-            observed=_array(f"count({cell})" for cell in cells.values()),
-            mean=_array(f"float(coalesce(avg({cell}), 0))" for cell in cells.values()),
-            sd=_array(f"float(coalesce(nullif(stddev_pop({cell}), 0), 1))" for cell in cells.values()),
-        )
-        self._key, self._columns, self._donors = quoted(key), list(columns), donors
-        self._size, self._observed = found["size"], found["observed"]
-        self._scores = [
-            f"((_x{i} - {double(mean)}) / {double(sd)})"
-            for i, (mean, sd) in enumerate(zip(found["mean"], found["sd"]))
-        ]
-        self._targets = [i for i in range(len(columns)) if 0 < self._observed[i] < self._size]
-        self._steps = self._targets * sweeps
-
-        start = self._rows.select(
-            "*",
-            *named(**{f"_gap{i}": f"{cells[columns[i]]} IS NULL" for i in self._targets}),
-            *named(
-                **{
-                    f"_x{i}": f"coalesce({cell}, {double(found['mean'][i])})"
-                    for i, cell in enumerate(cells.values())
-                }
-            ),
+    """Independent results of :func:`impute`, numbered from 1 in the column ``imputation``."""
+    if min(times, sweeps, donors) < 1:
+        raise ValueError("The numbers of imputations, sweeps and donors must be positive.")
+    spark = rows.sparkSession
+    cells = {f"_x{i}": f"double({finite(quoted(n))})" for i, n in enumerate([*columns, *predictors])}
+    # Single precision hides the order of summation, which would otherwise change the fills.
+    table, found = checkpoint_and_measure(
+        rows.select(*named(_key=quoted(key), **cells)),
+        size="count(*)",
+        observed=_array(f"count({x})" for x in cells),
+        mean=_array(f"float(coalesce(avg({x}), 0))" for x in cells),
+        sd=_array(f"coalesce(nullif(float(stddev_pop({x})), 0), 1)" for x in cells),
+    )
+    targets = [i for i in range(len(columns)) if 0 < found["observed"][i] < found["size"]]
+    chain = _Chain(found["size"], np.array(found["mean"]), np.array(found["sd"]), targets, sweeps, donors)
+
+    numbers = f"explode(sequence(1, {times}))"
+    if chain.size <= rows_per_task(spark):
+        state = chain.start(table, numbers, seed).repartition(shuffle_width(spark), "imputation")
+        filled = state.groupBy("imputation").applyInArrow(lambda t: chain.run_in_place(t), state.schema)
+    else:
+        runs = [partial(chain.run, chain.start(table, str(i + 1), seed)) for i in range(times)]
+        filled = reduce(DataFrame.unionByName, side_by_side(spark, runs))
+
+    def completed(i: int, name: str):
+        fill = F.expr(f"_x{i}" if i in targets else "NULL").cast(rows.schema[name].dataType)
+        return F.coalesce(F.expr(finite(quoted(name))), fill)
+
+    return (
+        rows.select("*", *named(_key=quoted(key), imputation=numbers))
+        .join(filled.where(chain.has_gap).hint("shuffle_hash"), ["_key", "imputation"], "left")
+        .withColumns({name: completed(i, name) for i, name in enumerate(columns)})
+        .select(*map(quoted, rows.columns), "imputation")
+    )
+
+
+@dataclass(frozen=True)
+class _Chain:
+    """The steps of one imputation. Its state holds variable ``i`` as ``_x{i}`` and ``_gap{i}``.
+
+    A row's random numbers are the fractional parts of multiples of its seeded ``_ticket``.
+    """
+
+    size: int
+    mean: np.ndarray
+    sd: np.ndarray
+    targets: list[int]
+    sweeps: int
+    donors: int
+
+    @property
+    def has_gap(self) -> str:
+        return " OR ".join(["false", *(f"_gap{i}" for i in self.targets)])
+
+    def start(self, table: DataFrame, number: str, seed: int) -> DataFrame:
+        """The state before the first step, with every gap at its column's mean."""
+        return table.select("*", *named(imputation=number)).select(
+            *("_key", "imputation"),
+            *named(_ticket=uniform(seed, "_key, imputation")),
+            *named(**{f"_gap{i}": f"_x{i} IS NULL" for i in self.targets}),
+            *named(**{f"_x{i}": f"coalesce(_x{i}, {double(m)})" for i, m in enumerate(self.mean)}),
         )
-        has_gap = " OR ".join(["false", *(f"_gap{i}" for i in self._targets)])
-        self._complete, self._complete_sums = self._store(start.where(f"NOT ({has_gap})"), None)
-        self._incomplete = self._store(start.where(has_gap), next(iter(self._steps), None))
-
-    def complete(self, seed: int) -> DataFrame:
-        """Run all sweeps and return the table with its original columns."""
-        incomplete, sums = self._incomplete
-        for step, (target, following) in enumerate(itertools.pairwise([*self._steps, None])):
-            noise = uniform(seed, f"{self._key}, {step}, 0")
-            prediction = f"{self._regression(sums + self._complete_sums, target)} + {_JITTER} * {noise}"
-            choice = uniform(seed, f"{self._key}, {step}, 1")
-            incomplete, sums = self._store(self._match(incomplete, target, prediction, choice), following)
-
-        filled = {
-            name: F.expr(f"_x{i}" if self._observed[i] else "NULL").cast(self._rows.schema[name].dataType)
-            for i, name in enumerate(self._columns)
-        }
-        return self._complete.unionByName(incomplete).withColumns(filled).select(*self._rows.columns)
-
-    def _store(self, rows: DataFrame, target: int | None) -> tuple[DataFrame, np.ndarray]:
-        """Store rows and sum the products of (1, scores...) over those that observe ``target``."""
-        terms = ["1D", *self._scores]
-        counts = "1" if target is None else f"int(NOT _gap{target})"
+
+    def run(self, state: DataFrame) -> DataFrame:
+        """Run all steps over the cluster and return the rows that had gaps."""
+        steps = self.targets * self.sweeps
+        complete, complete_sums = self._store(state.where(f"NOT ({self.has_gap})"), [])
+        state, sums = self._store(state.where(self.has_gap), steps)
+        for step, target in enumerate(steps):
+            slopes = self._slopes(sums + complete_sums, target)
+            terms = [f"{double(b)} * (_x{i} - {double(self.mean[i])})" for i, b in enumerate(slopes)]
+            noise = f"{_JITTER} * (_ticket * {double(_multiplier(step, 0))} % 1)"
+            predicted = named(_prediction=" + ".join([*terms, noise]))
+            # Complete rows only give, so they travel with nothing but their value.
+            pool = state.select("*", *predicted).unionByName(
+                complete.select(f"_x{target}", *predicted), allowMissingColumns=True
+            )
+            state, sums = self._store(self._match_by_range(pool, target, step), steps[step + 1 :])
+        return state
+
+    def run_in_place(self, state: pa.Table) -> pa.Table:
+        """Run all steps on a state that is a single range."""
+        for step, target in enumerate(self.targets * self.sweeps):
+            centred = np.array([state[f"_x{i}"].to_numpy() - m for i, m in enumerate(self.mean)])
+            terms = np.vstack([np.ones(len(state)), centred / self.sd[:, None]])
+            terms = terms[:, ~state[f"_gap{target}"].to_numpy()]
+            fitted = sum(b * x for b, x in zip(self._slopes(terms @ terms.T, target), centred))
+            noise = _JITTER * (state["_ticket"].to_numpy() * _multiplier(step, 0) % 1)
+            state = self._match(state, fitted + noise, target, step)
+        return state
+
+    def _store(self, state: DataFrame, upcoming: list[int]) -> tuple[DataFrame, np.ndarray]:
+        """Store rows, summing the standardised products of those that observe the next target."""
+        scales = enumerate(zip(self.mean, self.sd))
+        terms = ["1D", *(f"((_x{i} - {double(m)}) / {double(s)})" for i, (m, s) in scales)]
+        counts = f"int(NOT _gap{upcoming[0]})" if upcoming else "1"
         products = itertools.combinations_with_replacement(terms, 2)
         stored, found = checkpoint_and_measure(
-            rows, sums=_array(f"coalesce(sum({counts} * {a} * {b}), 0)" for a, b in products)
+            state, sums=_array(f"coalesce(sum({counts} * {a} * {b}), 0)" for a, b in products)
         )
         return stored, symmetric_matrix(found["sums"], len(terms))
 
-    def _regression(self, sums: np.ndarray, target: int) -> str:
-        """The formula that predicts ``target``, up to a constant, from the other variables."""
-        others = [i for i in range(len(self._scores)) if i != target]
+    def _slopes(self, sums: np.ndarray, target: int) -> np.ndarray:
+        """Each variable's effect per unit on the standardised target; 0 for the target itself."""
+        others = np.arange(len(self.sd)) != target
         means = sums[0, 1:] / sums[0, 0]
-        covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means)
-        slopes = np.linalg.solve(
-            covariance[np.ix_(others, others)] + _RIDGE * np.eye(len(others)), covariance[others, target]
-        )
-        terms = [f"{double(round(slope, 7))} * {self._scores[i]}" for slope, i in zip(slopes, others)]
-        return " + ".join(terms) or "0"
-
-    def _match(self, incomplete: DataFrame, target: int, prediction: str, choice: str) -> DataFrame:
-        """The incomplete rows, with each gap of ``target`` filled from one of its closest donors."""
-        value, is_gap = f"_x{target}", f"_gap{target}"
-        columns = incomplete.columns
-        predicted = named(_prediction=prediction)
-        pool = incomplete.select("*", *predicted).unionByName(
-            self._complete.select(value, *predicted), allowMissingColumns=True
-        )
-        # Complete rows only give, so they travel without their other columns, gap flags included.
-        is_donor = f"{is_gap} IS NOT TRUE"
-        window = over(["_range"], "_prediction")
-        neighbours = {
-            f"_{side}{distance}": f"{side}(_donor, {distance}) IGNORE NULLS {window}"
-            for side in ("lag", "lead")
-            for distance in range(1, self._donors + 1)
-        }
-        by_distance = _array(
-            f"struct(coalesce(abs({n}._prediction - _prediction), {INFINITY}), {n}.value AS value)"
-            for n in neighbours
-        )
-        rank = f"int({choice} * {min(self._donors, self._observed[target])})"
-        return (
-            self._in_ranges(pool, is_donor)
-            .select("*", *named(_donor=f"if({is_donor}, struct(_prediction, {value} AS value), NULL)"))
-            .select("*", *named(**neighbours))
-            .where(f"{is_gap} IS NOT NULL AND _range = _home")
-            .withColumn(value, F.expr(f"if({is_gap}, sort_array({by_distance})[{rank}].value, {value})"))
-            .select(*columns)
-        )
+        covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means) + _RIDGE * np.eye(len(means))
+        slopes = np.zeros(len(means))
+        slopes[others] = np.linalg.solve(covariance[np.ix_(others, others)], covariance[others, target])
+        return slopes.round(7) / self.sd
 
-    def _in_ranges(self, pool: DataFrame, is_donor: str) -> DataFrame:
-        """Put each row in its ``_home`` range, and each donor also in every ``_range`` near it.
+    def _match_by_range(self, pool: DataFrame, target: int, step: int) -> DataFrame:
+        """Send each row to its ``_home`` range and each donor to all ranges near it, then match.
 
-        A range reaches past its ends as far as the last of the closest donors in the sample. The
+        A range reaches past its ends as far as the last of the closest donors in a sample. The
         whole table has at least those donors there, so no closer one is ever missed.
         """
-        sample = range_sample(pool.select("_prediction", *named(donor=is_donor)), self._size)
-        if sample is None:
-            return pool.select("*", *named(_home="0", _range="0"))
-        cuts = range_cuts(sample["_prediction"])
-        donors = np.sort(sample["_prediction"][sample["donor"]])
-        padded = np.concatenate([[-np.inf] * self._donors, donors, [np.inf] * self._donors])
-        next_up = np.searchsorted(donors, cuts) + self._donors
-        pool = with_range(pool, "_prediction", cuts, "_home")
-        reach_up = np.nextafter(padded[next_up + self._donors - 1], np.inf)
-        pool = with_range(pool, "_prediction", reach_up, "_first")
-        pool = with_range(pool, "_prediction", padded[next_up - self._donors], "_last")
-        return pool.select(
-            "*", *named(_range=f"explode(if({is_donor}, sequence(_first, _last), array(_home)))")
+        is_donor = f"_gap{target} IS NOT TRUE"
+        sample = range_sample(pool.select("_prediction", *named(donor=is_donor)), self.size)
+        cuts, donors = range_cuts(sample["_prediction"]), np.sort(sample["_prediction"][sample["donor"]])
+        padded = np.concatenate([[-np.inf] * self.donors, donors, [np.inf] * self.donors])
+        next_up = np.searchsorted(donors, cuts) + self.donors
+        reach_up = np.nextafter(padded[next_up + self.donors - 1], np.inf)
+        reach_down = padded[next_up - self.donors]
+        schema = pool.drop("_prediction").schema
+
+        def match(rows: pa.Table) -> pa.Table:
+            matched = self._match(rows, rows["_prediction"].to_numpy(), target, step)
+            stays = pc.field("_ticket").is_valid() & (pc.field("_range") == pc.field("_home"))
+            return matched.filter(stays).select(schema.names)
+
+        return (
+            with_ranges(pool, "_prediction", _home=cuts, _first=reach_up, _last=reach_down)
+            .select("*", *named(_range=f"explode(if({is_donor}, sequence(_first, _last), array(_home)))"))
+            .drop("_first", "_last")
+            .groupBy("_range")
+            .applyInArrow(match, schema)
         )
 
+    def _match(self, rows: pa.Table, prediction: np.ndarray, target: int, step: int) -> pa.Table:
+        """Fill each gap of ``target`` from one of the donors with the closest predictions."""
+        values = rows[f"_x{target}"].to_numpy().copy()
+        gap = rows[f"_gap{target}"].fill_null(False).to_numpy()
+        # Complex numbers sort by prediction and then by value, whatever order the rows came in.
+        offers = np.pad(np.sort(prediction[~gap] + 1j * values[~gap]), self.donors, constant_values=np.inf)
+        wanted = prediction[gap]
+        first = np.searchsorted(offers.real[self.donors : -self.donors], wanted)
+        nearby = offers[first[:, None] + np.arange(2 * self.donors)]
+        closest = np.argsort(np.abs(nearby.real - wanted[:, None]), axis=1, kind="stable")
+        luck = rows["_ticket"].to_numpy()[gap] * _multiplier(step, 1) % 1
+        each, pick = np.arange(len(wanted)), (luck * min(self.donors, (~gap).sum())).astype(int)
+        values[gap] = nearby.imag[each, closest[each, pick]]
+        index = rows.schema.get_field_index(f"_x{target}")
+        return rows.set_column(index, rows.field(index), [values])
+
+
+def _multiplier(step: int, use: int) -> float:
+    return np.random.default_rng([step, use]).uniform(1e3, 1e4)
+
 
-def _array(formulas) -> str:
+def _array(formulas: Iterable[str]) -> str:
     return f"array({', '.join(formulas)})"

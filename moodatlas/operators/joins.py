@@ -110,5 +110,7 @@ def _bytes(value: str, kind: T.DataType) -> str:
         return " + ".join(["16", *fields])
     if isinstance(kind, T.ArrayType):
         item = _bytes("item", kind.elementType)
+        if "item" not in item:
+            return f"24 + ({item}) * bigint(coalesce(array_size({value}), 0))"
         return f"24 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
     return "8"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from moodatlas.functions.sql import double, named, over
+from moodatlas.functions.sql import double, named
 from moodatlas.operators.ordering import observations
 
 # A group's summed squared distance from its own mean, from its moments row.
@@ -26,39 +26,44 @@ def moment_columns(value: str) -> list[Column]:
     )
 
 
+def weighted_moment_columns() -> list[Column]:
+    """:func:`moment_columns` for rows that each stand for ``weight`` copies of their ``value``."""
+    return _combined("weight", "value", "value", "value", "0")
+
+
+def weighted_products(weight: str, x: str, y: str) -> str:
+    """An aggregate: the sum of ``weight * (x - mean x) * (y - mean y)``, about the weighted means.
+
+    Spark's one-pass covariance takes no weights, and raw sums of squares cancel badly far from
+    zero. Two unweighted covariances give the same sum without that loss.
+    """
+    mean_x = f"sum({weight} * {x}) / sum({weight})"
+    return f"(count(*) * (covar_pop({weight} * {x}, {y}) - {mean_x} * covar_pop({weight}, {y})))"
+
+
 def moments(
     rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """One row of :func:`moment_columns` per group; ``weight`` says how often a row counts."""
-    values = observations(rows, value, by, weight)
-    if weight is None:
-        return values.groupBy(*by).agg(*moment_columns("value"))
-    # Spark's stable variance takes no weights, so equally weighted rows are summarised first.
-    parts = values.groupBy(*by, "weight").agg(*moment_columns("value"))
-    return _merge(parts, by, size="n * weight", squares=f"{SQUARES} * weight")
+    columns = moment_columns("value") if weight is None else weighted_moment_columns()
+    return observations(rows, value, by, weight).groupBy(*by).agg(*columns)
 
 
 def merge_moments(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine the moments of disjoint parts of each group into those of the whole group."""
-    return _merge(parts, by, size="n", squares=SQUARES)
+    renamed = parts.select(*by, *named(size="n", at="mean", low="min_value", high="max_value", ss=SQUARES))
+    return renamed.groupBy(*by).agg(*_combined("size", "at", "low", "high", "sum(ss)"))
 
 
-def _merge(parts: DataFrame, by: Sequence[str], size: str, squares: str) -> DataFrame:
-    varies = "min(min_value) < max(max_value)"
-    variance = "sum(_squares + _size * pow(mean - _centre, 2)) / (sum(_size) - 1)"
-    centre = f"sum({size} * mean) {over(by)} / sum({size}) {over(by)}"
-    return (
-        parts.select("*", *named(_size=size, _squares=squares, _centre=centre))
-        .groupBy(*by)
-        .agg(
-            *named(
-                n="coalesce(sum(_size), 0)",
-                mean=f"if({varies}, max(_centre), min(min_value))",
-                sd=f"CASE WHEN {varies} THEN sqrt({variance}) WHEN sum(_size) > 1 THEN 0D END",
-                min_value="min(min_value)",
-                max_value="max(max_value)",
-            )
-        )
+def _combined(size: str, mean: str, low: str, high: str, within: str) -> list[Column]:
+    varies = f"min({low}) < max({high})"
+    variance = f"({within} + greatest({weighted_products(size, mean, mean)}, 0)) / (sum({size}) - 1)"
+    return named(
+        n=f"coalesce(sum({size}), 0)",
+        mean=f"if({varies}, sum({size} * {mean}) / sum({size}), min({low}))",
+        sd=f"CASE WHEN {varies} THEN sqrt({variance}) WHEN sum({size}) > 1 THEN 0D END",
+        min_value=f"min({low})",
+        max_value=f"max({high})",
     )
 
 

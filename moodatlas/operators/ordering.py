@@ -9,16 +9,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.numeric import is_finite
-from moodatlas.functions.sql import listed, named, over, quoted
+from moodatlas.functions.sql import array_of, listed, named, over, quoted
 from moodatlas.session import rows_per_task, shuffle_width
 
-SAMPLES_PER_RANGE = 50
-_MOST_RANGES = 20_000
+_SAMPLES_PER_RANGE = 100
+_LONGEST_RANGE = 2_000_000
+_MOST_RANGES = 50_000
 # Sequence numbers that agree in all but this many low bits are ordered in one task.
 _BLOCK_BITS = 16
 
@@ -29,7 +30,7 @@ class Distribution:
 
     ``counts`` has one row per group and distinct ``value``, with its ``weight``. ``ranked`` adds
     ``below`` and ``ties``, the numbers of lower and of equal values in the group, and the group's
-    ``n`` and ``mean``. Quantiles, intervals, densities and rank tests all start from here.
+    size ``n``. Quantiles, intervals, densities and rank tests all start from here.
     """
 
     by: tuple[str, ...]
@@ -72,57 +73,48 @@ def distribution(
         .agg(*named(weight="sum(weight)")),
         rows="count(*)",
     )
-    sample = range_sample(counts.select("value"), size["rows"])
-    if sample is None:
-        ranked = counts.select("*", *_standing(by), *_totals(by, "weight", "weight * value"))
+    cuts = _cuts_for_large_groups(counts, by, size["rows"])
+    if cuts is None:
+        whole = over(by, "value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        ranked = counts.select("*", *_standing(by, labels), *named(n=f"sum(weight) {whole}"))
         return Distribution(tuple(by), counts, ranked)
 
-    ranged = with_range(counts, "value", range_cuts(sample["value"]), "_range")
-    part = [*by, "_range"]
-    offsets = (
-        ranged.groupBy(*part)
-        .agg(*named(size="sum(weight)", total="sum(weight * value)"))
-        .select(
-            *part,
-            *named(_offset=f"sum(size) {over(by, '_range')} - size"),
-            *_totals(by, "size", "total"),
-        )
-    )
+    ranged, part = with_ranges(counts, "value", _range=cuts), [*by, "_range"]
+    offsets = _offsets(ranged, by, ["_range"], "sum(weight)")
     ranked = (
-        ranged.select("*", *_standing(part))
-        .join(offsets.hint("merge"), part)
+        ranged.select("*", *_standing(part, labels))
+        .join(offsets, part)
         .withColumn("below", F.expr("below + _offset"))
         .drop("_range", "_offset")
     )
     return Distribution(tuple(by), counts, ranked)
 
 
-def range_sample(table: DataFrame, rows: int) -> dict[str, np.ndarray] | None:
-    """A bounded sample from which to cut ``table`` into ranges; None if one task can sort it.
+def range_sample(table: DataFrame, rows: int) -> dict[str, np.ndarray]:
+    """A bounded sample from which to cut a table of ``rows`` rows into ranges.
 
     The sample only balances the work. No result depends on it.
     """
     spark = table.sparkSession
-    if rows <= rows_per_task(spark):
-        return None
-    wanted = SAMPLES_PER_RANGE * min(4 * shuffle_width(spark), _MOST_RANGES)
-    sample = table.sample(min(1.0, wanted / rows), seed=0).toArrow()
+    ranges = min(max(4 * shuffle_width(spark), rows // _LONGEST_RANGE), _MOST_RANGES)
+    sample = table.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / rows), seed=0).toArrow()
     return {name: sample[name].to_numpy() for name in sample.column_names}
 
 
 def range_cuts(sample: np.ndarray) -> np.ndarray:
     """Ascending values that cut the sampled table into ranges of similar size."""
-    return np.sort(sample)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    return np.sort(sample)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
-def with_range(rows: DataFrame, value: str, cuts: np.ndarray, name: str) -> DataFrame:
-    """Add the column ``name``: how many of ``cuts`` lie at or below the finite ``value``."""
-    splits = np.unique(np.concatenate([[-np.inf, 0.0, np.inf], cuts])) + 0.0
-    passed = np.searchsorted(np.sort(cuts), splits, side="right")
-    bucketed = Bucketizer(splits=splits.tolist(), inputCol=value, outputCol=name).transform(rows)
-    return bucketed.withColumn(
-        name, F.expr(f"from_json('{passed.tolist()}', 'array<int>')[int({quoted(name)})]")
-    )
+def with_ranges(rows: DataFrame, value: str, **cuts: np.ndarray) -> DataFrame:
+    """For each named list of cuts, add how many of them lie at or below the finite ``value``."""
+    splits = np.unique(np.concatenate([[-np.inf, 0.0, np.inf], *cuts.values()])) + 0.0
+    passed = {
+        name: f"{array_of(np.searchsorted(np.sort(at), splits, side='right'), 'int')}[int(_bucket)]"
+        for name, at in cuts.items()
+    }
+    bucketizer = Bucketizer(splits=splits.tolist(), inputCol=value, outputCol="_bucket")
+    return bucketizer.transform(rows).select("*", *named(**passed)).drop("_bucket")
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -134,29 +126,41 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     *major, sequence = order
     blocked = rows.select("*", *named(_block=f"shiftright({quoted(sequence)}, {_BLOCK_BITS})"))
     part = [*by, *major, "_block"]
-    offsets = (
-        blocked.groupBy(*part)
-        .agg(*named(size="count(*)"))
-        .select(
-            *part,
-            *named(
-                _offset=f"sum(size) {over(by, listed([*major, '_block']))} - size",
-                n=f"sum(size) {over(by)}",
-            ),
-        )
-    )
-    return blocked.join(offsets.hint("shuffle_hash"), part).select(
+    return blocked.join(_offsets(blocked, by, [*major, "_block"], "count(*)"), part).select(
         *rows.columns,
         *named(position=f"_offset + row_number() {over(part, quoted(sequence))}"),
         "n",
     )
 
 
-def _standing(part: Sequence[str]) -> list:
-    ties = f"sum(weight) {over([*part, 'value'])}"
+def _cuts_for_large_groups(counts: DataFrame, by: Sequence[str], rows: int) -> np.ndarray | None:
+    """Where to cut the values, or None if no group is more than a task's fair share."""
+    spark = counts.sparkSession
+    if rows <= rows_per_task(spark):
+        return None
+    sample = range_sample(counts.select("value", F.xxhash64(F.lit(0), *by).alias("group")), rows)
+    _, sizes = np.unique(sample["group"], return_counts=True)
+    if sizes.max() / sizes.sum() <= max(rows_per_task(spark) / rows, 0.25 / shuffle_width(spark)):
+        return None
+    return range_cuts(sample["value"])
+
+
+def _standing(part: Sequence[str], labels: Sequence[str]) -> list[Column]:
+    """``below`` and ``ties`` within a part. Only with labels can a value have several rows."""
+    peers = over(part, "value RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    ties = f"sum(weight) {peers}" if labels else "weight"
     return named(below=f"sum(weight) {over(part, 'value')} - {ties}", ties=ties)
 
 
-def _totals(by: Sequence[str], size: str, total: str) -> list:
-    n = f"sum({size}) {over(by)}"
-    return named(n=n, mean=f"sum({total}) {over(by)} / {n}")
+def _offsets(rows: DataFrame, by: Sequence[str], part: Sequence[str], size: str) -> DataFrame:
+    """Per part of a group, the ``_offset`` of the parts before it and the group's size ``n``.
+
+    The rows are shuffled by part anyway, so joining them to this needs no further shuffle.
+    """
+    before, whole = f"sum(size) {over(by, listed(part))} - size", f"sum(size) {over(by)}"
+    return (
+        rows.groupBy(*by, *part)
+        .agg(*named(size=size))
+        .select(*by, *part, *named(_offset=before, n=whole))
+        .hint("shuffle_hash")
+    )

@@ -30,24 +30,30 @@ class Lexicon:
     """
 
     def __init__(self, table: DataFrame):
-        entries = table.select(
-            "word",
-            *named(entry="struct(polarity, if(is_modifier, intensity, NULL) AS intensity)"),
-        )
-        is_symbol = F.col("word").rlike(r"\P{L}")
-        limit = rows_per_task(table.sparkSession)
-        head = (
-            entries.select("*", is_symbol.alias("is_symbol"), *named(bucket=_bucket("word")))
-            .limit(limit + 1)
-            .toArrow()
-            .to_pylist()
+        spark = table.sparkSession
+        # Negations and the exclamation mark get entries without a polarity, unless they have one.
+        entries = (
+            spark.tvf.explode(F.lit([*NEGATIONS, "!"]))
+            .toDF("word")
+            .unionByName(table, allowMissingColumns=True)
+            .select(
+                "word",
+                F.struct(
+                    "polarity",
+                    *named(intensity="if(is_modifier, intensity, NULL)", exclaims="word = '!'"),
+                    F.col("word").isin(*NEGATIONS).alias("negates"),
+                ).alias("entry"),
+                *named(is_symbol=r"polarity IS NOT NULL AND word RLIKE r'\P{L}'", bucket=_bucket("word")),
+            )
         )
-        if len(head) <= limit:
+        head = entries.limit(rows_per_task(spark) + 1).toArrow().to_pylist()
+        if len(head) <= rows_per_task(spark):
             self._inline, self._lookup = _bucketed_maps(head), None
             self._symbols = [row["word"] for row in head if row["is_symbol"]]
         else:
-            self._inline, self._lookup = None, Lookup(entries)
-            self._symbols = [row.word for row in entries.where(is_symbol).take(_MOST_SYMBOLS + 1)]
+            self._inline = None
+            self._lookup = Lookup(entries.groupBy("word").agg(*named(entry="max(entry)")))
+            self._symbols = [row.word for row in entries.where("is_symbol").take(_MOST_SYMBOLS + 1)]
         if len(self._symbols) > _MOST_SYMBOLS:
             raise ValueError(f"A lexicon may have at most {_MOST_SYMBOLS} entries with non-letters.")
 
@@ -60,24 +66,22 @@ class Lexicon:
         assessment by -0.5. Before that, each ``!`` multiplies the latest assessment by 1.25,
         within [-1, 1].
         """
-        negations = ", ".join("'" + word.replace("'", r"\'") + "'" for word in NEGATIONS)
-        modifier = "get(_entries, i - 1).intensity"
-        negated = f"""(get(_tokens, i - 1) IN ({negations})
-            OR {modifier} IS NOT NULL AND get(_tokens, i - 2) IN ({negations}))"""
-        strength = f"""coalesce(
-            if({negated}, _entries[i].polarity / {modifier}, _entries[i].polarity * {modifier}),
-            _entries[i].polarity)"""
+        polarity, modifier = "_entries[i].polarity", "get(_entries, i - 1).intensity"
+        negated = f"""(get(_entries, i - 1).negates
+            OR {modifier} IS NOT NULL AND get(_entries, i - 2).negates)"""
+        strength = f"""CASE WHEN {modifier} IS NULL THEN {polarity}
+            WHEN {negated} THEN {polarity} / {modifier} ELSE {polarity} * {modifier} END"""
         # The latest assessment stays open, because exclamation marks may still follow it.
         tally = f"""aggregate(
-            sequence(0, size(_tokens)),
+            array_compact(transform(_entries, (entry, i) -> if(entry IS NULL, NULL, i))),
             struct(0 AS count, 0D AS closed, 0D AS open, 0D AS factor),
             (t, i) -> CASE
-                WHEN get(_entries, i) IS NOT NULL
-                    AND (_entries[i].intensity IS NULL OR get(_entries, i + 1) IS NULL)
+                WHEN {polarity} IS NOT NULL
+                    AND (_entries[i].intensity IS NULL OR get(_entries, i + 1).polarity IS NULL)
                 THEN struct(
                     t.count + 1 AS count, t.closed + t.open * t.factor AS closed,
                     {clamp(strength, -1, 1)} AS open, if({negated}, {NEGATION_FACTOR}D, 1) AS factor)
-                WHEN get(_tokens, i) = '!'
+                WHEN _entries[i].exclaims
                 THEN struct(
                     t.count AS count, t.closed AS closed,
                     {clamp(f"t.open * {EXCLAMATION_FACTOR}D", -1, 1)} AS open, t.factor AS factor)
@@ -89,14 +93,14 @@ class Lexicon:
 
     def plain_score(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``words``, ``known_words`` and ``plain_score``, the known words' mean polarity."""
-        total = "aggregate(_known, 0D, (total, entry) -> total + entry.polarity)"
+        total = "aggregate(_known, 0D, (total, polarity) -> total + polarity)"
         return (
             self._tag(rows, words(F.col(text)))
-            .select("*", *named(_known="array_compact(_entries)"))
+            .select("*", *named(_known="array_compact(_entries.polarity)"))
             .select(
                 *rows.columns,
                 evaluated_once(
-                    words="size(_tokens)",
+                    words="size(_entries)",
                     known_words="size(_known)",
                     plain_score=f"{total} / greatest(size(_known), 1)",
                 ),
@@ -108,7 +112,7 @@ class Lexicon:
         return (
             self._tag(rows, words(F.col(text)))
             .select(*rows.columns, F.expr("inline(arrays_zip(_tokens, _entries)) AS (word, _entry)"))
-            .where("_entry IS NOT NULL")
+            .where("_entry.polarity IS NOT NULL")
             .select(*rows.columns, "word", "_entry.polarity")
         )
 
@@ -143,7 +147,7 @@ def _bucket(word: str) -> str:
 def _bucketed_maps(entries: list[dict]) -> Column:
     """The lexicon as an array of small maps, because Spark searches a map from start to end."""
     maps: list[dict] = [{} for _ in range(_BUCKETS)]
-    for row in entries:
+    for row in sorted(entries, key=lambda row: row["entry"]["polarity"] is not None):
         maps[row["bucket"]][row["word"]] = row["entry"]
-    schema = "array<map<string, struct<polarity: double, intensity: double>>>"
-    return F.from_json(F.lit(json.dumps(maps)), schema)
+    entry = "struct<polarity: double, intensity: double, exclaims: boolean, negates: boolean>"
+    return F.from_json(F.lit(json.dumps(maps)), f"array<map<string, {entry}>>")

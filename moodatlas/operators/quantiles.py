@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from moodatlas.functions.numeric import finite
-from moodatlas.functions.sql import double, named, quoted
+from moodatlas.functions.sql import array_of, double, named, quoted
 from moodatlas.operators.joins import join_groups
+from moodatlas.operators.moments import weighted_moment_columns
 from moodatlas.operators.ordering import Distribution, distribution, observations
 
 # A sketched quantile is off by at most one in this many ranks.
@@ -25,20 +26,8 @@ def quantile(level: float) -> str:
 
 def describe(values: Distribution) -> DataFrame:
     """Per group: ``n``, the exact six-number summary and the sample standard deviation ``sd``."""
-    varies = "min(value) < max(value)"
-    sd = "sqrt(sum(weight * (value - mean) * (value - mean)) / (sum(weight) - 1))"
-    return values.ranked.groupBy(*values.by).agg(
-        *named(
-            n="coalesce(sum(weight), 0)",
-            min_value="min(value)",
-            q1=quantile(0.25),
-            median=quantile(0.5),
-            mean=f"if({varies}, max(mean), min(value))",
-            q3=quantile(0.75),
-            max_value="max(value)",
-            sd=f"CASE WHEN {varies} THEN {sd} WHEN sum(weight) > 1 THEN 0D END",
-        )
-    )
+    quartiles = named(q1=quantile(0.25), median=quantile(0.5), q3=quantile(0.75))
+    return values.ranked.groupBy(*values.by).agg(*weighted_moment_columns(), *quartiles)
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], label: str = "column") -> DataFrame:
@@ -56,7 +45,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], label: str = "colum
 
 def sketch(levels: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> str:
     """An aggregate over ``value``: the array of its sketched quantiles at ``levels``."""
-    return f"percentile_approx(value, from_json('{list(levels)}', 'array<double>'), {accuracy})"
+    return f"percentile_approx(value, {array_of(levels)}, {accuracy})"
 
 
 def sketched_percentiles(

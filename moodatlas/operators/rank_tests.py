@@ -10,7 +10,7 @@ from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.sql import double, named, quoted
 from moodatlas.functions.tails import as_column, chi_squared_tail
 from moodatlas.operators.joins import label_pairs
-from moodatlas.operators.ordering import distribution, observations, with_range
+from moodatlas.operators.ordering import distribution, observations, with_ranges
 from moodatlas.operators.quantiles import sketch
 
 _SKETCH_CUTS = 2_000
@@ -49,7 +49,7 @@ def sketched_mean_ranks(rows: DataFrame, value: str, label: str) -> DataFrame:
     values = observations(rows, value, [label])
     levels = np.linspace(0, 1, _SKETCH_CUTS + 1).tolist()
     cuts = np.unique(values.agg(*named(cuts=sketch(levels, 2 * _SKETCH_CUTS))).first().cuts or [])
-    cells = with_range(values, "value", np.concatenate([cuts, np.nextafter(cuts, np.inf)]), "cell")
+    cells = with_ranges(values, "value", cell=np.concatenate([cuts, np.nextafter(cuts, np.inf)]))
     return mean_ranks(cells, "cell", label)
 
 

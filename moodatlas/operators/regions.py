@@ -81,10 +81,11 @@ def map_table(regions: DataFrame, classes: int = COLOUR_CLASSES) -> DataFrame:
         raise ValueError(f"A map table needs the columns region and value; missing: {absent}.")
     below = f"rank() {over(order=comparable('value') + ' NULLS LAST')} - 1"
     shade = colour_class(below, "count(value) OVER ()", classes)
+    shown = f"round({comparable('double(value)')}, 4)"
     return regions.select(
         "*",
         *named(
             map_class=f"if(value IS NULL, NULL, {shade})",
-            hover="concat_ws('<br>', region, if(value IS NULL, NULL, printf('%.4f', double(value))))",
+            hover=f"concat_ws('<br>', region, if(value IS NULL, NULL, printf('%.4f', {shown})))",
         ),
     )

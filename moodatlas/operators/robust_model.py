@@ -37,7 +37,9 @@ NU_PRIOR_MEAN = 30
 _BINS_PER_DEVIATION = 200
 # For a given nu the likelihood has one peak, so each of these ranges is searched on its own.
 _NU_RANGES = (1, 1.7, 5, 2000)
-_GRID_SHAPE = (48, 24, 12)
+# Cells along mu, sigma and nu at the start of a search, and the most that a grid may grow to.
+_FIRST_SHAPE = (24, 32, 16)
+_MOST_CELLS = 4_000_000
 # Cells this far below the highest log posterior carry no mass worth keeping.
 _NEGLIGIBLE = 14.0
 
@@ -151,36 +153,57 @@ class _Grid:
     edges: tuple[np.ndarray, ...]
     log_mass: np.ndarray
 
+    def roughness(self) -> np.ndarray:
+        """Per axis, how far the log mass falls from the best cell to its two neighbours together."""
+        best = np.unravel_index(self.log_mass.argmax(), self.log_mass.shape)
+        lines = [
+            self.log_mass[(*best[:axis], slice(max(i - 1, 0), i + 2), *best[axis + 1 :])]
+            for axis, i in enumerate(best)
+        ]
+        return np.array([np.sum(line.max() - line) for line in lines])
+
     def doubt(self) -> float:
         """How far below the best cell a cell may lie and still hide mass at this resolution."""
-        best = np.unravel_index(self.log_mass.argmax(), self.log_mass.shape)
-        around = self.log_mass[tuple(slice(max(i - 1, 0), i + 2) for i in best)]
-        return _NEGLIGIBLE + np.ptp(around)
+        return _NEGLIGIBLE + self.roughness().sum() / 2
 
-    def box_above(self, floor: float) -> np.ndarray:
-        """The bounds, with a cell to spare, of the cells whose log mass reaches ``floor``."""
-        kept = np.nonzero(self.log_mass >= floor)
+    def occupied_box(self) -> np.ndarray:
+        """The bounds, with a cell to spare, of the cells that may hold mass."""
+        kept = np.nonzero(self.log_mass >= self.log_mass.max() - self.doubt())
         return np.array(
             [e[[max(i.min() - 1, 0), min(i.max() + 2, len(e) - 1)]] for e, i in zip(self.edges, kept)]
         )
 
 
-def _posterior_summary(z: np.ndarray, size: np.ndarray, mass: float) -> list[float]:
-    """Zoom grids in on the posterior's mass; give the means of mu and sigma, and mu's interval."""
+def _resolve(z: np.ndarray, size: np.ndarray) -> list[_Grid]:
+    """Disjoint grids that hold the posterior's mass and are fine enough to sum it.
+
+    Each grid zooms in on its mass. Where that no longer helps, as on a slanted ridge, its rough
+    axes get more cells. Grids that fall hopelessly behind the best one are dropped.
+    """
     sigma_bound, mu_bound = math.log(SIGMA_PRIOR_RANGE), 3 + 600 / size.sum() ** 2
-    grids = [
-        _evaluate(z, size, np.array([[-mu_bound, mu_bound], [-sigma_bound, sigma_bound], nu_range]))
-        for nu_range in itertools.pairwise(np.log(_NU_RANGES))
-    ]
-    shrinking = True
-    while shrinking:
-        highest, shrinking = max(grid.log_mass.max() for grid in grids), False
-        grids = [grid for grid in grids if grid.log_mass.max() + 2 * grid.doubt() > highest]
-        for index, grid in enumerate(grids):
-            box = grid.box_above(grid.log_mass.max() - grid.doubt())
-            if any(np.ptp(bounds) < 0.7 * np.ptp(edges) for bounds, edges in zip(box, grid.edges)):
-                grids[index], shrinking = _evaluate(z, size, box), True
+    whole = [[-mu_bound, mu_bound], [-sigma_bound, sigma_bound]]
+    pending = [(np.array([*whole, nu]), _FIRST_SHAPE) for nu in itertools.pairwise(np.log(_NU_RANGES))]
+    resolved, highest = [], -np.inf
+    while pending:
+        box, shape = pending.pop(0)
+        grid = _evaluate(z, size, box, shape)
+        highest = max(highest, grid.log_mass.max() - grid.doubt())
+        if grid.log_mass.max() + 2 * grid.doubt() < highest:
+            continue
+        occupied, rough = grid.occupied_box(), grid.roughness() > 1
+        if (np.diff(occupied) < 0.7 * np.diff(box)).any():
+            pending.append((occupied, shape))
+        elif rough.any() and 8 * grid.log_mass.size <= _MOST_CELLS:
+            pending.append((occupied, np.where(rough, 2, 1) * shape))
+        else:
+            resolved.append(_evaluate(z, size, occupied, np.multiply(shape, (3, 1, 1))))
+    return resolved
 
+
+def _posterior_summary(z: np.ndarray, size: np.ndarray, mass: float) -> list[float]:
+    """The posterior means of mu and sigma, and the ends of mu's narrowest interval."""
+    grids = _resolve(z, size)
+    highest = max(grid.log_mass.max() for grid in grids)
     mu = np.unique(np.concatenate([grid.edges[0] for grid in grids]))
     below, sums = np.zeros(len(mu)), np.zeros(2)
     for grid in grids:
@@ -194,19 +217,20 @@ def _posterior_summary(z: np.ndarray, size: np.ndarray, mass: float) -> list[flo
     return [*(sums / below[-1]), low[narrowest], high[narrowest]]
 
 
-def _evaluate(z: np.ndarray, size: np.ndarray, box: np.ndarray) -> _Grid:
+def _evaluate(z: np.ndarray, size: np.ndarray, box: np.ndarray, shape: Sequence[int]) -> _Grid:
     """The posterior on a grid over ``box``.
 
     Cells of mu are finest at the median, where a large tie would put a narrow spike. The data
     enter through one smooth function of mu and nu * sigma^2, which is interpolated in the latter.
     """
     n = size.sum()
-    median, finest = z[np.searchsorted(np.cumsum(size), n / 2)], math.exp(box[1, 0]) / math.sqrt(n)
-    warped = np.linspace(*np.arcsinh((box[0] - median) / finest), _GRID_SHAPE[0] + 1)
+    median = z[np.searchsorted(np.cumsum(size), n / 2)]
+    finest = np.ptp(box[0]) * math.exp(-np.ptp(box[1])) / 2
+    warped = np.linspace(*np.arcsinh((box[0] - median) / finest), shape[0] + 1)
     edges = (
         median + finest * np.sinh(warped),
-        np.linspace(*box[1], _GRID_SHAPE[1] + 1),
-        np.linspace(*box[2], _GRID_SHAPE[2] + 1),
+        np.linspace(*box[1], shape[1] + 1),
+        np.linspace(*box[2], shape[2] + 1),
     )
     mu, log_sigma, log_nu = _middles(edges[0]), _middles(edges[1])[:, None], _middles(edges[2])
     nu, log_width = np.exp(log_nu), 2 * log_sigma + log_nu
@@ -220,7 +244,7 @@ def _evaluate(z: np.ndarray, size: np.ndarray, box: np.ndarray) -> _Grid:
 
     log_likelihood = n * (log_gamma((nu + 1) / 2) - log_gamma(nu / 2) - log_width / 2)
     log_likelihood = log_likelihood - (nu + 1) / 2 * misfit
-    volume = np.diff(edges[0]) * np.ptp(box[1]) * np.ptp(box[2])
+    volume = np.diff(edges[0]) * np.ptp(box[1]) / shape[1] * np.ptp(box[2]) / shape[2]
     log_prior = (np.log(volume) - (mu / MU_PRIOR_SCALE) ** 2 / 2)[:, None, None]
     return _Grid(edges, log_likelihood + log_prior + log_sigma + log_nu - nu / (NU_PRIOR_MEAN - 1))
 

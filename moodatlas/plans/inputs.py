@@ -8,7 +8,7 @@ from moodatlas.operators.nearest_place import Gazetteer
 from moodatlas.operators.ordering import usable
 from moodatlas.operators.post_scoring import StateScorer
 from moodatlas.sources.posts import geotagged
-from moodatlas.sources.tables import load
+from moodatlas.sources.tables import load, spread
 
 STATE = ("state",)
 # A score of zero is neutral, and one inside this range is practically so.
@@ -33,9 +33,14 @@ def score_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments(all_scores(spark, data_dir), "score", STATE)
 
 
+def all_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery in ``posts``."""
+    return spread(load(spark, data_dir, "posts"))
+
+
 def geotagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery in ``posts`` that has a text and a position."""
-    return geotagged(load(spark, data_dir, "posts"))
+    return geotagged(all_posts(spark, data_dir))
 
 
 def matched_posts(spark: SparkSession, data_dir: str, tolerance: float = 0.0) -> DataFrame:

@@ -17,14 +17,14 @@ from moodatlas.sources.folders import writer
 from moodatlas.sources.posts import REJECTIONS, decode_posts, rejected_posts
 from moodatlas.sources.scores import decode_scores, read_score_csv, rejected_scores, write_score_csv
 from moodatlas.sources.state_store import fetch_states, store_by_state
-from moodatlas.sources.tables import load
+from moodatlas.sources.tables import load, spread
 
 OUTCOMES = (*REJECTIONS, "abroad", "no_state", "scored")
 
 
 def parse_post_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Decode the raw feed into typed posts; set unusable lines aside, unchanged, with a reason."""
-    lines = load(spark, data_dir, "post_lines")
+    lines = spread(load(spark, data_dir, "post_lines"))
     _set_aside(rejected_posts(lines), quarantine or run_folder(spark, "rejected-posts"))
     return decode_posts(lines).drop("line")
 
@@ -39,7 +39,7 @@ def parse_score_lines(spark: SparkSession, data_dir: str, quarantine: str | None
 def post_line_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw line: how many are lost at each stage of scoring, how many are scored."""
     # Rejected lines ride along at a dummy position, so that the feed is parsed only once.
-    lines = decode_posts(load(spark, data_dir, "post_lines")).select(
+    lines = decode_posts(spread(load(spark, data_dir, "post_lines"))).select(
         "status", *named(lat="coalesce(lat, 0)", lon="coalesce(lon, 0)")
     )
     outcome = f"""CASE WHEN status != 'ok' THEN status WHEN cc != '{HOME_COUNTRY}' THEN 'abroad'

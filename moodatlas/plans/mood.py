@@ -16,7 +16,14 @@ from moodatlas.operators.polarity import Lexicon, score_with
 from moodatlas.operators.post_scoring import in_states
 from moodatlas.operators.rank_tests import kruskal_wallis_test, mean_ranks
 from moodatlas.operators.ranking import mean_rank, with_colour_classes
-from moodatlas.plans.inputs import STATE, geotagged_posts, matched_posts, scored_posts, state_scorer
+from moodatlas.plans.inputs import (
+    STATE,
+    all_posts,
+    geotagged_posts,
+    matched_posts,
+    scored_posts,
+    state_scorer,
+)
 from moodatlas.sources.boundaries import COUNTY_LEVEL, with_polygons
 from moodatlas.sources.posts import with_text
 from moodatlas.sources.tables import load
@@ -26,13 +33,13 @@ _MEAN_SCORE = {"n": "count(*)", "avg_sent": "avg(score)"}
 
 def polarity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each text, honouring modifiers, negation, exclamation marks and emoticons."""
-    scored = _lexicon(spark, data_dir).score(load(spark, data_dir, "posts"))
+    scored = _lexicon(spark, data_dir).score(all_posts(spark, data_dir))
     return scored.select("post_id", "assessments", "score")
 
 
 def polarity_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each text as the plain mean polarity of its known words."""
-    scored = _lexicon(spark, data_dir).plain_score(load(spark, data_dir, "posts"))
+    scored = _lexicon(spark, data_dir).plain_score(all_posts(spark, data_dir))
     return scored.select("post_id", "words", "known_words", *named(score="plain_score"))
 
 
@@ -40,7 +47,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per language how much text the lexicon knows, and how many posts it misses wholly."""
     return (
         _lexicon(spark, data_dir)
-        .plain_score(with_text(load(spark, data_dir, "posts")))
+        .plain_score(with_text(all_posts(spark, data_dir)))
         .groupBy("lang")
         .agg(
             *named(

@@ -1,6 +1,6 @@
 """The Spark session and the session settings that the library reads."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,15 +9,22 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.moodatlas.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.moodatlas.maxRowsPerTask"
 
+# What the library's own sessions start from. Results do not depend on any of these.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(name: str = "moodatlas") -> SparkSession:
+
+def build_session(name: str = "moodatlas", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Master, memory and shuffle width come from spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

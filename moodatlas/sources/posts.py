@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas.functions.sql import evaluated_once, named
+from moodatlas.sources.tables import spread
 
 # Why a line is unusable, in the order of the checks.
 REJECTIONS = ("blank", "malformed", "no_text", "no_location", "bad_location")
@@ -16,7 +17,7 @@ _ON_THE_GLOBE = "lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90"
 
 def read_post_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines files as one ``line`` per row."""
-    return spark.read.text(path).toDF("line")
+    return spread(spark.read.text(path).toDF("line"))
 
 
 def decode_posts(lines: DataFrame) -> DataFrame:
@@ -26,23 +27,23 @@ def decode_posts(lines: DataFrame) -> DataFrame:
     """
     # Spark's parser stops at the end of the first value. Following the line with a marker, which
     # must arrive as the second item, exposes anything that trails the object.
-    envelope = F.expr("""concat('{"items":[', line, ',{"end":', octet_length(line), '}]}')""")
+    envelope = F.expr("""concat('{"items":[', line, ',{"_marker":', octet_length(line), '}]}')""")
     parsed = F.from_json(
         envelope,
-        f"items array<struct<{POST_SCHEMA}, end variant>>, broken string",
+        f"items array<struct<{POST_SCHEMA}, _marker int>>, broken string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"},
     )
     is_object = """_json.broken IS NULL AND size(_json.items) = 2
-        AND try_cast(get(_json.items, 1).end AS int) = octet_length(line)"""
+        AND get(_json.items, 1)._marker = octet_length(line)"""
 
     def typed(value: str, json_type: str, sql_type: str) -> str:
         return f"if(schema_of_variant({value}) LIKE '{json_type}', try_cast({value} AS {sql_type}), NULL)"
 
-    def coordinate(index: int) -> str:
-        value = f"try_variant_get(_post.coordinates, '$.coordinates[{index}]')"
+    def number(value: str) -> str:
         is_number = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN')"
         return f"if({is_number}, try_cast({value} AS double), NULL)"
 
+    position = "try_variant_get(_post.coordinates, '$.coordinates[{}]')"
     status = f"""CASE
         WHEN _post IS NULL THEN if(btrim(line, ' \\t') = '', 'blank', 'malformed')
         WHEN coalesce(text, '') = '' THEN 'no_text'
@@ -52,14 +53,15 @@ def decode_posts(lines: DataFrame) -> DataFrame:
     fields = {
         "post_id": typed("_post.id", "BIGINT", "bigint"),
         "text": typed("_post.text", "STRING", "string"),
-        "lat": coordinate(1),
-        "lon": coordinate(0),
+        "lat": number("_lat"),
+        "lon": number("_lon"),
     }
     return (
         lines.withColumn("_json", F.explode(F.array(parsed)))
         .select("*", *named(_post=f"if({is_object}, get(_json.items, 0), NULL)"))
+        .select("*", *named(_lon=position.format(0), _lat=position.format(1)))
         .select("*", evaluated_once(**fields))
-        .select("*", *named(status=status))
+        .select("*", evaluated_once(status=status))
         .select(
             *lines.columns,
             "status",
