@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.sql import double, named, quoted
 from moodatlas.functions.tails import (
     as_column,
@@ -9,7 +10,7 @@ from moodatlas.functions.tails import (
     studentised_range_quantile,
     studentised_range_tail,
 )
-from moodatlas.operators.joins import label_pairs
+from moodatlas.operators.joins import label_pairs, with_single_row
 from moodatlas.operators.moments import SQUARES, weighted_products
 
 _BISECTIONS = 80
@@ -42,10 +43,11 @@ def tukey_test(moments: DataFrame, label: str, level: float = 0.95) -> DataFrame
     ``diff_low`` and ``diff_high`` hold for all pairs at once at the confidence ``level``. All but
     ``diff`` are null if no group varies.
     """
-    pairs = label_pairs(_with_pooled_variance(moments), label).select(
-        "*", *named(diff="mean_b - mean_a", std_error="sqrt(mse_a / 2 * (1 / n_a + 1 / n_b))")
+    groups, k, df, mse = _pooled_variance(moments)
+    pairs = label_pairs(groups, label).select(
+        "*", *named(diff="mean_b - mean_a", std_error=f"sqrt({double(mse)} / 2 * (1 / n_a + 1 / n_b))")
     )
-    q, shape = "abs(diff) / std_error", ("groups_a", "nullif(df_a, 0)")
+    q, shape = "abs(diff) / std_error", (double(k), double(df))
     return pairs.select(
         "*",
         as_column(studentised_range_tail, q, *shape).alias("p_adj"),
@@ -61,42 +63,60 @@ def tukey_test(moments: DataFrame, label: str, level: float = 0.95) -> DataFrame
 def partially_pooled_means(moments: DataFrame, label: str) -> DataFrame:
     """Pull each group's mean toward the overall level, the more so the smaller the group.
 
-    This is the one-way random-effects model. The variance between groups, ``tau2``, is the
-    Paule-Mandel estimate, found by bisection over the list of group means. ``pooled_mean``,
-    ``grand_mean`` and ``tau2`` are null with one group or if no group varies.
+    This is the one-way random-effects model. ``pooled_mean``, ``grand_mean`` and the variance
+    between groups, ``tau2``, are null with one group or if no group varies.
+    """
+    groups, _, _, mse = _pooled_variance(moments)
+    noise = f"{double(mse)} / n"
+    return with_single_row(groups, _between_groups(groups, noise)).select(
+        *(label, "n", "mean"),
+        *named(pooled_mean=f"grand_mean + tau2 / (tau2 + {noise}) * (mean - grand_mean)"),
+        *("grand_mean", "tau2"),
+    )
+
+
+def _between_groups(groups: DataFrame, noise: str) -> DataFrame:
+    """The Paule-Mandel estimate ``tau2``, by bisection, and the ``grand_mean`` that goes with it.
+
+    Groups of equal size have equal weight and are summarised together. N rows allow fewer than
+    sqrt(2 N) sizes, so the list that the bisection runs over is short however many groups exist.
     """
 
     def total(term: str, tau2: str) -> str:
-        return f"aggregate(members, 0D, (total, g) -> total + {term} / ({tau2} + g.noise))"
+        return f"aggregate(sizes, 0D, (total, s) -> total + s.groups * {term} / ({tau2} + s.noise))"
 
     def grand_mean(tau2: str) -> str:
-        return f"{total('g.mean', tau2)} / {total('1', tau2)}"
+        return f"try_divide({total('s.level', tau2)}, {total('1', tau2)})"
 
     trial = "(lower + ceiling * pow(2, -halving))"
     misfit = f"""transform(array({grand_mean(trial)}),
-        centre -> {total("pow(g.mean - centre, 2)", trial)})[0]"""
+        centre -> {total("(s.scatter + pow(s.level - centre, 2))", trial)})[0]"""
     tau2 = f"""aggregate(sequence(1, {_BISECTIONS}), 0D,
-        (lower, halving) -> if({misfit} > size(members) - 1, {trial}, lower))"""
+        (lower, halving) -> if({misfit} > k - 1, {trial}, lower))"""
     return (
-        _with_pooled_variance(moments)
+        groups.groupBy("n")
+        .agg(
+            *named(groups="count(*)", level="avg(mean)", scatter="var_pop(mean)"),
+            *named(low="min(mean)", high="max(mean)"),
+        )
         .agg(
             *named(
-                members=f"collect_list(struct({quoted(label)}, n, mean, mse / n AS noise))",
-                ceiling="if(max(mse) > 0, var_samp(mean), NULL)",
+                k="sum(groups)",
+                sizes=f"collect_list(struct(groups, level, scatter, {noise} AS noise))",
+                ceiling=f"if(sum(groups) > 1 AND max({noise}) > 0, pow(max(high) - min(low), 2), NULL)",
             )
         )
-        .select("members", *named(tau2=f"if(ceiling IS NULL, NULL, {tau2})"))
-        .select("*", *named(grand_mean=grand_mean("tau2")))
-        .selectExpr("inline(members)", "grand_mean", "tau2")
-        .select(
-            *(label, "n", "mean"),
-            *named(pooled_mean="grand_mean + tau2 / (tau2 + noise) * (mean - grand_mean)"),
-            *("grand_mean", "tau2"),
-        )
+        .select("sizes", *named(tau2=f"if(ceiling IS NULL, NULL, {tau2})"))
+        .select(*named(grand_mean=grand_mean("tau2")), "tau2")
     )
 
 
-def _with_pooled_variance(moments: DataFrame) -> DataFrame:
-    df = "sum(n - 1) OVER ()"
-    mse = f"nullif(try_divide(sum({SQUARES}) OVER (), {df}), 0)"
-    return moments.select("*", *named(groups="count(*) OVER ()", df=df, mse=mse))
+def _pooled_variance(moments: DataFrame) -> tuple[DataFrame, int, int | None, float | None]:
+    """The stored groups, their number, and the degrees of freedom and variance within them."""
+    groups, found = checkpoint_and_measure(
+        moments,
+        k="count(*)",
+        df="nullif(sum(n - 1), 0)",
+        mse=f"nullif(try_divide(sum({SQUARES}), sum(n - 1)), 0)",
+    )
+    return groups, found["k"], found["df"], found["mse"]

@@ -12,13 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.functions.numeric import clamp
-from moodatlas.functions.sql import listed, named
-from moodatlas.operators.chains import numbered_series
-from moodatlas.operators.joins import join_groups
-from moodatlas.operators.ordering import usable
+from moodatlas.functions.sql import listed, named, over, quoted
+from moodatlas.operators.ordering import sequence_blocks, usable
 
 _STRETCH = 16_384
-_LONGEST_LAG = "int(least(n - 1, floor(10 * log10(n))))"
 # A series whose residuals about a straight line have a smaller deviation holds no information.
 _STRAIGHT = 1.5e-8
 
@@ -54,30 +51,10 @@ def effective_size(draws: DataFrame, by: Sequence[str], order: Sequence[str] = (
 
 def _autocovariances(draws: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per series: ``n``, the array of ``covariances``, and the ``residual_squares`` about a line."""
-    place = f"struct({listed(order)})" if len(order) > 1 else listed(order)
-    outline = (
-        usable(draws, "value", by)
-        .groupBy(*by)
-        .agg(
-            *named(
-                mean=clamp("avg(value)", "min(value)", "max(value)"),
-                first=f"min_by(value, {place})",
-                last=f"max_by(value, {place})",
-            )
-        )
-    )
-    homes = f"""sequence(greatest(position - 1 - {_LONGEST_LAG}, 0) div {_STRETCH},
-        (position - 1) div {_STRETCH})"""
-    stretches = (
-        numbered_series(draws, by, order)
-        .select(*by, "n", "position", "value", *named(stretch=f"explode({homes})"))
-        .groupBy(*by, "n", "stretch")
-        .agg(*named(values="sort_array(collect_list(struct(position, value))).value"))
-    )
-    stretch = F.struct("values", "stretch", "n", "mean", "first", "last", *named(lags=_LONGEST_LAG))
+    stretch = F.struct("values", "stretch", "n", "mean", "first", "last", "lags")
     return (
-        join_groups(stretches, outline, by)
-        .select(*by, "n", F.posexplode(F.arrow_udf(_sum_stretches, "array<double>")(stretch)))
+        _stretches(draws, by, order)
+        .select(*by, "n", F.posexplode_outer(F.arrow_udf(_sum_stretches, "array<double>")(stretch)))
         .groupBy(*by, "n", "pos")
         .agg(*named(total="sum(col)"))
         .groupBy(*by, "n")
@@ -92,6 +69,47 @@ def _autocovariances(draws: DataFrame, by: Sequence[str], order: Sequence[str])
     )
 
 
+def _stretches(draws: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per stretch: its ``values`` and those that follow, and facts about its series.
+
+    Draws are packed into arrays block by block, and the arrays are then sliced by position.
+    """
+    rows, block = sequence_blocks(usable(draws, "value", by), order)
+    blocks, sequence = rows.groupBy(*by, *block), quoted(order[-1])
+    so_far = over(by, listed(block))
+    whole = over(by, f"{listed(block)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    outlines = blocks.agg(
+        *named(size="count(*)", total="sum(value)", low="min(value)", high="max(value)"),
+        *named(head=f"min_by(value, {sequence})", tail=f"max_by(value, {sequence})"),
+    ).select(
+        *by,
+        *block,
+        *named(
+            start=f"sum(size) {so_far} - size",
+            n=f"sum(size) {whole}",
+            mean=clamp(f"sum(total) {whole} / sum(size) {whole}", f"min(low) {whole}", f"max(high) {whole}"),
+            first=f"first(head) {whole}",
+            last=f"last(tail) {whole}",
+        ),
+    )
+    needed_by = f"sequence(greatest(start - lags, 0) div {_STRETCH}, (start + size(values) - 1) div {_STRETCH})"
+    piece = f"slice(values, int(greatest(skip, 0)) + 1, int({_STRETCH} + lags + least(skip, 0)))"
+    return (
+        blocks.agg(*named(values=f"sort_array(collect_list(struct({sequence}, value))).value"))
+        .join(outlines.hint("shuffle_hash"), [*by, *block])
+        .select("*", *named(lags="int(least(n - 1, floor(10 * log10(n))))"))
+        .select("*", *named(stretch=f"explode({needed_by})"))
+        .select("*", *named(skip=f"stretch * {_STRETCH} - start"))
+        .groupBy(*by, "n", "first", "last", "lags", "stretch")
+        .agg(
+            *named(
+                mean="max(mean)",
+                values=f"flatten(sort_array(collect_list(struct(start, {piece} AS piece))).piece)",
+            )
+        )
+    )
+
+
 def _sum_stretches(stretches: pa.Array) -> pa.Array:
     """Per stretch, three sums for the straight-line test and then its share of each covariance.
 

@@ -5,34 +5,38 @@ regressed on the other columns as currently filled, and each gap takes the obser
 of the rows with the closest predictions. Observed cells never change, and every fill is a value
 that was really observed.
 
-One step is one shuffle. Rows are cut into ranges of prediction, donors near a cut are copied to
-the ranges that may need them, and each range matches its own gaps. The sums for the next
-regression are taken while the step's result is stored. A table measured to fit a single range
-needs no shuffle between steps, and gets the same fills without them.
+One step is one shuffle. Rows are routed to ranges of their prediction, donors near a cut are also
+sent to the ranges that may need them, and each range matches its own gaps. The regression and the
+donors are those of the whole table. Because there are dozens of steps, rows travel packed in
+blocks, complete rows are stored only once, and the sums for the next regression are taken while a
+step's result is stored. A table measured to fit a single range needs no shuffle between its steps,
+and gets the same fills without them.
 """
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.numeric import finite, uniform
-from moodatlas.functions.sql import double, named, quoted
-from moodatlas.operators.ordering import range_cuts, range_sample, with_ranges
-from moodatlas.operators.regression import symmetric_matrix
-from moodatlas.session import rows_per_task, shuffle_width, side_by_side
+from moodatlas.functions.sql import named, quoted
+from moodatlas.operators.ordering import range_cuts, range_sample_share
+from moodatlas.session import rows_per_task, shuffle_width, side_by_side, spread
 
 # Added to the diagonal of the standardised regression, so that collinear columns do no harm.
 _RIDGE = 1e-5
 # Standard deviations of seeded noise in a prediction. It breaks ties and lets a hot value split.
 _JITTER = 1e-8
+_ROWS_PER_BLOCK = 200_000
+_BLOCK_SCHEMA = "records binary, sample binary, sums array<double>"
+_PARCEL_SCHEMA = "range long, offers binary, records binary"
+_FILL_SCHEMA = "_row long, imputation int, _filled array<double>"
 
 
 def impute(
@@ -68,160 +72,222 @@ def impute_repeatedly(
     if min(times, sweeps, donors) < 1:
         raise ValueError("The numbers of imputations, sweeps and donors must be positive.")
     spark = rows.sparkSession
-    cells = {f"_x{i}": f"double({finite(quoted(n))})" for i, n in enumerate([*columns, *predictors])}
+    cells = [f"double({finite(quoted(name))})" for name in [*columns, *predictors]]
     # Single precision hides the order of summation, which would otherwise change the fills.
     table, found = checkpoint_and_measure(
-        rows.select(*named(_key=quoted(key), **cells)),
+        rows.withColumn("_row", F.monotonically_increasing_id()),
         size="count(*)",
-        observed=_array(f"count({x})" for x in cells),
-        mean=_array(f"float(coalesce(avg({x}), 0))" for x in cells),
-        sd=_array(f"coalesce(nullif(float(stddev_pop({x})), 0), 1)" for x in cells),
+        observed=_array(f"count({cell})" for cell in cells),
+        mean=_array(f"float(coalesce(avg({cell}), 0))" for cell in cells),
+        sd=_array(f"coalesce(nullif(float(stddev_pop({cell})), 0), 1)" for cell in cells),
     )
     targets = [i for i in range(len(columns)) if 0 < found["observed"][i] < found["size"]]
-    chain = _Chain(found["size"], np.array(found["mean"]), np.array(found["sd"]), targets, sweeps, donors)
-
-    numbers = f"explode(sequence(1, {times}))"
-    if chain.size <= rows_per_task(spark):
-        state = chain.start(table, numbers, seed).repartition(shuffle_width(spark), "imputation")
-        filled = state.groupBy("imputation").applyInArrow(lambda t: chain.run_in_place(t), state.schema)
-    else:
-        runs = [partial(chain.run, chain.start(table, str(i + 1), seed)) for i in range(times)]
-        filled = reduce(DataFrame.unionByName, side_by_side(spark, runs))
-
-    def completed(i: int, name: str):
-        fill = F.expr(f"_x{i}" if i in targets else "NULL").cast(rows.schema[name].dataType)
+    copies = table.select("*", *named(imputation=f"explode(sequence(1, {times}))"))
+    if targets:
+        share = range_sample_share(spark, found["size"])
+        chain = _Chain(np.array(found["mean"]), np.array(found["sd"]), targets * sweeps, donors, share)
+        inputs = table.select("_row", *named(ticket=uniform(seed, quoted(key)), x=_array(cells)))
+        run = _run_as_one_range if found["size"] <= rows_per_task(spark) else _run_by_ranges
+        copies = copies.join(run(chain, inputs, times).hint("shuffle_hash"), ["_row", "imputation"], "left")
+
+    def completed(i: int, name: str) -> Column:
+        fill = F.expr(f"_filled[{i}]" if i in targets else "NULL").cast(rows.schema[name].dataType)
         return F.coalesce(F.expr(finite(quoted(name))), fill)
 
-    return (
-        rows.select("*", *named(_key=quoted(key), imputation=numbers))
-        .join(filled.where(chain.has_gap).hint("shuffle_hash"), ["_key", "imputation"], "left")
-        .withColumns({name: completed(i, name) for i, name in enumerate(columns)})
-        .select(*map(quoted, rows.columns), "imputation")
-    )
+    filled = copies.withColumns({name: completed(i, name) for i, name in enumerate(columns)})
+    return filled.select(*map(quoted, rows.columns), "imputation")
 
 
 @dataclass(frozen=True)
-class _Chain:
-    """The steps of one imputation. Its state holds variable ``i`` as ``_x{i}`` and ``_gap{i}``.
+class _Step:
+    """Filling one column once. A record's random numbers come from multiples of its ``ticket``."""
 
-    A row's random numbers are the fractional parts of multiples of its seeded ``_ticket``.
-    """
+    target: int
+    centre: np.ndarray
+    slopes: np.ndarray
+    donors: int
+    multipliers: np.ndarray
+
+    def predict(self, records: np.ndarray) -> np.ndarray:
+        fitted = sum(b * (x - m) for b, x, m in zip(self.slopes, records["x"].T, self.centre))
+        return fitted + _JITTER * self._luck(records, 0)
+
+    def offers(self, records: np.ndarray, prediction: np.ndarray) -> np.ndarray:
+        """The donors as complex numbers, which sort by prediction and then by value."""
+        return (prediction + 1j * records["x"][:, self.target])[~records["gap"][:, self.target]]
+
+    def fill(self, records: np.ndarray, offers: np.ndarray) -> None:
+        """Give each gap the value of one of the offers closest to its prediction."""
+        gap = records["gap"][:, self.target]
+        wanted, offers = self.predict(records[gap]), np.sort(offers, kind="stable")
+        window = np.searchsorted(offers.real, wanted)[:, None] + np.arange(2 * self.donors)
+        nearby = np.pad(offers, self.donors, constant_values=np.inf)[window]
+        closest = np.argsort(np.abs(nearby.real - wanted[:, None]), axis=1, kind="stable")
+        pick = (self._luck(records[gap], 1) * min(self.donors, len(offers))).astype(int)
+        each = np.arange(len(wanted))
+        records["x"][gap, self.target] = nearby.imag[each, closest[each, pick]]
+
+    def _luck(self, records: np.ndarray, use: int) -> np.ndarray:
+        return np.modf(records["ticket"] * self.multipliers[use])[0]
+
+
+@dataclass(frozen=True)
+class _Chain:
+    """What all tasks know about an imputation: the variables' scales and the column of each step."""
 
-    size: int
     mean: np.ndarray
     sd: np.ndarray
     targets: list[int]
-    sweeps: int
     donors: int
+    sample_share: float
 
     @property
-    def has_gap(self) -> str:
-        return " OR ".join(["false", *(f"_gap{i}" for i in self.targets)])
-
-    def start(self, table: DataFrame, number: str, seed: int) -> DataFrame:
-        """The state before the first step, with every gap at its column's mean."""
-        return table.select("*", *named(imputation=number)).select(
-            *("_key", "imputation"),
-            *named(_ticket=uniform(seed, "_key, imputation")),
-            *named(**{f"_gap{i}": f"_x{i} IS NULL" for i in self.targets}),
-            *named(**{f"_x{i}": f"coalesce(_x{i}, {double(m)})" for i, m in enumerate(self.mean)}),
+    def layout(self) -> np.dtype:
+        shape = self.mean.shape
+        return np.dtype([("row", "<i8"), ("ticket", "<f8"), ("x", "<f8", shape), ("gap", "?", shape)], True)
+
+    def start(self, inputs: pa.RecordBatch) -> np.ndarray:
+        """Rows as records, with every gap at its column's mean."""
+        x = inputs["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.mean))
+        records = np.zeros(len(x), self.layout)
+        records["row"], records["ticket"] = inputs["_row"], inputs["ticket"]
+        records["x"] = np.where(np.isnan(x), self.mean, x)
+        records["gap"] = np.isnan(x) & np.isin(np.arange(len(self.mean)), self.targets)
+        return records
+
+    def unpack(self, blocks: Iterable[bytes]) -> np.ndarray:
+        return np.frombuffer(bytearray().join(blocks), self.layout)
+
+    def sums(self, records: np.ndarray, number: int) -> np.ndarray:
+        """The sums of products of (1, standardised variables) for the regression of a step."""
+        observed = ~records["gap"][:, self.targets[number % len(self.targets)]]
+        terms = np.column_stack([np.ones(observed.sum()), (records["x"][observed] - self.mean) / self.sd])
+        return terms.T @ terms
+
+    def step(self, imputation: int, number: int, sums: np.ndarray) -> _Step:
+        """Solve the regression of a step. Rounding hides the order in which the sums were taken."""
+        target, means = self.targets[number], sums[0, 1:] / sums[0, 0]
+        covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means) + _RIDGE * np.eye(len(means))
+        slopes, others = np.zeros(len(means)), np.arange(len(means)) != target
+        slopes[others] = np.linalg.solve(covariance[np.ix_(others, others)], covariance[others, target])
+        multipliers = np.random.default_rng([imputation, number]).uniform(1e3, 1e4, 2)
+        return _Step(target, self.mean, slopes.round(7) / self.sd, self.donors, multipliers)
+
+    def pack(self, records: np.ndarray, number: int) -> pa.RecordBatch:
+        """Records as blocks, each with its share of the sample and of the sums for a step."""
+        blocks = np.array_split(records, 1 + len(records) // _ROWS_PER_BLOCK)
+        return pa.record_batch(
+            {
+                "records": [block.tobytes() for block in blocks],
+                "sample": [block[block["ticket"] < self.sample_share].tobytes() for block in blocks],
+                "sums": [self.sums(block, number).ravel() for block in blocks],
+            }
         )
 
-    def run(self, state: DataFrame) -> DataFrame:
-        """Run all steps over the cluster and return the rows that had gaps."""
-        steps = self.targets * self.sweeps
-        complete, complete_sums = self._store(state.where(f"NOT ({self.has_gap})"), [])
-        state, sums = self._store(state.where(self.has_gap), steps)
-        for step, target in enumerate(steps):
-            slopes = self._slopes(sums + complete_sums, target)
-            terms = [f"{double(b)} * (_x{i} - {double(self.mean[i])})" for i, b in enumerate(slopes)]
-            noise = f"{_JITTER} * (_ticket * {double(_multiplier(step, 0))} % 1)"
-            predicted = named(_prediction=" + ".join([*terms, noise]))
-            # Complete rows only give, so they travel with nothing but their value.
-            pool = state.select("*", *predicted).unionByName(
-                complete.select(f"_x{target}", *predicted), allowMissingColumns=True
-            )
-            state, sums = self._store(self._match_by_range(pool, target, step), steps[step + 1 :])
-        return state
-
-    def run_in_place(self, state: pa.Table) -> pa.Table:
-        """Run all steps on a state that is a single range."""
-        for step, target in enumerate(self.targets * self.sweeps):
-            centred = np.array([state[f"_x{i}"].to_numpy() - m for i, m in enumerate(self.mean)])
-            terms = np.vstack([np.ones(len(state)), centred / self.sd[:, None]])
-            terms = terms[:, ~state[f"_gap{target}"].to_numpy()]
-            fitted = sum(b * x for b, x in zip(self._slopes(terms @ terms.T, target), centred))
-            noise = _JITTER * (state["_ticket"].to_numpy() * _multiplier(step, 0) % 1)
-            state = self._match(state, fitted + noise, target, step)
-        return state
-
-    def _store(self, state: DataFrame, upcoming: list[int]) -> tuple[DataFrame, np.ndarray]:
-        """Store rows, summing the standardised products of those that observe the next target."""
-        scales = enumerate(zip(self.mean, self.sd))
-        terms = ["1D", *(f"((_x{i} - {double(m)}) / {double(s)})" for i, (m, s) in scales)]
-        counts = f"int(NOT _gap{upcoming[0]})" if upcoming else "1"
-        products = itertools.combinations_with_replacement(terms, 2)
-        stored, found = checkpoint_and_measure(
-            state, sums=_array(f"coalesce(sum({counts} * {a} * {b}), 0)" for a, b in products)
-        )
-        return stored, symmetric_matrix(found["sums"], len(terms))
 
-    def _slopes(self, sums: np.ndarray, target: int) -> np.ndarray:
-        """Each variable's effect per unit on the standardised target; 0 for the target itself."""
-        others = np.arange(len(self.sd)) != target
-        means = sums[0, 1:] / sums[0, 0]
-        covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means) + _RIDGE * np.eye(len(means))
-        slopes = np.zeros(len(means))
-        slopes[others] = np.linalg.solve(covariance[np.ix_(others, others)], covariance[others, target])
-        return slopes.round(7) / self.sd
-
-    def _match_by_range(self, pool: DataFrame, target: int, step: int) -> DataFrame:
-        """Send each row to its ``_home`` range and each donor to all ranges near it, then match.
-
-        A range reaches past its ends as far as the last of the closest donors in a sample. The
-        whole table has at least those donors there, so no closer one is ever missed.
-        """
-        is_donor = f"_gap{target} IS NOT TRUE"
-        sample = range_sample(pool.select("_prediction", *named(donor=is_donor)), self.size)
-        cuts, donors = range_cuts(sample["_prediction"]), np.sort(sample["_prediction"][sample["donor"]])
-        padded = np.concatenate([[-np.inf] * self.donors, donors, [np.inf] * self.donors])
-        next_up = np.searchsorted(donors, cuts) + self.donors
-        reach_up = np.nextafter(padded[next_up + self.donors - 1], np.inf)
-        reach_down = padded[next_up - self.donors]
-        schema = pool.drop("_prediction").schema
-
-        def match(rows: pa.Table) -> pa.Table:
-            matched = self._match(rows, rows["_prediction"].to_numpy(), target, step)
-            stays = pc.field("_ticket").is_valid() & (pc.field("_range") == pc.field("_home"))
-            return matched.filter(stays).select(schema.names)
-
-        return (
-            with_ranges(pool, "_prediction", _home=cuts, _first=reach_up, _last=reach_down)
-            .select("*", *named(_range=f"explode(if({is_donor}, sequence(_first, _last), array(_home)))"))
-            .drop("_first", "_last")
-            .groupBy("_range")
-            .applyInArrow(match, schema)
+@dataclass(frozen=True)
+class _Stored:
+    """Checkpointed blocks, with the bounded sample and the sums that plan the next step."""
+
+    blocks: DataFrame
+    sample: np.ndarray
+    sums: np.ndarray
+
+
+def _run_by_ranges(chain: _Chain, inputs: DataFrame, times: int) -> DataFrame:
+    def first_blocks(with_gaps: bool) -> _Stored:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in itertools.batched(map(chain.start, batches), 16):
+                records = chain.unpack(part.tobytes() for part in group)
+                yield chain.pack(records[records["gap"].any(axis=1) == with_gaps], 0)
+
+        return _store(chain, spread(inputs).mapInArrow(pack, _BLOCK_SCHEMA))
+
+    complete, incomplete = side_by_side(inputs.sparkSession, [partial(first_blocks, g) for g in (False, True)])
+
+    def run(imputation: int) -> DataFrame:
+        state = incomplete
+        for number in range(len(chain.targets)):
+            step = chain.step(imputation, number, complete.sums + state.sums)
+            state = _store(chain, _fill_by_ranges(chain, step, number, complete, state))
+        return state.blocks.mapInArrow(
+            lambda batches: (_fills(chain.unpack(b["records"].to_pylist()), imputation) for b in batches),
+            _FILL_SCHEMA,
         )
 
-    def _match(self, rows: pa.Table, prediction: np.ndarray, target: int, step: int) -> pa.Table:
-        """Fill each gap of ``target`` from one of the donors with the closest predictions."""
-        values = rows[f"_x{target}"].to_numpy().copy()
-        gap = rows[f"_gap{target}"].fill_null(False).to_numpy()
-        # Complex numbers sort by prediction and then by value, whatever order the rows came in.
-        offers = np.pad(np.sort(prediction[~gap] + 1j * values[~gap]), self.donors, constant_values=np.inf)
-        wanted = prediction[gap]
-        first = np.searchsorted(offers.real[self.donors : -self.donors], wanted)
-        nearby = offers[first[:, None] + np.arange(2 * self.donors)]
-        closest = np.argsort(np.abs(nearby.real - wanted[:, None]), axis=1, kind="stable")
-        luck = rows["_ticket"].to_numpy()[gap] * _multiplier(step, 1) % 1
-        each, pick = np.arange(len(wanted)), (luck * min(self.donors, (~gap).sum())).astype(int)
-        values[gap] = nearby.imag[each, closest[each, pick]]
-        index = rows.schema.get_field_index(f"_x{target}")
-        return rows.set_column(index, rows.field(index), [values])
+    runs = [partial(run, imputation) for imputation in range(1, times + 1)]
+    return reduce(DataFrame.unionByName, side_by_side(inputs.sparkSession, runs))
+
+
+def _fill_by_ranges(chain: _Chain, step: _Step, number: int, complete: _Stored, state: _Stored) -> DataFrame:
+    """Shuffle incomplete records and offers into ranges of prediction, and fill each range.
+
+    A range takes offers from beyond its ends, as far as the last of the closest donors in the
+    sample. The whole table has at least those donors there, so no closer one is ever missed.
+    """
+    sample = chain.unpack([complete.sample.tobytes(), state.sample.tobytes()])
+    predicted = step.predict(sample)
+    ends = np.concatenate([[-np.inf], range_cuts(predicted), [np.inf]])
+    donors = np.sort(step.offers(sample, predicted).real)
+    padded = np.pad(donors, step.donors, constant_values=(-np.inf, np.inf))
+    next_up = np.searchsorted(donors, ends) + step.donors
+    lowest, highest = padded[next_up[:-1] - step.donors], padded[next_up[1:] + step.donors - 1]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = chain.unpack(batch["records"].to_pylist())
+            prediction = step.predict(records)
+            offers = step.offers(records, prediction)
+            offers = offers[np.argsort(offers.real)]
+            movers = np.flatnonzero(records["gap"].any(axis=1))
+            movers = movers[np.argsort(prediction[movers])]
+            reach = zip(offers.real.searchsorted(lowest), offers.real.searchsorted(highest, "right"))
+            homes = np.split(records.take(movers), prediction[movers].searchsorted(ends[1:-1]))
+            yield pa.record_batch(
+                {
+                    "range": np.arange(len(homes)),
+                    "offers": [offers[start:stop].tobytes() for start, stop in reach],
+                    "records": [home.tobytes() for home in homes],
+                }
+            )
+
+    def fill(parcels: pa.Table) -> pa.Table:
+        records = chain.unpack(parcels["records"].to_pylist())
+        step.fill(records, np.frombuffer(b"".join(parcels["offers"].to_pylist()), complex))
+        return pa.table(chain.pack(records, number + 1))
+
+    parcels = complete.blocks.unionByName(state.blocks).mapInArrow(route, _PARCEL_SCHEMA)
+    return parcels.groupBy("range").applyInArrow(fill, _BLOCK_SCHEMA)
+
+
+def _store(chain: _Chain, blocks: DataFrame) -> _Stored:
+    side = len(chain.mean) + 1
+    stored, found = checkpoint_and_measure(
+        blocks, sample="collect_list(sample)", sums=_array(f"sum(sums[{i}])" for i in range(side * side))
+    )
+    return _Stored(stored.select("records"), chain.unpack(found["sample"]), np.reshape(found["sums"], (side, side)))
+
+
+def _run_as_one_range(chain: _Chain, inputs: DataFrame, times: int) -> DataFrame:
+    def run(rows: pa.Table) -> pa.Table:
+        records, imputation = chain.start(rows.combine_chunks().to_batches()[0]), rows["imputation"][0].as_py()
+        for number in range(len(chain.targets)):
+            step = chain.step(imputation, number, chain.sums(records, number))
+            step.fill(records, step.offers(records, step.predict(records)))
+        return pa.table(_fills(records[records["gap"].any(axis=1)], imputation))
+
+    return (
+        inputs.select("*", *named(imputation=f"explode(sequence(1, {times}))"))
+        .repartition(shuffle_width(inputs.sparkSession), "imputation")
+        .groupBy("imputation")
+        .applyInArrow(run, _FILL_SCHEMA)
+    )
 
 
-def _multiplier(step: int, use: int) -> float:
-    return np.random.default_rng([step, use]).uniform(1e3, 1e4)
+def _fills(records: np.ndarray, imputation: int) -> pa.RecordBatch:
+    cells = pa.FixedSizeListArray.from_arrays(records["x"].ravel(), records["x"].shape[1])
+    numbers = np.full(len(records), imputation, dtype=np.int32)
+    return pa.record_batch({"_row": records["row"], "imputation": numbers, "_filled": cells.cast(pa.list_(pa.float64()))})
 
 
 def _array(formulas: Iterable[str]) -> str:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint_and_measure
@@ -19,7 +19,7 @@ from moodatlas.session import rows_per_task, shuffle_width
 
 _SAMPLES_PER_RANGE = 100
 _LONGEST_RANGE = 2_000_000
-_MOST_RANGES = 50_000
+_MOST_RANGES = 20_000
 # Sequence numbers that agree in all but this many low bits are ordered in one task.
 _BLOCK_BITS = 16
 
@@ -90,15 +90,13 @@ def distribution(
     return Distribution(tuple(by), counts, ranked)
 
 
-def range_sample(table: DataFrame, rows: int) -> dict[str, np.ndarray]:
-    """A bounded sample from which to cut a table of ``rows`` rows into ranges.
+def range_sample_share(spark: SparkSession, rows: int) -> float:
+    """The share of a table's rows to sample for :func:`range_cuts`; two million rows at most.
 
     The sample only balances the work. No result depends on it.
     """
-    spark = table.sparkSession
     ranges = min(max(4 * shuffle_width(spark), rows // _LONGEST_RANGE), _MOST_RANGES)
-    sample = table.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / rows), seed=0).toArrow()
-    return {name: sample[name].to_numpy() for name in sample.column_names}
+    return min(1.0, _SAMPLES_PER_RANGE * ranges / rows)
 
 
 def range_cuts(sample: np.ndarray) -> np.ndarray:
@@ -117,19 +115,26 @@ def with_ranges(rows: DataFrame, value: str, **cuts: np.ndarray) -> DataFrame:
     return bucketizer.transform(rows).select("*", *named(**passed)).drop("_bucket")
 
 
+def sequence_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Cut rows that are identified by ``order`` within their group into blocks of bounded size.
+
+    The last ``order`` column must be an integer; its high bits name the block, so no sample is
+    needed. Also returns the columns that identify and order a group's blocks.
+    """
+    *major, sequence = order
+    block = named(_block=f"shiftright({quoted(sequence)}, {_BLOCK_BITS})")
+    return rows.select("*", *block), [*major, "_block"]
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, from 1 without gaps within each group, and the group's size ``n``.
 
-    ``by`` and ``order`` must identify a row, and the last ``order`` column must be an integer.
-    Its high bits then name a block of bounded size, which takes the place of a sampled range.
+    ``order`` is as for :func:`sequence_blocks`.
     """
-    *major, sequence = order
-    blocked = rows.select("*", *named(_block=f"shiftright({quoted(sequence)}, {_BLOCK_BITS})"))
-    part = [*by, *major, "_block"]
-    return blocked.join(_offsets(blocked, by, [*major, "_block"], "count(*)"), part).select(
-        *rows.columns,
-        *named(position=f"_offset + row_number() {over(part, quoted(sequence))}"),
-        "n",
+    blocked, block = sequence_blocks(rows, order)
+    position = f"_offset + row_number() {over([*by, *block], quoted(order[-1]))}"
+    return blocked.join(_offsets(blocked, by, block, "count(*)"), [*by, *block]).select(
+        *rows.columns, *named(position=position), "n"
     )
 
 
@@ -138,7 +143,8 @@ def _cuts_for_large_groups(counts: DataFrame, by: Sequence[str], rows: int) -> n
     spark = counts.sparkSession
     if rows <= rows_per_task(spark):
         return None
-    sample = range_sample(counts.select("value", F.xxhash64(F.lit(0), *by).alias("group")), rows)
+    keyed = counts.select("value", F.xxhash64(F.lit(0), *by).alias("group"))
+    sample = keyed.sample(range_sample_share(spark, rows), seed=0).toArrow()
     _, sizes = np.unique(sample["group"], return_counts=True)
     if sizes.max() / sizes.sum() <= max(rows_per_task(spark) / rows, 0.25 / shuffle_width(spark)):
         return None

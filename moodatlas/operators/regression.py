@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from moodatlas.functions.sql import named, quoted
 from moodatlas.operators.correlation import complete_rows
-from moodatlas.operators.moments import SQUARES
+from moodatlas.operators.moments import SQUARES, weighted_products
 
 # Factors whose correlation matrix has an eigenvalue below this count as collinear.
 _COLLINEAR = 1e-12
@@ -24,24 +24,16 @@ def regress_members(groups: DataFrame, factors: Sequence[str]) -> DataFrame:
     all equal, or the fit is not unique.
     """
     columns = [*(f"double({quoted(name)})" for name in factors), "mean"]
-    indexes = range(len(columns))
-    centres = {f"centre_{i}": f"sum(n * {columns[i]}) OVER () / sum(n) OVER ()" for i in indexes}
-    products = [
-        f"sum(n * ({columns[i]} - centre_{i}) * ({columns[j]} - centre_{j}))"
-        for i, j in itertools.combinations_with_replacement(indexes, 2)
-    ]
+    products = [weighted_products("n", *pair) for pair in itertools.combinations_with_replacement(columns, 2)]
+    centres = [f"sum(n * {column}) / sum(n)" for column in columns]
     varying = [f"min({column}) < max({column})" for column in columns[:-1]]
-    sums = (
-        complete_rows(groups, factors)
-        .select("*", *named(**centres))
-        .agg(
-            *named(
-                n="coalesce(sum(n), 0)",
-                varies=" AND ".join([*varying, "min(min_value) < max(max_value)"]),
-                within=f"sum({SQUARES})",
-                centres=f"array({', '.join(f'max({centre})' for centre in centres)})",
-                products=f"array({', '.join(products)})",
-            )
+    sums = complete_rows(groups, factors).agg(
+        *named(
+            n="coalesce(sum(n), 0)",
+            varies=" AND ".join([*varying, "min(min_value) < max(max_value)"]),
+            within=f"sum({SQUARES})",
+            centres=f"array({', '.join(centres)})",
+            products=f"array({', '.join(products)})",
         )
     )
     terms = ["intercept", *factors]

@@ -7,8 +7,9 @@ from moodatlas.operators.moments import moments
 from moodatlas.operators.nearest_place import Gazetteer
 from moodatlas.operators.ordering import usable
 from moodatlas.operators.post_scoring import StateScorer
+from moodatlas.session import spread
 from moodatlas.sources.posts import geotagged
-from moodatlas.sources.tables import load, spread
+from moodatlas.sources.tables import load
 
 STATE = ("state",)
 # A score of zero is neutral, and one inside this range is practically so.

@@ -13,11 +13,12 @@ from moodatlas.functions.sql import named
 from moodatlas.operators.nearest_place import Gazetteer
 from moodatlas.operators.post_scoring import HOME_COUNTRY
 from moodatlas.plans.inputs import EXAMPLE_STATES
+from moodatlas.session import spread
 from moodatlas.sources.folders import writer
 from moodatlas.sources.posts import REJECTIONS, decode_posts, rejected_posts
 from moodatlas.sources.scores import decode_scores, read_score_csv, rejected_scores, write_score_csv
 from moodatlas.sources.state_store import fetch_states, store_by_state
-from moodatlas.sources.tables import load, spread
+from moodatlas.sources.tables import load
 
 OUTCOMES = (*REJECTIONS, "abroad", "no_state", "scored")
 
@@ -60,7 +61,8 @@ def scores_csv_export(
 ) -> DataFrame:
     """Export the scores as a headerless CSV folder and return the folder read back."""
     output = output or run_folder(spark, "scores-csv")
-    write_score_csv(load(spark, data_dir, "scores"), output, overwrite)
+    scores = load(spark, data_dir, "scores").withColumn("state", F.expr("nullif(state, '')"))
+    write_score_csv(scores, output, overwrite)
     return read_score_csv(spark, output)
 
 

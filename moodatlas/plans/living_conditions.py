@@ -31,7 +31,7 @@ def factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_factor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every factor of the survey areas: missing count and exact six-number summary."""
+    """Summarise every factor of the areas: missing count and exact six-number summary."""
     return profile_columns(load(spark, data_dir, "area_factors"), FACTORS, "factor")
 
 
@@ -73,28 +73,20 @@ def imputation_holdout(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
 
     The hidden factor rotates with ``area_id``, so every area and every factor takes part.
     """
-    turn = f"pmod(area_id, {len(FACTORS)})"
-    masked = load(spark, data_dir, "area_factors").select(
-        "area_id",
-        *named(truth=f"array({', '.join(map(finite, FACTORS))})[int({turn})]"),
-        *named(**{name: f"if({turn} = {i}, NULL, {finite(name)})" for i, name in enumerate(FACTORS)}),
-    )
-    masked = masked.select("*", *named(**{f"seen_{name}": name for name in FACTORS}))
-    cells = ", ".join(
-        f"'{name}', double({name}), double(seen_{name}), if({turn} = {i}, truth, NULL)"
-        for i, name in enumerate(FACTORS)
-    )
+    cells, errors = {}, []
+    for number, name in enumerate(FACTORS):
+        is_hidden, hidden, seen = f"pmod(area_id, {len(FACTORS)}) = {number}", f"hidden_{name}", f"seen_{name}"
+        cells[name] = cells[seen] = f"if({is_hidden}, NULL, {finite(name)})"
+        cells[hidden] = f"if({is_hidden}, double({finite(name)}), NULL)"
+        errors.append(f"""struct(
+            '{name}' AS factor, count({hidden}) AS n_hidden,
+            sqrt(var_pop({hidden}) + pow(avg({hidden}) - avg({seen}), 2)) AS rmse_mean_fill,
+            sqrt(avg(pow({name} - {hidden}, 2))) AS rmse_imputed)""")
+    masked = load(spark, data_dir, "area_factors").select("area_id", *named(**cells))
     return (
         impute(masked, "area_id", FACTORS, seed=seed)
-        .select(F.expr(f"stack({len(FACTORS)}, {cells}) AS (factor, filled, seen, hidden)"))
-        .groupBy("factor")
-        .agg(
-            *named(
-                n_hidden="count(hidden)",
-                rmse_mean_fill="sqrt(var_pop(hidden) + pow(avg(hidden) - avg(seen), 2))",
-                rmse_imputed="sqrt(avg(pow(filled - hidden, 2)))",
-            )
-        )
+        .agg(*named(errors=f"array({', '.join(errors)})"))
+        .select(F.inline("errors"))
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.moodatlas.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.moodatlas.maxRowsPerTask"
@@ -47,3 +47,9 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) ->
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Spread freshly read rows over all cores, if their files are too few, before costly work."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else stored

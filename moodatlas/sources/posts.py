@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas.functions.sql import evaluated_once, named
-from moodatlas.sources.tables import spread
+from moodatlas.session import spread
 
 # Why a line is unusable, in the order of the checks.
 REJECTIONS = ("blank", "malformed", "no_text", "no_location", "bad_location")

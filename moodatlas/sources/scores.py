@@ -61,19 +61,21 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_score_csv(scores: DataFrame, path: str, overwrite: bool = False, origin: str = "") -> None:
-    """Write ``state`` and ``score`` as headerless CSV; empty states and non-finite scores are null.
+    """Write ``state`` and ``score`` as headerless CSV; non-finite scores are written as null.
 
     The folder's note is written last, so it also marks the folder as finished. ``origin`` is kept
     in it, for callers who want to know what the folder was made from.
     """
-    fields = scores.select(*named(state="nullif(state, '')", score=finite("score")))
+    fields = scores.select("state", *named(score=finite("score")))
     writer(fields, path, overwrite).options(**_EXACT_CSV).csv(path)
     Folder(scores.sparkSession, path).write_note(_NOTE, {"format": "csv", "origin": origin})
 
 
 def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back exactly what :func:`write_score_csv` wrote."""
-    return spark.read.options(**_EXACT_CSV).csv(path, "state string, score double", multiLine=True)
+    # With Spark's default marker for null, the empty string, a quoted "" would also be read as null.
+    reader = spark.read.options(**_EXACT_CSV, multiLine="true", nullValue="\0")
+    return reader.csv(path, "state string, score double")
 
 
 def score_folder_note(spark: SparkSession, path: str) -> dict | None:

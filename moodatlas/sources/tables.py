@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The living conditions that are recorded for states and for survey areas, with their types.
+# The living conditions that are recorded for states and for smaller areas, with their types.
 FACTOR_TYPES = {
     "cost_of_life": "double",
     "crime_rate": "double",
@@ -52,9 +52,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet files that have the schema of the standard table ``name``."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def spread(files: DataFrame) -> DataFrame:
-    """Spread freshly read files over all cores if they are too few for that, before costly work."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if 2 * files.rdd.getNumPartitions() <= cores else files

@@ -148,7 +148,10 @@ def robust_draws(values, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         if step in (200, 400):
             better = np.tile(np.argsort(-height)[: walkers // 2], 2)
             point, height = point[better], height[better]
-        gap = point[random.permutation(walkers)] - point[random.permutation(walkers)]
+        # Steps are gaps between walkers, frozen after the warm-up so that proposals stay symmetric.
+        if step < 600:
+            cloud = point
+        gap = cloud[random.permutation(walkers)] - cloud[random.permutation(walkers)]
         proposal = point + gap * np.exp(random.uniform(-2.5, 0.3, (walkers, 1)))
         proposed = log_posterior(proposal)
         accept = np.log(random.random(walkers)) < proposed - height

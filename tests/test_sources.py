@@ -111,7 +111,7 @@ def test_score_csv_reads_back_unchanged(spark, tmp_path):
     kept = [(name, 0.1 + 0.2) for name in names] + [("A", 1e-17), ("A", 1e-17), ("A", 5e-324), (None, None)]
     path = str(tmp_path / "scores")
     write_score_csv(table_of(spark, [*kept, ("", math.nan), ("B", math.inf)], SCORES), path)
-    assert_rows(read_score_csv(spark, path), [*kept, (None, None), ("B", None)], rel=0, tolerance=0)
+    assert_rows(read_score_csv(spark, path), [*kept, ("", None), ("B", None)], rel=0, tolerance=0)
 
 
 def test_both_score_dialects_give_the_same_rows(spark, tmp_path):
