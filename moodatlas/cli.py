@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodatlas.jobs import analysis, diagnostics, running_moments, scoring
 from moodatlas.plans import (
+    charts,
     comparisons,
     distributions,
     draws,
@@ -44,7 +45,17 @@ JOBS = (
     scores.live_ranking,
     chains.monitor_chains,
 )
-PLAN_MODULES = (intake, geography, mood, distributions, comparisons, living_conditions, posteriors, draws)
+PLAN_MODULES = (
+    intake,
+    geography,
+    mood,
+    distributions,
+    charts,
+    comparisons,
+    living_conditions,
+    posteriors,
+    draws,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -5,13 +5,31 @@ that tell model fits apart. A series is the finite values of one fit, parameter
 ``iter`` order; they count as consecutive whatever gaps ``iter`` has.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.functions.numeric import finite
+from moodatlas.functions.sql import named
 from moodatlas.operators.ordering import number_rows, usable
+from moodatlas.session import shuffle_width
+
+_DRAWS_PER_RUN = 65_536
+
+
+def planned_runs(fits: DataFrame, by: Sequence[str], chains: int, draws: int) -> DataFrame:
+    """Share out each fit's ``draws`` as runs ``chain, first_iter, last_iter`` over the cluster."""
+    if chains < 1 or draws < 1:
+        raise ValueError(f"Chains and draws must be positive, got {chains} and {draws}.")
+    length = math.ceil(draws / chains)
+    return (
+        fits.select("*", *named(chain=f"explode(sequence(1, {chains}))"))
+        .select("*", *named(first_iter=f"explode(sequence(1L, {length}, {_DRAWS_PER_RUN}))"))
+        .select("*", *named(last_iter=f"least({length}, first_iter + {_DRAWS_PER_RUN - 1})"))
+        .repartition(shuffle_width(fits.sparkSession), *by, "chain", "first_iter")
+    )
 
 
 def select_parameter(draws: DataFrame, param: str, chain: int | None = None) -> DataFrame:

@@ -74,3 +74,34 @@ def posterior_summary(
         *(*named(rope_low=rope_low, rope_high=rope_high), "p_lt_rope", "p_in_rope", "p_gt_rope"),
         *named(axis_low=f"least(min_value, {thresholds})", axis_high=f"greatest(max_value, {thresholds})"),
     )
+
+
+def plot_labels(summary: DataFrame, by: Sequence[str], centre: str = "mode") -> DataFrame:
+    """The captions of a posterior plot, from :func:`posterior_summary`.
+
+    ``centre`` is ``mode``, ``median`` or ``mean``. Values have three significant digits and
+    percentages one decimal. A caption is null if what it describes is.
+    """
+    if centre not in ("mode", "median", "mean"):
+        raise ValueError(f"The centre must be mode, median or mean, got {centre!r}.")
+
+    def value(name: str) -> str:
+        return f"string({round_significant(name, 3)})"
+
+    def percent(share: str) -> str:
+        return f"concat(bround(100 * ({share}), 1), '%')"
+
+    def ascending(*parts: str) -> str:
+        return " || ' < ' || ".join(parts)
+
+    return summary.select(
+        *by,
+        *named(
+            centre_label=f"'{centre} = ' || {value(centre)}",
+            hdi_label=f"{percent('hdi_mass')} || ' HDI ' || {value('hdi_low')} || ' to ' || {value('hdi_high')}",
+            comparison_label=ascending(percent("1 - p_gt_comp"), value("comp_val"), percent("p_gt_comp")),
+            rope_label=ascending(
+                percent("p_lt_rope"), "rope_low", percent("p_in_rope"), "rope_high", percent("p_gt_rope")
+            ),
+        ),
+    )

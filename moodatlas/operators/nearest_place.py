@@ -7,13 +7,14 @@ gazetteer alone, so the points are never shuffled as long as it can be broadcast
 """
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodatlas.checkpoints import checkpoint
+from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
 from moodatlas.functions.sql import double, evaluated_once, named
 from moodatlas.operators.joins import Lookup, join_back
 from moodatlas.session import rows_per_task, shuffle_width
@@ -77,31 +78,38 @@ class Gazetteer:
 
 
 def _tile(places: Lookup, sides: tuple[float, ...], centres_only: bool) -> DataFrame:
-    """Split cells by shuffle until each list fits a task, then finish each cell in its task."""
+    """Split crowded cells by shuffle until their lists fit a task, then finish each in its task."""
     spark = places.table.sparkSession
+    limit = rows_per_task(spark)
     spots = places.table.groupBy(*named(lat="_lat", lon="_lon")).agg(*named(id="min(place_id)"))
-    pairs = spots.select("*", F.expr(_each_cell(_ROOT_CELLS, "x", "y")))
-    level, longest = 0, places.rows
-    while longest > rows_per_task(spark) and level < len(sides) - 1:
-        level += 1
-        children = pairs.select("*", F.expr(_each_cell(_CHILD_CELLS, "dx", "dy"))).select(
-            *spots.columns, *named(x=f"x * {_SPLIT} + dx", y=f"y * {_SPLIT} + dy")
-        )
-        pairs = checkpoint(_contenders(children, sides[level]))
-        longest = pairs.groupBy("x", "y").count().agg(F.max("count")).first()[0]
+    pairs = spots.select("*", *named(level="0"), _each_cell(_ROOT_CELLS, "x", "y"))
+    ready, crowded = [], places.rows > limit
+    while crowded and len(ready) < len(sides) - 1:
+        kept = checkpoint(_contenders(pairs, sides[len(ready)]))
+        sizes, found = checkpoint_and_measure(kept.groupBy("x", "y").count(), longest="max(count)")
+        sized = join_back(kept, sizes, ["x", "y"], size="count")
+        ready.append(sized.where(f"count <= {limit}").drop("count"))
+        crowded, pairs = found["longest"] > limit, _children(sized.where(f"count > {limit}"))
 
     def finish(cell: pa.Table) -> pa.Table:
-        return _subdivide(cell.sort_by("id"), level, sides, centres_only)
+        return _subdivide(cell.sort_by("id"), sides, centres_only)
 
     return (
-        pairs.repartition(shuffle_width(spark), "x", "y")
-        .groupBy("x", "y")
+        reduce(DataFrame.unionByName, ready, pairs)
+        .repartition(shuffle_width(spark), "level", "x", "y")
+        .groupBy("level", "x", "y")
         .applyInArrow(finish, "_cell long, _ids array<long>, _lats array<double>, _lons array<double>")
     )
 
 
-def _each_cell(cells: list[tuple[int, int]], x: str, y: str) -> str:
-    return f"inline(array({', '.join(f'struct({i}L AS {x}, {j}L AS {y})' for i, j in cells)}))"
+def _each_cell(cells: list[tuple[int, int]], x: str, y: str) -> Column:
+    return F.expr(f"inline(array({', '.join(f'struct({i}L AS {x}, {j}L AS {y})' for i, j in cells)}))")
+
+
+def _children(pairs: DataFrame) -> DataFrame:
+    return pairs.select("*", _each_cell(_CHILD_CELLS, "dx", "dy")).select(
+        "lat", "lon", "id", *named(level="level + 1", x=f"x * {_SPLIT} + dx", y=f"y * {_SPLIT} + dy")
+    )
 
 
 def _contenders(pairs: DataFrame, side: float) -> DataFrame:
@@ -121,7 +129,7 @@ def _contenders(pairs: DataFrame, side: float) -> DataFrame:
     )
 
 
-def _subdivide(cell: pa.Table, top: int, sides: tuple[float, ...], centres_only: bool) -> pa.Table:
+def _subdivide(cell: pa.Table, sides: tuple[float, ...], centres_only: bool) -> pa.Table:
     """Tile one cell, thinning each level's lists by the rule of :func:`_contenders`.
 
     ``members`` holds the lists of all open cells end to end, and ``counts`` their lengths.
@@ -130,7 +138,7 @@ def _subdivide(cell: pa.Table, top: int, sides: tuple[float, ...], centres_only:
     x, y = cell["x"].to_numpy()[:1], cell["y"].to_numpy()[:1]
     members, counts = np.arange(len(ids)), np.array([len(ids)])
     finished = []
-    for level in range(top, len(sides)):
+    for level in range(cell["level"][0].as_py(), len(sides)):
         side, is_last = sides[level], level == len(sides) - 1
         owner = np.repeat(np.arange(len(x)), counts)
         lat, lon = lats[members], lons[members]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from moodatlas.functions.numeric import clamp, normal_cdf, normal_density, standard_normal
 from moodatlas.functions.sql import double, evaluated_once, listed, named, quoted
+from moodatlas.operators.chains import planned_runs
 from moodatlas.operators.intervals import check_mass
 from moodatlas.operators.joins import label_pairs
 from moodatlas.operators.moments import rope_bounds
@@ -28,7 +29,6 @@ SIGMA_PRIOR_RANGE = 1000
 _CELLS = 64
 _CONTRAST_CELLS = 24
 _NEWTON_STEPS = 16
-_DRAWS_PER_TASK = 65_536
 
 
 def with_posterior(moments: DataFrame, cells: int = _CELLS) -> DataFrame:
@@ -147,28 +147,17 @@ def posterior_draws(
 
     A normal score picks sigma from a table of its quantiles, and a second one picks mu given sigma.
     """
-    if chains < 1 or draws < 1:
-        raise ValueError(f"Chains and draws must be positive, got {chains} and {draws}.")
-    length = math.ceil(draws / chains)
     identity = listed([*by, "chain", "iter"])
     per_unit, last = 8, 80
     levels = f"transform(sequence(0, {last}), i -> {normal_cdf(f'(i - {last // 2}) / {per_unit}')})"
     index = f"{standard_normal(seed, f'{identity}, 0')} * {per_unit} + {last // 2}"
     log_sigma = "quantiles[cell] + (index - cell) * (quantiles[cell + 1] - quantiles[cell])"
     mu_scale = f"pow(n / (sigma * sigma) + pow({MU_PRIOR_SCALE} * sd, -2), -0.5D)"
+    quantiles = f"transform({levels}, level -> {_log_sigma_quantile('level')})"
+    fits = with_posterior(moments, 2 * _CELLS).where("mixture IS NOT NULL")
     return (
-        with_posterior(moments, 2 * _CELLS)
-        .where("mixture IS NOT NULL")
-        .select(
-            *moments.columns,
-            *named(quantiles=f"transform({levels}, level -> {_log_sigma_quantile('level')})"),
-        )
-        .select("*", *named(chain=f"explode(sequence(1, {chains}))"))
-        .select("*", *named(run=f"explode(sequence(1L, {length}, {_DRAWS_PER_TASK}))"))
-        .repartition(shuffle_width(moments.sparkSession), *by, "chain", "run")
-        .select(
-            "*", *named(iter=f"explode(sequence(run, least({length}, run + {_DRAWS_PER_TASK - 1})))")
-        )
+        planned_runs(fits.select(*moments.columns, *named(quantiles=quantiles)), by, chains, draws)
+        .select("*", *named(iter="explode(sequence(first_iter, last_iter))"))
         .select("*", *named(index=clamp(index, 0, last)))
         .select("*", *named(cell=f"least(int(index), {last - 1})"))
         .select("*", *named(sigma=f"sd * exp({log_sigma})"))

@@ -9,7 +9,7 @@ edges farther east to the few latitudes at which their count turns from even to
 only its own cell, so its cost does not grow with the size of the outline.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,14 @@ def rings(features: DataFrame) -> DataFrame:
     )
 
 
+def map_vertices(features: DataFrame, project: Callable[[str, str], tuple[str, str]]) -> DataFrame:
+    """Move every vertex of ``polygons``; ``project`` turns formulas for lon and lat into x and y."""
+    x, y = project("vertex[0]", "vertex[1]")
+    moved = f"""transform(polygons, polygon -> transform(polygon,
+        ring -> transform(ring, vertex -> array({x}, {y}))))"""
+    return features.withColumn("polygons", F.expr(moved))
+
+
 def ring_extents(features: DataFrame) -> DataFrame:
     """:func:`rings` with ``is_hole``, the number of ``vertices`` and the bounding box of each."""
     return (

@@ -11,7 +11,7 @@ from moodatlas.functions.numeric import clamp
 from moodatlas.functions.sql import evaluated_once, named
 from moodatlas.functions.text import sentiment_tokens, words
 from moodatlas.operators.joins import Lookup
-from moodatlas.session import rows_per_task
+from moodatlas.session import ROWS_PER_TASK, rows_per_task
 
 # The words that negate, and the factors that negation and an exclamation mark apply.
 NEGATIONS = ("no", "not", "never", "n't")
@@ -123,6 +123,8 @@ class Lexicon:
             entries = f"transform(_tokens, token -> _maps[{_bucket('token')}][token])"
             return tokenised.withColumn("_maps", self._inline).select("*", *named(_entries=entries))
 
+        if rows.isStreaming:
+            raise ValueError(f"To score a stream with a lexicon this large, raise {ROWS_PER_TASK}.")
         numbered = checkpoint(tokenised.withColumn("_row", F.monotonically_increasing_id()))
         used = numbered.select("_row", *named(word="explode(array_distinct(_tokens))"))
         known = (

@@ -17,12 +17,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.polynomial import chebyshev
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint
-from moodatlas.functions.sql import named
+from moodatlas.functions.sql import listed, named
 from moodatlas.functions.tails import log_gamma
+from moodatlas.operators.chains import planned_runs
 from moodatlas.operators.intervals import check_mass
 from moodatlas.operators.joins import join_back, join_groups
 from moodatlas.operators.moments import moments
@@ -53,75 +54,91 @@ def robust_posterior(
     the model, not of the method.
     """
     check_mass(mass)
-    return _fit_groups(
-        observations(rows, value, by, weight),
-        moments(rows, value, by, weight),
-        by,
-        lambda bins: _posterior_summary(bins["centre"], bins["size"], mass),
-        mu_mean="mean + sd * fit[0]",
-        sigma_mean="sd * fit[1]",
-        hdi_low="mean + sd * fit[2]",
-        hdi_high="mean + sd * fit[3]",
+    summary, groups = _binned_groups(rows, value, by, weight)
+    fit = _per_group(lambda bins: _posterior_summary(bins["centre"], bins["size"], mass))
+    return join_groups(summary, groups.select(*by, fit), by).select(
+        *summary.columns,
+        *named(
+            mu_mean="mean + sd * fit[0]",
+            sigma_mean="sd * fit[1]",
+            hdi_low="mean + sd * fit[2]",
+            hdi_high="mean + sd * fit[3]",
+        ),
     )
 
 
-def robust_location(
-    rows: DataFrame, value: str, by: Sequence[str], nu: float = NU_PRIOR_MEAN
+def robust_draws(
+    rows: DataFrame, value: str, by: Sequence[str], chains: int = 3, draws: int = 10_000, seed: int = 0
 ) -> DataFrame:
+    """Independent draws of ``mu``, ``sigma`` and ``nu``, ``ceil(draws / chains)`` per group and chain."""
+
+    def sample(bins: dict[str, np.ndarray], stream: int, count: int) -> list[list[float]]:
+        random = np.random.default_rng(abs(stream))
+        return _sample(_resolve(bins["centre"], bins["size"]), count, random).tolist()
+
+    _, groups = _binned_groups(rows, value, by)
+    stream = f"xxhash64({int(seed)}L, {listed([*by, 'chain', 'first_iter'])})"
+    fit = _per_group(sample, stream, "last_iter - first_iter + 1", returns="array<array<double>>")
+    return (
+        planned_runs(groups, by, chains, draws)
+        .select(*by, "mean", "sd", "chain", "first_iter", F.posexplode_outer(fit))
+        .select(
+            *by,
+            "chain",
+            *named(iter="first_iter + pos", mu="mean + sd * col[0]", sigma="sd * exp(col[1])"),
+            *named(nu="exp(col[2])"),
+        )
+    )
+
+
+def robust_location(rows: DataFrame, value: str, by: Sequence[str], nu: float = NU_PRIOR_MEAN) -> DataFrame:
     """Each group's moments and the ``mu`` and ``sigma`` of greatest likelihood for a fixed ``nu``."""
-    return _fit_groups(
-        observations(rows, value, by),
-        moments(rows, value, by),
-        by,
-        lambda bins: _maximum_likelihood(*_two_point_rule(bins), nu),
-        mu="mean + sd * fit[0]",
-        sigma="sd * fit[1]",
+    summary, groups = _binned_groups(rows, value, by)
+    fit = _per_group(lambda bins: _maximum_likelihood(*_two_point_rule(bins), nu))
+    return join_groups(summary, groups.select(*by, fit), by).select(
+        *summary.columns, *named(mu="mean + sd * fit[0]", sigma="sd * fit[1]")
     )
 
 
-def _fit_groups(
-    values: DataFrame,
-    summary: DataFrame,
-    by: Sequence[str],
-    fit: Callable[[dict[str, np.ndarray]], Sequence[float]],
-    **results: str,
-) -> DataFrame:
-    """Bin the standardised values, apply ``fit`` to each group's bins and derive the ``results``."""
-    summary = checkpoint(summary)
+def _binned_groups(
+    rows: DataFrame, value: str, by: Sequence[str], weight: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """All groups' moments, and for each group that can be fitted its standardised ``bins``."""
+    summary = checkpoint(moments(rows, value, by, weight))
     fitted = summary.where("n >= 3 AND sd > 0").select(*by, "n", "mean", "sd")
+    group = [*by, "mean", "sd"]
 
     def moment(product: str) -> str:
         return f"sum(weight * {product}) / sum(weight)"
 
-    # Bins widen away from the mean. No value is more than sqrt(n) deviations from it.
-    bins = (
-        join_back(values, fitted, by)
+    one_bin = """struct(anchor + m1 AS centre, double(size) AS size, m2 - m1 * m1 AS variance,
+        m3 - 3 * m1 * m2 + 2 * pow(m1, 3) AS third_moment)"""
+    # Bins widen away from the mean, and no value is more than sqrt(n) deviations from it.
+    return summary, (
+        join_back(observations(rows, value, by, weight), fitted, by)
         .where("sd > 0")
         .select("*", *named(z="(value - mean) / sd"))
         .select("*", *named(bin=f"rint(sign(z) * asinh(abs(z)) * {_BINS_PER_DEVIATION})"))
         .select("*", *named(anchor=f"sinh(bin / {_BINS_PER_DEVIATION})"))
         .select("*", *named(d="z - anchor"))
-        .groupBy(*by, "anchor")
+        .groupBy(*group, "anchor")
         .agg(*named(size="sum(weight)", m1=moment("d"), m2=moment("d * d"), m3=moment("d * d * d")))
+        .repartition(shuffle_width(rows.sparkSession), *group)
+        .groupBy(*group)
+        .agg(*named(bins=f"sort_array(collect_list({one_bin}))"))
     )
-    one_bin = """struct(anchor + m1 AS centre, double(size) AS size, m2 - m1 * m1 AS variance,
-        m3 - 3 * m1 * m2 + 2 * pow(m1, 3) AS third_moment)"""
 
-    @F.arrow_udf("array<double>")
-    def fit_each(groups: pa.Array) -> pa.Array:
+
+def _per_group(function: Callable, *arguments: str, returns: str = "array<double>") -> Column:
+    """The column ``fit``: a function of a group's bins, given as NumPy arrays, and of SQL formulas."""
+
+    @F.arrow_udf(returns)
+    def fit(groups: pa.Array, *columns: pa.Array) -> pa.Array:
         names = [field.name for field in groups.type.value_type]
-        fits = [fit({name: group.values.field(name).to_numpy() for name in names}) for group in groups]
-        return pa.array(fits, pa.list_(pa.float64()))
+        bins = [{name: group.values.field(name).to_numpy() for name in names} for group in groups]
+        return pa.array(list(map(function, bins, *(column.to_pylist() for column in columns))))
 
-    if by:
-        bins = bins.repartition(shuffle_width(values.sparkSession), *by)
-    fits = (
-        bins.groupBy(*by)
-        .agg(*named(bins=f"sort_array(collect_list({one_bin}))"))
-        .where("size(bins) > 0")
-        .select(*by, fit_each("bins").alias("fit"))
-    )
-    return join_groups(summary, fits, by).select(*summary.columns, *named(**results))
+    return fit("bins", *map(F.expr, arguments)).alias("fit")
 
 
 def _two_point_rule(bins: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -217,6 +234,18 @@ def _posterior_summary(z: np.ndarray, size: np.ndarray, mass: float) -> list[flo
     return [*(sums / below[-1]), low[narrowest], high[narrowest]]
 
 
+def _sample(grids: list[_Grid], count: int, random: np.random.Generator) -> np.ndarray:
+    """Points (mu, log sigma, log nu): a cell is picked by its mass, and a point in it uniformly."""
+    highest = max(grid.log_mass.max() for grid in grids)
+    masses = [np.exp(grid.log_mass - highest) for grid in grids]
+    totals, points = np.array([mass.sum() for mass in masses]), []
+    for grid, mass, share in zip(grids, masses, random.multinomial(count, totals / totals.sum())):
+        running = mass.cumsum()
+        cells = np.unravel_index(running.searchsorted(random.uniform(0, running[-1], share)), mass.shape)
+        points.append([random.uniform(edges[i], edges[i + 1]) for edges, i in zip(grid.edges, cells)])
+    return random.permutation(np.hstack(points).T)
+
+
 def _evaluate(z: np.ndarray, size: np.ndarray, box: np.ndarray, shape: Sequence[int]) -> _Grid:
     """The posterior on a grid over ``box``.
 

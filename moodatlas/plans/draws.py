@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodatlas.jobs.diagnostics import PARAMETER, SERIES, diagnose_chains, summarise_draws
 from moodatlas.operators import autocorrelation, chains, convergence, histograms
 from moodatlas.operators.density import sketched_density_curve
-from moodatlas.operators.draw_summaries import chain_densities
+from moodatlas.operators.draw_summaries import chain_densities, plot_labels
 from moodatlas.operators.intervals import sketched_interval
 from moodatlas.operators.ordering import distribution
 from moodatlas.plans.inputs import NEUTRAL_RANGE, NEUTRAL_SCORE
@@ -35,6 +35,11 @@ def draw_summary(
     return summarise_draws(spark, table_path(data_dir, "draws"), None, mass, comparison, rope)
 
 
+def posterior_plot_labels(spark: SparkSession, data_dir: str, centre: str = "mode") -> DataFrame:
+    """Write the rounded captions of each parameter's posterior plot."""
+    return plot_labels(draw_summary(spark, data_dir), PARAMETER, centre)
+
+
 def draw_trace(
     spark: SparkSession, data_dir: str, param: str = "mu", chain: int | None = None
 ) -> DataFrame:

@@ -20,6 +20,11 @@ def state_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _states(spark, data_dir).select("state", "code", "n", *named(avg_sent="mean"), *FACTORS)
 
 
+def completed_state_factors(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Fill the gaps in the states' living conditions, with mood and size as further predictors."""
+    return impute(state_factor_table(spark, data_dir), "state", FACTORS, ["avg_sent", "n"], seed=seed)
+
+
 def score_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate single scores with their state's living conditions, so that states weigh by size."""
     return member_correlations(_states(spark, data_dir), FACTORS).withColumnRenamed("groups", "states")

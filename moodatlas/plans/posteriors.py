@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodatlas.checkpoints import checkpoint
 from moodatlas.operators import normal_model
+from moodatlas.operators.chains import from_matrix
+from moodatlas.operators.draw_summaries import convergence_report, posterior_summary
 from moodatlas.operators.regions import select_states
-from moodatlas.operators.robust_model import robust_location
+from moodatlas.operators.robust_model import robust_draws, robust_location
 from moodatlas.plans.inputs import (
     EXAMPLE_STATES,
     NEUTRAL_RANGE,
@@ -30,6 +33,29 @@ def state_posterior_draws(
     return normal_model.posterior_draws(chosen, STATE, chains, draws, seed)
 
 
+def robust_posterior_draws(
+    spark: SparkSession,
+    data_dir: str,
+    states: Sequence[str] = EXAMPLE_STATES,
+    chains: int = 3,
+    draws: int = 10_000,
+    seed: int = 0,
+) -> DataFrame:
+    """Draw mu, sigma and nu from the named states' Student-t posteriors, in chains."""
+    chosen = select_states(all_scores(spark, data_dir), states)
+    return robust_draws(chosen, "score", STATE, chains, draws, seed)
+
+
+def state_fit_summary(
+    spark: SparkSession, data_dir: str, states: Sequence[str] = EXAMPLE_STATES, seed: int = 0
+) -> DataFrame:
+    """Fit the named states end to end: draw from their posteriors, check the chains, summarise them."""
+    matrix = state_posterior_draws(spark, data_dir, states, seed=seed)
+    draws, by = checkpoint(from_matrix(matrix, STATE, {"mu": "mu", "sigma": "sigma"})), [*STATE, "param"]
+    summary = posterior_summary(draws, by).select(*by, "mean", "median", "mode", "hdi_low", "hdi_high")
+    return summary.join(convergence_report(draws, by).select(*by, "ess", "mcse", "psrf"), by)
+
+
 def posterior_mean_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the posterior curve of each state's mean score, ready to plot."""
     return normal_model.mean_density(score_moments(spark, data_dir), STATE)

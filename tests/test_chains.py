@@ -119,6 +119,16 @@ def test_thresholds_that_are_not_given_stay_null(spark, awkward_dir):
     assert row[6:] == (0.5, 2.0, 4.0, *[None] * 7, 1.0, 9.0)
 
 
+def test_plot_labels_are_rounded_for_reading(spark, awkward_dir):
+    assert_rows(
+        draws.posterior_plot_labels(spark, awkward_dir, "mean").where("fit_id IN (4, 6)").drop("param"),
+        [
+            (4, "mean = 1.5", "95.0% HDI 0.0 to 3.0", "25.0% < 0.0 < 75.0%", "0.0% < -0.05 < 25.0% < 0.05 < 75.0%"),
+            (6, "mean = 3.88", None, "0.0% < 0.0 < 100.0%", "0.0% < -0.05 < 0.0% < 0.05 < 100.0%"),
+        ],
+    )
+
+
 def test_the_diagnostics_job_warns_and_saves_its_tables(spark, awkward_dir, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         diagnose_chains(spark, table_path(awkward_dir, "draws"), "mu", str(tmp_path))

@@ -71,6 +71,17 @@ def test_the_areas_are_filled_plausibly(spark, data_dir, areas):
             assert 0.6 < math.sqrt((gaps**2).mean() / (squares / len(complete))) < 1.6
 
 
+def test_the_state_table_is_completed_with_observed_values(spark, data_dir):
+    before, after = (
+        plan(spark, data_dir).toPandas().set_index("state").sort_index()
+        for plan in (living_conditions.state_factor_table, living_conditions.completed_state_factors)
+    )
+    assert before.isna().any(axis=None)
+    for name in FACTORS:
+        assert (before[name].fillna(after[name]) == after[name]).all()
+        assert after[name].isin(before[name].dropna()).all()
+
+
 def test_pooled_correlations_stay_near_the_observed_ones(spark, data_dir, areas):
     found = keyed(living_conditions.pooled_imputed_correlation(spark, data_dir), "var_a", "var_b")
     assert len(found) == 15

@@ -136,6 +136,26 @@ def test_the_robust_posterior_matches_a_sampler(spark):
     assert found["collapsed"].sigma_mean == pytest.approx(found["collapsed"].sd / 100, rel=0.01)
 
 
+def test_robust_draws_match_a_sampler(spark, data_dir):
+    found, states = posteriors.robust_posterior_draws(spark, data_dir).toPandas(), scores_by_state(data_dir)
+    assert len(found) == len(found.drop_duplicates(["state", "chain", "iter"])) == 2 * 3 * 3_334
+    assert found.mu.is_unique and found.nu.min() >= 1
+    for state, draws in found.groupby("state"):
+        for ours, theirs in zip((draws.mu, draws.sigma), brute_force.robust_draws(states[state])):
+            assert largest_gap(ours, np.sort(theirs), np.linspace(0, 1, len(theirs))) < 0.08
+
+
+def test_a_whole_fit_recovers_the_posterior(spark, data_dir, fitted_states):
+    found = keyed(posteriors.state_fit_summary(spark, data_dir), "state", "param")
+    assert len(found) == 4
+    for (state, param), row in found.items():
+        x, *mu = fitted_states[state]
+        edges, below = mu if param == "mu" else sigma_distribution(len(x), x.std(ddof=1))
+        low, median, high = np.interp([row.hdi_low, row.median, row.hdi_high], edges, below)
+        assert (median, high - low, row.psrf) == pytest.approx((0.5, 0.95, 1), abs=0.015)
+        assert row.ess == pytest.approx(20_000, rel=0.15)
+
+
 def check_robust_location(found, groups):
     assert set(found) == set(groups)
     for name, x in groups.items():
