@@ -117,7 +117,9 @@ def estimate_national_mean(
             sample_mean="mean",
             sample_sd="sd",
         ),
-        *("mu_mode", "hdi_low", "hdi_high"),
+        "mu_mode",
+        "hdi_low",
+        "hdi_high",
     )
     return deliver({"posterior": posterior}, output)
 
@@ -161,9 +163,15 @@ def analysis_report(
         .join(tables["map"], F.expr("region = lower(state)"))
         .join(differences, "state", "left")
         .select(
-            *("state", "code", "n", "avg_sent", "happy_rank", "map_class"),
+            "state",
+            "code",
+            "n",
+            "avg_sent",
+            "happy_rank",
+            "map_class",
             *named(differs_from="int(coalesce(count, 0))"),
-            *("hdi_low", "hdi_high"),
+            "hdi_low",
+            "hdi_high",
         )
     )
 
@@ -206,7 +214,12 @@ def _correlation_tables(states: DataFrame, codes: DataFrame, factors: DataFrame,
     )
     return {
         "correlations": with_single_row(compared, observed.agg(*named(n_states="count(*)"))).select(
-            "var_a", "var_b", "n_states", "n_observed", "r_observed", "r"
+            "var_a",
+            "var_b",
+            "n_states",
+            "n_observed",
+            "r_observed",
+            *named(r="if(n_observed = n_states, r_observed, r)"),
         ),
         "completed_states": completed,
     }
@@ -216,9 +229,12 @@ def _difference_tables(ranks: DataFrame, pattern: str) -> Tables:
     ranks = checkpoint(ranks)
     test = kruskal_wallis_test(ranks).withColumnRenamed("groups", "states")
     pairs = pairwise_rank_test(ranks, "state").select(
-        *("state_a", "state_b"),
+        "state_a",
+        "state_b",
         *named(pair="concat(state_a, '-', state_b)"),
-        *("obs_dif", "critical_dif", "differs"),
+        "obs_dif",
+        "critical_dif",
+        "differs",
     )
     chosen = pairs.where(F.col("pair").rlike(f"(?iu){pattern}"))
     return {

@@ -53,7 +53,10 @@ def tukey_test(moments: DataFrame, label: str, level: float = 0.95) -> DataFrame
         as_column(studentised_range_tail, q, *shape).alias("p_adj"),
         as_column(studentised_range_quantile, double(level), *shape).alias("critical"),
     ).select(
-        *(quoted(f"{label}_a"), quoted(f"{label}_b"), "diff", "std_error"),
+        quoted(f"{label}_a"),
+        quoted(f"{label}_b"),
+        "diff",
+        "std_error",
         *named(q=q),
         "p_adj",
         *named(diff_low="diff - critical * std_error", diff_high="diff + critical * std_error"),
@@ -69,9 +72,12 @@ def partially_pooled_means(moments: DataFrame, label: str) -> DataFrame:
     groups, _, _, mse = _pooled_variance(moments)
     noise = f"{double(mse)} / n"
     return with_single_row(groups, _between_groups(groups, noise)).select(
-        *(label, "n", "mean"),
+        label,
+        "n",
+        "mean",
         *named(pooled_mean=f"grand_mean + tau2 / (tau2 + {noise}) * (mean - grand_mean)"),
-        *("grand_mean", "tau2"),
+        "grand_mean",
+        "tau2",
     )
 
 

@@ -60,7 +60,8 @@ def _autocovariances(draws: DataFrame, by: Sequence[str], order: Sequence[str])
         .groupBy(*by, "n")
         .agg(*named(sums="sort_array(collect_list(struct(pos, total))).total"))
         .select(
-            *(*by, "n"),
+            *by,
+            "n",
             *named(
                 covariances="slice(sums, 4, size(sums))",
                 residual_squares="sums[0] - sums[1] * sums[1] - sums[2] * sums[2]",
@@ -92,7 +93,8 @@ def _stretches(draws: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
             last=f"last(tail) {whole}",
         ),
     )
-    needed_by = f"sequence(greatest(start - lags, 0) div {_STRETCH}, (start + size(values) - 1) div {_STRETCH})"
+    needed_by = f"""sequence(
+        greatest(start - lags, 0) div {_STRETCH}, (start + size(values) - 1) div {_STRETCH})"""
     piece = f"slice(values, int(greatest(skip, 0)) + 1, int({_STRETCH} + lags + least(skip, 0)))"
     return (
         blocks.agg(*named(values=f"sort_array(collect_list(struct({sequence}, value))).value"))

@@ -38,7 +38,9 @@ def bootstrap_means(values: Distribution, replicates: int, seed: int = 0) -> Dat
     by = values.by
     stream = f"xxhash64({', '.join([f'{int(seed)}L', *map(quoted, by)])})"
     block = F.struct(
-        *("n", "centre", "start"),
+        "n",
+        "centre",
+        "start",
         *named(stream=f"shiftrightunsigned({stream}, 1)", value="members.value", weight="members.weight"),
     )
     variance = "try_divide(greatest(sum(sums[1]) - pow(sum(sums[0]), 2) / n, 0), n - 1)"

@@ -35,7 +35,9 @@ def scale_reduction_curve(draws: DataFrame, by: Sequence[str], level: float = 0.
         _factors(draws, by, _CURVE_CHECKPOINTS)
         .withColumn("f", as_column(f_quantile, double(level), "m - 1", "within_df"))
         .select(
-            *(*by, "checkpoint", "psrf"),
+            *by,
+            "checkpoint",
+            "psrf",
             *named(psrf_upper="sqrt(correction * (h - 1 + f * between / within) / h)"),
         )
     )
@@ -100,7 +102,10 @@ def _half_chain_moments(draws: DataFrame, by: Sequence[str], early_checkpoints:
         join_back(numbered_series(draws, series), schedule, by, size="total")
         .where("position <= shortest")
         .groupBy(
-            *(*series, "shortest", "early", "step"),
+            *series,
+            "shortest",
+            "early",
+            "step",
             *named(
                 first=early_ones_up_to("position - 1"),
                 last=f"if({reach} >= shortest, early, {early_ones_up_to(reach)} - 1)",

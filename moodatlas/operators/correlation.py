@@ -35,7 +35,8 @@ def correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
             *by,
             F.get(names, F.col("first")).alias("var_a"),
             F.get(names, F.expr("a + b - first")).alias("var_b"),
-            *("n", "r"),
+            "n",
+            "r",
         )
     )
 
@@ -52,7 +53,11 @@ def member_correlations(groups: DataFrame, factors: Sequence[str]) -> DataFrame:
     with the numbers of values ``n`` and of ``groups`` for which the factor is finite, and ``r``.
     """
     cells = groups.select(
-        *("n", "mean", "sd", "min_value", "max_value"),
+        "n",
+        "mean",
+        "sd",
+        "min_value",
+        "max_value",
         *named(**{name: f"double({finite(quoted(name))})" for name in factors}),
     ).unpivot(["n", "mean", "sd", "min_value", "max_value"], None, "factor", "x")
     xy, xx, yy = (weighted_products("n", *pair) for pair in (("x", "mean"), ("x", "x"), ("mean", "mean")))

@@ -68,10 +68,20 @@ def posterior_summary(
         summary = join_groups(summary, part.drop("n"), by)
     thresholds = f"{double(comparison)}, {rope_low}, {rope_high}"
     return summary.select(
-        *(*by, "ess", "mean", "median", "mode"),
-        *(*named(hdi_mass="mass"), "hdi_low", "hdi_high"),
-        *(*named(comp_val=double(comparison)), "p_gt_comp"),
-        *(*named(rope_low=rope_low, rope_high=rope_high), "p_lt_rope", "p_in_rope", "p_gt_rope"),
+        *by,
+        "ess",
+        "mean",
+        "median",
+        "mode",
+        *named(hdi_mass="mass"),
+        "hdi_low",
+        "hdi_high",
+        *named(comp_val=double(comparison)),
+        "p_gt_comp",
+        *named(rope_low=rope_low, rope_high=rope_high),
+        "p_lt_rope",
+        "p_in_rope",
+        "p_gt_rope",
         *named(axis_low=f"least(min_value, {thresholds})", axis_high=f"greatest(max_value, {thresholds})"),
     )
 
@@ -94,11 +104,12 @@ def plot_labels(summary: DataFrame, by: Sequence[str], centre: str = "mode") ->
     def ascending(*parts: str) -> str:
         return " || ' < ' || ".join(parts)
 
+    ends = f"{value('hdi_low')} || ' to ' || {value('hdi_high')}"
     return summary.select(
         *by,
         *named(
             centre_label=f"'{centre} = ' || {value(centre)}",
-            hdi_label=f"{percent('hdi_mass')} || ' HDI ' || {value('hdi_low')} || ' to ' || {value('hdi_high')}",
+            hdi_label=f"{percent('hdi_mass')} || ' HDI ' || {ends}",
             comparison_label=ascending(percent("1 - p_gt_comp"), value("comp_val"), percent("p_gt_comp")),
             rope_label=ascending(
                 percent("p_lt_rope"), "rope_low", percent("p_in_rope"), "rope_high", percent("p_gt_rope")

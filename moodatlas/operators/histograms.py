@@ -15,7 +15,7 @@ from moodatlas.functions.numeric import clamp
 from moodatlas.functions.sql import array_of, double, named
 from moodatlas.operators.intervals import highest_density_intervals
 from moodatlas.operators.joins import join_back, join_groups
-from moodatlas.operators.ordering import Distribution, observations, with_ranges
+from moodatlas.operators.ordering import Distribution, observations, with_range
 
 # A value within this share of a bin's width from a break counts as lying on it.
 _FUZZ = 1e-7
@@ -38,7 +38,7 @@ def histogram(rows: DataFrame, value: str, by: Sequence[str], breaks: Sequence[f
     cuts = np.nextafter(edges[1:-1] + _FUZZ * np.diff(edges).mean(), np.inf)
     lookup = array_of(edges)
     return _with_density(
-        with_ranges(inside, "value", passed=cuts)
+        with_range(inside, "value", cuts, "passed")
         .groupBy(*by, "passed")
         .agg(*named(n="count(*)"))
         .groupBy(*by)
@@ -129,7 +129,9 @@ def _even_histogram(values: DataFrame, layout: DataFrame, by: Sequence[str]) ->
 def _with_density(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     return bins.select(
         *by,
-        *("bin", "bin_low", "bin_high"),
+        "bin",
+        "bin_low",
+        "bin_high",
         *named(
             n="coalesce(n, 0)", density="try_divide(coalesce(n, 0), total * (bin_high - bin_low))"
         ),

@@ -85,10 +85,10 @@ def impute_repeatedly(
     copies = table.select("*", *named(imputation=f"explode(sequence(1, {times}))"))
     if targets:
         share = range_sample_share(spark, found["size"])
-        chain = _Chain(np.array(found["mean"]), np.array(found["sd"]), targets * sweeps, donors, share)
+        model = _Model(np.array(found["mean"]), np.array(found["sd"]), targets * sweeps, donors, share)
         inputs = table.select("_row", *named(ticket=uniform(seed, quoted(key)), x=_array(cells)))
         run = _run_as_one_range if found["size"] <= rows_per_task(spark) else _run_by_ranges
-        copies = copies.join(run(chain, inputs, times).hint("shuffle_hash"), ["_row", "imputation"], "left")
+        copies = copies.join(run(model, inputs, times).hint("shuffle_hash"), ["_row", "imputation"], "left")
 
     def completed(i: int, name: str) -> Column:
         fill = F.expr(f"_filled[{i}]" if i in targets else "NULL").cast(rows.schema[name].dataType)
@@ -132,7 +132,7 @@ class _Step:
 
 
 @dataclass(frozen=True)
-class _Chain:
+class _Model:
     """What all tasks know about an imputation: the variables' scales and the column of each step."""
 
     mean: np.ndarray
@@ -194,38 +194,41 @@ class _Stored:
     sums: np.ndarray
 
 
-def _run_by_ranges(chain: _Chain, inputs: DataFrame, times: int) -> DataFrame:
+def _run_by_ranges(model: _Model, inputs: DataFrame, times: int) -> DataFrame:
+    """The fills of each imputation, from one Spark job per step."""
+
     def first_blocks(with_gaps: bool) -> _Stored:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for group in itertools.batched(map(chain.start, batches), 16):
-                records = chain.unpack(part.tobytes() for part in group)
-                yield chain.pack(records[records["gap"].any(axis=1) == with_gaps], 0)
+            for group in itertools.batched(map(model.start, batches), 16):
+                records = model.unpack(part.tobytes() for part in group)
+                yield model.pack(records[records["gap"].any(axis=1) == with_gaps], 0)
 
-        return _store(chain, spread(inputs).mapInArrow(pack, _BLOCK_SCHEMA))
+        return _store(model, spread(inputs).mapInArrow(pack, _BLOCK_SCHEMA))
 
-    complete, incomplete = side_by_side(inputs.sparkSession, [partial(first_blocks, g) for g in (False, True)])
+    spark = inputs.sparkSession
+    complete, incomplete = side_by_side(spark, [partial(first_blocks, False), partial(first_blocks, True)])
 
     def run(imputation: int) -> DataFrame:
         state = incomplete
-        for number in range(len(chain.targets)):
-            step = chain.step(imputation, number, complete.sums + state.sums)
-            state = _store(chain, _fill_by_ranges(chain, step, number, complete, state))
+        for number in range(len(model.targets)):
+            step = model.step(imputation, number, complete.sums + state.sums)
+            state = _store(model, _fill_by_ranges(model, step, number, complete, state))
         return state.blocks.mapInArrow(
-            lambda batches: (_fills(chain.unpack(b["records"].to_pylist()), imputation) for b in batches),
+            lambda batches: (_fills(model.unpack(b["records"].to_pylist()), imputation) for b in batches),
             _FILL_SCHEMA,
         )
 
     runs = [partial(run, imputation) for imputation in range(1, times + 1)]
-    return reduce(DataFrame.unionByName, side_by_side(inputs.sparkSession, runs))
+    return reduce(DataFrame.unionByName, side_by_side(spark, runs))
 
 
-def _fill_by_ranges(chain: _Chain, step: _Step, number: int, complete: _Stored, state: _Stored) -> DataFrame:
+def _fill_by_ranges(model: _Model, step: _Step, number: int, complete: _Stored, state: _Stored) -> DataFrame:
     """Shuffle incomplete records and offers into ranges of prediction, and fill each range.
 
     A range takes offers from beyond its ends, as far as the last of the closest donors in the
     sample. The whole table has at least those donors there, so no closer one is ever missed.
     """
-    sample = chain.unpack([complete.sample.tobytes(), state.sample.tobytes()])
+    sample = model.unpack([complete.sample.tobytes(), state.sample.tobytes()])
     predicted = step.predict(sample)
     ends = np.concatenate([[-np.inf], range_cuts(predicted), [np.inf]])
     donors = np.sort(step.offers(sample, predicted).real)
@@ -235,7 +238,7 @@ def _fill_by_ranges(chain: _Chain, step: _Step, number: int, complete: _Stored,
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = chain.unpack(batch["records"].to_pylist())
+            records = model.unpack(batch["records"].to_pylist())
             prediction = step.predict(records)
             offers = step.offers(records, prediction)
             offers = offers[np.argsort(offers.real)]
@@ -243,36 +246,41 @@ def _fill_by_ranges(chain: _Chain, step: _Step, number: int, complete: _Stored,
             movers = movers[np.argsort(prediction[movers])]
             reach = zip(offers.real.searchsorted(lowest), offers.real.searchsorted(highest, "right"))
             homes = np.split(records.take(movers), prediction[movers].searchsorted(ends[1:-1]))
-            yield pa.record_batch(
-                {
-                    "range": np.arange(len(homes)),
-                    "offers": [offers[start:stop].tobytes() for start, stop in reach],
-                    "records": [home.tobytes() for home in homes],
-                }
-            )
+            parcels = [
+                {"range": index, "offers": offers[start:stop].tobytes(), "records": home.tobytes()}
+                for index, (home, (start, stop)) in enumerate(zip(homes, reach))
+                if len(home) or start < stop
+            ]
+            if parcels:
+                yield pa.RecordBatch.from_pylist(parcels)
 
     def fill(parcels: pa.Table) -> pa.Table:
-        records = chain.unpack(parcels["records"].to_pylist())
+        records = model.unpack(parcels["records"].to_pylist())
         step.fill(records, np.frombuffer(b"".join(parcels["offers"].to_pylist()), complex))
-        return pa.table(chain.pack(records, number + 1))
+        return pa.table(model.pack(records, number + 1))
 
     parcels = complete.blocks.unionByName(state.blocks).mapInArrow(route, _PARCEL_SCHEMA)
     return parcels.groupBy("range").applyInArrow(fill, _BLOCK_SCHEMA)
 
 
-def _store(chain: _Chain, blocks: DataFrame) -> _Stored:
-    side = len(chain.mean) + 1
+def _store(model: _Model, blocks: DataFrame) -> _Stored:
+    side = len(model.mean) + 1
     stored, found = checkpoint_and_measure(
         blocks, sample="collect_list(sample)", sums=_array(f"sum(sums[{i}])" for i in range(side * side))
     )
-    return _Stored(stored.select("records"), chain.unpack(found["sample"]), np.reshape(found["sums"], (side, side)))
+    return _Stored(
+        stored.select("records"), model.unpack(found["sample"]), np.reshape(found["sums"], (side, side))
+    )
 
 
-def _run_as_one_range(chain: _Chain, inputs: DataFrame, times: int) -> DataFrame:
+def _run_as_one_range(model: _Model, inputs: DataFrame, times: int) -> DataFrame:
+    """The fills of each imputation, for a table that was measured to fit a task."""
+
     def run(rows: pa.Table) -> pa.Table:
-        records, imputation = chain.start(rows.combine_chunks().to_batches()[0]), rows["imputation"][0].as_py()
-        for number in range(len(chain.targets)):
-            step = chain.step(imputation, number, chain.sums(records, number))
+        imputation = rows["imputation"][0].as_py()
+        records = model.unpack(model.start(batch).tobytes() for batch in rows.to_batches())
+        for number in range(len(model.targets)):
+            step = model.step(imputation, number, model.sums(records, number))
             step.fill(records, step.offers(records, step.predict(records)))
         return pa.table(_fills(records[records["gap"].any(axis=1)], imputation))
 
@@ -287,7 +295,9 @@ def _run_as_one_range(chain: _Chain, inputs: DataFrame, times: int) -> DataFrame
 def _fills(records: np.ndarray, imputation: int) -> pa.RecordBatch:
     cells = pa.FixedSizeListArray.from_arrays(records["x"].ravel(), records["x"].shape[1])
     numbers = np.full(len(records), imputation, dtype=np.int32)
-    return pa.record_batch({"_row": records["row"], "imputation": numbers, "_filled": cells.cast(pa.list_(pa.float64()))})
+    return pa.record_batch(
+        {"_row": records["row"], "imputation": numbers, "_filled": cells.cast(pa.list_(pa.float64()))}
+    )
 
 
 def _array(formulas: Iterable[str]) -> str:

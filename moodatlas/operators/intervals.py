@@ -35,12 +35,16 @@ def highest_density_intervals(values: Distribution, masses: Sequence[float] = (0
     for mass in masses:
         check_mass(mass)
     keys = [*values.by, "mass"]
-    block_size = rows_per_task(values.ranked.sparkSession)
-    spans = values.ranked.select(
+    block_size = rows_per_task(values.counts.sparkSession)
+    least_k = f"ceil({double(min(masses))} * n)"
+    in_tails = values.ranked(f"first + {least_k} < n OR last >= {least_k} - 1")
+    spans = in_tails.select(
         "*", *named(mass=f"explode(array({', '.join(map(double, masses))}))")
     ).select(
         *keys,
-        *("n", "value", "below"),
+        "n",
+        "value",
+        "below",
         *named(
             last="below + ties - 1",
             k="ceil(mass * n)",
@@ -52,7 +56,9 @@ def highest_density_intervals(values: Distribution, masses: Sequence[float] = (0
         block -> named_struct('is_low', false, 'position', greatest(below, block * size)))"""
     marks = spans.where("below + k < n OR last >= k - 1").select(
         *keys,
-        *("n", "value", "size"),
+        "n",
+        "value",
+        "size",
         F.expr(f"""inline(concat(
             if(below + k < n, {as_lower_end}, array()),
             if(last >= k - 1, {as_upper_end}, array())))"""),

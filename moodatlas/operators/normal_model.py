@@ -162,7 +162,9 @@ def posterior_draws(
         .select("*", *named(cell=f"least(int(index), {last - 1})"))
         .select("*", *named(sigma=f"sd * exp({log_sigma})"))
         .select(
-            *(*by, "chain", "iter"),
+            *by,
+            "chain",
+            "iter",
             *named(mu=f"mean + {mu_scale} * {standard_normal(seed, f'{identity}, 1')}"),
             "sigma",
         )

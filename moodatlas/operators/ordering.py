@@ -6,6 +6,7 @@ ordered on its own, and the totals of the ranges before it are added as an offse
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.numeric import is_finite
-from moodatlas.functions.sql import array_of, listed, named, over, quoted
+from moodatlas.functions.sql import listed, named, over, quoted
+from moodatlas.operators.joins import join_back
 from moodatlas.session import rows_per_task, shuffle_width
 
 _SAMPLES_PER_RANGE = 100
@@ -28,14 +30,50 @@ _BLOCK_BITS = 16
 class Distribution:
     """The exact distribution of a column in each group, from one pass over the rows.
 
-    ``counts`` has one row per group and distinct ``value``, with its ``weight``. ``ranked`` adds
-    ``below`` and ``ties``, the numbers of lower and of equal values in the group, and the group's
-    size ``n``. Quantiles, intervals, densities and rank tests all start from here.
+    ``counts`` is stored, and has ``size`` rows: one per group, label and distinct ``value``, with
+    its ``weight``. Quantiles, intervals, densities, rank tests and the bootstrap start from here.
     """
 
     by: tuple[str, ...]
+    labels: tuple[str, ...]
     counts: DataFrame
-    ranked: DataFrame
+    size: int
+
+    def ranked(self, wanted: str | None = None) -> DataFrame:
+        """``counts`` with the group's numbers of lower values (``below``), ``ties`` and all (``n``).
+
+        ``wanted`` is a condition on ``n`` and on the zero-based positions ``first`` to ``last`` of a
+        range of values. Ranges that fail it may be left out, and are then neither shuffled nor sorted.
+        """
+        if self.cuts is None:
+            whole = over(self.by, "value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+            return self.counts.select("*", *self._standing(self.by), *named(n=f"sum(weight) {whole}"))
+
+        ranged, part = with_range(self.counts, "value", self.cuts, "_range"), [*self.by, "_range"]
+        offsets = _offsets(ranged, self.by, ["_range"], "sum(weight)")
+        return (
+            join_back(ranged, offsets.where(wanted or "true"), part, size="_size")
+            .select("*", *self._standing(part))
+            .select(*self.counts.columns, *named(below="first + below"), "ties", "n")
+        )
+
+    @cached_property
+    def cuts(self) -> np.ndarray | None:
+        """Where to cut the values into ranges; None if no group is more than a task's fair share."""
+        spark = self.counts.sparkSession
+        if self.size <= rows_per_task(spark):
+            return None
+        keyed = self.counts.select("value", F.xxhash64(F.lit(0), *self.by).alias("group"))
+        sample = keyed.sample(range_sample_share(spark, self.size), seed=0).toArrow()
+        _, sizes = np.unique(sample["group"], return_counts=True)
+        fair_share = max(rows_per_task(spark) / self.size, 0.25 / shuffle_width(spark))
+        return range_cuts(sample["value"]) if sizes.max() / sizes.sum() > fair_share else None
+
+    def _standing(self, part: Sequence[str]) -> list[Column]:
+        """``below`` and ``ties`` within a part. Only with labels can a value have several rows."""
+        peers = over(part, "value RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+        ties = f"sum(weight) {peers}" if self.labels else "weight"
+        return named(below=f"sum(weight) {over(part, 'value')} - {ties}", ties=ties)
 
 
 def usable(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -73,21 +111,7 @@ def distribution(
         .agg(*named(weight="sum(weight)")),
         rows="count(*)",
     )
-    cuts = _cuts_for_large_groups(counts, by, size["rows"])
-    if cuts is None:
-        whole = over(by, "value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-        ranked = counts.select("*", *_standing(by, labels), *named(n=f"sum(weight) {whole}"))
-        return Distribution(tuple(by), counts, ranked)
-
-    ranged, part = with_ranges(counts, "value", _range=cuts), [*by, "_range"]
-    offsets = _offsets(ranged, by, ["_range"], "sum(weight)")
-    ranked = (
-        ranged.select("*", *_standing(part, labels))
-        .join(offsets, part)
-        .withColumn("below", F.expr("below + _offset"))
-        .drop("_range", "_offset")
-    )
-    return Distribution(tuple(by), counts, ranked)
+    return Distribution(tuple(by), tuple(labels), counts, size["rows"])
 
 
 def range_sample_share(spark: SparkSession, rows: int) -> float:
@@ -95,7 +119,8 @@ def range_sample_share(spark: SparkSession, rows: int) -> float:
 
     The sample only balances the work. No result depends on it.
     """
-    ranges = min(max(4 * shuffle_width(spark), rows // _LONGEST_RANGE), _MOST_RANGES)
+    enough = max(4 * shuffle_width(spark), rows / _LONGEST_RANGE)
+    ranges = min(enough, 4 * rows / rows_per_task(spark), _MOST_RANGES)
     return min(1.0, _SAMPLES_PER_RANGE * ranges / rows)
 
 
@@ -104,15 +129,13 @@ def range_cuts(sample: np.ndarray) -> np.ndarray:
     return np.sort(sample)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
-def with_ranges(rows: DataFrame, value: str, **cuts: np.ndarray) -> DataFrame:
-    """For each named list of cuts, add how many of them lie at or below the finite ``value``."""
-    splits = np.unique(np.concatenate([[-np.inf, 0.0, np.inf], *cuts.values()])) + 0.0
-    passed = {
-        name: f"{array_of(np.searchsorted(np.sort(at), splits, side='right'), 'int')}[int(_bucket)]"
-        for name, at in cuts.items()
-    }
-    bucketizer = Bucketizer(splits=splits.tolist(), inputCol=value, outputCol="_bucket")
-    return bucketizer.transform(rows).select("*", *named(**passed)).drop("_bucket")
+def with_range(rows: DataFrame, value: str, cuts: np.ndarray, name: str) -> DataFrame:
+    """Add the column ``name``: how many distinct ``cuts`` lie at or below the finite ``value``."""
+    if not len(cuts):
+        return rows.withColumn(name, F.lit(0))
+    splits = [-np.inf, *np.unique(cuts + 0.0).tolist(), np.inf]
+    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol=name).transform(rows)
+    return bucketed.withColumn(name, F.col(name).cast("int"))
 
 
 def sequence_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -132,41 +155,17 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     ``order`` is as for :func:`sequence_blocks`.
     """
     blocked, block = sequence_blocks(rows, order)
-    position = f"_offset + row_number() {over([*by, *block], quoted(order[-1]))}"
-    return blocked.join(_offsets(blocked, by, block, "count(*)"), [*by, *block]).select(
-        *rows.columns, *named(position=position), "n"
-    )
-
-
-def _cuts_for_large_groups(counts: DataFrame, by: Sequence[str], rows: int) -> np.ndarray | None:
-    """Where to cut the values, or None if no group is more than a task's fair share."""
-    spark = counts.sparkSession
-    if rows <= rows_per_task(spark):
-        return None
-    keyed = counts.select("value", F.xxhash64(F.lit(0), *by).alias("group"))
-    sample = keyed.sample(range_sample_share(spark, rows), seed=0).toArrow()
-    _, sizes = np.unique(sample["group"], return_counts=True)
-    if sizes.max() / sizes.sum() <= max(rows_per_task(spark) / rows, 0.25 / shuffle_width(spark)):
-        return None
-    return range_cuts(sample["value"])
-
-
-def _standing(part: Sequence[str], labels: Sequence[str]) -> list[Column]:
-    """``below`` and ``ties`` within a part. Only with labels can a value have several rows."""
-    peers = over(part, "value RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
-    ties = f"sum(weight) {peers}" if labels else "weight"
-    return named(below=f"sum(weight) {over(part, 'value')} - {ties}", ties=ties)
+    offsets = _offsets(blocked, by, block, "count(*)").hint("shuffle_hash")
+    position = f"first + row_number() {over([*by, *block], quoted(order[-1]))}"
+    # The window shuffles the rows by block anyway, so the join adds no shuffle of them.
+    return blocked.join(offsets, [*by, *block]).select(*rows.columns, *named(position=position), "n")
 
 
 def _offsets(rows: DataFrame, by: Sequence[str], part: Sequence[str], size: str) -> DataFrame:
-    """Per part of a group, the ``_offset`` of the parts before it and the group's size ``n``.
-
-    The rows are shuffled by part anyway, so joining them to this needs no further shuffle.
-    """
-    before, whole = f"sum(size) {over(by, listed(part))} - size", f"sum(size) {over(by)}"
+    """Per part of a group, the zero-based positions ``first`` to ``last``, and the group's size ``n``."""
+    so_far, whole = f"sum(_size) {over(by, listed(part))}", f"sum(_size) {over(by)}"
     return (
         rows.groupBy(*by, *part)
-        .agg(*named(size=size))
-        .select(*by, *part, *named(_offset=before, n=whole))
-        .hint("shuffle_hash")
+        .agg(*named(_size=size))
+        .select("*", *named(first=f"{so_far} - _size", last=f"{so_far} - 1", n=whole))
     )

@@ -18,7 +18,6 @@ NEGATIONS = ("no", "not", "never", "n't")
 NEGATION_FACTOR = -0.5
 EXCLAMATION_FACTOR = 1.25
 
-_BUCKETS = 2_048
 _MOST_SYMBOLS = 10_000
 
 
@@ -43,7 +42,7 @@ class Lexicon:
                     *named(intensity="if(is_modifier, intensity, NULL)", exclaims="word = '!'"),
                     F.col("word").isin(*NEGATIONS).alias("negates"),
                 ).alias("entry"),
-                *named(is_symbol=r"polarity IS NOT NULL AND word RLIKE r'\P{L}'", bucket=_bucket("word")),
+                *named(is_symbol=r"polarity IS NOT NULL AND word RLIKE r'\P{L}'", hash="hash(word)"),
             )
         )
         head = entries.limit(rows_per_task(spark) + 1).toArrow().to_pylist()
@@ -120,7 +119,7 @@ class Lexicon:
         """Add the array ``_tokens`` and, beside it, their ``_entries``; null for unknown words."""
         tokenised = rows.withColumn("_tokens", tokens)
         if self._lookup is None:
-            entries = f"transform(_tokens, token -> _maps[{_bucket('token')}][token])"
+            entries = "transform(_tokens, token -> _maps[hash(token) & (size(_maps) - 1)][token])"
             return tokenised.withColumn("_maps", self._inline).select("*", *named(_entries=entries))
 
         if rows.isStreaming:
@@ -142,14 +141,10 @@ def score_with(rows: DataFrame, scorer: Callable[[Column], Column], text: str =
     return rows.withColumn("score", scorer(F.col(text)).cast("double"))
 
 
-def _bucket(word: str) -> str:
-    return f"hash({word}) & {_BUCKETS - 1}"
-
-
 def _bucketed_maps(entries: list[dict]) -> Column:
     """The lexicon as an array of small maps, because Spark searches a map from start to end."""
-    maps: list[dict] = [{} for _ in range(_BUCKETS)]
+    maps: list[dict] = [{} for _ in range(2 << len(entries).bit_length())]
     for row in sorted(entries, key=lambda row: row["entry"]["polarity"] is not None):
-        maps[row["bucket"]][row["word"]] = row["entry"]
+        maps[row["hash"] % len(maps)][row["word"]] = row["entry"]
     entry = "struct<polarity: double, intensity: double, exclaims: boolean, negates: boolean>"
     return F.from_json(F.lit(json.dumps(maps)), f"array<map<string, {entry}>>")

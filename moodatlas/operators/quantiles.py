@@ -26,8 +26,13 @@ def quantile(level: float) -> str:
 
 def describe(values: Distribution) -> DataFrame:
     """Per group: ``n``, the exact six-number summary and the sample standard deviation ``sd``."""
-    quartiles = named(q1=quantile(0.25), median=quantile(0.5), q3=quantile(0.75))
-    return values.ranked.groupBy(*values.by).agg(*weighted_moment_columns(), *quartiles)
+    levels, by = {"q1": 0.25, "median": 0.5, "q3": 0.75}, values.by
+    quartiles = named(**{name: quantile(level) for name, level in levels.items()})
+    if values.cuts is None:
+        return values.ranked().groupBy(*by).agg(*weighted_moment_columns(), *quartiles)
+    wanted = " OR ".join(f"{level} * (n - 1) BETWEEN first - 1 AND last + 1" for level in levels.values())
+    moments = values.counts.groupBy(*by).agg(*weighted_moment_columns())
+    return join_groups(moments, values.ranked(wanted).groupBy(*by).agg(*quartiles), by)
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], label: str = "column") -> DataFrame:
@@ -39,7 +44,13 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], label: str = "colum
     return join_groups(gaps.unpivot([], None, label, "n_missing"), summary, [label]).select(
         label,
         *named(n="coalesce(n, 0)"),
-        *("n_missing", "min_value", "q1", "median", "mean", "q3", "max_value"),
+        "n_missing",
+        "min_value",
+        "q1",
+        "median",
+        "mean",
+        "q3",
+        "max_value",
     )
 
 

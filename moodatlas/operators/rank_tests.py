@@ -10,7 +10,7 @@ from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.sql import double, named, quoted
 from moodatlas.functions.tails import as_column, chi_squared_tail
 from moodatlas.operators.joins import label_pairs
-from moodatlas.operators.ordering import distribution, observations, with_ranges
+from moodatlas.operators.ordering import distribution, observations, with_range
 from moodatlas.operators.quantiles import sketch
 
 _SKETCH_CUTS = 2_000
@@ -25,7 +25,7 @@ def mean_ranks(
     summed squared distance of the label's ranks from the middle. ``total`` counts all labels'
     values. Each ``by`` group is ranked on its own.
     """
-    ranked = distribution(rows, value, by, labels=[label], weight=weight).ranked
+    ranked = distribution(rows, value, by, labels=[label], weight=weight).ranked()
     return (
         ranked.select("*", *named(total="n", centred="below + (ties - n) / 2"))
         .groupBy(*by, label, "total")
@@ -49,7 +49,7 @@ def sketched_mean_ranks(rows: DataFrame, value: str, label: str) -> DataFrame:
     values = observations(rows, value, [label])
     levels = np.linspace(0, 1, _SKETCH_CUTS + 1).tolist()
     cuts = np.unique(values.agg(*named(cuts=sketch(levels, 2 * _SKETCH_CUTS))).first().cuts or [])
-    cells = with_ranges(values, "value", cell=np.concatenate([cuts, np.nextafter(cuts, np.inf)]))
+    cells = with_range(values, "value", np.concatenate([cuts, np.nextafter(cuts, np.inf)]), "cell")
     return mean_ranks(cells, "cell", label)
 
 
@@ -94,6 +94,9 @@ def pairwise_rank_test(ranks: DataFrame, label: str, alpha: float = 0.05) -> Dat
     gap = "abs(shift_a - shift_b)"
     critical = f"{double(z)} * sqrt(total_a / 12 * (total_a + 1) * (1 / n_a + 1 / n_b))"
     return label_pairs(ranks, label).select(
-        *(quoted(f"{label}_a"), quoted(f"{label}_b"), "mean_rank_a", "mean_rank_b"),
+        quoted(f"{label}_a"),
+        quoted(f"{label}_b"),
+        "mean_rank_a",
+        "mean_rank_b",
         *named(obs_dif=gap, critical_dif=critical, differs=f"{gap} > {critical}"),
     )

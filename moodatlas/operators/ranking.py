@@ -59,7 +59,7 @@ def colour_class(below: str, total: str, classes: int = COLOUR_CLASSES) -> str:
 
 def _with_standing(rows: DataFrame, formula: str, how: str) -> DataFrame:
     keyed = rows.withColumn("_key", F.expr(f"double({formula})"))
-    standing = distribution(keyed, "_key").ranked.select(
+    standing = distribution(keyed, "_key").ranked().select(
         *named(_key="value", _below="below", _ties="ties", _total="n")
     )
     return join_back(keyed, standing, ["_key"], how, size="_ties")

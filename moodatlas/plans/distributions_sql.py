@@ -49,7 +49,8 @@ STATE_SCORE_HDI = f"""
 
 STATE_SCORE_HISTOGRAM = f"""
     SELECT state, bin::INT AS bin, (bin - 11) / 10 AS bin_low, (bin - 10) / 10 AS bin_high,
-        count(*) FILTER ((score > (bin - 11) / 10 + 1e-8 OR bin = 1) AND score <= (bin - 10) / 10 + 1e-8) AS n,
+        count(*) FILTER ((score > (bin - 11) / 10 + 1e-8 OR bin = 1)
+            AND score <= (bin - 10) / 10 + 1e-8) AS n,
         n / (0.1::DOUBLE * count(*)) AS density
     FROM ({VALID_SCORES}), range(1, 21) AS bins(bin) WHERE abs(score) <= 1 GROUP BY state, bin"""
 

@@ -25,7 +25,8 @@ CHAIN_AUTOCORRELATION = f"""
             if(min(value) OVER series = max(value) OVER series, 0, value - avg(value) OVER series) AS d
         FROM ({FINITE_DRAWS}) WINDOW series AS (PARTITION BY {_SERIES})),
     lagged AS (SELECT *, unnest(range(floor(10 * log10(n))::INT + 1))::INT AS lag FROM centred)
-    SELECT *, autocovariance / nullif(first(autocovariance) OVER (PARTITION BY {_SERIES} ORDER BY lag), 0) AS acf
+    SELECT *,
+        autocovariance / nullif(first(autocovariance) OVER (PARTITION BY {_SERIES} ORDER BY lag), 0) AS acf
     FROM (
         SELECT {_SERIES}, lag, sum(a.d * b.d / a.n) AS autocovariance
         FROM (SELECT * REPLACE (t + lag AS t) FROM lagged) a JOIN centred b USING ({_SERIES}, t)

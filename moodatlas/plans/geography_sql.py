@@ -1,9 +1,21 @@
 """DuckDB SQL for the analyses in :mod:`moodatlas.plans.geography`."""
 
-from moodatlas.plans.inputs_sql import MATCHED_POSTS, POSITIONED_POSTS, RINGS, with_state_outline
+from moodatlas.plans.inputs_sql import (
+    DOMESTIC_POSTS,
+    MATCHED_POSTS,
+    POSITIONED_POSTS,
+    RINGS,
+    with_state_outline,
+)
 
 NEAREST_PLACE = f"SELECT post_id, lat, lon, place_id, cc, admin1, d2 FROM ({MATCHED_POSTS})"
 
+NEAREST_DISTANCES = f"SELECT post_id, lat, lon, sqrt(d2) AS distance FROM ({MATCHED_POSTS})"
+
+EXACT_STATE_REACH = f"""
+    SELECT state, count(*) AS n, count(DISTINCT user_id) AS authors, count(DISTINCT text) AS texts
+    FROM ({DOMESTIC_POSTS}) GROUP BY state"""
+
 GEOCODE_DISTANCE_AUDIT = f"""
     SELECT cc, admin1, count(*) AS n, count(DISTINCT place_id) AS places_hit,
         count(*) FILTER (sqrt(d2) > 1) AS n_far, avg(sqrt(d2)) AS mean_distance,

@@ -145,7 +145,8 @@ def intervals_of(values: str, keys: str, mass: float) -> str:
     return f"""
         WITH spans AS (
             SELECT {keys}, value AS low, n, place,
-                lead(value, ceil({mass}::DOUBLE * n)::BIGINT) OVER (PARTITION BY {keys} ORDER BY place) AS high
+                lead(value, ceil({mass}::DOUBLE * n)::BIGINT)
+                    OVER (PARTITION BY {keys} ORDER BY place) AS high
             FROM (SELECT *, count(*) OVER (PARTITION BY {keys}) AS n,
                 row_number() OVER (PARTITION BY {keys} ORDER BY value) AS place FROM ({values})))
         SELECT {keys}, {mass}::DOUBLE AS mass, n, if(high IS NULL, NULL, low) AS hdi_low, high AS hdi_high

@@ -15,7 +15,7 @@ from moodatlas.operators.post_scoring import HOME_COUNTRY
 from moodatlas.plans.inputs import EXAMPLE_STATES
 from moodatlas.session import spread
 from moodatlas.sources.folders import writer
-from moodatlas.sources.posts import REJECTIONS, decode_posts, rejected_posts
+from moodatlas.sources.posts import REJECTIONS, decode_posts
 from moodatlas.sources.scores import decode_scores, read_score_csv, rejected_scores, write_score_csv
 from moodatlas.sources.state_store import fetch_states, store_by_state
 from moodatlas.sources.tables import load
@@ -23,17 +23,28 @@ from moodatlas.sources.tables import load
 OUTCOMES = (*REJECTIONS, "abroad", "no_state", "scored")
 
 
-def parse_post_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Decode the raw feed into typed posts; set unusable lines aside, unchanged, with a reason."""
-    lines = spread(load(spark, data_dir, "post_lines"))
-    _set_aside(rejected_posts(lines), quarantine or run_folder(spark, "rejected-posts"))
-    return decode_posts(lines).drop("line")
+def parse_post_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Decode the raw feed into typed posts; set unusable lines aside, unchanged, with a reason.
+
+    The feed is parsed once and stored under ``output``, in ``kind=accepted`` and ``kind=quarantined``.
+    """
+    output = output or run_folder(spark, "decoded-posts")
+    decoded = decode_posts(spread(load(spark, data_dir, "post_lines")))
+    sorted_out = decoded.withColumns(
+        {
+            "line": F.expr("if(status = 'ok', NULL, line)"),
+            "kind": F.expr("if(status = 'ok', 'accepted', 'quarantined')"),
+        }
+    )
+    writer(sorted_out, output, overwrite=True).partitionBy("kind").parquet(output)
+    return spark.read.schema(sorted_out.schema).parquet(output).drop("line", "kind")
 
 
 def parse_score_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Decode unquoted state,score lines, keeping names with a comma; set faulty lines aside."""
     lines = load(spark, data_dir, "score_lines")
-    _set_aside(rejected_scores(lines), quarantine or run_folder(spark, "rejected-scores"))
+    quarantine = quarantine or run_folder(spark, "rejected-scores")
+    writer(rejected_scores(lines), quarantine, overwrite=True).parquet(quarantine)
     return decode_scores(lines).drop("line")
 
 
@@ -76,7 +87,3 @@ def state_score_store(
     store = store or run_folder(spark, "scores-by-state")
     store_by_state(load(spark, data_dir, "scores"), store)
     return fetch_states(spark, store, states)
-
-
-def _set_aside(rejected: DataFrame, path: str) -> None:
-    writer(rejected, path, overwrite=True).parquet(path)

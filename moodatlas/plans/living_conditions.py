@@ -80,7 +80,8 @@ def imputation_holdout(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     """
     cells, errors = {}, []
     for number, name in enumerate(FACTORS):
-        is_hidden, hidden, seen = f"pmod(area_id, {len(FACTORS)}) = {number}", f"hidden_{name}", f"seen_{name}"
+        is_hidden = f"pmod(area_id, {len(FACTORS)}) = {number}"
+        hidden, seen = f"hidden_{name}", f"seen_{name}"
         cells[name] = cells[seen] = f"if({is_hidden}, NULL, {finite(name)})"
         cells[hidden] = f"if({is_hidden}, double({finite(name)}), NULL)"
         errors.append(f"""struct(

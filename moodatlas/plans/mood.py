@@ -78,7 +78,10 @@ def happiest_places(spark: SparkSession, data_dir: str, top: int = 3, min_posts:
         .select(
             "state",
             *named(place_rank=mean_rank("avg_sent", "place_id", by=STATE)),
-            *("place_id", "place_name", "n", "avg_sent"),
+            "place_id",
+            "place_name",
+            "n",
+            "avg_sent",
         )
         .where(F.col("place_rank") <= top)
     )
@@ -111,9 +114,12 @@ def state_word_drivers(spark: SparkSession, data_dir: str, top: int = 5) -> Data
             ),
         )
         .select(
-            *("state", "side"),
+            "state",
+            "side",
             *named(word_rank=f"row_number() {strongest_first}"),
-            *("word", "occurrences", "contribution"),
+            "word",
+            "occurrences",
+            "contribution",
         )
         .where(F.col("word_rank") <= top)
     )
@@ -204,7 +210,11 @@ def polygon_state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(boundaries.select("feature_id", *named(state="upper(name_1)")), "feature_id")
         .join(codes, "feature_id", "left")
         .select(
-            *("feature_id", "state", "code", "n", "avg_sent"),
+            "feature_id",
+            "state",
+            "code",
+            "n",
+            "avg_sent",
             *named(happy_rank=mean_rank("avg_sent", "state", "feature_id")),
         )
     )

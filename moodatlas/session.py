@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.moodatlas.maxBroadcastBytes"
 ROWS_PER_TASK = "spark.moodatlas.maxRowsPerTask"
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 # What the library's own sessions start from. Results do not depend on any of these.
 DEFAULT_SETTINGS = {
@@ -39,7 +40,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:

@@ -29,10 +29,15 @@ def monitor_chains(
         .groupBy(*SERIES)
         .agg(*named(last_iter="max(iter)", n_bad="count_if(value IS NULL)"), *moment_columns("value"))
         .select(
-            *(*SERIES, "last_iter", "n", "n_bad", "mean", "sd"),
+            *SERIES,
+            "last_iter",
+            "n",
+            "n_bad",
+            "mean",
+            "sd",
             *named(stuck="n >= 2 AND min_value = max_value"),
         )
     )
     table = KeyedTable(spark, output, _PROGRESS_SCHEMA, SERIES, recency="n + n_bad")
-    run(progress.writeStream.outputMode("update").foreachBatch(table.upsert), output, follow)
+    run(spark, progress.writeStream.outputMode("update").foreachBatch(table.upsert), output, follow)
     return table.read()

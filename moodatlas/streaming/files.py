@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from moodatlas.session import SHUFFLE_WIDTH, shuffle_width
 from moodatlas.sources.tables import SCHEMAS
 
 
@@ -16,10 +17,20 @@ def arriving(
     return reader.text(source).toDF("line") if as_text else reader.schema(SCHEMAS[table]).parquet(source)
 
 
-def run(stream: DataStreamWriter, output: str, follow: bool) -> None:
-    """Run a stream from where it last stopped: until it has caught up, or for good."""
-    stream = stream.option("checkpointLocation", f"{output}/_progress")
-    query = (stream if follow else stream.trigger(availableNow=True)).start()
+def run(
+    spark: SparkSession, stream: DataStreamWriter, output: str, follow: bool, partitions: int | None = None
+) -> None:
+    """Run a stream from where it last stopped: until it has caught up, or for good.
+
+    Every partition of a stream's state is saved with every batch, so a small state should be given
+    fewer ``partitions`` than the session's shuffles have.
+    """
+    stream, usual = stream.option("checkpointLocation", f"{output}/_progress"), shuffle_width(spark)
+    spark.conf.set(SHUFFLE_WIDTH, partitions or usual)
+    try:
+        query = (stream if follow else stream.trigger(availableNow=True)).start()
+    finally:
+        spark.conf.set(SHUFFLE_WIDTH, usual)
     try:
         query.awaitTermination()
     finally:

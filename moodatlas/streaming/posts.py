@@ -27,7 +27,7 @@ def score_feed(
     lines = arriving(spark, source, "post_lines", files_per_batch, as_text)
     scored = read_scorer(spark, places, lexicon).score(usable_posts(lines))
     scored = scored.select(*lines.drop("line").columns, "post_id", "state", "score")
-    run(scored.writeStream.format("parquet").option("path", f"{output}/scores"), output, follow)
+    run(spark, scored.writeStream.format("parquet").option("path", f"{output}/scores"), output, follow)
     return spark.read.schema(scored.schema).parquet(f"{output}/scores")
 
 
@@ -39,6 +39,7 @@ def hourly_sentiment(
     output: str,
     files_per_batch: int | None = None,
     follow: bool = False,
+    partitions: int = 4,
 ) -> DataFrame:
     """Follow each state's mean score per UTC hour of writing, however late a post arrives.
 
@@ -53,7 +54,7 @@ def hourly_sentiment(
         .agg(*named(n="count(*)", avg_sent="avg(score)"))
     )
     table = KeyedTable(spark, output, _HOURLY_SCHEMA, ["state", "hour_start"], recency="n")
-    run(hours.writeStream.outputMode("update").foreachBatch(table.upsert), output, follow)
+    run(spark, hours.writeStream.outputMode("update").foreachBatch(table.upsert), output, follow, partitions)
     return table.read()
 
 
@@ -73,11 +74,12 @@ def current_posts(
     scorer = read_scorer(spark, places, lexicon)
     table = KeyedTable(spark, output, _CURRENT_SCHEMA, ["post_id"], recency="received_at")
 
-    def upsert(deliveries: DataFrame, number: int) -> None:
-        scored = scorer.score(geotagged(deliveries)).select("post_id", "received_at", "state", "score")
+    def upsert(batch: DataFrame, number: int) -> None:
+        scored = scorer.score(geotagged(batch)).select("post_id", "received_at", "state", "score")
         # Every delivery also enters unscored; where it has a score, that row sorts after this one.
-        both = scored.unionByName(deliveries.select("post_id", "received_at"), allowMissingColumns=True)
+        both = scored.unionByName(batch.select("post_id", "received_at"), allowMissingColumns=True)
         table.upsert(table.newest(both), number)
 
-    run(arriving(spark, source, "posts", files_per_batch).writeStream.foreachBatch(upsert), output, follow)
+    deliveries = arriving(spark, source, "posts", files_per_batch)
+    run(spark, deliveries.writeStream.foreachBatch(upsert), output, follow)
     return table.read()

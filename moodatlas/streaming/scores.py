@@ -19,6 +19,7 @@ def live_ranking(
     as_text: bool = False,
     files_per_batch: int | None = None,
     follow: bool = False,
+    partitions: int = 2,
 ) -> DataFrame:
     """Publish the ranking of the happiest states after every batch of score lines."""
     scores = decode_scores(arriving(spark, source, "score_lines", files_per_batch, as_text))
@@ -28,7 +29,7 @@ def live_ranking(
     def publish(totals: DataFrame, number: int) -> None:
         rankings.write_batch(with_happy_rank(totals), number)
 
-    run(states.writeStream.outputMode("complete").foreachBatch(publish), output, follow)
+    run(spark, states.writeStream.outputMode("complete").foreachBatch(publish), output, follow, partitions)
     return rankings.latest()
 
 

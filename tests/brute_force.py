@@ -17,7 +17,9 @@ def polarity(text: str | None, lexicon: dict) -> tuple[int, float]:
     is_modifier = [token in lexicon and lexicon[token][2] for token in tokens]
     negates = [token in ("no", "not", "never", "n't") for token in tokens]
     assessed = [
-        i for i, token in enumerate(tokens) if token in lexicon and not (is_modifier[i] and tokens[i + 1] in lexicon)
+        i
+        for i, token in enumerate(tokens)
+        if token in lexicon and not (is_modifier[i] and tokens[i + 1] in lexicon)
     ]
     results = []
     for i, following in zip(assessed, [*assessed[1:], None]):
@@ -83,7 +85,9 @@ def effective_size(series) -> tuple[int | None, float]:
     for p in range(len(c)):
         phi = np.linalg.solve(c[abs(time[:p, None] - time[:p])], c[1 : p + 1])
         v = c[0] - phi @ c[1 : p + 1]
-        fits.append((n * math.log(v) + 2 * p, p, np.var(series, ddof=1) * (n - p - 1) * (1 - phi.sum()) ** 2 / v))
+        fits.append(
+            (n * math.log(v) + 2 * p, p, np.var(series, ddof=1) * (n - p - 1) * (1 - phi.sum()) ** 2 / v)
+        )
     return min(fits)[1], float(min(fits)[2])
 
 
@@ -97,7 +101,9 @@ def scale_reduction(chains: list, length: int) -> tuple:
     within, between = v.mean(), (1 + 1 / m) * h * x.var(ddof=1)
     pooled = ((h - 1) * within + between) / h
     skew = h / m * np.cov(v, x**2)[0, 1]
-    u = ((h - 1) ** 2 * v.var(ddof=1) / m + 2 * between**2 / (m - 1) + 2 * (h - 1) * (1 + 1 / m) * skew) / h**2
+    u = (
+        (h - 1) ** 2 * v.var(ddof=1) / m + 2 * between**2 / (m - 1) + 2 * (h - 1) * (1 + 1 / m) * skew
+    ) / h**2
     correction = (2 * pooled**2 + 3 * u) / (2 * pooled**2 + u)
     log_f, tail = f_tail_curve(m - 1, 2 * m * within**2 / v.var(ddof=1) if np.ptp(v) else 1e15)
     f = math.exp(np.interp(-0.025, -tail, log_f))
@@ -116,7 +122,9 @@ def f_tail_curve(df1: float, df2: float) -> tuple[np.ndarray, np.ndarray]:
 def normal_posterior(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cell edges of mu and sigma, in sample deviations from the mean, and each cell's probability."""
     mu_edges = np.sinh(np.linspace(-8, 8, 1601)) / math.sqrt(n)
-    log_sigma_edges = np.clip(np.sinh(np.linspace(-4, 4, 801)) / math.sqrt(n), -math.log(1000), math.log(1000))
+    log_sigma_edges = np.clip(
+        np.sinh(np.linspace(-4, 4, 801)) / math.sqrt(n), -math.log(1000), math.log(1000)
+    )
     sigma_edges = np.exp(log_sigma_edges)
     mu, sigma = middles(mu_edges)[:, None], middles(sigma_edges)
     log_p = -n * np.log(sigma) - (n - 1 + n * mu**2) / (2 * sigma**2) - (mu / 100) ** 2 / 2

@@ -31,7 +31,10 @@ def awkward_dir(tmp_path_factory):
     random = np.random.default_rng(11)
     fits = [
         [autoregression(random, 33_000, 0.5)],
-        [autoregression(random, length, 0.9) + 3e4 + shift for length, shift in [(260, 0), (300, 0), (280, 9)]],
+        [
+            autoregression(random, length, 0.9) + 3e4 + shift
+            for length, shift in [(260, 0), (300, 0), (280, 9)]
+        ],
         [np.full(60, 0.1), np.full(60, 0.7)],
         [1000 + 37.1 * np.arange(90), np.append(np.full(70, 0.3), random.normal(size=20))],
         [np.tile([0.0, 1.0], 30), np.tile([2.0, 3.0], 30)],
@@ -39,7 +42,9 @@ def awkward_dir(tmp_path_factory):
         [np.array([1, math.nan, 2, 4, math.inf, 3]), np.array([2.0, 4, 6, 9]), np.array([math.nan])],
     ]
     frames = [
-        pd.DataFrame({"iter": np.cumsum(random.integers(1, 10 ** (1 + fit), len(x))) - 70_000, "value": x}).assign(
+        pd.DataFrame(
+            {"iter": np.cumsum(random.integers(1, 10 ** (1 + fit), len(x))) - 70_000, "value": x}
+        ).assign(
             fit_id=fit, param="mu", chain=np.int32(3 * chain - 1)
         )
         for fit, chains in enumerate(fits)
@@ -67,7 +72,9 @@ def chains_by_parameter(folder):
 
 @pytest.mark.parametrize("name", ["draw_trace", "draws_wide", "draws_long", "chain_autocorrelation"])
 def test_awkward_chains_keep_their_order(spark, awkward_dir, name):
-    assert_rows(getattr(draws, name)(spark, awkward_dir), run_sql(awkward_dir, getattr(draws_sql, name.upper())))
+    assert_rows(
+        getattr(draws, name)(spark, awkward_dir), run_sql(awkward_dir, getattr(draws_sql, name.upper()))
+    )
 
 
 def test_effective_sizes(spark, folder):
@@ -110,7 +117,9 @@ def test_the_summary_of_the_draws(spark, folder):
         centre = brute_force.effective_size(x)[1], x.mean(), np.median(x), brute_force.mode(x)
         rope = -0.05, 0.05, np.mean(x <= -0.05), np.mean(abs(x) < 0.05), np.mean(x >= 0.05)
         axis = min(x.min(), -0.05), max(x.max(), 0.05)
-        expected.append((*key, *centre, 0.95, *brute_force.interval(x, 0.95), 0, np.mean(x > 0), *rope, *axis))
+        expected.append(
+            (*key, *centre, 0.95, *brute_force.interval(x, 0.95), 0, np.mean(x > 0), *rope, *axis)
+        )
     assert_rows(draws.draw_summary(spark, folder), expected, rel=1e-8)
 
 
@@ -123,7 +132,13 @@ def test_plot_labels_are_rounded_for_reading(spark, awkward_dir):
     assert_rows(
         draws.posterior_plot_labels(spark, awkward_dir, "mean").where("fit_id IN (4, 6)").drop("param"),
         [
-            (4, "mean = 1.5", "95.0% HDI 0.0 to 3.0", "25.0% < 0.0 < 75.0%", "0.0% < -0.05 < 25.0% < 0.05 < 75.0%"),
+            (
+                4,
+                "mean = 1.5",
+                "95.0% HDI 0.0 to 3.0",
+                "25.0% < 0.0 < 75.0%",
+                "0.0% < -0.05 < 25.0% < 0.05 < 75.0%",
+            ),
             (6, "mean = 3.88", None, "0.0% < 0.0 < 100.0%", "0.0% < -0.05 < 0.0% < 0.05 < 100.0%"),
         ],
     )

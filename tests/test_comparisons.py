@@ -27,7 +27,9 @@ def state_moments(spark, groups):
 
 
 def textbook_rank_test(groups):
-    rows = pd.DataFrame([(name, x + 0.0) for name, values in groups.items() for x in values], columns=["g", "x"])
+    rows = pd.DataFrame(
+        [(name, x + 0.0) for name, values in groups.items() for x in values], columns=["g", "x"]
+    )
     n, ties = len(rows), rows.x.value_counts().to_numpy(float)
     ranks = rows.x.rank().groupby(rows.g)
     spread = (ranks.size() * (ranks.mean() - (n + 1) / 2) ** 2).sum()
@@ -125,7 +127,9 @@ def test_the_comparisons_of_means_on_the_tables(spark, data_dir):
     pairs = keyed(comparisons.tukey_pairwise(spark, data_dir), "state_a", "state_b")
     assert set(pairs) == set(itertools.combinations(sorted(states), 2))
     for (a, b), row in pairs.items():
-        diff, error = states[b].mean() - states[a].mean(), (mse / 2 * (1 / len(states[a]) + 1 / len(states[b]))) ** 0.5
+        diff, error = states[b].mean() - states[a].mean(), (
+            mse / 2 * (1 / len(states[a]) + 1 / len(states[b]))
+        ) ** 0.5
         assert (row.diff, row.std_error, row.q) == pytest.approx((diff, error, abs(diff) / error))
         assert row.p_adj == pytest.approx((ranges > row.q).mean(), abs=0.004)
 
@@ -148,11 +152,15 @@ def test_alike_groups_are_pooled_completely(spark):
 
 
 def test_correlations_use_the_rows_that_each_pair_has(spark):
-    rows = [(1.0, 1e9 + 2, 0.1), (2.0, 1e9 + 1, 0.1), (4.0, 1e9 + 7, 0.1), (9.0, None, 0.1), (math.inf, 1e9, 0.1)]
+    rows = [
+        (1.0, 1e9 + 2, 0.1), (2.0, 1e9 + 1, 0.1), (4.0, 1e9 + 7, 0.1), (9.0, None, 0.1), (math.inf, 1e9, 0.1)
+    ]
     table, names = table_of(spark, rows, "a double, b double, flat double"), ["a", "b", "flat"]
     found = keyed(correlations(table, names), "var_a", "var_b")
     assert len(found) == 9
-    assert found["a", "b"][2:] == found["b", "a"][2:] == (3, pytest.approx(np.corrcoef([1, 2, 4], [2, 1, 7])[0, 1]))
+    assert found["a", "b"][2:] == found["b", "a"][2:] == (
+        3, pytest.approx(np.corrcoef([1, 2, 4], [2, 1, 7])[0, 1])
+    )
     assert (found["a", "a"][2:], found["a", "flat"].r, found["flat", "flat"].r) == ((4, 1.0), None, None)
     assert {row.n for row in correlations(complete_rows(table, names), names).collect()} == {3}
     assert_rows(correlations(table.limit(0), ["a"]), [("a", "a", 0, None)])
@@ -167,7 +175,10 @@ def test_the_regression_equals_a_fit_to_every_score(spark, data_dir):
     x = np.column_stack([np.ones(len(known)), known]).repeat([len(states[s]) for s in known.index], axis=0)
     estimate, (squares,), *_ = np.linalg.lstsq(x, y)
     error = np.sqrt(squares / (len(y) - 7) * (np.linalg.pinv(x) ** 2).sum(axis=1))
-    expected = [(*term, len(y), 1 - squares / len(y) / y.var()) for term in zip(["intercept", *FACTORS], estimate, error)]
+    expected = [
+        (*term, len(y), 1 - squares / len(y) / y.var())
+        for term in zip(["intercept", *FACTORS], estimate, error)
+    ]
     assert_rows(living_conditions.factor_regression(spark, data_dir), expected, rel=1e-8)
 
 

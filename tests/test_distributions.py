@@ -33,7 +33,9 @@ def test_moments_agree_however_they_are_put_together(table):
     expected = [(name, *exact_moments(values)) for name, values in GROUPS.items()]
     parts = moments(table.selectExpr("*", "hash(score) % 3 AS part"), "score", ["state", "part"])
     counted = table.groupBy("state", "score").count()
-    for found in (moments(table, "score", BY), merge_moments(parts, BY), moments(counted, "score", BY, "count")):
+    for found in (
+        moments(table, "score", BY), merge_moments(parts, BY), moments(counted, "score", BY, "count")
+    ):
         assert_rows(found, expected, tolerance=1e-16)
 
 
@@ -45,7 +47,11 @@ def test_quartiles_and_intervals_are_exact(table, any_size):
     )
     assert_rows(
         highest_density_intervals(values, masses),
-        [(name, mass, len(x), *brute_force.interval(x, mass)) for name, x in GROUPS.items() for mass in masses],
+        [
+            (name, mass, len(x), *brute_force.interval(x, mass))
+            for name, x in GROUPS.items()
+            for mass in masses
+        ],
         rel=0,
         tolerance=0,
     )
@@ -54,7 +60,9 @@ def test_quartiles_and_intervals_are_exact(table, any_size):
 def test_density_curves_equal_the_direct_sum(spark, any_size):
     groups = {**GROUPS, "residue": np.concatenate([np.zeros(60), np.full(30, 1e-17), [-1, -0.3, 0.4, 1]])}
     values = distribution(as_table(spark, groups), "score", BY)
-    curves = dict(list(density.density_curve(values, adjust=2).toPandas().sort_values("point").groupby("state")))
+    curves = dict(
+        list(density.density_curve(values, adjust=2).toPandas().sort_values("point").groupby("state"))
+    )
     assert set(curves) == set(groups) - {"single"}
     for name, curve in curves.items():
         x, height = brute_force.density(groups[name], 2 * brute_force.bandwidth(groups[name]))
@@ -87,7 +95,9 @@ def test_threshold_shares_treat_the_ends_as_outside(spark):
 
 def test_a_column_without_values_keeps_its_profile_row(spark):
     rows = table_of(spark, [(1, None), (3, math.nan), (None, None)], "a int, b double")
-    assert_rows(profile_columns(rows, ["a", "b"]), [("a", 2, 1, 1, 1.5, 2, 2, 2.5, 3), ("b", 0, 3, *[None] * 6)])
+    assert_rows(
+        profile_columns(rows, ["a", "b"]), [("a", 2, 1, 1, 1.5, 2, 2, 2.5, 3), ("b", 0, 3, *[None] * 6)]
+    )
 
 
 def test_histogram_bins_are_closed_on_the_right(spark):
@@ -111,7 +121,9 @@ def test_automatic_histograms_tile_the_range_and_have_unit_area(table, any_size)
             assert list(bins.n.cumsum()) == [(GROUPS[name] <= edge + 1e-10).sum() for edge in high]
             assert bins.density @ (high - low) == pytest.approx(1)
     first = by_interval.query("state == 'smooth' and bin == 1").iloc[0]
-    assert 18 * (first.bin_high - first.bin_low) == pytest.approx(np.ptp(brute_force.interval(GROUPS["smooth"], 0.95)))
+    assert 18 * (first.bin_high - first.bin_low) == pytest.approx(
+        np.ptp(brute_force.interval(GROUPS["smooth"], 0.95))
+    )
 
 
 def long_runs():

@@ -31,6 +31,8 @@ def test_days_and_hours_are_those_of_utc(spark):
         datetime.datetime(2024, 3, 4, 23, 59, 59, 999_999, datetime.UTC),
         datetime.datetime(1969, 12, 31, 23, 59, 59, 500_000, datetime.UTC),
     ]
-    assert_rows(evaluate(spark, times.utc_date("x"), instants, "timestamp"), [(t, t.date()) for t in instants])
+    assert_rows(
+        evaluate(spark, times.utc_date("x"), instants, "timestamp"), [(t, t.date()) for t in instants]
+    )
     hours = [(t, t.replace(minute=0, second=0, microsecond=0)) for t in instants]
     assert_rows(evaluate(spark, times.utc_hour("x"), instants, "timestamp"), hours)

@@ -10,7 +10,7 @@ from moodatlas.operators.nearest_place import Gazetteer
 from moodatlas.operators.outlines import Outlines, ring_extents
 from moodatlas.operators.post_scoring import in_states
 from moodatlas.plans import geography
-from moodatlas.plans.inputs_sql import DOMESTIC_POSTS, MATCHED_POSTS
+from moodatlas.plans.geography_sql import EXACT_STATE_REACH, NEAREST_DISTANCES
 from moodatlas.session import BROADCAST_BYTES, ROWS_PER_TASK
 from moodatlas.sources.boundaries import read_boundaries, with_polygons
 from tests import brute_force
@@ -83,7 +83,7 @@ def test_a_post_abroad_does_not_snap_to_a_state(spark):
 
 
 def test_approx_nearest_place_on_the_tables(spark, data_dir):
-    exact = run_sql(data_dir, f"SELECT post_id, lat, lon, sqrt(d2) FROM ({MATCHED_POSTS})")
+    exact = run_sql(data_dir, NEAREST_DISTANCES)
     found = geography.approx_nearest_place(spark, data_dir).toArrow()
     assert_rows(found.select(["post_id", "lat", "lon", "distance"]), rows_of(exact), tolerance=0.05)
     both = found.to_pandas().merge(read_frame(data_dir, "places"), on="place_id")
@@ -91,8 +91,7 @@ def test_approx_nearest_place_on_the_tables(spark, data_dir):
 
 
 def test_approx_state_reach_on_the_tables(spark, data_dir):
-    counts = "state, count(*), count(DISTINCT user_id), count(DISTINCT text)"
-    exact = rows_of(run_sql(data_dir, f"SELECT {counts} FROM ({DOMESTIC_POSTS}) GROUP BY state"))
+    exact = rows_of(run_sql(data_dir, EXACT_STATE_REACH))
     found = keyed(geography.approx_state_reach(spark, data_dir), "state")
     assert len(found) == len(exact)
     for state, n, authors, texts in exact:
@@ -121,7 +120,9 @@ def test_outlines_equal_brute_force(spark, any_size):
         inside = (name for name, shape in features.items() if brute_force.contains(shape or [], lon, lat))
         return next(inside, None)
 
-    table = table_of(spark, list(features.items()), "name string, polygons array<array<array<array<double>>>>")
+    table = table_of(
+        spark, list(features.items()), "name string, polygons array<array<array<array<double>>>>"
+    )
     located = Outlines(table, ["name"]).locate(table_of(spark, points, POINTS))
     assert_rows(located, [(lat, lon, owner(lat, lon)) for lat, lon in points])
 
@@ -129,7 +130,10 @@ def test_outlines_equal_brute_force(spark, any_size):
 def test_rings_keep_islands_and_holes(spark):
     shapes = [
         (1, json.dumps({"coordinates": [square(0, 0, 4, 4), square(1, 1, 2, 3)], "type": "Polygon"})),
-        (2, json.dumps({"type": "MultiPolygon", "coordinates": [[square(8, 8, 9, 9)], [square(0, 0, 5, 5)]]})),
+        (
+            2,
+            json.dumps({"type": "MultiPolygon", "coordinates": [[square(8, 8, 9, 9)], [square(0, 0, 5, 5)]]}),
+        ),
         (3, None),
     ]
     assert_rows(

@@ -31,10 +31,14 @@ def test_gaps_take_one_of_the_five_closest_donors_evenly(spark):
 
 def test_splitting_the_table_changes_no_fill(spark):
     random = np.random.default_rng(1)
-    cells = random.multivariate_normal([0, 50, 9], [[1, 0.8, 0.3], [0.8, 1, 0.2], [0.3, 0.2, 1]], 9_000).round(1)
+    cells = random.multivariate_normal(
+        [0, 50, 9], [[1, 0.8, 0.3], [0.8, 1, 0.2], [0.3, 0.2, 1]], 9_000
+    ).round(1)
     cells[:3_000] = cells[0]
     cells[random.random(cells.shape) < [0.1, 0.3, 0.999]] = math.nan
-    table = table_of(spark, [(i, *row) for i, row in enumerate(cells)], "id long, a double, b double, c double")
+    table = table_of(
+        spark, [(i, *row) for i, row in enumerate(cells)], "id long, a double, b double, c double"
+    )
 
     def completed(rows):
         return rows_of(impute_repeatedly(rows, "id", ["a", "b", "c"], times=2, sweeps=2, seed=3))
@@ -56,7 +60,9 @@ def test_odd_columns(spark, any_size):
 
 
 def test_the_areas_are_filled_plausibly(spark, data_dir, areas):
-    filled = living_conditions.impute_area_factors(spark, data_dir).toPandas().set_index("area_id").sort_index()
+    filled = living_conditions.impute_area_factors(
+        spark, data_dir
+    ).toPandas().set_index("area_id").sort_index()
     assert (filled.n_missing == areas.isna().sum(axis=1)).all()
     complete = areas.dropna()
     for name in FACTORS:
@@ -98,6 +104,8 @@ def test_imputation_beats_the_mean_on_held_out_correlated_factors(spark, data_di
         known = areas[name].dropna()
         hidden, row = known[known.index % 6 == number], found[name]
         assert row.n_hidden == len(hidden)
-        assert row.rmse_mean_fill == pytest.approx(((hidden - known.drop(hidden.index).mean()) ** 2).mean() ** 0.5)
+        assert row.rmse_mean_fill == pytest.approx(
+            ((hidden - known.drop(hidden.index).mean()) ** 2).mean() ** 0.5
+        )
         has_twin = areas.dropna().corr()[name].drop(name).max() > 0.85
         assert 0 < row.rmse_imputed < (1 if has_twin else 2) * row.rmse_mean_fill

@@ -40,7 +40,9 @@ def files(spark, tmp_path_factory):
 def test_scoring_replaces_partial_output_and_resumes_from_finished_output(spark, tmp_path, files):
     feed, output = tmp_path / "feed", tmp_path / "scores"
     feed.mkdir()
-    lines = [post_line(1, "good", NORTH)] * 2 + [post_line(2, "so bad", DISTRICT), post_line(3, "bad", ABROAD), "{cut"]
+    lines = [post_line(1, "good", NORTH)] * 2 + [
+        post_line(2, "so bad", DISTRICT), post_line(3, "bad", ABROAD), "{cut"
+    ]
     (feed / "a.json").write_text("\n".join(lines))
     paths = {"posts": str(feed), **scorer_paths(spark, tmp_path)}
     (output / "_temporary").mkdir(parents=True)

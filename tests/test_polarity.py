@@ -41,7 +41,9 @@ def jumbled_texts():
     pieces = [*WORDS, "not", "no", "isn't", "!", "!", "GOOD", "TRÈS", ":D", "table", "7", "😀", "é", "добро"]
     chance = random.Random(3)
     return [None, "", " \n", "flat" + "!" * 4000, "filler " * 5000 + "very good"] + [
-        "".join(chance.choice(pieces) + chance.choice([" ", " ", " ", ", ", "\n", ""]) for _ in range(length % 14))
+        "".join(
+            chance.choice(pieces) + chance.choice([" ", " ", " ", ", ", "\n", ""]) for _ in range(length % 14)
+        )
         for length in range(600)
     ]
 

@@ -111,7 +111,9 @@ def test_posterior_contrasts_of_the_states(spark, data_dir, fitted_states):
     for (a, b), row in found.items():
         (x_a, mu_a, below_a), (x_b, mu_b, below_b) = fitted_states[a], fitted_states[b]
         assert a < b and row.mean_diff == pytest.approx(x_a.mean() - x_b.mean())
-        assert row.p_a_happier == pytest.approx(np.diff(below_a) @ np.interp(middles(mu_a), mu_b, below_b), abs=0.001)
+        assert row.p_a_happier == pytest.approx(
+            np.diff(below_a) @ np.interp(middles(mu_a), mu_b, below_b), abs=0.001
+        )
 
 
 def test_the_robust_posterior_matches_a_sampler(spark):
@@ -172,7 +174,9 @@ def check_robust_location(found, groups):
 
 def test_the_robust_location_maximises_the_likelihood(spark, any_size):
     groups = awkward_groups()
-    check_robust_location(keyed(robust_location(as_table(spark, groups), "score", ["state"]), "state"), groups)
+    check_robust_location(
+        keyed(robust_location(as_table(spark, groups), "score", ["state"]), "state"), groups
+    )
 
 
 def test_robust_locations_of_the_states(spark, data_dir):

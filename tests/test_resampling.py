@@ -47,8 +47,12 @@ def test_the_samples_of_the_tables_are_fair(spark, data_dir):
     assert_plausible((sample.score == 0).sum(), 1_500 * (scores.score == 0).mean())
 
     balanced = comparisons.balanced_state_sample(spark, data_dir).toPandas()
-    assert dict(balanced.groupby("state").score_id.nunique()) == {s: min(len(x), 100) for s, x in states.items()}
-    assert_plausible((balanced.score == 0).sum(), sum(min(len(x), 100) * (x == 0).mean() for x in states.values()))
+    assert dict(balanced.groupby("state").score_id.nunique()) == {
+        s: min(len(x), 100) for s, x in states.items()
+    }
+    assert_plausible(
+        (balanced.score == 0).sum(), sum(min(len(x), 100) * (x == 0).mean() for x in states.values())
+    )
 
 
 def test_every_resample_has_exactly_n_draws(spark, any_size):
@@ -81,7 +85,9 @@ def test_resampled_means_scatter_by_the_standard_error(spark, data_dir):
 
 def test_rank_ranges_match_a_direct_bootstrap(spark, data_dir):
     states, random = dict(sorted(scores_by_state(data_dir).items())), np.random.default_rng(0)
-    means = np.array([[x.mean(), *(random.choice(x, len(x)).mean() for _ in range(3_000))] for x in states.values()])
+    means = np.array(
+        [[x.mean(), *(random.choice(x, len(x)).mean() for _ in range(3_000))] for x in states.values()]
+    )
     ranks = np.argsort(np.argsort(-means.round(9), axis=0, kind="stable"), axis=0) + 1
     found = keyed(comparisons.bootstrap_rank_stability(spark, data_dir), "state")
     for state, (observed, *resampled) in zip(states, ranks):

@@ -42,8 +42,8 @@ def test_hot_and_rare_groups_all_get_their_summary(spark, as_if_huge):
 def test_only_tables_with_a_large_group_are_cut_into_ranges(spark):
     rows = spark.range(30_000).selectExpr("id AS x", "id % 3000 AS even", "if(id % 3 = 0, -1, id) AS skewed")
     with settings(spark, {ROWS_PER_TASK: "1000"}):
-        assert "_range" in physical_plan(distribution(rows, "x", ["skewed"]).ranked)
-        assert "_range" not in physical_plan(distribution(rows, "x", ["even"]).ranked)
+        assert "_range" in physical_plan(distribution(rows, "x", ["skewed"]).ranked())
+        assert "_range" not in physical_plan(distribution(rows, "x", ["even"]).ranked())
 
 
 def test_pairs_come_from_an_equi_join(spark):

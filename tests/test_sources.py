@@ -32,7 +32,9 @@ USABLE_LINES = {
     f'{{"id": 9223372036854775808, "text": "5", {HERE}}}': (None, "5", 40, -74.5),
     f'{{"id": 1.0, "text": "a", "quoted_status": {{"id": 3, "text": "b"}}, {HERE}}}': (None, "a", 40, -74.5),
     '{"text": "a", "coordinates": {"coordinates": [1.8e2, -90, "high"]}}': (None, "a", -90, 180),
-    '{"text": "a", "coordinates": {"coordinates": [0.12345678901234567, 1e-7]}}': (None, "a", 1e-7, 0.12345678901234567),
+    '{"text": "a", "coordinates": {"coordinates": [0.12345678901234567, 1e-7]}}': (
+        None, "a", 1e-7, 0.12345678901234567
+    ),
 }
 REJECTED_LINES = {
     "blank": ["", " \t "],
@@ -90,7 +92,9 @@ def test_only_posts_with_text_and_a_real_position_are_geotagged(spark):
 
 
 def test_score_lines_split_at_their_last_comma(spark):
-    unreadable = ["", "NA", "nan", "Infinity", "1e999", "0x1p3", "1d", "1_0", "1 2", ".", "-", "1e", "٣", "\t1"]
+    unreadable = [
+        "", "NA", "nan", "Infinity", "1e999", "0x1p3", "1d", "1_0", "1 2", ".", "-", "1e", "٣", "\t1"
+    ]
     expected = [
         ("Corvane, F.D.,0.5", "ok", "CORVANE, F.D.", 0.5),
         ("  são été ,  -.25e+1 ", "ok", "SÃO ÉTÉ", -2.5),
@@ -116,7 +120,9 @@ def test_score_csv_reads_back_unchanged(spark, tmp_path):
 
 def test_both_score_dialects_give_the_same_rows(spark, tmp_path):
     (tmp_path / "plain.csv").write_text("Corvane, F.D.,0.5\n b ,\n")
-    write_score_csv(table_of(spark, [("Corvane, F.D.", 0.5), (" b ", None)], SCORES), str(tmp_path / "quoted"))
+    write_score_csv(
+        table_of(spark, [("Corvane, F.D.", 0.5), (" b ", None)], SCORES), str(tmp_path / "quoted")
+    )
     for name in ("plain.csv", "quoted"):
         assert_rows(read_scores(spark, str(tmp_path / name)), [("CORVANE, F.D.", 0.5), ("B", None)])
 

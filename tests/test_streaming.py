@@ -41,7 +41,9 @@ def delivery(post_id, created, received, text, point):
 
 def test_each_line_is_scored_exactly_once(spark, paths, scorer, tmp_path):
     line = post_line(7, "good", NORTH)
-    write_table(spark, paths["source"], "post_lines", [(1, line), (2, "{cut"), (3, post_line(8, "bad", ABROAD))])
+    write_table(
+        spark, paths["source"], "post_lines", [(1, line), (2, "{cut"), (3, post_line(8, "bad", ABROAD))]
+    )
     assert_rows(score_feed(spark, **paths, **scorer), [(1, 7, "NÓRTH", 0.5)])
     crash_before_last_commit(tmp_path)
     write_table(spark, paths["source"], "post_lines", [(4, line)])
@@ -55,12 +57,16 @@ def test_a_ranking_is_published_after_each_batch(spark, paths, tmp_path):
     assert_rows(live_ranking(spark, **paths, as_text=True), first)
     crash_before_last_commit(tmp_path)
     (tmp_path / "in" / "second").write_text("A,-0.5\n")
-    assert_rows(live_ranking(spark, **paths, as_text=True), [("A", 2, 0.0, 0.5**0.5, 2), ("B, C", 1, 0.25, None, 1)])
+    assert_rows(
+        live_ranking(spark, **paths, as_text=True), [("A", 2, 0.0, 0.5**0.5, 2), ("B, C", 1, 0.25, None, 1)]
+    )
     assert_rows(published_rankings(spark, paths["output"]).read([0]), first)
 
 
 def test_a_very_late_post_revises_its_hour(spark, paths, scorer, tmp_path):
-    prompt = [delivery(1, at(4, 9, 59), at(4, 10), "good", NORTH), delivery(2, at(20, 10), at(20, 10), "bad", NORTH)]
+    prompt = [
+        delivery(1, at(4, 9, 59), at(4, 10), "good", NORTH), delivery(2, at(20, 10), at(20, 10), "bad", NORTH)
+    ]
     write_table(spark, paths["source"], "posts", prompt)
     hourly_sentiment(spark, **paths, **scorer)
     crash_before_last_commit(tmp_path)
@@ -75,7 +81,9 @@ def test_the_latest_delivery_wins_whenever_it_arrives(spark, paths, scorer, tmp_
     current_posts(spark, **paths, **scorer)
     crash_before_last_commit(tmp_path)
     stale, edited, stripped = (1, at(4, 1), DISTRICT), (2, at(4, 6), DISTRICT), (3, at(4, 6), None)
-    later = [delivery(post_id, at(4, 0), when, "bad", point) for post_id, when, point in (stale, edited, stripped)]
+    later = [
+        delivery(post_id, at(4, 0), when, "bad", point) for post_id, when, point in (stale, edited, stripped)
+    ]
     write_table(spark, paths["source"], "posts", later)
     assert_rows(
         current_posts(spark, **paths, **scorer),
@@ -84,10 +92,17 @@ def test_the_latest_delivery_wins_whenever_it_arrives(spark, paths, scorer, tmp_
 
 
 def test_chains_are_monitored_across_restarts(spark, paths, tmp_path):
-    write_table(spark, paths["source"], "draws", [(1, "mu", 1, 9, 0.1), (1, "mu", 2, 1, 1.0), (1, "mu", 3, 4, None)])
+    write_table(
+        spark, paths["source"], "draws", [(1, "mu", 1, 9, 0.1), (1, "mu", 2, 1, 1.0), (1, "mu", 3, 4, None)]
+    )
     monitor_chains(spark, **paths)
     crash_before_last_commit(tmp_path)
-    write_table(spark, paths["source"], "draws", [(1, "mu", 1, 2, 0.1), (1, "mu", 2, 2, 3.0), (1, "mu", 2, 3, math.inf)])
+    write_table(
+        spark,
+        paths["source"],
+        "draws",
+        [(1, "mu", 1, 2, 0.1), (1, "mu", 2, 2, 3.0), (1, "mu", 2, 3, math.inf)],
+    )
     assert_rows(
         monitor_chains(spark, **paths),
         [

@@ -21,7 +21,9 @@ def call(function, *arguments):
 @given(st.floats(0, 1200), st.integers(1, 60))
 def test_chi_squared_with_even_degrees_is_a_poisson_sum(statistic, half_df):
     terms = np.cumprod([math.exp(-statistic / 2), *(statistic / 2 / k for k in range(1, half_df))])
-    assert call(tails.chi_squared_tail, statistic, 2 * half_df) == pytest.approx(terms.sum(), rel=1e-10, abs=0)
+    assert call(
+        tails.chi_squared_tail, statistic, 2 * half_df
+    ) == pytest.approx(terms.sum(), rel=1e-10, abs=0)
 
 
 @repeatable
