@@ -21,7 +21,6 @@ from moodatlas.plans import (
     posteriors,
 )
 from moodatlas.session import build_session
-from moodatlas.sources.folders import writer
 from moodatlas.streaming import chains, posts, scores
 
 JOBS = (
@@ -65,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     result = command(SparkSession.getActiveSession() or build_session(settings=settings), **options)
     if save:
-        writer(result, save).parquet(save)
+        result.write.parquet(save)
         result = result.sparkSession.read.schema(result.schema).parquet(save)
     tables = {command.__name__: result} if isinstance(result, DataFrame) else result
     for name, table in tables.items() if shown else ():

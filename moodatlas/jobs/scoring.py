@@ -6,8 +6,11 @@ from moodatlas.functions.sql import named
 from moodatlas.operators.outlines import Outlines
 from moodatlas.operators.post_scoring import HOME_COUNTRY, StateScorer
 from moodatlas.operators.regions import with_codes, with_happy_rank
+from moodatlas.session import spread
 from moodatlas.sources.boundaries import STATE_LEVEL, read_boundaries
 from moodatlas.sources.folders import deliver, fingerprint, writer
+from moodatlas.sources.lexicon import read_lexicon
+from moodatlas.sources.places import read_places
 from moodatlas.sources.posts import read_post_lines, rejected_posts, usable_posts, with_position
 from moodatlas.sources.scores import read_score_csv, score_folder_note, write_score_csv
 from moodatlas.sources.state_codes import read_state_codes
@@ -61,7 +64,7 @@ def geocode_by_outline(
 ) -> DataFrame:
     """Find the state whose outline contains each decoded post; null where none does."""
     outlines = state_outlines(read_boundaries(spark, boundaries))
-    located = outlines.locate(with_position(read_table(spark, posts, "posts"))).select(
+    located = outlines.locate(with_position(spread(read_table(spark, posts, "posts")))).select(
         "post_id", "lon", "lat", "feature_id", *named(state="name_1", aliases="varname_1")
     )
     return deliver({"located_posts": located}, output)["located_posts"]
@@ -76,7 +79,5 @@ def state_outlines(features: DataFrame) -> Outlines:
 def read_scorer(
     spark: SparkSession, places: str, lexicon: str, country: str = HOME_COUNTRY
 ) -> StateScorer:
-    """Prepare a scorer from the Parquet files of a gazetteer and a lexicon."""
-    return StateScorer(
-        read_table(spark, places, "places"), read_table(spark, lexicon, "lexicon"), country
-    )
+    """Prepare a scorer from the files of a gazetteer and a lexicon."""
+    return StateScorer(read_places(spark, places), read_lexicon(spark, lexicon), country)

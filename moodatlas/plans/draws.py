@@ -15,13 +15,15 @@ from moodatlas.sources.tables import load, table_path
 MATRIX_COLUMNS = {"mu": "mu", "sigma": "sigma", "lp__": "lp"}
 
 
-def chain_diagnostics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def chain_diagnostics(
+    spark: SparkSession, data_dir: str, param: str | None = None, output: str | None = None
+) -> DataFrame:
     """Report each parameter's effective size, Monte Carlo error and scale reduction.
 
     With an ``output`` folder, the report is stored there together with its detail tables.
     """
     draws = table_path(data_dir, "draws")
-    return diagnose_chains(spark, draws, output=output, details=output is not None)["report"]
+    return diagnose_chains(spark, draws, param, output, details=output is not None)["report"]
 
 
 def draw_summary(

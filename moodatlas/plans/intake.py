@@ -14,7 +14,6 @@ from moodatlas.operators.nearest_place import Gazetteer
 from moodatlas.operators.post_scoring import HOME_COUNTRY
 from moodatlas.plans.inputs import EXAMPLE_STATES
 from moodatlas.session import spread
-from moodatlas.sources.folders import writer
 from moodatlas.sources.posts import REJECTIONS, decode_posts
 from moodatlas.sources.scores import decode_scores, read_score_csv, rejected_scores, write_score_csv
 from moodatlas.sources.state_store import fetch_states, store_by_state
@@ -36,7 +35,7 @@ def parse_post_lines(spark: SparkSession, data_dir: str, output: str | None = No
             "kind": F.expr("if(status = 'ok', 'accepted', 'quarantined')"),
         }
     )
-    writer(sorted_out, output, overwrite=True).partitionBy("kind").parquet(output)
+    sorted_out.write.partitionBy("kind").parquet(output)
     return spark.read.schema(sorted_out.schema).parquet(output).drop("line", "kind")
 
 
@@ -44,7 +43,7 @@ def parse_score_lines(spark: SparkSession, data_dir: str, quarantine: str | None
     """Decode unquoted state,score lines, keeping names with a comma; set faulty lines aside."""
     lines = load(spark, data_dir, "score_lines")
     quarantine = quarantine or run_folder(spark, "rejected-scores")
-    writer(rejected_scores(lines), quarantine, overwrite=True).parquet(quarantine)
+    rejected_scores(lines).write.parquet(quarantine)
     return decode_scores(lines).drop("line")
 
 

@@ -46,7 +46,7 @@ class Folder:
     def read_note(self, name: str) -> dict | None:
         """Read a small JSON file; None if it is absent or was cut off."""
         path = self._path_type(f"{self.path}/{name}")
-        if not self._files.exists(path):
+        if self.is_file() or not self._files.exists(path):
             return None
         stream = self._files.open(path)
         try:
@@ -70,11 +70,8 @@ def writer(table: DataFrame, path: str, overwrite: bool = False) -> DataFrameWri
     folder = Folder(table.sparkSession, path)
     if overwrite and (folder.is_file() or folder.count("*") > folder.count(_OUTPUT_NAMES)):
         raise FileExistsError(f"{path} holds more than earlier output and will not be replaced.")
-    return (
-        table.write.mode("overwrite" if overwrite else "errorifexists")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+    mode = "overwrite" if overwrite else "errorifexists"
+    return table.write.mode(mode).option("partitionOverwriteMode", "static")
 
 
 def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:

@@ -56,6 +56,8 @@ def read_score_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """Score files of either dialect as trimmed upper-case ``state`` and finite ``score``, or null."""
     if score_folder_note(spark, path) is None:
+        if Folder(spark, path).count("_temporary"):
+            raise FileNotFoundError(f"{path} is only half written; run the job that writes it again.")
         return decode_scores(read_score_lines(spark, path)).select("state", "score")
     return read_score_csv(spark, path).select(*named(state="nullif(upper(trim(state)), '')"), "score")
 

@@ -1,15 +1,16 @@
 """Tables that change over time, kept as numbered Parquet folders that never change once finished.
 
 A reader only ever sees finished versions, and a writer that stops midway harms none of them.
-Superseded versions are left in place for the operator's retention policy.
+Superseded versions and failed attempts are left in place for the operator's retention policy.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodatlas.sources.folders import Folder, writer
+from moodatlas.sources.folders import Folder
 
 _NOTE = "_version.json"
 
@@ -30,10 +31,10 @@ class Versions:
         return self._folder.read_note(f"{number}/{_NOTE}")
 
     def write(self, number: int, table: DataFrame, **note: object) -> None:
-        """Store a version, replacing an unfinished attempt at it."""
-        path = f"{self._folder.path}/{number}"
-        writer(table, path, overwrite=True).parquet(path)
-        self._folder.write_note(f"{number}/{_NOTE}", note)
+        """Store a version. Each attempt gets a folder of its own, and the note names the one in force."""
+        attempt = f"{number}/{uuid.uuid4().hex}"
+        table.write.parquet(f"{self._folder.path}/{attempt}")
+        self._folder.write_note(f"{number}/{_NOTE}", {**note, "folder": attempt})
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Store a stream's batch as the version of the same number, unless it is a replay."""
@@ -47,7 +48,7 @@ class Versions:
         """The rows of the given versions together."""
         if not numbers:
             return self._spark.createDataFrame([], self._schema)
-        paths = [f"{self._folder.path}/{number}" for number in numbers]
+        paths = [f"{self._folder.path}/{self.note(number)['folder']}" for number in numbers]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def latest(self) -> DataFrame:

@@ -5,8 +5,11 @@ import math
 import pytest
 from pyspark.errors import AnalysisException
 
+from moodatlas.plans import intake
 from moodatlas.sources.factors import read_factors
 from moodatlas.sources.folders import read_tables, write_tables
+from moodatlas.sources.lexicon import read_lexicon
+from moodatlas.sources.places import read_places
 from moodatlas.sources.posts import decode_posts, geotagged, rejected_posts
 from moodatlas.sources.scores import (
     decode_scores,
@@ -17,7 +20,7 @@ from moodatlas.sources.scores import (
 )
 from moodatlas.sources.state_codes import read_state_codes
 from moodatlas.sources.state_store import fetch_states, store_by_state
-from moodatlas.sources.tables import SCHEMAS
+from moodatlas.sources.tables import SCHEMAS, load
 from moodatlas.sources.versions import KeyedTable
 from tests.samples import table_of
 from tests.support import assert_rows, physical_plan
@@ -83,6 +86,16 @@ def test_post_lines_are_decoded_or_rejected_with_a_reason(spark):
     assert_rows(rejected_posts(lines), rejected)
 
 
+def test_quarantined_lines_are_stored_unchanged(spark, data_dir, tmp_path):
+    for plan, table, folder in [
+        (intake.parse_post_lines, "post_lines", "kind=quarantined"),
+        (intake.parse_score_lines, "score_lines", ""),
+    ]:
+        faulty = plan(spark, data_dir, str(tmp_path / table)).where("status != 'ok'")
+        expected = faulty.join(load(spark, data_dir, table), "line_id").select("line_id", "line", "status")
+        assert_rows(spark.read.parquet(str(tmp_path / table / folder)).select(expected.columns), expected)
+
+
 def test_only_posts_with_text_and_a_real_position_are_geotagged(spark):
     points = [None, [], [1.0], [1.0, None], [math.nan, 1.0], [1.0, 91.0], [1.0, 2.0, 3.0]]
     posts = [(" ", {"coordinates": point}) for point in points]
@@ -127,6 +140,13 @@ def test_both_score_dialects_give_the_same_rows(spark, tmp_path):
         assert_rows(read_scores(spark, str(tmp_path / name)), [("CORVANE, F.D.", 0.5), ("B", None)])
 
 
+def test_a_half_written_score_folder_is_not_read(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "part-00000").write_text("A,1\n")
+    with pytest.raises(FileNotFoundError, match="half written"):
+        read_scores(spark, str(tmp_path))
+
+
 def test_an_existing_folder_is_replaced_only_when_asked(spark, tmp_path):
     path = str(tmp_path / "scores")
     old, new = (table_of(spark, [(name, 1.0)], SCORES) for name in ("old", "new"))
@@ -177,6 +197,28 @@ def test_the_state_store_fetches_whole_names_from_their_own_files(spark, tmp_pat
     assert spark.read.parquet(str(tmp_path)).count() == len(names)
 
 
+def test_a_gazetteer_loads_from_csv(spark, tmp_path):
+    rows = ['1.5,2,Capital,"Centre, F.D.",,US'] * 2 + ["1.5,2,Twin,,,NA"]
+    (tmp_path / "places.csv").write_text("\n".join(["lat,lon,name,admin1,admin2,cc", *rows]))
+    places = read_places(spark, str(tmp_path / "places.csv"))
+    assert places.select("place_id").distinct().count() == 2
+    assert_rows(
+        places.drop("place_id"),
+        [(1.5, 2, "Capital", "Centre, F.D.", None, "US"), (1.5, 2, "Twin", None, None, "NA")],
+    )
+
+
+def test_a_lexicon_loads_from_word_senses(spark, tmp_path):
+    (tmp_path / "senses.xml").write_text("""<sentiment>
+        <word form="pretty" pos="JJ" sense="pleasing" polarity="1.0" intensity="1.0" />
+        <word form="pretty" pos="JJ" polarity="0.5" intensity="1.0" />
+        <word form="pretty" pos="RB" polarity="0.25" intensity="2.0" />
+        <word form="Dull" polarity="-0.5" />
+    </sentiment>""")
+    lexicon = read_lexicon(spark, str(tmp_path / "senses.xml"))
+    assert_rows(lexicon, [("pretty", 0.5, 1.5, True), ("dull", -0.5, 1.0, False)])
+
+
 def test_the_built_in_codes_cover_fifty_states(spark):
     codes = dict(read_state_codes(spark).collect())
     assert len(codes) == len(set(codes.values())) == 50
