@@ -10,8 +10,9 @@ from moodatlas.functions.tails import (
     studentised_range_quantile,
     studentised_range_tail,
 )
-from moodatlas.operators.joins import label_pairs, with_single_row
+from moodatlas.operators.joins import with_single_row
 from moodatlas.operators.moments import SQUARES, weighted_products
+from moodatlas.operators.pairs import label_pairs
 
 _BISECTIONS = 80
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from moodatlas.functions.numeric import finite
 from moodatlas.functions.sql import named
 from moodatlas.operators.ordering import number_rows, usable
-from moodatlas.session import shuffle_width
+from moodatlas.session import busy_width
 
 _DRAWS_PER_RUN = 65_536
 
@@ -28,7 +28,7 @@ def planned_runs(fits: DataFrame, by: Sequence[str], chains: int, draws: int) ->
         fits.select("*", *named(chain=f"explode(sequence(1, {chains}))"))
         .select("*", *named(first_iter=f"explode(sequence(1L, {length}, {_DRAWS_PER_RUN}))"))
         .select("*", *named(last_iter=f"least({length}, first_iter + {_DRAWS_PER_RUN - 1})"))
-        .repartition(shuffle_width(fits.sparkSession), *by, "chain", "first_iter")
+        .repartition(busy_width(fits.sparkSession), *by, "chain", "first_iter")
     )
 
 

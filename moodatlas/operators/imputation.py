@@ -27,7 +27,7 @@ from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.numeric import finite, uniform
 from moodatlas.functions.sql import named, quoted
 from moodatlas.operators.ordering import range_cuts, range_sample_share
-from moodatlas.session import rows_per_task, shuffle_width, side_by_side, spread
+from moodatlas.session import rows_per_task, side_by_side, spread
 
 # Added to the diagonal of the standardised regression, so that collinear columns do no harm.
 _RIDGE = 1e-5
@@ -286,7 +286,7 @@ def _run_as_one_range(model: _Model, inputs: DataFrame, times: int) -> DataFrame
 
     return (
         inputs.select("*", *named(imputation=f"explode(sequence(1, {times}))"))
-        .repartition(shuffle_width(inputs.sparkSession), "imputation")
+        .repartitionById(times, "imputation")
         .groupBy("imputation")
         .applyInArrow(run, _FILL_SCHEMA)
     )

@@ -96,7 +96,7 @@ def _tile(places: Lookup, sides: tuple[float, ...], centres_only: bool) -> DataF
 
     return (
         reduce(DataFrame.unionByName, ready, pairs)
-        .repartition(shuffle_width(spark), "level", "x", "y")
+        .repartition(shuffle_width(spark) if ready else len(_ROOT_CELLS), "level", "x", "y")
         .groupBy("level", "x", "y")
         .applyInArrow(finish, "_cell long, _ids array<long>, _lats array<double>, _lons array<double>")
     )

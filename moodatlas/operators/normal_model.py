@@ -18,9 +18,9 @@ from moodatlas.functions.numeric import clamp, normal_cdf, normal_density, stand
 from moodatlas.functions.sql import double, evaluated_once, listed, named, quoted
 from moodatlas.operators.chains import planned_runs
 from moodatlas.operators.intervals import check_mass
-from moodatlas.operators.joins import label_pairs
 from moodatlas.operators.moments import rope_bounds
-from moodatlas.session import shuffle_width
+from moodatlas.operators.pairs import label_pairs
+from moodatlas.session import busy_width
 
 # The priors, in sample standard deviations: mu's deviation, and the factor that bounds sigma.
 MU_PRIOR_SCALE = 100
@@ -131,7 +131,7 @@ def contrasts(moments: DataFrame, label: str) -> DataFrame:
     fitted = with_posterior(moments, _CONTRAST_CELLS).where("mixture IS NOT NULL")
     return (
         label_pairs(fitted.select(label, "mean", "mixture"), label)
-        .repartition(shuffle_width(moments.sparkSession), *labels)
+        .repartition(busy_width(moments.sparkSession), *labels)
         .select(*labels, "mixture_b", *named(mean_diff="mean_a - mean_b", a="explode(mixture_a)"))
         .select("*", *named(b="explode(mixture_b)"))
         .select("*", *named(z="mean_diff / sqrt(a.scale * a.scale + b.scale * b.scale)"))

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodatlas.checkpoints import checkpoint_and_measure
+from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
 from moodatlas.functions.numeric import is_finite
 from moodatlas.functions.sql import listed, named, over, quoted
 from moodatlas.operators.joins import join_back
@@ -138,6 +138,25 @@ def with_range(rows: DataFrame, value: str, cuts: np.ndarray, name: str) -> Data
     return bucketed.withColumn(name, F.col(name).cast("int"))
 
 
+def with_positions(summary: DataFrame, **orders: Sequence[str]) -> DataFrame:
+    """For each named order, add a column that numbers the rows of a per-group summary from 1.
+
+    An order is a list of formulas, each ascending, that together identify a row. A summary that is
+    measured to fit a task is a single range.
+    """
+    table, size = checkpoint_and_measure(summary.withColumn("_range", F.lit(0)), rows="count(*)")
+    places = {name: f"row_number() {over(['_range'], ', '.join(order))}" for name, order in orders.items()}
+    if size["rows"] <= rows_per_task(summary.sparkSession):
+        return table.select("*", *named(**places)).drop("_range")
+    for name, order in orders.items():
+        spread_out = table.repartitionByRange(*map(F.expr, order))
+        table = checkpoint(spread_out.withColumn("_range", F.spark_partition_id()))
+        offsets = _offsets(table, [], ["_range"], "count(*)").select("_range", *named(_first="first"))
+        numbered = named(**{name: f"int(_first + {places[name]})"})
+        table = table.join(offsets, "_range").select("*", *numbered).drop("_first")
+    return table.drop("_range")
+
+
 def sequence_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Cut rows that are identified by ``order`` within their group into blocks of bounded size.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodatlas.functions.sql import INFINITY, double, evaluated_once, listed, named, quoted
 from moodatlas.operators.joins import Lookup
-from moodatlas.session import shuffle_width
+from moodatlas.session import busy_width
 
 # Degrees. Edges this close to a cell count as near it, so rounding cannot move a crossing past it.
 _MARGIN = 1e-9
@@ -125,7 +125,7 @@ def _cell_pieces(edges: DataFrame, columns: Sequence[str], side: str) -> DataFra
         filter(near, e -> {east("e.x2")} AND e.y2 > south_side).y2)"""
     return (
         edges.select(*columns, "e", *named(y=f"explode({rows_touched})"))
-        .repartition(shuffle_width(edges.sparkSession), *columns, "y")
+        .repartition(busy_width(edges.sparkSession), *columns, "y")
         .groupBy(*columns, "y")
         .agg(
             *named(

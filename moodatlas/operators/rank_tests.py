@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.sql import double, named, quoted
 from moodatlas.functions.tails import as_column, chi_squared_tail
-from moodatlas.operators.joins import label_pairs
 from moodatlas.operators.ordering import distribution, observations, with_range
+from moodatlas.operators.pairs import label_pairs
 from moodatlas.operators.quantiles import sketch
 
 _SKETCH_CUTS = 2_000
@@ -53,29 +53,21 @@ def sketched_mean_ranks(rows: DataFrame, value: str, label: str) -> DataFrame:
     return mean_ranks(cells, "cell", label)
 
 
-def rank_statistic(window: str = "") -> str:
-    """The tie-corrected statistic over the rows of :func:`mean_ranks`, as aggregate or window.
-
-    It is written as the share of the ranks' variation that lies between the labels. That equals
-    the textbook form, needs no cubes of counts and stays accurate for billions of rows.
-    """
-    between, overall = f"sum(n * shift * shift) {window}", f"sum(squares) {window}"
-    return f"""if(count(*) {window} > 1 AND {overall} > 0,
-        (sum(n) {window} - 1) * {between} / {overall}, NULL)"""
-
-
 def kruskal_wallis_test(ranks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``groups``, ``statistic``, ``df`` and ``p_value`` from :func:`mean_ranks`.
 
     The statistic and p-value are null with fewer than two labels or when all values are equal.
+    The statistic is taken as the share of the ranks' variation that lies between the labels. That
+    equals the tie-corrected textbook form, but needs no cubes and holds for billions of rows.
     """
+    statistic = "(sum(n) - 1) * sum(n * shift * shift) / sum(squares)"
     return (
         ranks.groupBy(*by)
         .agg(
             *named(
                 n="coalesce(sum(n), 0)",
                 groups="int(count(*))",
-                statistic=rank_statistic(),
+                statistic=f"if(count(*) > 1 AND sum(squares) > 0, {statistic}, NULL)",
                 df="int(count(*) - 1)",
             )
         )

@@ -1,35 +1,29 @@
 """Rankings, level numbers and colour classes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.functions.numeric import comparable
-from moodatlas.functions.sql import listed, named, over, quoted
+from moodatlas.functions.sql import named, quoted
 from moodatlas.operators.joins import join_back
-from moodatlas.operators.ordering import distribution, usable
+from moodatlas.operators.ordering import distribution, usable, with_positions
 
 COLOUR_CLASSES = 9
 
 
-def mean_rank(mean: str, *labels: str, by: Sequence[str] = (), highest_first: bool = True) -> str:
-    """A window formula that numbers the rows of a per-region summary from 1 by their ``mean``.
+def by_mean(mean: str, *labels: str, highest_first: bool = True) -> list[str]:
+    """The order of regions by their ``mean``, for ``with_positions``.
 
     Means are compared at nine decimals, null means come last, and ties go to the lower label.
     """
-    direction = "DESC" if highest_first else "ASC"
-    return f"row_number() {over(by, f'{comparable(mean)} {direction} NULLS LAST, {listed(labels)}')}"
+    sign = "-" if highest_first else ""
+    return [f"{quoted(mean)} IS NULL", sign + comparable(quoted(mean)), *map(quoted, labels)]
 
 
 def with_levels(rows: DataFrame, label: str, name: str) -> DataFrame:
     """Add ``name``: the label's number, from 1 in code point order; null for a null label."""
-    levels = (
-        rows.where(f"{quoted(label)} IS NOT NULL")
-        .groupBy(label)
-        .agg(*named(_size="count(*)"))
-        .select("*", *named(**{name: f"row_number() {over(order=quoted(label))}"}))
-    )
+    sizes = rows.where(f"{quoted(label)} IS NOT NULL").groupBy(label).agg(*named(_size="count(*)"))
+    levels = with_positions(sizes, **{name: [quoted(label)]})
     return join_back(rows, levels, [label], "left", size="_size").select(*rows.columns, name)
 
 
@@ -45,16 +39,11 @@ def with_colour_classes(rows: DataFrame, formula: str, classes: int = COLOUR_CLA
     Rows with equal values of ``formula`` share a class, which ``ntile`` would not ensure. Rows
     without a finite value get none.
     """
-    return _with_standing(rows, formula, "left").select(
-        *rows.columns, *named(map_class=colour_class("_below", "_total", classes))
-    )
-
-
-def colour_class(below: str, total: str, classes: int = COLOUR_CLASSES) -> str:
-    """The class of a value that exceeds ``below`` of ``total`` values."""
     if classes < 1:
         raise ValueError(f"A map needs at least one colour class, got {classes}.")
-    return f"int(1 + {classes}L * ({below}) div ({total}))"
+    return _with_standing(rows, formula, "left").select(
+        *rows.columns, *named(map_class=f"int(1 + {classes} * _below div _total)")
+    )
 
 
 def _with_standing(rows: DataFrame, formula: str, how: str) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodatlas.checkpoints import checkpoint
 from moodatlas.functions.numeric import comparable, finite
-from moodatlas.functions.sql import named, over, quoted
-from moodatlas.operators.ranking import COLOUR_CLASSES, colour_class, mean_rank
+from moodatlas.functions.sql import named, quoted
+from moodatlas.operators.ordering import with_positions
+from moodatlas.operators.ranking import COLOUR_CLASSES, by_mean, with_colour_classes
 
 
 def select_states(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -29,7 +31,7 @@ def with_factors(states: DataFrame, codes: DataFrame, factors: DataFrame) -> Dat
 
 def with_happy_rank(states: DataFrame) -> DataFrame:
     """Add ``happy_rank``: 1 for the highest ``avg_sent``, ties going to the lower state."""
-    return states.select("*", *named(happy_rank=mean_rank("avg_sent", "state")))
+    return with_positions(states, happy_rank=by_mean("avg_sent", "state"))
 
 
 def state_ranking(scores: DataFrame, weight: str | None = None) -> DataFrame:
@@ -39,7 +41,7 @@ def state_ranking(scores: DataFrame, weight: str | None = None) -> DataFrame:
     ``bar_position`` runs from the lowest mean up. Rows without a state are left out.
     """
     times, score = quoted(weight) if weight else "1L", finite("score")
-    return (
+    states = (
         scores.where("state IS NOT NULL")
         .groupBy("state")
         .agg(
@@ -50,28 +52,22 @@ def state_ranking(scores: DataFrame, weight: str | None = None) -> DataFrame:
             )
         )
         .select("state", "n", "n_missing", *named(avg_sent="try_divide(total, n - n_missing)"))
-        .select(
-            "*",
-            *named(
-                strict_avg="if(n_missing = 0, avg_sent, NULL)",
-                size_rank=f"row_number() {over(order='n, state')}",
-                happy_rank=mean_rank("avg_sent", "state"),
-                bar_position=mean_rank("avg_sent", "state", highest_first=False),
-                name_position=f"row_number() {over(order='state')}",
-            ),
-        )
+        .select("*", *named(strict_avg="if(n_missing = 0, avg_sent, NULL)"))
+    )
+    return with_positions(
+        states,
+        size_rank=["n", "state"],
+        happy_rank=by_mean("avg_sent", "state"),
+        bar_position=by_mean("avg_sent", "state", highest_first=False),
+        name_position=["state"],
     )
 
 
 def bar_table(regions: DataFrame, label: str, value: str) -> DataFrame:
     """The data of a ranked bar chart, ``position, label, value``, from the lowest bar up."""
-    return regions.select(
-        *named(
-            position=mean_rank(quoted(value), label, highest_first=False),
-            label=quoted(label),
-            value=quoted(value),
-        )
-    ).orderBy("position")
+    bars = regions.select(*named(label=quoted(label), value=quoted(value)))
+    numbered = with_positions(bars, position=by_mean("value", "label", highest_first=False))
+    return numbered.select("position", "label", "value").orderBy("position")
 
 
 def map_table(regions: DataFrame, classes: int = COLOUR_CLASSES) -> DataFrame:
@@ -79,13 +75,7 @@ def map_table(regions: DataFrame, classes: int = COLOUR_CLASSES) -> DataFrame:
     absent = [name for name in ("region", "value") if name not in regions.columns]
     if absent:
         raise ValueError(f"A map table needs the columns region and value; missing: {absent}.")
-    below = f"rank() {over(order=comparable('value') + ' NULLS LAST')} - 1"
-    shade = colour_class(below, "count(value) OVER ()", classes)
     shown = f"round({comparable('double(value)')}, 4)"
-    return regions.select(
-        "*",
-        *named(
-            map_class=f"if(value IS NULL, NULL, {shade})",
-            hover=f"concat_ws('<br>', region, if(value IS NULL, NULL, printf('%.4f', {shown})))",
-        ),
-    )
+    hover = f"concat_ws('<br>', region, if(value IS NULL, NULL, printf('%.4f', {shown})))"
+    shaded = with_colour_classes(checkpoint(regions), comparable("value"), classes)
+    return shaded.select("*", *named(hover=hover))

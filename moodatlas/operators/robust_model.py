@@ -28,7 +28,7 @@ from moodatlas.operators.intervals import check_mass
 from moodatlas.operators.joins import join_back, join_groups
 from moodatlas.operators.moments import moments
 from moodatlas.operators.ordering import observations
-from moodatlas.session import shuffle_width
+from moodatlas.session import busy_width
 
 # The priors: mu's deviation and sigma's bounding factor in sample deviations, and nu's mean.
 MU_PRIOR_SCALE = 10
@@ -123,7 +123,7 @@ def _binned_groups(
         .select("*", *named(d="z - anchor"))
         .groupBy(*group, "anchor")
         .agg(*named(size="sum(weight)", m1=moment("d"), m2=moment("d * d"), m3=moment("d * d * d")))
-        .repartition(shuffle_width(rows.sparkSession), *group)
+        .repartition(busy_width(rows.sparkSession), *group)
         .groupBy(*group)
         .agg(*named(bins=f"sort_array(collect_list({one_bin}))"))
     )

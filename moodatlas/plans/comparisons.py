@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodatlas.functions.sql import named
+from moodatlas.checkpoints import checkpoint
+from moodatlas.functions.sql import named, over
 from moodatlas.operators import anova, rank_tests
 from moodatlas.operators.bootstrap import bootstrap_means
+from moodatlas.operators.joins import with_single_row
 from moodatlas.operators.ordering import distribution
-from moodatlas.operators.ranking import mean_rank, with_midranks
+from moodatlas.operators.ranking import by_mean, with_midranks
 from moodatlas.operators.regions import with_happy_rank
 from moodatlas.operators.sampling import sample_per_group, sample_rows
 from moodatlas.plans.inputs import STATE, all_scores, score_moments, valid_scores
@@ -32,8 +34,9 @@ def kruskal_pairwise(spark: SparkSession, data_dir: str, alpha: float = 0.05) ->
 
 def approx_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the states' mean ranks and the rank test's statistic without ranking every score."""
-    ranks = rank_tests.sketched_mean_ranks(all_scores(spark, data_dir), "score", "state")
-    return ranks.select("state", "n", "mean_rank", *named(statistic=rank_tests.rank_statistic("OVER ()")))
+    ranks = checkpoint(rank_tests.sketched_mean_ranks(all_scores(spark, data_dir), "score", "state"))
+    statistic = rank_tests.kruskal_wallis_test(ranks).select("statistic")
+    return with_single_row(ranks.select("state", "n", "mean_rank"), statistic)
 
 
 def one_way_anova(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +78,10 @@ def bootstrap_rank_stability(
     """Give each state's rank, and the range of its ranks in the middle 95% of the resamples."""
     values = distribution(all_scores(spark, data_dir), "score", STATE)
     from_end = max(replicates // 40, 1)
+    happiest_first = over(["replicate"], ", ".join(by_mean("boot_mean", "state")))
     ranges = (
         bootstrap_means(values, replicates, seed)
-        .select("state", *named(place=mean_rank("boot_mean", "state", by=["replicate"])))
+        .select("state", *named(place=f"row_number() {happiest_first}"))
         .groupBy("state")
         .agg(*named(places="sort_array(collect_list(place))"))
         .select(

@@ -11,11 +11,12 @@ from moodatlas.functions.sql import named, over
 from moodatlas.functions.text import emoticon_balance
 from moodatlas.functions.times import utc_date
 from moodatlas.jobs.scoring import state_outlines
+from moodatlas.operators.ordering import with_positions
 from moodatlas.operators.outlines import Outlines
 from moodatlas.operators.polarity import Lexicon, score_with
 from moodatlas.operators.post_scoring import in_states
 from moodatlas.operators.rank_tests import kruskal_wallis_test, mean_ranks
-from moodatlas.operators.ranking import mean_rank, with_colour_classes
+from moodatlas.operators.ranking import by_mean, with_colour_classes
 from moodatlas.plans.inputs import (
     STATE,
     all_posts,
@@ -70,6 +71,7 @@ def post_state_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def happiest_places(spark: SparkSession, data_dir: str, top: int = 3, min_posts: int = 5) -> DataFrame:
     """List each state's happiest places, among those with enough posts."""
+    happiest_first = over(STATE, ", ".join(by_mean("avg_sent", "place_id")))
     return (
         scored_posts(spark, data_dir)
         .groupBy("state", "place_id", "place_name")
@@ -77,7 +79,7 @@ def happiest_places(spark: SparkSession, data_dir: str, top: int = 3, min_posts:
         .where(F.col("n") >= min_posts)
         .select(
             "state",
-            *named(place_rank=mean_rank("avg_sent", "place_id", by=STATE)),
+            *named(place_rank=f"row_number() {happiest_first}"),
             "place_id",
             "place_name",
             "n",
@@ -128,7 +130,7 @@ def state_word_drivers(spark: SparkSession, data_dir: str, top: int = 5) -> Data
 def scorer_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the states three ways: by the full rules, by plain means, and by assessed posts only."""
     scorer = state_scorer(spark, data_dir)
-    return (
+    states = (
         scorer.lexicon.plain_score(scorer.score(geotagged_posts(spark, data_dir)))
         .groupBy("state")
         .agg(
@@ -140,20 +142,18 @@ def scorer_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
                 avg_assessed="avg(if(assessments > 0, score, NULL))",
             )
         )
-        .select(
-            "*",
-            *named(
-                rank_rules=mean_rank("avg_rules", "state"),
-                rank_plain=mean_rank("avg_plain", "state"),
-                rank_assessed=mean_rank("avg_assessed", "state"),
-            ),
-        )
+    )
+    return with_positions(
+        states,
+        rank_rules=by_mean("avg_rules", "state"),
+        rank_plain=by_mean("avg_plain", "state"),
+        rank_assessed=by_mean("avg_assessed", "state"),
     )
 
 
 def author_weighted_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the states with each author counted once, so that no busy account decides a state."""
-    return (
+    states = (
         scored_posts(spark, data_dir)
         .groupBy("state", "user_id")
         .agg(*named(posts="count(*)", total="sum(score)"))
@@ -167,8 +167,8 @@ def author_weighted_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                 top_author_share="max(posts) / sum(posts)",
             )
         )
-        .select("*", *named(author_rank=mean_rank("author_avg", "state")))
     )
+    return with_positions(states, author_rank=by_mean("author_avg", "state"))
 
 
 def extreme_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,19 +205,13 @@ def polygon_state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("feature_id")
         .agg(*named(code="min_by(code, place)"))
     )
-    return (
+    states = (
         _mood_by_feature(spark, data_dir, state_outlines(with_polygons(boundaries)))
         .join(boundaries.select("feature_id", *named(state="upper(name_1)")), "feature_id")
         .join(codes, "feature_id", "left")
-        .select(
-            "feature_id",
-            "state",
-            "code",
-            "n",
-            "avg_sent",
-            *named(happy_rank=mean_rank("avg_sent", "state", "feature_id")),
-        )
+        .select("feature_id", "state", "code", "n", "avg_sent")
     )
+    return with_positions(states, happy_rank=by_mean("avg_sent", "state", "feature_id"))
 
 
 def county_sentiment_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
+def busy_width(spark: SparkSession) -> int:
+    """Partitions for few but costly rows, which adaptive execution would pack into a single task."""
+    return min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
     """Submit independent steps at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -36,7 +36,12 @@ def data_dir() -> str:
 @pytest.fixture
 def as_if_huge(spark):
     """Limits so low that small tables take the routes meant for tables of any size."""
-    limits = {BROADCAST_BYTES: "0", ROWS_PER_TASK: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        BROADCAST_BYTES: "0",
+        ROWS_PER_TASK: "7",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with settings(spark, limits):
         yield
 

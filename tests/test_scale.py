@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from moodatlas.checkpoints import shared_folder
-from moodatlas.operators.joins import Lookup, join_back, label_pairs
-from moodatlas.operators.ordering import distribution
+from moodatlas.operators.joins import Lookup, join_back
+from moodatlas.operators.ordering import distribution, with_positions
+from moodatlas.operators.pairs import label_pairs
 from moodatlas.plans.inputs import state_scorer
 from moodatlas.session import ROWS_PER_TASK
 from moodatlas.sources.posts import geotagged, usable_posts
@@ -46,6 +47,11 @@ def test_only_tables_with_a_large_group_are_cut_into_ranges(spark):
         assert "_range" not in physical_plan(distribution(rows, "x", ["even"]).ranked())
 
 
+def test_positions_hold_for_any_number_of_groups(spark, any_size):
+    numbered = with_positions(spark.range(500), down=["-id"], odd_last=["id % 2", "id"])
+    assert_rows(numbered, [(i, 500 - i, i // 2 + 1 + 250 * (i % 2)) for i in range(500)])
+
+
 def test_pairs_come_from_an_equi_join(spark):
     pairs = label_pairs(spark.range(3), "id")
     assert_rows(pairs, [(0, 1), (0, 2), (1, 2)])
