@@ -1,5 +1,7 @@
 """The jobs that start from posts."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodatlas.functions.sql import named
@@ -33,6 +35,9 @@ def score_posts(
     output is replaced; with ``resume``, a folder finished from the very same files is kept.
     Returns what the folder holds.
     """
+    paths = [Folder(spark, path) for path in (posts, places, lexicon, output, quarantine) if path]
+    if any(a.overlaps(b) for a, b in itertools.combinations(paths, 2)):
+        raise ValueError("The inputs, the output and the quarantine must lie apart from each other.")
     origin = f"{country}-{fingerprint(spark, posts, places, lexicon)}"
     if not (resume and (score_folder_note(spark, output) or {}).get("origin") == origin):
         lines = read_post_lines(spark, posts)

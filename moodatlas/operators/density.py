@@ -40,7 +40,7 @@ def density_curve(values: Distribution, adjust: float = 1.0) -> DataFrame:
     The bandwidth is Silverman's rule of thumb times ``adjust``. The points run evenly from three
     bandwidths below the least value to three above the greatest.
     """
-    return _as_rows(_curves(_grouped(values), describe(values), values.by, adjust), values.by)
+    return _as_rows(_curves(values.gathered(), describe(values), values.by, adjust), values.by)
 
 
 def density_mode(values: Distribution) -> DataFrame:
@@ -51,7 +51,7 @@ def density_mode(values: Distribution) -> DataFrame:
     """
     summary = checkpoint(describe(values))
     peaks = (
-        _curves(_grouped(values), summary, values.by)
+        _curves(values.gathered(), summary, values.by)
         .select("*", evaluated_once(near_peak="array_max(curve) * (1 - 1e-9)"))
         .select("*", *named(point="int(array_position(transform(curve, d -> d >= near_peak), true)) - 1"))
         .select(*values.by, "bandwidth", *named(mode=_X, peak_density="get(curve, point)"))
@@ -86,11 +86,6 @@ def sketched_density_curve(rows: DataFrame, value: str, by: Sequence[str] = ())
     return _as_rows(_curves(values, summary, by, terms=_PLOT_TERMS), by)
 
 
-def _grouped(values: Distribution) -> DataFrame:
-    """The counts, gathered by group if all groups are small: their bins would outweigh their values."""
-    return values.counts.repartition(*values.by) if values.by and values.cuts is None else values.counts
-
-
 def _as_rows(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     points = curves.select("*", F.posexplode_outer("curve").alias("point", "density"))
     return points.select(*by, "point", "n", "bandwidth", *named(x=_X), "density")

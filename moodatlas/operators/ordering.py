@@ -1,7 +1,7 @@
 """Exact positions within groups of any size.
 
-A window over a whole group runs in one task. Here a group is cut into ranges, each range is
-ordered on its own, and the totals of the ranges before it are added as an offset.
+A window over a whole group runs in one task. Here a large group is cut into ranges, each range
+is ordered on its own, and the totals of the ranges before it are added as an offset.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,13 @@ class Distribution:
         ``wanted`` is a condition on ``n`` and on the zero-based positions ``first`` to ``last`` of a
         range of values. Ranges that fail it may be left out, and are then neither shuffled nor sorted.
         """
-        if self.cuts is None:
+        if not self.large_groups:
             whole = over(self.by, "value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-            return self.counts.select("*", *self._standing(self.by), *named(n=f"sum(weight) {whole}"))
+            return self.gathered().select("*", *self._standing(self.by), *named(n=f"sum(weight) {whole}"))
 
-        ranged, part = with_range(self.counts, "value", self.cuts, "_range"), [*self.by, "_range"]
+        is_large = f"{self._group_hash} IN ({', '.join(map(str, self.large_groups))})"
+        ranged = with_range(self.counts, "value", range_cuts(self._sample["value"]), "_range")
+        ranged, part = ranged.withColumn("_range", F.expr(f"if({is_large}, _range, 0)")), [*self.by, "_range"]
         offsets = _offsets(ranged, self.by, ["_range"], "sum(weight)")
         return (
             join_back(ranged, offsets.where(wanted or "true"), part, size="_size")
@@ -57,17 +60,32 @@ class Distribution:
             .select(*self.counts.columns, *named(below="first + below"), "ties", "n")
         )
 
+    def gathered(self) -> DataFrame:
+        """``counts``, with each group in one partition if none is too large for that."""
+        if self.large_groups or not self.by:
+            return self.counts
+        spark = self.counts.sparkSession
+        partitions = min(1 + 8 * self.size // rows_per_task(spark), shuffle_width(spark))
+        return self.counts.repartition(partitions, *self.by)
+
     @cached_property
-    def cuts(self) -> np.ndarray | None:
-        """Where to cut the values into ranges; None if no group is more than a task's fair share."""
+    def large_groups(self) -> list[int]:
+        """The hashes of the groups that hold more than a task's fair share, and so are few."""
         spark = self.counts.sparkSession
         if self.size <= rows_per_task(spark):
-            return None
-        keyed = self.counts.select("value", F.xxhash64(F.lit(0), *self.by).alias("group"))
-        sample = keyed.sample(range_sample_share(spark, self.size), seed=0).toArrow()
-        _, sizes = np.unique(sample["group"], return_counts=True)
+            return []
+        groups, sizes = np.unique(self._sample["group"], return_counts=True)
         fair_share = max(rows_per_task(spark) / self.size, 0.25 / shuffle_width(spark))
-        return range_cuts(sample["value"]) if sizes.max() / sizes.sum() > fair_share else None
+        return groups[sizes > fair_share * sizes.sum()].tolist()
+
+    @cached_property
+    def _sample(self) -> pa.Table:
+        share = range_sample_share(self.counts.sparkSession, self.size)
+        return self.counts.sample(share, seed=0).select("value", *named(group=self._group_hash)).toArrow()
+
+    @property
+    def _group_hash(self) -> str:
+        return f"xxhash64({listed(self.by) or 0})"
 
     def _standing(self, part: Sequence[str]) -> list[Column]:
         """``below`` and ``ties`` within a part. Only with labels can a value have several rows."""

@@ -28,7 +28,7 @@ def describe(values: Distribution) -> DataFrame:
     """Per group: ``n``, the exact six-number summary and the sample standard deviation ``sd``."""
     levels, by = {"q1": 0.25, "median": 0.5, "q3": 0.75}, values.by
     quartiles = named(**{name: quantile(level) for name, level in levels.items()})
-    if values.cuts is None:
+    if not values.large_groups:
         return values.ranked().groupBy(*by).agg(*weighted_moment_columns(), *quartiles)
     wanted = " OR ".join(f"{level} * (n - 1) BETWEEN first - 1 AND last + 1" for level in levels.values())
     moments = values.counts.groupBy(*by).agg(*weighted_moment_columns())

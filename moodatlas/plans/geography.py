@@ -1,5 +1,7 @@
 """Where posts come from: the two geocoders, and audits of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodatlas.functions.numeric import clamp
@@ -8,6 +10,7 @@ from moodatlas.jobs.scoring import geocode_by_outline, state_outlines
 from moodatlas.operators.outlines import ring_extents
 from moodatlas.operators.post_scoring import HOME_COUNTRY, in_states
 from moodatlas.plans.inputs import matched_posts
+from moodatlas.session import side_by_side
 from moodatlas.sources.boundaries import with_polygons
 from moodatlas.sources.tables import load, table_path
 
@@ -71,9 +74,12 @@ def containing_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocoder_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the state of the nearest place against the state of the containing outline."""
+    features = with_polygons(load(spark, data_dir, "boundaries"))
+    outlines, posts = side_by_side(
+        spark, [partial(state_outlines, features), partial(matched_posts, spark, data_dir)]
+    )
     return (
-        state_outlines(with_polygons(load(spark, data_dir, "boundaries")))
-        .locate(matched_posts(spark, data_dir))
+        outlines.locate(posts)
         .groupBy(
             *named(
                 place_state=f"if(cc = '{HOME_COUNTRY}', upper(admin1), NULL)",

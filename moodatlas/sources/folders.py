@@ -27,6 +27,11 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._path_type(self.path or "/"))
 
+    def overlaps(self, other: "Folder") -> bool:
+        """Whether the two are the same or one lies within the other."""
+        a, b = (f._files.makeQualified(f._path_type(f.path or "/")).toString() + "/" for f in (self, other))
+        return a.startswith(b) or b.startswith(a)
+
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
         return len(self._matches(pattern))
@@ -83,11 +88,11 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
     spark = next(iter(tables.values())).sparkSession
     folder = Folder(spark, output)
     folder.write_note(_MANIFEST, {"finished": False})
-    writers = {f"{output}/{name}": table for name, table in tables.items()}
-    side_by_side(
-        spark,
-        [partial(writer(table, path, overwrite=True).parquet, path) for path, table in writers.items()],
-    )
+
+    def write(name: str) -> None:
+        writer(tables[name], f"{output}/{name}", overwrite=True).parquet(f"{output}/{name}")
+
+    side_by_side(spark, [partial(write, name) for name in tables])
     schemas = {name: table.schema.toDDL() for name, table in tables.items()}
     folder.write_note(_MANIFEST, {"finished": True, "tables": schemas})
     return read_tables(spark, output)

@@ -30,14 +30,14 @@ def decode_posts(lines: DataFrame) -> DataFrame:
     envelope = F.expr("""concat('{"items":[', line, ',{"_marker":', octet_length(line), '}]}')""")
     parsed = F.from_json(
         envelope,
-        f"items array<struct<{POST_SCHEMA}, _marker int>>, broken string",
+        f"items array<struct<{POST_SCHEMA}, _marker string>>, broken string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"},
     )
     is_object = """_json.broken IS NULL AND size(_json.items) = 2
-        AND get(_json.items, 1)._marker = octet_length(line)"""
+        AND get(_json.items, 1)._marker = string(octet_length(line))"""
 
     def typed(value: str, json_type: str, sql_type: str) -> str:
-        return f"if(schema_of_variant({value}) LIKE '{json_type}', try_cast({value} AS {sql_type}), NULL)"
+        return f"if(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {sql_type}), NULL)"
 
     def number(value: str) -> str:
         is_number = f"schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN')"

@@ -66,6 +66,13 @@ def test_scoring_replaces_partial_output_and_resumes_from_finished_output(spark,
     assert_rows(analysis.rank_states(spark, str(output))["states"], [("NÓRTH", 2), ("CENTRE, F.D.", 2)])
 
 
+def test_scoring_refuses_to_write_over_its_input(spark, tmp_path):
+    (tmp_path / "part-00000").write_text(post_line(1, "good", NORTH))
+    with pytest.raises(ValueError, match="lie apart"):
+        scoring.score_posts(spark, str(tmp_path), "places", "lexicon", output=f"file:{tmp_path}/")
+    assert (tmp_path / "part-00000").exists()
+
+
 def test_ranking(spark, files):
     tables = analysis.rank_states(spark, files["scores"])
     assert_rows(

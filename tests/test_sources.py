@@ -34,6 +34,7 @@ USABLE_LINES = {
     rf'{{"id": "7", "text": "é😀\n\"", {HERE}}}': (None, 'é😀\n"', 40, -74.5),
     f'{{"id": 9223372036854775808, "text": "5", {HERE}}}': (None, "5", 40, -74.5),
     f'{{"id": 1.0, "text": "a", "quoted_status": {{"id": 3, "text": "b"}}, {HERE}}}': (None, "a", 40, -74.5),
+    f'{{"_marker": [], "text": "a", {HERE}}}': (None, "a", 40, -74.5),
     '{"text": "a", "coordinates": {"coordinates": [1.8e2, -90, "high"]}}': (None, "a", -90, 180),
     '{"text": "a", "coordinates": {"coordinates": [0.12345678901234567, 1e-7]}}': (
         None, "a", 1e-7, 0.12345678901234567
