@@ -10,7 +10,7 @@ from moodatlas.operators.post_scoring import HOME_COUNTRY, StateScorer
 from moodatlas.operators.regions import with_codes, with_happy_rank
 from moodatlas.session import spread
 from moodatlas.sources.boundaries import STATE_LEVEL, read_boundaries
-from moodatlas.sources.folders import deliver, fingerprint, writer
+from moodatlas.sources.folders import Folder, deliver, fingerprint, writer
 from moodatlas.sources.lexicon import read_lexicon
 from moodatlas.sources.places import read_places
 from moodatlas.sources.posts import read_post_lines, rejected_posts, usable_posts, with_position
