@@ -259,8 +259,8 @@ def _fill_by_ranges(model: _Model, step: _Step, number: int, complete: _Stored,
         step.fill(records, np.frombuffer(b"".join(parcels["offers"].to_pylist()), complex))
         return pa.table(model.pack(records, number + 1))
 
-    parcels = complete.blocks.unionByName(state.blocks).mapInArrow(route, _PARCEL_SCHEMA)
-    return parcels.groupBy("range").applyInArrow(fill, _BLOCK_SCHEMA)
+    blocks = complete.blocks.unionByName(state.blocks).coalesce(1 + len(ends) // 4)
+    return blocks.mapInArrow(route, _PARCEL_SCHEMA).groupBy("range").applyInArrow(fill, _BLOCK_SCHEMA)
 
 
 def _store(model: _Model, blocks: DataFrame) -> _Stored:

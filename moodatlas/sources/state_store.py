@@ -14,10 +14,10 @@ from moodatlas.sources.tables import SCHEMAS
 def store_by_state(scores: DataFrame, path: str) -> None:
     """Write all rows under their upper-cased state, replacing an earlier store.
 
-    Rebalancing gives a small state one file and spreads a large one over many tasks.
+    Ranges of state and id give a small state a file or two, and spread a large one over many tasks.
     """
     rows = scores.select("score_id", *named(state="upper(state)", score=finite("score")))
-    shelved = rows.withColumn("shelf", _shelf(F.col("state"))).hint("rebalance", "shelf")
+    shelved = rows.repartitionByRange("state", "score_id").withColumn("shelf", _shelf(F.col("state")))
     writer(shelved, path, overwrite=True).partitionBy("shelf").parquet(path)
 
 

@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "moodatlas-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

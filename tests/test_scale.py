@@ -3,8 +3,10 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from moodatlas.checkpoints import shared_folder
+from moodatlas.operators.imputation import impute
 from moodatlas.operators.joins import Lookup, join_back
 from moodatlas.operators.ordering import distribution, with_positions
 from moodatlas.operators.pairs import label_pairs
@@ -58,6 +60,18 @@ def test_pairs_come_from_an_equi_join(spark):
     assert "Cartesian" not in physical_plan(pairs) and "NestedLoop" not in physical_plan(pairs)
 
 
+def test_tasks_that_fail_midway_change_no_result(spark, as_if_huge):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    rows = spark.range(0, 600, 1, 3).selectExpr("id", "sin(id) AS x", "if(id % 5 = 0, NULL, cos(id)) AS y")
+    flaky = rows.mapInArrow(fail_at_first, rows.schema)
+    assert distribution(flaky, "y").size == 480
+    assert_rows(*(impute(table, "id", ["y"], ["x"], sweeps=1) for table in (flaky, rows)))
+
+
 def stand_in_session(master, configured):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
