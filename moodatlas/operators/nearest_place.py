@@ -54,12 +54,16 @@ class Gazetteer:
         Also adds ``d2``, the squared distance in plain degrees. There is no distance limit and no
         wrap-around at the antimeridian. Ties go to the lowest ``place_id``.
         """
+        finest = self._sides[-1]
+        shifts = [round(math.log2(side / finest)) for side in self._sides]
         enclosing = ", ".join(
-            f"({level * _AXIS}L + floor(lon / {double(side)})) * {_AXIS} + floor(lat / {double(side)})"
-            for level, side in enumerate(self._sides)
+            f"({level * _AXIS}L + shiftright(_x, {bits})) * {_AXIS} + shiftright(_y, {bits})"
+            for level, bits in enumerate(shifts)
         )
         # Of the cells that enclose a point, one per level, exactly one belongs to the tiling.
-        probes = points.select("*", *named(_cell=f"explode(array({enclosing}))"))
+        probes = points.select(
+            "*", *named(_x=f"floor(lon / {double(finest)})", _y=f"floor(lat / {double(finest)})")
+        ).select("*", *named(_cell=f"explode(array({enclosing}))"))
         if self._numbers is not None:
             probes = self._numbers.join(probes, "_cell", "left_semi")
         distances = "zip_with(_lats, _lons, (y, x) -> (lat - y) * (lat - y) + (lon - x) * (lon - x))"

@@ -85,8 +85,9 @@ def robust_draws(
         .select(
             *by,
             "chain",
-            *named(iter="first_iter + pos", mu="mean + sd * col[0]", sigma="sd * exp(col[1])"),
-            *named(nu="exp(col[2])"),
+            *named(
+                iter="first_iter + pos", mu="mean + sd * col[0]", sigma="sd * exp(col[1])", nu="exp(col[2])"
+            ),
         )
     )
 
@@ -197,6 +198,7 @@ def _resolve(z: np.ndarray, size: np.ndarray) -> list[_Grid]:
     Each grid zooms in on its mass. Where that no longer helps, as on a slanted ridge, its rough
     axes get more cells. Grids that fall hopelessly behind the best one are dropped.
     """
+    # Only the heavy tails of the very smallest groups reach beyond three deviations of mu.
     sigma_bound, mu_bound = math.log(SIGMA_PRIOR_RANGE), 3 + 600 / size.sum() ** 2
     whole = [[-mu_bound, mu_bound], [-sigma_bound, sigma_bound]]
     pending = [(np.array([*whole, nu]), _FIRST_SHAPE) for nu in itertools.pairwise(np.log(_NU_RANGES))]
@@ -249,7 +251,7 @@ def _sample(grids: list[_Grid], count: int, random: np.random.Generator) -> np.n
 def _evaluate(z: np.ndarray, size: np.ndarray, box: np.ndarray, shape: Sequence[int]) -> _Grid:
     """The posterior on a grid over ``box``.
 
-    Cells of mu are finest at the median, where a large tie would put a narrow spike. The data
+    Cells are finest at the median and at nu = 1, where a large tie would put a narrow spike. The data
     enter through one smooth function of mu and nu * sigma^2, which is interpolated in the latter.
     """
     n = size.sum()
@@ -259,7 +261,7 @@ def _evaluate(z: np.ndarray, size: np.ndarray, box: np.ndarray, shape: Sequence[
     edges = (
         median + finest * np.sinh(warped),
         np.linspace(*box[1], shape[1] + 1),
-        np.linspace(*box[2], shape[2] + 1),
+        box[2, 0] + np.ptp(box[2]) * np.linspace(0, 1, shape[2] + 1) ** (3 if box[2, 0] == 0 else 1),
     )
     mu, log_sigma, log_nu = _middles(edges[0]), _middles(edges[1])[:, None], _middles(edges[2])
     nu, log_width = np.exp(log_nu), 2 * log_sigma + log_nu
@@ -273,9 +275,11 @@ def _evaluate(z: np.ndarray, size: np.ndarray, box: np.ndarray, shape: Sequence[
 
     log_likelihood = n * (log_gamma((nu + 1) / 2) - log_gamma(nu / 2) - log_width / 2)
     log_likelihood = log_likelihood - (nu + 1) / 2 * misfit
-    volume = np.diff(edges[0]) * np.ptp(box[1]) / shape[1] * np.ptp(box[2]) / shape[2]
-    log_prior = (np.log(volume) - (mu / MU_PRIOR_SCALE) ** 2 / 2)[:, None, None]
-    return _Grid(edges, log_likelihood + log_prior + log_sigma + log_nu - nu / (NU_PRIOR_MEAN - 1))
+    # Each axis contributes its prior, its change of variable and the width of its cells.
+    by_mu = np.log(np.diff(edges[0])) - (mu / MU_PRIOR_SCALE) ** 2 / 2
+    by_sigma = np.log(np.diff(edges[1]))[:, None] + log_sigma
+    by_nu = np.log(np.diff(edges[2])) + log_nu - nu / (NU_PRIOR_MEAN - 1)
+    return _Grid(edges, log_likelihood + by_mu[:, None, None] + by_sigma + by_nu)
 
 
 def _middles(edges: np.ndarray) -> np.ndarray:

@@ -79,9 +79,11 @@ def _agree(a, b, rel: float, tolerance: float) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
+    """Order rows by their rounded values first, so that noise in one column cannot reorder them."""
+
     def part(value):
         if value is None or value != value:
             return (0 if value is None else 1, 0)
         return (2, round(value + 1.234e-11, 9) if isinstance(value, float) else value)
 
-    return [part(value) for value in row]
+    return [*map(part, row), [value for value in row if isinstance(value, (int, float)) and value == value]]

@@ -46,6 +46,7 @@ def world():
             random.uniform([-90, -180], [90, 180], (500, 2)),
             random.integers(-10, 10, (200, 2)) / 2,
             [(30, 100), (90, 180), (-90, -180), (90, -180), (0, -180), (-0.0, -0.0), (64, 128)],
+            [(-5e-324, -5e-324), (-5e-324, 120)],
             spots[::9],
         ]
     )

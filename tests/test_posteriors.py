@@ -138,6 +138,19 @@ def test_the_robust_posterior_matches_a_sampler(spark):
     assert found["collapsed"].sigma_mean == pytest.approx(found["collapsed"].sd / 100, rel=0.01)
 
 
+def test_the_robust_posterior_of_huge_groups(spark):
+    values, counts = np.unique(awkward_groups()["hot"], return_counts=True)
+    rows = [(str(times), x, count * times) for times in (10**3, 10**9) for x, count in zip(values, counts)]
+    # Exactly half are tied: a spike at nu = 1 narrowly outweighs a broad peak elsewhere.
+    rows += [("two peaks", 0.0, 30_000), ("two peaks", 0.25, 20_000), ("two peaks", 1.0, 10_000)]
+    table = table_of(spark, rows, "state string, score double, lines long")
+    found = keyed(robust_posterior(table, "score", ["state"], weight="lines"), "state")
+    large, huge, spiked = found[str(10**3)], found[str(10**9)], found["two peaks"]
+    assert (huge.mu_mean, huge.sigma_mean) == pytest.approx((large.mu_mean, large.sigma_mean), abs=1e-5)
+    assert huge.hdi_high - huge.hdi_low == pytest.approx((large.hdi_high - large.hdi_low) / 1000, rel=0.02)
+    assert abs(spiked.mu_mean) < 1e-3 and spiked.sigma_mean < spiked.sd / 50
+
+
 def test_robust_draws_match_a_sampler(spark, data_dir):
     found, states = posteriors.robust_posterior_draws(spark, data_dir).toPandas(), scores_by_state(data_dir)
     assert len(found) == len(found.drop_duplicates(["state", "chain", "iter"])) == 2 * 3 * 3_334
