@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.operators.autocorrelation import autocorrelation
-from moodatlas.operators.chains import select_parameter, trace
+from moodatlas.operators.chains import pack_series, select_parameter, trace
 from moodatlas.operators.convergence import scale_reduction_curve
 from moodatlas.operators.draw_summaries import chain_densities, convergence_report, posterior_summary
 from moodatlas.sources.folders import deliver
@@ -32,8 +32,9 @@ def diagnose_chains(
     warns and leaves it null.
     """
     rows = _read_draws(spark, draws, param)
+    chains = pack_series(rows, SERIES)
     report, found = checkpoint_and_measure(
-        convergence_report(rows, PARAMETER), undefined="count_if(psrf IS NULL)", total="count(*)"
+        convergence_report(chains, PARAMETER), undefined="count_if(psrf IS NULL)", total="count(*)"
     )
     if found["undefined"]:
         _log.warning(
@@ -44,8 +45,8 @@ def diagnose_chains(
     tables = {"report": report}
     if details:
         tables["trace"] = trace(rows, SERIES)
-        tables["autocorrelation"] = autocorrelation(rows, SERIES)
-        tables["scale_reduction"] = scale_reduction_curve(rows, PARAMETER)
+        tables["autocorrelation"] = autocorrelation(chains)
+        tables["scale_reduction"] = scale_reduction_curve(chains, PARAMETER)
         tables["chain_density"] = chain_densities(rows, PARAMETER)
     return deliver(tables, output)
 

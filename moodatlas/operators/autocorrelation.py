@@ -4,36 +4,33 @@ A series is cut into stretches that overlap by the longest lag. Each stretch sum
 products, and those sums add up to the series' autocovariances.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodatlas.functions.numeric import clamp
-from moodatlas.functions.sql import listed, named, over, quoted
-from moodatlas.operators.ordering import sequence_blocks, usable
+from moodatlas.functions.sql import named
+from moodatlas.operators.chains import Series
 
 _STRETCH = 16_384
 # A series whose residuals about a straight line have a smaller deviation holds no information.
 _STRAIGHT = 1.5e-8
 
 
-def autocorrelation(draws: DataFrame, by: Sequence[str], order: Sequence[str] = ("iter",)) -> DataFrame:
+def autocorrelation(series: Series) -> DataFrame:
     """One row per series and ``lag``, from 0 to ``min(n - 1, 10 log10 n)``.
 
     ``autocovariance`` is taken about the series' mean, with the divisor n. ``acf`` is its ratio to
     that at lag 0, null for a constant series.
     """
     return (
-        _autocovariances(draws, by, order)
-        .select(*by, *named(variance="covariances[0]"), F.posexplode("covariances"))
-        .select(*by, *named(lag="pos", autocovariance="col", acf="try_divide(col, variance)"))
+        _autocovariances(series)
+        .select(*series.by, *named(variance="covariances[0]"), F.posexplode("covariances"))
+        .select(*series.by, *named(lag="pos", autocovariance="col", acf="try_divide(col, variance)"))
     )
 
 
-def effective_size(draws: DataFrame, by: Sequence[str], order: Sequence[str] = ("iter",)) -> DataFrame:
+def effective_size(series: Series) -> DataFrame:
     """Per series: its length ``n`` and ``ess``, the number of independent draws that it is worth.
 
     The estimate comes from the spectral density at zero of the autoregression with the lowest AIC,
@@ -43,24 +40,24 @@ def effective_size(draws: DataFrame, by: Sequence[str], order: Sequence[str] = (
     fit = F.arrow_udf(_fit_autoregression, "ar_order int, ess double")
     informative = f"n >= 3 AND residual_squares >= (n - 1) * {_STRAIGHT**2}"
     return (
-        _autocovariances(draws, by, order)
-        .select(*by, "n", fit("n", F.expr(f"if({informative}, covariances, array())")).alias("fit"))
-        .select(*by, "n", "fit.*")
+        _autocovariances(series)
+        .select(*series.by, "n", fit("n", F.expr(f"if({informative}, covariances, array())")).alias("fit"))
+        .select(*series.by, "n", "fit.*")
     )
 
 
-def _autocovariances(draws: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _autocovariances(series: Series) -> DataFrame:
     """Per series: ``n``, the array of ``covariances``, and the ``residual_squares`` about a line."""
     stretch = F.struct("values", "stretch", "n", "mean", "first", "last", "lags")
     return (
-        _stretches(draws, by, order)
-        .select(*by, "n", F.posexplode_outer(F.arrow_udf(_sum_stretches, "array<double>")(stretch)))
-        .groupBy(*by, "n", "pos")
+        _stretches(series)
+        .select(*series.by, "n", F.posexplode_outer(F.arrow_udf(_sum_stretches, "array<double>")(stretch)))
+        .groupBy(*series.by, "n", "pos")
         .agg(*named(total="sum(col)"))
-        .groupBy(*by, "n")
+        .groupBy(*series.by, "n")
         .agg(*named(sums="sort_array(collect_list(struct(pos, total))).total"))
         .select(
-            *by,
+            *series.by,
             "n",
             *named(
                 covariances="slice(sums, 4, size(sums))",
@@ -70,39 +67,17 @@ def _autocovariances(draws: DataFrame, by: Sequence[str], order: Sequence[str])
     )
 
 
-def _stretches(draws: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per stretch: its ``values`` and those that follow, and facts about its series.
-
-    Draws are packed into arrays block by block, and the arrays are then sliced by position.
-    """
-    rows, block = sequence_blocks(usable(draws, "value", by), order)
-    blocks, sequence = rows.groupBy(*by, *block), quoted(order[-1])
-    so_far = over(by, listed(block))
-    whole = over(by, f"{listed(block)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    outlines = blocks.agg(
-        *named(size="count(*)", total="sum(value)", low="min(value)", high="max(value)"),
-        *named(head=f"min_by(value, {sequence})", tail=f"max_by(value, {sequence})"),
-    ).select(
-        *by,
-        *block,
-        *named(
-            start=f"sum(size) {so_far} - size",
-            n=f"sum(size) {whole}",
-            mean=clamp(f"sum(total) {whole} / sum(size) {whole}", f"min(low) {whole}", f"max(high) {whole}"),
-            first=f"first(head) {whole}",
-            last=f"last(tail) {whole}",
-        ),
-    )
+def _stretches(series: Series) -> DataFrame:
+    """One row per stretch: its ``values`` and those that follow, sliced from the series' blocks."""
     needed_by = f"""sequence(
         greatest(start - lags, 0) div {_STRETCH}, (start + size(values) - 1) div {_STRETCH})"""
     piece = f"slice(values, int(greatest(skip, 0)) + 1, int({_STRETCH} + lags + least(skip, 0)))"
     return (
-        blocks.agg(*named(values=f"sort_array(collect_list(struct({sequence}, value))).value"))
-        .join(outlines.hint("shuffle_hash"), [*by, *block])
+        series.placed()
         .select("*", *named(lags="int(least(n - 1, floor(10 * log10(n))))"))
         .select("*", *named(stretch=f"explode({needed_by})"))
         .select("*", *named(skip=f"stretch * {_STRETCH} - start"))
-        .groupBy(*by, "n", "first", "last", "lags", "stretch")
+        .groupBy(*series.by, "n", "first", "last", "lags", "stretch")
         .agg(
             *named(
                 mean="max(mean)",

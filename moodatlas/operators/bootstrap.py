@@ -5,8 +5,6 @@ many of a replicate's n draws fall into its stretch, and then makes those draws
 summary row per block and replicate is shuffled.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +14,7 @@ from moodatlas.functions.numeric import clamp
 from moodatlas.functions.sql import named, over, quoted
 from moodatlas.operators.joins import join_back
 from moodatlas.operators.ordering import Distribution
-from moodatlas.session import rows_per_task, shuffle_width
+from moodatlas.session import busy_width, rows_per_task, shuffle_width
 
 # Values that occur this often are drawn as one binomial count rather than one by one.
 _FREQUENT = 16
@@ -45,7 +43,7 @@ def bootstrap_means(values: Distribution, replicates: int, seed: int = 0) -> Dat
     )
     variance = "try_divide(greatest(sum(sums[1]) - pow(sum(sums[0]), 2) / n, 0), n - 1)"
     return (
-        _blocks(values.counts, by)
+        _blocks(values)
         .select(*by, "n", "centre", "low", "high", F.posexplode(resample(block)).alias("index", "sums"))
         .groupBy(*by, *named(replicate="index + 1"), "n")
         .agg(
@@ -57,9 +55,10 @@ def bootstrap_means(values: Distribution, replicates: int, seed: int = 0) -> Dat
     )
 
 
-def _blocks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _blocks(values: Distribution) -> DataFrame:
     """One row per block, with its sorted ``members`` and the ``start`` of its stretch."""
-    spark = counts.sparkSession
+    counts, by, spark = values.counts, values.by, values.counts.sparkSession
+    partitions = max(busy_width(spark), min(values.size // rows_per_task(spark), shuffle_width(spark)))
     groups = counts.groupBy(*by).agg(
         *named(
             n="sum(weight)",
@@ -80,7 +79,7 @@ def _blocks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         .select(*part, *named(start=f"sum(size) {over(by, 'block')} - size"))
     )
     return (
-        dealt.repartition(shuffle_width(spark), *part)
+        dealt.repartition(partitions, *part)
         .groupBy(*part, "n", "centre", "low", "high")
         .agg(*named(members="sort_array(collect_list(struct(value, weight)))"))
         .join(starts.hint("shuffle_hash"), part)

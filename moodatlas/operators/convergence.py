@@ -7,32 +7,32 @@ near 1 means that the chains have forgotten where they started (Brooks and Gelma
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodatlas.functions.numeric import clamp
 from moodatlas.functions.sql import double, named
 from moodatlas.functions.tails import as_column, f_quantile
-from moodatlas.operators.chains import numbered_series
+from moodatlas.operators.chains import Series
 from moodatlas.operators.joins import join_back
 from moodatlas.operators.moments import merge_moments, moment_columns
-from moodatlas.operators.ordering import usable
-from moodatlas.session import shuffle_width
+from moodatlas.session import busy_width
 
 _FIRST_CHECKPOINT = 51
 _CURVE_CHECKPOINTS = 50
 
 
-def scale_reduction(draws: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per parameter (``by``), the factor ``psrf`` at the length of its shortest chain.
+def scale_reduction(chains: Series, by: Sequence[str]) -> DataFrame:
+    """Per parameter (``by``) of the ``chains``, the factor ``psrf`` at the length of its shortest chain.
 
     It is null with one chain, under four values in the shortest, or no variation within chains.
     """
-    return _factors(draws, by, early_checkpoints=0).select(*by, "psrf")
+    return _factors(chains, by, early_checkpoints=0).select(*by, "psrf")
 
 
-def scale_reduction_curve(draws: DataFrame, by: Sequence[str], level: float = 0.975) -> DataFrame:
+def scale_reduction_curve(chains: Series, by: Sequence[str], level: float = 0.975) -> DataFrame:
     """``psrf`` and its upper limit ``psrf_upper`` at up to 50 even checkpoints and at full length."""
     return (
-        _factors(draws, by, _CURVE_CHECKPOINTS)
+        _factors(chains, by, _CURVE_CHECKPOINTS)
         .withColumn("f", as_column(f_quantile, double(level), "m - 1", "within_df"))
         .select(
             *by,
@@ -43,9 +43,9 @@ def scale_reduction_curve(draws: DataFrame, by: Sequence[str], level: float = 0.
     )
 
 
-def _factors(draws: DataFrame, by: Sequence[str], early_checkpoints: int) -> DataFrame:
+def _factors(chains: Series, by: Sequence[str], early_checkpoints: int) -> DataFrame:
     across_chains = (
-        _half_chain_moments(draws, by, early_checkpoints)
+        _half_chain_moments(chains, by, early_checkpoints)
         .select("*", *named(v="sd * sd"))
         .groupBy(*by, "checkpoint")
         .agg(
@@ -75,18 +75,16 @@ def _factors(draws: DataFrame, by: Sequence[str], early_checkpoints: int) -> Dat
     )
 
 
-def _half_chain_moments(draws: DataFrame, by: Sequence[str], early_checkpoints: int) -> DataFrame:
+def _half_chain_moments(chains: Series, by: Sequence[str], early_checkpoints: int) -> DataFrame:
     """The moments of each chain's second half at each ``checkpoint``, about the parameter's mean.
 
     A draw belongs to a run of checkpoints. Draws with the same run are summarised together first,
     so that summaries, not draws, are repeated for each checkpoint.
     """
-    series = [*by, "chain"]
     extra = f"(shortest - {_FIRST_CHECKPOINT - 1})"
     schedule = (
-        usable(draws, "value", series)
-        .groupBy(*series)
-        .agg(*named(n="count(*)", mean="avg(value)"))
+        chains.blocks.groupBy(*chains.by)
+        .agg(*named(n="sum(n)", mean="avg(mean)"))
         .groupBy(*by)
         .agg(*named(total="sum(n)", shortest="min(n)", centre="avg(mean)"))
         .select("*", *named(early=clamp(extra, 0, early_checkpoints)))
@@ -99,10 +97,12 @@ def _half_chain_moments(draws: DataFrame, by: Sequence[str], early_checkpoints:
     # Checkpoint c takes the positions above ceil(c / 2). A lone draw is kept to give its null row.
     reach = "greatest(2 * position - 2, 1)"
     runs = (
-        join_back(numbered_series(draws, series), schedule, by, size="total")
+        join_back(chains.placed(), schedule, by, size="total")
+        .select("*", F.posexplode("values").alias("index", "value"))
+        .select("*", *named(position="start + index + 1"))
         .where("position <= shortest")
         .groupBy(
-            *series,
+            *chains.by,
             "shortest",
             "early",
             "step",
@@ -116,9 +116,9 @@ def _half_chain_moments(draws: DataFrame, by: Sequence[str], early_checkpoints:
     )
     early_one = f"{_FIRST_CHECKPOINT} + j * step"
     parts = (
-        runs.repartition(shuffle_width(draws.sparkSession), *series)
+        runs.repartition(busy_width(runs.sparkSession), *chains.by)
         .select("*", *named(j="explode(sequence(first, last))"))
         .where(f"j = early OR {early_one} < shortest")
         .select("*", *named(checkpoint=f"if(j = early, shortest, {early_one})"))
     )
-    return merge_moments(parts, [*series, "checkpoint"])
+    return merge_moments(parts, [*chains.by, "checkpoint"])

@@ -1,34 +1,33 @@
 """The reports on a table of draws: convergence diagnostics, chain densities and the summary."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from moodatlas.functions.numeric import round_significant
 from moodatlas.functions.sql import double, named
 from moodatlas.operators.autocorrelation import effective_size
+from moodatlas.operators.chains import Series, pack_series
 from moodatlas.operators.convergence import scale_reduction
 from moodatlas.operators.density import density_curve, density_mode
 from moodatlas.operators.intervals import highest_density_intervals
 from moodatlas.operators.joins import join_groups
-from moodatlas.operators.moments import moments, rope_bounds, threshold_shares
+from moodatlas.operators.moments import merge_moments, rope_bounds, threshold_shares
 from moodatlas.operators.ordering import distribution
+from moodatlas.session import side_by_side
 
 
-def convergence_report(draws: DataFrame, by: Sequence[str]) -> DataFrame:
+def convergence_report(chains: Series, by: Sequence[str]) -> DataFrame:
     """Per parameter (``by``): ``chains``, ``n``, ``ess``, ``mcse`` and ``psrf``.
 
     ``ess`` adds up the chains' effective sizes, and the Monte Carlo error ``mcse`` is the pooled
     standard deviation over its root. ``ess_shown`` and ``mcse_shown`` are rounded for labels.
     """
-    worth = (
-        effective_size(draws, [*by, "chain"])
-        .groupBy(*by)
-        .agg(*named(chains="int(count(*))", ess="sum(ess)"))
-    )
-    pooled = join_groups(moments(draws, "value", by), worth, by)
+    worth = effective_size(chains).groupBy(*by).agg(*named(chains="int(count(*))", ess="sum(ess)"))
+    pooled = join_groups(merge_moments(chains.blocks, by), worth, by)
     return (
-        join_groups(pooled, scale_reduction(draws, by), by)
+        join_groups(pooled, scale_reduction(chains, by), by)
         .select(*by, "chains", "n", "ess", *named(mcse="try_divide(sd, sqrt(ess))"), "psrf")
         .select("*", *named(ess_shown="bround(ess, 1)", mcse_shown=round_significant("mcse", 3)))
     )
@@ -58,12 +57,15 @@ def posterior_summary(
     null where those are not given; and an axis range that takes in the draws and the thresholds.
     """
     rope_low, rope_high = rope_bounds(rope)
-    values = distribution(draws, "value", by)
+    values, joined = side_by_side(
+        draws.sparkSession,
+        [partial(distribution, draws, "value", by), partial(pack_series, draws, by, ["chain", "iter"])],
+    )
     summary = density_mode(values)
     for part in (
         highest_density_intervals(values, [mass]),
         threshold_shares(values.counts, "value", by, comparison=comparison, rope=rope, weight="weight"),
-        effective_size(draws, by, ["chain", "iter"]),
+        effective_size(joined),
     ):
         summary = join_groups(summary, part.drop("n"), by)
     thresholds = f"{double(comparison)}, {rope_low}, {rope_high}"

@@ -62,17 +62,17 @@ def draws_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the autocorrelation of every chain at every usual lag."""
-    return autocorrelation.autocorrelation(load(spark, data_dir, "draws"), SERIES)
+    return autocorrelation.autocorrelation(_chains(spark, data_dir))
 
 
 def chain_effective_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many independent draws each chain is worth."""
-    return autocorrelation.effective_size(load(spark, data_dir, "draws"), SERIES)
+    return autocorrelation.effective_size(_chains(spark, data_dir))
 
 
 def scale_reduction_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track whether each fit's chains converge, over growing stretches of the chains."""
-    return convergence.scale_reduction_curve(load(spark, data_dir, "draws"), PARAMETER)
+    return convergence.scale_reduction_curve(_chains(spark, data_dir), PARAMETER)
 
 
 def chain_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +98,7 @@ def approx_draw_hdi(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_draw_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a plot-quality density curve of each parameter's pooled draws, for very long runs."""
     return sketched_density_curve(load(spark, data_dir, "draws"), "value", PARAMETER)
+
+
+def _chains(spark: SparkSession, data_dir: str) -> chains.Series:
+    return chains.pack_series(load(spark, data_dir, "draws"), SERIES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodatlas.checkpoints import checkpoint
 from moodatlas.operators import normal_model
-from moodatlas.operators.chains import from_matrix
+from moodatlas.operators.chains import from_matrix, pack_series
 from moodatlas.operators.draw_summaries import convergence_report, posterior_summary
 from moodatlas.operators.regions import select_states
 from moodatlas.operators.robust_model import robust_draws, robust_location
@@ -53,7 +53,8 @@ def state_fit_summary(
     matrix = state_posterior_draws(spark, data_dir, states, seed=seed)
     draws, by = checkpoint(from_matrix(matrix, STATE, {"mu": "mu", "sigma": "sigma"})), [*STATE, "param"]
     summary = posterior_summary(draws, by).select(*by, "mean", "median", "mode", "hdi_low", "hdi_high")
-    return summary.join(convergence_report(draws, by).select(*by, "ess", "mcse", "psrf"), by)
+    report = convergence_report(pack_series(draws, [*by, "chain"]), by)
+    return summary.join(report.select(*by, "ess", "mcse", "psrf"), by)
 
 
 def posterior_mean_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,5 +2,6 @@
 
 Each keeps its progress under ``output`` and resumes from there without losing or doubling rows.
 By default a job works off the files that are present and returns the result; with ``follow`` it
-keeps running. ``files_per_batch`` limits the size of a batch.
+keeps running. ``files_per_batch`` limits the size of a batch, and ``partitions`` sets how many
+parts a stream's state is kept in.
 """

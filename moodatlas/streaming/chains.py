@@ -6,6 +6,7 @@ from moodatlas.functions.numeric import finite
 from moodatlas.functions.sql import named
 from moodatlas.jobs.diagnostics import SERIES
 from moodatlas.operators.moments import moment_columns
+from moodatlas.session import busy_width
 from moodatlas.sources.versions import KeyedTable
 from moodatlas.streaming.files import arriving, run
 
@@ -21,6 +22,7 @@ def monitor_chains(
     output: str,
     files_per_batch: int | None = None,
     follow: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Keep each running chain's progress, bad draws, mean and spread current; flag stuck chains."""
     progress = (
@@ -39,5 +41,6 @@ def monitor_chains(
         )
     )
     table = KeyedTable(spark, output, _PROGRESS_SCHEMA, SERIES, recency="n + n_bad")
-    run(spark, progress.writeStream.outputMode("update").foreachBatch(table.upsert), output, follow)
+    updates = progress.writeStream.outputMode("update").foreachBatch(table.upsert)
+    run(spark, updates, output, follow, partitions or busy_width(spark))
     return table.read()
