@@ -31,7 +31,7 @@ def build_session(name: str = "moodatlas", settings: Mapping[str, str] | None =
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is broadcast; larger ones are joined by shuffle."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 << 20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:
