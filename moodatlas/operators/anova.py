@@ -103,8 +103,13 @@ def _between_groups(groups: DataFrame, noise: str) -> DataFrame:
     return (
         groups.groupBy("n")
         .agg(
-            *named(groups="count(*)", level="avg(mean)", scatter="var_pop(mean)"),
-            *named(low="min(mean)", high="max(mean)"),
+            *named(
+                groups="count(*)",
+                level="avg(mean)",
+                scatter="var_pop(mean)",
+                low="min(mean)",
+                high="max(mean)",
+            )
         )
         .agg(
             *named(
