@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
 
-import re
+import logging
 import tempfile
 import uuid
 from typing import Any
@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from moodatlas.functions.sql import named
+from moodatlas.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="moodatlas-")
     if in_use is None:
@@ -33,6 +34,15 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """The ``given`` path or else a :func:`run_folder`, which is logged so that it can be found."""
+    if given:
+        return given
+    folder = run_folder(spark, purpose)
+    logging.getLogger(__name__).warning("No output path was given; writing to %s", folder)
+    return folder
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` once and return the stored copy."""
     shared_folder(table.sparkSession)

@@ -33,6 +33,12 @@ def array_of(numbers: Iterable[float], kind: str = "double") -> str:
     return f"from_json('[{', '.join(map(str, numbers))}]', 'array<{kind}>')"
 
 
+def last_at_most(ascending: str, value: str, length: int) -> str:
+    """The last index of an array of ``length`` whose entry is at most ``value``, else 0; by bisection."""
+    steps = array_of((1 << bit for bit in reversed(range(length.bit_length()))), "int")
+    return f"aggregate({steps}, 0, (i, step) -> if(get({ascending}, i + step) <= {value}, i + step, i))"
+
+
 def named(**formulas: str) -> list[Column]:
     """One aliased column per formula, for ``select`` and ``agg``."""
     return [F.expr(f"{formula} AS {quoted(name)}") for name, formula in formulas.items()]

@@ -1,6 +1,6 @@
 """Taking data in and handing it on: decoding raw lines, accounting for them, storing scores.
 
-Where no output path is given, a new one in the cluster's shared folder is used.
+Where no output path is given, a new one in the cluster's shared folder is used and logged.
 """
 
 from collections.abc import Sequence
@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodatlas.checkpoints import run_folder
+from moodatlas.checkpoints import output_folder
 from moodatlas.functions.sql import named
 from moodatlas.operators.nearest_place import Gazetteer
 from moodatlas.operators.post_scoring import HOME_COUNTRY
 from moodatlas.plans.inputs import EXAMPLE_STATES
 from moodatlas.session import spread
+from moodatlas.sources.folders import writer
 from moodatlas.sources.posts import REJECTIONS, decode_posts
 from moodatlas.sources.scores import decode_scores, read_score_csv, rejected_scores, write_score_csv
 from moodatlas.sources.state_store import fetch_states, store_by_state
@@ -27,7 +28,7 @@ def parse_post_lines(spark: SparkSession, data_dir: str, output: str | None = No
 
     The feed is parsed once and stored under ``output``, in ``kind=accepted`` and ``kind=quarantined``.
     """
-    output = output or run_folder(spark, "decoded-posts")
+    output = output_folder(spark, output, "decoded-posts")
     decoded = decode_posts(spread(load(spark, data_dir, "post_lines")))
     sorted_out = decoded.withColumns(
         {
@@ -35,15 +36,15 @@ def parse_post_lines(spark: SparkSession, data_dir: str, output: str | None = No
             "kind": F.expr("if(status = 'ok', 'accepted', 'quarantined')"),
         }
     )
-    sorted_out.write.partitionBy("kind").parquet(output)
+    writer(sorted_out, output, overwrite=True).partitionBy("kind").parquet(output)
     return spark.read.schema(sorted_out.schema).parquet(output).drop("line", "kind")
 
 
 def parse_score_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Decode unquoted state,score lines, keeping names with a comma; set faulty lines aside."""
     lines = load(spark, data_dir, "score_lines")
-    quarantine = quarantine or run_folder(spark, "rejected-scores")
-    rejected_scores(lines).write.parquet(quarantine)
+    quarantine = output_folder(spark, quarantine, "rejected-scores")
+    writer(rejected_scores(lines), quarantine, overwrite=True).parquet(quarantine)
     return decode_scores(lines).drop("line")
 
 
@@ -70,7 +71,7 @@ def scores_csv_export(
     spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Export the scores as a headerless CSV folder and return the folder read back."""
-    output = output or run_folder(spark, "scores-csv")
+    output = output_folder(spark, output, "scores-csv")
     scores = load(spark, data_dir, "scores").withColumn("state", F.expr("nullif(state, '')"))
     write_score_csv(scores, output, overwrite)
     return read_score_csv(spark, output)
@@ -83,6 +84,6 @@ def state_score_store(
     store: str | None = None,
 ) -> DataFrame:
     """Store the scores state by state, then fetch the named states without reading the rest."""
-    store = store or run_folder(spark, "scores-by-state")
+    store = output_folder(spark, store, "scores-by-state")
     store_by_state(load(spark, data_dir, "scores"), store)
     return fetch_states(spark, store, states)

@@ -1,5 +1,6 @@
 """The Spark session and the session settings that the library reads."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -45,8 +46,17 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def busy_width(spark: SparkSession) -> int:
-    """Partitions for few but costly rows, which adaptive execution would pack into a single task."""
-    return min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    """Partitions for few but costly rows, which adaptive execution would pack into a single task.
+
+    Only a local session knows its cores for good; a cluster may still be scaling up.
+    """
+    width = shuffle_width(spark)
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,7 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_type(str(path)).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,6 +27,11 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self._files.isFile(self._path_type(self.path or "/"))
 
+    def holder(self) -> "Folder":
+        """The folder itself or, if the path names a file or a pattern of files, the one around them."""
+        path = self._path_type(self.path or "/")
+        return self if self._files.isDirectory(path) else Folder(self._spark, path.getParent().toString() or ".")
+
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two are the same or one lies within the other."""
         a, b = (f._files.makeQualified(f._path_type(f.path or "/")).toString() + "/" for f in (self, other))
@@ -86,18 +91,22 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
     a mixture of two runs.
     """
     spark = next(iter(tables.values())).sparkSession
-    folder = Folder(spark, output)
-    folder.write_note(_MANIFEST, {"finished": False})
+    mark_unfinished(spark, output)
 
     def write(name: str) -> None:
         writer(tables[name], f"{output}/{name}", overwrite=True).parquet(f"{output}/{name}")
 
     side_by_side(spark, [partial(write, name) for name in tables])
     schemas = {name: table.schema.toDDL() for name, table in tables.items()}
-    folder.write_note(_MANIFEST, {"finished": True, "tables": schemas})
+    Folder(spark, output).write_note(_MANIFEST, {"finished": True, "tables": schemas})
     return read_tables(spark, output)
 
 
+def mark_unfinished(spark: SparkSession, output: str) -> None:
+    """Tell readers that the tables under ``output`` are about to be replaced."""
+    Folder(spark, output).write_note(_MANIFEST, {"finished": False})
+
+
 def deliver(tables: dict[str, DataFrame], output: str | None) -> dict[str, DataFrame]:
     """A job's tables: stored under ``output`` if it is given, else left to be computed on demand."""
     return write_tables(tables, output) if output else tables
@@ -114,6 +123,14 @@ def read_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     }
 
 
+def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept in ``folder``; it is built and written first unless an earlier run finished it."""
+    try:
+        return read_tables(spark, folder)["table"]
+    except FileNotFoundError:
+        return write_tables({"table": build()}, folder)["table"]
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and times of the files under ``paths``; no content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
