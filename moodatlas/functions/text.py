@@ -1,32 +1,60 @@
 """Tokenisers, and a scorer that needs no lexicon."""
 
+import os
 import re
 from collections.abc import Collection
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LETTER_RUN = r"\p{L}+"
 
+_WIDEST_BRANCHING = 16
+
 
 def words(text: Column) -> Column:
     """The maximal runs of letters in the lower-cased text; none for null."""
     return F.regexp_extract_all(_lowered(text), F.lit(LETTER_RUN), 0)
 
 
-def sentiment_tokens(text: Column, symbols: Collection[str]) -> Column:
+def sentiment_text(text: Column) -> Column:
+    """The text as the sentiment rules read it: lower-cased, with ``n't`` parted from its word."""
+    return F.replace(_lowered(text), F.lit("n't"), F.lit(" n't"))
+
+
+def sentiment_tokens(text: Column, symbol: Column) -> Column:
     """The tokens that the sentiment rules look at, from left to right.
 
-    A token is ``n't``, else the longest of ``symbols`` (lexicon entries with a non-letter, such as
-    emoticons), else a run of letters, else ``!``. Other characters are skipped.
+    A token is ``n't``, else a match of the pattern ``symbol`` (for lexicon entries with a non-letter,
+    such as emoticons; null if there are none), else a run of letters, else ``!``. Other characters
+    are skipped.
+    """
+    pattern = F.concat_ws("|", F.lit("n't"), symbol, F.lit(LETTER_RUN), F.lit("!"))
+    return F.regexp_extract_all(sentiment_text(text), pattern, 0)
+
+
+def longest_of(choices: Collection[str]) -> str:
+    """A pattern for the longest of any number of strings.
+
+    It is shaped as a search tree, so a match takes a few steps per character and not one per choice.
     """
-    choices = ["n't", LETTER_RUN, "!"]
-    if symbols:
-        openers = "".join(sorted({re.escape(symbol[0]) for symbol in symbols}))
-        longest_first = sorted(symbols, key=lambda symbol: (-len(symbol), symbol))
-        choices.insert(1, f"(?=[{openers}])(?:{'|'.join(map(re.escape, longest_first))})")
-    spaced = F.replace(_lowered(text), F.lit("n't"), F.lit(" n't"))
-    return F.regexp_extract_all(spaced, F.lit("|".join(choices)), 0)
+    choices = sorted(set(choices))
+    shared = os.path.commonprefix(choices)
+    if shared or len(choices) == 1:
+        rest = [choice[len(shared) :] for choice in choices]
+        return re.escape(shared) + (longest_of(rest) if len(rest) > 1 else "")
+    if not choices[0]:
+        return f"(?:{longest_of(choices[1:])})?"
+    branches = [list(branch) for _, branch in groupby(choices, itemgetter(0))]
+    openers = [re.escape(branch[0][0]) for branch in branches]
+    if len(branches) <= _WIDEST_BRANCHING:
+        return f"(?=[{''.join(openers)}])(?:{'|'.join(map(longest_of, branches))})"
+    middle = len(branches) // 2
+    cut = choices.index(branches[middle][0])
+    lower = f"(?=[{openers[0]}-{openers[middle - 1]}]){longest_of(choices[:cut])}"
+    return f"(?:{lower}|(?=[{openers[middle]}-{openers[-1]}]){longest_of(choices[cut:])})"
 
 
 def emoticon_balance(text: Column) -> Column:

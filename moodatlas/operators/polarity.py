@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint
 from moodatlas.functions.numeric import clamp
-from moodatlas.functions.sql import evaluated_once, named
-from moodatlas.functions.text import sentiment_tokens, words
+from moodatlas.functions.sql import array_of, evaluated_once, named
+from moodatlas.functions.text import longest_of, sentiment_text, sentiment_tokens, words
 from moodatlas.operators.joins import Lookup
-from moodatlas.session import ROWS_PER_TASK, rows_per_task
+from moodatlas.session import rows_per_task
 
 # The words that negate, and the factors that negation and an exclamation mark apply.
 NEGATIONS = ("no", "not", "never", "n't")
 NEGATION_FACTOR = -0.5
 EXCLAMATION_FACTOR = 1.25
 
-_MOST_SYMBOLS = 10_000
+# The most 64-bit words in the filter that screens substrings before they are looked up.
+_FILTER_WORDS = 1 << 17
 
 
 class Lexicon:
     """A table of ``word, polarity, intensity, is_modifier``, prepared for scoring texts.
 
     A lexicon that fits a task becomes part of the plan, and scoring shuffles nothing. A larger one
-    is joined to the texts' words, which works on batches only.
+    is joined to the texts' words and substrings. Neither kind has a limit on its entries.
     """
 
     def __init__(self, table: DataFrame):
@@ -48,13 +49,12 @@ class Lexicon:
         head = entries.limit(rows_per_task(spark) + 1).toArrow().to_pylist()
         if len(head) <= rows_per_task(spark):
             self._inline, self._lookup = _bucketed_maps(head), None
-            self._symbols = [row["word"] for row in head if row["is_symbol"]]
+            symbols = [row["word"] for row in head if row["is_symbol"]]
+            self._symbol = F.lit(longest_of(symbols) if symbols else None)
         else:
             self._inline = None
             self._lookup = Lookup(entries.groupBy("word").agg(*named(entry="max(entry)")))
-            self._symbols = [row.word for row in entries.where("is_symbol").take(_MOST_SYMBOLS + 1)]
-        if len(self._symbols) > _MOST_SYMBOLS:
-            raise ValueError(f"A lexicon may have at most {_MOST_SYMBOLS} entries with non-letters.")
+            self._symbols = _SymbolTable(entries.where("is_symbol").select("word").distinct())
 
     def score(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """Add ``assessments`` and their mean ``score``, which is 0 if nothing is assessed.
@@ -87,7 +87,11 @@ class Lexicon:
                 ELSE t END,
             t -> struct(t.count AS assessments,
                 (t.closed + t.open * t.factor) / greatest(t.count, 1) AS score))"""
-        tagged = self._tag(rows, sentiment_tokens(F.col(text), self._symbols))
+        if self._lookup is None:
+            tagged = self._tag(rows, sentiment_tokens(F.col(text), self._symbol))
+        else:
+            own = self._symbols.with_pattern(rows, sentiment_text(F.col(text)))
+            tagged = self._tag(own, sentiment_tokens(F.col(text), F.col("_symbol")))
         return tagged.select(*rows.columns, F.expr(f"inline(array({tally}))"))
 
     def plain_score(self, rows: DataFrame, text: str = "text") -> DataFrame:
@@ -122,8 +126,6 @@ class Lexicon:
             entries = "transform(_tokens, token -> _maps[hash(token) & (size(_maps) - 1)][token])"
             return tokenised.withColumn("_maps", self._inline).select("*", *named(_entries=entries))
 
-        if rows.isStreaming:
-            raise ValueError(f"To score a stream with a lexicon this large, raise {ROWS_PER_TASK}.")
         numbered = checkpoint(tokenised.withColumn("_row", F.monotonically_increasing_id()))
         used = numbered.select("_row", *named(word="explode(array_distinct(_tokens))"))
         known = (
@@ -136,6 +138,39 @@ class Lexicon:
         )
 
 
+class _SymbolTable:
+    """The entries with a non-letter of a lexicon that is too large to become one pattern."""
+
+    def __init__(self, symbols: DataFrame):
+        self._lookup = Lookup(symbols.select("word", *named(piece="binary(word)")))
+        size = min(1 << self._lookup.rows.bit_length(), _FILTER_WORDS)
+        slot, bit = f"shiftright(hash(piece), 6) & {size - 1}", "hash(piece) & 63"
+        slots = self._lookup.table.groupBy(*named(slot=slot)).agg(
+            *named(bits=f"bit_or(shiftleft(1L, {bit}))", lengths="collect_set(length(piece))")
+        )
+        bits, lengths = [0] * size, set()
+        for row in slots.collect():
+            bits[row.slot] = row.bits
+            lengths.update(row.lengths)
+        # Bytes, unlike characters, can be sliced without walking the text from its start.
+        self._candidates = f"""array_distinct(flatten(transform({array_of(lengths, "int")}, n -> filter(
+            transform(sequence(1, greatest(length(_bytes) - n + 1, 1)), i -> substring(_bytes, i, n)),
+            piece -> bit_get({array_of(bits, "bigint")}[{slot}], {bit}) = 1))))"""
+
+    def with_pattern(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add ``_symbol``: a pattern for the longest of the symbols that occur in the row's own text."""
+        numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        pieces = numbered.select("_row", text.cast("binary").alias("_bytes")).select(
+            "_row", *named(piece=f"explode({self._candidates})")
+        )
+        escaped = r"regexp_replace(word, r'\p{Punct}', r'\\$0')"
+        longest_first = f"sort_array(collect_list(struct(length(piece), {escaped} AS pattern)), false)"
+        patterns = self._lookup.join(pieces, "piece").groupBy("_row").agg(
+            *named(_symbol=f"array_join({longest_first}.pattern, '|')")
+        )
+        return numbered.join(patterns, "_row", "left")
+
+
 def score_with(rows: DataFrame, scorer: Callable[[Column], Column], text: str = "text") -> DataFrame:
     """Add a ``score`` from the caller's scorer: any column function or UDF from text to number."""
     return rows.withColumn("score", scorer(F.col(text)).cast("double"))

@@ -3,15 +3,17 @@
 import random
 
 import pandas as pd
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from moodatlas.functions.text import emoticon_balance
 from moodatlas.operators.polarity import Lexicon, score_with
+from moodatlas.session import ROWS_PER_TASK
 from moodatlas.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.samples import table_of
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 WORDS = {
     "good": (0.5, 1.0, False),
@@ -82,6 +84,20 @@ def test_plain_scores_and_occurrences_equal_brute_force(spark, any_size):
     assert_rows(prepared.occurrences(table), uses)
 
 
+@pytest.mark.parametrize("rows_per_task", ["100000", "1000"])
+def test_twenty_thousand_symbols_score_as_brute_force_does(spark, rows_per_task):
+    chance = random.Random(5)
+    symbols = {chr(code) for code in range(0x1F300, 0x1F650)}
+    while len(symbols) < 20_000:
+        symbol = "".join(chance.choices(r"abé -.\[|^$*😀", k=chance.randint(2, 7)))
+        symbols |= set() if symbol.isalpha() else {symbol}
+    words = {symbol: (chance.uniform(-1, 1), 1.0, False) for symbol in sorted(symbols)} | WORDS
+    texts = ["".join(chance.choices(list(words), k=4)) + " not good" for _ in range(60)] + [None, ""]
+    expected = [(text, *brute_force.polarity(text, words)) for text in texts]
+    with settings(spark, {ROWS_PER_TASK: rows_per_task}):
+        assert_rows(lexicon(spark, words).score(texts_table(spark, texts)), expected)
+
+
 def test_an_empty_lexicon_scores_zero(spark):
     assert_rows(lexicon(spark, {}).score(texts_table(spark, ["not good!"])), [("not good!", 0, 0.0)])
 
