@@ -13,7 +13,7 @@ from moodatlas.sources.boundaries import STATE_LEVEL, read_boundaries
 from moodatlas.sources.folders import Folder, deliver, fingerprint, writer
 from moodatlas.sources.lexicon import read_lexicon
 from moodatlas.sources.places import read_places
-from moodatlas.sources.posts import read_post_lines, rejected_posts, usable_posts, with_position
+from moodatlas.sources.posts import read_post_lines, sort_out_posts, usable_posts, with_position
 from moodatlas.sources.scores import read_score_csv, score_folder_note, write_score_csv
 from moodatlas.sources.state_codes import read_state_codes
 from moodatlas.sources.tables import read_table
@@ -28,22 +28,26 @@ def score_posts(
     quarantine: str | None = None,
     country: str = HOME_COUNTRY,
     resume: bool = False,
+    strict: bool = False,
+    tiling: str | None = None,
 ) -> DataFrame:
     """Turn JSON-lines post files into the folder of state,score lines that the analysis reads.
 
     Unusable lines are skipped, and kept under ``quarantine`` if that is given. Earlier or partial
     output is replaced; with ``resume``, a folder finished from the very same files is kept.
-    Returns what the folder holds.
+    With ``strict``, one faulty line fails the run before anything is written. ``tiling`` is a folder
+    in which the prepared gazetteer is kept from run to run. Returns what the output folder holds.
     """
-    paths = [Folder(spark, path) for path in (posts, places, lexicon, output, quarantine) if path]
+    paths = [Folder(spark, path) for path in (posts, places, lexicon, output, quarantine, tiling) if path]
     if any(a.overlaps(b) for a, b in itertools.combinations(paths, 2)):
-        raise ValueError("The inputs, the output and the quarantine must lie apart from each other.")
+        raise ValueError("The inputs and the folders to write must lie apart from each other.")
     origin = f"{country}-{fingerprint(spark, posts, places, lexicon)}"
     if not (resume and (score_folder_note(spark, output) or {}).get("origin") == origin):
         lines = read_post_lines(spark, posts)
+        usable, rejected = sort_out_posts(lines, strict) if strict or quarantine else (usable_posts(lines), None)
         if quarantine:
-            writer(rejected_posts(lines), quarantine, overwrite=True).parquet(quarantine)
-        scores = read_scorer(spark, places, lexicon, country).score(usable_posts(lines))
+            writer(rejected, quarantine, overwrite=True).parquet(quarantine)
+        scores = read_scorer(spark, places, lexicon, country, tiling).score(usable)
         write_score_csv(scores, output, overwrite=True, origin=origin)
     return read_score_csv(spark, output)
 
@@ -82,7 +86,11 @@ def state_outlines(features: DataFrame) -> Outlines:
 
 
 def read_scorer(
-    spark: SparkSession, places: str, lexicon: str, country: str = HOME_COUNTRY
+    spark: SparkSession, places: str, lexicon: str, country: str = HOME_COUNTRY, tiling: str | None = None
 ) -> StateScorer:
-    """Prepare a scorer from the files of a gazetteer and a lexicon."""
-    return StateScorer(read_places(spark, places), read_lexicon(spark, lexicon), country)
+    """Prepare a scorer from the files of a gazetteer and a lexicon.
+
+    Under ``tiling``, the gazetteer's cells are stored once for each state of its files.
+    """
+    store = tiling and f"{tiling}/{fingerprint(spark, places)}"
+    return StateScorer(read_places(spark, places), read_lexicon(spark, lexicon), country, store)

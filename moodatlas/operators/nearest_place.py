@@ -7,7 +7,7 @@ gazetteer alone, so the points are never shuffled as long as it can be broadcast
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
 from moodatlas.functions.sql import double, evaluated_once, named
 from moodatlas.operators.joins import Lookup, join_back
 from moodatlas.session import rows_per_task, shuffle_width
+from moodatlas.sources.folders import stored_once
 
 # Cell sides in degrees, level by level. Powers of two keep a point's cell number exact.
 _SPLIT = 4
@@ -38,14 +39,16 @@ class Gazetteer:
 
     ``places`` needs a unique ``place_id``, ``lat`` and ``lon``; its other columns are handed to the
     matched points. A positive ``tolerance`` gives a coarser tiling, whose matches may be that many
-    degrees farther away than the nearest place.
+    degrees farther away than the nearest place. ``store`` is a folder that keeps the tiling of these
+    very places and this tolerance: it is read if it is finished, and written otherwise.
     """
 
-    def __init__(self, places: DataFrame, tolerance: float = 0.0):
+    def __init__(self, places: DataFrame, tolerance: float = 0.0, store: str | None = None):
         self._places = Lookup(places.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}))
         fine_enough = [side * math.sqrt(2) <= tolerance for side in _SIDES]
         self._sides = _SIDES[: fine_enough.index(True) + 1] if any(fine_enough) else _SIDES
-        self._cells = Lookup(_tile(self._places, self._sides, centres_only=any(fine_enough)))
+        tile = partial(_tile, self._places, self._sides, centres_only=any(fine_enough))
+        self._cells = Lookup(stored_once(places.sparkSession, store, tile) if store else tile())
         self._numbers = None if self._cells.is_small else Lookup(self._cells.table.select("_cell"))
 
     def match(self, points: DataFrame) -> DataFrame:

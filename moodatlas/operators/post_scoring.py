@@ -23,12 +23,14 @@ def in_states(matched: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
 
 
 class StateScorer:
-    """A gazetteer and a lexicon, prepared once and applied to any number of batches or a stream."""
+    """A gazetteer and a lexicon, prepared once and applied to any number of batches."""
 
-    def __init__(self, places: DataFrame, lexicon: DataFrame, country: str = HOME_COUNTRY):
+    def __init__(
+        self, places: DataFrame, lexicon: DataFrame, country: str = HOME_COUNTRY, store: str | None = None
+    ):
         self._country = country
         self.gazetteer, self.lexicon = side_by_side(
-            places.sparkSession, [partial(Gazetteer, places), partial(Lexicon, lexicon)]
+            places.sparkSession, [partial(Gazetteer, places, store=store), partial(Lexicon, lexicon)]
         )
 
     def place(self, posts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from moodatlas.sources.tables import FACTOR_TYPES
 
 _KNOWN_TYPES = {"area_id": "bigint", "code": "string", **FACTOR_TYPES}
-_CSV = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+_CSV = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 
 def clean_name(header: str) -> str:
@@ -19,11 +19,14 @@ def clean_name(header: str) -> str:
 def read_factors(spark: SparkSession, path: str) -> DataFrame:
     """Read factor files with cleaned names and inferred numbers; empty fields are null.
 
-    The files must agree in their headers.
+    The files must agree in their headers. They are split among tasks, unless a quoted value runs
+    over the end of a line.
     """
-    inferred = spark.read.options(**_CSV).csv(path, inferSchema=True).schema
+    open_quotes = spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""")
+    options = {**_CSV, "multiLine": open_quotes.count() > 0}
+    inferred = spark.read.options(**options).csv(path, inferSchema=True).schema
     schema = T.StructType([T.StructField(field.name, _settled_type(field)) for field in inferred])
-    return spark.read.options(**_CSV).csv(path, schema).toDF(*map(clean_name, schema.names))
+    return spark.read.options(**options).csv(path, schema).toDF(*map(clean_name, schema.names))
 
 
 def _settled_type(inferred: T.StructField) -> T.DataType:

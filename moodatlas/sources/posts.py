@@ -1,40 +1,42 @@
 """The post feed: raw JSON lines, and posts that are already decoded."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.sql import evaluated_once, named
 from moodatlas.session import spread
+from moodatlas.sources.tables import read_table
 
 # Why a line is unusable, in the order of the checks.
 REJECTIONS = ("blank", "malformed", "no_text", "no_location", "bad_location")
 # Variants keep each value's JSON type, so that 5 is not taken for "5" nor "5" for 5.
 POST_SCHEMA = "id variant, text variant, coordinates variant"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _ON_THE_GLOBE = "lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90"
 
 
+class FaultyFeedError(ValueError):
+    """A strict run met ``n_faulty`` faulty lines; the first has the given ``fault``."""
+
+    def __init__(self, n_faulty: int, line_id: int | None, line: str, fault: str):
+        self.n_faulty, self.line_id, self.line, self.fault = n_faulty, line_id, line, fault
+        name = "a line" if line_id is None else f"line {line_id}"
+        super().__init__(f"The feed has {n_faulty} faulty lines; {name} is {fault}: {line!r}")
+
+
 def read_post_lines(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines files as one ``line`` per row."""
-    return spread(spark.read.text(path).toDF("line"))
+    """JSON-lines files as one ``line`` per row, or a ``.parquet`` table of lines with their ``line_id``."""
+    is_table = str(path).rstrip("/").endswith(".parquet")
+    return spread(read_table(spark, path, "post_lines") if is_table else spark.read.text(path).toDF("line"))
 
 
 def decode_posts(lines: DataFrame) -> DataFrame:
     """Add each ``line``'s ``status`` and, where that is ``ok``, its ``post_id, text, lat, lon``.
 
     No line fails the job. Only top-level keys count, and the position is GeoJSON's [lon, lat].
+    Of a repeated key the last value counts.
     """
-    # Spark's parser stops at the end of the first value. Following the line with a marker, which
-    # must arrive as the second item, exposes anything that trails the object.
-    envelope = F.expr("""concat('{"items":[', line, ',{"_marker":', octet_length(line), '}]}')""")
-    parsed = F.from_json(
-        envelope,
-        f"items array<struct<{POST_SCHEMA}, _marker string>>, broken string",
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"},
-    )
-    is_object = """_json.broken IS NULL AND size(_json.items) = 2
-        AND get(_json.items, 1)._marker = string(octet_length(line))"""
 
     def typed(value: str, json_type: str, sql_type: str) -> str:
         return f"if(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {sql_type}), NULL)"
@@ -57,8 +59,7 @@ def decode_posts(lines: DataFrame) -> DataFrame:
         "lon": number("_lon"),
     }
     return (
-        lines.withColumn("_json", F.explode(F.array(parsed)))
-        .select("*", *named(_post=f"if({is_object}, get(_json.items, 0), NULL)"))
+        lines.select("*", evaluated_once(_post=f"coalesce({_whole_object(POST_SCHEMA)}, {_piecemeal()})"))
         .select("*", *named(_lon=position.format(0), _lat=position.format(1)))
         .select("*", evaluated_once(**fields))
         .select("*", evaluated_once(status=status))
@@ -75,9 +76,38 @@ def usable_posts(lines: DataFrame) -> DataFrame:
     return decode_posts(lines).where("status = 'ok'").drop("line", "status")
 
 
-def rejected_posts(lines: DataFrame) -> DataFrame:
-    """The other lines, unchanged, with the ``status`` that says what is wrong."""
-    return decode_posts(lines).where("status != 'ok'").select(*lines.columns, "status")
+def with_fault(decoded: DataFrame) -> DataFrame:
+    """Add what a strict run stops at: a ``fault`` of blank, malformed or missing_key, else null.
+
+    A key that holds null is present, and a post whose text is the empty string needs no coordinates.
+    """
+    keys = "json_object_keys(line)"
+    is_empty = "from_json(line, 'text string').text <=> ''"
+    fault = f"""CASE WHEN status IN ('blank', 'malformed') THEN status
+        WHEN status IN ('no_text', 'no_location') AND NOT (array_contains({keys}, 'text')
+            AND (array_contains({keys}, 'coordinates') OR {is_empty})) THEN 'missing_key' END"""
+    return decoded.select("*", evaluated_once(fault=fault))
+
+
+def sort_out_posts(lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """From one parse: :func:`usable_posts`, and the other lines unchanged with their ``status``.
+
+    If ``strict``, a line with a fault raises :class:`FaultyFeedError` instead.
+    """
+    posts = decode_posts(lines)
+    checked = with_fault(posts) if strict else posts.select("*", *named(fault="string(NULL)"))
+    line_id = "line_id" if "line_id" in lines.columns else "bigint(NULL)"
+    decoded, faults = checkpoint_and_measure(
+        checked.selectExpr("* EXCEPT (line)", "if(status = 'ok', NULL, line) AS line"),
+        count="count(fault)",
+        first=f"min(if(fault IS NULL, NULL, struct({line_id}, left(line, 200), fault)))",
+    )
+    if faults["count"]:
+        raise FaultyFeedError(faults["count"], *faults["first"])
+    return (
+        decoded.where("status = 'ok'").drop("line", "status", "fault"),
+        decoded.where("status != 'ok'").select(*lines.columns, "status"),
+    )
 
 
 def with_position(posts: DataFrame) -> DataFrame:
@@ -94,3 +124,35 @@ def with_text(posts: DataFrame) -> DataFrame:
 def geotagged(posts: DataFrame) -> DataFrame:
     """The decoded posts that can be both placed and scored."""
     return with_position(with_text(posts))
+
+
+def _whole_object(fields: str) -> str:
+    """A formula for the given fields of ``line`` if it is exactly one JSON object, else null.
+
+    Spark's parser stops at the end of the first value. Following the line with a marker, which must
+    arrive as the second item, exposes anything that trails the object. The marker is the line's own
+    digest, so no line can supply it.
+    """
+    parsed = f"""from_json(
+        concat('{{"items":[', line, ',{{"_marker":"', md5(line), '"}}]}}'),
+        'items array<struct<{fields}, _marker string>>, broken string',
+        map({_STRICT_JSON}, 'columnNameOfCorruptRecord', 'broken'))"""
+    is_whole = "json.broken IS NULL AND size(json.items) = 2 AND get(json.items, 1)._marker = md5(line)"
+    return f"transform(array({parsed}), json -> if({is_whole}, get(json.items, 0), NULL))[0]"
+
+
+def _piecemeal() -> str:
+    """The same for the rare post that repeats a key within a value, which no variant can hold.
+
+    Only plain values matter in a post, so each is parsed on its own.
+    """
+
+    def within_coordinates(kind: str) -> str:
+        return f"from_json(line, 'coordinates struct<coordinates: {kind}>').coordinates.coordinates"
+
+    leading = rf"regexp_extract({within_coordinates('string')}, r'^\[([^,\[{{\x22]+,[^,\[{{\x22]+)[,\]]')"
+    numbers = f"if({within_coordinates('array<string>')} IS NULL, '', {leading})"
+    point = f"""try_parse_json('{{"coordinates":[' || {numbers} || ']}}')"""
+    return f"""transform(array({_whole_object("coordinates string")}), post -> if(post IS NULL, NULL, struct(
+        from_json(line, 'id variant').id AS id, from_json(line, 'text variant').text AS text,
+        if(post.coordinates IS NULL, NULL, {point}) AS coordinates, post._marker AS _marker)))[0]"""

@@ -5,13 +5,15 @@ such as ``Washington, D.C.`` keeps its score. Folders that this module writes ar
 quoted where needed, and carry a note that says so. :func:`read_scores` reads both.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from moodatlas.functions.numeric import finite
 from moodatlas.functions.sql import evaluated_once, named
 from moodatlas.sources.folders import Folder, writer
 
 _NOTE = "_scores.json"
+_SCHEMA = "state string, score double"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 _EXACT_CSV = {
     "escape": '"',
@@ -53,13 +55,23 @@ def read_score_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Score files of either dialect as trimmed upper-case ``state`` and finite ``score``, or null."""
-    if score_folder_note(spark, path) is None:
-        if Folder(spark, path).count("_temporary"):
-            raise FileNotFoundError(f"{path} is only half written; run the job that writes it again.")
-        return decode_scores(read_score_lines(spark, path)).select("state", "score")
-    return read_score_csv(spark, path).select(*named(state="nullif(upper(trim(state)), '')"), "score")
+def decode_quoted_scores(lines: DataFrame) -> DataFrame:
+    """Each ``line`` of standard CSV as trimmed upper-case ``state`` and finite ``score``, or null."""
+    return _normalised(lines.select(F.inline(F.array(F.from_csv("line", _SCHEMA, _EXACT_CSV)))))
+
+
+def read_scores(spark: SparkSession, path: str, quoted: bool | None = None) -> DataFrame:
+    """Score files as trimmed upper-case ``state`` and finite ``score``, or null.
+
+    ``path`` is a folder, a file or a pattern. ``quoted`` names the dialect; by default files are
+    taken as quoted if a note beside them says so.
+    """
+    is_noted = score_folder_note(spark, path) is not None
+    if not is_noted and Folder(spark, path).holder().count("_temporary"):
+        raise FileNotFoundError(f"{path} is only half written; run the job that writes it again.")
+    if is_noted if quoted is None else quoted:
+        return _normalised(read_score_csv(spark, path))
+    return decode_scores(read_score_lines(spark, path)).select("state", "score")
 
 
 def write_score_csv(scores: DataFrame, path: str, overwrite: bool = False, origin: str = "") -> None:
@@ -68,18 +80,29 @@ def write_score_csv(scores: DataFrame, path: str, overwrite: bool = False, origi
     The folder's note is written last, so it also marks the folder as finished. ``origin`` is kept
     in it, for callers who want to know what the folder was made from.
     """
-    fields = scores.select("state", *named(score=finite("score")))
+    seen = Observation()
+    fields = scores.select("state", *named(score=finite("score"))).observe(
+        seen, *named(breaks=r"count_if(contains(state, '\n') OR contains(state, '\r'))")
+    )
     writer(fields, path, overwrite).options(**_EXACT_CSV).csv(path)
-    Folder(scores.sparkSession, path).write_note(_NOTE, {"format": "csv", "origin": origin})
+    note = {"format": "csv", "origin": origin, "line_breaks": seen.get["breaks"] > 0}
+    Folder(scores.sparkSession, path).write_note(_NOTE, note)
 
 
 def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read back exactly what :func:`write_score_csv` wrote."""
+    """Read back exactly what :func:`write_score_csv` wrote.
+
+    Files are split among tasks, unless their note says that a state holds a line break.
+    """
+    whole_files = (score_folder_note(spark, path) or {}).get("line_breaks", False)
     # With Spark's default marker for null, the empty string, a quoted "" would also be read as null.
-    reader = spark.read.options(**_EXACT_CSV, multiLine="true", nullValue="\0")
-    return reader.csv(path, "state string, score double")
+    return spark.read.options(**_EXACT_CSV, multiLine=whole_files, nullValue="\0").csv(path, _SCHEMA)
 
 
 def score_folder_note(spark: SparkSession, path: str) -> dict | None:
-    """The note of a folder that :func:`write_score_csv` finished, else None."""
-    return Folder(spark, path).read_note(_NOTE)
+    """The note that :func:`write_score_csv` left beside the files at ``path``, else None."""
+    return Folder(spark, path).holder().read_note(_NOTE)
+
+
+def _normalised(fields: DataFrame) -> DataFrame:
+    return fields.select(*named(state="nullif(upper(trim(state)), '')", score=finite("score")))

@@ -1,5 +1,7 @@
 """The schemas of the standard tables, and reading them from a folder of ``NAME.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The living conditions that are recorded for states and for smaller areas, with their types.
@@ -50,5 +52,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet files that have the schema of the standard table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read Parquet files as the standard table ``name``, rejecting them if they lack a column."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    require_columns(spark.read.parquet(path), table.columns, path)
+    return table
+
+
+def require_columns(stored: DataFrame, needed: Iterable[str], path: str) -> None:
+    """Raise if a column is absent. Under a declared schema it would silently be all null."""
+    present = {name.lower() for name in stored.columns}
+    if absent := [name for name in needed if name.lower() not in present]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from moodatlas.sources.folders import Folder
 
 _NOTE = "_version.json"
+_COMPACT_SHARE = 0.25
 
 
 class Versions:
@@ -47,7 +48,7 @@ class Versions:
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given versions together."""
         if not numbers:
-            return self._spark.createDataFrame([], self._schema)
+            return self._spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self._schema}>>))")
         paths = [f"{self._folder.path}/{self.note(number)['folder']}" for number in numbers]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
@@ -60,7 +61,8 @@ class KeyedTable:
     """A table with one row per ``key``: the one with the greatest ``recency``.
 
     Each batch of changes is stored on its own, so an update costs the size of the batch and not of
-    the table. Every ``compact_every`` batches they are folded into a snapshot to keep reads short.
+    the table. Every ``compact_every`` batches the changes are weighed, and folded into a new snapshot
+    once they amount to a quarter of the old one. So all rewriting stays in proportion to the changes.
     """
 
     def __init__(
@@ -79,20 +81,32 @@ class KeyedTable:
     def upsert(self, batch: DataFrame, number: int) -> None:
         """Insert or update rows from batch ``number``. Applying a batch again changes nothing."""
         self._changes.write_batch(batch, number)
-        if (number + 1) % self._compact_every == 0 and self._snapshots.note(number) is None:
-            self._snapshots.write(number, self.read())
+        if (number + 1) % self._compact_every == 0:
+            snapshot, later = self._in_force()
+            changes, kept = self._changes.read(later).count(), self._snapshots.read(snapshot).count()
+            if later and changes >= _COMPACT_SHARE * kept:
+                self._snapshots.write(later[-1], self.read())
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot = self._snapshots.finished()[-1:]
-        later = [number for number in self._changes.finished() if number > max(snapshot, default=-1)]
+        """The current rows. Those of the snapshot whose keys have not changed since are just scanned."""
+        snapshot, later = self._in_force()
         if not later:
             return self._snapshots.read(snapshot)
-        rows = self._changes.read(later)
-        return self.newest(rows.unionByName(self._snapshots.read(snapshot)) if snapshot else rows)
+        changes = self._changes.read(later)
+        if not snapshot:
+            return self.newest(changes)
+        stored = self._snapshots.read(snapshot).withColumn("_key", F.struct(*self._key))
+        changed = changes.select(F.struct(*self._key).alias("_key")).distinct()
+        contested, untouched = (stored.join(changed, "_key", how).drop("_key") for how in ("semi", "anti"))
+        return untouched.unionByName(self.newest(changes.unionByName(contested)))
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Each key's most recent row; of equally recent ones the greatest, null being least."""
         others = [name for name in rows.columns if name not in self._key]
         newest = F.max(F.struct(F.expr(self._recency).alias("_recency"), *others)).alias("_newest")
         return rows.groupBy(*self._key).agg(newest).select("*", "_newest.*").select(*rows.columns)
+
+    def _in_force(self) -> tuple[list[int], list[int]]:
+        """The number of the last snapshot, if there is one, and those of the changes since."""
+        snapshot = self._snapshots.finished()[-1:]
+        return snapshot, [number for number in self._changes.finished() if number > max(snapshot, default=-1)]

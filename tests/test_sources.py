@@ -10,7 +10,7 @@ from moodatlas.sources.factors import read_factors
 from moodatlas.sources.folders import read_tables, write_tables
 from moodatlas.sources.lexicon import read_lexicon
 from moodatlas.sources.places import read_places
-from moodatlas.sources.posts import decode_posts, geotagged, rejected_posts
+from moodatlas.sources.posts import decode_posts, geotagged, sort_out_posts
 from moodatlas.sources.scores import (
     decode_scores,
     read_score_csv,
@@ -20,10 +20,10 @@ from moodatlas.sources.scores import (
 )
 from moodatlas.sources.state_codes import read_state_codes
 from moodatlas.sources.state_store import fetch_states, store_by_state
-from moodatlas.sources.tables import SCHEMAS, load
+from moodatlas.sources.tables import SCHEMAS, load, read_table
 from moodatlas.sources.versions import KeyedTable
 from tests.samples import table_of
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, settings
 
 HERE = '"coordinates": {"type": "Point", "coordinates": [-74.5, 40]}'
 SCORES = "state string, score double"
@@ -35,6 +35,9 @@ USABLE_LINES = {
     f'{{"id": 9223372036854775808, "text": "5", {HERE}}}': (None, "5", 40, -74.5),
     f'{{"id": 1.0, "text": "a", "quoted_status": {{"id": 3, "text": "b"}}, {HERE}}}': (None, "a", 40, -74.5),
     f'{{"_marker": [], "text": "a", {HERE}}}': (None, "a", 40, -74.5),
+    '{"id": 2, "text": "a", "coordinates": {"type": 1, "type": 2, "coordinates": [1, 2.5]}}': (2, "a", 2.5, 1),
+    '{"text": "a", "coordinates": {"coordinates": [9, 9], "coordinates": [ 1 , 2, {}]}}': (None, "a", 2, 1),
+    f'{{"id": {{"a": 1, "a": 2}}, "text": "a", {HERE}}}': (None, "a", 40, -74.5),
     '{"text": "a", "coordinates": {"coordinates": [1.8e2, -90, "high"]}}': (None, "a", -90, 180),
     '{"text": "a", "coordinates": {"coordinates": [0.12345678901234567, 1e-7]}}': (
         None, "a", 1e-7, 0.12345678901234567
@@ -57,6 +60,7 @@ REJECTED_LINES = {
         f'{{"text": "hi", {HERE}}},{{"text": "again"}}',
         f'{{"text": "hi", {HERE}}}{{"text": "again"}}',
         f'{{"text": "hi", {HERE},}}',
+        *(f'{{"text": "hi", {HERE}}},{{"_marker":{length}}}]}}' for length in range(70, 110)),
         rf'{{"text": "bad \u00e escape", {HERE}}}',
         f"{{'text': 'hi', {HERE}}}",
         '{"text": "hi", "coordinates": {"coordinates": [NaN, 1]}}',
@@ -66,12 +70,15 @@ REJECTED_LINES = {
         '{"delete": {"status": {"id": 4}}}',
         *(f'{{"text": {text}, {HERE}}}' for text in ('""', "null", "5", "true", '["a"]', '{"a": "b"}')),
         f'{{"Text": "hi", {HERE}}}',
+        f'{{"text": {{"a": 1, "a": 2}}, {HERE}}}',
     ],
     "no_location": ['{"text": "hi"}', '{"text": "hi", "coordinates": null, "geo": {"coordinates": [1, 2]}}'],
     "bad_location": [
+        '{"text": "hi", "coordinates": {"a": 1, "a": 2, "coordinates": "[1, 2]"}}',
         *(f'{{"text": "hi", "coordinates": {value}}}' for value in ("{}", "[1, 2]", '"here"', "0")),
         *(
-            f'{{"text": "hi", "coordinates": {{"coordinates": {point}}}}}'
+            f'{{"text": "hi", "coordinates": {{{repeats}"coordinates": {point}}}}}'
+            for repeats in ("", '"a": 1, "a": 2, ')
             for point in ("null", "[]", "[1]", "[1, null]", '["1", 2]', "[true, 2]", "[[1], 2]", "[40, -120]")
         ),
     ],
@@ -84,7 +91,7 @@ def test_post_lines_are_decoded_or_rejected_with_a_reason(spark):
     expected += [(*row, None, None, None, None) for row in rejected]
     lines = table_of(spark, [row[:1] for row in expected], "line string")
     assert_rows(decode_posts(lines), expected, rel=0, tolerance=0)
-    assert_rows(rejected_posts(lines), rejected)
+    assert_rows(sort_out_posts(lines)[1], rejected)
 
 
 def test_quarantined_lines_are_stored_unchanged(spark, data_dir, tmp_path):
@@ -235,3 +242,40 @@ def test_a_keyed_table_keeps_the_newest_rows_through_replays_and_compaction(spar
         table.upsert(table_of(spark, batches[number], schema), number)
     assert_rows(table.read(), [(1, 6, None), (2, 5, "first"), (3, 1, "new")])
     assert not any("changes/0" in path for path in table.read().inputFiles())
+
+
+def test_few_changes_neither_rewrite_nor_shuffle_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, age int", ["id"], recency="age", compact_every=1)
+    for number, size in enumerate([100, 3]):
+        table.upsert(spark.range(size).selectExpr("id", f"{number} AS age"), number)
+    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["0"]
+    assert_rows(table.read(), [(n, int(n < 3)) for n in range(100)])
+    assert "SortMergeJoin" not in physical_plan(table.read())
+
+
+def test_score_files_split_and_read_alike_by_folder_and_by_pattern(spark, tmp_path):
+    scores = spark.range(0, 3000, 1, 1).selectExpr("'Centre, F.D.' AS state", "id / 3000 AS score")
+    write_score_csv(scores, f"{tmp_path}/out")
+    expected = [("CENTRE, F.D.", n / 3000) for n in range(3000)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        for path in (f"{tmp_path}/out", f"{tmp_path}/out/part-*", str(next(tmp_path.glob("out/part-*")))):
+            assert read_scores(spark, path).rdd.getNumPartitions() > 5
+            assert_rows(read_scores(spark, path), expected)
+    (tmp_path / "bare.csv").write_text('"a, b",0.5\n')
+    assert_rows(read_scores(spark, f"{tmp_path}/bare.csv", quoted=True), [("A, B", 0.5)])
+
+
+def test_factor_files_split_unless_a_value_spans_lines(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("code,x\n" + '"a,b",1.5\n' * 3000)
+    (tmp_path / "broken.csv").write_text('code,x\n"a\nb",1.5\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        plain = read_factors(spark, f"{tmp_path}/plain.csv")
+        assert plain.rdd.getNumPartitions() > 5
+        assert_rows(plain, [("a,b", 1.5)] * 3000)
+    assert_rows(read_factors(spark, f"{tmp_path}/broken.csv"), [("a\nb", 1.5)])
+
+
+def test_a_table_that_lacks_a_column_is_rejected(spark, tmp_path):
+    spark.range(1).toDF("score_id").write.parquet(f"{tmp_path}/scores")
+    with pytest.raises(ValueError, match="lacks the columns state, score"):
+        read_table(spark, f"{tmp_path}/scores", "scores")
