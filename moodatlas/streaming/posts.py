@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from moodatlas.functions.sql import named
 from moodatlas.functions.times import utc_hour
 from moodatlas.jobs.scoring import read_scorer
+from moodatlas.session import spread
 from moodatlas.sources.posts import geotagged, usable_posts
-from moodatlas.sources.versions import KeyedTable
+from moodatlas.sources.versions import KeyedTable, Versions
 from moodatlas.streaming.files import arriving, run
 
+_SCORED_SCHEMA = "post_id bigint, state string, score double"
 _HOURLY_SCHEMA = "state string, hour_start timestamp, n bigint, avg_sent double"
 _CURRENT_SCHEMA = "post_id bigint, received_at timestamp, state string, score double"
 
@@ -25,10 +27,20 @@ def score_feed(
 ) -> DataFrame:
     """Score raw post lines as they arrive, appending each exactly once to ``output/scores``."""
     lines = arriving(spark, source, "post_lines", files_per_batch, as_text)
-    scored = read_scorer(spark, places, lexicon).score(usable_posts(lines))
-    scored = scored.select(*lines.drop("line").columns, "post_id", "state", "score")
-    run(spark, scored.writeStream.format("parquet").option("path", f"{output}/scores"), output, follow)
-    return spark.read.schema(scored.schema).parquet(f"{output}/scores")
+    scorer = read_scorer(spark, places, lexicon)
+    scores = scored_feed(spark, output, as_text)
+
+    def append(batch: DataFrame, number: int) -> None:
+        scored = scorer.score(usable_posts(spread(batch)))
+        scores.write_batch(scored.select(*batch.drop("line").columns, "post_id", "state", "score"), number)
+
+    run(spark, lines.writeStream.foreachBatch(append), output, follow)
+    return scores.read(scores.finished())
+
+
+def scored_feed(spark: SparkSession, output: str, as_text: bool = False) -> Versions:
+    """What :func:`score_feed` has appended, one version per batch."""
+    return Versions(spark, f"{output}/scores", ("" if as_text else "line_id bigint, ") + _SCORED_SCHEMA)
 
 
 def hourly_sentiment(
@@ -39,22 +51,27 @@ def hourly_sentiment(
     output: str,
     files_per_batch: int | None = None,
     follow: bool = False,
-    partitions: int = 4,
 ) -> DataFrame:
     """Follow each state's mean score per UTC hour of writing, however late a post arrives.
 
-    There is no watermark, because it would drop late posts. The stream's state is one small row
-    per state and hour, and each batch stores only the hours that it changed.
+    There is no watermark, because it would drop late posts. Each batch is scored at the session's
+    full width and merged into the stored hours, and stores only those that it changed.
     """
-    posts = geotagged(arriving(spark, source, "posts", files_per_batch))
-    hours = (
-        read_scorer(spark, places, lexicon)
-        .score(posts)
-        .groupBy("state", *named(hour_start=utc_hour("created_at")))
-        .agg(*named(n="count(*)", avg_sent="avg(score)"))
-    )
-    table = KeyedTable(spark, output, _HOURLY_SCHEMA, ["state", "hour_start"], recency="n")
-    run(spark, hours.writeStream.outputMode("update").foreachBatch(table.upsert), output, follow, partitions)
+    scorer, hour = read_scorer(spark, places, lexicon), ["state", "hour_start"]
+    table = KeyedTable(spark, output, _HOURLY_SCHEMA, hour, recency="n")
+
+    def revise(batch: DataFrame, number: int) -> None:
+        arrived = (
+            scorer.score(geotagged(spread(batch)))
+            .groupBy("state", *named(hour_start=utc_hour("created_at")))
+            .agg(*named(n="count(*)", avg_sent="avg(score)", changed="true"))
+        )
+        merged = arrived.unionByName(table.read(), allowMissingColumns=True).groupBy(*hour).agg(
+            *named(n="sum(n)", avg_sent="sum(n * avg_sent) / sum(n)", changed="bool_or(changed)")
+        )
+        table.upsert(merged.where("changed").drop("changed"), number)
+
+    run(spark, arriving(spark, source, "posts", files_per_batch).writeStream.foreachBatch(revise), output, follow)
     return table.read()
 
 

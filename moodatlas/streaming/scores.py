@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodatlas.functions.sql import named
 from moodatlas.operators.moments import moments
 from moodatlas.operators.regions import with_happy_rank
-from moodatlas.sources.scores import decode_scores
+from moodatlas.sources.scores import decode_quoted_scores, decode_scores, score_folder_note
 from moodatlas.sources.versions import Versions
 from moodatlas.streaming.files import arriving, run
 
@@ -20,9 +20,16 @@ def live_ranking(
     files_per_batch: int | None = None,
     follow: bool = False,
     partitions: int = 2,
+    quoted: bool | None = None,
 ) -> DataFrame:
-    """Publish the ranking of the happiest states after every batch of score lines."""
-    scores = decode_scores(arriving(spark, source, "score_lines", files_per_batch, as_text))
+    """Publish the ranking of the happiest states after every batch of score lines.
+
+    ``quoted`` names the lines' dialect; by default a note beside the files decides.
+    """
+    if quoted is None:
+        quoted = score_folder_note(spark, source) is not None
+    decode = decode_quoted_scores if quoted else decode_scores
+    scores = decode(arriving(spark, source, "score_lines", files_per_batch, as_text))
     states = moments(scores, "score", ["state"]).select("state", "n", *named(avg_sent="mean"), "sd")
     rankings = published_rankings(spark, output)
 

@@ -5,6 +5,8 @@ import math
 
 import pytest
 
+from moodatlas.session import ROWS_PER_TASK
+from moodatlas.sources.scores import write_score_csv
 from moodatlas.streaming.chains import monitor_chains
 from moodatlas.streaming.posts import current_posts, hourly_sentiment, score_feed
 from moodatlas.streaming.scores import live_ranking, published_rankings
@@ -23,6 +25,12 @@ def paths(spark, tmp_path):
         yield {"source": str(tmp_path / "in"), "output": str(tmp_path / "out"), "files_per_batch": 1}
 
 
+@pytest.fixture(params=["100000", "6"], ids=["lexicon in the plan", "lexicon joined"])
+def any_lexicon(spark, request):
+    with settings(spark, {ROWS_PER_TASK: request.param}):
+        yield
+
+
 def crash_before_last_commit(tmp_path):
     """Leave the last batch's output written but unacknowledged, so that a restart replays it."""
     commits = tmp_path / "out" / "_progress" / "commits"
@@ -39,7 +47,7 @@ def delivery(post_id, created, received, text, point):
     return post_id, 1, created, received, "en", text, point and {"type": "Point", "coordinates": point}
 
 
-def test_each_line_is_scored_exactly_once(spark, paths, scorer, tmp_path):
+def test_each_line_is_scored_exactly_once(spark, paths, scorer, tmp_path, any_lexicon):
     line = post_line(7, "good", NORTH)
     write_table(
         spark, paths["source"], "post_lines", [(1, line), (2, "{cut"), (3, post_line(8, "bad", ABROAD))]
@@ -63,7 +71,12 @@ def test_a_ranking_is_published_after_each_batch(spark, paths, tmp_path):
     assert_rows(published_rankings(spark, paths["output"]).read([0]), first)
 
 
-def test_a_very_late_post_revises_its_hour(spark, paths, scorer, tmp_path):
+def test_the_ranking_reads_the_quoted_files_of_the_scoring_job(spark, paths):
+    write_score_csv(spark.sql("SELECT 'Centre, F.D.' AS state, 0.5D AS score"), paths["source"])
+    assert_rows(live_ranking(spark, **paths, as_text=True), [("CENTRE, F.D.", 1, 0.5, None, 1)])
+
+
+def test_a_very_late_post_revises_its_hour(spark, paths, scorer, tmp_path, any_lexicon):
     prompt = [
         delivery(1, at(4, 9, 59), at(4, 10), "good", NORTH), delivery(2, at(20, 10), at(20, 10), "bad", NORTH)
     ]
