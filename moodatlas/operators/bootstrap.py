@@ -18,6 +18,8 @@ from moodatlas.session import busy_width, rows_per_task, shuffle_width
 
 # Values that occur this often are drawn as one binomial count rather than one by one.
 _FREQUENT = 16
+# The blocks decide which random numbers a value gets, so no setting may change their size.
+_VALUES_PER_BLOCK = 25_000
 
 
 def bootstrap_means(values: Distribution, replicates: int, seed: int = 0) -> DataFrame:
@@ -68,7 +70,7 @@ def _blocks(values: Distribution) -> DataFrame:
             high="max(value)",
         )
     )
-    block_count = f"ceil(4 * distinct_values / {rows_per_task(spark)})"
+    block_count = f"ceil(distinct_values / {_VALUES_PER_BLOCK})"
     dealt = join_back(counts, groups, by, size="distinct_values").select(
         "*", *named(block=f"pmod(xxhash64(value), {block_count})")
     )

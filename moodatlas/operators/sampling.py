@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from moodatlas.functions.numeric import uniform
 from moodatlas.functions.sql import double, listed, named, over, quoted
 from moodatlas.operators.joins import join_back
+from moodatlas.session import busy_width
 
 _COPIES_PER_ROW = 4_096
 
@@ -53,16 +54,17 @@ def numbered_copies(counts: DataFrame, weight: str) -> DataFrame:
     """Turn counted rows back into single ones, numbered by ``copy``.
 
     This gives equal rows an identity that does not depend on their order. Large counts are first
-    cut into runs and spread over the cluster.
+    dealt over the cluster in a bounded number of shares, and each share lists its own runs.
     """
-    count = quoted(weight)
+    count, width = quoted(weight), busy_width(counts.sparkSession)
+    share = f"greatest({_COPIES_PER_ROW}, ceil({count} / {4 * width}))"
     return (
-        counts.select("*", *named(_run=f"explode(sequence(1L, {count}, {_COPIES_PER_ROW}))"))
-        .repartition(*counts.columns, "_run")
-        .select(
-            "*", *named(copy=f"explode(sequence(_run, least({count}, _run + {_COPIES_PER_ROW - 1})))")
-        )
-        .drop("_run", weight)
+        counts.select("*", *named(_first=f"explode(sequence(1L, {count}, {share}))"))
+        .repartition(width, *counts.columns, "_first")
+        .select("*", *named(_last=f"least({count}, _first + {share} - 1)"))
+        .select("*", *named(_run=f"explode(sequence(_first, _last, {_COPIES_PER_ROW}))"))
+        .select("*", *named(copy=f"explode(sequence(_run, least(_last, _run + {_COPIES_PER_ROW - 1})))"))
+        .drop("_first", "_last", "_run", weight)
     )
 
 

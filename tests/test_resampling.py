@@ -4,13 +4,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodatlas.operators.bootstrap import bootstrap_means
 from moodatlas.operators.ordering import distribution
 from moodatlas.operators.sampling import numbered_copies, sample_per_group, sample_rows
 from moodatlas.plans import comparisons
+from moodatlas.session import ROWS_PER_TASK
 from tests.samples import as_table, scores_by_state, table_of
-from tests.support import assert_rows, keyed, read_frame
+from tests.support import assert_rows, keyed, read_frame, rows_of, settings
 
 
 def assert_plausible(count, expected):
@@ -40,6 +42,19 @@ def test_counted_rows_become_distinct_copies(spark):
     assert_rows(copies, [("a", 1), *(("b", copy) for copy in range(1, 10_001))])
 
 
+def test_many_tasks_list_the_copies_of_one_row(spark):
+    copies = numbered_copies(table_of(spark, [(0.0, 1_000_000)], "score double, lines long"), "lines")
+    assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 700_000
+
+
+def test_no_setting_changes_a_resample(spark):
+    table, results = as_table(spark, {"a": np.random.default_rng(0).normal(size=3000)}), []
+    for limit in ("100000", "50"):
+        with settings(spark, {ROWS_PER_TASK: limit}):
+            results.append(rows_of(bootstrap_means(distribution(table, "score", ["state"]), 20)))
+    assert_rows(*results)
+
+
 def test_the_samples_of_the_tables_are_fair(spark, data_dir):
     scores, states = read_frame(data_dir, "scores"), scores_by_state(data_dir)
     sample = comparisons.sample_scores(spark, data_dir, size=1_500).toPandas()
