@@ -37,8 +37,8 @@ NU_PRIOR_MEAN = 30
 
 _BINS_PER_DEVIATION = 200
 # For a given nu the likelihood has one peak, so each of these ranges is searched on its own.
-_NU_RANGES = (1, 1.7, 5, 2000)
-# Cells along mu, sigma and nu at the start of a search, and the most that a grid may grow to.
+_NU_RANGES = (1, 1.7, 5)
+# Cells along mu, sigma and nu at the start of a search, and the most that one grid holds unsplit.
 _FIRST_SHAPE = (24, 32, 16)
 _MOST_CELLS = 4_000_000
 # Cells this far below the highest log posterior carry no mass worth keeping.
@@ -68,7 +68,13 @@ def robust_posterior(
 
 
 def robust_draws(
-    rows: DataFrame, value: str, by: Sequence[str], chains: int = 3, draws: int = 10_000, seed: int = 0
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str],
+    chains: int = 3,
+    draws: int = 10_000,
+    seed: int = 0,
+    weight: str | None = None,
 ) -> DataFrame:
     """Independent draws of ``mu``, ``sigma`` and ``nu``, ``ceil(draws / chains)`` per group and chain."""
 
@@ -76,7 +82,7 @@ def robust_draws(
         random = np.random.default_rng(abs(stream))
         return _sample(_resolve(bins["centre"], bins["size"]), count, random).tolist()
 
-    _, groups = _binned_groups(rows, value, by)
+    _, groups = _binned_groups(rows, value, by, weight)
     stream = f"xxhash64({int(seed)}L, {listed([*by, 'chain', 'first_iter'])})"
     fit = _per_group(sample, stream, "last_iter - first_iter + 1", returns="array<array<double>>")
     return (
@@ -196,12 +202,15 @@ def _resolve(z: np.ndarray, size: np.ndarray) -> list[_Grid]:
     """Disjoint grids that hold the posterior's mass and are fine enough to sum it.
 
     Each grid zooms in on its mass. Where that no longer helps, as on a slanted ridge, its rough
-    axes get more cells. Grids that fall hopelessly behind the best one are dropped.
+    axes get more cells, and a grid that is too large for that is halved. No rough grid is accepted.
+    Grids that fall hopelessly behind the best one are dropped.
     """
     # Only the heavy tails of the very smallest groups reach beyond three deviations of mu.
     sigma_bound, mu_bound = math.log(SIGMA_PRIOR_RANGE), 3 + 600 / size.sum() ** 2
     whole = [[-mu_bound, mu_bound], [-sigma_bound, sigma_bound]]
-    pending = [(np.array([*whole, nu]), _FIRST_SHAPE) for nu in itertools.pairwise(np.log(_NU_RANGES))]
+    # The lightest tails gain n / (2 nu) in log likelihood, which the prior outweighs from 4 sqrt(n) on.
+    log_nu = np.log([*_NU_RANGES, 2000 + 8 * math.sqrt(size.sum())])
+    pending = [(np.array([*whole, nu]), _FIRST_SHAPE) for nu in itertools.pairwise(log_nu)]
     resolved, highest = [], -np.inf
     while pending:
         box, shape = pending.pop(0)
@@ -212,10 +221,14 @@ def _resolve(z: np.ndarray, size: np.ndarray) -> list[_Grid]:
         occupied, rough = grid.occupied_box(), grid.roughness() > 1
         if (np.diff(occupied) < 0.7 * np.diff(box)).any():
             pending.append((occupied, shape))
-        elif rough.any() and 8 * grid.log_mass.size <= _MOST_CELLS:
+        elif not rough.any():
+            resolved.append(_evaluate(z, size, occupied, np.multiply(shape, (3, 1, 1))))
+        elif 8 * grid.log_mass.size <= _MOST_CELLS:
             pending.append((occupied, np.where(rough, 2, 1) * shape))
         else:
-            resolved.append(_evaluate(z, size, occupied, np.multiply(shape, (3, 1, 1))))
+            axis, lower, upper = grid.roughness().argmax(), occupied.copy(), occupied.copy()
+            lower[axis, 1] = upper[axis, 0] = occupied[axis].mean()
+            pending += [(lower, shape), (upper, shape)]
     return resolved
 
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from moodatlas.operators import normal_model
+from moodatlas.operators import normal_model, robust_model
 from moodatlas.operators.robust_model import robust_location, robust_posterior
 from moodatlas.plans import posteriors
 from tests import brute_force
@@ -151,6 +151,17 @@ def test_the_robust_posterior_of_huge_groups(spark):
     assert abs(spiked.mu_mean) < 1e-3 and spiked.sigma_mean < spiked.sd / 50
 
 
+def test_a_rough_grid_is_split_and_never_accepted(monkeypatch):
+    z = np.linspace(-6, 6, 601)
+    size = 1e5 * (1 + z * z / 1.5) ** -2.25
+    expected = robust_model._posterior_summary(z, size, 0.95)
+    monkeypatch.setattr(robust_model, "_FIRST_SHAPE", (8, 8, 8))
+    monkeypatch.setattr(robust_model, "_MOST_CELLS", 1)
+    grids = robust_model._resolve(z, size)
+    assert len(grids) > 3 and all(grid.roughness().max() < 1.1 for grid in grids)
+    assert robust_model._posterior_summary(z, size, 0.95) == pytest.approx(expected, abs=0.1 * expected[3])
+
+
 def test_robust_draws_match_a_sampler(spark, data_dir):
     found, states = posteriors.robust_posterior_draws(spark, data_dir).toPandas(), scores_by_state(data_dir)
     assert len(found) == len(found.drop_duplicates(["state", "chain", "iter"])) == 2 * 3 * 3_334
