@@ -1,16 +1,20 @@
 """The jobs that start from sampler output: can the draws be trusted, and what do they say?"""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.operators.autocorrelation import autocorrelation
-from moodatlas.operators.chains import pack_series, select_parameter, trace
+from moodatlas.operators.chains import select_parameter, trace
 from moodatlas.operators.convergence import scale_reduction_curve
 from moodatlas.operators.draw_summaries import chain_densities, convergence_report, posterior_summary
+from moodatlas.operators.series import Series, pack_series
+from moodatlas.session import side_by_side
+from moodatlas.sources.draws import read_draws
 from moodatlas.sources.folders import deliver
-from moodatlas.sources.tables import read_table
 
 PARAMETER = ("fit_id", "param")
 SERIES = (*PARAMETER, "chain")
@@ -19,36 +23,18 @@ _log = logging.getLogger(__name__)
 
 
 def diagnose_chains(
-    spark: SparkSession,
-    draws: str,
-    param: str | None = None,
-    output: str | None = None,
-    details: bool = True,
+    spark: SparkSession, draws: str, param: str | None = None, output: str | None = None
 ) -> dict[str, DataFrame]:
     """Report on the convergence of every parameter, or of one, in every fit.
 
-    Beside the report, ``details`` adds the tables behind the four usual plots: trace,
-    autocorrelation, scale_reduction and chain_density. Where scale reduction is undefined, the job
-    warns and leaves it null.
+    Beside the report come the tables behind the four usual plots: trace, autocorrelation,
+    scale_reduction and chain_density. The draws may be long rows or a column per parameter.
     """
-    rows = _read_draws(spark, draws, param)
-    chains = pack_series(rows, SERIES)
-    report, found = checkpoint_and_measure(
-        convergence_report(chains, PARAMETER), undefined="count_if(psrf IS NULL)", total="count(*)"
+    chains, parameter = read_chains(spark, draws, param)
+    report, details = side_by_side(
+        spark, [partial(checked_report, chains, parameter), partial(detail_tables, chains, parameter)]
     )
-    if found["undefined"]:
-        _log.warning(
-            "Scale reduction is undefined for %(undefined)d of %(total)d parameters: they have one"
-            " chain, a very short chain or no variation within chains.",
-            found,
-        )
-    tables = {"report": report}
-    if details:
-        tables["trace"] = trace(rows, SERIES)
-        tables["autocorrelation"] = autocorrelation(chains)
-        tables["scale_reduction"] = scale_reduction_curve(chains, PARAMETER)
-        tables["chain_density"] = chain_densities(rows, PARAMETER)
-    return deliver(tables, output)
+    return deliver({"report": report, **details}, output)
 
 
 def summarise_draws(
@@ -61,10 +47,37 @@ def summarise_draws(
     output: str | None = None,
 ) -> DataFrame:
     """Summarise each parameter's draws: centre, interval, and shares around given thresholds."""
-    summary = posterior_summary(_read_draws(spark, draws, param), PARAMETER, mass, comparison, rope)
+    summary = posterior_summary(*read_chains(spark, draws, param), mass, comparison, rope)
     return deliver({"summary": summary}, output)["summary"]
 
 
-def _read_draws(spark: SparkSession, path: str, param: str | None) -> DataFrame:
-    rows = read_table(spark, path, "draws")
-    return rows if param is None else select_parameter(rows, param)
+def read_chains(spark: SparkSession, path: str, param: str | None = None) -> tuple[Series, list[str]]:
+    """Saved draws packed chain by chain, and the columns that name a parameter of a fit."""
+    rows, parameter = read_draws(spark, path)
+    chosen = rows if param is None else select_parameter(rows, param)
+    return pack_series(chosen, [*parameter, "chain"]), parameter
+
+
+def checked_report(chains: Series, parameter: Sequence[str]) -> DataFrame:
+    """The convergence report. Where scale reduction is undefined, this warns and leaves it null."""
+    report, found = checkpoint_and_measure(
+        convergence_report(chains, parameter), undefined="count_if(psrf IS NULL)", total="count(*)"
+    )
+    if found["undefined"]:
+        _log.warning(
+            "Scale reduction is undefined for %(undefined)d of %(total)d parameters: they have one"
+            " chain, a very short chain or no variation within chains.",
+            found,
+        )
+    return report
+
+
+def detail_tables(chains: Series, parameter: Sequence[str]) -> dict[str, DataFrame]:
+    """The tables behind the four usual diagnostic plots."""
+    builders = {
+        "trace": partial(trace, chains),
+        "autocorrelation": partial(autocorrelation, chains),
+        "scale_reduction": partial(scale_reduction_curve, chains, parameter),
+        "chain_density": partial(chain_densities, chains),
+    }
+    return dict(zip(builders, side_by_side(chains.blocks.sparkSession, list(builders.values()))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.functions.sql import named
-from moodatlas.operators.chains import Series
+from moodatlas.operators.series import Series
 
 _STRETCH = 16_384
 # A series whose residuals about a straight line have a smaller deviation holds no information.

@@ -7,16 +7,14 @@ that tell model fits apart. A series is the finite values of one fit, parameter
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodatlas.checkpoints import checkpoint
-from moodatlas.functions.numeric import clamp, finite
-from moodatlas.functions.sql import listed, named, over, quoted
-from moodatlas.operators.moments import moment_columns
-from moodatlas.operators.ordering import number_rows, sequence_blocks, usable
+from moodatlas.functions.numeric import finite
+from moodatlas.functions.sql import named, quoted
+from moodatlas.operators.ordering import number_rows
+from moodatlas.operators.series import Series
 from moodatlas.session import busy_width
 
 _DRAWS_PER_RUN = 65_536
@@ -43,49 +41,10 @@ def select_parameter(draws: DataFrame, param: str, chain: int | None = None) ->
     return chosen if chain is None else chosen.where(F.col("chain") == chain)
 
 
-@dataclass(frozen=True)
-class Series:
-    """Ordered series of any length, from one pass over the draws.
-
-    ``blocks`` is stored, and has one row per series (``by``) and ``block`` of bounded size: the
-    block's ``values`` in order, and their moments.
-    """
-
-    by: tuple[str, ...]
-    block: tuple[str, ...]
-    blocks: DataFrame
-
-    def placed(self) -> DataFrame:
-        """Each block's ``values`` and zero-based ``start``, and its series' ``n, mean, first, last``."""
-        order = listed(self.block)
-        whole = over(self.by, f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-        mean = f"sum(n * mean) {whole} / sum(n) {whole}"
-        key = [*self.by, *self.block]
-        places = self.blocks.select("*", *named(head="values[0]", tail="element_at(values, -1)")).select(
-            *key,
-            *named(
-                start=f"sum(n) {over(self.by, order)} - n",
-                n=f"sum(n) {whole}",
-                mean=clamp(mean, f"min(min_value) {whole}", f"max(max_value) {whole}"),
-                first=f"first(head) {whole}",
-                last=f"last(tail) {whole}",
-            ),
-        )
-        return self.blocks.select(*key, "values").join(places.hint("shuffle_hash"), key)
-
-
-def pack_series(draws: DataFrame, by: Sequence[str], order: Sequence[str] = ("iter",)) -> Series:
-    """Pack the finite draws of each series into arrays. ``by`` and ``order`` must identify a draw."""
-    rows, block = sequence_blocks(usable(draws, "value", by), order)
-    values = f"sort_array(collect_list(struct({quoted(order[-1])}, value))).value"
-    blocks = rows.groupBy(*by, *block).agg(*named(values=values), *moment_columns("value"))
-    return Series(tuple(by), tuple(block), checkpoint(blocks))
-
-
-def trace(draws: DataFrame, by: Sequence[str]) -> DataFrame:
+def trace(chains: Series) -> DataFrame:
     """The table behind a trace plot: each finite draw with its ``draw_no`` in its series."""
-    numbered = number_rows(usable(draws, "value", by), by, ["iter"])
-    return numbered.select(*by, "iter", *named(draw_no="position"), "value")
+    draws = chains.placed().select(*chains.by, "start", F.posexplode(F.arrays_zip("iter", "values")))
+    return draws.select(*chains.by, "col.iter", *named(draw_no="start + pos + 1", value="col.values"))
 
 
 def to_matrix(draws: DataFrame, fit: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
@@ -106,7 +65,7 @@ def to_matrix(draws: DataFrame, fit: Sequence[str], columns: Mapping[str, str])
 
 def from_matrix(matrix: DataFrame, fit: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """The reverse of :func:`to_matrix`: long rows per chain, without the nulls."""
-    values = [F.col(name).alias(param) for param, name in columns.items()]
+    values = [F.col(quoted(name)).alias(param) for param, name in columns.items()]
     return (
         matrix.unpivot([*fit, "chain", "iter"], values, "param", "value")
         .where("value IS NOT NULL")

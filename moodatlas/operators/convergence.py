@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from moodatlas.functions.numeric import clamp
 from moodatlas.functions.sql import double, named
 from moodatlas.functions.tails import as_column, f_quantile
-from moodatlas.operators.chains import Series
 from moodatlas.operators.joins import join_back
 from moodatlas.operators.moments import merge_moments, moment_columns
+from moodatlas.operators.series import Series
 from moodatlas.session import busy_width
 
 _FIRST_CHECKPOINT = 51
@@ -79,7 +79,8 @@ def _half_chain_moments(chains: Series, by: Sequence[str], early_checkpoints: in
     """The moments of each chain's second half at each ``checkpoint``, about the parameter's mean.
 
     A draw belongs to a run of checkpoints. Draws with the same run are summarised together first,
-    so that summaries, not draws, are repeated for each checkpoint.
+    so that summaries, not draws, are repeated for each checkpoint. A block that lies within one run
+    has its summary already, so only those that straddle a cut are unpacked.
     """
     extra = f"(shortest - {_FIRST_CHECKPOINT - 1})"
     schedule = (
@@ -94,24 +95,29 @@ def _half_chain_moments(chains: Series, by: Sequence[str], early_checkpoints: in
     def early_ones_up_to(length: str) -> str:
         return clamp(f"floor(({length} - {_FIRST_CHECKPOINT}) / step) + 1", 0, "early")
 
-    # Checkpoint c takes the positions above ceil(c / 2). A lone draw is kept to give its null row.
-    reach = "greatest(2 * position - 2, 1)"
-    runs = (
+    def run_of(position: str) -> str:
+        # Checkpoint c takes the positions above ceil(c / 2). A lone draw is kept to give its null row.
+        reach = f"greatest(2 * ({position}) - 2, 1)"
+        last = f"if({reach} >= shortest, early, {early_ones_up_to(reach)} - 1)"
+        return f"struct({early_ones_up_to(f'{position} - 1')} AS first, {last} AS last)"
+
+    run = [*chains.by, "shortest", "early", "step", "run"]
+    is_whole = f"start + own.n <= shortest AND run = {run_of('start + own.n')}"
+    blocks = (
         join_back(chains.placed(), schedule, by, size="total")
+        .where("start < shortest")
+        .select("*", *named(run=run_of("start + 1")))
+    )
+    centred = {name: f"own.{name} - centre" for name in ("mean", "min_value", "max_value")}
+    runs = (
+        blocks.where(f"NOT ({is_whole})")
         .select("*", F.posexplode("values").alias("index", "value"))
-        .select("*", *named(position="start + index + 1"))
-        .where("position <= shortest")
-        .groupBy(
-            *chains.by,
-            "shortest",
-            "early",
-            "step",
-            *named(
-                first=early_ones_up_to("position - 1"),
-                last=f"if({reach} >= shortest, early, {early_ones_up_to(reach)} - 1)",
-            ),
-        )
+        .where("start + index < shortest")
+        .withColumn("run", F.expr(run_of("start + index + 1")))
+        .groupBy(*run)
         .agg(*moment_columns("value - centre"))
+        .unionByName(blocks.where(is_whole).select(*run, "own.n", "own.sd", *named(**centred)))
+        .select("*", "run.*")
         .where("first <= last")
     )
     early_one = f"{_FIRST_CHECKPOINT} + j * step"

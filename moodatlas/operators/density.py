@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
@@ -43,13 +43,13 @@ def density_curve(values: Distribution, adjust: float = 1.0) -> DataFrame:
     return _as_rows(_curves(values.gathered(), describe(values), values.by, adjust), values.by)
 
 
-def density_mode(values: Distribution) -> DataFrame:
+def density_mode(values: Distribution, *more: Column) -> DataFrame:
     """:func:`describe` plus each group's ``bandwidth``, ``mode`` and ``peak_density``.
 
     The mode is the lowest point of the density curve within a relative 1e-9 of its peak, so that
     rounding cannot choose between twin peaks. The three are null for a single value.
     """
-    summary = checkpoint(describe(values))
+    summary = checkpoint(describe(values, *more))
     peaks = (
         _curves(values.gathered(), summary, values.by)
         .select("*", evaluated_once(near_peak="array_max(curve) * (1 - 1e-9)"))

@@ -1,20 +1,20 @@
 """The reports on a table of draws: convergence diagnostics, chain densities and the summary."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
+from moodatlas.checkpoints import checkpoint
 from moodatlas.functions.numeric import round_significant
 from moodatlas.functions.sql import double, named
 from moodatlas.operators.autocorrelation import effective_size
-from moodatlas.operators.chains import Series, pack_series
 from moodatlas.operators.convergence import scale_reduction
 from moodatlas.operators.density import density_curve, density_mode
 from moodatlas.operators.intervals import highest_density_intervals
 from moodatlas.operators.joins import join_groups
-from moodatlas.operators.moments import merge_moments, rope_bounds, threshold_shares
-from moodatlas.operators.ordering import distribution
+from moodatlas.operators.moments import merge_moments, rope_bounds, share_columns
+from moodatlas.operators.ordering import Distribution
+from moodatlas.operators.series import Series, sorted_values
 from moodatlas.session import side_by_side
 
 
@@ -33,45 +33,55 @@ def convergence_report(chains: Series, by: Sequence[str]) -> DataFrame:
     )
 
 
-def chain_densities(draws: DataFrame, by: Sequence[str], mass: float = 0.95) -> DataFrame:
-    """Each chain's density curve, with its highest-density interval repeated in every row."""
-    series = [*by, "chain"]
-    values = distribution(draws, "value", series)
+def curves_with_intervals(values: Distribution, mass: float = 0.95, adjust: float = 1.0) -> DataFrame:
+    """Each group's density curve, with its highest-density interval repeated in every row."""
     intervals = highest_density_intervals(values, [mass]).drop("n")
-    return join_groups(density_curve(values), intervals, series).select(
-        *series, "point", "x", "density", "hdi_low", "hdi_high"
+    return join_groups(density_curve(values, adjust), intervals, values.by).select(
+        *values.by, "point", "bandwidth", "x", "density", "hdi_low", "hdi_high"
     )
 
 
+def chain_densities(chains: Series, mass: float = 0.95) -> DataFrame:
+    """:func:`curves_with_intervals` for each chain, to see whether the chains overlap."""
+    return curves_with_intervals(sorted_values(chains, chains.by), mass).drop("bandwidth")
+
+
 def posterior_summary(
-    draws: DataFrame,
+    chains: Series,
     by: Sequence[str],
     mass: float = 0.95,
     comparison: float | None = None,
     rope: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """Summarise each parameter's draws, pooled over its chains.
+    """Per parameter (``by``): the effective size of its chains joined end to end, and :func:`shape_summary`."""
+    worth, shape = side_by_side(
+        chains.blocks.sparkSession,
+        [
+            lambda: checkpoint(effective_size(chains.end_to_end(by)).select(*by, "ess")),
+            lambda: shape_summary(sorted_values(chains, by), mass, comparison, rope),
+        ],
+    )
+    return join_groups(worth, shape, by)
+
+
+def shape_summary(
+    values: Distribution,
+    mass: float = 0.95,
+    comparison: float | None = None,
+    rope: tuple[float, float] | None = None,
+) -> DataFrame:
+    """What a posterior plot shows of each group.
 
-    Gives the effective size of the chains joined end to end; mean, median and mode; the
-    highest-density interval; the shares around ``comparison`` and the equivalence range ``rope``,
-    null where those are not given; and an axis range that takes in the draws and the thresholds.
+    Gives mean, median and mode; the highest-density interval; the shares around ``comparison`` and
+    the equivalence range ``rope``, null where those are not given; and an axis range that takes in
+    the draws and the thresholds.
     """
     rope_low, rope_high = rope_bounds(rope)
-    values, joined = side_by_side(
-        draws.sparkSession,
-        [partial(distribution, draws, "value", by), partial(pack_series, draws, by, ["chain", "iter"])],
-    )
-    summary = density_mode(values)
-    for part in (
-        highest_density_intervals(values, [mass]),
-        threshold_shares(values.counts, "value", by, comparison=comparison, rope=rope, weight="weight"),
-        effective_size(joined),
-    ):
-        summary = join_groups(summary, part.drop("n"), by)
+    intervals = highest_density_intervals(values, [mass]).drop("n")
+    summary = join_groups(density_mode(values, *share_columns(comparison, rope)), intervals, values.by)
     thresholds = f"{double(comparison)}, {rope_low}, {rope_high}"
     return summary.select(
-        *by,
-        "ess",
+        *values.by,
         "mean",
         "median",
         "mode",
@@ -89,7 +99,7 @@ def posterior_summary(
 
 
 def plot_labels(summary: DataFrame, by: Sequence[str], centre: str = "mode") -> DataFrame:
-    """The captions of a posterior plot, from :func:`posterior_summary`.
+    """The captions of a posterior plot, from :func:`shape_summary`.
 
     ``centre`` is ``mode``, ``median`` or ``mean``. Values have three significant digits and
     percentages one decimal. A caption is null if what it describes is.

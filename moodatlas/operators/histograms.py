@@ -10,46 +10,59 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from moodatlas.checkpoints import checkpoint
+from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.numeric import clamp
-from moodatlas.functions.sql import array_of, double, named
+from moodatlas.functions.sql import array_of, listed, named
 from moodatlas.operators.intervals import highest_density_intervals
 from moodatlas.operators.joins import join_back, join_groups
 from moodatlas.operators.ordering import Distribution, observations, with_range
+from moodatlas.session import shuffle_width
 
 # A value within this share of a bin's width from a break counts as lying on it.
 _FUZZ = 1e-7
+# The same, as a distance, for breaks that the caller gives.
+_ON_A_GIVEN_BREAK = 1e-8
 # Half the width of the single bin that equal values get.
 _CONSTANT_HALF_WIDTH = 1e-6
 _BINS_PER_INTERVAL = 18
 _BINS_PER_TASK = 65_536
+_MOST_BINS = 2**31 - 1
 
 _EXTENT = {"total": "sum(weight)", "min_value": "min(value)", "max_value": "max(value)"}
 
 
 def histogram(rows: DataFrame, value: str, by: Sequence[str], breaks: Sequence[float]) -> DataFrame:
-    """Histograms on given ``breaks`` that all groups share; values outside them are left out."""
+    """Histograms on given ``breaks`` that all groups share, so that they compare bin by bin.
+
+    ``n_outside`` counts the group's values that no bin holds. If there are any, its densities would
+    mislead and are null.
+    """
     edges = np.asarray(breaks, dtype=float)
-    if len(edges) < 2 or not (np.diff(edges) > 0).all():
+    if len(edges) < 2 or not (np.isfinite(edges).all() and (np.diff(edges) > 0).all()):
         raise ValueError("Breaks must be at least two strictly increasing numbers.")
-    inside = observations(rows, value, by).where(
-        f"value BETWEEN {double(edges[0])} AND {double(edges[-1])}"
-    )
-    cuts = np.nextafter(edges[1:-1] + _FUZZ * np.diff(edges).mean(), np.inf)
-    lookup = array_of(edges)
-    return _with_density(
-        with_range(inside, "value", cuts, "passed")
+    bins, lookup = len(edges) - 1, array_of(edges)
+    fuzz = min(_ON_A_GIVEN_BREAK, np.diff(edges).min() / 4)
+    cuts = np.append(edges[0] - fuzz, np.nextafter(edges[1:] + fuzz, np.inf))
+    return (
+        with_range(observations(rows, value, by), "value", cuts, "passed")
         .groupBy(*by, "passed")
-        .agg(*named(n="count(*)"))
+        .count()
         .groupBy(*by)
-        .agg(*named(total="sum(n)", filled="map_from_entries(collect_list(struct(passed, n)))"))
+        .agg(
+            *named(
+                total="sum(count)",
+                n_outside=f"sum(if(passed BETWEEN 1 AND {bins}, 0, count))",
+                filled="map_from_entries(collect_list(struct(passed, count)))",
+            )
+        )
         .where("total > 0")
-        .select("*", *named(bin=f"explode(sequence(1, {len(edges) - 1}))"))
+        .select("*", *named(bin=f"explode(sequence(1, {bins}))"))
+        .select("*", *named(bin_low=f"{lookup}[bin - 1]", bin_high=f"{lookup}[bin]", n="coalesce(filled[bin], 0)"))
         .select(
-            "*",
-            *named(bin_low=f"{lookup}[bin - 1]", bin_high=f"{lookup}[bin]", n="filled[bin - 1]"),
-        ),
-        by,
+            *by,
+            *("bin", "bin_low", "bin_high", "n", "n_outside"),
+            *named(density="if(n_outside = 0, n / (total * (bin_high - bin_low)), NULL)"),
+        )
     )
 
 
@@ -93,7 +106,9 @@ def sturges_histogram(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
 
 def _even_histogram(values: DataFrame, layout: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count into ``bins`` bins of width ``step`` from ``low``; a null step means equal values."""
-    layout = checkpoint(
+    group = f"to_json(struct({listed(by)}))" if by else "'the values'"
+    too_many = f"raise_error(concat('An outlier in ', {group}, ' calls for ', bins, ' bins; give breaks instead.'))"
+    layout, found = checkpoint_and_measure(
         layout.where("total > 0").select(
             *by,
             "total",
@@ -101,9 +116,10 @@ def _even_histogram(values: DataFrame, layout: DataFrame, by: Sequence[str]) ->
                 low=f"if(step IS NULL, min_value - {_CONSTANT_HALF_WIDTH}, low)",
                 high=f"if(step IS NULL, max_value + {_CONSTANT_HALF_WIDTH}, high)",
                 step=f"coalesce(step, {2 * _CONSTANT_HALF_WIDTH})",
-                bins="int(greatest(bins, 1))",
+                bins=f"int(if(bins > {_MOST_BINS}, {too_many}, greatest(bins, 1)))",
             ),
-        )
+        ),
+        bins="coalesce(sum(bins), 0)",
     )
     number = clamp(f"ceil((value - low) / step - {_FUZZ})", 1, "bins")
     filled = (
@@ -111,10 +127,12 @@ def _even_histogram(values: DataFrame, layout: DataFrame, by: Sequence[str]) ->
         .groupBy(*by, *named(bin=f"int({number})"))
         .agg(*named(n="sum(weight)"))
     )
-    # One outlier can call for millions of bins, so they are listed in runs.
+    # One outlier can call for millions of bins, so they are listed in runs, by many tasks.
+    tasks = min(1 + found["bins"] // _BINS_PER_TASK, shuffle_width(values.sparkSession))
     return _with_density(
         layout.select("*", *named(run=f"explode(sequence(1, bins, {_BINS_PER_TASK}))"))
-        .select("*", *named(bin=f"explode(sequence(run, least(bins, run + {_BINS_PER_TASK - 1})))"))
+        .repartition(tasks, *by, "run")
+        .select("*", *named(bin=f"explode(sequence(run, run + least(bins - run, {_BINS_PER_TASK - 1})))"))
         .join(filled, [*by, "bin"], "left")
         .select(
             "*",

@@ -81,24 +81,23 @@ def threshold_shares(
     ``p_gt_comp`` is strict, and the ends of the region (``rope``) count as outside it. Shares
     whose threshold is not given are null.
     """
+    groups = observations(rows, value, by, weight).groupBy(*by)
+    return groups.agg(*named(n="coalesce(sum(weight), 0)"), *share_columns(comparison, rope))
+
+
+def share_columns(comparison: float | None, rope: tuple[float, float] | None) -> list[Column]:
+    """The aggregates of :func:`threshold_shares`, over rows of ``value`` and ``weight``."""
     low, high = rope_bounds(rope)
 
     def share(condition: str) -> str:
         return f"sum(weight * int({condition})) / sum(weight)"
 
-    return (
-        observations(rows, value, by, weight)
-        .groupBy(*by)
-        .agg(
-            *named(
-                n="coalesce(sum(weight), 0)",
-                p_gt_comp=share(f"value > {double(comparison)}"),
-                p_le_comp=share(f"value <= {double(comparison)}"),
-                p_lt_rope=share(f"value <= {low}"),
-                p_in_rope=share(f"value > {low} AND value < {high}"),
-                p_gt_rope=share(f"value >= {high}"),
-            )
-        )
+    return named(
+        p_gt_comp=share(f"value > {double(comparison)}"),
+        p_le_comp=share(f"value <= {double(comparison)}"),
+        p_lt_rope=share(f"value <= {low}"),
+        p_in_rope=share(f"value > {low} AND value < {high}"),
+        p_gt_rope=share(f"value >= {high}"),
     )
 
 

@@ -23,8 +23,6 @@ from moodatlas.session import rows_per_task, shuffle_width
 _SAMPLES_PER_RANGE = 100
 _LONGEST_RANGE = 2_000_000
 _MOST_RANGES = 20_000
-# Sequence numbers that agree in all but this many low bits are ordered in one task.
-_BLOCK_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -132,14 +130,14 @@ def distribution(
     return Distribution(tuple(by), tuple(labels), counts, size["rows"])
 
 
-def range_sample_share(spark: SparkSession, rows: int) -> float:
+def range_sample_share(spark: SparkSession, rows: int, least_ranges: int = 0) -> float:
     """The share of a table's rows to sample for :func:`range_cuts`; two million rows at most.
 
     The sample only balances the work. No result depends on it.
     """
     enough = max(4 * shuffle_width(spark), rows / _LONGEST_RANGE)
     ranges = min(enough, 4 * rows / rows_per_task(spark), _MOST_RANGES)
-    return min(1.0, _SAMPLES_PER_RANGE * ranges / rows)
+    return min(1.0, _SAMPLES_PER_RANGE * max(ranges, min(least_ranges, _MOST_RANGES)) / rows)
 
 
 def range_cuts(sample: np.ndarray) -> np.ndarray:
@@ -175,27 +173,21 @@ def with_positions(summary: DataFrame, **orders: Sequence[str]) -> DataFrame:
     return table.drop("_range")
 
 
-def sequence_blocks(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Cut rows that are identified by ``order`` within their group into blocks of bounded size.
-
-    The last ``order`` column must be an integer; its high bits name the block, so no sample is
-    needed. Also returns the columns that identify and order a group's blocks.
-    """
-    *major, sequence = order
-    block = named(_block=f"shiftright({quoted(sequence)}, {_BLOCK_BITS})")
-    return rows.select("*", *block), [*major, "_block"]
-
-
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position``, from 1 without gaps within each group, and the group's size ``n``.
+    """Add ``position``, from 1 without gaps within each group. ``by`` and ``order`` identify a row.
 
-    ``order`` is as for :func:`sequence_blocks`.
+    The rows are cut by sampled ranges, sorted and stored, so a task gets its share of a large group
+    however the ``order`` values are spaced.
     """
-    blocked, block = sequence_blocks(rows, order)
-    offsets = _offsets(blocked, by, block, "count(*)").hint("shuffle_hash")
-    position = f"first + row_number() {over([*by, *block], quoted(order[-1]))}"
-    # The window shuffles the rows by block anyway, so the join adds no shuffle of them.
-    return blocked.join(offsets, [*by, *block]).select(*rows.columns, *named(position=position), "n")
+    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    stored = checkpoint(ranges.select("*", *named(_range="spark_partition_id()", _id="monotonically_increasing_id()")))
+    part = [*by, "_range"]
+    shifts = (
+        stored.groupBy(*part)
+        .agg(*named(_size="count(*)", _least="min(_id)"))
+        .select(*part, "_size", *named(_shift=f"sum(_size) {over(by, '_range')} - _size - _least + 1"))
+    )
+    return join_back(stored, shifts, part, size="_size").select(*rows.columns, *named(position="_id + _shift"))
 
 
 def _offsets(rows: DataFrame, by: Sequence[str], part: Sequence[str], size: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from moodatlas.functions.numeric import finite
 from moodatlas.functions.sql import array_of, double, named, quoted
@@ -24,14 +24,17 @@ def quantile(level: float) -> str:
     return f"({lower} + max({position} - floor({position})) * ({upper} - {lower}))"
 
 
-def describe(values: Distribution) -> DataFrame:
-    """Per group: ``n``, the exact six-number summary and the sample standard deviation ``sd``."""
+def describe(values: Distribution, *more: Column) -> DataFrame:
+    """Per group: ``n``, the exact six-number summary and the sample standard deviation ``sd``.
+
+    ``more`` are further aggregates over ``value`` and ``weight``, taken in the same pass.
+    """
     levels, by = {"q1": 0.25, "median": 0.5, "q3": 0.75}, values.by
     quartiles = named(**{name: quantile(level) for name, level in levels.items()})
     if not values.large_groups:
-        return values.ranked().groupBy(*by).agg(*weighted_moment_columns(), *quartiles)
+        return values.ranked().groupBy(*by).agg(*weighted_moment_columns(), *more, *quartiles)
     wanted = " OR ".join(f"{level} * (n - 1) BETWEEN first - 1 AND last + 1" for level in levels.values())
-    moments = values.counts.groupBy(*by).agg(*weighted_moment_columns())
+    moments = values.counts.groupBy(*by).agg(*weighted_moment_columns(), *more)
     return join_groups(moments, values.ranked(wanted).groupBy(*by).agg(*quartiles), by)
 
 

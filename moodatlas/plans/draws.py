@@ -1,18 +1,23 @@
 """Diagnostics and summaries of the sampler output of earlier model fits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from moodatlas.checkpoints import output_folder
 from moodatlas.jobs.diagnostics import PARAMETER, SERIES, diagnose_chains, summarise_draws
 from moodatlas.operators import autocorrelation, chains, convergence, histograms
 from moodatlas.operators.density import sketched_density_curve
-from moodatlas.operators.draw_summaries import chain_densities, plot_labels
+from moodatlas.operators.draw_summaries import chain_densities, curves_with_intervals, plot_labels, shape_summary
 from moodatlas.operators.intervals import sketched_interval
-from moodatlas.operators.ordering import distribution
+from moodatlas.operators.series import Series, SortedValues, pack_series, sorted_values
 from moodatlas.plans.inputs import NEUTRAL_RANGE, NEUTRAL_SCORE
 from moodatlas.sources.tables import load, table_path
 
 # The parameters that a fit's matrix holds, with their column names.
 MATRIX_COLUMNS = {"mu": "mu", "sigma": "sigma", "lp__": "lp"}
+# Breaks that span all polarities and are finest where mean scores and their spreads usually lie.
+COMPARISON_BREAKS = (-1, -0.05, 0, 0.025, 0.05, 0.075, 0.1, 0.2, 0.25, 0.3, 0.35, 0.5, 1)
 
 
 def chain_diagnostics(
@@ -20,10 +25,10 @@ def chain_diagnostics(
 ) -> DataFrame:
     """Report each parameter's effective size, Monte Carlo error and scale reduction.
 
-    With an ``output`` folder, the report is stored there together with its detail tables.
+    The report and its four detail tables are stored under ``output``, by default a new shared folder.
     """
-    draws = table_path(data_dir, "draws")
-    return diagnose_chains(spark, draws, param, output, details=output is not None)["report"]
+    output = output_folder(spark, output, "chain-diagnostics")
+    return diagnose_chains(spark, table_path(data_dir, "draws"), param, output)["report"]
 
 
 def draw_summary(
@@ -39,7 +44,8 @@ def draw_summary(
 
 def posterior_plot_labels(spark: SparkSession, data_dir: str, centre: str = "mode") -> DataFrame:
     """Write the rounded captions of each parameter's posterior plot."""
-    return plot_labels(draw_summary(spark, data_dir), PARAMETER, centre)
+    summary = shape_summary(_pooled(spark, data_dir), comparison=NEUTRAL_SCORE, rope=NEUTRAL_RANGE)
+    return plot_labels(summary, PARAMETER, centre)
 
 
 def draw_trace(
@@ -47,7 +53,7 @@ def draw_trace(
 ) -> DataFrame:
     """Number one parameter's draws within each chain, for trace plots."""
     chosen = chains.select_parameter(load(spark, data_dir, "draws"), param, chain)
-    return chains.trace(chosen, ["fit_id", "chain"])
+    return chains.trace(pack_series(chosen, ["fit_id", "chain"]))
 
 
 def draws_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +83,24 @@ def scale_reduction_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each chain's density curve and 95% interval, to see whether the chains overlap."""
-    return chain_densities(load(spark, data_dir, "draws"), PARAMETER)
+    return chain_densities(_chains(spark, data_dir))
 
 
 def posterior_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin each parameter's draws, with 18 bins across its 95% highest-density interval."""
-    return histograms.interval_histogram(distribution(load(spark, data_dir, "draws"), "value", PARAMETER))
+    return histograms.interval_histogram(_pooled(spark, data_dir))
+
+
+def posterior_histogram_breaks(
+    spark: SparkSession, data_dir: str, breaks: Sequence[float] = COMPARISON_BREAKS
+) -> DataFrame:
+    """Bin each parameter's draws on given breaks, so that fits can be compared bin by bin."""
+    return histograms.histogram(load(spark, data_dir, "draws"), "value", PARAMETER, breaks)
+
+
+def posterior_smooth_curve(spark: SparkSession, data_dir: str, adjust: float = 2.0) -> DataFrame:
+    """Give each parameter's density at twice the usual bandwidth, with the draws' 95% interval."""
+    return curves_with_intervals(_pooled(spark, data_dir), adjust=adjust)
 
 
 def draw_histogram_sturges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +118,9 @@ def approx_draw_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketched_density_curve(load(spark, data_dir, "draws"), "value", PARAMETER)
 
 
-def _chains(spark: SparkSession, data_dir: str) -> chains.Series:
-    return chains.pack_series(load(spark, data_dir, "draws"), SERIES)
+def _chains(spark: SparkSession, data_dir: str) -> Series:
+    return pack_series(load(spark, data_dir, "draws"), SERIES)
+
+
+def _pooled(spark: SparkSession, data_dir: str) -> SortedValues:
+    return sorted_values(_chains(spark, data_dir), PARAMETER)

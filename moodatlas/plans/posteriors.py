@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodatlas.checkpoints import checkpoint
 from moodatlas.operators import normal_model
-from moodatlas.operators.chains import from_matrix, pack_series
-from moodatlas.operators.draw_summaries import convergence_report, posterior_summary
+from moodatlas.operators.chains import from_matrix
+from moodatlas.operators.draw_summaries import convergence_report, shape_summary
 from moodatlas.operators.regions import select_states
 from moodatlas.operators.robust_model import robust_draws, robust_location
+from moodatlas.operators.series import pack_series, sorted_values
 from moodatlas.plans.inputs import (
     EXAMPLE_STATES,
     NEUTRAL_RANGE,
@@ -51,9 +51,10 @@ def state_fit_summary(
 ) -> DataFrame:
     """Fit the named states end to end: draw from their posteriors, check the chains, summarise them."""
     matrix = state_posterior_draws(spark, data_dir, states, seed=seed)
-    draws, by = checkpoint(from_matrix(matrix, STATE, {"mu": "mu", "sigma": "sigma"})), [*STATE, "param"]
-    summary = posterior_summary(draws, by).select(*by, "mean", "median", "mode", "hdi_low", "hdi_high")
-    report = convergence_report(pack_series(draws, [*by, "chain"]), by)
+    by = [*STATE, "param"]
+    chains = pack_series(from_matrix(matrix, STATE, {"mu": "mu", "sigma": "sigma"}), [*by, "chain"])
+    summary = shape_summary(sorted_values(chains, by)).select(*by, "mean", "median", "mode", "hdi_low", "hdi_high")
+    report = convergence_report(chains, by)
     return summary.join(report.select(*by, "ess", "mcse", "psrf"), by)
 
 

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -9,6 +10,9 @@ import pandas as pd
 import pytest
 
 from moodatlas.jobs.diagnostics import diagnose_chains, summarise_draws
+from moodatlas.operators.chains import to_matrix, trace
+from moodatlas.operators.draw_summaries import posterior_summary
+from moodatlas.operators.series import pack_series, sorted_values
 from moodatlas.plans import draws, draws_sql
 from moodatlas.session import BROADCAST_BYTES, ROWS_PER_TASK
 from moodatlas.sources.folders import read_tables
@@ -153,6 +157,62 @@ def test_the_diagnostics_job_warns_and_saves_its_tables(spark, awkward_dir, tmp_
     assert not any(table.isEmpty() for table in tables.values())
 
 
+def test_the_report_always_comes_with_its_detail_tables(spark, awkward_dir, caplog):
+    draws.chain_diagnostics(spark, awkward_dir)
+    tables = read_tables(spark, re.search(r"writing to (\S+)", caplog.text)[1])
+    assert_rows(tables["trace"].where("param = 'mu'").drop("param"), run_sql(awkward_dir, draws_sql.DRAW_TRACE))
+    assert_rows(tables["autocorrelation"], draws.chain_autocorrelation(spark, awkward_dir))
+    assert_rows(tables["scale_reduction"], draws.scale_reduction_curve(spark, awkward_dir))
+    assert_rows(tables["chain_density"], draws.chain_density(spark, awkward_dir))
+
+
+def test_no_task_gets_a_whole_chain_however_its_iterations_are_spaced(spark, as_if_huge):
+    rows = spark.range(40_000).selectExpr(
+        "1 AS fit_id", "'mu' AS param", "1 AS chain", "id * 1000000 AS iter", "double(id % 3 > 0) * id AS value"
+    )
+    chains = pack_series(rows, ["fit_id", "chain"])
+    for blocks in (chains.placed(), sorted_values(chains, ["fit_id"]).placed):
+        sizes = [row.n for row in blocks.select("own.n").collect()]
+        assert len(sizes) <= 8 and max(sizes) < 25_000
+    assert trace(chains).where("draw_no = iter / 1000000 + 1").count() == 40_000
+    assert to_matrix(rows, ["fit_id"], {"mu": "mu"}).where("row_no = iter / 1000000 + 1").count() == 40_000
+
+
+def test_the_draws_are_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(500).selectExpr("1 AS fit_id", "'mu' AS param", "id % 2 AS chain", "id AS iter", "sin(id) AS value")
+    source = rows.mapInArrow(counted, rows.schema)
+    chains = pack_series(source, ["fit_id", "chain"])
+    assert trace(chains).count() == 500 and posterior_summary(chains, ["fit_id"]).count() == 1
+    assert seen.value == 500
+    assert len(to_matrix(source, ["fit_id"], {"mu": "mu"}).collect()) == 500 == seen.value - 500
+
+
+def test_the_smooth_curve_has_twice_the_bandwidth(spark, awkward_dir):
+    curves = draws.posterior_smooth_curve(spark, awkward_dir).toPandas().sort_values("point")
+    for (fit_id, param), values in series_of(read_frame(awkward_dir, "draws"), "fit_id", "param").items():
+        curve, width = curves[(curves.fit_id == fit_id) & (curves.param == param)], 2 * brute_force.bandwidth(values)
+        x, density = brute_force.density(values, width)
+        assert curve.bandwidth.tolist() == pytest.approx([width] * 512)
+        assert curve.x.tolist() == pytest.approx(x) and curve.density.tolist() == pytest.approx(density)
+        ends = [None if pd.isna(end) else end for end in curve[["hdi_low", "hdi_high"]].iloc[0]]
+        assert tuple(ends) == brute_force.interval(values, 0.95)
+
+
+def test_saved_draws_that_lack_a_column_are_rejected(spark, awkward_dir, tmp_path):
+    stored = spark.read.parquet(table_path(awkward_dir, "draws")).limit(5)
+    for column in stored.columns:
+        stored.drop(column).write.parquet(f"{tmp_path}/{column}")
+        with pytest.raises(ValueError, match=f"lacks the columns {column}"):
+            summarise_draws(spark, f"{tmp_path}/{column}")
+
+
 def test_parameters_and_chains_are_selected_exactly(spark, awkward_dir):
     assert {row.chain for row in draws.draw_trace(spark, awkward_dir, chain=2).collect()} == {2}
     with pytest.raises(ValueError, match="'MU'"):

@@ -1,6 +1,7 @@
 """Moments, quantiles, intervals, densities and histograms of awkward samples, against NumPy."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from moodatlas.operators.quantiles import describe, profile_columns
 from moodatlas.plans import distributions, draws
 from tests import brute_force
 from tests.samples import as_table, awkward_groups, scores_by_state, series_of, table_of
-from tests.support import assert_rows, keyed, read_frame
+from tests.support import assert_rows, keyed, physical_plan, read_frame
 
 GROUPS = awkward_groups()
 BY = ["state"]
@@ -101,15 +102,30 @@ def test_a_column_without_values_keeps_its_profile_row(spark):
 
 
 def test_histogram_bins_are_closed_on_the_right(spark):
-    table = as_table(spark, {"a": np.array([-9, 0, 1, 1 + 1e-9, 1.001, 6, 6.1])})
+    spanned = [-1e-9, 1, 1 + 1e-9, 1 + 1e-7, 6 + 1e-9]
+    table = as_table(spark, {"a": spanned, "b": [-9, *spanned, 6.1]})
+    bins = [(1, 0, 1, 3), (2, 1, 2, 1), (3, 2, 4, 0), (4, 4, 6, 1)]
     assert_rows(
         histograms.histogram(table, "score", BY, [0, 1, 2, 4, 6]),
-        [("a", 1, 0, 1, 3, 0.6), ("a", 2, 1, 2, 1, 0.2), ("a", 3, 2, 4, 0, 0), ("a", 4, 4, 6, 1, 0.1)],
+        [("a", *row, 0, density) for row, density in zip(bins, [0.6, 0.2, 0, 0.1])]
+        + [("b", *row, 2, None) for row in bins],
     )
     with pytest.raises(ValueError, match="increasing"):
         histograms.histogram(table, "score", BY, [0, 0, 1])
 
 
+def test_the_bins_of_an_outlier_are_listed_by_many_tasks_or_refused_by_name(spark):
+    def bins(outlier):
+        table = as_table(spark, {"far": np.append(np.random.default_rng(0).normal(size=999), outlier)})
+        return histograms.interval_histogram(distribution(table, "score", BY))
+
+    many = bins(1e5)
+    assert re.search(r"Exchange hashpartitioning\(state#\d+, run#\d+, [5-8]\)", physical_plan(many))
+    assert many.selectExpr("count(*) = max(bin)", "sum(n)").first() == (True, 1000)
+    with pytest.raises(Exception, match='outlier in {"state":"far"}'):
+        bins(1e9)
+
+
 def test_automatic_histograms_tile_the_range_and_have_unit_area(table, any_size):
     by_interval = histograms.interval_histogram(distribution(table, "score", BY)).toPandas()
     for found in (by_interval, histograms.sturges_histogram(table, "score", BY).toPandas()):
