@@ -12,7 +12,7 @@ from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
 from moodatlas.functions.sql import double, named
 from moodatlas.operators import normal_model, regions, score_checks
 from moodatlas.operators.correlation import correlations
-from moodatlas.operators.imputation import impute
+from moodatlas.operators.imputation import impute_summary
 from moodatlas.operators.joins import with_single_row
 from moodatlas.operators.moments import moments
 from moodatlas.operators.ordering import usable
@@ -58,14 +58,15 @@ def correlate_factors(
 
 
 def compare_states(
-    spark: SparkSession, scores: str, pattern: str = "", output: str | None = None
+    spark: SparkSession, scores: str, pattern: str = "", output: str | None = None, state: str | None = None
 ) -> Tables:
     """Test whether and which states differ in rank: rank_test, all_pairs and chosen_pairs.
 
-    A pair is chosen if its label ``A-B`` matches the regular expression ``pattern``, ignoring case.
+    A pair is chosen if its label ``A-B`` matches the regular expression ``pattern`` and, if a
+    ``state`` is given, one of the two has exactly that name. Both ignore case.
     """
     ranks = mean_ranks(read_scores(spark, scores), "score", "state")
-    return deliver(_difference_tables(ranks, pattern), output)
+    return deliver(_difference_tables(ranks, pattern, state), output)
 
 
 def estimate_means(
@@ -206,7 +207,7 @@ def _correlation_tables(states: DataFrame, codes: DataFrame, factors: DataFrame,
     names = [name for name, kind in factors.dtypes if name != "code" and kind != "string"]
     means = states.select("state", "n", *named(avg_sent="mean"))
     observed = checkpoint(regions.with_factors(means, codes, factors.select("code", *names)))
-    completed = impute(observed, "state", names, ["avg_sent", "n"], seed=seed)
+    completed = impute_summary(observed, "state", names, ["avg_sent", "n"], seed=seed)
     before = correlations(observed, ["avg_sent", *names])
     after = correlations(completed, ["avg_sent", *names]).drop("n")
     compared = before.withColumnsRenamed({"n": "n_observed", "r": "r_observed"}).join(
@@ -225,7 +226,7 @@ def _correlation_tables(states: DataFrame, codes: DataFrame, factors: DataFrame,
     }
 
 
-def _difference_tables(ranks: DataFrame, pattern: str) -> Tables:
+def _difference_tables(ranks: DataFrame, pattern: str, state: str | None = None) -> Tables:
     ranks = checkpoint(ranks)
     test = kruskal_wallis_test(ranks).withColumnRenamed("groups", "states")
     pairs = pairwise_rank_test(ranks, "state").select(
@@ -237,6 +238,8 @@ def _difference_tables(ranks: DataFrame, pattern: str) -> Tables:
         "differs",
     )
     chosen = pairs.where(F.col("pair").rlike(f"(?iu){pattern}"))
+    if state is not None:
+        chosen = chosen.where(F.upper(F.lit(state)).isin(F.col("state_a"), F.col("state_b")))
     return {
         "rank_test": test,
         "all_pairs": pairs,

@@ -5,16 +5,13 @@ regressed on the other columns as currently filled, and each gap takes the obser
 of the rows with the closest predictions. Observed cells never change, and every fill is a value
 that was really observed.
 
-One step is one shuffle. Rows are routed to ranges of their prediction, donors near a cut are also
-sent to the ranges that may need them, and each range matches its own gaps. The regression and the
-donors are those of the whole table. Because there are dozens of steps, rows travel packed in
-blocks, complete rows are stored only once, and the sums for the next regression are taken while a
-step's result is stored. A table measured to fit a single range needs no shuffle between its steps,
-and gets the same fills without them.
+One step is one shuffle, in the JVM and alike at every size. Rows go to ranges of their prediction,
+donors near a cut also to the ranges that may need them, and a bounded window finds each gap's
+donors. The regression and the donors are those of the whole table. Complete rows are stored only
+once, and the sums for the next regression are taken while a step's result is stored.
 """
 
-import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -25,18 +22,14 @@ from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.numeric import finite, uniform
-from moodatlas.functions.sql import named, quoted
+from moodatlas.functions.sql import array_of, double, last_at_most, named, quoted
 from moodatlas.operators.ordering import range_cuts, range_sample_share
-from moodatlas.session import rows_per_task, side_by_side, spread
+from moodatlas.session import busy_width, side_by_side
 
 # Added to the diagonal of the standardised regression, so that collinear columns do no harm.
 _RIDGE = 1e-5
 # Standard deviations of seeded noise in a prediction. It breaks ties and lets a hot value split.
 _JITTER = 1e-8
-_ROWS_PER_BLOCK = 200_000
-_BLOCK_SCHEMA = "records binary, sample binary, sums array<double>"
-_PARCEL_SCHEMA = "range long, offers binary, records binary"
-_FILL_SCHEMA = "_row long, imputation int, _filled array<double>"
 
 
 def impute(
@@ -69,235 +62,183 @@ def impute_repeatedly(
     seed: int = 0,
 ) -> DataFrame:
     """Independent results of :func:`impute`, numbered from 1 in the column ``imputation``."""
-    if min(times, sweeps, donors) < 1:
-        raise ValueError("The numbers of imputations, sweeps and donors must be positive.")
-    spark = rows.sparkSession
-    cells = [f"double({finite(quoted(name))})" for name in [*columns, *predictors]]
-    # Single precision hides the order of summation, which would otherwise change the fills.
-    table, found = checkpoint_and_measure(
-        rows.withColumn("_row", F.monotonically_increasing_id()),
-        size="count(*)",
-        observed=_array(f"count({cell})" for cell in cells),
-        mean=_array(f"float(coalesce(avg({cell}), 0))" for cell in cells),
-        sd=_array(f"coalesce(nullif(float(stddev_pop({cell})), 0), 1)" for cell in cells),
-    )
-    targets = [i for i in range(len(columns)) if 0 < found["observed"][i] < found["size"]]
-    copies = table.select("*", *named(imputation=f"explode(sequence(1, {times}))"))
-    if targets:
-        share = range_sample_share(spark, found["size"])
-        model = _Model(np.array(found["mean"]), np.array(found["sd"]), targets * sweeps, donors, share)
-        inputs = table.select("_row", *named(ticket=uniform(seed, quoted(key)), x=_array(cells)))
-        run = _run_as_one_range if found["size"] <= rows_per_task(spark) else _run_by_ranges
-        copies = copies.join(run(model, inputs, times).hint("shuffle_hash"), ["_row", "imputation"], "left")
+    if times < 1:
+        raise ValueError("The number of imputations must be positive.")
+    problem = _Problem(rows, key, columns, predictors, sweeps, donors, seed)
+    return problem.completed(_fills_by_ranges(problem, times) if problem.targets else None, times)
 
-    def completed(i: int, name: str) -> Column:
-        fill = F.expr(f"_filled[{i}]" if i in targets else "NULL").cast(rows.schema[name].dataType)
-        return F.coalesce(F.expr(finite(quoted(name))), fill)
 
-    filled = copies.withColumns({name: completed(i, name) for i, name in enumerate(columns)})
-    return filled.select(*map(quoted, rows.columns), "imputation")
+def impute_summary(
+    summary: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    predictors: Sequence[str] = (),
+    *,
+    sweeps: int = 5,
+    donors: int = 5,
+    seed: int = 0,
+) -> DataFrame:
+    """The result of :func:`impute` from one task, for a table already reduced to a row per state."""
+    problem = _Problem(summary, key, columns, predictors, sweeps, donors, seed)
+    return problem.completed(_fills_in_one_task(problem) if problem.targets else None, 1).drop("imputation")
 
 
 @dataclass(frozen=True)
 class _Step:
-    """Filling one column once. A record's random numbers come from multiples of its ``ticket``."""
+    """Filling one column once. A row's random numbers are the fractions of multiples of its ticket."""
 
     target: int
-    centre: np.ndarray
     slopes: np.ndarray
-    donors: int
-    multipliers: np.ndarray
-
-    def predict(self, records: np.ndarray) -> np.ndarray:
-        fitted = sum(b * (x - m) for b, x, m in zip(self.slopes, records["x"].T, self.centre))
-        return fitted + _JITTER * self._luck(records, 0)
-
-    def offers(self, records: np.ndarray, prediction: np.ndarray) -> np.ndarray:
-        """The donors as complex numbers, which sort by prediction and then by value."""
-        return (prediction + 1j * records["x"][:, self.target])[~records["gap"][:, self.target]]
-
-    def fill(self, records: np.ndarray, offers: np.ndarray) -> None:
-        """Give each gap the value of one of the offers closest to its prediction."""
-        gap = records["gap"][:, self.target]
-        wanted, offers = self.predict(records[gap]), np.sort(offers, kind="stable")
-        window = np.searchsorted(offers.real, wanted)[:, None] + np.arange(2 * self.donors)
-        nearby = np.pad(offers, self.donors, constant_values=np.inf)[window]
-        closest = np.argsort(np.abs(nearby.real - wanted[:, None]), axis=1, kind="stable")
-        pick = (self._luck(records[gap], 1) * min(self.donors, len(offers))).astype(int)
-        each = np.arange(len(wanted))
-        records["x"][gap, self.target] = nearby.imag[each, closest[each, pick]]
+    jitter_multiple: float
+    pick_multiple: float
 
-    def _luck(self, records: np.ndarray, use: int) -> np.ndarray:
-        return np.modf(records["ticket"] * self.multipliers[use])[0]
-
-
-@dataclass(frozen=True)
-class _Model:
-    """What all tasks know about an imputation: the variables' scales and the column of each step."""
-
-    mean: np.ndarray
-    sd: np.ndarray
-    targets: list[int]
-    donors: int
-    sample_share: float
-
-    @property
-    def layout(self) -> np.dtype:
-        shape = self.mean.shape
-        return np.dtype([("row", "<i8"), ("ticket", "<f8"), ("x", "<f8", shape), ("gap", "?", shape)], True)
-
-    def start(self, inputs: pa.RecordBatch) -> np.ndarray:
-        """Rows as records, with every gap at its column's mean."""
-        x = inputs["x"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(self.mean))
-        records = np.zeros(len(x), self.layout)
-        records["row"], records["ticket"] = inputs["_row"], inputs["ticket"]
-        records["x"] = np.where(np.isnan(x), self.mean, x)
-        records["gap"] = np.isnan(x) & np.isin(np.arange(len(self.mean)), self.targets)
-        return records
-
-    def unpack(self, blocks: Iterable[bytes]) -> np.ndarray:
-        return np.frombuffer(bytearray().join(blocks), self.layout)
-
-    def sums(self, records: np.ndarray, number: int) -> np.ndarray:
-        """The sums of products of (1, standardised variables) for the regression of a step."""
-        observed = ~records["gap"][:, self.targets[number % len(self.targets)]]
-        terms = np.column_stack([np.ones(observed.sum()), (records["x"][observed] - self.mean) / self.sd])
-        return terms.T @ terms
-
-    def step(self, imputation: int, number: int, sums: np.ndarray) -> _Step:
-        """Solve the regression of a step. Rounding hides the order in which the sums were taken."""
-        target, means = self.targets[number], sums[0, 1:] / sums[0, 0]
+    @classmethod
+    def solve(cls, target: int, sums: np.ndarray, sd: np.ndarray, *seeds: int) -> "_Step":
+        """From the sums of products of (1, standardised variables). Rounding hides their order."""
+        means = sums[0, 1:] / sums[0, 0]
         covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means) + _RIDGE * np.eye(len(means))
         slopes, others = np.zeros(len(means)), np.arange(len(means)) != target
         slopes[others] = np.linalg.solve(covariance[np.ix_(others, others)], covariance[others, target])
-        multipliers = np.random.default_rng([imputation, number]).uniform(1e3, 1e4, 2)
-        return _Step(target, self.mean, slopes.round(7) / self.sd, self.donors, multipliers)
-
-    def pack(self, records: np.ndarray, number: int) -> pa.RecordBatch:
-        """Records as blocks, each with its share of the sample and of the sums for a step."""
-        blocks = np.array_split(records, 1 + len(records) // _ROWS_PER_BLOCK)
-        return pa.record_batch(
-            {
-                "records": [block.tobytes() for block in blocks],
-                "sample": [block[block["ticket"] < self.sample_share].tobytes() for block in blocks],
-                "sums": [self.sums(block, number).ravel() for block in blocks],
-            }
-        )
+        return cls(target, slopes.round(7) / sd, *np.random.default_rng(seeds).uniform(1e3, 1e4, 2))
 
 
-@dataclass(frozen=True)
-class _Stored:
-    """Checkpointed blocks, with the bounded sample and the sums that plan the next step."""
+class _Problem:
+    """A stored table, the scales of its variables, and the column that each step fills.
+
+    ``start`` holds each row's ``ticket``, its variables ``x0, x1, ...`` with gaps at the mean, and
+    ``gaps``, which says for each variable whether it is to be filled.
+    """
 
-    blocks: DataFrame
-    sample: np.ndarray
-    sums: np.ndarray
+    def __init__(self, rows, key, columns, predictors, sweeps, donors, seed):
+        if min(sweeps, donors) < 1:
+            raise ValueError("The numbers of sweeps and donors must be positive.")
+        cells = [f"double({finite(quoted(name))})" for name in [*columns, *predictors]]
+        # Single precision hides the order of summation, which would otherwise change the fills.
+        self.table, found = checkpoint_and_measure(
+            rows.withColumn("_row", F.monotonically_increasing_id()),
+            size="count(*)",
+            observed=_array(f"count({cell})" for cell in cells),
+            mean=_array(f"float(coalesce(avg({cell}), 0))" for cell in cells),
+            sd=_array(f"coalesce(nullif(float(stddev_pop({cell})), 0), 1)" for cell in cells),
+        )
+        self.columns, self.donors, self.size = columns, donors, found["size"]
+        self.mean, self.sd = np.array(found["mean"]), np.array(found["sd"])
+        self.names = [f"x{i}" for i in range(len(cells))]
+        self.targets = [i for i in range(len(columns)) if 0 < found["observed"][i] < self.size] * sweeps
+        gaps = _array(f"{cell} IS NULL" if i in self.targets else "false" for i, cell in enumerate(cells))
+        values = {x: f"coalesce({cell}, {double(m)})" for x, cell, m in zip(self.names, cells, self.mean)}
+        self.start = self.table.select("_row", *named(ticket=uniform(seed, quoted(key)), gaps=gaps, **values))
 
+    def completed(self, fills: DataFrame | None, times: int) -> DataFrame:
+        """The table once per imputation, with its gaps taken from the arrays ``_filled`` of ``fills``."""
+        copies = self.table.select("*", *named(imputation=f"explode(sequence(1, {times}))"))
+        if fills is not None:
+            copies = copies.join(fills.hint("shuffle_hash"), ["_row", "imputation"], "left")
 
-def _run_by_ranges(model: _Model, inputs: DataFrame, times: int) -> DataFrame:
-    """The fills of each imputation, from one Spark job per step."""
+        def filled(i: int, name: str) -> Column:
+            fill = F.expr(f"_filled[{i}]" if i in self.targets else "NULL").cast(self.table.schema[name].dataType)
+            return F.coalesce(F.expr(finite(quoted(name))), fill)
 
-    def first_blocks(with_gaps: bool) -> _Stored:
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for group in itertools.batched(map(model.start, batches), 16):
-                records = model.unpack(part.tobytes() for part in group)
-                yield model.pack(records[records["gap"].any(axis=1) == with_gaps], 0)
+        copies = copies.withColumns({name: filled(i, name) for i, name in enumerate(self.columns)})
+        return copies.select(*map(quoted, self.table.drop("_row").columns), "imputation")
 
-        return _store(model, spread(inputs).mapInArrow(pack, _BLOCK_SCHEMA))
 
-    spark = inputs.sparkSession
-    complete, incomplete = side_by_side(spark, [partial(first_blocks, False), partial(first_blocks, True)])
+def _fills_by_ranges(problem: _Problem, times: int) -> DataFrame:
+    spark, targets = problem.table.sparkSession, problem.targets
+    parts = [problem.start.where(f"array_contains(gaps, true) = {flag}") for flag in (False, True)]
+    (complete, fixed_sums), first = side_by_side(spark, [partial(_store, problem, part, targets[0]) for part in parts])
 
     def run(imputation: int) -> DataFrame:
-        state = incomplete
-        for number in range(len(model.targets)):
-            step = model.step(imputation, number, complete.sums + state.sums)
-            state = _store(model, _fill_by_ranges(model, step, number, complete, state))
-        return state.blocks.mapInArrow(
-            lambda batches: (_fills(model.unpack(b["records"].to_pylist()), imputation) for b in batches),
-            _FILL_SCHEMA,
-        )
+        incomplete, sums = first
+        for number, target in enumerate(targets):
+            step = _Step.solve(target, fixed_sums + sums, problem.sd, imputation, number)
+            filled = _fill(problem, step, complete.union(incomplete))
+            incomplete, sums = _store(problem, filled, targets[(number + 1) % len(targets)])
+        return incomplete.select("_row", *named(imputation=str(imputation), _filled=_array(problem.names)))
 
     runs = [partial(run, imputation) for imputation in range(1, times + 1)]
-    return reduce(DataFrame.unionByName, side_by_side(spark, runs))
+    return reduce(DataFrame.union, side_by_side(spark, runs))
+
+
+def _store(problem: _Problem, rows: DataFrame, target: int) -> tuple[DataFrame, np.ndarray]:
+    """Store rows, and take the sums of products over those in which ``target`` was observed."""
+    scaled = zip(problem.names, problem.mean, problem.sd)
+    terms = ["1D", *(f"(({x} - {double(mean)}) / {double(sd)})" for x, mean, sd in scaled)]
+    pairs = np.triu_indices(len(terms))
+    products = (f"sum(if(gaps[{target}], 0D, {terms[a]} * {terms[b]}))" for a, b in zip(*pairs))
+    stored, found = checkpoint_and_measure(rows, sums=_array(products))
+    sums = np.zeros((len(terms), len(terms)))
+    sums[pairs] = sums.T[pairs] = [total or 0.0 for total in found["sums"]]
+    return stored, sums
+
+
+def _fill(problem: _Problem, step: _Step, rows: DataFrame) -> DataFrame:
+    """The incomplete rows, with the gaps of one column filled anew."""
+    target, is_gap = problem.names[step.target], f"gaps[{step.target}]"
+    terms = zip(step.slopes, problem.names, problem.mean)
+    fitted = " + ".join(f"{double(slope)} * ({x} - {double(mean)})" for slope, x, mean in terms)
+    jitter = f"{double(_JITTER)} * (ticket * {double(step.jitter_multiple)} % 1)"
+    predicted = rows.selectExpr("*", f"{fitted} + {jitter} AS prediction")
+    share = range_sample_share(rows.sparkSession, problem.size, busy_width(rows.sparkSession))
+    sample = predicted.where(f"ticket < {double(share)}").selectExpr("prediction", is_gap).toArrow()
+    cell, first, home, last = _routes(*(column.to_numpy() for column in sample.columns), problem.donors)
+
+    window = "IGNORE NULLS OVER (PARTITION BY _range ORDER BY prediction, offer)"
+    nearby = _array(f"{side}(offer, {i + 1}) {window}" for side in ("lag", "lead") for i in range(problem.donors))
+    closest = "sort_array(transform(nearby, donor -> struct(abs(donor.prediction - prediction), donor.value)))"
+    pick = f"int(ticket * {double(step.pick_multiple)} % 1 * least({problem.donors}, size(nearby)))"
+    cells = [f"if({is_gap}, {closest}[{pick}].value, {x}) AS {x}" if x == target else x for x in problem.names]
+    return (
+        predicted.selectExpr("*", f"{cell} AS cell")
+        .selectExpr("*", f"explode(if({is_gap}, array({home}), sequence({first}, {last}))) AS _range")
+        # Only an incomplete row in its own range travels whole; a donor is just an offer.
+        .selectExpr(
+            "_range",
+            "prediction",
+            f"if({is_gap}, NULL, struct(prediction, {target} AS value)) AS offer",
+            f"if(_range = {home} AND array_contains(gaps, true), struct({', '.join(rows.columns)}), NULL) AS own",
+        )
+        .selectExpr("own.*", "prediction", f"{nearby} AS nearby")
+        .where("_row IS NOT NULL")
+        .withColumn("nearby", F.array_compact("nearby"))
+        .selectExpr("_row", "ticket", "gaps", *cells)
+    )
 
 
-def _fill_by_ranges(model: _Model, step: _Step, number: int, complete: _Stored, state: _Stored) -> DataFrame:
-    """Shuffle incomplete records and offers into ranges of prediction, and fill each range.
+def _routes(predictions: np.ndarray, is_gap: np.ndarray, donors: int) -> tuple[str, ...]:
+    """Formulas for a prediction's ``cell`` and, from that, its first, own and last range.
 
     A range takes offers from beyond its ends, as far as the last of the closest donors in the
     sample. The whole table has at least those donors there, so no closer one is ever missed.
     """
-    sample = model.unpack([complete.sample.tobytes(), state.sample.tobytes()])
-    predicted = step.predict(sample)
-    ends = np.concatenate([[-np.inf], range_cuts(predicted), [np.inf]])
-    donors = np.sort(step.offers(sample, predicted).real)
-    padded = np.pad(donors, step.donors, constant_values=(-np.inf, np.inf))
-    next_up = np.searchsorted(donors, ends) + step.donors
-    lowest, highest = padded[next_up[:-1] - step.donors], padded[next_up[1:] + step.donors - 1]
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = model.unpack(batch["records"].to_pylist())
-            prediction = step.predict(records)
-            offers = step.offers(records, prediction)
-            offers = offers[np.argsort(offers.real)]
-            movers = np.flatnonzero(records["gap"].any(axis=1))
-            movers = movers[np.argsort(prediction[movers])]
-            reach = zip(offers.real.searchsorted(lowest), offers.real.searchsorted(highest, "right"))
-            homes = np.split(records.take(movers), prediction[movers].searchsorted(ends[1:-1]))
-            parcels = [
-                {"range": index, "offers": offers[start:stop].tobytes(), "records": home.tobytes()}
-                for index, (home, (start, stop)) in enumerate(zip(homes, reach))
-                if len(home) or start < stop
-            ]
-            if parcels:
-                yield pa.RecordBatch.from_pylist(parcels)
-
-    def fill(parcels: pa.Table) -> pa.Table:
-        records = model.unpack(parcels["records"].to_pylist())
-        step.fill(records, np.frombuffer(b"".join(parcels["offers"].to_pylist()), complex))
-        return pa.table(model.pack(records, number + 1))
-
-    blocks = complete.blocks.unionByName(state.blocks).coalesce(1 + len(ends) // 4)
-    return blocks.mapInArrow(route, _PARCEL_SCHEMA).groupBy("range").applyInArrow(fill, _BLOCK_SCHEMA)
-
-
-def _store(model: _Model, blocks: DataFrame) -> _Stored:
-    side = len(model.mean) + 1
-    stored, found = checkpoint_and_measure(
-        blocks, sample="collect_list(sample)", sums=_array(f"sum(sums[{i}])" for i in range(side * side))
-    )
-    return _Stored(
-        stored.select("records"), model.unpack(found["sample"]), np.reshape(found["sums"], (side, side))
-    )
+    ends = np.concatenate([[-np.inf], range_cuts(predictions), [np.inf]])
+    offers = np.sort(predictions[~is_gap])
+    padded, next_up = np.pad(offers, donors, constant_values=(-np.inf, np.inf)), offers.searchsorted(ends)
+    lowest, highest = padded[next_up[:-1]], padded[next_up[1:] + 2 * donors - 1]
+    edges = np.unique(np.concatenate([ends, lowest, np.nextafter(highest, np.inf)]))[:-1]
+    ranges = highest.searchsorted(edges), ends.searchsorted(edges, "right") - 1, lowest.searchsorted(edges, "right") - 1
+    cell = last_at_most(array_of(np.nan_to_num(edges)), "prediction", len(edges))
+    return cell, *(f"{array_of(numbers, 'int')}[cell]" for numbers in ranges)
 
 
-def _run_as_one_range(model: _Model, inputs: DataFrame, times: int) -> DataFrame:
-    """The fills of each imputation, for a table that was measured to fit a task."""
+def _fills_in_one_task(problem: _Problem) -> DataFrame:
+    names, mean, sd, targets, donors = problem.names, problem.mean, problem.sd, problem.targets, problem.donors
 
     def run(rows: pa.Table) -> pa.Table:
-        imputation = rows["imputation"][0].as_py()
-        records = model.unpack(model.start(batch).tobytes() for batch in rows.to_batches())
-        for number in range(len(model.targets)):
-            step = model.step(imputation, number, model.sums(records, number))
-            step.fill(records, step.offers(records, step.predict(records)))
-        return pa.table(_fills(records[records["gap"].any(axis=1)], imputation))
-
-    return (
-        inputs.select("*", *named(imputation=f"explode(sequence(1, {times}))"))
-        .repartitionById(times, "imputation")
-        .groupBy("imputation")
-        .applyInArrow(run, _FILL_SCHEMA)
-    )
-
-
-def _fills(records: np.ndarray, imputation: int) -> pa.RecordBatch:
-    cells = pa.FixedSizeListArray.from_arrays(records["x"].ravel(), records["x"].shape[1])
-    numbers = np.full(len(records), imputation, dtype=np.int32)
-    return pa.record_batch(
-        {"_row": records["row"], "imputation": numbers, "_filled": cells.cast(pa.list_(pa.float64()))}
-    )
+        x, gaps = np.column_stack([rows[name] for name in names]), np.array(rows["gaps"].to_pylist())
+        ticket = rows["ticket"].to_numpy()
+        for number, target in enumerate(targets):
+            seen = ~gaps[:, target]
+            terms = np.column_stack([np.ones(seen.sum()), (x[seen] - mean) / sd])
+            step = _Step.solve(target, terms.T @ terms, sd, 1, number)
+            prediction = sum(step.slopes[:, None] * (x - mean).T) + _JITTER * (ticket * step.jitter_multiple % 1)
+            for row in np.flatnonzero(~seen):
+                closest = np.lexsort([x[seen, target], np.abs(prediction[seen] - prediction[row])])[:donors]
+                x[row, target] = x[seen, target][closest[int(ticket[row] * step.pick_multiple % 1 * len(closest))]]
+        return rows.select(["_row", "imputation"]).append_column("_filled", pa.array(x.tolist()))
+
+    whole = problem.start.withColumn("imputation", F.lit(1)).groupBy("imputation")
+    return whole.applyInArrow(run, "_row long, imputation int, _filled array<double>")
 
 
 def _array(formulas: Iterable[str]) -> str:

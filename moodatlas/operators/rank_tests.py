@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.sql import double, named, quoted
 from moodatlas.functions.tails import as_column, chi_squared_tail
+from moodatlas.operators.joins import with_single_row
 from moodatlas.operators.ordering import distribution, observations, with_range
 from moodatlas.operators.pairs import label_pairs
 from moodatlas.operators.quantiles import sketch
@@ -82,13 +84,25 @@ def pairwise_rank_test(ranks: DataFrame, label: str, alpha: float = 0.05) -> Dat
     (Siegel and Castellan; no tie correction).
     """
     ranks, found = checkpoint_and_measure(ranks, labels="count(*)")
-    z = -NormalDist().inv_cdf(alpha / max(found["labels"] * (found["labels"] - 1), 2))
-    gap = "abs(shift_a - shift_b)"
-    critical = f"{double(z)} * sqrt(total_a / 12 * (total_a + 1) * (1 / n_a + 1 / n_b))"
     return label_pairs(ranks, label).select(
-        quoted(f"{label}_a"),
-        quoted(f"{label}_b"),
-        "mean_rank_a",
-        "mean_rank_b",
-        *named(obs_dif=gap, critical_dif=critical, differs=f"{gap} > {critical}"),
+        quoted(f"{label}_a"), quoted(f"{label}_b"), "mean_rank_a", "mean_rank_b", *_verdict(found["labels"], alpha)
     )
+
+
+def rank_test_against(ranks: DataFrame, label: str, chosen: Column, alpha: float = 0.05) -> DataFrame:
+    """The rows of :func:`pairwise_rank_test` that involve one label, without forming the other pairs.
+
+    The columns of the ``chosen`` label end in ``_a``. There are no rows if it has no values.
+    """
+    ranks, found = checkpoint_and_measure(ranks, labels="count(*)")
+    one = ranks.where(F.col(quoted(label)) == chosen).toDF(*(f"{name}_a" for name in ranks.columns))
+    pairs = with_single_row(ranks.toDF(*(f"{name}_b" for name in ranks.columns)), one)
+    is_pair = f"{quoted(f'{label}_a')} != {quoted(f'{label}_b')}"
+    return pairs.where(is_pair).select("*", *_verdict(found["labels"], alpha))
+
+
+def _verdict(labels: int, alpha: float) -> list[Column]:
+    z = -NormalDist().inv_cdf(alpha / max(labels * (labels - 1), 2))
+    gap = "abs(shift_a - shift_b)"
+    critical = f"{double(z)} * sqrt(total_a / 12 * (total_a + 1) * (1 / n_a + 1 / n_b))"
+    return named(obs_dif=gap, critical_dif=critical, differs=f"{gap} > {critical}")

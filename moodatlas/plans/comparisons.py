@@ -1,6 +1,7 @@
 """Do the states really differ, which ones, and how far can their ranking be trusted?"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint
 from moodatlas.functions.sql import named, over
@@ -32,6 +33,20 @@ def kruskal_pairwise(spark: SparkSession, data_dir: str, alpha: float = 0.05) ->
     return rank_tests.pairwise_rank_test(_mean_ranks(spark, data_dir), "state", alpha)
 
 
+def exact_state_pairs(
+    spark: SparkSession, data_dir: str, state: str = "Velmora", alpha: float = 0.05
+) -> DataFrame:
+    """Compare one state, named in full but in any case, with each of the others by mean rank."""
+    pairs = rank_tests.rank_test_against(_mean_ranks(spark, data_dir), "state", F.upper(F.lit(state)), alpha)
+    return pairs.select(
+        *named(state="state_a", other_state="state_b", n="n_a", other_n="n_b"),
+        *named(mean_rank="mean_rank_a", other_mean_rank="mean_rank_b"),
+        "obs_dif",
+        "critical_dif",
+        "differs",
+    )
+
+
 def approx_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the states' mean ranks and the rank test's statistic without ranking every score."""
     ranks = checkpoint(rank_tests.sketched_mean_ranks(all_scores(spark, data_dir), "score", "state"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodatlas.functions.numeric import clamp, finite
 from moodatlas.functions.sql import named
 from moodatlas.operators.correlation import complete_rows, correlations, member_correlations
-from moodatlas.operators.imputation import impute, impute_repeatedly
+from moodatlas.operators.imputation import impute, impute_repeatedly, impute_summary
 from moodatlas.operators.quantiles import profile_columns
 from moodatlas.operators.ranking import with_colour_classes
 from moodatlas.operators.regions import with_factors
@@ -22,7 +22,7 @@ def state_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completed_state_factors(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Fill the gaps in the states' living conditions, with mood and size as further predictors."""
-    return impute(state_factor_table(spark, data_dir), "state", FACTORS, ["avg_sent", "n"], seed=seed)
+    return impute_summary(state_factor_table(spark, data_dir), "state", FACTORS, ["avg_sent", "n"], seed=seed)
 
 
 def score_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

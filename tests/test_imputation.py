@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from moodatlas.operators.imputation import impute, impute_repeatedly
+from moodatlas.operators.imputation import impute, impute_repeatedly, impute_summary
 from moodatlas.plans import living_conditions
 from moodatlas.session import ROWS_PER_TASK
 from moodatlas.sources.tables import FACTORS
@@ -43,10 +43,12 @@ def test_splitting_the_table_changes_no_fill(spark):
     def completed(rows):
         return rows_of(impute_repeatedly(rows, "id", ["a", "b", "c"], times=2, sweeps=2, seed=3))
 
-    in_one_piece = completed(table)
+    in_few_ranges = completed(table)
+    in_one_piece = impute_summary(table, "id", ["a", "b", "c"], sweeps=2, seed=3)
+    assert_rows(in_one_piece, [row[:4] for row in in_few_ranges if row[4] == 1], rel=0, tolerance=0)
     with settings(spark, {ROWS_PER_TASK: "100"}):
-        assert_rows(completed(table.repartition(5)), in_one_piece, rel=0, tolerance=0)
-    assert len(in_one_piece) == 2 * len(cells) > len({row[:4] for row in in_one_piece}) > len(cells)
+        assert_rows(completed(table.repartition(5)), in_few_ranges, rel=0, tolerance=0)
+    assert len(in_few_ranges) == 2 * len(cells) > len({row[:4] for row in in_few_ranges}) > len(cells)
 
 
 def test_odd_columns(spark, any_size):
