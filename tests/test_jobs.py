@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from moodatlas import cli
-from moodatlas.jobs import analysis, scoring
+from moodatlas.jobs import analysis, diagnostics, fitting, scoring
 from moodatlas.jobs.running_moments import merge_load
 from moodatlas.operators.regions import map_table
 from moodatlas.sources.folders import read_tables
+from moodatlas.sources.posts import FaultyFeedError
 from tests.small_world import ABROAD, DISTRICT, NORTH, post_line, scorer_paths, write_table
 from tests.support import assert_rows, keyed
 
@@ -66,6 +67,52 @@ def test_scoring_replaces_partial_output_and_resumes_from_finished_output(spark,
     assert_rows(analysis.rank_states(spark, str(output))["states"], [("NÓRTH", 2), ("CENTRE, F.D.", 2)])
 
 
+def test_a_strict_run_names_its_first_fault_and_keeps_the_last_output(spark, tmp_path):
+    paths = {**scorer_paths(spark, tmp_path), "output": f"{tmp_path}/out", "tiling": f"{tmp_path}/tiling"}
+
+    def run(name, lines):
+        feed = write_table(spark, tmp_path / f"{name}.parquet", "post_lines", list(enumerate(lines)))
+        return scoring.score_posts(spark, feed, **paths, strict=True)
+
+    harmless = [post_line(1, "good", NORTH), '{"text": ""}', '{"text": null, "coordinates": null}']
+    assert_rows(run("clean", harmless), [("NÓRTH", 0.5)])
+    written, tiles = sorted(tmp_path.glob("out/*")), sorted(tmp_path.glob("tiling/*/*/part-*"))
+    with pytest.raises(FaultyFeedError, match="4 faulty lines; line 3 is missing_key"):
+        run("raw", [*harmless, '{"text": null}', "{cut", " ", '{"coordinates": null}'])
+    assert sorted(tmp_path.glob("out/*")) == written
+    assert_rows(run("next", [post_line(2, "bad", DISTRICT)]), [("CENTRE, F.D.", -1.0)])
+    assert tiles and sorted(tmp_path.glob("tiling/*/*/part-*")) == tiles
+
+
+@pytest.mark.parametrize("robust", [True, False])
+def test_a_fit_runs_from_score_files_to_the_report_on_its_saved_draws(spark, tmp_path, robust):
+    values = np.random.default_rng(0).normal(0.2, 0.3, 400)
+    (tmp_path / "scores.csv").write_text("".join(f"North,{x}\nEast,{x}\nflat,1\n" for x in values) + "Few,1\nFew,0")
+    output = f"{tmp_path}/fit"
+    spark.range(3).write.parquet(f"{output}/draws")
+    report = fitting.fit_states(spark, f"{tmp_path}/scores.csv", output, ["north", "FLAT", "few"], robust)
+    found = keyed(report, "state", "param")
+    assert set(found) == {("NORTH", "mu"), ("NORTH", "sigma")}
+    mu, error = found["NORTH", "mu"], values.std() / 20
+    assert (mu.n, mu.chains, mu.draws) == (400, 3, 20_001) and mu.ess > 10_000 and mu.psrf < 1.01
+    expected = values.mean() + error * np.array([0, 0, 0, -1.96, 1.96])
+    assert (mu.mean, mu.median, mu.mode, mu.hdi_low, mu.hdi_high) == pytest.approx(expected, abs=0.4 * error)
+
+    tables = read_tables(spark, output)
+    assert_rows(tables["histogram"].groupBy("param").sum("n"), [("mu", 20_001)])
+    assert_rows(tables["trace"].groupBy("param").count(), [("mu", 20_001)])
+    assert_rows(diagnostics.summarise_draws(spark, f"{output}/draws"), tables["summary"])
+    again = diagnostics.diagnose_chains(spark, f"{output}/draws", "mu")
+    assert_rows(again["report"], tables["report"].where("param = 'mu'"))
+    assert set(tables) == {*again, "summary", "histogram"}
+
+
+def test_pairs_can_be_chosen_by_a_whole_name(spark, tmp_path):
+    (tmp_path / "scores.csv").write_text("South,0.1\nWest South,0.2\nEast,0.3\n")
+    chosen = analysis.compare_states(spark, f"{tmp_path}/scores.csv", state="south")["chosen_pairs"]
+    assert_rows(chosen.select("pair"), [("EAST-SOUTH",), ("SOUTH-WEST SOUTH",)])
+
+
 def test_scoring_refuses_to_write_over_its_input(spark, tmp_path):
     (tmp_path / "part-00000").write_text(post_line(1, "good", NORTH))
     with pytest.raises(ValueError, match="lie apart"):
