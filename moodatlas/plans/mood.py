@@ -5,12 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodatlas.checkpoints import checkpoint
+from moodatlas.checkpoints import checkpoint, output_folder
 from moodatlas.functions.numeric import comparable
 from moodatlas.functions.sql import named, over
 from moodatlas.functions.text import emoticon_balance
 from moodatlas.functions.times import utc_date
 from moodatlas.jobs.scoring import state_outlines
+from moodatlas.operators.neighbours import local_moran, touching
 from moodatlas.operators.ordering import with_positions
 from moodatlas.operators.outlines import Outlines
 from moodatlas.operators.polarity import Lexicon, score_with
@@ -25,7 +26,9 @@ from moodatlas.plans.inputs import (
     scored_posts,
     state_scorer,
 )
+from moodatlas.session import side_by_side
 from moodatlas.sources.boundaries import COUNTY_LEVEL, with_polygons
+from moodatlas.sources.folders import write_tables
 from moodatlas.sources.posts import with_text
 from moodatlas.sources.tables import load
 
@@ -224,6 +227,24 @@ def county_sentiment_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geographic_influence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Measure how far the mean scores of touching counties resemble each other.
+
+    The result and the table of ``neighbours`` are stored under ``output``, by default a new shared folder.
+    """
+    counties = checkpoint(with_polygons(load(spark, data_dir, "boundaries").where(f"adm_level = {COUNTY_LEVEL}")))
+    pairs, moods = side_by_side(
+        spark,
+        [
+            lambda: checkpoint(touching(counties)),
+            lambda: checkpoint(_mood_by_feature(spark, data_dir, Outlines(counties, ["feature_id"]))),
+        ],
+    )
+    everywhere = counties.select("feature_id").join(moods, "feature_id", "left").fillna(0, "n")
+    tables = {"influence": local_moran(everywhere, pairs, "avg_sent"), "neighbours": pairs}
+    return write_tables(tables, output_folder(spark, output, "geographic-influence"))["influence"]
+
+
 def _mood_by_feature(spark: SparkSession, data_dir: str, outlines: Outlines) -> DataFrame:
     inside = outlines.locate(geotagged_posts(spark, data_dir)).where("feature_id IS NOT NULL")
     return _lexicon(spark, data_dir).score(inside).groupBy("feature_id").agg(*named(**_MEAN_SCORE))
