@@ -1,9 +1,10 @@
-"""Seeded draws, bounded samples and skew-proof joins that the corpus operators share."""
+"""Bounded samples and skew-proof joins that the corpus operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodatlas.functions.sql import double, named, quoted
+from moodatlas.functions.numeric import uniform
+from moodatlas.functions.sql import named, quoted
 from moodatlas.session import shuffle_width
 
 # At most this many keys are salted, so any other key holds less than one in this many rows.
@@ -11,11 +12,6 @@ _HOT_KEYS = 10_000
 _ROWS_PER_SALT = 100
 
 
-def uniform(*formulas: object) -> str:
-    """A formula for a number in [0, 1) that looks random but depends on ``formulas`` alone."""
-    return f"(shiftrightunsigned(xxhash64({', '.join(map(str, formulas))}), 11) / {double(2**53)})"
-
-
 def bounded_sample(table: DataFrame, size: int, key: str, seed: int, rows: int | None = None) -> DataFrame:
     """At most ``size`` rows, chosen and ordered by a hash of the column ``key``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
 from moodatlas.functions.sql import named, over, quoted
-from moodatlas.llm.vectors import Vectors, cosines, has_direction, matrix, unit
+from moodatlas.llm.vectors import Vectors, cosines, has_direction, matrix
 from moodatlas.session import shuffle_width
 
 _SHARD = "shard int, ids binary, vectors binary, starts binary, rows binary, places binary"

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint
-from moodatlas.functions.sql import array_of, evaluated_once, named, over
-from moodatlas.llm.frames import uniform, whole_row
+from moodatlas.functions.numeric import uniform
+from moodatlas.functions.sql import array_of, evaluated_once, last_at_most, named, over
+from moodatlas.llm.frames import whole_row
 from moodatlas.operators.joins import Lookup
 from moodatlas.session import shuffle_width
 
@@ -50,7 +51,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     cuts = Lookup(matrix.select("part", *named(starts=starts)))
 
     runs = math.ceil(_RUNS_PER_PARTITION * len(sizes) / shards)
-    shard = _last_at_most("starts", f"position % {1 << _ROW_BITS}", shards)
+    shard = last_at_most("starts", f"position % {1 << _ROW_BITS}", shards)
     routed = (
         cuts.join(permuted, "part")
         .select("row", "position", evaluated_once(shard=shard, draw=f"xxhash64({seed}, 'receive', position)"))
@@ -85,7 +86,7 @@ def communication_matrix(
     )
     half = "int(size(sizes) div 2)"
     for level in range(1, (len(sizes) - 1).bit_length() + 1):
-        drawn = _multivariate_hypergeometric("sent", _total(f"slice(sizes, 1, {half})"), seed, level, "part")
+        drawn = _multivariate_hypergeometric("sent", _total(f"slice(sizes, 1, {half})"), seed, f"{level}, part")
         halves = f"""inline(array(
             struct(part, slice(sizes, 1, {half}) AS sizes, drawn AS sent),
             struct(part + {half} AS part, slice(sizes, {half} + 1, size(sizes)) AS sizes,
@@ -96,7 +97,7 @@ def communication_matrix(
     return nodes.select("part", "sent")
 
 
-def hypergeometric(pool: str, marked: str, draws: str, *seeds: object) -> str:
+def hypergeometric(pool: str, marked: str, draws: str, seed: int, identity: str) -> str:
     """A formula for how many ``marked`` items are among ``draws`` taken at random from ``pool``.
 
     It walks through the possible counts and lets each replace the choice so far with its share of
@@ -112,13 +113,13 @@ def hypergeometric(pool: str, marked: str, draws: str, *seeds: object) -> str:
         sequence({least}, {most}),
         struct(0L AS choice, 1D AS odds),
         (walk, x) -> struct(
-            if({uniform(*seeds, "x")} * walk.odds < 1, x, walk.choice) AS choice, 1 + walk.odds * {fall} AS odds),
+            if({uniform(seed, f"{identity}, x")} * walk.odds < 1, x, walk.choice) AS choice, 1 + walk.odds * {fall} AS odds),
         walk -> walk.choice)"""
 
 
-def _multivariate_hypergeometric(kinds: str, draws: str, *seeds: object) -> str:
+def _multivariate_hypergeometric(kinds: str, draws: str, seed: int, identity: str) -> str:
     """A formula for the numbers of each kind among ``draws`` items; ``kinds`` is an array of counts."""
-    count = hypergeometric("urn.pool", "marked", "urn.draws", *seeds, "size(urn.taken)")
+    count = hypergeometric("urn.pool", "marked", "urn.draws", seed, f"{identity}, size(urn.taken)")
     return f"""aggregate(
         {kinds},
         struct(CAST(array() AS array<bigint>) AS taken, {_total(kinds)} AS pool, {draws} AS draws),
@@ -129,9 +130,3 @@ def _multivariate_hypergeometric(kinds: str, draws: str, *seeds: object) -> str:
 
 def _total(counts: str) -> str:
     return f"aggregate({counts}, 0L, (total, n) -> total + n)"
-
-
-def _last_at_most(ascending: str, value: str, length: int) -> str:
-    """A formula for the last index of an array whose entry is at most ``value``, by bisection."""
-    steps = array_of((1 << bit for bit in reversed(range(length.bit_length()))), "int")
-    return f"aggregate({steps}, 0, (i, step) -> if(get({ascending}, i + step) <= {value}, i + step, i))"
