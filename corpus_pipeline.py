@@ -9,7 +9,6 @@ so a lost executor repeats part of one stage at most.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import run_folder
 from moodatlas.llm import mixing, queries, simhash
