@@ -4,8 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodatlas.checkpoints import checkpoint_and_measure
+from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
 from moodatlas.functions.sql import named
+from moodatlas.llm.frames import join_salted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,16 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the bigint columns ``node`` and ``other``, in either order; repeats, loops and
     nulls are ignored. Each pass hooks a node's neighbours onto the smallest of them and moves every
     link on to its target's parent, until only stars remain. No group is ever gathered: parents
-    come from a partial aggregate, and adaptive execution splits the join of a hub's many links.
+    come from a partial aggregate, and the links of a hub are salted when they look them up.
     """
     edges, moved = _stored(links.select("node", "other", F.lit(True).alias("moved")))
     while moved:
-        parents = edges.groupBy("node").agg(*named(parent="min(other)")).hint("merge")
-        onward = parents.select(*named(other="node", beyond="parent"))
+        ends = edges.selectExpr("stack(2, node, other, other, NULL) AS (node, parent)")
+        nodes = checkpoint(ends.groupBy("node").agg(*named(parent="min(parent)", copies="count(*)")))
+        hooked = join_salted(edges, nodes, "node").drop("copies")
         edges, moved = _stored(
-            edges.join(parents, "node")
-            .join(onward, "other", "left")
-            .select(
+            join_salted(hooked, nodes.toDF("other", "beyond", "copies"), "other").select(
                 *named(
                     node="if(other = parent, node, parent)",
                     other="coalesce(beyond, other)",
