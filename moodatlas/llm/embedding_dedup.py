@@ -145,34 +145,46 @@ def _table_links(coded: DataFrame, tables: HammingTables, threshold: float, bloc
     Buckets are sized from ids alone. Vectors travel only to those that hold a pair to compare.
     """
     last = tables.projection.shape[1] // tables.width - 1
+    bucket = "label, tab, substring(code, 4 * tab + 1, 4)"
     entries = coded.select("*", *named(tab=f"explode(sequence(0, {last}))")).select(
-        "id", "core", *named(bucket="struct(label, tab, substring(code, 4 * tab + 1, 4) AS bits)")
+        "id", "core", "tab", *named(bucket=f"xxhash64({bucket})")
     )
     # The largest core of a bucket gets blocks of its own, which are not compared with each other.
+    in_cores = entries.where("core >= 0").groupBy("bucket", "core").agg(*named(inside="count(*)"))
     buckets = checkpoint(
-        entries.groupBy("bucket", "core")
-        .count()
+        entries.where("core < 0")
+        .select("bucket")
+        .unionByName(in_cores, allowMissingColumns=True)
         .groupBy("bucket")
-        .agg(*named(copies="sum(count)", main="max(if(core >= 0, struct(count, core), NULL))"))
-        .select("*", *named(main_core="main.core", inside="coalesce(main.count, 0)"))
+        .agg(
+            *named(
+                copies="sum(coalesce(inside, 1))",
+                main_core="max_by(core, inside)",
+                inside="coalesce(max(inside), 0)",
+            )
+        )
         .where("copies > greatest(inside, 1)")
-        .select("*", *named(loose_blocks=f"int(ceil((copies - inside) / {block_rows}))"))
-        .select("bucket", "copies", "main_core", "loose_blocks", *named(core_blocks=f"int(ceil(inside / {block_rows}))"))
+    )
+    blocks = named(
+        loose_blocks=f"int(ceil((copies - inside) / {block_rows}))",
+        core_blocks=f"int(ceil(inside / {block_rows}))",
     )
     block = """int(if(core <=> main_core,
         loose_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), loose_blocks)))"""
     facing = "explode(sequence(0, loose_blocks - 1 + if(block < loose_blocks, core_blocks, 0)))"
-    tile = "struct(bucket, least(block, facing) AS low, greatest(block, facing) AS high)"
+    # A tile is named by the bucket itself, so buckets whose hashes collide are still kept apart.
+    tile = f"unhex(md5(to_json(struct({bucket}, least(block, facing), greatest(block, facing)))))"
+    compare = partial(_compared, tables=tables, threshold=threshold)
     return (
         join_salted(entries, buckets, "bucket")
-        .join(coded.select("id", "code", "vector", *named(own="copies")).hint("merge"), "id")
+        .join(coded.drop("core").withColumnRenamed("copies", "own").hint("merge"), "id")
+        .select("*", *blocks)
         .select("*", *named(block=block))
         .select("*", *named(facing=facing))
-        .select("id", "own", "core", "code", "vector", "bucket.tab", *named(tile=tile, side="int(sign(block - facing))"))
+        .select("id", "own", "core", "code", "vector", "tab", *named(tile=tile, side="sign(block - facing)"))
         .repartition("tile")
         .sortWithinPartitions("tile", "side")
-        .withColumn("tile", F.expr("unhex(md5(to_json(tile)))"))
-        .mapInArrow(partial(_compared, tables=tables, threshold=threshold), "node bigint, other bigint, links bigint")
+        .mapInArrow(compare, "node bigint, other bigint, links bigint")
     )
 
 
