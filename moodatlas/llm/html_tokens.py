@@ -38,6 +38,10 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Classes such as "has-sidebar" or "tag-cookies" describe an element's content, not the element.
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+_WORDLIKE = re.compile(r"\w")
+# A menu has at least this many links, and a story this many words unless it fills most of the page.
+_LEAST_MENU = 3
+_LEAST_STORY = 100
 
 
 @dataclass(slots=True, eq=False)
@@ -55,9 +59,14 @@ class Element:
     in_claim: bool = False
     is_furniture: bool = False
     may_be_wrapper: bool = False
-    in_article: bool = False
+    in_menu: bool = False
+    # "article" or "outside", or "unmarked" where the article may be if the page does not mark it.
+    zone: str = "outside"
+    classes: str = ""
+    has_landmark: bool = False
     has_headline: bool = False
     words: int = 0
+    links: int = 0
 
 
 @dataclass(slots=True)
@@ -87,7 +96,6 @@ def tokenise(page: str) -> list[Token]:
         if end > done:
             text = html.unescape(page[done:end])
             tokens.append(Token(top, done, text, len(text.split())))
-            top.words += 0 if top.in_link else tokens[-1].words
 
     def close(name: str, end: int) -> Element:
         nonlocal top
@@ -118,7 +126,8 @@ def tokenise(page: str) -> list[Token]:
             top = element
             is_open[name] += 1
     add_text(len(page))
-    _find_zones(elements)
+    _find_furniture(elements, tokens)
+    _find_zones(elements, tokens)
     return tokens
 
 
@@ -139,7 +148,8 @@ def _opened(name: str, attributes: str, parent: Element, start: int, end: int) -
     elif name in ("div", "section", "td") and words & _ARTICLE_WORDS:
         element.claim = 1
     element.in_claim = parent.in_claim or element.claim > 1
-    element.has_headline = name == "h1" or element.claim == 2
+    element.has_landmark = name == "h1" or element.claim > 1
+    element.classes = values.get("class", "")
 
     is_hidden = (
         "hidden" in values
@@ -154,29 +164,58 @@ def _opened(name: str, attributes: str, parent: Element, start: int, end: int) -
     return element
 
 
-def _find_zones(elements: list[Element]) -> None:
-    """Settle which elements are page furniture, and which lie in the article that the page marks."""
-    own = [(element.words, element.has_headline) for element in elements]
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.has_headline |= element.has_headline or element.claim == 3
-    # A form or a "sidebar-layout" around the headline and most of the words is the page itself.
+def _find_furniture(elements: list[Element], tokens: list[Token]) -> None:
+    """Settle which elements are furniture, and which are nothing but a list of links."""
+    _add_up(elements, tokens)
     for element in elements[1:]:
-        wraps_page = element.may_be_wrapper and element.has_headline and 3 * element.words > 2 * elements[0].words
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not wraps_page
+        # A form or a "sidebar-layout" around the headline and most of the words is the page itself.
+        is_page = element.may_be_wrapper and element.has_landmark and 3 * element.words > 2 * elements[0].words
+        element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_page
+        is_menu = element.name in _BLOCKS and element.words <= _LEAST_MENU <= element.links
+        element.in_menu = element.parent.in_menu or is_menu and not element.has_landmark
 
-    for element, counts in zip(elements, own):
-        element.words, element.has_headline = (0, False) if element.is_furniture else counts
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.has_headline |= element.has_headline
+
+def _find_zones(elements: list[Element], tokens: list[Token]) -> None:
+    """Place each element inside or outside the article, as far as the page shows where that is."""
+    _add_up(elements, [token for token in tokens if not token.element.is_furniture])
+    page = elements[0]
     # Teasers also call themselves articles, but have neither the headline nor much of the text.
-    claimants = [element for element in elements if element.claim and element.words]
-    credible = [element for element in claimants if element.has_headline or 5 * element.words > elements[0].words]
+    credible = [e for e in elements if e.claim and e.words and (e.has_headline or 5 * e.words > page.words)]
     plainest = max((element.claim for element in credible), default=0)
-    credible = [element for element in credible if element.claim == plainest]
-    titled = [element for element in credible if element.has_headline and plainest == 3]
-    for element in titled or credible:
-        element.in_article = True
+    articles = [element for element in credible if element.claim == plainest]
+    if plainest == 3:
+        articles = [element for element in articles if element.has_headline] or articles
+    elif not articles or any(element.has_headline for element in articles):
+        articles = _around_headline(elements, articles or [page])
+    for element in articles:
+        element.zone = "article" if plainest else "unmarked"
     for element in elements[1:]:
-        element.in_article |= element.parent.in_article
+        element.zone = element.parent.zone if element.zone == "outside" else element.zone
+
+
+def _around_headline(elements: list[Element], bounds: list[Element]) -> list[Element]:
+    """The smallest story around the headlines and its like siblings, if that lies within ``bounds``."""
+    headlines = [element for element in elements if element.name == "h1" and element.words] or elements[:1]
+    story = headlines[-1]
+    while story.start > headlines[0].start or story.words < min(_LEAST_STORY, 2 * elements[0].words / 3):
+        story = story.parent
+    if not any(bound.start <= story.start and story.end <= bound.end for bound in bounds):
+        return bounds
+    return [e for e in elements if e is story or e.parent is story.parent and e.classes == story.classes != ""]
+
+
+def _add_up(elements: list[Element], tokens: list[Token]) -> None:
+    """Count in each element what the given tokens put into it and into all below it."""
+    for element in elements:
+        element.words, element.links, element.has_headline = 0, 0, False
+    for token in tokens:
+        element = token.element
+        if token.words and _WORDLIKE.search(token.text):
+            element.words += 0 if element.in_link else token.words
+            element.links += element.in_link
+            element.has_headline |= element.block == "h1"
+    for element in reversed(elements[1:]):
+        element.parent.words += element.words
+        element.parent.links += element.links
+        element.parent.has_headline |= element.has_headline
+        element.parent.has_landmark |= element.has_landmark

@@ -62,8 +62,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 2_000, html: str = "html"
     @F.arrow_udf("content_start int, content_end int")
     def marked_region(sources: pa.Array) -> pa.Array:
         kind = pa.struct({"content_start": pa.int32(), "content_end": pa.int32()})
-        inside = ([t.offset for t in tokenise(page.as_py() or "") if t.element.in_article] for page in sources)
-        return pa.array([(offsets[0], offsets[-1] + 1) if offsets else (None, None) for offsets in inside], kind)
+        return pa.array([_marked_region(page.as_py() or "") for page in sources], kind)
 
     sample = bounded_sample(pages.select(*named(html=quoted(html))), max_pages, "html", seed)
     sample = sample.repartition(busy_width(pages.sparkSession))
@@ -151,13 +150,18 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
 
 
 def _in_context(tokens: list[Token]) -> list[tuple[Token, Context]]:
-    """The tokens to score. Of a piece of furniture, only its own two tags remain."""
-    elsewhere = "outside" if any(token.element.in_article for token in tokens) else "unmarked"
-    return [
-        (token, _context(token, "article" if token.element.in_article else elsewhere))
-        for token in tokens
-        if not (token.element.parent if token.text is None else token.element).is_furniture
-    ]
+    """The tokens to score. Of a menu only the tags remain, and of furniture only its outermost ones."""
+
+    def is_left_out(token: Token) -> bool:
+        element = token.element
+        return element.parent.is_furniture if token.text is None else element.is_furniture or element.in_menu
+
+    return [(token, _context(token, token.element.zone)) for token in tokens if not is_left_out(token)]
+
+
+def _marked_region(page: str) -> tuple[int | None, int | None]:
+    offsets = [token.offset for token in tokenise(page) if token.element.zone == "article"]
+    return (offsets[0], offsets[-1] + 1) if offsets else (None, None)
 
 
 def _context(token: Token, zone: str) -> Context:

@@ -113,7 +113,8 @@ def hypergeometric(pool: str, marked: str, draws: str, seed: int, identity: str)
         sequence({least}, {most}),
         struct(0L AS choice, 1D AS odds),
         (walk, x) -> struct(
-            if({uniform(seed, f"{identity}, x")} * walk.odds < 1, x, walk.choice) AS choice, 1 + walk.odds * {fall} AS odds),
+            if({uniform(seed, f"{identity}, x")} * walk.odds < 1, x, walk.choice) AS choice,
+            1 + walk.odds * {fall} AS odds),
         walk -> walk.choice)"""
 
 

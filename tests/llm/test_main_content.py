@@ -29,6 +29,7 @@ from tests.support import keyed, rows_of
 TITLE, FIRST, SECOND, JUNK, LONG_JUNK = (prose(seed, words) for seed, words in enumerate([5, 70, 40, 9, 300]))
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
 MENU = "<ul>" + "<li><a href='/x?a>b'>Section name</a>" * 6 + "</ul>"
+FRAGMENTS = "< > </ <p <li> </a> <a> <td> </p> <div <nav> <!-- <script> = ' &# w /> <article> <h1> </h1> <main> <form>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article></main><aside>{LONG_JUNK}",
     "named": f"<div id=cookieNotice>{JUNK}</div><div class=post>{STORY}</div><div id=comments><p>{LONG_JUNK}</div>",
@@ -40,6 +41,9 @@ LAYOUTS = {
         f"<form><label>{JUNK}</label><input></form><p>{SECOND}</p><footer>{JUNK}</footer></article>"
     ),
     "replies": f"<article>{STORY}</article><section><article><p>{LONG_JUNK}</p></article></section>",
+    "anonymous replies": f"<div class=a>{STORY}</div><div class=b><div><b>Reader</b><p>{LONG_JUNK}</p></div></div>",
+    "loose main": f"<main>{MENU}<div>{STORY}{MENU}</div><div><p>{LONG_JUNK}</p></div></main>",
+    "in parts": f"<div class=part><h1>{TITLE}</h1><p>{FIRST}</p></div><div class=part><p>{SECOND}</p></div>",
     "teaser": f"<div>{STORY}</div>{MENU}<article>{JUNK}</article>",
     "wrapped": f"<body class='sidebar'><form><div class='page sidebar-left'>{STORY}<nav>{JUNK}</nav></div></form>",
     "cut off": f"<title>{JUNK}</title><NAV>{MENU}</NAV></span><ARTICLE>{STORY}<p class=\"x",
@@ -77,7 +81,7 @@ def test_references_inline_markup_and_white_space(weights):
     assert main_text(page, weights) == "a&b <p> bold link 😀 1 < 2\nx\ny"
 
 
-@given(st.lists(st.sampled_from("< > </ <p <li> </a> <a> <td> </p> <div <nav> <!-- <script> = ' &# w /> <article>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS.split())))
 def test_no_markup_raises(pieces):
     assert "\n\n" not in main_text("".join(pieces), TokenWeights())
 

@@ -58,7 +58,8 @@ def test_null_and_repeated_keys(spark):
     rows = [(5, a), (5, a), (None, a), (7, a), (7, b), (None, c), (None, c), (2, None), (1, ""), *[(9, b)] * 500]
     docs = with_clashing_columns(frame(spark, "documents", rows))
     classes = Counter(rows_of(near_duplicate_classes(docs).select("doc_id", "component_id")))
-    assert classes == {(5, 5): 2, (None, 5): 1, (7, 5): 1, (7, 7): 1, (None, None): 2, (2, 1): 1, (1, 1): 1, (9, 7): 500}
+    leaders = {a: 5, b: 7, c: None, None: 1, "": 1}
+    assert classes == Counter((doc_id, leaders[text]) for doc_id, text in rows)
     kept = drop_near_duplicates(docs)
     assert Counter(rows_of(kept.select("doc_id", "text"))) == Counter([(5, a), (7, b), (None, c), (1, "")])
     assert_clashing_columns_survive(kept)
