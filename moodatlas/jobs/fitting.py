@@ -19,6 +19,8 @@ from moodatlas.session import side_by_side
 from moodatlas.sources.folders import Folder, mark_unfinished, write_tables, writer
 from moodatlas.sources.scores import read_scores
 
+_OVERVIEW = ("n", "chains", "draws", "ess", "mcse", "psrf", "mean", "median", "mode", "hdi_low", "hdi_high")
+
 
 def fit_states(
     spark: SparkSession,
@@ -66,5 +68,5 @@ def fit_states(
         .withColumnRenamed("n", "draws")
         .join(tables["summary"].drop("ess"), parameter)
         .join(sizes.select("state", "n"), "state")
-        .select(*parameter, "n", "chains", "draws", "ess", "mcse", "psrf", "mean", "median", "mode", "hdi_low", "hdi_high")
+        .select(*parameter, *_OVERVIEW)
     )

@@ -186,7 +186,9 @@ def test_the_draws_are_read_once(spark):
             seen.add(len(batch))
             yield batch
 
-    rows = spark.range(500).selectExpr("1 AS fit_id", "'mu' AS param", "id % 2 AS chain", "id AS iter", "sin(id) AS value")
+    rows = spark.range(500).selectExpr(
+        "1 AS fit_id", "'mu' AS param", "id % 2 AS chain", "id AS iter", "sin(id) AS value"
+    )
     source = rows.mapInArrow(counted, rows.schema)
     chains = pack_series(source, ["fit_id", "chain"])
     assert trace(chains).count() == 500 and posterior_summary(chains, ["fit_id"]).count() == 1

@@ -21,6 +21,7 @@ def post(post_id, user, text, point, lang="qaa", day=4):
     return post_id, user, written, written, lang, text, point and {"type": "Point", "coordinates": point}
 
 
+LINES = ["", "{", "{}", '{"text": "a"}', *(post_line(1, "a", point) for point in ([50, 0], [0, -30], [0, 0], [0, 0]))]
 TABLES = {
     "places": [
         (1, 10, 0, "Upton", "North", None, "US"),
@@ -55,9 +56,7 @@ TABLES = {
         post(9, 4, "", [0, 0]),
         post(10, 4, "good", None),
     ],
-    "post_lines": list(
-        enumerate(["", "{", "{}", '{"text": "a"}', *(post_line(1, "a", p) for p in ([50, 0], [0, -30], [0, 0], [0, 0]))])
-    ),
+    "post_lines": list(enumerate(LINES)),
     "scores": [
         (1, "North", 0.5),
         (2, "NORTH", 0.5),
@@ -73,7 +72,8 @@ TABLES = {
 
 EXPECTED = {
     intake.post_line_funnel: [
-        (outcome, stage, n, n / 8) for stage, (outcome, n) in enumerate(zip(intake.OUTCOMES, [1, 1, 1, 1, 0, 1, 1, 2]), 1)
+        (outcome, stage, n, n / 8)
+        for stage, (outcome, n) in enumerate(zip(intake.OUTCOMES, [1, 1, 1, 1, 0, 1, 1, 2]), 1)
     ],
     geography.geocode_distance_audit: [
         ("US", "North", 4, 2, 1, 4.5 / 4, 4.5),
