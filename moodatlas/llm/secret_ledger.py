@@ -80,7 +80,7 @@ class SecretLedger:
 
     def entries(self) -> DataFrame:
         """All that has been scanned so far: ``blob``, ``rule_version`` and ``spans``."""
-        if not Folder(self.spark, self.path).count("part-*"):
+        if self._is_new():
             return self.spark.sql(f"SELECT X'' blob, '' rule_version, CAST(NULL AS {_SPANS}) spans LIMIT 0")
         return self.spark.read.schema(f"blob binary, rule_version string, spans {_SPANS}").parquet(self.path)
 
@@ -89,7 +89,8 @@ class SecretLedger:
 
         ``findings`` lists ``(kind, start, end)`` in code points from 0, the end exclusive, ordered by
         start and then as the rules are. It is empty for a clean, empty or null text. Whatever else
-        names a row, such as a path and a commit, passes through and may be null or repeated.
+        names a row, such as a path and a commit, passes through under any name and may be null or
+        repeated. Texts of any length are scanned whole, and an empty table gives an empty result.
         """
         addressed = versions.select(
             whole_row(versions, "findings"), *named(text=f"coalesce({quoted(text)}, '')")
@@ -116,16 +117,24 @@ class SecretLedger:
         )
 
     def _scan_unseen(self, blobs: DataFrame) -> DataFrame:
-        """The missing ledger rows. Copies collapse before the texts' only shuffle."""
+        """The missing ledger rows. Copies collapse before the texts' only shuffle.
+
+        If few blobs are new, they are picked out by their addresses first, and no other text moves.
+        """
         seen = self._current().groupBy("blob").agg(*named(seen="collect_set(rule_version)"))
         wanted = F.lit([rule.version for rule in self.rules])
         unseen = F.coalesce(F.array_except(wanted, "seen"), wanted)
-        pairs = (
-            blobs.dropDuplicates(["blob"])
-            .join(seen, "blob", "left")
-            .select("blob", "text", unseen.alias("unseen"))
-            .select("blob", F.inline(F.array_compact(F.array(*map(_scan_if_unseen, self.rules)))))
-        )
+
+        def pending(table: DataFrame) -> DataFrame:
+            known = table.dropDuplicates(["blob"]).join(seen, "blob", "left")
+            return known.select(*table.columns, unseen.alias("unseen")).where("size(unseen) > 0")
+
+        addresses = None if self._is_new() else Lookup(pending(blobs.select("blob")))
+        if addresses and addresses.is_small:
+            texts = addresses.join(blobs, "blob").dropDuplicates(["blob"])
+        else:
+            texts = pending(blobs)
+        pairs = texts.select("blob", F.inline(F.array_compact(F.array(*map(_scan_if_unseen, self.rules)))))
         # Spark's regular expressions report no offsets, so these are summed from the lengths.
         end = f"int(sum(step.gap + step.length) {over(['blob', 'rule_version'], 'place')})"
         return (
@@ -135,6 +144,9 @@ class SecretLedger:
             .agg(*named(spans="collect_list(struct(`end` - step.length AS start, `end`)) FILTER (WHERE step.kept)"))
         )
 
+    def _is_new(self) -> bool:
+        return not Folder(self.spark, self.path).count("part-*")
+
     def _current(self) -> DataFrame:
         return self.entries().where(F.col("rule_version").isin([rule.version for rule in self.rules]))
 
