@@ -50,7 +50,8 @@ def embedding_classes(
 
     A vector that is null, zero, holds a null or non-finite component, or is not of the most common
     length links with nothing. A key names one vector: of several, the greatest usable one counts.
-    Rows with a null key are left out.
+    So repeated rows count once, while equal vectors under different keys are linked. Rows with a null
+    key are left out, other columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1).")

@@ -85,6 +85,9 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = DEFAULT_NOTICES, t
 
     Every exact occurrence is reported. An inexact one yields to any overlapping match with fewer
     edits, or with as many and an earlier place. A null or empty text has no words and no matches.
+
+    Every row gives one row, whatever its length and however often it repeats, and an empty table
+    none. Columns with the two names are replaced; all others pass through.
     """
     finder = _Finder(notices)
 

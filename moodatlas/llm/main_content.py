@@ -115,6 +115,9 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html
     Character references are decoded and white space within a block becomes one space. Adverts,
     forms and other furniture that interrupt the region are left out. Of equally good regions the
     first is taken. A page that is null, empty or without words gives the empty string.
+
+    Every row gives one row, repeated or not, and an empty table none. An existing ``text`` column is
+    replaced; all others pass through.
     """
 
     @F.arrow_udf("string")

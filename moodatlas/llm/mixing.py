@@ -84,6 +84,9 @@ def plan_mix(
     ``size`` counts a document's tokens (null: 0). A document gets ``floor(rate)`` copies, and one
     more with a probability of the rate's fraction. That coin is a hash of ``seed`` and ``key``, so
     reruns agree, and rows with equal or null keys share it. Null is a source like any other.
+    Repeated rows each count, and an empty table gives an empty plan. Columns with those four names
+    are replaced; all others pass through.
+
     Only per-source sums are shuffled; the rates come back behind a check of their size.
     """
     name = f"string({quoted(source)})"
@@ -99,9 +102,10 @@ def plan_mix(
     )
 
 
-def mix_sources(docs: DataFrame, weigh: Weigher, size: Column, **options) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weigh: Weigher, size: Column, *, source: str = "source", key: str = "doc_id", **options
+) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as often as :func:`plan_mix` says."""
-    source, key = options.pop("source", "source"), options.pop("key", "doc_id")
     packed = docs.select(whole_row(docs), size.alias("size"), *named(source=quoted(source), doc_id=quoted(key)))
     planned = plan_mix(packed, weigh, F.col("size"), **options)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

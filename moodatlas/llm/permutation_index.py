@@ -54,7 +54,8 @@ class PermutationIndex:
 
         Rows take no part if their key is null, or if their vector is null, zero, holds a null or
         non-finite component, or is not of the most common length. A key names one vector: of
-        several, the greatest counts.
+        several, the greatest counts, so repeated rows count once. Other columns are ignored. An empty
+        table gives an index in which nothing is found.
         """
         vectors = Vectors.of(checkpoint(_by_key(embeddings, key, vector)))
         pivots = _far_apart(vectors.sample(sample_size, seed), n_pivots)

@@ -91,7 +91,10 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: str = "text") -> Column:
-        """The probability of label 1 for a text column. Null and empty texts get the intercept's."""
+        """The probability of label 1, from the whole text and nothing else, so equal texts score alike.
+
+        Null and empty texts get the probability of the intercept alone.
+        """
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
@@ -124,6 +127,7 @@ def train_quality_model(
 
     Labels with a null key or value are ignored. A key with several labels has their mean, and one
     with several texts is learnt once, from the greatest. Without examples every score is 0.5.
+    Other columns of either table are ignored.
     """
     known = (
         labels.select(*named(id=quoted(key), label=f"double({quoted(label)})"))

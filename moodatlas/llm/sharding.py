@@ -33,6 +33,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     The shards' row counts are at most one apart, the first ones being the longer, and every
     arrangement is equally likely. No value is looked at, so nulls, repeated rows and hot keys are
     rows like any other. The same seed and the same partitioned input give the same result.
+
+    With fewer rows than shards, the last shards stay empty. Columns with the two names are replaced;
+    all others pass through. The matrix has a cell per partition and shard, which suits up to a few
+    thousand shards.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, got {shards}.")

@@ -50,7 +50,9 @@ def near_duplicate_classes(
 
     That is the smallest key reachable through fingerprints at most ``max_distance`` bits apart.
     Rows are linked by their texts alone, never by a shared key. A null key is passed over, so
-    ``component_id`` is null only if the whole class has no other.
+    ``component_id`` is null only if the whole class has no other. Null and empty texts have
+    fingerprint 0 and link like any other. Repeated rows each get a row, other columns are ignored,
+    and an empty table gives an empty result.
     """
     prints = checkpoint(docs.select(*named(id=quoted(key)), fingerprint(quoted(text), shingle).alias("print")))
     classes = _classes(prints, max_distance)
