@@ -3,6 +3,10 @@
 Every stage works on all that the one before kept. Its result is written as Parquet and read again,
 so a lost executor repeats part of one stage at most.
 
+Any column may hold nulls, and a null text counts as empty. Texts are processed whole, and an empty
+table stays empty. Repeated rows pass the first stage and collapse in the second. Extra columns of
+any name pass through all stages but the last.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 """
 
