@@ -11,7 +11,7 @@ from moodatlas.operators.autocorrelation import autocorrelation
 from moodatlas.operators.chains import select_parameter, trace
 from moodatlas.operators.convergence import scale_reduction_curve
 from moodatlas.operators.draw_summaries import chain_densities, convergence_report, posterior_summary
-from moodatlas.operators.series import Series, pack_series
+from moodatlas.operators.series import Series, pack_series, sorted_values
 from moodatlas.session import side_by_side
 from moodatlas.sources.draws import read_draws
 from moodatlas.sources.folders import deliver
@@ -47,7 +47,8 @@ def summarise_draws(
     output: str | None = None,
 ) -> DataFrame:
     """Summarise each parameter's draws: centre, interval, and shares around given thresholds."""
-    summary = posterior_summary(*read_chains(spark, draws, param), mass, comparison, rope)
+    chains, parameter = read_chains(spark, draws, param)
+    summary = posterior_summary(chains, sorted_values(chains, parameter), mass, comparison, rope)
     return deliver({"summary": summary}, output)["summary"]
 
 

@@ -1,7 +1,6 @@
 """From score files to a model's report: draw from the posteriors, save, diagnose and summarise."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from moodatlas.session import side_by_side
 from moodatlas.sources.folders import Folder, mark_unfinished, write_tables, writer
 from moodatlas.sources.scores import read_scores
 
+_IS_MU = "param = 'mu'"
 _OVERVIEW = ("n", "chains", "draws", "ess", "mcse", "psrf", "mean", "median", "mode", "hdi_low", "hdi_high")
 
 
@@ -52,17 +52,16 @@ def fit_states(
     writer(drawn, f"{output}/draws", overwrite=True).parquet(f"{output}/draws")
 
     saved, parameter = read_chains(spark, f"{output}/draws")
-    mu = replace(saved, blocks=saved.blocks.where("param = 'mu'"))
-    report, summary, histogram, details = side_by_side(
+
+    def summaries() -> dict[str, DataFrame]:
+        pooled = sorted_values(saved, parameter)
+        return {"summary": posterior_summary(saved, pooled), "histogram": interval_histogram(pooled.where(_IS_MU))}
+
+    report, summarised, details = side_by_side(
         spark,
-        [
-            partial(checked_report, saved, parameter),
-            partial(posterior_summary, saved, parameter),
-            lambda: interval_histogram(sorted_values(mu, parameter)),
-            partial(detail_tables, mu, parameter),
-        ],
+        [partial(checked_report, saved, parameter), summaries, partial(detail_tables, saved.where(_IS_MU), parameter)],
     )
-    tables = write_tables({"report": report, "summary": summary, "histogram": histogram, **details}, output)
+    tables = write_tables({"report": report, **summarised, **details}, output)
     return (
         tables["report"]
         .withColumnRenamed("n", "draws")

@@ -48,20 +48,20 @@ def chain_densities(chains: Series, mass: float = 0.95) -> DataFrame:
 
 def posterior_summary(
     chains: Series,
-    by: Sequence[str],
+    pooled: Distribution,
     mass: float = 0.95,
     comparison: float | None = None,
     rope: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """Per parameter (``by``): the effective size of its chains joined end to end, and :func:`shape_summary`."""
+    """:func:`shape_summary` of the chains' ``pooled`` values, with their effective size joined end to end."""
     worth, shape = side_by_side(
         chains.blocks.sparkSession,
         [
-            lambda: checkpoint(effective_size(chains.end_to_end(by)).select(*by, "ess")),
-            lambda: shape_summary(sorted_values(chains, by), mass, comparison, rope),
+            lambda: checkpoint(effective_size(chains.end_to_end(pooled.by)).select(*pooled.by, "ess")),
+            lambda: shape_summary(pooled, mass, comparison, rope),
         ],
     )
-    return join_groups(worth, shape, by)
+    return join_groups(worth, shape, pooled.by)
 
 
 def shape_summary(

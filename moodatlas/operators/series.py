@@ -44,6 +44,10 @@ class Series:
     size: int
     n_blocks: int
 
+    def where(self, condition: str) -> "Series":
+        """The series whose keys meet a condition. The two counts remain as upper bounds."""
+        return replace(self, blocks=self.blocks.where(condition))
+
     def end_to_end(self, by: Sequence[str]) -> "Series":
         """The series that agree in ``by`` as one, in the order of their other keys. Nothing moves."""
         others = [quoted(name) for name in self.by if name not in by]
@@ -77,6 +81,10 @@ class SortedValues(Distribution):
     placed: DataFrame
     large_groups = ()
 
+    def where(self, condition: str) -> "SortedValues":
+        """The groups whose keys meet a condition."""
+        return replace(self, counts=self.counts.where(condition), placed=self.placed.where(condition))
+
     def ranked(self, wanted: str | None = None) -> DataFrame:
         blocks = self.placed.select(*self.by, "values", "n", *named(first="start", last="start + own.n - 1"))
         return (

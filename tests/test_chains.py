@@ -191,7 +191,8 @@ def test_the_draws_are_read_once(spark):
     )
     source = rows.mapInArrow(counted, rows.schema)
     chains = pack_series(source, ["fit_id", "chain"])
-    assert trace(chains).count() == 500 and posterior_summary(chains, ["fit_id"]).count() == 1
+    assert trace(chains).count() == 500
+    assert posterior_summary(chains, sorted_values(chains, ["fit_id"])).count() == 1
     assert seen.value == 500
     assert len(to_matrix(source, ["fit_id"], {"mu": "mu"}).collect()) == 500 == seen.value - 500
 
