@@ -1,6 +1,7 @@
 """Taking data in and handing it on: decoding raw lines, accounting for them, storing scores.
 
 Where no output path is given, a new one in the cluster's shared folder is used and logged.
+A rerun into a given path needs ``overwrite``, which replaces nothing but earlier output.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,9 @@ from moodatlas.sources.tables import load
 OUTCOMES = (*REJECTIONS, "abroad", "no_state", "scored")
 
 
-def parse_post_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def parse_post_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Decode the raw feed into typed posts; set unusable lines aside, unchanged, with a reason.
 
     The feed is parsed once and stored under ``output``, in ``kind=accepted`` and ``kind=quarantined``.
@@ -36,15 +39,17 @@ def parse_post_lines(spark: SparkSession, data_dir: str, output: str | None = No
             "kind": F.expr("if(status = 'ok', 'accepted', 'quarantined')"),
         }
     )
-    writer(sorted_out, output, overwrite=True).partitionBy("kind").parquet(output)
+    writer(sorted_out, output, overwrite).partitionBy("kind").parquet(output)
     return spark.read.schema(sorted_out.schema).parquet(output).drop("line", "kind")
 
 
-def parse_score_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def parse_score_lines(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Decode unquoted state,score lines, keeping names with a comma; set faulty lines aside."""
     lines = load(spark, data_dir, "score_lines")
     quarantine = output_folder(spark, quarantine, "rejected-scores")
-    writer(rejected_scores(lines), quarantine, overwrite=True).parquet(quarantine)
+    writer(rejected_scores(lines), quarantine, overwrite).parquet(quarantine)
     return decode_scores(lines).drop("line")
 
 

@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from moodatlas.session import side_by_side
 
 _MANIFEST = "_tables.json"
+_STORED = "_stored.json"
 # The names that Spark's writers give to files and folders inside an output folder.
 _OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*,*=*}"
 
@@ -125,10 +127,12 @@ def read_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
 
 def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table kept in ``folder``; it is built and written first unless an earlier run finished it."""
-    try:
-        return read_tables(spark, folder)["table"]
-    except FileNotFoundError:
-        return write_tables({"table": build()}, folder)["table"]
+    store = Folder(spark, folder)
+    if (note := store.read_note(_STORED)) is None:
+        note = {"folder": uuid.uuid4().hex}
+        build().write.parquet(f"{folder}/{note['folder']}")
+        store.write_note(_STORED, note)
+    return spark.read.parquet(f"{folder}/{note['folder']}")
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
