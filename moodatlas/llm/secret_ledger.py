@@ -23,8 +23,8 @@ from moodatlas.sources.folders import Folder
 class Rule:
     """Leftmost, non-overlapping matches of a Java ``pattern`` that never matches the empty string.
 
-    A match whose capture ``group`` is shorter than ``min_length`` uses up its text but is dropped.
-    The span reported is that of the whole match.
+    The secret is the capture ``group``, which must end where the match ends. A match whose secret is
+    shorter than ``min_length`` uses up its text but is dropped.
     """
 
     kind: str
@@ -59,7 +59,7 @@ DEFAULT_RULES = (
     ),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("service_token", r"[gsx](?<!\w.)(?:(?<=g)h[oprsu]_|(?<=s)k_live_|(?<=x)ox[abpr]-)[A-Za-z0-9-]{20,}"),
-    Rule("url_password", r"://[^\s:/@]++:[^\s/@]{6,}+@"),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@\[\]]{6,}+)(?=@)", group=1),
 )
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -141,7 +141,7 @@ class SecretLedger:
             pairs.select("blob", "rule_version", F.posexplode_outer("steps").alias("place", "step"))
             .select("*", *named(end=end))
             .groupBy("blob", "rule_version")
-            .agg(*named(spans="collect_list(struct(`end` - step.length AS start, `end`)) FILTER (WHERE step.kept)"))
+            .agg(*named(spans="collect_list(struct(`end` - step.secret AS start, `end`)) FILTER (WHERE step.kept)"))
         )
 
     def _is_new(self) -> bool:
@@ -181,7 +181,7 @@ def _masked(mask: str) -> Column:
 
 
 def _scan_if_unseen(rule: Rule) -> Column:
-    """For each match of the rule: the length of the gap before it, its own, and whether it counts."""
+    """For each match of the rule: the lengths of the gap before it, of it and of its secret, and if it counts."""
     pattern = F.lit(rule.pattern)
 
     def steps(matches: Column) -> Column:
@@ -192,6 +192,7 @@ def _scan_if_unseen(rule: Rule) -> Column:
             lambda step: F.struct(
                 F.length(step["gap"]).alias("gap"),
                 F.length(step["match"]).alias("length"),
+                F.length(step["value"]).alias("secret"),
                 (F.length(step["value"]) >= rule.min_length).alias("kept"),
             ),
         )

@@ -36,7 +36,7 @@ def test_every_decision_takes_effect(spark, data_dir, tmp_path):
     assert len(good - {row[0] for row in accepted}) < 0.02 * len(good)
     assert unique <= accepted and {row[0] for row in unique if row[0] < 0} == {-3, -4}
     assert len({row[1] for row in unique}) == unique.total() == redacted.total()
-    assert [row[1][-12:] for row in redacted if row[0] == -4] == [' [REDACTED]"']
+    assert [row[1][-12:] for row in redacted if row[0] == -4] == ['"[REDACTED]"']
     assert set(mixed) < set(redacted) and set(mixed.values()) == {1, 2}
     assert Counter(row.doc_id for row in result.collect()) == Counter(row[0] for row in mixed.elements())
 
