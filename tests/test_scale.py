@@ -25,7 +25,9 @@ def test_scoring_shuffles_no_posts_and_reads_only_what_it_needs(spark, data_dir)
 
     lines = usable_posts(load(spark, data_dir, "post_lines"))
     plan = physical_plan(scorer.score(lines).where("score > 0").select("state", "score"))
-    assert plan.count("from_json(") == plan.count("regexp_extract_all(") == 1
+    # One step parses each line, with its fallback for repeated keys, and no filter repeats it.
+    parsing = [step for step in plan.splitlines() if "from_json(" in step]
+    assert len(parsing) == plan.count("StructField(coordinates,VariantType") == plan.count("regexp_extract_all(") == 1
 
 
 def test_a_table_over_the_limit_is_not_broadcast(spark, any_size):
