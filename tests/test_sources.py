@@ -36,7 +36,6 @@ USABLE_LINES = {
     f'{{"id": 1.0, "text": "a", "quoted_status": {{"id": 3, "text": "b"}}, {HERE}}}': (None, "a", 40, -74.5),
     f'{{"_marker": [], "text": "a", {HERE}}}': (None, "a", 40, -74.5),
     '{"id": 2, "text": "a", "coordinates": {"type": 1, "type": 2, "coordinates": [1, 2.5]}}': (2, "a", 2.5, 1),
-    '{"text": "a", "coordinates": {"coordinates": [9, 9], "coordinates": [ 1 , 2, {}]}}': (None, "a", 2, 1),
     f'{{"id": {{"a": 1, "a": 2}}, "text": "a", {HERE}}}': (None, "a", 40, -74.5),
     '{"text": "a", "coordinates": {"coordinates": [1.8e2, -90, "high"]}}': (None, "a", -90, 180),
     '{"text": "a", "coordinates": {"coordinates": [0.12345678901234567, 1e-7]}}': (
@@ -94,6 +93,16 @@ def test_post_lines_are_decoded_or_rejected_with_a_reason(spark):
     assert_rows(sort_out_posts(lines)[1], rejected)
 
 
+def test_the_last_of_a_repeated_key_counts(spark):
+    # JSON leaves this open and DuckDB takes the first, so these lines are not among those checked by SQL.
+    lines = [
+        '{"text": "a", "coordinates": {"coordinates": [9, 9], "coordinates": [ 1 , 2, {}]}}',
+        '{"text": "b", "text": "a", "coordinates": {"coordinates": [1, 2]}}',
+    ]
+    decoded = decode_posts(table_of(spark, [(line,) for line in lines], "line string"))
+    assert_rows(decoded.select("text", "lon", "lat"), [("a", 1, 2)] * 2)
+
+
 def test_quarantined_lines_are_stored_unchanged(spark, data_dir, tmp_path):
     for plan, table, folder in [
         (intake.parse_post_lines, "post_lines", "kind=quarantined"),
