@@ -63,9 +63,10 @@ def state_score_hdi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each state's scores into the same twenty bins from -1 to 1."""
+    """Count each state's scores into the same twenty bins from -1 to 1, leaving out any beyond."""
     breaks = [tenth / 10 for tenth in range(-10, 11)]
-    return histogram(all_scores(spark, data_dir), "score", STATE, breaks)
+    in_range = all_scores(spark, data_dir).where("score BETWEEN -1 AND 1")
+    return histogram(in_range, "score", STATE, breaks).drop("n_outside")
 
 
 def state_density_curve(spark: SparkSession, data_dir: str, adjust: float = 2.0) -> DataFrame:
