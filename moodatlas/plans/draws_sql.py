@@ -1,5 +1,6 @@
 """DuckDB SQL for the analyses in :mod:`moodatlas.plans.draws`."""
 
+from moodatlas.plans.draws import COMPARISON_BREAKS
 from moodatlas.plans.inputs_sql import FINITE_DRAWS, density_of, intervals_of
 
 _PARAMETER = "fit_id, param"
@@ -37,6 +38,23 @@ CHAIN_DENSITY = f"""
     FROM ({density_of(FINITE_DRAWS, _SERIES)})
     JOIN ({intervals_of(FINITE_DRAWS, _SERIES, 0.95)}) USING ({_SERIES})"""
 
+POSTERIOR_SMOOTH_CURVE = f"""
+    SELECT {_PARAMETER}, point, bandwidth, x, density, hdi_low, hdi_high
+    FROM ({density_of(FINITE_DRAWS, _PARAMETER, adjust=2)})
+    JOIN ({intervals_of(FINITE_DRAWS, _PARAMETER, 0.95)}) USING ({_PARAMETER})"""
+
+POSTERIOR_HISTOGRAM_BREAKS = f"""
+    WITH bins AS (
+        SELECT generate_subscripts(breaks[2:], 1)::INT AS bin, unnest(breaks[:-2]) AS bin_low,
+            unnest(breaks[2:]) AS bin_high
+        FROM (SELECT {list(COMPARISON_BREAKS)}::DOUBLE[] AS breaks))
+    SELECT {_PARAMETER}, bin, bin_low, bin_high,
+        count(*) FILTER (if(bin = 1, value >= bin_low - 1e-8, value > bin_low + 1e-8)
+            AND value <= bin_high + 1e-8) AS n,
+        count(*) FILTER (abs(value) > 1 + 1e-8) AS n_outside,
+        if(n_outside = 0, n / (count(*) * (bin_high - bin_low)), NULL) AS density
+    FROM ({FINITE_DRAWS}), bins GROUP BY {_PARAMETER}, bin, bin_low, bin_high"""
+
 _EXTENTS = f"""
     SELECT {_PARAMETER}, count(*) AS total, min(value) AS low, max(value) AS high
     FROM ({FINITE_DRAWS}) GROUP BY ALL"""

@@ -4,6 +4,7 @@ from moodatlas.plans.comparisons_sql import rank_test_of
 from moodatlas.plans.inputs_sql import (
     DOMESTIC_POSTS,
     GEOTAGGED_POSTS,
+    RINGS,
     SCORED_POSTS,
     ranked_by,
     with_outline,
@@ -98,3 +99,20 @@ COUNTY_SENTIMENT_MAP = f"""
         WHERE feature_id IS NOT NULL GROUP BY feature_id)
     SELECT feature_id, name_1, name_2, coalesce(n, 0) AS n, avg_sent, map_class
     FROM boundaries LEFT JOIN moods USING (feature_id) WHERE adm_level = 2"""
+
+GEOGRAPHIC_INFLUENCE = f"""
+    WITH shaded AS MATERIALIZED ({COUNTY_SENTIMENT_MAP}),
+    corners AS (SELECT feature_id, unnest(ring) AS vertex FROM ({RINGS}) WHERE adm_level = 2),
+    pairs AS (
+        SELECT DISTINCT a.feature_id, b.feature_id AS other
+        FROM corners a JOIN corners b USING (vertex) WHERE a.feature_id != b.feature_id),
+    around AS (
+        SELECT own.feature_id, own.n, own.avg_sent, count(other)::INT AS neighbours,
+            count(near.avg_sent)::INT AS scored_neighbours, avg(near.avg_sent) AS neighbour_avg
+        FROM shaded own LEFT JOIN pairs ON own.feature_id = pairs.feature_id
+        LEFT JOIN shaded near ON near.feature_id = other GROUP BY 1, 2, 3),
+    spread AS (SELECT avg(avg_sent) AS m, var_pop(avg_sent) AS v FROM around WHERE scored_neighbours > 0),
+    judged AS (
+        SELECT around.*, if(v < 1e-18, NULL, (avg_sent - m) * (neighbour_avg - m) / v) AS local_i
+        FROM around, spread)
+    SELECT *, avg(local_i) OVER () AS moran_i FROM judged"""
