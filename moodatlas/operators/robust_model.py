@@ -225,6 +225,8 @@ def _resolve(z: np.ndarray, size: np.ndarray) -> list[_Grid]:
             resolved.append(_evaluate(z, size, occupied, np.multiply(shape, (3, 1, 1))))
         elif 8 * grid.log_mass.size <= _MOST_CELLS:
             pending.append((occupied, np.where(rough, 2, 1) * shape))
+        elif grid.roughness().max() < 1000 * math.ulp(grid.log_mass.max()):
+            raise ArithmeticError(f"Double precision cannot resolve the posterior of {size.sum():.0e} values.")
         else:
             axis, lower, upper = grid.roughness().argmax(), occupied.copy(), occupied.copy()
             lower[axis, 1] = upper[axis, 0] = occupied[axis].mean()
@@ -286,7 +288,7 @@ def _evaluate(z: np.ndarray, size: np.ndarray, box: np.ndarray, shape: Sequence[
     series = chebyshev.chebfit(nodes, np.log(at_nodes), len(nodes) - 1)
     misfit = np.exp(chebyshev.chebval((log_width - middle) / half, series))
 
-    log_likelihood = n * (log_gamma((nu + 1) / 2) - log_gamma(nu / 2) - log_width / 2)
+    log_likelihood = n * (_log_gamma_ratio(nu) - log_width / 2)
     log_likelihood = log_likelihood - (nu + 1) / 2 * misfit
     # Each axis contributes its prior, its change of variable and the width of its cells.
     by_mu = np.log(np.diff(edges[0])) - (mu / MU_PRIOR_SCALE) ** 2 / 2
@@ -295,5 +297,15 @@ def _evaluate(z: np.ndarray, size: np.ndarray, box: np.ndarray, shape: Sequence[
     return _Grid(edges, log_likelihood + by_mu[:, None, None] + by_sigma + by_nu)
 
 
+def _log_gamma_ratio(nu: np.ndarray) -> np.ndarray:
+    """log Gamma((nu + 1) / 2) - log Gamma(nu / 2).
+
+    For a large nu the two terms cancel, and a huge group would magnify their rounding into a
+    roughness that no grid resolves. The asymptotic series has no such noise.
+    """
+    series = np.log(nu / 2) / 2 - 1 / (4 * nu) + 1 / (24 * nu**3) - 1 / (20 * nu**5)
+    return np.where(nu > 100, series, log_gamma((nu + 1) / 2) - log_gamma(nu / 2))
+
+
 def _middles(edges: np.ndarray) -> np.ndarray:
     return (edges[:-1] + edges[1:]) / 2

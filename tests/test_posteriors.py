@@ -162,6 +162,17 @@ def test_a_rough_grid_is_split_and_never_accepted(monkeypatch):
     assert robust_model._posterior_summary(z, size, 0.95) == pytest.approx(expected, abs=0.1 * expected[3])
 
 
+def test_light_tails_in_a_huge_group_push_nu_far_up():
+    n = 1e11
+    summary = robust_model._posterior_summary(np.array([-1.0, 1.0]), np.full(2, n / 2), 0.95)
+    assert summary == pytest.approx([0, 1, -1.96 / n**0.5, 1.96 / n**0.5], abs=0.3 / n**0.5)
+
+
+def test_roughness_that_is_only_rounding_is_reported():
+    with pytest.raises(ArithmeticError, match="cannot resolve"):
+        robust_model._resolve(np.array([-1.5, 0, 1.4]), np.array([1e15, 2e15, 1e15]))
+
+
 def test_robust_draws_match_a_sampler(spark, data_dir):
     found, states = posteriors.robust_posterior_draws(spark, data_dir).toPandas(), scores_by_state(data_dir)
     assert len(found) == len(found.drop_duplicates(["state", "chain", "iter"])) == 2 * 3 * 3_334
