@@ -48,6 +48,7 @@ class Vocabulary:
         )
         self._pairs = np.array([*(pair for pair, _ in merges), np.iinfo(np.int64).max])
         self._merged = np.array([*(rank for _, rank in merges), _NO_MERGE], np.int32)
+        self.byte_merges = self.merged(self.byte_ids[:, None], self.byte_ids)
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -85,7 +86,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Replace the column ``text`` by ``ids``, without special tokens or a shuffle.
 
-    A null or empty text gives an empty list.
+    A null or empty text gives an empty list, and a long text or word is encoded whole. Every row gives
+    one row, repeated or not. An existing ``ids`` column is replaced; all others pass through.
     """
     return _convert(docs, text, "ids array<int>", lambda texts: [vocabulary.encode(texts)])
 
@@ -140,7 +142,9 @@ class _Replay:
         whole = pc.index_in(words, vocabulary.tokens)
         words = pc.if_else(whole.is_valid(), b"?", words)
         self.fences = np.append(0, np.cumsum(pc.binary_length(words).to_numpy() + 1))
-        self.ids = vocabulary.byte_ids[np.frombuffer(b" ".join([b"", *words.to_pylist(), b""]), np.uint8)]
+        spelled = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b" ")[0].as_py()
+        letters = np.frombuffer(b" " + spelled + b" ", np.uint8)[: self.fences[-1] + 1]
+        self.ids = vocabulary.byte_ids[letters]
         self.ids[self.fences[:-1][whole.is_valid().to_numpy(False)] + 1] = whole.drop_null()
         self.ids[self.fences] = -1
         self.before = np.arange(-1, len(self.ids) - 1, dtype=np.int32)
@@ -150,7 +154,8 @@ class _Replay:
         self.ranks = np.full(len(self.ids), _NO_MERGE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.waiting: list[int] = []
-        self._post(self.before[1:].copy())
+        places = np.flatnonzero((self.ids[:-1] >= 0) & (self.ids[1:] >= 0)).astype(np.int32)
+        self._post(places, vocabulary.byte_merges[letters[places], letters[places + 1]])
 
     def run(self) -> pa.ListArray:
         """Apply every merge, the lowest rank first, and return each word's ids."""
@@ -162,9 +167,9 @@ class _Replay:
         alive = self.ids >= 0
         return pa.ListArray.from_arrays(np.cumsum(alive, dtype=np.int32)[self.fences], self.ids[alive])
 
-    def _post(self, places: np.ndarray) -> None:
-        """Rank the pairs that start at ``places`` and enter them in the index."""
-        self.ranks[places] = ranks = self.vocabulary.merged(self.ids[places], self.ids[self.after[places]])
+    def _post(self, places: np.ndarray, ranks: np.ndarray) -> None:
+        """Enter the pairs that start at ``places`` in the index."""
+        self.ranks[places] = ranks
         order = ranks.argsort()
         ranks, places = ranks[order], places[order]
         bounds = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)] if len(ranks) else []
@@ -178,24 +183,31 @@ class _Replay:
     def _merge(self, rank: int, places: np.ndarray) -> None:
         """Merge at the ascending ``places``, as if from left to right within each word."""
         words = self.fences.searchsorted(places)
-        is_first = np.append(True, words[1:] != words[:-1])
-        chosen = places if is_first.all() else self._left_to_right(rank, places, is_first)
+        chosen = self._left_to_right(rank, places, words) if (words[1:] == words[:-1]).any() else places
         gone = self.after[chosen]
         self.ids[chosen], self.ids[gone], self.ranks[gone] = rank, -1, _NO_MERGE
         self.after[chosen] = beyond = self.after[gone]
         self.before[beyond] = chosen
         # Of two merged neighbours, the first is already among the places whose pair is ranked anew.
         alive, left = places[self.ids[places] >= 0], self.before[chosen]
-        self._post(np.concatenate([alive, left[self.ranks[left] != rank]]))
+        touched = np.concatenate([alive, left[self.ranks[left] != rank]])
+        self._post(touched, self.vocabulary.merged(self.ids[touched], self.ids[self.after[touched]]))
 
-    def _left_to_right(self, rank: int, places: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    def _left_to_right(self, rank: int, places: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The places that can merge at once, although some share a word."""
         # Where pairs overlap, as in "aaaa", every other one merges.
         turns = np.arange(len(places))
         overlaps = np.append(False, self.after[places[:-1]] == places[1:])
-        chosen = places[(turns - np.maximum.accumulate(np.where(overlaps, 0, turns))) % 2 == 0]
-        # A merge that creates a pair of lower rank must be followed by that pair's merge.
-        beyond, new = self.after[self.after[chosen]], np.full(len(chosen), rank)
-        left = np.where(np.append(False, beyond[:-1] == chosen[1:]), rank, self.ids[self.before[chosen]])
-        created = self.vocabulary.merged(np.append(left, new), np.append(new, self.ids[beyond]))
-        return chosen if created.min() > rank else places[is_first]
+        is_free = (turns - np.maximum.accumulate(np.where(overlaps, 0, turns))) % 2 == 0
+        places, words = places[is_free], words[is_free]
+        # A merge that creates a pair of lower rank holds up the rest of its word until that has merged.
+        followed = np.flatnonzero(words[:-1] == words[1:])
+        early, new = places[followed], np.full(len(followed), rank)
+        is_second = self.after[self.after[places[followed - 1]]] == early
+        left, right = np.where(is_second, rank, self.ids[self.before[early]]), self.ids[self.after[self.after[early]]]
+        created = self.vocabulary.merged(np.array([left, new]), np.array([new, right])).min(axis=0)
+        if not len(stops := followed[created < rank] + 1):
+            return places
+        held_up = np.zeros(len(places), words.dtype)
+        held_up[stops] = words[stops]
+        return places[words > np.maximum.accumulate(held_up)]

@@ -53,6 +53,12 @@ def test_every_assigned_character_is_split_as_tiktoken_splits_it(vocabulary):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library_encoder(vocabulary), texts))
 
 
+def test_one_very_long_word(vocabulary):
+    word = "".join(random.Random(0).choices("etaoinshrdluéя日本", k=60_000))
+    assert vocabulary.encode(pa.array([word])).to_pylist() == [library_encoder(vocabulary)(word)]
+    assert vocabulary.encode(pa.array([None, ""])).to_pylist() == [[], []]
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_any_order_of_ranks_is_replayed_exactly(seed):
     chance = random.Random(seed)
