@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.numeric import finite, uniform
-from moodatlas.functions.sql import array_of, double, last_at_most, named, quoted
+from moodatlas.functions.sql import array_of, double, evaluated_once, last_at_most, named, quoted
 from moodatlas.operators.ordering import range_cuts, range_sample_share
 from moodatlas.session import busy_width, side_by_side
 
@@ -175,10 +175,13 @@ def _store(problem: _Problem, rows: DataFrame, target: int) -> tuple[DataFrame,
 def _fill(problem: _Problem, step: _Step, rows: DataFrame) -> DataFrame:
     """The incomplete rows, with the gaps of one column filled anew."""
     target, is_gap = problem.names[step.target], f"gaps[{step.target}]"
-    terms = zip(step.slopes, problem.names, problem.mean)
-    fitted = " + ".join(f"{double(slope)} * ({x} - {double(mean)})" for slope, x, mean in terms)
-    jitter = f"{double(_JITTER)} * (ticket * {double(step.jitter_multiple)} % 1)"
-    predicted = rows.selectExpr("*", f"{fitted} + {jitter} AS prediction")
+    # As data instead of literals, the numbers that change leave the generated code the same in every sweep.
+    numbers = evaluated_once(b=array_of([step.jitter_multiple, step.pick_multiple, *step.slopes]))
+    terms = enumerate(zip(problem.names, problem.mean), 2)
+    fitted = " + ".join(f"b[{i}] * ({x} - {double(mean)})" for i, (x, mean) in terms)
+    predicted = rows.select("*", numbers).selectExpr(
+        "*", f"{fitted} + {double(_JITTER)} * (ticket * b[0] % 1) AS prediction", "ticket * b[1] % 1 AS luck"
+    )
     share = range_sample_share(rows.sparkSession, problem.size, busy_width(rows.sparkSession))
     sample = predicted.where(f"ticket < {double(share)}").selectExpr("prediction", is_gap).toArrow()
     cell, first, home, last = _routes(*(column.to_numpy() for column in sample.columns), problem.donors)
@@ -186,8 +189,10 @@ def _fill(problem: _Problem, step: _Step, rows: DataFrame) -> DataFrame:
     window = "IGNORE NULLS OVER (PARTITION BY _range ORDER BY prediction, offer)"
     nearby = _array(f"{side}(offer, {i + 1}) {window}" for side in ("lag", "lead") for i in range(problem.donors))
     closest = "sort_array(transform(nearby, donor -> struct(abs(donor.prediction - prediction), donor.value)))"
-    pick = f"int(ticket * {double(step.pick_multiple)} % 1 * least({problem.donors}, size(nearby)))"
-    cells = [f"if({is_gap}, {closest}[{pick}].value, {x}) AS {x}" if x == target else x for x in problem.names]
+    pick = f"int(luck * least({problem.donors}, size(nearby)))"
+    fill = f"transform(array(array_compact(nearby)), nearby -> {closest}[{pick}])"
+    cells = [f"if({is_gap}, {fill}[0].value, {x}) AS {x}" if x == target else x for x in problem.names]
+    own = f"struct({', '.join(rows.columns)}, luck)"
     return (
         predicted.selectExpr("*", f"{cell} AS cell")
         .selectExpr("*", f"explode(if({is_gap}, array({home}), sequence({first}, {last}))) AS _range")
@@ -196,11 +201,10 @@ def _fill(problem: _Problem, step: _Step, rows: DataFrame) -> DataFrame:
             "_range",
             "prediction",
             f"if({is_gap}, NULL, struct(prediction, {target} AS value)) AS offer",
-            f"if(_range = {home} AND array_contains(gaps, true), struct({', '.join(rows.columns)}), NULL) AS own",
+            f"if(_range = {home} AND array_contains(gaps, true), {own}, NULL) AS own",
         )
         .selectExpr("own.*", "prediction", f"{nearby} AS nearby")
         .where("_row IS NOT NULL")
-        .withColumn("nearby", F.array_compact("nearby"))
         .selectExpr("_row", "ticket", "gaps", *cells)
     )
 
