@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
 from moodatlas.functions.numeric import clamp
-from moodatlas.functions.sql import named, over, quoted
+from moodatlas.functions.sql import listed, named, over, quoted
 from moodatlas.operators.ordering import Distribution, usable
 from moodatlas.session import busy_width, rows_per_task
 
@@ -106,13 +106,15 @@ def pack_series(draws: DataFrame, by: Sequence[str]) -> Series:
     rows = usable(draws, "value", by).select(
         *by, "iter", *named(value="double(value)", _part=f"shiftright(iter, {_BLOCK_BITS})")
     )
-    series = _pack(rows.repartition(*by, "_part"), by, "iter", within=["_part"])
+    key = f"shiftleft(xxhash64({listed(by)}, _part), {_BLOCK_BITS}) | (iter & {_BLOCK_SIZE - 1})"
+    series = _pack(rows.repartition(*by, "_part").sortWithinPartitions(F.expr(key)), by, "iter", within=["_part"])
     limit = rows_per_task(draws.sparkSession)
     crumbs = series.blocks.where(f"n < {_CRUMB}").groupBy(*by).count()
     if series.n_blocks <= limit or crumbs.where(f"count > {limit}").isEmpty():
         return series
     stored = series.blocks.select(*by, F.expr("inline(arrays_zip(iter, values)) AS (iter, value)"))
-    return _pack(stored.repartitionByRange(busy_width(draws.sparkSession), *by, "iter"), by, "iter")
+    ranges = stored.repartitionByRange(busy_width(draws.sparkSession), *by, "iter")
+    return _pack(ranges.sortWithinPartitions(*by, "iter"), by, "iter")
 
 
 def sorted_values(series: Series, by: Sequence[str]) -> SortedValues:
@@ -120,13 +122,18 @@ def sorted_values(series: Series, by: Sequence[str]) -> SortedValues:
     values = series.blocks.select(*by, "_block", F.explode("values")).select(*by, "_block", *named(value="col + 0D"))
     # With the block among the keys, even a value that fills a third of the table is split.
     ranges = values.repartitionByRange(busy_width(values.sparkSession), *by, "value", "_block")
-    packed = _pack(ranges.drop("_block"), by, "value")
+    key = f"4 * pmod(xxhash64({listed(by)}), {1 << 20}) + atan(value)"
+    packed = _pack(ranges.drop("_block").sortWithinPartitions(F.expr(key), "value"), by, "value")
     counts = packed.blocks.select(*by, *named(value="explode(values)", weight="1L"))
     return SortedValues(tuple(by), (), counts, packed.size, checkpoint(packed.placed()))
 
 
 def _pack(rows: DataFrame, by: Sequence[str], order: str, within: Sequence[str] = ()) -> Series:
-    """Sort each partition and cut it into blocks, none of which spans two values of ``within``."""
+    """Cut partitions, in which each series ascends, into blocks that do not span two values of ``within``.
+
+    Spark sorts far faster on one number than on several columns, so callers fold a hash of the series
+    and the order into one key. Series whose hashes collide interleave, which only shortens their blocks.
+    """
     names = {order: order, "value": "values"}
     arrays = [T.StructField(names[name], T.ArrayType(rows.schema[name].dataType)) for name in names]
     schema = T.StructType([*(rows.schema[name] for name in by), *arrays, *T.StructType.fromDDL(_MOMENTS)])
@@ -142,7 +149,7 @@ def _pack(rows: DataFrame, by: Sequence[str], order: str, within: Sequence[str]
             columns += [pa.ListArray.from_arrays(offsets, batch[name]) for name in names]
             yield pa.record_batch([*columns, *_moments(batch["value"].to_numpy(), starts)], names=schema.names)
 
-    packed = rows.sortWithinPartitions(*by, order).mapInArrow(in_blocks, schema)
+    packed = rows.mapInArrow(in_blocks, schema)
     blocks, found = checkpoint_and_measure(
         packed.withColumn("_block", F.monotonically_increasing_id()), size="coalesce(sum(n), 0)", blocks="count(*)"
     )

@@ -11,7 +11,7 @@ from moodatlas.operators.joins import Lookup, join_back
 from moodatlas.operators.ordering import distribution, with_positions
 from moodatlas.operators.pairs import label_pairs
 from moodatlas.plans.inputs import state_scorer
-from moodatlas.session import ROWS_PER_TASK
+from moodatlas.session import ROWS_PER_TASK, SHUFFLE_WIDTH, busy_width
 from moodatlas.sources.posts import geotagged, usable_posts
 from moodatlas.sources.tables import load
 from tests.support import assert_rows, physical_plan, settings
@@ -80,6 +80,11 @@ def stand_in_session(master, configured):
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured}), chosen
 
 
+def test_a_cluster_that_is_still_small_does_not_narrow_the_work():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert busy_width(SimpleNamespace(sparkContext=context, conf={SHUFFLE_WIDTH: "800"})) == 800
+
+
 def test_checkpoints_go_to_the_folder_that_the_cluster_names():
     session, chosen = stand_in_session("yarn", "hdfs:///shared")
     assert [shared_folder(session)] == chosen == ["hdfs:///shared"]
