@@ -1,4 +1,4 @@
-"""Small corpora and plain reference algorithms for the tests of the corpus operators."""
+"""Small corpora and brute-force helpers for the tests of the corpus operators."""
 
 import random
 from pathlib import Path
