@@ -125,18 +125,25 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """The secrets in every document. With the ``ledger`` of an earlier run, only new texts are scanned."""
+    """The secrets in every document. With the ``ledger`` of an earlier run, only new texts are scanned.
+
+    ``spans`` and ``base_sha256`` describe whole matches, and ``secret_spans`` the parts to be masked.
+    """
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     scanned = secret_ledger.SecretLedger(spark, ledger or run_folder(spark, "secret-ledger")).scan(documents)
     kinds = [rule.kind for rule in secret_ledger.BASE_RULES]
 
-    def joined(spans: str) -> str:
-        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.`end`)), ',')"
+    def joined(spans: str, start: str = "start") -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.{start}, s.`end`)), ',')"
 
     return scanned.withColumn("base", F.filter("findings", lambda span: span["kind"].isin(kinds))).select(
         "doc_id",
         *named(**{f"n_{kind}": f"bigint(size(filter(base, s -> s.kind = '{kind}')))" for kind in kinds}),
-        *named(base_sha256=f"sha2({joined('base')}, 256)", spans=joined("findings")),
+        *named(
+            base_sha256=f"sha2({joined('base')}, 256)",
+            spans=joined("findings"),
+            secret_spans=joined("findings", "secret_start"),
+        ),
     )
 
 

@@ -18,6 +18,9 @@ from moodatlas.llm.frames import whole_row
 from moodatlas.operators.joins import Lookup
 from moodatlas.sources.folders import Folder
 
+_SPANS = "array<struct<start: int, end: int, secret_start: int>>"
+_FINDINGS = "array<struct<kind: string, start: int, end: int, secret_start: int>>"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -34,8 +37,8 @@ class Rule:
 
     @property
     def version(self) -> str:
-        """A digest that changes whenever the rule does."""
-        return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
+        """A digest that changes whenever the rule does, or the form in which its spans are stored."""
+        return hashlib.sha256(repr((*astuple(self), _SPANS)).encode()).hexdigest()[:16]
 
 
 # Assigned credentials, cloud access key ids and long hexadecimal strings.
@@ -62,9 +65,6 @@ DEFAULT_RULES = (
     Rule("url_password", r"://[^\s:/@]++:([^\s/@\[\]]{6,}+)(?=@)", group=1),
 )
 
-_SPANS = "array<struct<start: int, end: int>>"
-_FINDINGS = "array<struct<kind: string, start: int, end: int>>"
-
 
 class SecretLedger:
     """An append-only Parquet folder with one row per scanned ``blob`` and ``rule_version``.
@@ -87,10 +87,13 @@ class SecretLedger:
     def scan(self, versions: DataFrame, text: str = "text") -> DataFrame:
         """Bring the ledger up to date with ``versions`` and add ``findings`` to each of its rows.
 
-        ``findings`` lists ``(kind, start, end)`` in code points from 0, the end exclusive, ordered by
-        start and then as the rules are. It is empty for a clean, empty or null text. Whatever else
-        names a row, such as a path and a commit, passes through under any name and may be null or
-        repeated. Texts of any length are scanned whole, and an empty table gives an empty result.
+        ``findings`` lists each match's ``kind``, ``start`` and ``end`` in code points from 0, the end
+        exclusive, ordered by start and then as the rules are. A match takes in its context, such as the
+        name that a value is assigned to; the secret itself runs from ``secret_start`` to the end.
+
+        The list is empty for a clean, empty or null text. Whatever else names a row, such as a path
+        and a commit, passes through under any name and may be null or repeated. Texts of any length
+        are scanned whole, and an empty table gives an empty result.
         """
         addressed = versions.select(
             whole_row(versions, "findings"), *named(text=f"coalesce({quoted(text)}, '')")
@@ -102,7 +105,7 @@ class SecretLedger:
     def redact(
         self, versions: DataFrame, text: str = "text", length: str | None = None, mask: str = "[REDACTED]"
     ) -> DataFrame:
-        """The same rows and columns, with each run of overlapping findings replaced by ``mask``.
+        """The same rows and columns, with each run of overlapping secrets replaced by ``mask``.
 
         Rows without findings are untouched. In the others, the column ``length`` is counted anew.
         """
@@ -137,11 +140,12 @@ class SecretLedger:
         pairs = texts.select("blob", F.inline(F.array_compact(F.array(*map(_scan_if_unseen, self.rules)))))
         # Spark's regular expressions report no offsets, so these are summed from the lengths.
         end = f"int(sum(step.gap + step.length) {over(['blob', 'rule_version'], 'place')})"
+        span = "struct(`end` - step.length AS start, `end`, `end` - step.secret AS secret_start)"
         return (
             pairs.select("blob", "rule_version", F.posexplode_outer("steps").alias("place", "step"))
             .select("*", *named(end=end))
             .groupBy("blob", "rule_version")
-            .agg(*named(spans="collect_list(struct(`end` - step.secret AS start, `end`)) FILTER (WHERE step.kept)"))
+            .agg(*named(spans=f"collect_list({span}) FILTER (WHERE step.kept)"))
         )
 
     def _is_new(self) -> bool:
@@ -154,17 +158,17 @@ class SecretLedger:
         """The ordered ``findings`` of each blob that has any under the current rules."""
         rule = F.array_position(F.lit([rule.version for rule in self.rules]), F.col("rule_version")).cast("int")
         kind = F.element_at(F.lit([rule.kind for rule in self.rules]), rule)
-        ordered = "sort_array(collect_set(struct(start, rule, kind, `end`)))"
+        finding = "struct(kind, start, `end`, secret_start) AS finding"
         return (
             self._current()
             .select("blob", rule.alias("rule"), kind.alias("kind"), F.inline("spans"))
             .groupBy("blob")
-            .agg(*named(findings=f"transform({ordered}, span -> struct(span.kind, span.start, span.`end`))"))
+            .agg(*named(findings=f"sort_array(collect_set(struct(start, rule, {finding}))).finding"))
         )
 
 
 def _masked(mask: str) -> Column:
-    """The clean pieces of ``text`` around its ``findings``, joined by ``mask``."""
+    """The clean pieces of ``text`` around the secrets in its ``findings``, joined by ``mask``."""
 
     def masked(units: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -172,7 +176,7 @@ def _masked(mask: str) -> Column:
             return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         # With starts and ends sorted apart, clean text lies wherever an end precedes the next start.
-        starts = F.array_append("findings.start", (F.length(units) / 4).cast("int"))
+        starts = F.array_append(F.sort_array("findings.secret_start"), (F.length(units) / 4).cast("int"))
         ends = F.array_prepend(F.sort_array("findings.end"), 0)
         return F.array_join(F.zip_with(ends, starts, lambda a, b: F.when(a <= b, between(a, b))), mask)
 
