@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.functions.numeric import clamp, finite, is_finite
-from moodatlas.functions.sql import named, quoted
+from moodatlas.functions.sql import array_of, named, quoted
 from moodatlas.operators.moments import SQUARES, weighted_products
 
 
@@ -16,20 +16,26 @@ def correlations(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 
     Each pair uses the ``n`` rows in which both columns are finite. For the matrix of complete
     rows, pass :func:`complete_rows`.
+
+    The pairs are walked in a loop inside the scan's stage, and each task sends one row per pair. A flat
+    aggregate would need 15 buffers per pair, too many for whole-stage code generation.
     """
-    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
-    cells = [f"double({quoted(name)})" for name in columns]
-    stacked = ", ".join(f"{a}, {b}, {cells[a]}, {cells[b]}" for a, b in pairs)
+    width = len(columns)
+    pairs = array_of((a * width + b for a, b in itertools.combinations_with_replacement(range(width), 2)), "int")
+    cells = ", ".join(f"double({finite(quoted(name))})" for name in columns)
     # A row of nulls keeps the matrix whole when there are no rows at all.
     padded = rows if by else rows.unionByName(rows.sparkSession.range(1).drop("id"), True)
-    both = f"{is_finite('x')} AND {is_finite('y')}"
+    a, b = f"int(_pair div {width})", f"_pair % {width}"
     r = clamp("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))", -1, 1)
+    varies = "min(x) < max(x) AND min(y) < max(y)"
     names = F.lit(list(columns))
     return (
-        padded.select(*by, F.expr(f"stack({len(pairs)}, {stacked}) AS (a, b, x, y)"))
-        .select(*by, "a", "b", *named(x=f"if({both}, x, NULL)", y=f"if({both}, y, NULL)"))
-        .groupBy(*by, "a", "b")
-        .agg(*named(n="count(x)", r=f"if(min(x) < max(x) AND min(y) < max(y), if(a = b, 1, {r}), NULL)"))
+        padded.select(*by, *named(_cells=f"array({cells})"))
+        .select("*", *named(_pair=f"explode({pairs})"))
+        .select(*by, "_pair", *named(x=f"get(_cells, {a})", y=f"get(_cells, {b})"))
+        .select(*by, "_pair", *named(x="if(y IS NULL, NULL, x)", y="if(x IS NULL, NULL, y)"))
+        .groupBy(*by, "_pair")
+        .agg(*named(a=a, b=b, n="count(x)", r=f"if({varies}, if({a} = {b}, 1, {r}), NULL)"))
         .select("*", *named(first="explode(array_distinct(array(a, b)))"))
         .select(
             *by,

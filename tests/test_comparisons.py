@@ -166,6 +166,20 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
     assert_rows(correlations(table.limit(0), ["a"]), [("a", "a", 0, None)])
 
 
+def test_each_group_of_a_wide_table_gets_its_own_matrix(spark):
+    random, names = np.random.default_rng(0), ["x", "y", "n", "r", *(f"factor.{i}" for i in range(20))]
+    cells = random.normal(size=(2, 40, len(names)))
+    cells[random.random(cells.shape) < 0.2] = math.nan
+    rows = [(group, *row) for group, block in enumerate(cells) for row in block]
+    table = table_of(spark, rows, ", ".join(["team int", *(f"`{name}` double" for name in names)]))
+    found = correlations(table, names, ["team"]).collect()
+    assert len({row[:3] for row in found}) == len(found) == 2 * len(names) ** 2
+    for row in found:
+        pair = cells[row.team][:, [names.index(row.var_a), names.index(row.var_b)]]
+        pair = pair[np.isfinite(pair).all(axis=1)]
+        assert (row.n, row.r) == (len(pair), pytest.approx(np.corrcoef(pair.T)[0, 1]))
+
+
 def test_the_regression_equals_a_fit_to_every_score(spark, data_dir):
     states = scores_by_state(data_dir)
     known = read_frame(data_dir, "state_codes").merge(read_frame(data_dir, "state_factors"), on="code")
