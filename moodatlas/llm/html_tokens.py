@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -39,9 +40,11 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Classes such as "has-sidebar" or "tag-cookies" describe an element's content, not the element.
 _DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _WORDLIKE = re.compile(r"\w")
-# A menu has at least this many links, and a story this many words unless it fills most of the page.
+# A menu has at least this many links, and a story's opening this many words unless it fills most of the page.
 _LEAST_MENU = 3
 _LEAST_STORY = 100
+# The name above a reader's reply has at most this many words.
+_LONGEST_NAME = 3
 
 
 @dataclass(slots=True, eq=False)
@@ -62,6 +65,8 @@ class Element:
     in_menu: bool = False
     # "article" or "outside", or "unmarked" where the article may be if the page does not mark it.
     zone: str = "outside"
+    # Whether it lies in the part with which the story begins, on a page without an <article>.
+    in_lead: bool = False
     classes: str = ""
     has_landmark: bool = False
     has_headline: bool = False
@@ -177,7 +182,8 @@ def _find_furniture(elements: list[Element], tokens: list[Token]) -> None:
 
 def _find_zones(elements: list[Element], tokens: list[Token]) -> None:
     """Place each element inside or outside the article, as far as the page shows where that is."""
-    _add_up(elements, [token for token in tokens if not token.element.is_furniture])
+    shown = [token for token in tokens if not token.element.is_furniture]
+    _add_up(elements, shown)
     page = elements[0]
     # Teasers also call themselves articles, but have neither the headline nor much of the text.
     credible = [e for e in elements if e.claim and e.words and (e.has_headline or 5 * e.words > page.words)]
@@ -185,23 +191,69 @@ def _find_zones(elements: list[Element], tokens: list[Token]) -> None:
     articles = [element for element in credible if element.claim == plainest]
     if plainest == 3:
         articles = [element for element in articles if element.has_headline] or articles
-    elif not articles or any(element.has_headline for element in articles):
-        articles = _around_headline(elements, articles or [page])
-    for element in articles:
-        element.zone = "article" if plainest else "unmarked"
-    for element in elements[1:]:
-        element.zone = element.parent.zone if element.zone == "outside" else element.zone
+    _set_zone(elements, articles, "article")
+    if plainest < 3:
+        _follow_story(elements, articles, [token for token in shown if token.words and _WORDLIKE.search(token.text)])
+
+
+def _follow_story(elements: list[Element], articles: list[Element], texts: list[Token]) -> None:
+    """Without an <article>, let the story run on from its opening, so that the scores decide where it ends."""
+    page = elements[0]
+    opening = _around_headline(elements) or (articles or elements)[0]
+    parts = [e for e in elements if e is opening or e.parent is opening.parent and e.classes == opening.classes != ""]
+    if opening.zone == "article":
+        _set_zone(elements, parts, "article")
+    lead = [article for article in articles if article.has_headline][:1] or parts
+    # <main> shows where the article ends, whereas a class or id may name only one section of it.
+    end = max((article.end for article in articles if article.claim == 2), default=page.end)
+    for element in elements:
+        element.in_lead = lead[0].start <= element.start and element.end <= lead[-1].end
+        if element.zone == "outside" and lead[0].start < element.end <= end:
+            element.zone = "unmarked"
+    appended = _replies(opening, texts) + _closing_note(elements, opening, texts)
+    _set_zone(elements, set(appended) - set(parts), "outside")
 
 
-def _around_headline(elements: list[Element], bounds: list[Element]) -> list[Element]:
-    """The smallest story around the headlines and its like siblings, if that lies within ``bounds``."""
-    headlines = [element for element in elements if element.name == "h1" and element.words] or elements[:1]
+def _around_headline(elements: list[Element]) -> Element | None:
+    """The story's opening: the smallest element with all headlines and some text. None without a headline."""
+    headlines = [element for element in elements if element.name == "h1" and element.words]
+    if not headlines:
+        return None
     story = headlines[-1]
     while story.start > headlines[0].start or story.words < min(_LEAST_STORY, 2 * elements[0].words / 3):
         story = story.parent
-    if not any(bound.start <= story.start and story.end <= bound.end for bound in bounds):
-        return bounds
-    return [e for e in elements if e is story or e.parent is story.parent and e.classes == story.classes != ""]
+    return story
+
+
+def _replies(opening: Element, texts: list[Token]) -> list[Element]:
+    """The unmarked blocks after the opening that hold nothing but posts, each a name above its paragraphs."""
+    signed = Counter()
+    for before, name, body in zip(texts, texts[1:], texts[2:]):
+        post = body.element.parent
+        is_name = name.words <= _LONGEST_NAME and name.element.name not in _BLOCKS and name.element.parent is post
+        if is_name and body.element.name == "p" and before.offset < post.start and post.zone == "unmarked":
+            signed[post.parent] += post.words
+    return [e for e in signed if e.parent is opening.parent and e.start >= opening.end and signed[e] == e.words]
+
+
+def _closing_note(elements: list[Element], opening: Element, texts: list[Token]) -> list[Element]:
+    """A nameless box of one paragraph, if a menu ends the story and that box is all that follows."""
+    rest = [e for e in elements if e.start >= opening.end and e.words and e.name in _BLOCKS and e.zone != "outside"]
+    if [element.name for element in rest] != ["div", "p"]:
+        return []
+    box, paragraph = rest
+    is_note = paragraph.parent is box and paragraph.words == box.words and not (box.classes or box.claim)
+    follows_menu = next((text.element.in_menu for text in reversed(texts) if text.offset < box.start), False)
+    return [box] if is_note and follows_menu and box.parent is opening.parent else []
+
+
+def _set_zone(elements: list[Element], roots: Iterable[Element], zone: str) -> None:
+    """Put the ``roots`` and all below them into ``zone``."""
+    within = set(roots)
+    for element in elements:
+        if element in within or element.parent in within:
+            within.add(element)
+            element.zone = zone
 
 
 def _add_up(elements: list[Element], tokens: list[Token]) -> None:

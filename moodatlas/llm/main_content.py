@@ -131,6 +131,10 @@ def main_text(page: str, weights: TokenWeights) -> str:
     """The main text of one page."""
     scored = _in_context(tokenise(page))
     start, end = best_region(weights.score(token, context) for token, context in scored)
+    if start and not scored[start][0].element.in_lead:
+        # A long table of contents can outweigh the lead, which still belongs to the sections after it.
+        first, last = best_region(weights.score(t, context) * t.element.in_lead for t, context in scored[:start])
+        start = first if last else start
     blocks = [[]]
     for token, _ in scored[start:end]:
         if token.ends_block:

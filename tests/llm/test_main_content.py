@@ -48,6 +48,18 @@ LAYOUTS = {
     "wrapped": f"<body class='sidebar'><form><div class='page sidebar-left'>{STORY}<nav>{JUNK}</nav></div></form>",
     "cut off": f"<title>{JUNK}</title><NAV>{MENU}</NAV></span><ARTICLE>{STORY}<p class=\"x",
 }
+SECTIONS = [(prose(10 + n, 3), prose(20 + n, words)) for n, words in enumerate([300, 40, 300, 150, 300, 60])]
+SECTION_MARKUP = {
+    "no class": ("<section>{}</section>", "<section><h2>{}</h2><p>{}</p></section>"),
+    "different classes": ("<div class=intro>{}</div>", "<div class=part{n}><h2>{}</h2><p>{}</p></div>"),
+    "no headings": ("<div class=intro>{}</div>", "<div class=body><p>{}</p><p>{}</p></div>"),
+    "bold headings": ("<div>{}</div>", "<div><b>{}</b><p>{}</p></div>"),
+    "nested": ("<div><div>{}</div></div>", "<div><div><h2>{}</h2><p>{}</p></div></div>"),
+    "bare text": ("<div>{}</div>", "<h2>{}</h2>{}"),
+    "table of contents": (f"<div>{{}}{MENU}</div>", "<div><h2>{}</h2><p>{}</p></div>"),
+    "named opening": ("<div class=post-intro>{}</div>", "<div><h2>{}</h2><p>{}</p></div>"),
+    "named sections": ("<div class=intro>{}</div>", "<div class=content><h2>{}</h2><p>{}</p></div>"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +88,27 @@ def test_unseen_layouts(weights, layout):
     assert main_text(LAYOUTS[layout], weights) == f"{TITLE}\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", "<div id=content>{}</div>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("markup", SECTION_MARKUP)
+def test_long_articles_keep_every_section(weights, wrapper, markup):
+    opening, section = SECTION_MARKUP[markup]
+    article = opening.format(STORY) + "".join(section.format(*texts, n=n) for n, texts in enumerate(SECTIONS))
+    page = f"<div>{MENU}</div>{wrapper.format(article)}<div>{MENU}<div>{JUNK}</div></div>"
+    whole = [TITLE, FIRST, SECOND, *(text for texts in SECTIONS for text in texts)]
+    assert main_text(page, weights).split("\n") == main_text(page, TokenWeights()).split("\n") == whole
+
+
+def test_main_is_kept_to_its_last_cell_and_no_further(weights):
+    ending = "<section><h2>Sizes</h2><table><tr><td>S<td>M</table></section>"
+    page = f"<p>{LONG_JUNK}</p><main><section>{STORY}</section>{ending}</main><p>{LONG_JUNK}</p>"
+    assert main_text(page, weights).split("\n") == [TITLE, FIRST, SECOND, "Sizes", "S", "M"]
+
+
+def test_a_long_table_of_contents_does_not_cost_the_lead(weights):
+    page = f"<div>{STORY}</div>{MENU * 4}" + f"<div><p>{LONG_JUNK}</p></div>" * 3
+    assert main_text(page, weights).split("\n") == [TITLE, FIRST, SECOND, *[LONG_JUNK] * 3]
+
+
 def test_references_inline_markup_and_white_space(weights):
     page = "<article><p> a&amp;b &lt;p&gt;\n\t<b>bo</b>ld&nbsp;<a href=x>link</a> &#x1F600; 1 < 2 </p><ul><li>x<li>y"
     assert main_text(page, weights) == "a&b <p> bold link 😀 1 < 2\nx\ny"
