@@ -79,12 +79,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard and slot of every document in a uniform shuffle with equal row counts."""
+    """The shard and slot of every document in a uniform shuffle with equal row counts.
+
+    ``size`` and ``text_crc32`` describe the text as it arrives in its shard.
+    """
+    sharded = shuffle_into_shards(read(spark, data_dir, "documents").select("doc_id", "text"), SHARDS)
     content = "binary(coalesce(text, ''))"
-    manifest = read(spark, data_dir, "documents").select(
-        "doc_id", *named(size=f"length({content}) + 8L", text_crc32=f"crc32({content})", law="'rows'")
-    )
-    return shuffle_into_shards(manifest, SHARDS).select("*", *named(grown_shard="int(NULL)"))
+    digests = named(size=f"length({content}) + 8L", text_crc32=f"crc32({content})")
+    return sharded.select("doc_id", *digests, *named(law="'rows'"), "shard", "slot", *named(grown_shard="int(NULL)"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
