@@ -50,6 +50,26 @@ def test_sizes_and_targets_are_exact(spark, data_dir, tmp_path, any_size):
         assert row.taken in {int(rate) * row.size, -(-rate // 1) * row.size}
 
 
+def test_the_report_counts_the_words_that_the_mix_emits(spark, tmp_path, monkeypatch):
+    def altered_mix(*arguments, **options):
+        # The loss and the extra word are made up for the test: they show only if emitted texts are counted.
+        mixed = mix_sources(*arguments, **options)
+        return mixed.where("text != 'lost'").withColumn("text", F.expr("text || ' more'"))
+
+    monkeypatch.setattr(queries.mixing, "mix_sources", altered_mix)
+    rows = [(1, "a b", "en", "rare"), (2, "lost", "en", "rare"), (3, "w " * 100, "en", "web")]
+    found = keyed(queries.source_mix(spark, data_folder(tmp_path, documents=rows)), "doc_id")
+    assert [(found[n].size, found[n].taken) for n in (1, 2)] == [(2, 6), (1, 0)]
+
+
+def test_rows_with_equal_or_null_ids_count_only_their_own_copies(spark, tmp_path, any_size):
+    rare = [(1, "a b"), (1, "a b"), (1, "c"), (None, "d e f"), (None, "d e f"), (None, None)]
+    rows = [*((n, text, "en", "rare") for n, text in rare), (2, "w " * 100, "en", "web")]
+    report = queries.source_mix(spark, data_folder(tmp_path, documents=rows))
+    found = rows_of(report.where("size < 100").select("doc_id", "size", "taken"))
+    assert Counter(found) == {(1, 2, 4): 2, (1, 1, 2): 1, (None, 3, 6): 2, (None, 0, 0): 1}
+
+
 def test_the_mix_comes_near_its_targets_however_it_is_split(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id < 20000, 'web', 'books') AS source")
     mixes = [
