@@ -1,7 +1,7 @@
 """Each corpus operator, with production parameters, over the whole tables of a data folder.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``NAME.parquet``. The
-results are reports with one short row per input row; digests stand in for spans and token ids.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as
+``NAME.parquet``. The results are reports with short rows; digests stand in for spans and token ids.
 """
 
 import os
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint, run_folder
 from moodatlas.functions.sql import named
-from moodatlas.llm import byte_bpe, licenses, main_content, mixing, secret_ledger, simhash
+from moodatlas.llm import byte_bpe, collocations, licenses, main_content, mixing, secret_ledger, simhash
+from moodatlas.llm.decontamination import find_contamination
 from moodatlas.llm.embedding_dedup import embedding_classes
 from moodatlas.llm.permutation_index import PermutationIndex
 from moodatlas.llm.quality import QualityModel, train_quality_model
@@ -157,3 +158,23 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of every document, with digests of its ids and of their decoding."""
     return tokenised(read(spark, data_dir, "documents")).drop("packed_ids")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best phrases of two or three words, among those that occur ten times or more."""
+    documents = spread(read(spark, data_dir, "documents").select("lang", "text"))
+    found = collocations.mine_collocations(documents, longest=3, min_count=10, absorbed_percent=50)
+    return collocations.strongest(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in a ten-word window of the benchmark, and of which items."""
+    documents = spread(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return find_contamination(documents, read(spark, data_dir, "benchmark"), window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        *named(
+            n_items="bigint(size(items))", items_sha256="sha2(array_join(items, ','), 256)", contaminated="n_hit > 0"
+        ),
+    )
