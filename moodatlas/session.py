@@ -1,10 +1,11 @@
 """The Spark session and the session settings that the library reads."""
 
+import pickle
 import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.moodatlas.maxBroadcastBytes"
@@ -70,3 +71,13 @@ def spread(stored: DataFrame) -> DataFrame:
     """Spread freshly read rows over all cores, if their files are too few, before costly work."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else stored
+
+
+def shared_with_tasks(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a bounded object together with its class, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
+
+
+class _Pickled(bytes):
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
