@@ -5,31 +5,41 @@ regressed on the other columns as currently filled, and each gap takes the obser
 of the rows with the closest predictions. Observed cells never change, and every fill is a value
 that was really observed.
 
-One step is one shuffle, in the JVM and alike at every size. Rows go to ranges of their prediction,
-donors near a cut also to the ranges that may need them, and a bounded window finds each gap's
-donors. The regression and the donors are those of the whole table. Complete rows are stored only
-once, and the sums for the next regression are taken while a step's result is stored.
+A step is one action with one shuffle, alike at every size and shared by all imputations. Incomplete
+rows go to ranges of their prediction, and donors offer their value to the ranges that may need it.
+The regression and the donors are those of the whole table. Rows are stored and exchanged in packed
+blocks, complete ones stored only once. While a step's result is stored it also yields what the next
+step is planned from: sums of products, and the current values of one fixed, bounded sample of rows.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.numeric import finite, uniform
-from moodatlas.functions.sql import array_of, double, evaluated_once, last_at_most, named, quoted
+from moodatlas.functions.sql import double, named, quoted
 from moodatlas.operators.ordering import range_cuts, range_sample_share
-from moodatlas.session import busy_width, side_by_side
+from moodatlas.session import rows_per_task, side_by_side
 
 # Added to the diagonal of the standardised regression, so that collinear columns do no harm.
 _RIDGE = 1e-5
 # Standard deviations of seeded noise in a prediction. It breaks ties and lets a hot value split.
 _JITTER = 1e-8
+_GAPS_AT_ONCE = 100_000
+_RANGES_PER_TASK = 4
+# The number of the imputation in blocks that all imputations share.
+_SHARED = 0
+_OFFER = np.dtype([("prediction", float), ("value", float)])
+_BLOCK = pa.schema({"imputation": pa.int32(), "rows": pa.binary(), "sums": pa.binary(), "sample": pa.binary()})
+_PIECE = pa.schema({"imputation": pa.int32(), "range": pa.int32(), "rows": pa.binary(), "offers": pa.binary()})
 
 
 def impute(
@@ -83,36 +93,110 @@ def impute_summary(
     return problem.completed(_fills_in_one_task(problem) if problem.targets else None, 1).drop("imputation")
 
 
+@dataclass(frozen=True)
+class _Variables:
+    """The scales of the variables, and the packed records in which tasks hold rows."""
+
+    mean: np.ndarray
+    sd: np.ndarray
+
+    @property
+    def record(self) -> np.dtype:
+        cells = [("gaps", bool, self.mean.shape), ("x", float, self.mean.shape)]
+        return np.dtype([("_row", np.int64), ("ticket", float), ("in_sample", bool), *cells], align=True)
+
+    def packed(self, table: pa.Table) -> np.ndarray:
+        rows = np.zeros(len(table), self.record)
+        for name in self.record.names:
+            column, shape = table[name].combine_chunks(), rows[name].shape
+            rows[name] = (column.flatten() if shape[1:] else column).to_numpy(zero_copy_only=False).reshape(shape)
+        return rows
+
+    def sums(self, rows: np.ndarray, target: int) -> np.ndarray:
+        """The sums of products of (1, standardised variables) over the rows in which ``target`` was observed."""
+        seen = rows["x"][~rows["gaps"][:, target]]
+        terms = np.column_stack([np.ones(len(seen)), (seen - self.mean) / self.sd])
+        return terms.T @ terms
+
+    def block(self, imputation: int, rows: np.ndarray, next_target: int) -> pa.RecordBatch:
+        parts = rows, self.sums(rows, next_target), rows[rows["in_sample"]]
+        return pa.record_batch([[imputation], *([part.tobytes()] for part in parts)], schema=_BLOCK)
+
+
 @dataclass(frozen=True)
 class _Step:
     """Filling one column once. A row's random numbers are the fractions of multiples of its ticket."""
 
     target: int
+    donors: int
+    mean: np.ndarray
     slopes: np.ndarray
     jitter_multiple: float
     pick_multiple: float
 
+    def predictions(self, rows: np.ndarray) -> np.ndarray:
+        """Summed column by column, so that a row gets the same bits in every block and on the driver."""
+        fitted = sum(slope * (x - mean) for slope, x, mean in zip(self.slopes, rows["x"].T, self.mean))
+        return fitted + _JITTER * np.modf(rows["ticket"] * self.jitter_multiple)[0]
+
+    def offers(self, rows: np.ndarray, predictions: np.ndarray) -> np.ndarray:
+        """The observed values among the rows, in the order of their predictions."""
+        seen = np.flatnonzero(~rows["gaps"][:, self.target])
+        seen = seen[predictions[seen].argsort()]
+        return np.rec.fromarrays([predictions[seen], rows["x"][seen, self.target]], dtype=_OFFER)
+
+    def fill(self, rows: np.ndarray, offers: np.ndarray) -> None:
+        """Give each gap one of the closest offers; of equally close ones the lower value is the closer."""
+        offers = offers[np.lexsort([offers["value"], offers["prediction"]])]
+        places, values = (np.pad(offers[name], self.donors, constant_values=np.inf) for name in _OFFER.names)
+        gaps = np.flatnonzero(rows["gaps"][:, self.target])
+        for chunk in np.split(gaps, range(_GAPS_AT_ONCE, len(gaps), _GAPS_AT_ONCE)):
+            wanted = self.predictions(rows[chunk])[:, None]
+            nearby = offers["prediction"].searchsorted(wanted) + np.arange(2 * self.donors)
+            closest = np.lexsort([values[nearby], np.abs(places[nearby] - wanted)])
+            picks = (rows["ticket"][chunk] * self.pick_multiple % 1 * min(self.donors, len(offers))).astype(int)
+            rows["x"][chunk, self.target] = values[nearby[:, 0] + closest[np.arange(len(chunk)), picks]]
+
+
+@dataclass(frozen=True)
+class _Ranges:
+    """Range r holds predictions from ``ends[r]`` to below the next, and offers from ``lowest[r]`` to ``highest[r]``."""
+
+    ends: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
     @classmethod
-    def solve(cls, target: int, sums: np.ndarray, sd: np.ndarray, *seeds: int) -> "_Step":
-        """From the sums of products of (1, standardised variables). Rounding hides their order."""
-        means = sums[0, 1:] / sums[0, 0]
-        covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means) + _RIDGE * np.eye(len(means))
-        slopes, others = np.zeros(len(means)), np.arange(len(means)) != target
-        slopes[others] = np.linalg.solve(covariance[np.ix_(others, others)], covariance[others, target])
-        return cls(target, slopes.round(7) / sd, *np.random.default_rng(seeds).uniform(1e3, 1e4, 2))
+    def of(cls, step: _Step, sample: np.ndarray) -> "_Ranges":
+        """A range takes offers from beyond its ends, as far as the last of the closest donors in the sample.
+
+        The whole table has at least those donors there, so no closer one is ever missed.
+        """
+        predictions = step.predictions(sample)
+        ends = np.concatenate([[-np.inf], range_cuts(predictions), [np.inf]])
+        offered = step.offers(sample, predictions)["prediction"]
+        padded, next_up = np.pad(offered, step.donors, constant_values=(-np.inf, np.inf)), offered.searchsorted(ends)
+        return cls(ends, padded[next_up[:-1]], padded[next_up[1:] + 2 * step.donors - 1])
+
+    def pieces(self, imputation: int, step: _Step, rows: np.ndarray) -> pa.RecordBatch:
+        """What a block sends to each range. Only incomplete rows travel whole."""
+        predictions = step.predictions(rows)
+        offers, moving = step.offers(rows, predictions), np.flatnonzero(rows["gaps"].any(axis=1))
+        moving = moving[predictions[moving].argsort()]
+        cuts = predictions[moving].searchsorted(self.ends)
+        spans = offers["prediction"].searchsorted(self.lowest), offers["prediction"].searchsorted(self.highest, "right")
+        used = np.flatnonzero((cuts[:-1] < cuts[1:]) | (spans[0] < spans[1]))
+        parts = _slices(rows[moving], cuts[used], cuts[used + 1]), _slices(offers, spans[0][used], spans[1][used])
+        return pa.record_batch([np.full(len(used), imputation), used, *parts], schema=_PIECE)
 
 
 class _Problem:
-    """A stored table, the scales of its variables, and the column that each step fills.
-
-    ``start`` holds each row's ``ticket``, its variables ``x0, x1, ...`` with gaps at the mean, and
-    ``gaps``, which says for each variable whether it is to be filled.
-    """
+    """A stored table, its variables, and the column that each step fills."""
 
     def __init__(self, rows, key, columns, predictors, sweeps, donors, seed):
         if min(sweeps, donors) < 1:
             raise ValueError("The numbers of sweeps and donors must be positive.")
-        cells = [f"double({finite(quoted(name))})" for name in [*columns, *predictors]]
+        self._cells = cells = [f"double({finite(quoted(name))})" for name in [*columns, *predictors]]
         # Single precision hides the order of summation, which would otherwise change the fills.
         self.table, found = checkpoint_and_measure(
             rows.withColumn("_row", F.monotonically_increasing_id()),
@@ -121,13 +205,22 @@ class _Problem:
             mean=_array(f"float(coalesce(avg({cell}), 0))" for cell in cells),
             sd=_array(f"coalesce(nullif(float(stddev_pop({cell})), 0), 1)" for cell in cells),
         )
-        self.columns, self.donors, self.size = columns, donors, found["size"]
-        self.mean, self.sd = np.array(found["mean"]), np.array(found["sd"])
-        self.names = [f"x{i}" for i in range(len(cells))]
+        self._key, self._seed, self._columns, self._donors = quoted(key), seed, columns, donors
+        self.size, self.variables = found["size"], _Variables(np.array(found["mean"]), np.array(found["sd"]))
         self.targets = [i for i in range(len(columns)) if 0 < found["observed"][i] < self.size] * sweeps
-        gaps = _array(f"{cell} IS NULL" if i in self.targets else "false" for i, cell in enumerate(cells))
-        values = {x: f"coalesce({cell}, {double(m)})" for x, cell, m in zip(self.names, cells, self.mean)}
-        self.start = self.table.select("_row", *named(ticket=uniform(seed, quoted(key)), gaps=gaps, **values))
+
+    def start(self, sample_share: float) -> DataFrame:
+        """Each row's variables ``x``, with gaps at the mean, and ``gaps``: which of them are to be filled."""
+        cells = list(zip(self._cells, self.variables.mean))
+        return self.table.select(
+            "_row",
+            *named(
+                ticket=uniform(self._seed, self._key),
+                in_sample=f"{uniform(self._seed, f'{self._key}, 1')} < {double(sample_share)}",
+                gaps=_array(f"{cell} IS NULL" if i in self.targets else "false" for i, (cell, _) in enumerate(cells)),
+                x=_array(f"coalesce({cell}, {double(mean)})" for cell, mean in cells),
+            ),
+        )
 
     def completed(self, fills: DataFrame | None, times: int) -> DataFrame:
         """The table once per imputation, with its gaps taken from the arrays ``_filled`` of ``fills``."""
@@ -139,109 +232,126 @@ class _Problem:
             fill = F.expr(f"_filled[{i}]" if i in self.targets else "NULL").cast(self.table.schema[name].dataType)
             return F.coalesce(F.expr(finite(quoted(name))), fill)
 
-        copies = copies.withColumns({name: filled(i, name) for i, name in enumerate(self.columns)})
+        copies = copies.withColumns({name: filled(i, name) for i, name in enumerate(self._columns)})
         return copies.select(*map(quoted, self.table.drop("_row").columns), "imputation")
 
+    def solver(self):
+        """:func:`_solve` for this problem, in a form that can be sent to a task."""
+        return partial(_solve, self.variables, self.targets, self._donors)
 
-def _fills_by_ranges(problem: _Problem, times: int) -> DataFrame:
-    spark, targets = problem.table.sparkSession, problem.targets
-    parts = [problem.start.where(f"array_contains(gaps, true) = {flag}") for flag in (False, True)]
-    (complete, fixed_sums), first = side_by_side(spark, [partial(_store, problem, part, targets[0]) for part in parts])
 
-    def run(imputation: int) -> DataFrame:
-        incomplete, sums = first
-        for number, target in enumerate(targets):
-            step = _Step.solve(target, fixed_sums + sums, problem.sd, imputation, number)
-            filled = _fill(problem, step, complete.union(incomplete))
-            incomplete, sums = _store(problem, filled, targets[(number + 1) % len(targets)])
-        return incomplete.select("_row", *named(imputation=str(imputation), _filled=_array(problem.names)))
-
-    runs = [partial(run, imputation) for imputation in range(1, times + 1)]
-    return reduce(DataFrame.union, side_by_side(spark, runs))
-
-
-def _store(problem: _Problem, rows: DataFrame, target: int) -> tuple[DataFrame, np.ndarray]:
-    """Store rows, and take the sums of products over those in which ``target`` was observed."""
-    scaled = zip(problem.names, problem.mean, problem.sd)
-    terms = ["1D", *(f"(({x} - {double(mean)}) / {double(sd)})" for x, mean, sd in scaled)]
-    pairs = np.triu_indices(len(terms))
-    products = (f"sum(if(gaps[{target}], 0D, {terms[a]} * {terms[b]}))" for a, b in zip(*pairs))
-    stored, found = checkpoint_and_measure(rows, sums=_array(products))
-    sums = np.zeros((len(terms), len(terms)))
-    sums[pairs] = sums.T[pairs] = [total or 0.0 for total in found["sums"]]
-    return stored, sums
-
-
-def _fill(problem: _Problem, step: _Step, rows: DataFrame) -> DataFrame:
-    """The incomplete rows, with the gaps of one column filled anew."""
-    target, is_gap = problem.names[step.target], f"gaps[{step.target}]"
-    # As data instead of literals, the numbers that change leave the generated code the same in every sweep.
-    numbers = evaluated_once(b=array_of([step.jitter_multiple, step.pick_multiple, *step.slopes]))
-    terms = enumerate(zip(problem.names, problem.mean), 2)
-    fitted = " + ".join(f"b[{i}] * ({x} - {double(mean)})" for i, (x, mean) in terms)
-    predicted = rows.select("*", numbers).selectExpr(
-        "*", f"{fitted} + {double(_JITTER)} * (ticket * b[0] % 1) AS prediction", "ticket * b[1] % 1 AS luck"
+def _solve(
+    variables: _Variables, targets: list[int], donors: int, imputation: int, number: int, sums: np.ndarray
+) -> _Step:
+    """Step ``number`` from the table's :meth:`_Variables.sums`. Rounding hides the order in which they were added."""
+    target, sums = targets[number], sums.reshape(len(variables.mean) + 1, -1)
+    means = sums[0, 1:] / sums[0, 0]
+    covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means) + _RIDGE * np.eye(len(means))
+    slopes, others = np.zeros(len(means)), np.arange(len(means)) != target
+    slopes[others] = np.linalg.solve(covariance[np.ix_(others, others)], covariance[others, target])
+    multiples = np.random.default_rng([imputation, number]).uniform(1e3, 1e4, 2)
+    return _Step(target, donors, variables.mean, slopes.round(7) / variables.sd, *multiples)
+
+
+def _fills_by_ranges(problem: _Problem, times: int) -> DataFrame:
+    spark, variables, targets, solve = problem.table.sparkSession, problem.variables, problem.targets, problem.solver()
+    start = problem.start(range_sample_share(spark, times * problem.size, least_ranges=2 * times))
+    pack = partial(_first_blocks, variables, targets[0], rows_per_task(spark))
+    parts = (start.where(f"array_contains(gaps, true) = {flag}") for flag in (False, True))
+    (complete, fixed), (incomplete, changing) = side_by_side(
+        spark, [partial(_store, part.mapInArrow(pack, from_arrow_schema(_BLOCK))) for part in parts]
     )
-    share = range_sample_share(rows.sparkSession, problem.size, busy_width(rows.sparkSession))
-    sample = predicted.where(f"ticket < {double(share)}").selectExpr("prediction", is_gap).toArrow()
-    cell, first, home, last = _routes(*(column.to_numpy() for column in sample.columns), problem.donors)
-
-    window = "IGNORE NULLS OVER (PARTITION BY _range ORDER BY prediction, offer)"
-    nearby = _array(f"{side}(offer, {i + 1}) {window}" for side in ("lag", "lead") for i in range(problem.donors))
-    closest = "sort_array(transform(nearby, donor -> struct(abs(donor.prediction - prediction), donor.value)))"
-    pick = f"int(luck * least({problem.donors}, size(nearby)))"
-    fill = f"transform(array(array_compact(nearby)), nearby -> {closest}[{pick}])"
-    cells = [f"if({is_gap}, {fill}[0].value, {x}) AS {x}" if x == target else x for x in problem.names]
-    own = f"struct({', '.join(rows.columns)}, luck)"
+    for number in range(len(targets)):
+        plans = {}
+        for imputation in range(1, times + 1):
+            notes = [note for note in fixed + changing if note.imputation in (_SHARED, imputation)]
+            step = solve(imputation, number, sum(np.frombuffer(note.sums) for note in notes))
+            plans[imputation] = step, _Ranges.of(step, _records([note.sample for note in notes], variables.record))
+        next_target = targets[(number + 1) % len(targets)]
+        incomplete, changing = _store(_refilled(complete.union(incomplete), variables, plans, next_target))
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_fills(*block) for block in _blocks(batches, variables))
+
+    return incomplete.mapInArrow(unpacked, "_row long, imputation int, _filled array<double>")
+
+
+def _refilled(
+    blocks: DataFrame, variables: _Variables, plans: dict[int, tuple[_Step, _Ranges]], next_target: int
+) -> DataFrame:
+    """The blocks of incomplete rows after one step of every imputation."""
+
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owner, rows in _blocks(batches, variables):
+            for imputation, (step, ranges) in plans.items():
+                if owner in (_SHARED, imputation):
+                    yield ranges.pieces(imputation, step, rows)
+
+    def matched(pieces: pa.Table) -> pa.Table:
+        imputation, rows = pieces["imputation"][0].as_py(), _records(pieces["rows"].to_pylist(), variables.record)
+        plans[imputation][0].fill(rows, _records(pieces["offers"].to_pylist(), _OFFER))
+        return pa.table(variables.block(imputation, rows, next_target))
+
+    n_ranges = sum(len(ranges.lowest) for _, ranges in plans.values())
     return (
-        predicted.selectExpr("*", f"{cell} AS cell")
-        .selectExpr("*", f"explode(if({is_gap}, array({home}), sequence({first}, {last}))) AS _range")
-        # Only an incomplete row in its own range travels whole; a donor is just an offer.
-        .selectExpr(
-            "_range",
-            "prediction",
-            f"if({is_gap}, NULL, struct(prediction, {target} AS value)) AS offer",
-            f"if(_range = {home} AND array_contains(gaps, true), {own}, NULL) AS own",
-        )
-        .selectExpr("own.*", "prediction", f"{nearby} AS nearby")
-        .where("_row IS NOT NULL")
-        .selectExpr("_row", "ticket", "gaps", *cells)
+        blocks.mapInArrow(routed, from_arrow_schema(_PIECE))
+        .repartition(math.ceil(n_ranges / _RANGES_PER_TASK), "imputation", "range")
+        .groupBy("imputation", "range")
+        .applyInArrow(matched, from_arrow_schema(_BLOCK))
     )
 
 
-def _routes(predictions: np.ndarray, is_gap: np.ndarray, donors: int) -> tuple[str, ...]:
-    """Formulas for a prediction's ``cell`` and, from that, its first, own and last range.
+def _store(blocks: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Store blocks, and note the sums and the sampled rows of each."""
+    stored, found = checkpoint_and_measure(blocks, notes="collect_list(struct(imputation, sums, sample))")
+    return stored, found["notes"]
 
-    A range takes offers from beyond its ends, as far as the last of the closest donors in the
-    sample. The whole table has at least those donors there, so no closer one is ever missed.
-    """
-    ends = np.concatenate([[-np.inf], range_cuts(predictions), [np.inf]])
-    offers = np.sort(predictions[~is_gap])
-    padded, next_up = np.pad(offers, donors, constant_values=(-np.inf, np.inf)), offers.searchsorted(ends)
-    lowest, highest = padded[next_up[:-1]], padded[next_up[1:] + 2 * donors - 1]
-    edges = np.unique(np.concatenate([ends, lowest, np.nextafter(highest, np.inf)]))[:-1]
-    ranges = highest.searchsorted(edges), ends.searchsorted(edges, "right") - 1, lowest.searchsorted(edges, "right") - 1
-    cell = last_at_most(array_of(np.nan_to_num(edges)), "prediction", len(edges))
-    return cell, *(f"{array_of(numbers, 'int')}[cell]" for numbers in ranges)
+
+def _first_blocks(
+    variables: _Variables, target: int, block_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= block_rows:
+            yield variables.block(_SHARED, variables.packed(pa.Table.from_batches(waiting)), target)
+            waiting = []
+    if waiting:
+        yield variables.block(_SHARED, variables.packed(pa.Table.from_batches(waiting)), target)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], variables: _Variables) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for imputation, rows in zip(batch["imputation"].to_pylist(), batch["rows"]):
+            yield imputation, np.frombuffer(rows.as_buffer(), variables.record)
+
+
+def _records(packed: list[bytes], record: np.dtype) -> np.ndarray:
+    return np.frombuffer(bytearray().join(packed), record)
+
+
+def _slices(records: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    packed, size = records.tobytes(), records.itemsize
+    return [packed[start:end] for start, end in zip((size * starts).tolist(), (size * ends).tolist())]
+
+
+def _fills(imputation: int, rows: np.ndarray) -> pa.RecordBatch:
+    cells = rows["x"].ravel()
+    filled = pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, rows["x"].shape[1]), cells)
+    return pa.record_batch({"_row": rows["_row"], "imputation": np.full(len(rows), imputation, "i4"), "_filled": filled})
 
 
 def _fills_in_one_task(problem: _Problem) -> DataFrame:
-    names, mean, sd, targets, donors = problem.names, problem.mean, problem.sd, problem.targets, problem.donors
+    variables, targets, solve = problem.variables, problem.targets, problem.solver()
 
-    def run(rows: pa.Table) -> pa.Table:
-        x, gaps = np.column_stack([rows[name] for name in names]), np.array(rows["gaps"].to_pylist())
-        ticket = rows["ticket"].to_numpy()
+    def run(table: pa.Table) -> pa.Table:
+        rows = variables.packed(table)
         for number, target in enumerate(targets):
-            seen = ~gaps[:, target]
-            terms = np.column_stack([np.ones(seen.sum()), (x[seen] - mean) / sd])
-            step = _Step.solve(target, terms.T @ terms, sd, 1, number)
-            prediction = sum(step.slopes[:, None] * (x - mean).T) + _JITTER * (ticket * step.jitter_multiple % 1)
-            for row in np.flatnonzero(~seen):
-                closest = np.lexsort([x[seen, target], np.abs(prediction[seen] - prediction[row])])[:donors]
-                x[row, target] = x[seen, target][closest[int(ticket[row] * step.pick_multiple % 1 * len(closest))]]
-        return rows.select(["_row", "imputation"]).append_column("_filled", pa.array(x.tolist()))
-
-    whole = problem.start.withColumn("imputation", F.lit(1)).groupBy("imputation")
+            step = solve(1, number, variables.sums(rows, target))
+            step.fill(rows, step.offers(rows, step.predictions(rows)))
+        return pa.table(_fills(1, rows))
+
+    whole = problem.start(0).withColumn("imputation", F.lit(1)).groupBy("imputation")
     return whole.applyInArrow(run, "_row long, imputation int, _filled array<double>")
 
 

@@ -51,6 +51,27 @@ def test_splitting_the_table_changes_no_fill(spark):
     assert len(in_few_ranges) == 2 * len(cells) > len({row[:4] for row in in_few_ranges}) > len(cells)
 
 
+def test_the_closest_donor_is_found_when_no_row_is_complete(spark):
+    x = np.random.default_rng(2).uniform(0, 100, 6_000)
+    rows = [(i, value, None if i % 50 else -value, None if i % 50 == 0 else 1.0) for i, value in enumerate(x)]
+    with settings(spark, {ROWS_PER_TASK: "500"}):
+        table = table_of(spark, rows, "id long, x double, y double, z double")
+        filled = impute(table, "id", ["y", "z"], ["x"], sweeps=2, donors=1).collect()
+    assert all(row.y == -x[::50][abs(x[::50] - row.x).argmin()] and row.z == 1 for row in filled)
+
+
+def test_imputations_share_one_shuffle_per_step(spark):
+    table = spark.range(500).selectExpr("id", "if(id % 5 = 0, NULL, id % 37) AS a", "if(id % 7 = 0, NULL, id % 11) AS b")
+
+    def jobs(times: int, sweeps: int) -> int:
+        spark.sparkContext.setJobGroup(group := f"impute {times} {sweeps}", "")
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            impute_repeatedly(table, "id", ["a", "b"], times=times, sweeps=sweeps)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(5, 3) == jobs(1, 3) == jobs(1, 1) + 4
+
+
 def test_odd_columns(spark, any_size):
     rows = [(str(i), None, 7 if i == 0 else None, math.inf if i == 1 else 0.1, float(i)) for i in range(9)]
     table = table_of(spark, rows, "id string, empty double, lone int, flat double, full double")
