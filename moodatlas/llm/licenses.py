@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from moodatlas.functions.sql import quoted
 from moodatlas.llm.frames import with_fields
+from moodatlas.llm.words import fold, word_bounds
 
-# Lowers A-Z and turns every other ASCII character but a letter or digit into a space.
-_FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
+# A word of a licence's name may have one edit if it has at least this many characters.
+_LONG_NAME = 6
 
 _MATCH = pa.struct(
     {
@@ -38,40 +39,46 @@ _RESULT = pa.struct({"n_words": pa.int64(), "notices": pa.list_(_MATCH)})
 
 @dataclass(frozen=True)
 class Notice:
-    """A ``phrase`` that shows the licence ``label``. It may have one edit per ``chars_per_edit``."""
+    """A ``phrase`` that shows the licence ``label``. It may have one edit per ``chars_per_edit``.
+
+    ``name`` lists the words of the phrase that tell this licence from others. Short ones must stand
+    unchanged, like numbers, since BSL is no typo of BSD. A longer one may take one of the edits.
+    """
 
     label: str
     phrase: str
+    name: str = ""
     chars_per_edit: int = 10
 
 
 # The customary short forms in which common licences are declared.
 BASE_NOTICES = (
-    Notice("mit", "under the mit license"),
-    Notice("apache-2", "apache license version 2"),
+    Notice("mit", "under the mit license", "mit"),
+    Notice("apache-2", "apache license version 2", "apache"),
     Notice("cc-by-nc", "cc by nc"),
 )
+_ABBREVIATIONS = "agpl bsd bsl cddl epl eupl gpl isc lgpl mpl ofl sspl zlib".split()
 DEFAULT_NOTICES = (
     *BASE_NOTICES,
-    Notice("agpl", "gnu affero general public license"),
-    Notice("all-rights-reserved", "all rights reserved"),
-    Notice("apache-2", "spdx license identifier apache 2"),
-    Notice("bsd", "redistribution and use in source and binary forms", 16),
-    Notice("bsd", "under the bsd license"),
+    *(Notice(name, f"under the {name} license", name) for name in _ABBREVIATIONS),
+    Notice("agpl", "gnu affero general public license", "gnu affero"),
+    Notice("all-rights-reserved", "all rights reserved", "all"),
+    Notice("apache-2", "spdx license identifier apache 2", "apache"),
+    Notice("bsd", "redistribution and use in source and binary forms", chars_per_edit=16),
+    Notice("busl", "business source license", "business"),
     Notice("cc-by", "cc by 4 0"),
-    Notice("cc-by-nc", "creative commons attribution noncommercial", 14),
+    Notice("cc-by-nc", "creative commons attribution noncommercial", "noncommercial", 14),
     Notice("cc-by-nd", "cc by nd"),
     Notice("cc-by-sa", "cc by sa"),
-    Notice("cc-by-sa", "creative commons attribution sharealike"),
-    Notice("cc0", "cc0 1 0 universal"),
-    Notice("gpl", "gnu general public license"),
-    Notice("gpl", "under the gpl license"),
-    Notice("isc", "under the isc license"),
-    Notice("lgpl", "gnu lesser general public license"),
-    Notice("mit", "permission is hereby granted free of charge", 14),
-    Notice("mit", "spdx license identifier mit", 20),
-    Notice("mpl", "mozilla public license"),
-    Notice("mpl", "under the mpl license"),
+    Notice("cc-by-sa", "creative commons attribution sharealike", "sharealike"),
+    Notice("cc0", "cc0 1 0 universal", "cc0"),
+    Notice("epl", "eclipse public license", "eclipse"),
+    Notice("gpl", "gnu general public license", "gnu"),
+    Notice("lgpl", "gnu lesser general public license", "gnu lesser"),
+    Notice("mit", "permission is hereby granted free of charge", chars_per_edit=14),
+    Notice("mit", "spdx license identifier mit", "mit"),
+    Notice("mpl", "mozilla public license", "mozilla"),
+    Notice("ofl", "sil open font license", "font"),
 )
 
 
@@ -79,9 +86,9 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = DEFAULT_NOTICES, t
     """Add ``n_words`` and ``notices``, the matches in text order, without a shuffle.
 
     Texts and phrases are compared as their words joined by spaces. A word is a run of ASCII letters,
-    digits and any non-ASCII characters, with A-Z lowered. A match covers whole words and keeps the
-    phrase's numbers, since version 1 is no typo of version 2. It has ``label``, ``phrase``, ``edits``,
-    the index of its first ``word``, and ``start`` and ``end`` in code points of the original text.
+    digits and any non-ASCII characters, with A-Z lowered. A match covers whole words and keeps to the
+    budgets of its :class:`Notice`. It has ``label``, ``phrase``, ``edits``, the index of its first
+    ``word``, and ``start`` and ``end`` in code points of the original text.
 
     Every exact occurrence is reported. An inexact one yields to any overlapping match with fewer
     edits, or with as many and an earlier place. A null or empty text has no words and no matches.
@@ -103,10 +110,10 @@ class _Finder:
 
     def __init__(self, notices: Sequence[Notice]):
         self.notices = tuple(notices)
-        self.phrases = [b" ".join(notice.phrase.encode().translate(_FOLD).split()).decode() for notice in notices]
+        self.phrases = [b" ".join(fold(notice.phrase.encode()).split()).decode() for notice in notices]
         if not self.phrases or not all(self.phrases) or any(notice.chars_per_edit < 2 for notice in notices):
             raise ValueError("There must be notices, each with a word and at least two characters per edit.")
-        self.patterns = []
+        self.patterns, self.by_parts = [], list(map(_by_parts, notices, self.phrases))
         self.seeds = ahocorasick.Automaton()
         for index, (notice, phrase) in enumerate(zip(notices, self.phrases)):
             pieces = len(phrase) // notice.chars_per_edit + 1
@@ -118,7 +125,7 @@ class _Finder:
         self.seeds.make_automaton()
 
     def scan(self, text: bytes) -> dict:
-        folded = text.translate(_FOLD)
+        folded = fold(text)
         words = folded.split()
         line = b" ".join([b"", *words, b""]).decode(errors="replace")
         candidates = {(index, last + 1 - end) for last, uses in self.seeds.iter(line) for index, end in uses}
@@ -131,8 +138,8 @@ class _Finder:
             if not edits or not taken[start:end].any():
                 taken[start:end] = True
                 kept.append((start, end, index, edits))
-        line_starts, _ = _word_bounds(line)
-        starts, ends = _word_bounds(folded.decode(errors="replace"))
+        line_starts, _ = word_bounds(line)
+        starts, ends = word_bounds(folded.decode(errors="replace"))
         matches = []
         for start, end, index, edits in sorted(kept):
             first, after = np.searchsorted(line_starts, [start, end])
@@ -143,16 +150,21 @@ class _Finder:
     def _verify(self, line: str, index: int, start: int) -> Iterator[tuple[int, int, int, int]]:
         """``(edits, start, end, index)`` of the best matches of a notice expected at ``start``."""
         phrase, slack = self.phrases[index], len(self.patterns[index])
-        numbers = {word for word in phrase.split(" ") if word.isdigit()}
         for edits, pattern in enumerate(self.patterns[index]):
             found = pattern.finditer(line, max(0, start - slack), start + len(phrase) + slack, overlapped=True)
-            if spans := [match.span(1) for match in found if numbers.issubset(match[1].split(" "))]:
+            if spans := [match.span(1) for match in found if self.by_parts[index].fullmatch(match[0])]:
                 yield from ((edits, *span, index) for span in spans)
                 return
 
 
-def _word_bounds(spaced: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of anything but spaces start and end, in code points."""
-    in_word = np.frombuffer(spaced.encode("utf-32-le"), "<u4") != ord(" ")
-    changes = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-    return changes[::2], changes[1::2]
+def _by_parts(notice: Notice, phrase: str) -> "regex.Pattern":
+    """The phrase between spaces, with a budget of its own for each word of the name and each stretch between."""
+    name, spaced, parts, done = fold(notice.name.encode()).decode().split(), f" {phrase} ", [], 0
+    budget = len(phrase) // notice.chars_per_edit
+    for word in regex.finditer("[^ ]+", spaced):
+        if word[0].isdigit() or word[0] in name:
+            literal, is_fixed = regex.escape(word[0]), word[0].isdigit() or len(word[0]) < _LONG_NAME
+            parts.append(f"(?:{regex.escape(spaced[done : word.start()])}){{e<={budget}}}")
+            parts.append(f"(?<= ){literal}(?= )" if is_fixed else f"(?:(?:{literal}){{e<=1}})")
+            done = word.end()
+    return regex.compile("".join(parts) + f"(?:{regex.escape(spaced[done:])}){{e<={budget}}}")

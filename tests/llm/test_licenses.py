@@ -78,6 +78,24 @@ def test_spans_point_into_the_original_text(spark):
         assert [(m.label, m.edits, row.text[m.start : m.end]) for m in row.notices] == cases[row.text]
 
 
+def test_a_neighbouring_licence_is_not_taken_for_a_typo(spark, tmp_path):
+    cases = {f"Released under the {name} license.": name.lower() for name in "LGPL AGPL EPL OFL BSL GPL BSD".split()}
+    cases |= {
+        "installed under the site license": "",
+        "under the MTI license, or under the XPL license, or under the MIT0 license": "",
+        "under the Godzilla Public License": "",
+        "Creative Commons Attribution Commercial": "",
+        "Creative Commons Attribution Non-Commercial": "cc-by-nc",
+        "undr the MIT Licence": "mit",
+        "the Mozila Public Licence": "mpl",
+        "GNU Genral Pub1ic License": "gpl",
+        "GNU Leser General Public License": "lgpl",
+        "Apachee Licence, Version 2.0": "apache-2",
+    }
+    found = queries.license_notices(spark, data_folder(tmp_path, documents=list(enumerate(cases))))
+    assert dict(zip(cases, (row.labels for row in sorted(found.collect())))) == cases
+
+
 def test_extra_columns_empty_tables_and_empty_phrases(spark, tmp_path):
     docs = with_clashing_columns(frame(spark, "documents", [(None, "cc by nc")]))
     assert_clashing_columns_survive(find_notices(docs.selectExpr("*", "1 AS notices")))
