@@ -1,273 +1,166 @@
-"""Cut a page into the tags and runs of text that content extraction scores."""
+"""Cut a page into its displayed blocks of text and the tags between them."""
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
-    rf"|<(script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"|<(?P<raw>script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?P<inside>.*?)(?:</(?P=raw)\s*>|\Z)"
     rf"|<(?P<closes>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)|<\Z",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by the way they are displayed.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCKS = frozenset(
+_BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption"
-    " figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table"
-    " tbody td tfoot th thead tr ul".split()
+    " figure footer form header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead"
+    " tr ul".split()
 )
 _SELF_ENDING = frozenset("dd dt li td th tr".split())
-# Elements that never hold the text of an article.
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer iframe menu nav noscript object select svg template video".split()
-)
-# Words that page templates customarily use in the class, id or role of an element.
-_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond responses".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr masthead menu modal nav"
-    " navbar navigation newsletter notice pager pagination popup promo related search share sharing side sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-# Classes such as "has-sidebar" or "tag-cookies" describe an element's content, not the element.
-_DESCRIPTIVE = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
-_WORDLIKE = re.compile(r"\w")
-# A menu has at least this many links, and a story's opening this many words unless it fills most of the page.
-_LEAST_MENU = 3
-_LEAST_STORY = 100
-# The name above a reader's reply has at most this many words.
-_LONGEST_NAME = 3
+# Controls, and elements whose text only stands in for something else.
+_NOT_TEXT = frozenset("audio button canvas iframe noscript object select svg template video".split())
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, from ``start`` to ``end`` of the page's source, and what its markup says of it."""
+    """An element, with totals over the blocks inside it. ``box`` is itself unless it is inline."""
 
     name: str
     parent: "Element | None"
-    start: int
-    end: int
-    block: str = "body"
+    attributes: dict[str, str] = field(default_factory=dict)
+    box: "Element | None" = None
+    depth: int = 0
     in_link: bool = False
-    # How plainly it claims to be the article: 3 as <article>, 2 as <main>, 1 by a class or id.
-    claim: int = 0
-    in_claim: bool = False
-    is_furniture: bool = False
-    may_be_wrapper: bool = False
-    in_menu: bool = False
-    # "article" or "outside", or "unmarked" where the article may be if the page does not mark it.
-    zone: str = "outside"
-    # Whether it lies in the part with which the story begins, on a page without an <article>.
-    in_lead: bool = False
-    classes: str = ""
-    has_landmark: bool = False
-    has_headline: bool = False
+    is_hidden: bool = False
+    blocks: int = 0
+    headings: int = 0
     words: int = 0
-    links: int = 0
+    link_words: int = 0
 
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
-@dataclass(slots=True)
-class Token:
-    """A tag of ``element`` or, if it has ``text``, a run of text directly inside it."""
 
-    element: Element
-    offset: int
-    text: str | None = None
-    words: int = 0
+@dataclass(slots=True, eq=False)
+class Block:
+    """A displayed line or paragraph, the innermost ``element`` around all of it, and the ``tags`` before it."""
 
-    @property
-    def ends_block(self) -> bool:
-        """Whether the text before and after it is displayed on separate lines."""
-        return self.text is None and self.element.name in _BLOCKS
+    text: str
+    element: Element
+    words: int
+    link_words: int
+    tags: int
 
 
-def tokenise(page: str) -> list[Token]:
-    """The tokens of a page, without comments, scripts and styles. Broken markup never raises.
+class Page:
+    """The ``title``, ``elements`` and ``blocks`` of a page, in source order. Broken markup never raises.
 
-    A closing tag closes all that was left open inside its element, and a stray one closes nothing.
+    Only what is not displayed as text is left out: comments, scripts, styles, controls and hidden
+    elements. A closing tag closes all that was left open inside its element, and a stray one nothing.
     """
-    top = Element("body", None, 0, len(page))
-    elements, tokens, is_open, done = [top], [], Counter(), 0
 
-    def add_text(end: int) -> None:
-        if end > done:
-            text = html.unescape(page[done:end])
-            tokens.append(Token(top, done, text, len(text.split())))
-
-    def close(name: str, end: int) -> Element:
-        nonlocal top
-        while True:
-            closed, top = top, top.parent
-            closed.end = end
-            is_open[closed.name] -= 1
-            if closed.name == name:
-                return closed
-
-    for match in _MARKUP.finditer(page):
-        start = match.start()
-        add_text(start)
-        done = match.end()
-        if not (name := (match["name"] or "").lower()):
-            continue
-        if match["closes"] and is_open[name]:
-            tokens.append(Token(close(name, done), start))
-            continue
-        if is_open["p"] and name in _BLOCKS and name != "br":
-            close("p", start)
-        if name in _SELF_ENDING and top.block == name:
-            close(name, start)
-        element = _opened(name, match["attributes"], top, start, len(page))
-        elements.append(element)
-        tokens.append(Token(element, start))
+    def __init__(self, source: str):
+        self.title, self.blocks = "", []
+        self._top = Element("body", None)
+        self._top.box = self._top
+        self.elements = [self._top]
+        self._is_open, self._tags = Counter(), 0
+        # The runs of text of the current block, those among them that are links, the element around all of
+        # them, and the outermost element that has been current since the first.
+        self._runs, self._linked, self._around, self._outermost = [], [], None, self._top
+        done = 0
+        for match in _MARKUP.finditer(source):
+            self._add_text(source[done : match.start()])
+            done = match.end()
+            if match["name"]:
+                self._add_tag(match)
+            elif not self.title and (match["raw"] or "").lower() == "title":
+                self.title = " ".join(html.unescape(match["inside"]).split())
+        self._add_text(source[done:])
+        self._end_block()
+        for element in reversed(self.elements[1:]):
+            element.parent.blocks += element.blocks
+            element.parent.headings += element.headings
+            element.parent.words += element.words
+            element.parent.link_words += element.link_words
+
+    def _add_text(self, source: str) -> None:
+        if not source or self._top.is_hidden:
+            return
+        self._runs.append(text := html.unescape(source))
+        if self._top.in_link:
+            self._linked.append(text)
+        if text.strip():
+            self._around = self._outermost = self._outermost if self._around else self._top
+
+    def _add_tag(self, match: re.Match) -> None:
+        name = match["name"].lower()
+        if name in _BLOCKS and not self._top.is_hidden:
+            self._end_block()
+        self._tags += not (self._around or self._top.is_hidden)
+        if match["closes"] and self._is_open[name]:
+            return self._close(name)
+        if self._is_open["p"] and name in _BLOCKS and name != "br":
+            self._close("p")
+        if name in _SELF_ENDING and self._top.box.name == name:
+            self._close(name)
         if not (match["closes"] or name in _VOID or match[0].endswith("/>") and name != "a"):
-            top = element
-            is_open[name] += 1
-    add_text(len(page))
-    _find_furniture(elements, tokens)
-    _find_zones(elements, tokens)
-    return tokens
-
-
-def _opened(name: str, attributes: str, parent: Element, start: int, end: int) -> Element:
-    block = name if name in _BLOCKS and name not in _VOID else parent.block
-    element = Element(name, parent, start, end, block, parent.in_link or name == "a")
-    values, words = {}, set()
-    if attributes and name not in ("html", "body"):
-        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-        # The id of a heading usually spells its text.
-        keys = ("class", "role") if name in ("h1", "h2", "h3", "h4", "h5", "h6") else ("class", "id", "role")
-        if names := " ".join(values[key] for key in keys if key in values):
-            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", names))}
-    if name == "article" or values.get("itemprop") == "articleBody":
-        element.claim = 3
-    elif name == "main" or values.get("role") == "main":
-        element.claim = 2
-    elif name in ("div", "section", "td") and words & _ARTICLE_WORDS:
-        element.claim = 1
-    element.in_claim = parent.in_claim or element.claim > 1
-    element.has_landmark = name == "h1" or element.claim > 1
-    element.classes = values.get("class", "")
-
-    is_hidden = (
-        "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or "display:none" in values.get("style", "").replace(" ", "").lower()
-    )
-    is_certain = is_hidden or name in _FURNITURE or bool(words & _COMMENT_WORDS)
-    heads_page = (name == "header" or "header" in words) and not (element.in_claim or words & _ARTICLE_WORDS)
-    is_likely = (name == "form" or heads_page or bool(words & _FURNITURE_WORDS)) and element.claim != 2
-    element.is_furniture = is_certain or is_likely
-    element.may_be_wrapper = is_likely and not is_certain and name != "header"
-    return element
-
-
-def _find_furniture(elements: list[Element], tokens: list[Token]) -> None:
-    """Settle which elements are furniture, and which are nothing but a list of links."""
-    _add_up(elements, tokens)
-    for element in elements[1:]:
-        # A form or a "sidebar-layout" around the headline and most of the words is the page itself.
-        is_page = element.may_be_wrapper and element.has_landmark and 3 * element.words > 2 * elements[0].words
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_page
-        is_menu = element.name in _BLOCKS and element.words <= _LEAST_MENU <= element.links
-        element.in_menu = element.parent.in_menu or is_menu and not element.has_landmark
-
-
-def _find_zones(elements: list[Element], tokens: list[Token]) -> None:
-    """Place each element inside or outside the article, as far as the page shows where that is."""
-    shown = [token for token in tokens if not token.element.is_furniture]
-    _add_up(elements, shown)
-    page = elements[0]
-    # Teasers also call themselves articles, but have neither the headline nor much of the text.
-    credible = [e for e in elements if e.claim and e.words and (e.has_headline or 5 * e.words > page.words)]
-    plainest = max((element.claim for element in credible), default=0)
-    articles = [element for element in credible if element.claim == plainest]
-    if plainest == 3:
-        articles = [element for element in articles if element.has_headline] or articles
-    _set_zone(elements, articles, "article")
-    if plainest < 3:
-        _follow_story(elements, articles, [token for token in shown if token.words and _WORDLIKE.search(token.text)])
-
-
-def _follow_story(elements: list[Element], articles: list[Element], texts: list[Token]) -> None:
-    """Without an <article>, let the story run on from its opening, so that the scores decide where it ends."""
-    page = elements[0]
-    opening = _around_headline(elements) or (articles or elements)[0]
-    parts = [e for e in elements if e is opening or e.parent is opening.parent and e.classes == opening.classes != ""]
-    if opening.zone == "article":
-        _set_zone(elements, parts, "article")
-    lead = [article for article in articles if article.has_headline][:1] or parts
-    # <main> shows where the article ends, whereas a class or id may name only one section of it.
-    end = max((article.end for article in articles if article.claim == 2), default=page.end)
-    for element in elements:
-        element.in_lead = lead[0].start <= element.start and element.end <= lead[-1].end
-        if element.zone == "outside" and lead[0].start < element.end <= end:
-            element.zone = "unmarked"
-    appended = _replies(opening, texts) + _closing_note(elements, opening, texts)
-    _set_zone(elements, set(appended) - set(parts), "outside")
-
-
-def _around_headline(elements: list[Element]) -> Element | None:
-    """The story's opening: the smallest element with all headlines and some text. None without a headline."""
-    headlines = [element for element in elements if element.name == "h1" and element.words]
-    if not headlines:
-        return None
-    story = headlines[-1]
-    while story.start > headlines[0].start or story.words < min(_LEAST_STORY, 2 * elements[0].words / 3):
-        story = story.parent
-    return story
-
-
-def _replies(opening: Element, texts: list[Token]) -> list[Element]:
-    """The unmarked blocks after the opening that hold nothing but posts, each a name above its paragraphs."""
-    signed = Counter()
-    for before, name, body in zip(texts, texts[1:], texts[2:]):
-        post = body.element.parent
-        is_name = name.words <= _LONGEST_NAME and name.element.name not in _BLOCKS and name.element.parent is post
-        if is_name and body.element.name == "p" and before.offset < post.start and post.zone == "unmarked":
-            signed[post.parent] += post.words
-    return [e for e in signed if e.parent is opening.parent and e.start >= opening.end and signed[e] == e.words]
-
-
-def _closing_note(elements: list[Element], opening: Element, texts: list[Token]) -> list[Element]:
-    """A nameless box of one paragraph, if a menu ends the story and that box is all that follows."""
-    rest = [e for e in elements if e.start >= opening.end and e.words and e.name in _BLOCKS and e.zone != "outside"]
-    if [element.name for element in rest] != ["div", "p"]:
-        return []
-    box, paragraph = rest
-    is_note = paragraph.parent is box and paragraph.words == box.words and not (box.classes or box.claim)
-    follows_menu = next((text.element.in_menu for text in reversed(texts) if text.offset < box.start), False)
-    return [box] if is_note and follows_menu and box.parent is opening.parent else []
-
-
-def _set_zone(elements: list[Element], roots: Iterable[Element], zone: str) -> None:
-    """Put the ``roots`` and all below them into ``zone``."""
-    within = set(roots)
-    for element in elements:
-        if element in within or element.parent in within:
-            within.add(element)
-            element.zone = zone
-
-
-def _add_up(elements: list[Element], tokens: list[Token]) -> None:
-    """Count in each element what the given tokens put into it and into all below it."""
-    for element in elements:
-        element.words, element.links, element.has_headline = 0, 0, False
-    for token in tokens:
-        element = token.element
-        if token.words and _WORDLIKE.search(token.text):
-            element.words += 0 if element.in_link else token.words
-            element.links += element.in_link
-            element.has_headline |= element.block == "h1"
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.links += element.links
-        element.parent.has_headline |= element.has_headline
-        element.parent.has_landmark |= element.has_landmark
+            self._open(name, match["attributes"])
+
+    def _open(self, name: str, source: str) -> None:
+        parent, attributes = self._top, {}
+        if source and name not in ("html", "body"):
+            attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(source)}
+        self._top = element = Element(name, parent, attributes, depth=parent.depth + 1)
+        element.box = element if name in _BLOCKS else parent.box
+        element.in_link = parent.in_link or name == "a"
+        element.is_hidden = parent.is_hidden or name in _NOT_TEXT or bool(attributes) and _is_hidden(attributes)
+        self.elements.append(element)
+        self._is_open[name] += 1
+
+    def _close(self, name: str) -> None:
+        for closed in self._top.lineage():
+            self._is_open[closed.name] -= 1
+            if closed.box is closed and not closed.is_hidden:
+                self._end_block()
+            if closed.name == name:
+                break
+        self._top = closed.parent
+        if self._top.depth < self._outermost.depth:
+            self._outermost = self._top
+
+    def _end_block(self) -> None:
+        if element := self._around:
+            text = " ".join("".join(self._runs).split())
+            words = _word_count(text)
+            link_words = min(words, _word_count(" ".join(" ".join(self._linked).split())))
+            self.blocks.append(Block(text, element, words, link_words, self._tags))
+            element.blocks += 1
+            element.headings += element.box.name in HEADINGS
+            element.words += words
+            element.link_words += link_words
+            self._tags = 0
+        self._runs, self._linked, self._around = [], [], None
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    is_invisible = _INVISIBLE_STYLE.search(attributes.get("style", ""))
+    return bool(is_invisible) or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
+def _word_count(text: str) -> int:
+    """The words of a trimmed text. In scripts without spaces, twelve characters count as one."""
+    return max(text.count(" ") + bool(text), len(text) // 12)

@@ -1,120 +1,74 @@
 """Extract the main text of web pages as the maximum-scoring subsequence of their tokens.
 
 This follows Pasternack and Roth, "Extracting article text from the web with maximum subsequence
-segmentation" (2009). Words score positive and tags negative, by how often tokens in the same
-context lay within the content of labelled pages. One scan then finds the best contiguous region.
+segmentation" (2009). Words score positive and tags negative, each by how likely it is to lie within
+the article, as learnt from labelled pages. One scan then finds the best contiguous region.
 """
 
-from collections import Counter
+import math
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from itertools import repeat
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodatlas.functions.sql import named, quoted
-from moodatlas.llm.frames import bounded_sample, with_fields
-from moodatlas.llm.html_tokens import Token, tokenise
+from moodatlas.llm.frames import bounded_sample
+from moodatlas.llm.html_features import block_features
+from moodatlas.llm.html_tokens import Block, Page
 from moodatlas.session import busy_width
 
 # What a tag that is never content costs, counted in words that always are; from the paper.
 _TAG_COST = 3.25
-# The share of content among words and among tags that is assumed before any page is seen: inside
-# the article that a page marks, outside it, and on a page that marks none.
-_PRIOR_SHARES = {
-    ("article", "word"): 0.99,
-    ("article", "tag"): 0.99,
-    ("outside", "word"): 0.01,
-    ("outside", "tag"): 0.01,
-    ("unmarked", "word"): 0.9,
-    ("unmarked", "tag"): 0.5,
-}
-_PRIOR_TOKENS = 20
-# How far a context may move away from its zone's share, so that no layout is ruled out for good.
-_CONTEXT_WEIGHT = 0.8
-# Elements that make their own context. All others count as a plain container or plain inline markup.
-_KNOWN = frozenset("a blockquote br dd figcaption h1 h2 h3 h4 img li ol p pre table td th tr ul".split())
-
-# A zone, "word" or "tag", and the surrounding markup.
-Context = tuple[str, str, str]
-
-
-@dataclass(frozen=True)
-class TokenWeights:
-    """The share of content among the tokens of each context, and of each zone for unseen contexts."""
-
-    contexts: Mapping[Context, float] = field(default_factory=dict)
-    zones: Mapping[tuple[str, str], float] = field(default_factory=_PRIOR_SHARES.copy)
-
-    def score(self, token: Token, context: Context) -> float:
-        """Positive for the words of a text, negative for a tag."""
-        share = self.contexts.get(context) or self.zones[context[:2]]
-        return -_TAG_COST * (1 - share) if token.text is None else share * token.words
-
-
-def label_by_markup(pages: DataFrame, max_pages: int = 2_000, html: str = "html", seed: int = 0) -> DataFrame:
-    """Labelled pages for :func:`fit_weights`, where nobody has labelled any by hand.
-
-    Of a sample of at most ``max_pages``, those that mark their own article are labelled with it.
-    """
+# Log odds are stretched by this. Otherwise a 1% doubt about a long footer outweighs a short article.
+_SHARPNESS = 2
+_EPOCHS = 12
+_BATCH = 128
+_STEP = 0.3
+_DECAY = 1e-3
+
 
-    @F.arrow_udf("content_start int, content_end int")
-    def marked_region(sources: pa.Array) -> pa.Array:
-        kind = pa.struct({"content_start": pa.int32(), "content_end": pa.int32()})
-        return pa.array([_marked_region(page.as_py() or "") for page in sources], kind)
+class Weights(NamedTuple):
+    """Log odds per feature: that a block lies ``within`` the article, and that it then is the article's ``own``."""
 
-    sample = bounded_sample(pages.select(*named(html=quoted(html))), max_pages, "html", seed)
-    sample = sample.repartition(busy_width(pages.sparkSession))
-    return with_fields(sample, marked_region("html"), "content_start", "content_end")
+    within: Mapping[int, float]
+    own: Mapping[int, float]
 
 
-def fit_weights(labelled: DataFrame) -> TokenWeights:
-    """Learn from pages whose content runs from ``content_start`` to ``content_end`` of their ``html``.
+def fit_weights(labelled: DataFrame, max_pages: int = 2_000, seed: int = 0) -> Weights:
+    """Learn from at most ``max_pages`` pages with their ``html`` and their main ``text``, a line per block.
 
-    Rows with a null are ignored. Every page is counted twice, the second time as if it marked
-    nothing, which teaches the weights for pages that really do not. Only the counts of a fixed set
-    of contexts leave the tasks. Without pages, the prior shares stand.
+    Rows with a null are ignored, and so are other columns. Spark parses the pages and counts equal
+    examples; two logistic regressions are fitted to those counts. Without pages all weights are 0.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, total = Counter(), Counter()
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for page, start, end in zip(*batch.drop_null().to_pydict().values()):
-                tokens = tokenise(page)
-                for token, context in [*_in_context(tokens), *((t, _context(t, "unmarked")) for t in tokens)]:
-                    weight = 1 if token.text is None else token.words
-                    total[context] += weight
-                    content[context] += weight * (start <= token.offset < end)
-        if total:
-            rows = [{"context": key, "content": content[key], "total": total[key]} for key in total]
-            yield pa.RecordBatch.from_pylist(rows)
-
-    counts = (
-        labelled.select("html", "content_start", "content_end")
-        .mapInArrow(counted, "context array<string>, content bigint, total bigint")
-        .groupBy("context")
-        .sum("content", "total")
-        .collect()
+            if examples := [example for page in batch.to_pylist() for example in _examples(**page)]:
+                yield pa.RecordBatch.from_pylist(examples)
+
+    examples = (
+        bounded_sample(labelled.select("html", "text").dropna(), max_pages, "html", seed)
+        .repartition(busy_width(labelled.sparkSession))
+        .mapInArrow(described, "features array<bigint>, within boolean, own boolean")
+        .groupBy("features", "within", "own")
+        .count()
+        .select("*", *named(turn=f"xxhash64(features, within, own, {seed})"))
+        .toArrow()
+        .sort_by("turn")
     )
+    return Weights(_logistic(examples, "within"), _logistic(examples.filter(examples["within"]), "own"))
 
-    def share(rows: list, prior: float) -> float:
-        return (sum(row[1] for row in rows) + _PRIOR_TOKENS * prior) / (sum(row[2] for row in rows) + _PRIOR_TOKENS)
-
-    zones, contexts = {}, {}
-    for zone, prior in _PRIOR_SHARES.items():
-        rows = [row for row in counts if tuple(row.context[:2]) == zone]
-        zones[zone] = usual = share(rows, prior)
-        contexts |= {tuple(row.context): usual + _CONTEXT_WEIGHT * (share([row], usual) - usual) for row in rows}
-    return TokenWeights(contexts, zones)
 
-
-def extract_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, weights: Weights, html: str = "html") -> DataFrame:
     """Add ``text``: the best region of each whole page, one line per block, without a shuffle.
 
     Character references are decoded and white space within a block becomes one space. Adverts,
-    forms and other furniture that interrupt the region are left out. Of equally good regions the
-    first is taken. A page that is null, empty or without words gives the empty string.
+    forms and menus that interrupt the region are left out, as far as the weights know them. Of equally
+    good regions the first is taken. A page that is null, empty or without words gives the empty string.
 
     Every row gives one row, repeated or not, and an empty table none. An existing ``text`` column is
     replaced; all others pass through.
@@ -127,21 +81,21 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html
     return pages.withColumn("text", extracted(quoted(html)))
 
 
-def main_text(page: str, weights: TokenWeights) -> str:
+def main_text(html: str, weights: Weights) -> str:
     """The main text of one page."""
-    scored = _in_context(tokenise(page))
-    start, end = best_region(weights.score(token, context) for token, context in scored)
-    if start and not scored[start][0].element.in_lead:
-        # A long table of contents can outweigh the lead, which still belongs to the sections after it.
-        first, last = best_region(weights.score(t, context) * t.element.in_lead for t, context in scored[:start])
-        start = first if last else start
-    blocks = [[]]
-    for token, _ in scored[start:end]:
-        if token.ends_block:
-            blocks.append([])
-        elif token.text:
-            blocks[-1].append(token.text)
-    return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
+    tokens = list(scored_tokens(html, weights))
+    start, end = best_region(score for score, _ in tokens)
+    return "\n".join(text for _, text in tokens[start:end] if text)
+
+
+def scored_tokens(html: str, weights: Weights) -> Iterator[tuple[float, str]]:
+    """For each block the score of its opening tags, its words and its closing tags, with the text that they add."""
+    page = Page(html)
+    for block, features in zip(page.blocks, block_features(page)):
+        within, own = (_sigmoid(_SHARPNESS * sum(map(odds.get, features, repeat(0.0)))) for odds in weights)
+        yield _tag_score(block, within), ""
+        yield within * own * block.words, block.text if own >= 0.5 else ""
+        yield _tag_score(block, within), ""
 
 
 def best_region(scores: Iterable[float]) -> tuple[int, int]:
@@ -156,26 +110,36 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
-def _in_context(tokens: list[Token]) -> list[tuple[Token, Context]]:
-    """The tokens to score. Of a menu only the tags remain, and of furniture only its outermost ones."""
+def _tag_score(block: Block, within: float) -> float:
+    """Tags outside the article also cost the words between them, so length alone cannot win a region."""
+    return -(1 - within) * (_TAG_COST * block.tags + block.words) / 2
 
-    def is_left_out(token: Token) -> bool:
-        element = token.element
-        return element.parent.is_furniture if token.text is None else element.is_furniture or element.in_menu
 
-    return [(token, _context(token, token.element.zone)) for token in tokens if not is_left_out(token)]
+def _examples(html: str, text: str) -> Iterator[dict]:
+    """Each block's features and labels. The article runs from its first own block to its last."""
+    page, lines = Page(html), {" ".join(line.split()) for line in text.split("\n")}
+    own = [place for place, block in enumerate(page.blocks) if block.text in lines] or [-1]
+    for place, (block, features) in enumerate(zip(page.blocks, block_features(page))):
+        yield {"features": sorted(features), "within": own[0] <= place <= own[-1], "own": block.text in lines}
 
 
-def _marked_region(page: str) -> tuple[int | None, int | None]:
-    offsets = [token.offset for token in tokenise(page) if token.element.zone == "article"]
-    return (offsets[0], offsets[-1] + 1) if offsets else (None, None)
+def _logistic(examples: pa.Table, label: str) -> dict[str, float]:
+    """The weight of each feature, by AdaGrad over batches of the counted examples."""
+    lists = examples["features"].combine_chunks()
+    features = lists.flatten().dictionary_encode()
+    numbers, starts = features.indices.to_numpy(), lists.offsets.to_numpy()
+    labels, counts = examples[label].to_numpy(), examples["count"].to_numpy()
+    weights, squares = np.zeros(len(features.dictionary)), np.full(len(features.dictionary), 1e-2)
+    for first in [*range(0, len(examples), _BATCH)] * _EPOCHS:
+        rows, cuts = slice(first, first + _BATCH), starts[first : first + _BATCH + 1]
+        used = numbers[cuts[0] : cuts[-1]]
+        margins = np.add.reduceat(weights[used], cuts[:-1] - cuts[0])
+        errors = (0.5 + 0.5 * np.tanh(margins / 2) - labels[rows]) * counts[rows]
+        gradient = np.bincount(used, np.repeat(errors, np.diff(cuts)), len(weights)) + _DECAY * weights
+        squares += gradient**2
+        weights -= _STEP * gradient / np.sqrt(squares)
+    return dict(zip(features.dictionary.to_pylist(), weights.tolist()))
 
 
-def _context(token: Token, zone: str) -> Context:
-    element = token.element
-    block = element.block if element.block in _KNOWN else "div"
-    if token.text is not None:
-        return zone, "word", block + " a" if element.in_link else block
-    if element.name == element.block:
-        return zone, "tag", block
-    return zone, "tag", f"{block} {element.name if element.name in _KNOWN else 'span'}"
+def _sigmoid(margin: float) -> float:
+    return 1 / (1 + math.exp(-max(margin, -500)))

@@ -7,15 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from moodatlas.llm import queries
-from moodatlas.llm.main_content import (
-    TokenWeights,
-    best_region,
-    extract_main_text,
-    fit_weights,
-    label_by_markup,
-    main_text,
-)
+from moodatlas.llm import main_content, queries
+from moodatlas.llm.main_content import Weights, best_region, extract_main_text, fit_weights, main_text, scored_tokens
+from moodatlas.llm.page_layouts import compose, composed_pages
+from tests.llm.sample_pages import LAYOUTS, MENU, PAGES, STORY
 from tests.llm.support import (
     assert_clashing_columns_survive,
     data_folder,
@@ -26,45 +21,17 @@ from tests.llm.support import (
 )
 from tests.support import keyed, rows_of
 
-TITLE, FIRST, SECOND, JUNK, LONG_JUNK = (prose(seed, words) for seed, words in enumerate([5, 70, 40, 9, 300]))
-STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
-MENU = "<ul>" + "<li><a href='/x?a>b'>Section name</a>" * 6 + "</ul>"
 FRAGMENTS = "< > </ <p <li> </a> <a> <td> </p> <div <nav> <!-- <script> = ' &# w /> <article> <h1> </h1> <main> <form>"
-LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article></main><aside>{LONG_JUNK}",
-    "named": f"<div id=cookieNotice>{JUNK}</div><div class=post>{STORY}</div><div id=comments><p>{LONG_JUNK}</div>",
-    "anonymous": f"<div>{MENU}</div><div><div>{JUNK}</div></div><div>{STORY}</div><div>{MENU}<div>{JUNK}</div></div>",
-    "table": f"<table><tr><td>{MENU}<td>{TITLE}<br>{FIRST}<br><br>{SECOND}<tr><td>{MENU}{JUNK}</table>",
-    "interrupted": (
-        f"<article><header><h1>{TITLE}</h1></header><div class='share'>{MENU}</div><p>{FIRST}"
-        f"<div class='ad'>{JUNK}</div><script>s='</p><p>no'</script><!-- <p>no</p> --><p hidden>{JUNK}"
-        f"<form><label>{JUNK}</label><input></form><p>{SECOND}</p><footer>{JUNK}</footer></article>"
-    ),
-    "replies": f"<article>{STORY}</article><section><article><p>{LONG_JUNK}</p></article></section>",
-    "anonymous replies": f"<div class=a>{STORY}</div><div class=b><div><b>Reader</b><p>{LONG_JUNK}</p></div></div>",
-    "loose main": f"<main>{MENU}<div>{STORY}{MENU}</div><div><p>{LONG_JUNK}</p></div></main>",
-    "in parts": f"<div class=part><h1>{TITLE}</h1><p>{FIRST}</p></div><div class=part><p>{SECOND}</p></div>",
-    "teaser": f"<div>{STORY}</div>{MENU}<article>{JUNK}</article>",
-    "wrapped": f"<body class='sidebar'><form><div class='page sidebar-left'>{STORY}<nav>{JUNK}</nav></div></form>",
-    "cut off": f"<title>{JUNK}</title><NAV>{MENU}</NAV></span><ARTICLE>{STORY}<p class=\"x",
-}
-SECTIONS = [(prose(10 + n, 3), prose(20 + n, words)) for n, words in enumerate([300, 40, 300, 150, 300, 60])]
-SECTION_MARKUP = {
-    "no class": ("<section>{}</section>", "<section><h2>{}</h2><p>{}</p></section>"),
-    "different classes": ("<div class=intro>{}</div>", "<div class=part{n}><h2>{}</h2><p>{}</p></div>"),
-    "no headings": ("<div class=intro>{}</div>", "<div class=body><p>{}</p><p>{}</p></div>"),
-    "bold headings": ("<div>{}</div>", "<div><b>{}</b><p>{}</p></div>"),
-    "nested": ("<div><div>{}</div></div>", "<div><div><h2>{}</h2><p>{}</p></div></div>"),
-    "bare text": ("<div>{}</div>", "<h2>{}</h2>{}"),
-    "table of contents": (f"<div>{{}}{MENU}</div>", "<div><h2>{}</h2><p>{}</p></div>"),
-    "named opening": ("<div class=post-intro>{}</div>", "<div><h2>{}</h2><p>{}</p></div>"),
-    "named sections": ("<div class=intro>{}</div>", "<div class=content><h2>{}</h2><p>{}</p></div>"),
-}
 
 
 @pytest.fixture(scope="module")
-def weights(spark, data_dir) -> TokenWeights:
-    return fit_weights(label_by_markup(queries.read(spark, data_dir, "pages")))
+def weights(spark) -> Weights:
+    return fit_weights(composed_pages(spark))
+
+
+def extracted(spark, folder, pages) -> list[str]:
+    rows = [(n, None, page) for n, page in enumerate(pages)]
+    return [row.text for row in sorted(queries.page_main_texts(spark, data_folder(folder, pages=rows)).collect())]
 
 
 @given(st.lists(st.integers(-9, 9), max_size=30))
@@ -83,30 +50,39 @@ def test_stored_pages_give_their_article(spark, data_dir):
         assert tuple(found[page_id]) == (page_id, url, text, len(text))
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_unseen_layouts(weights, layout):
-    assert main_text(LAYOUTS[layout], weights) == f"{TITLE}\n{FIRST}\n{SECOND}"
+@pytest.mark.parametrize("name", PAGES)
+def test_hand_written_pages_keep_their_text_and_nothing_else(weights, name):
+    page, lines = PAGES[name]
+    assert main_text(page, weights).split("\n") == lines
 
 
-@pytest.mark.parametrize("wrapper", ["<main>{}</main>", "<div id=content>{}</div>", "<div>{}</div>", "{}"])
-@pytest.mark.parametrize("markup", SECTION_MARKUP)
-def test_long_articles_keep_every_section(weights, wrapper, markup):
-    opening, section = SECTION_MARKUP[markup]
-    article = opening.format(STORY) + "".join(section.format(*texts, n=n) for n, texts in enumerate(SECTIONS))
-    page = f"<div>{MENU}</div>{wrapper.format(article)}<div>{MENU}<div>{JUNK}</div></div>"
-    whole = [TITLE, FIRST, SECOND, *(text for texts in SECTIONS for text in texts)]
-    assert main_text(page, weights).split("\n") == main_text(page, TokenWeights()).split("\n") == whole
+def test_held_out_composed_pages(weights):
+    right = found = wanted = 0
+    for page, text in (compose(f"held out {n}") for n in range(400)):
+        lines = set(main_text(page, weights).split("\n"))
+        right += sum(len(line.split()) for line in lines.intersection(text.split("\n")))
+        found, wanted = found + sum(len(line.split()) for line in lines), wanted + len(text.split())
+    assert right / wanted > 0.98 and right / found > 0.97
 
 
-def test_main_is_kept_to_its_last_cell_and_no_further(weights):
-    ending = "<section><h2>Sizes</h2><table><tr><td>S<td>M</table></section>"
-    page = f"<p>{LONG_JUNK}</p><main><section>{STORY}</section>{ending}</main><p>{LONG_JUNK}</p>"
-    assert main_text(page, weights).split("\n") == [TITLE, FIRST, SECOND, "Sizes", "S", "M"]
+def test_the_text_is_that_of_the_best_of_all_regions(spark, tmp_path, weights):
+    expected = []
+    for page in LAYOUTS.values():
+        tokens = list(scored_tokens(page, weights))
+        assert all(score > 0 if place % 3 == 1 else score <= 0 for place, (score, _) in enumerate(tokens))
+        regions = (tokens[start:end] for end in range(len(tokens) + 1) for start in range(end))
+        best = max(regions, key=lambda region: sum(score for score, _ in region))
+        expected.append("\n".join(text for _, text in best if text))
+    assert extracted(spark, tmp_path, LAYOUTS.values()) == expected == ["\n".join(PAGES[name][1]) for name in LAYOUTS]
 
 
-def test_a_long_table_of_contents_does_not_cost_the_lead(weights):
-    page = f"<div>{STORY}</div>{MENU * 4}" + f"<div><p>{LONG_JUNK}</p></div>" * 3
-    assert main_text(page, weights).split("\n") == [TITLE, FIRST, SECOND, *[LONG_JUNK] * 3]
+@pytest.mark.parametrize(
+    ("step", "stand_in"), [("best_region", lambda scores: (0, None)), ("fit_weights", lambda pages: Weights({}, {}))]
+)
+def test_neither_the_scan_nor_the_training_can_be_left_out(spark, tmp_path, monkeypatch, step, stand_in):
+    monkeypatch.setattr(main_content, step, stand_in)
+    texts = extracted(spark, tmp_path, LAYOUTS.values())
+    assert sum(text.split("\n") != PAGES[name][1] for name, text in zip(LAYOUTS, texts)) >= 5
 
 
 def test_references_inline_markup_and_white_space(weights):
@@ -115,15 +91,15 @@ def test_references_inline_markup_and_white_space(weights):
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS.split())))
-def test_no_markup_raises(pieces):
-    assert "\n\n" not in main_text("".join(pieces), TokenWeights())
+def test_no_markup_raises(weights, pieces):
+    assert "\n\n" not in main_text("".join(pieces), weights)
 
 
 def test_labels_decide_which_region_wins(spark):
     page = f"<blockquote>{prose(1, 30)}</blockquote>{MENU}<pre>{prose(2, 30)}</pre>"
-    for region, seed in [((0, page.index("<ul>")), 1), ((page.index("<pre>"), len(page)), 2)]:
-        rows = [(page, *region)] * 20 + [(None, 0, 1), (page, None, None)]
-        learnt = fit_weights(spark.createDataFrame(rows, "html string, content_start int, content_end int"))
+    for seed in (1, 2):
+        rows = [(page, prose(seed, 30))] * 20 + [(None, "text"), (page, None)]
+        learnt = fit_weights(spark.createDataFrame(rows, "html string, text string"))
         assert main_text(page, learnt) == prose(seed, 30)
 
 
@@ -141,7 +117,8 @@ def test_odd_long_and_repeated_pages(spark, tmp_path):
     assert sorted(found, key=str) == sorted(((n, None, cases[p], len(cases[p])) for n, _, p in rows), key=str)
 
 
-def test_extra_columns_and_empty_tables(spark, tmp_path):
+def test_extra_columns_and_empty_tables(spark, tmp_path, weights):
     pages = with_clashing_columns(frame(spark, "pages", [(1, "u", STORY)])).selectExpr("*", "1 AS text")
-    assert_clashing_columns_survive(extract_main_text(pages, fit_weights(label_by_markup(pages))))
+    assert_clashing_columns_survive(extract_main_text(pages, weights))
+    assert fit_weights(composed_pages(spark, 0)) == ({}, {})
     assert queries.page_main_texts(spark, data_folder(tmp_path)).count() == 0
