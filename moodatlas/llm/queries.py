@@ -14,6 +14,7 @@ from moodatlas.functions.sql import named
 from moodatlas.llm import byte_bpe, collocations, licenses, main_content, mixing, secret_ledger, simhash
 from moodatlas.llm.decontamination import find_contamination
 from moodatlas.llm.embedding_dedup import embedding_classes
+from moodatlas.llm.page_layouts import composed_pages
 from moodatlas.llm.permutation_index import PermutationIndex
 from moodatlas.llm.quality import QualityModel, train_quality_model
 from moodatlas.llm.sharding import shuffle_into_shards
@@ -53,9 +54,9 @@ def tokenised(docs: DataFrame) -> DataFrame:
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, with weights learnt from the pages that mark their article."""
+    """The main text of every page, with weights learnt from composed pages of many layouts."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
-    weights = main_content.fit_weights(main_content.label_by_markup(pages))
+    weights = main_content.fit_weights(composed_pages(spark))
     extracted = main_content.extract_main_text(spread(pages), weights)
     return extracted.select("page_id", "url", "text", *named(n_chars="bigint(length(text))"))
 
