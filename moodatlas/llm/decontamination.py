@@ -1,8 +1,8 @@
 """Find and remove passages of test sets in training texts.
 
 All windows of the normalised questions and answers go into one Aho-Corasick automaton (Aho and
-Corasick, 1975), which reads each text once, however many windows there are. Its alphabet is the
-benchmark's words, not characters, so it is several times smaller and matches whole words only.
+Corasick, 1975), which reads each text once, however many windows there are. Every word is spelt
+as a two-letter symbol, so the automaton is several times smaller and matches whole words only.
 """
 
 import math
@@ -21,6 +21,7 @@ from moodatlas.functions.sql import listed, named, quoted
 from moodatlas.llm.frames import whole_row
 from moodatlas.llm.words import fold, word_bounds, words_of
 from moodatlas.operators.joins import Lookup
+from moodatlas.session import shared_with_tasks
 
 _SPAN = pa.struct({"first_word": pa.int64(), "end_word": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct(
@@ -28,6 +29,8 @@ _RESULT = pa.struct(
 )
 # A long item is cut into overlapping passages of this many windows, so that it can be divided too.
 _PASSAGE_WINDOWS = 1000
+# The automaton tries a state's letters one by one, so a symbol begins with one of only this many.
+_FIRST_LETTERS = 64
 
 
 def find_contamination(
@@ -38,7 +41,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     item: str = "item_id",
     text: str = "text",
-    automaton_bytes: int = 2 << 20,
+    automaton_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``items`` and ``spans``: what each whole text shares with the benchmark.
 
@@ -66,7 +69,7 @@ def find_contamination(
 
     def scanned(part: int, earlier: Column) -> Column:
         share = passages.where(f"pmod(xxhash64(item, passage), {parts}) = {part}").toArrow().to_pydict()
-        shared = docs.sparkSession.sparkContext.broadcast(_Windows(zip(share["item"], share["passage"]), window))
+        shared = shared_with_tasks(docs.sparkSession, _Windows(zip(share["item"], share["passage"]), window))
 
         @F.arrow_udf(from_arrow_type(_RESULT))
         def scan(texts: pa.Array, results: pa.Array) -> pa.Array:
@@ -123,15 +126,15 @@ class _Windows:
         self.passages, self.window = list(passages), window
 
     @cached_property
-    def _built(self) -> tuple[dict[bytes, int], ahocorasick.Automaton]:
-        """Each word's symbol, from 1, and the automaton, whose values are a window's length and items."""
-        symbols, automaton = {}, ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    def _built(self) -> tuple[dict[bytes, str], ahocorasick.Automaton]:
+        """Each word's symbol, and the automaton, whose values are a window's number of words and its items."""
+        symbols, automaton = {}, ahocorasick.Automaton()
         for item, passage in self.passages:
-            words = tuple(symbols.setdefault(word, len(symbols) + 1) for word in passage.split())
+            words = [symbols.setdefault(word, _symbol(len(symbols) + 1)) for word in passage.split()]
             for first in range(max(1, len(words) - self.window + 1)):
-                key = words[first : first + self.window]
+                key = "".join(words[first : first + self.window])
                 if not automaton.exists(key):
-                    automaton.add_word(key, (len(key), []))
+                    automaton.add_word(key, (len(key) // 2, []))
                 automaton.get(key)[1].append(item)
         automaton.make_automaton()
         return symbols, automaton
@@ -143,8 +146,9 @@ class _Windows:
         words = folded.split()
         runs = [(span["first_word"], span["end_word"]) for found in earlier for span in found["spans"]]
         owners = {id(found): found["items"] for found in earlier}
-        for last, (length, items) in automaton.iter(tuple(map(symbols.get, words, repeat(0)))) if symbols else ():
-            runs.append((last + 1 - length, last + 1))
+        spelt = "".join(map(symbols.get, words, repeat(_symbol(0))))
+        for last, (length, items) in automaton.iter(spelt) if symbols else ():
+            runs.append((last // 2 + 1 - length, last // 2 + 1))
             owners[id(items)] = items
         spans = []
         if runs:
@@ -158,6 +162,12 @@ class _Windows:
         }
 
 
+def _symbol(number: int) -> str:
+    """No second letter is also a first one, so a match cannot begin within a symbol. 0 is any unknown word."""
+    high, low = divmod(number, _FIRST_LETTERS)
+    return chr(1 + low) + chr(1 + _FIRST_LETTERS + high)
+
+
 def _united(runs: list[tuple[int, int]]) -> list[list[int]]:
     """The runs in order, with those that overlap or touch made one."""
     united = []
