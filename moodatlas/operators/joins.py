@@ -8,9 +8,10 @@ from pyspark.sql import types as T
 
 from moodatlas.checkpoints import checkpoint_and_measure
 from moodatlas.functions.sql import named, quoted
-from moodatlas.session import broadcast_bytes
+from moodatlas.session import broadcast_bytes, shuffle_width
 
 _SALTS = 16
+_ROWS_PER_SALT = 100
 # A group is hot if it holds more than one in this many rows, so no more groups than this are hot.
 _HOT_GROUPS = 10_000
 
@@ -61,6 +62,29 @@ def join_back(
     return joined.unionByName(rows.where(f"NOT ({has_key})"), allowMissingColumns=True)
 
 
+def join_salted(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Give each row the columns of its group, however large a share of the rows one group holds.
+
+    ``groups`` is read twice; it has one row per ``key`` and counts that key's rows in ``copies``.
+    The rows of a large group are dealt over many tasks. Only a bounded list of keys is broadcast.
+    """
+    salts = f"int(least(copies div {_ROWS_PER_SALT}, {4 * shuffle_width(rows.sparkSession)}))"
+    hot = F.broadcast(
+        groups.where(f"copies >= {2 * _ROWS_PER_SALT}")
+        .select(key, "copies")
+        .orderBy(F.desc("copies"), key)
+        .limit(_HOT_GROUPS)
+        .select(key, *named(_salts=salts))
+    )
+
+    def salted(table: DataFrame, salt: str) -> DataFrame:
+        return table.join(hot, key, "left").select("*", *named(_salt=salt)).drop("_salts")
+
+    dealt = salted(rows, "int(pmod(xxhash64(*, spark_partition_id()), coalesce(_salts, 1)))")
+    copied = salted(groups, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left-join two per-group results; without group columns ``right`` has at most one row."""
     return left.join(right, list(by), "left") if by else with_single_row(left, right)

@@ -133,7 +133,27 @@ def normal_posterior(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def robust_draws(values, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Draws of mu and sigma under the Student-t model, from a population of Metropolis walkers."""
+    """Draws of mu and sigma under the Student-t model."""
+    return _metropolis(values, seed)[:2]
+
+
+def predictive_check(values, model: str, size: int = 400_000) -> tuple[float, float, float]:
+    """The predicted neutral and impossible shares and the largest gap, from simulated new values."""
+    random, values = np.random.default_rng(0), np.sort(values)
+    if model == "robust":
+        mu, sigma, nu = (np.resize(draws, size) for draws in _metropolis(values, 0))
+        new = np.sort(mu + sigma * random.standard_t(nu))
+    else:
+        mu, sigma, cells = normal_posterior(len(values))
+        i, j = np.unravel_index(random.choice(cells.size, size, p=cells.ravel()), cells.shape)
+        new = np.sort(values.mean() + values.std(ddof=1) * random.normal(middles(mu)[i], middles(sigma)[j]))
+    predicted = new.searchsorted(values) / size
+    gaps = [abs(predicted - values.searchsorted(values, side) / len(values)).max() for side in ("left", "right")]
+    return np.mean(abs(new) < 0.05), np.mean(abs(new) > 1), max(gaps)
+
+
+def _metropolis(values, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Draws of mu, sigma and nu from a population of Metropolis walkers."""
     mean, sd = np.mean(values), np.std(values, ddof=1)
     z, counts = np.unique((values - mean) / sd, return_counts=True)
 
@@ -166,7 +186,7 @@ def robust_draws(values, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         point, height = np.where(accept[:, None], proposal, point), np.where(accept, proposed, height)
         kept.append(point)
     draws = np.concatenate(kept[600:])
-    return mean + sd * draws[:, 0], sd * np.exp(draws[:, 1])
+    return mean + sd * draws[:, 0], sd * np.exp(draws[:, 1]), 1 + np.exp(draws[:, 2])
 
 
 def middles(edges: np.ndarray) -> np.ndarray:
@@ -175,3 +195,19 @@ def middles(edges: np.ndarray) -> np.ndarray:
 
 def cumulative(cells: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(cells))
+
+
+def smallest_reachable(nodes, links) -> dict:
+    """Each node's smallest connected node, by depth-first search."""
+    neighbours = {node: [] for node in nodes}
+    for a, b in links:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    roots = {}
+    for root in sorted(nodes):
+        stack = [root]
+        while stack:
+            if (node := stack.pop()) not in roots:
+                roots[node] = root
+                stack += neighbours[node]
+    return roots
