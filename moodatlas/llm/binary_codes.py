@@ -2,74 +2,145 @@
 
 Iterative quantisation (Gong and Lazebnik, 2011) rotates the centred principal components so that
 taking signs loses least, which gives balanced bits. Multi-index hashing (Norouzi et al., 2012) cuts
-a code into substrings and keeps a table for each: close codes agree on a whole substring somewhere.
+a code into substrings and keeps a table for each: close codes nearly agree on a substring somewhere.
+A substring's high bits choose the task, and there the neighbours of its low bits are probed.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import combinations
 
 import numpy as np
 
-from moodatlas.llm.vectors import unit
+from moodatlas.llm.vectors import runs, unit
 
 _MOST_COMPONENTS = 128
 _ITERATIONS = 20
 _LEAST_PROBES = 2048
-# A table has about two to this power times more buckets than there are vectors to tell apart.
-_SPARE_BITS = 4
+# Substrings that differ in at most this many of their low bits are neighbours.
+_REACH = 2
+# The low bits tell apart two to this power times more values than there are vectors behind the same high bits.
+_SPARE_BITS = 3
+# An entry carries whole substrings up to about this many bits, enough to reject nearly all chance neighbours.
+_CARRIED_BITS = 200
+_PAIRS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class HammingTables:
-    """Codes cut into substrings of ``width`` bits; those within ``radius`` bits are worth reranking."""
+    """``count`` substrings of ``width`` bits, ``probed`` of them low. Codes within ``radius`` are worth reranking."""
 
     centre: np.ndarray
     projection: np.ndarray
+    count: int
     width: int
+    probed: int
     radius: int = 0
 
     @classmethod
-    def fit(cls, sample: np.ndarray, rows: int, threshold: float, recall: float, seed: int) -> "HammingTables":
-        """Tables for ``rows`` unit vectors like ``sample`` that find ``recall`` of the pairs at ``threshold``.
+    def untrained(cls, length: int, rows: int, cell_rows: int, threshold: float, recall: float) -> "HammingTables":
+        """Tables on random directions that find ``recall`` of the pairs at ``threshold``; closer ones more surely.
 
-        Substrings widen with the logarithm of ``rows``, which keeps chance collisions rare, and the
-        code joins as many rotations as the recall then needs. The recall is measured on pairs made
-        at exactly the threshold, and the substrings are narrowed until it holds. Closer pairs are
-        found more surely still.
+        There are as many high bits as it takes to cut ``rows`` vectors into parts of ``cell_rows``,
+        and as many tables as the recall then needs.
         """
-        random = np.random.default_rng(seed)
-        agreement = 1 - math.acos(threshold) / math.pi
-        width = min(rows.bit_length() + _SPARE_BITS - 1, 32)
-        while agreement**width < 0.01:
+        flip = math.acos(threshold) / math.pi
+        probed = (min(rows, cell_rows) - 1).bit_length() + _SPARE_BITS
+        width = probed + ((rows - 1) // cell_rows).bit_length()
+
+        def meeting() -> float:
+            ways = (math.comb(min(probed, width), n) * flip**n * (1 - flip) ** (width - n) for n in range(_REACH + 1))
+            return sum(ways)
+
+        while meeting() < 0.01:
             width -= 1
-        count = math.ceil(math.log((1 - recall) / 2) / math.log(1 - min(agreement**width, 0.5)))
+        count = math.ceil(math.log((1 - recall) / 2) / math.log(1 - min(meeting(), 0.5)))
+        directions = np.random.default_rng(length).standard_normal((length, count * width))
+        return cls(np.zeros(length), directions, count, width, min(probed, width))._with_radius(flip)
+
+    def fitted(self, sample: np.ndarray, threshold: float, recall: float, seed: int) -> "HammingTables":
+        """Like tables on rotations learnt from a ``sample`` of unit vectors.
 
+        The recall is measured on pairs made at exactly the threshold, and the substrings are
+        narrowed until it holds.
+        """
+        random = np.random.default_rng(seed)
         # A centre that lay amid near-duplicates would give them opposite codes, so it keeps its distance.
         mean, farthest = sample.mean(axis=0), max(0.0, 1 - 1.5 * math.sqrt(2 - 2 * threshold))
         centre = mean * farthest / max(np.linalg.norm(mean), farthest, 1e-9)
         centred = sample - centre
         components = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MOST_COMPONENTS:]
-        turns = math.ceil(count * width / components.shape[1])
+        turns = math.ceil(self.count * self.width / components.shape[1])
         # Each rotation learns from its own half of the sample, so that they do not all agree.
         halves = (random.permutation(centred)[: len(centred) // 2] @ components for _ in range(turns))
         projection = np.hstack([components @ learn_rotation(half, random) for half in halves])
 
-        tables = cls(centre, projection[:, : count * width], width)
+        tables = replace(self, centre=centre, projection=projection)
         probes = np.resize(sample, (max(len(sample), _LEAST_PROBES), sample.shape[1]))
         partners = _turned(probes, threshold, random)
         while True:
             differing = tables.substrings(probes) ^ tables.substrings(partners)
-            if (differing == 0).any(axis=1).mean() >= recall or tables.width == 1:
-                distances = np.bitwise_count(differing).sum(axis=1)
-                expected = (1 - agreement) * count * width
-                return replace(tables, radius=math.ceil(max(distances.max(), expected + 5 * math.sqrt(expected))))
-            tables = replace(tables, width=tables.width - 1)
+            if tables.meet(differing).any(axis=1).mean() >= recall:
+                farthest = np.bitwise_count(differing[:, : tables.carried]).sum(axis=1).max()
+                return tables._with_radius(math.acos(threshold) / math.pi, farthest)
+            tables = replace(tables, width=tables.width - 1, probed=min(tables.probed, tables.width - 1))
+
+    @property
+    def carried(self) -> int:
+        """How many substrings travel with every entry."""
+        return min(self.count, math.ceil(_CARRIED_BITS / self.width))
 
     def substrings(self, vectors: np.ndarray) -> np.ndarray:
-        """The code of each unit vector, as one unsigned number per table."""
-        count = self.projection.shape[1] // self.width
-        bits = (vectors - self.centre) @ self.projection[:, : count * self.width] > 0
-        return bits.reshape(-1, count, self.width) @ (1 << np.arange(self.width, dtype=np.uint32))
+        """The code of each unit vector, as one number per table."""
+        bits = (vectors - self.centre) @ self.projection[:, : self.count * self.width] > 0
+        return self._widened(np.packbits(bits.reshape(-1, self.count, self.width), axis=2, bitorder="little"))
+
+    def packed(self, substrings: np.ndarray) -> np.ndarray:
+        """The carried substrings of each code, without their empty bytes."""
+        octets = substrings[:, : self.carried, None].astype("<i8").view(np.uint8)
+        return octets[:, :, : math.ceil(self.width / 8)].reshape(len(substrings), -1)
+
+    def unpacked(self, packed: np.ndarray) -> np.ndarray:
+        """The reverse of :meth:`packed`."""
+        return self._widened(packed.reshape(len(packed), self.carried, -1))
+
+    def meet(self, differing: np.ndarray) -> np.ndarray:
+        """Whether substrings that differ in the given bits find each other."""
+        return (differing >> self.probed == 0) & (np.bitwise_count(differing) <= _REACH)
+
+    def close_pairs(
+        self, table: int, keys: np.ndarray, teams: np.ndarray, codes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In chunks, the rows with neighbouring ``keys`` and close ``codes`` that no earlier table brings together.
+
+        Rows of one team are never paired, and cost nothing however many they are.
+        """
+        flips = [sum(bits) for n in range(_REACH + 1) for bits in combinations(1 << np.arange(self.probed), n)]
+        order = np.argsort(keys << 32 | teams)
+        entries, sizes = (keys << 32 | teams)[order], np.bincount(keys, minlength=1 << self.probed)
+        ends, is_used = np.cumsum(sizes), sizes > 0
+        for rows in np.array_split(order, 1 + len(keys) * len(flips) // _PAIRS_AT_ONCE):
+            probes = (keys[rows] ^ np.array(flips)[:, None]).ravel()
+            hits = np.flatnonzero(is_used[probes])
+            askers, probes = rows[hits % len(rows)], probes[hits]
+            firsts = entries.searchsorted(probes << 32 | teams[askers], "right")
+            counts = ends[probes] - firsts
+            for part in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(np.cumsum(counts) // _PAIRS_AT_ONCE)) + 1):
+                a, b = np.repeat(askers[part], counts[part]), order[runs(firsts[part], counts[part])]
+                differing = codes.take(a, axis=0) ^ codes.take(b, axis=0)
+                distances = np.einsum("ij->i", np.bitwise_count(differing[:, : self.carried]), dtype=np.int32)
+                close = np.flatnonzero(distances <= self.radius)
+                close = close[~self.meet(differing[close, :table]).any(axis=1)]
+                yield a[close], b[close]
+
+    def _with_radius(self, flip: float, least: int = 0) -> "HammingTables":
+        expected = flip * self.carried * self.width
+        return replace(self, radius=math.ceil(max(least, expected + 5 * math.sqrt(expected))))
+
+    @staticmethod
+    def _widened(octets: np.ndarray) -> np.ndarray:
+        return np.pad(octets, [(0, 0), (0, 0), (0, 8 - octets.shape[2])]).view("<i8")[:, :, 0]
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator, iterations: int = _ITERATIONS) -> np.ndarray:

@@ -1,37 +1,6 @@
-"""Connected components of a link graph of any size."""
+"""Thin the links that a task has found down to a spanning forest, before they are exchanged."""
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
-from moodatlas.functions.sql import named
-from moodatlas.llm.frames import join_salted
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node that reaches a smaller one; ``root`` is the smallest it reaches.
-
-    ``links`` has the bigint columns ``node`` and ``other``, in either order; repeats, loops and
-    nulls are ignored. Each pass hooks a node's neighbours onto the smallest of them and moves every
-    link on to its target's parent, until only stars remain. No group is ever gathered: parents
-    come from a partial aggregate, and the links of a hub are salted when they look them up.
-    """
-    edges, moved = _stored(links.select("node", "other", F.lit(True).alias("moved")))
-    while moved:
-        ends = edges.selectExpr("stack(2, node, other, other, NULL) AS (node, parent)")
-        nodes = checkpoint(ends.groupBy("node").agg(*named(parent="min(parent)", copies="count(*)")))
-        hooked = join_salted(edges, nodes, "node").drop("copies")
-        edges, moved = _stored(
-            join_salted(hooked, nodes.toDF("other", "beyond", "copies"), "other").select(
-                *named(
-                    node="if(other = parent, node, parent)",
-                    other="coalesce(beyond, other)",
-                    moved="other != parent OR beyond IS NOT NULL",
-                )
-            )
-        )
-    return edges.select("node", *named(root="other"))
 
 
 def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,15 +16,3 @@ def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
         a, b = roots[a[apart]], roots[b[apart]]
     linked = roots != np.arange(len(nodes))
     return nodes[linked], nodes[roots[linked]]
-
-
-def _stored(links: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct links, each pointing at its smaller end, and how many of them have just moved."""
-    edges, count = checkpoint_and_measure(
-        links.where("node != other")
-        .select(*named(node="greatest(node, other)", other="least(node, other)"), "moved")
-        .groupBy("node", "other")
-        .agg(*named(moved="bool_or(moved)")),
-        moved="count_if(moved)",
-    )
-    return edges.drop("moved"), count["moved"]

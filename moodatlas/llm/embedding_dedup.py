@@ -1,32 +1,44 @@
 """Near-duplicate embeddings: candidates from multi-index Hamming tables, links by exact cosine.
 
+The tables hold packed codes only. A vector is fetched just for the cells in which its code has met
+a close one, and each pair is left to the first table in which it meets.
+
 Three things keep a crowd of copies from costing its square. Equal vectors collapse first. Vectors
 within half the threshold's angle of a common centre form a *core*: by the triangle inequality they
-are all linked, so they are counted without being compared. And what remains of a large bucket is
+are all linked, so they are counted without being compared. And what remains of a crowded cell is
 compared in tiles of bounded size, which return counts and a spanning forest instead of pairs.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint
-from moodatlas.functions.sql import named, quoted
+from moodatlas.functions.sql import named
 from moodatlas.llm.binary_codes import HammingTables
-from moodatlas.llm.components import connected_components, spanning_links
-from moodatlas.llm.frames import join_salted
-from moodatlas.llm.vectors import Vectors, cosines, has_direction, matrix, unit
+from moodatlas.llm.components import spanning_links
+from moodatlas.llm.frames import Screen
+from moodatlas.llm.vectors import Size, Vectors, by_length, cosines, matrix, packed_rows, unit, unpacked_rows
+from moodatlas.operators.components import connected_components
+from moodatlas.operators.joins import Lookup, join_salted
+from moodatlas.session import busy_width, shared_with_tasks
 
 # A core is set up around any vector that has this many close to it in the sample, itself included.
 _LEAST_CORE = 4
-_ROWS_AT_ONCE = 2048
-# Candidate pairs are checked in chunks of about this many vector components.
-_COMPONENTS_AT_ONCE = 1 << 21
+# Rotations are learnt for the lengths that have at least this many vectors in the sample.
+_LEAST_SAMPLE = 32
+# A cell may hold this many times its usual number of rows before it is cut into blocks.
+_CELLS_PER_BLOCK = 4
+_CELLS_PER_TASK = 32
+_COMPONENTS_AT_ONCE = 1 << 20
+# The golden ratio in 64 bits, the usual odd multiplier for mixing hashes.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_TILE = ["length", "tab", "cell", "low", "high"]
 
 
 def embedding_classes(
@@ -35,7 +47,7 @@ def embedding_classes(
     *,
     recall: float = 0.99,
     sample_size: int = 4096,
-    block_rows: int = 512,
+    cell_rows: int = 8192,
     key: str = "vec_id",
     vector: str = "embedding",
     label: str = "label",
@@ -48,51 +60,29 @@ def embedding_classes(
     that ``recall`` of the pairs at the very threshold are found. ``n_links`` counts direct links,
     ``component_id`` is the smallest key reachable, and ``kept`` marks the row that has it.
 
-    A vector that is null, zero, holds a null or non-finite component, or is not of the most common
-    length links with nothing. A key names one vector: of several, the greatest usable one counts.
-    So repeated rows count once, while equal vectors under different keys are linked. Rows with a null
-    key are left out, other columns are ignored, and an empty table gives an empty result.
+    Each length has its own codes and tables; different lengths have no cosine and are never compared.
+    A vector that is null, zero or holds a null or non-finite component links with nothing. A key names
+    one vector, so repeated rows count once, while equal vectors under different keys are linked. Rows
+    with a null key are left out, other columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1).")
-    usable = f"{quoted(label)} IS NOT NULL AND {has_direction(quoted(vector))}"
-    point = f"if({usable}, struct({quoted(vector)} AS vector, string({quoted(label)}) AS label), NULL)"
-    rows = checkpoint(
-        embeddings.select(*named(id=f"bigint({quoted(key)})", point=point))
-        .where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(*named(point="max(point)"))
-        .select("id", "point.*", *named(content="unhex(sha2(to_json(point), 256))"))
-    )
-    alike = Vectors.of(rows)
-    distinct = checkpoint(
-        alike.table.groupBy("content").agg(
-            *named(id="min(id)", copies="count(*)", label="first(label)", vector="first(vector)")
-        )
-    )
-    size, largest = distinct.groupBy("label").count().selectExpr("sum(count)", "max(count)").first()
-    if size:
-        sample = Vectors(distinct, size, alike.dimension).sample(sample_size, seed)
-        cores = _Cores(sample, threshold)
-        # A crowd counts once, or the bits would be balanced for it and for nothing else.
-        varied = np.vstack([sample[cores.of(sample) < 0], cores.centres])
-        tables = HammingTables.fit(varied, largest, threshold, recall, seed)
-        coded = checkpoint(_coded(distinct, tables, cores))
-        found = checkpoint(_core_links(coded).union(_table_links(coded, tables, threshold, block_rows)))
-    else:
-        found = distinct.select(*named(node="id", other="id", links="0L"))
+    vectors = Vectors.of(embeddings, key, vector, label)
+    coder = _Coder(vectors.sizes, vectors.sample(sample_size, seed), cell_rows, threshold, recall, seed)
+    shared = shared_with_tasks(embeddings.sparkSession, coder)
+    coded = _coded(vectors.distinct, shared)
+    links = _verified(checkpoint(_candidates(coded, shared)), vectors.distinct, shared)
+    copies = vectors.others.groupBy(*named(node="first", other="first")).agg(*named(links="count(*)"))
+    found = checkpoint(links.union(copies).union(_core_links(coded)) if coder.has_cores else links.union(copies))
 
-    counts = found.groupBy(*named(id="node")).agg(*named(links="sum(links)")).hint("merge")
     roots = connected_components(found).toDF("id", "root").hint("merge")
     classes = checkpoint(
-        distinct.join(counts, "id", "left")
+        found.groupBy(*named(id="node"))
+        .agg(*named(links="sum(links)"))
         .join(roots, "id", "left")
-        .select("content", "copies", *named(links="copies - 1 + coalesce(links, 0)", root="coalesce(root, id)"))
-        .where("links > 0")
+        .select("id", "links", *named(root="coalesce(root, id)"))
     )
-    # Unusable rows have no content, and are given one of their own so that they do not share a task.
-    members = rows.select("id", *named(content="coalesce(content, binary(string(id)))"))
-    return join_salted(members, classes, "content", "left").select(
+    return vectors.keys.join(vectors.to_every_copy(classes).hint("merge"), "id", "left").select(
         *named(**{key: "id"}, n_links="coalesce(links, 0)", component_id="coalesce(root, id)"),
         *named(kept="coalesce(root = id, true)"),
     )
@@ -118,121 +108,151 @@ class _Cores:
         return inside.argmax(axis=1) - 1
 
 
-def _coded(distinct: DataFrame, tables: HammingTables, cores: _Cores) -> DataFrame:
-    """The distinct vectors with their ``code`` and ``core``."""
+class _Coder:
+    """The tables and cores of each length. Its size is bounded by the sample's."""
+
+    def __init__(
+        self, sizes: dict[int, Size], sample: dict[int, np.ndarray], cell_rows: int, threshold: float, recall: float, seed: int
+    ):
+        self.sizes, self.cell_rows, self.threshold, self._recall = sizes, cell_rows, threshold, recall
+        self._cores, self._learnt = {length: _Cores(rows, threshold) for length, rows in sample.items()}, {}
+        self.has_cores = any(len(cores.centres) for cores in self._cores.values())
+        for length, cores in self._cores.items():
+            # A crowd counts once, or the bits would be balanced for it and for nothing else.
+            varied = np.vstack([sample[length][cores.of(sample[length]) < 0], cores.centres])
+            if len(varied) >= _LEAST_SAMPLE:
+                self._learnt[length] = self.tables(length).fitted(varied, threshold, recall, seed)
 
-    @F.arrow_udf("code binary, core int")
-    def coded(vectors: pa.Array) -> pa.Array:
-        results = []
-        for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            rows = unit(matrix(vectors[start : start + _ROWS_AT_ONCE], len(tables.centre)))
-            results += zip(map(bytes, tables.substrings(rows)), cores.of(rows).tolist())
-        return pa.array(results, pa.struct({"code": pa.binary(), "core": pa.int32()}))
+    def tables(self, length: int) -> HammingTables:
+        """Those learnt from the sample or, for a length too rare in it, the same random ones in every task."""
+        settings = self.sizes[length].largest_label, self.cell_rows, self.threshold, self._recall
+        return self._learnt.get(length) or HammingTables.untrained(length, *settings)
 
-    kept = ["id", "copies", "label", "vector"]
-    return distinct.select(*kept, coded("vector").alias("coded")).select(*kept, "coded.*")
+    def cells(self, length: int) -> int:
+        """The number of cells of each table. Small labels share cells, and a large one fills many."""
+        return math.ceil(self.sizes[length].rows / self.cell_rows)
+
+    def coded(self, rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        """The rows without their vectors, but with ``core``, packed ``code``, and per table a cell and a key."""
+        tables, vectors = self.tables(length), unit(matrix(rows["vector"], length))
+        substrings, labels = tables.substrings(vectors), rows["label"].cast(pa.binary()).dictionary_encode()
+        label_hashes = np.array([crc32(label) for label in labels.dictionary.to_pylist()], np.uint64)
+        hashes = (label_hashes[labels.indices, None] * _MIX + (substrings >> tables.probed).astype(np.uint64)) * _MIX
+        # Flipping the same bits in all keys of a label keeps them neighbours, and apart from other labels' in the cell.
+        keys = (substrings ^ (hashes >> 8).astype(np.int64)) & (1 << tables.probed) - 1
+        offsets = np.arange(len(rows) + 1) * tables.count
+        cores = self._cores[length].of(vectors) if length in self._cores else np.full(len(rows), -1)
+        return pa.record_batch(
+            {
+                **{name: rows[name] for name in ("id", "label", "copies")},
+                "length": np.full(len(rows), length, np.int32),
+                "core": cores.astype(np.int32),
+                "code": packed_rows(tables.packed(substrings)),
+                "cell": pa.ListArray.from_arrays(offsets, ((hashes >> 32) % self.cells(length)).astype("i4").ravel()),
+                "key": pa.ListArray.from_arrays(offsets, keys.astype(np.int32).ravel()),
+            }
+        )
+
+
+def _coded(distinct: DataFrame, coder: Broadcast) -> DataFrame:
+    """The result of :meth:`_Coder.coded`, which is cheaper to compute again than to store."""
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, rows in (part for batch in batches for part in by_length(batch)):
+            yield from (coder.value.coded(chunk, length) for chunk in _chunks(rows, length))
+
+    columns = "length int, core int, code binary, cell array<int>, key array<int>"
+    return distinct.mapInArrow(coded, f"id bigint, label string, copies bigint, {columns}")
 
 
 def _core_links(coded: DataFrame) -> DataFrame:
     """Each member of a core linked to its smallest, and counted as linked to all the others."""
-    members = coded.where("core >= 0").select("id", *named(own="copies", crowd="struct(label, core)"))
+    members = checkpoint(coded.where("core >= 0").select("id", *named(own="copies", crowd="struct(length, label, core)")))
     crowds = members.groupBy("crowd").agg(*named(copies="count(*)", rows="sum(own)", first="min(id)"))
     return join_salted(members, crowds, "crowd").select(*named(node="id", other="first", links="rows - own"))
 
 
-def _table_links(coded: DataFrame, tables: HammingTables, threshold: float, block_rows: int) -> DataFrame:
-    """``node``, a node it is connected to, and a part of its count of ``links`` beyond its core.
-
-    Buckets are sized from ids alone. Vectors travel only to those that hold a pair to compare.
-    """
-    last = tables.projection.shape[1] // tables.width - 1
-    bucket = "label, tab, substring(code, 4 * tab + 1, 4)"
-    entries = coded.select("*", *named(tab=f"explode(sequence(0, {last}))")).select(
-        "id", "core", "tab", *named(bucket=f"xxhash64({bucket})")
-    )
-    # The largest core of a bucket gets blocks of its own, which are not compared with each other.
-    in_cores = entries.where("core >= 0").groupBy("bucket", "core").agg(*named(inside="count(*)"))
-    buckets = checkpoint(
-        entries.where("core < 0")
-        .select("bucket")
-        .unionByName(in_cores, allowMissingColumns=True)
-        .groupBy("bucket")
-        .agg(
+def _candidates(coded: DataFrame, coder: Broadcast) -> DataFrame:
+    """The entries that meet a close code: their tile, ``side``, ``id``, ``core`` and ``key``."""
+    entries = coded.selectExpr("id", "length", "core", "code", "posexplode(arrays_zip(cell, key)) AS (tab, entry)")
+    entries = entries.select("*", "entry.*").select("*", *named(place="struct(length, tab, cell)"))
+    # The largest core of a crowded cell gets blocks of its own, which are not compared with each other.
+    block_rows = _CELLS_PER_BLOCK * coder.value.cell_rows
+    crowded = Lookup(
+        entries.groupBy("place", "core")
+        .count()
+        .groupBy("place")
+        .agg(*named(rows="sum(count)", main="max(struct(if(core < 0, 0, count) AS rows, nullif(core, -1) AS core))"))
+        .where(f"rows > {block_rows}")
+        .select(
+            "place",
             *named(
-                copies="sum(coalesce(inside, 1))",
-                main_core="max_by(core, inside)",
-                inside="coalesce(max(inside), 0)",
-            )
+                main_core="main.core",
+                loose_blocks=f"int(1 + (rows - main.rows) div {block_rows})",
+                core_blocks=f"int(ceil(main.rows / {block_rows}))",
+            ),
         )
-        .where("copies > greatest(inside, 1)")
     )
-    blocks = named(
-        loose_blocks=f"int(ceil((copies - inside) / {block_rows}))",
-        core_blocks=f"int(ceil(inside / {block_rows}))",
-    )
-    block = """int(if(core <=> main_core,
-        loose_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), loose_blocks)))"""
+    block = "int(if(core = main_core, loose_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), loose_blocks)))"
     facing = "explode(sequence(0, loose_blocks - 1 + if(block < loose_blocks, core_blocks, 0)))"
-    # A tile is named by the bucket itself, so buckets whose hashes collide are still kept apart.
-    tile = f"unhex(md5(to_json(struct({bucket}, least(block, facing), greatest(block, facing)))))"
-    compare = partial(_compared, tables=tables, threshold=threshold)
-    return (
-        join_salted(entries, buckets, "bucket")
-        .join(coded.drop("core").withColumnRenamed("copies", "own").hint("merge"), "id")
-        .select("*", *blocks)
+    tiled = (
+        crowded.join(entries, "place", "left")
+        .fillna({"loose_blocks": 1, "core_blocks": 0})
         .select("*", *named(block=block))
         .select("*", *named(facing=facing))
-        .select("id", "own", "core", "code", "vector", "tab", *named(tile=tile, side="sign(block - facing)"))
-        .repartition("tile")
-        .sortWithinPartitions("tile", "side")
-        .mapInArrow(compare, "node bigint, other bigint, links bigint")
+        .select("*", *named(low="least(block, facing)", high="greatest(block, facing)", side="block > facing"))
+        .select(*_TILE, "side", "id", "core", "key", "code")
     )
 
+    def screened(tile: pa.Table) -> pa.Table:
+        tables, has_partner = coder.value.tables(tile["length"][0].as_py()), np.zeros(len(tile), bool)
+        for a, b in _pairs(tile, tables, tables.unpacked(unpacked_rows(tile["code"], np.uint8))):
+            has_partner[a] = has_partner[b] = True
+        return tile.drop_columns("code").filter(has_partner)
 
-def _compared(
-    batches: Iterator[pa.RecordBatch], tables: HammingTables, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    """Compare the rows of each tile. The last tile of a batch may go on in the next, so it waits."""
-    waiting = []
-    for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        tiles = rows["tile"].dictionary_encode().indices.to_numpy()
-        whole = tiles.searchsorted(tiles[-1])
-        waiting = [rows[whole:]]
-        if whole:
-            yield _tile_links(rows[:whole], tiles[:whole], tables, threshold)
-    for rows in waiting:
-        yield _tile_links(rows, np.zeros(len(rows), int), tables, threshold)
-
-
-def _tile_links(rows: pa.RecordBatch, tiles: np.ndarray, tables: HammingTables, threshold: float) -> pa.RecordBatch:
-    """Links within tiles. Rows of ``side`` 0 meet those after them, and those of -1 meet those of 1."""
-    ids, weights, cores, table, sides = (rows[name].to_numpy() for name in ("id", "own", "core", "tab", "side"))
-    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint32).reshape(len(rows), -1)
-    vectors = matrix(rows["vector"], len(tables.centre))
-    places, halves = np.arange(len(rows)), 3 * tiles + sides
-    firsts = np.where(sides == 0, places + 1, halves.searchsorted(halves, "right"))
-    partners = tiles.searchsorted(tiles, "right") - firsts
-
-    links, roots = np.zeros(len(rows), np.int64), places.copy()
-    chunks = np.cumsum(partners) * max(vectors.shape[1], codes.shape[1]) // _COMPONENTS_AT_ONCE
-    for chunk in np.split(places, np.flatnonzero(np.diff(chunks)) + 1):
-        counts = partners[chunk]
-        a = np.repeat(chunk, counts)
-        b = np.repeat(firsts[chunk] + counts - np.cumsum(counts), counts) + np.arange(len(a))
-        differing = codes[a] ^ codes[b]
-        # A pair that meets in several tables belongs to the first of them.
-        wanted = (
-            ((differing == 0).argmax(axis=1) == table[a])
-            & (np.bitwise_count(differing).sum(axis=1) <= tables.radius)
-            & ((cores[a] != cores[b]) | (cores[a] < 0))
-        )
-        a, b = a[wanted], b[wanted]
-        close = cosines(vectors[a], vectors[b]) >= threshold
-        a, b = a[close], b[close]
-        np.add.at(links, np.append(a, b), weights[np.append(b, a)])
-        joined, into = spanning_links(roots[a], roots[b])
-        roots[joined] = into
-        roots = roots[roots]
-    linked = links > 0
-    return pa.record_batch([ids[linked], ids[roots[linked]], links[linked]], names=["node", "other", "links"])
+    cells = sum(coder.value.cells(length) * coder.value.tables(length).count for length in coder.value.sizes)
+    tasks = max(cells // _CELLS_PER_TASK, busy_width(coded.sparkSession))
+    return tiled.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(screened, tiled.drop("code").schema)
+
+
+def _verified(candidates: DataFrame, distinct: DataFrame, coder: Broadcast) -> DataFrame:
+    """``node``, an ``other`` it is connected to, and a part of its count of ``links`` beyond its core."""
+
+    def compared(tile: pa.Table) -> pa.Table:
+        length, tab = tile["length"][0].as_py(), tile["tab"][0].as_py()
+        tables, vectors = coder.value.tables(length), tile["vector"].combine_chunks()
+        codes = np.vstack([tables.substrings(unit(matrix(chunk, length))) for chunk in _chunks(vectors, length)])
+        labels = tile["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for a, b in _pairs(tile, tables, codes):
+            pairs = np.column_stack([a, b])[(labels[a] == labels[b]) & tables.meet(codes[a, tab] ^ codes[b, tab])]
+            for chunk in _chunks(pairs, length):
+                a, b = chunk[cosines(*(matrix(vectors.take(ends), length) for ends in chunk.T)) >= coder.value.threshold].T
+                np.add.at(links, np.append(a, b), copies[np.append(b, a)])
+                joined, into = spanning_links(roots[a], roots[b])
+                roots[joined] = into
+                roots = roots[roots]
+        return pa.table({"node": ids, "other": ids[roots], "links": links}).filter(links > 0)
+
+    wanted = Screen(candidates, "id").doubtful(distinct)
+    tiles = candidates.join(wanted.hint("merge"), "id").repartition(busy_width(distinct.sparkSession), *_TILE)
+    return tiles.groupBy(*_TILE).applyInArrow(compared, "node bigint, other bigint, links bigint")
+
+
+def _pairs(tile: pa.Table, tables: HammingTables, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The close pairs of a tile that are not in one core. If it has two blocks, only those between them."""
+    cores = tile["core"].to_numpy()
+    if tile["low"][0] == tile["high"][0]:
+        teams = np.where(cores < 0, np.arange(len(tile)), len(tile) + cores)
+    else:
+        teams = tile["side"].to_numpy().astype(np.int64)
+    for a, b in tables.close_pairs(tile["tab"][0].as_py(), tile["key"].to_numpy().astype(np.int64), teams, codes):
+        apart = (cores[a] != cores[b]) | (cores[a] < 0)
+        yield a[apart], b[apart]
+
+
+def _chunks(rows: pa.RecordBatch | pa.Array | np.ndarray, length: int) -> Iterator:
+    """The rows in pieces of bounded size, for vectors of the given ``length``."""
+    step = max(1, min(_COMPONENTS_AT_ONCE // length, 4096))
+    return (rows[start : start + step] for start in range(0, len(rows), step))

@@ -1,15 +1,42 @@
-"""Bounded samples and skew-proof joins that the corpus operators share."""
+"""Bounded samples, row filters and column plumbing that the corpus operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodatlas.checkpoints import checkpoint
 from moodatlas.functions.numeric import uniform
 from moodatlas.functions.sql import named, quoted
-from moodatlas.session import shuffle_width
+from moodatlas.session import broadcast_bytes
 
-# At most this many keys are salted, so any other key holds less than one in this many rows.
-_HOT_KEYS = 10_000
-_ROWS_PER_SALT = 100
+# A word of a Bloom filter serves this many keys, and takes this many bytes as a row of a broadcast table.
+_KEYS_PER_WORD = 4
+_BYTES_PER_WORD = 32
+
+
+class Screen:
+    """A Bloom filter of a stored table's keys, to tell rows that may have one from those that do not, in place.
+
+    The filter is sized by the keys, but never beyond the session's limit for broadcasts. About one
+    clear row in 200 is doubted, and more once that limit is reached, so doubtful rows need an exact check.
+    """
+
+    def __init__(self, suspects: DataFrame, key: str):
+        words = max(1, min(suspects.count() // _KEYS_PER_WORD, broadcast_bytes(suspects.sparkSession) // _BYTES_PER_WORD))
+        self._word = named(_word=f"pmod(xxhash64({key}), {words})")
+        self._mask = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), {at})))" for at in (40, 46, 52, 58))
+        self._filter = checkpoint(suspects.groupBy(*self._word).agg(*named(_bits=f"bit_or({self._mask})")))
+
+    def doubtful(self, rows: DataFrame) -> DataFrame:
+        """All rows with one of the keys, and a few others."""
+        return self._where(rows, "IS TRUE")
+
+    def clear(self, rows: DataFrame) -> DataFrame:
+        """The remaining rows."""
+        return self._where(rows, "IS NOT TRUE")
+
+    def _where(self, rows: DataFrame, test: str) -> DataFrame:
+        looked_up = rows.select("*", *self._word).join(F.broadcast(self._filter), "_word", "left")
+        return looked_up.where(f"((({self._mask}) & ~_bits) = 0) {test}").select(*rows.columns)
 
 
 def bounded_sample(table: DataFrame, size: int, key: str, seed: int, rows: int | None = None) -> DataFrame:
@@ -31,26 +58,3 @@ def with_fields(table: DataFrame, result: Column, *names: str) -> DataFrame:
     """Add the named fields of the struct ``result`` as columns."""
     both = table.select(whole_row(table, *names), result.alias("result"))
     return both.select("row.*", *(f"result.{name}" for name in names))
-
-
-def join_salted(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Give each row the columns of its group, however large a share of the rows one group holds.
-
-    ``groups`` is read twice; it has one row per ``key`` and counts that key's rows in ``copies``.
-    The rows of a large group are dealt over many tasks. Only a bounded list of keys is broadcast.
-    """
-    salts = f"int(least(copies div {_ROWS_PER_SALT}, {4 * shuffle_width(rows.sparkSession)}))"
-    hot = F.broadcast(
-        groups.where(f"copies >= {2 * _ROWS_PER_SALT}")
-        .select(key, "copies")
-        .orderBy(F.desc("copies"), key)
-        .limit(_HOT_KEYS)
-        .select(key, *named(_salts=salts))
-    )
-
-    def salted(table: DataFrame, salt: str) -> DataFrame:
-        return table.join(hot, key, "left").select("*", *named(_salt=salt)).drop("_salts")
-
-    dealt = salted(rows, "int(pmod(xxhash64(*), coalesce(_salts, 1)))")
-    copied = salted(groups, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")

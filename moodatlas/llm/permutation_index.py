@@ -2,201 +2,329 @@
 
 This follows Amato and Savino, "Approximate similarity search in metric spaces using inverted files"
 (2008). Vectors that are close see a set of pivots in a similar order. So a vector is represented by
-its nearest pivots and posted, with their places, in those pivots' inverted files. A query ranks
-vectors by Spearman's footrule between the two orders, and reranks the best by their true cosine.
+its ordered nearest pivots, and posted in the inverted files of the first few. A query is sent to the
+files of its own nearest pivots and ranks their postings by Spearman's footrule. Only the best are
+then looked up where their vectors lie, and reranked by their true cosine.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
-from moodatlas.functions.sql import named, over, quoted
-from moodatlas.llm.vectors import Vectors, cosines, has_direction, matrix
-from moodatlas.session import shuffle_width
+from moodatlas.checkpoints import checkpoint
+from moodatlas.functions.sql import named, over
+from moodatlas.llm.pivots import MOST_PIVOTS, Pivots, footrule, greatest
+from moodatlas.llm.vectors import Vectors, by_length, cosines, matrix, packed_rows, runs, unit, unpacked_rows
+from moodatlas.operators.joins import Lookup
+from moodatlas.session import shared_with_tasks
 
-_SHARD = "shard int, ids binary, vectors binary, starts binary, rows binary, places binary"
-_RESULT = "query_id bigint, vec_id bigint, score double"
-_ROWS_AT_ONCE = 1024
+# Floors that cost a large table nothing and make the search of a small one all but exact.
+_LEAST_POSTINGS = 4096
+_LEAST_RERANKED = 256
+# Where neighbours are unusually close, postings beyond this multiple of the k-th best footrule are hopeless.
+_SLACK = 2.5
+_CANDIDATES = pa.schema({"query": pa.int64(), "ids": pa.list_(pa.int64())})
+_NEIGHBOURS = pa.schema({"query": pa.int64(), "first": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
-class PermutationIndex:
-    """The ``pivots``, and a stored table with one row of inverted files per shard of the vectors.
+class _Files:
+    """The inverted files for vectors of one length, and how far a query must look into them.
 
-    The index is cut by vector, not by pivot, so a popular pivot or a crowd of copies cannot
-    overload a task, and a footrule distance is never summed across the network.
+    The postings of all files lie on one line, those of pivot p from ``starts[p]`` to ``starts[p + 1]``,
+    and the line is cut into packs of equal size. Small files share a pack and a popular one spans several.
     """
 
-    pivots: np.ndarray
-    prefix: int
-    shards: DataFrame
-    n_shards: int
+    pivots: Pivots
+    postings: int
+    starts: np.ndarray
+    pack_size: int
+    probes: int
+    radius: float = math.inf
+
+    def packs_of_rows(self, ids: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+        """The pack of each posting of each row."""
+        files, draws = prefixes[:, : self.postings].astype(np.int64), _scattered(ids)[:, None]
+        return (self.starts[files] + draws % (self.starts[files + 1] - self.starts[files])) // self.pack_size
+
+    def packs_of_files(self, files: np.ndarray) -> np.ndarray:
+        """The packs that hold any posting of the files."""
+        files = files[self.starts[files] < self.starts[files + 1]]
+        firsts, lasts = self.starts[files] // self.pack_size, (self.starts[files + 1] - 1) // self.pack_size
+        return np.unique(runs(firsts, lasts - firsts + 1))
+
+
+@dataclass(frozen=True)
+class PermutationIndex:
+    """The ``vectors``, their stored ``prefixes``, and the broadcast layout of the ``files`` of each length."""
+
+    vectors: Vectors
+    prefixes: DataFrame
+    files: Broadcast
 
     @classmethod
     def build(
         cls,
         embeddings: DataFrame,
         *,
-        n_pivots: int = 2048,
-        prefix: int = 128,
-        sample_size: int = 8192,
-        shard_rows: int = 8192,
+        recall: float = 0.95,
+        neighbours: int = 5,
+        trials: int = 256,
+        pivots_per_root: int = 32,
+        prefix: int = 32,
+        postings: int = 6,
+        pack_size: int = 1 << 18,
         key: str = "vec_id",
         vector: str = "embedding",
         seed: int = 0,
     ) -> "PermutationIndex":
-        """Index every row under its ``prefix`` nearest pivots, chosen among ``sample_size`` rows at most.
+        """Index every row by its ``prefix`` nearest pivots, in the files of the first ``postings``.
 
-        Rows take no part if their key is null, or if their vector is null, zero, holds a null or
-        non-finite component, or is not of the most common length. A key names one vector: of
-        several, the greatest counts, so repeated rows count once. Other columns are ignored. An empty
-        table gives an index in which nothing is found.
+        The pivots are a sample of ``pivots_per_root`` times the square root of the number of rows:
+        at most 65,536 vectors and 16 million components. Another ``trials`` rows are compared with
+        all rows, to measure how far a query must look for ``recall`` of its nearest ``neighbours``.
+
+        Each length has its own pivots and files; different lengths have no cosine and are never
+        compared. Rows take no part if their key is null, or their vector is null, zero or holds a null
+        or non-finite component. A key names one vector, so repeated rows count once. Other columns are
+        ignored. An empty table gives an index in which nothing is found.
         """
-        vectors = Vectors.of(checkpoint(_by_key(embeddings, key, vector)))
-        pivots = _far_apart(vectors.sample(sample_size, seed), n_pivots)
-        prefix = min(prefix, len(pivots))
-        n_shards = max(1, math.ceil(vectors.size / shard_rows))
-
-        def inverted(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("id")
-            rows = matrix(shard["vector"], pivots.shape[1])
-            nearest = _nearest_pivots(rows, pivots, prefix).ravel()
-            postings = nearest.argsort(kind="stable")
-            arrays = {
-                "ids": shard["id"].to_numpy(),
-                "vectors": rows,
-                "starts": np.searchsorted(nearest[postings], np.arange(len(pivots) + 1)),
-                "rows": (postings // prefix).astype(np.int32),
-                "places": (postings % prefix).astype(np.int16),
-            }
-            return pa.table({"shard": shard["shard"][:1]} | {name: [a.tobytes()] for name, a in arrays.items()})
-
-        dealt = vectors.table.select("*", *named(shard=f"int(pmod(xxhash64(id), {n_shards}))"))
-        shards = _in_tasks(dealt, n_shards, "shard").applyInArrow(inverted, _SHARD)
-        return cls(pivots, prefix, checkpoint(shards), n_shards)
+        if not 0 < recall <= 1 or min(neighbours, trials, pivots_per_root, prefix, postings, pack_size) < 1:
+            raise ValueError("The recall must be in (0, 1], and all sizes positive.")
+        spark, vectors = embeddings.sparkSession, Vectors.of(embeddings, key, vector)
+        wanted = pivots_per_root * math.isqrt(sum(size.rows for size in vectors.sizes.values()))
+        sample = vectors.sample(min(wanted, MOST_PIVOTS), seed)
+        # A length too rare to be sampled has about as many rows as one file, and gets one.
+        pivots = {length: Pivots.among(sample.get(length, np.eye(1, length)), prefix) for length in vectors.sizes}
+        describe = partial(_prefixes, shared_with_tasks(spark, pivots))
+        prefixes = checkpoint(vectors.distinct.mapInArrow(describe, "id bigint, length int, prefix binary"))
+
+        files, end = {}, 0
+        for length, sizes in _file_sizes(prefixes, pivots, postings).items():
+            starts = end + np.append(0, np.cumsum(sizes))
+            files[length], end = _Files(pivots[length], postings, starts, pack_size, pivots[length].horizon), starts[-1]
+        queries = vectors.sample(trials, seed + 1)
+        for length, truth in by_length(_true_neighbours(vectors, queries, neighbours)):
+            files[length] = _calibrated(files[length], queries[length], truth, recall)
+        return cls(vectors, prefixes, shared_with_tasks(spark, files))
 
     def search(
         self,
         queries: DataFrame,
         k: int,
         *,
-        first_depth: int = 256,
-        block_rows: int = 8192,
         exclude_self: bool = True,
+        queries_per_task: int = 1 << 15,
+        shard_components: int = 1 << 22,
         key: str = "vec_id",
         vector: str = "embedding",
     ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score`` of each query's ``k`` nearest found.
 
-        Ties go to the smaller id, and a query with fewer candidates gets them all. Queries are
-        taken as rows are in :meth:`build`. In each shard the ``first_depth`` best by footrule are
-        reranked, and that depth doubles for as long as its second half still holds one of the best
-        ``k``, if need be up to the whole shard. A task holds one shard and one block of queries.
+        Ties go to the smaller id, and a query with fewer candidates gets them all. Queries are taken
+        as rows are in :meth:`build`, and equal ones are searched once. Every posting within the measured
+        footrule is reranked, however many there are.
         """
         if k < 1:
             raise ValueError(f"A search must ask for at least one neighbour, got {k}.")
-        pivots, prefix = self.pivots, self.prefix
-        asked, size = checkpoint_and_measure(
-            _by_key(queries, key, vector).where(f"size(vector) = {pivots.shape[1]}"), rows="count(*)"
-        )
-        n_blocks = max(1, math.ceil(size["rows"] / block_rows))
-
-        def searched(block: pa.Table, stored: pa.Table) -> pa.Table:
-            found = []
-            for packed in stored.to_pylist():
-                shard, rows = _Shard(packed, prefix), matrix(block["vector"], pivots.shape[1])
-                for query, row, order in zip(block["id"].to_pylist(), rows, _nearest_pivots(rows, pivots, prefix)):
-                    nearest = shard.nearest(row, order, k, first_depth, query if exclude_self else None)
-                    found += [(query, *neighbour) for neighbour in nearest]
-            kind = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-            return pa.Table.from_batches([pa.RecordBatch.from_struct_array(pa.array(found, kind))])
-
-        blocks = asked.select("*", *named(block=f"int(pmod(xxhash64(id), {n_blocks}))")).select(
-            "*", *named(shard=f"explode(sequence(0, {self.n_shards - 1}))")
+        asked, depth = Vectors.of(queries, key, vector), k + 1
+        route = partial(_routed_queries, self.files)
+        routed = checkpoint(asked.distinct.mapInArrow(route, _with_packs(asked.distinct.select("id", "vector"))))
+        posted = self.prefixes.mapInArrow(partial(_posted_rows, self.files), _with_packs(self.prefixes))
+        in_packs = [table.select("*", *named(part="explode(packs)")).drop("packs") for table in (posted, routed)]
+        candidates = _served(*in_packs, queries_per_task, partial(_ranked, self.files, depth), _CANDIDATES)
+
+        shards = math.ceil((sum(length * size.rows for length, size in self.vectors.sizes.items()) or 1) / shard_components)
+        requests = checkpoint(
+            candidates.mapInArrow(partial(_by_shard, shards), "query bigint, part bigint, ids array<bigint>")
+            .repartition("query")
+            .groupBy("query", "part")
+            .agg(*named(ids="flatten(collect_list(ids))"))
+            .join(routed.select(*named(query="id"), "vector").hint("merge"), "query")
         )
-        shards = self.shards.select("*", *named(block=f"explode(sequence(0, {n_blocks - 1}))"))
-        pairs = n_blocks * self.n_shards
-        return (
-            _in_tasks(blocks, pairs, "shard", "block")
-            .cogroup(_in_tasks(shards, pairs, "shard", "block"))
-            .applyInArrow(searched, _RESULT)
-            .select("*", *named(rank=f"row_number() {over(['query_id'], 'score DESC, vec_id')}"))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score")
+        stored = self.vectors.distinct.select("id", "vector", *named(part=f"{_SCATTERED} % {shards}"))
+        found = _served(stored, requests, queries_per_task, partial(_reranked, depth), _NEIGHBOURS)
+        return _listed(asked.to_every_copy(self._with_copies(found, depth)), k, exclude_self)
+
+    def _with_copies(self, found: DataFrame, depth: int) -> DataFrame:
+        """Per query ``id``, its ``depth`` ``nearest`` keys, where equal vectors count under each of theirs."""
+        others = _first(self.vectors.others, "first", "id", depth).groupBy("first").agg(*named(more="collect_list(id)"))
+        keyed = Lookup(others).join(_first(found, "query", "score DESC, first", depth), "first", "left")
+        return checkpoint(
+            keyed.select("query", "score", *named(vec_id="explode(array_append(coalesce(more, array()), first))"))
+            .groupBy(*named(id="query"))
+            .agg(*named(nearest=f"slice(sort_array(collect_list(struct(-score, vec_id, score))), 1, {depth})"))
         )
 
 
-class _Shard:
-    """A shard's vectors in id order. The postings of pivot p lie from ``starts[p]`` to ``starts[p + 1]``."""
+# The same scattering of ids in SQL and in NumPy: two rounds of a Lehmer generator with the modulus 2^31 - 1.
+_SCATTERED = "(pmod(id, 2147483647) * 48271 % 2147483647 * 48271 % 2147483647)"
 
-    def __init__(self, packed: dict, prefix: int):
-        self.prefix = prefix
-        self.ids = np.frombuffer(packed["ids"], np.int64)
-        self.vectors = np.frombuffer(packed["vectors"]).reshape(len(self.ids), -1)
-        cuts = np.frombuffer(packed["starts"], np.int64)
-        self.sizes = np.diff(cuts)
-        self.rows = np.split(np.frombuffer(packed["rows"], np.int32), cuts[1:-1])
-        self.places = np.split(np.frombuffer(packed["places"], np.int16), cuts[1:-1])
 
-    def footrule(self, order: np.ndarray) -> np.ndarray:
-        """Each vector's distance from a query's ``order``; a pivot beyond a prefix has the next place.
+def _scattered(ids: np.ndarray) -> np.ndarray:
+    return ids % 2147483647 * 48271 % 2147483647 * 48271 % 2147483647
 
-        Orders without a common pivot are the farthest apart, and each common one takes off twice
-        what the later of its two places lacks of the prefix. So only the query's pivots are read.
-        """
-        rows = np.concatenate([self.rows[pivot] for pivot in order.tolist()])
-        places = np.concatenate([self.places[pivot] for pivot in order.tolist()])
-        later = np.maximum(places, np.repeat(np.arange(self.prefix, dtype=np.int16), self.sizes[order]))
-        return self.prefix * (self.prefix + 1) - 2 * np.bincount(rows, self.prefix - later, len(self.ids))
-
-    def nearest(self, query: np.ndarray, order: np.ndarray, k: int, depth: int, own: int | None) -> list[tuple]:
-        """The ids and cosines of the ``k`` best among the candidates that were worth reranking."""
-        ranked = np.sort(self.footrule(order).astype(np.int64) << 32 | np.arange(len(self.ids))) & 0xFFFFFFFF
-        ranked = ranked[self.ids[ranked] != own]
-        scores, depth = np.empty(0), max(depth, 2 * k)
-        while True:
-            scores = np.append(scores, cosines(self.vectors[ranked[len(scores) : depth]], query))
-            best = np.lexsort([ranked[:depth], -scores])[:k]
-            if depth >= len(ranked) or best.max() < depth // 2:
-                return list(zip(self.ids[ranked[best]].tolist(), scores[best].tolist()))
-            depth *= 2
-
-
-def _by_key(table: DataFrame, key: str, vector: str) -> DataFrame:
-    return (
-        table.select(*named(id=f"bigint({quoted(key)})", vector=quoted(vector)))
-        .where(f"id IS NOT NULL AND {has_direction('vector')}")
-        .groupBy("id")
-        .agg(*named(vector="max(vector)"))
+
+def _first(table: DataFrame, group: str, order: str, count: int) -> DataFrame:
+    """Each group's first rows. Spark applies the limit before the shuffle too, so no group is gathered."""
+    return table.select("*", *named(place=f"row_number() {over([group], order)}")).where(f"place <= {count}")
+
+
+def _listed(nearest: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    others = f"slice(filter(nearest, other -> other.vec_id != id OR {not exclude_self}), 1, {k})"
+    return nearest.selectExpr("id", f"posexplode({others})").select(
+        *named(query_id="id", rank="pos + 1"), "col.vec_id", "col.score"
+    )
+
+
+def _with_packs(table: DataFrame) -> str:
+    return f"{table.schema.toDDL()}, packs array<bigint>"
+
+
+def _served(stored: DataFrame, requests: DataFrame, per_task: int, serve: Callable, schema: pa.Schema) -> DataFrame:
+    """Bring each request to its ``part`` of the stored rows. Only a part in great demand is copied."""
+
+    def served(rows: pa.Table, asking: pa.Table) -> pa.Table:
+        answers = list(serve(rows, asking)) if len(rows) and len(asking) else []
+        return pa.table(pa.RecordBatch.from_struct_array(pa.array(answers, pa.struct(schema))))
+
+    demand = Lookup(requests.groupBy("part").agg(*named(tasks=f"ceil(count(*) / {per_task})")))
+    sides = (
+        demand.join(stored, "part").select("*", *named(task="explode(sequence(0L, tasks - 1))")),
+        demand.join(requests, "part").select("*", *named(task="pmod(xxhash64(vector), tasks)")),
     )
+    partitions = 2 * (demand.table.selectExpr("sum(tasks)").first()[0] or 1)
+    left, right = (side.drop("tasks").repartition(partitions, "part", "task").groupBy("part", "task") for side in sides)
+    return left.cogroup(right).applyInArrow(served, from_arrow_schema(schema))
+
+
+def _prefixes(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for length, rows in by_length(batch):
+            prefixes = packed_rows(pivots.value[length].prefixes(matrix(rows["vector"], length)))
+            yield pa.record_batch({"id": rows["id"], "length": np.full(len(rows), length, "i4"), "prefix": prefixes})
+
+
+def _file_sizes(prefixes: DataFrame, pivots: dict[int, Pivots], postings: int) -> dict[int, np.ndarray]:
+    """By length, the number of postings of each pivot."""
+    places = f"explode(sequence(1, least(length(prefix), {2 * postings}), 2))"
+    counted = prefixes.select("*", *named(at=places)).groupBy("length", F.expr("substring(prefix, at, 2)")).count()
+    sizes = {length: np.zeros(len(known), np.int64) for length, known in pivots.items()}
+    for length, pivot, count in zip(*counted.toArrow().to_pydict().values()):
+        sizes[length][np.frombuffer(pivot, np.uint16)] = count
+    return sizes
+
+
+def _true_neighbours(vectors: Vectors, queries: dict[int, np.ndarray], count: int) -> pa.Table:
+    """The ``vector`` of each of the ``count`` nearest other rows of each ``trial`` among the sampled queries."""
+    shared = vectors.distinct.sparkSession.sparkContext.broadcast(queries)
+
+    def shortlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = {}
+        for length, rows in (part for batch in batches for part in by_length(batch) if part[0] in shared.value):
+            scores = shared.value[length] @ unit(matrix(rows["vector"], length)).T
+            contest = np.hstack([scores, records.get(length, scores[:, :0])])
+            records[length] = np.take_along_axis(contest, best := greatest(contest, count + 1), 1)
+            trials, places = np.nonzero(best < len(rows))
+            found = {"trial": trials, "score": records[length][trials, places]}
+            yield pa.record_batch({"vector": rows["vector"].take(best[trials, places]), **found})
+
+    rows = vectors.distinct.select("vector")
+    shortlists = rows.mapInArrow(shortlisted, f"{rows.schema.toDDL()}, trial bigint, score double")
+    keyed = shortlists.select("*", *named(query="struct(size(vector), trial)"))
+    return _first(keyed, "query", "score DESC", count + 1).where("place > 1").select("trial", "vector").toArrow()
+
+
+def _calibrated(files: _Files, queries: np.ndarray, truth: pa.Table, recall: float) -> _Files:
+    """The fewest probes and the least footrule that reach the true neighbours; they share the allowed misses."""
+    pivots, trials = files.pivots, truth["trial"].to_numpy()
+    prefixes = pivots.prefixes(matrix(truth["vector"], queries.shape[1]))
+    orders = enumerate(pivots.orders(queries, pivots.horizon))
+    places = np.vstack([pivots.places(order)[prefixes[trials == trial]] for trial, order in orders])
+    if len(places) * (1 - recall) < 10:
+        return files
+    probes = np.quantile(places[:, : files.postings].min(axis=1), 1 - (1 - recall) * 3 / 4) + 1
+    radius = np.quantile(footrule(places), 1 - (1 - recall) / 4)
+    least = _LEAST_POSTINGS * len(pivots) / (files.starts[-1] - files.starts[0])
+    return replace(files, probes=min(math.ceil(max(probes, least)), pivots.horizon), radius=radius)
+
+
+def _posted_rows(files: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for length in batch["length"].unique():
+            rows = batch.filter(pc.equal(batch["length"], length))
+            prefixes = unpacked_rows(rows["prefix"], np.uint16)
+            packs = np.sort(files.value[length.as_py()].packs_of_rows(rows["id"].to_numpy(), prefixes))
+            is_new = np.diff(packs, prepend=-1) > 0
+            offsets = np.append(0, np.cumsum(is_new.sum(axis=1)))
+            yield rows.append_column("packs", pa.ListArray.from_arrays(offsets, packs[is_new]))
+
+
+def _routed_queries(files: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for length, rows in by_length(batch.select(["id", "vector"])):
+            if own := files.value.get(length):
+                orders = own.pivots.orders(matrix(rows["vector"], length), own.probes)
+                yield rows.append_column("packs", pa.array(list(map(own.packs_of_files, orders)), pa.list_(pa.int64())))
+
+
+def _ranked(files: Broadcast, k: int, pack: pa.Table, queries: pa.Table) -> Iterator[tuple]:
+    """Each query with the ids of the pack's postings that are worth reranking."""
+    for length, asking in by_length(queries):
+        own, rows = files.value[length], pack.filter(pc.equal(pack["length"], length))
+        if not len(rows):
+            continue
+        ids, prefixes = rows["id"].to_numpy(), unpacked_rows(rows["prefix"], np.uint16)
+        members, turns = np.nonzero(own.packs_of_rows(ids, prefixes) == pack["part"][0].as_py())
+        by_file = prefixes[members, turns].argsort(kind="stable")
+        members, turns = members[by_file], turns[by_file]
+        starts = prefixes[members, turns].searchsorted(np.arange(len(own.pivots) + 1))
+        ids, prefixes = ids[members], prefixes[members]
+        least = max(k, _LEAST_RERANKED * len(ids) // (own.starts[-1] - own.starts[0]))
+        orders = own.pivots.orders(matrix(asking["vector"], length), own.pivots.horizon)
+        for query, order in zip(asking["id"].to_pylist(), orders):
+            probed = order[: own.probes]
+            if len(read := runs(starts[probed], starts[probed + 1] - starts[probed])):
+                places = own.pivots.places(order).take(prefixes.take(read, axis=0))
+                distances = footrule(places)
+                # A row may be read in each of its files, so that many postings stand for one row.
+                kth, deepest = (_smallest(distances, count * own.postings) for count in (k, least))
+                near = np.flatnonzero(distances <= max(min(own.radius, _SLACK * kth), deepest))
+                # It is reported only from the file that comes first in the query's order.
+                yield query, ids[read[near[places[near, : own.postings].argmin(axis=1) == turns[read[near]]]]]
 
 
-def _in_tasks(table: DataFrame, groups: int, *keys: str):
-    """Group by ``keys``, with enough tasks that these costly groups seldom share one."""
-    return table.repartition(min(4 * groups, 4 * shuffle_width(table.sparkSession)), *keys).groupBy(*keys)
+def _smallest(values: np.ndarray, place: int) -> int:
+    place = min(place, len(values)) - 1
+    return np.partition(values, place)[place]
 
 
-def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
-    """Pivots by farthest-first traversal, which spends no two of them on one crowd of copies."""
-    sample, chosen = sample.astype(np.float32), []
-    closeness = np.full(len(sample), -np.inf, np.float32)
-    while len(chosen) < count and closeness.min(initial=1) < 1 - 1e-5:
-        chosen.append(closeness.argmin())
-        np.maximum(closeness, sample @ sample[chosen[-1]], out=closeness)
-    return sample[chosen].astype(np.float64)
+def _by_shard(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["ids"].flatten().to_numpy()
+        requests = pc.list_parent_indices(batch["ids"]).to_numpy() * shards + _scattered(ids) % shards
+        order = requests.argsort()
+        cuts = np.flatnonzero(np.diff(requests[order], prepend=-1, append=-2))
+        rows, parts = np.divmod(requests[order[cuts[:-1]]], shards)
+        lists = pa.ListArray.from_arrays(cuts, ids[order])
+        yield pa.record_batch({"query": batch["query"].take(rows), "part": parts, "ids": lists})
 
 
-def _nearest_pivots(rows: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """For each row the numbers of its ``prefix`` nearest pivots, the nearest first."""
-    orders = np.empty((len(rows), prefix), np.min_scalar_type(len(pivots)))
-    for start in range(0, len(rows), _ROWS_AT_ONCE):
-        distances = -rows[start : start + _ROWS_AT_ONCE] @ pivots.T
-        nearest = distances.argpartition(prefix - 1)[:, :prefix]
-        order = np.take_along_axis(distances, nearest, 1).argsort()
-        orders[start : start + _ROWS_AT_ONCE] = np.take_along_axis(nearest, order, 1)
-    return orders
+def _reranked(k: int, shard: pa.Table, requests: pa.Table) -> Iterator[tuple]:
+    """Each query with the id and the cosine of its ``k`` best candidates in the shard."""
+    stored = dict(by_length(shard.sort_by("id")))
+    for length, asking in by_length(requests):
+        ids, rows = stored[length]["id"].to_numpy(), matrix(stored[length]["vector"], length)
+        for query, row, wanted in zip(asking["query"].to_pylist(), matrix(asking["vector"], length), asking["ids"]):
+            places = ids.searchsorted(np.sort(wanted.values))
+            scores = cosines(rows[places], row)
+            yield from ((query, ids[places[best]], scores[best]) for best in (-scores).argsort(kind="stable")[:k])

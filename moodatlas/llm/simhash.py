@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from moodatlas.checkpoints import checkpoint
 from moodatlas.functions.sql import named, quoted
-from moodatlas.llm.components import connected_components, spanning_links
-from moodatlas.llm.frames import join_salted, whole_row
+from moodatlas.llm.components import spanning_links
+from moodatlas.llm.frames import Screen, whole_row
+from moodatlas.operators.components import connected_components
+from moodatlas.operators.joins import join_salted
 
 _HASH_SEED = 42
 # Fingerprints that share a segment are verified in blocks of about this many.

@@ -1,35 +1,93 @@
-"""Embedding columns: which vectors can be compared, and their exact cosines."""
+"""Embedding columns: which vectors can be compared, which are copies, and their exact cosines."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from moodatlas.functions.sql import INFINITY
-from moodatlas.llm.frames import bounded_sample
+from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
+from moodatlas.functions.sql import INFINITY, named, quoted
+from moodatlas.llm.frames import Screen, bounded_sample
+from moodatlas.operators.joins import join_salted
+
+_CONTENT = "struct(size(vector) AS length, label, xxhash64(vector) AS low, xxhash64(1, vector) AS high)"
+
+
+class Size(NamedTuple):
+    """How many distinct vectors of one length there are, in all and under the largest label."""
+
+    rows: int
+    largest_label: int
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """A ``table`` of ``size`` rows whose ``vector`` has a direction and ``dimension`` components."""
+    """A table of embeddings, with each set of equal vectors under one label reduced to its smallest key.
 
-    table: DataFrame
-    size: int
-    dimension: int
+    ``keys`` has every ``id``. ``distinct`` has the ``id``, ``label``, ``vector`` and number of ``copies``
+    of each set, and ``others`` leads each further ``id`` of a set to that ``first`` one. ``sizes`` is by length.
+    """
 
-    @classmethod
-    def of(cls, table: DataFrame) -> "Vectors":
-        """The rows whose ``vector`` has the most common length; of equally common ones the longer."""
-        lengths = table.where("vector IS NOT NULL").groupBy(F.size("vector").alias("length")).count()
-        dimension, size = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0)
-        return cls(table.where(f"size(vector) = {dimension}"), size, dimension)
+    keys: DataFrame
+    distinct: DataFrame
+    others: DataFrame
+    sizes: dict[int, Size]
 
-    def sample(self, size: int, seed: int) -> np.ndarray:
-        """At most ``size`` of the vectors at unit length, chosen by a hash of their ``id``."""
-        chosen = bounded_sample(self.table.select("id", "vector"), size, "id", seed, self.size)
-        return unit(matrix(chosen.toArrow()["vector"], self.dimension))
+    @classmethod
+    def of(cls, table: DataFrame, key: str, vector: str, label: str | None = None) -> "Vectors":
+        """Rows with a null key are left out. Those with a null label or a vector without direction are only keys.
+
+        A key names one vector: of several usable ones, always the same is taken. Sets are told apart
+        by 128-bit hashes, so the only vectors that move are copies and those with a repeated key.
+        The others are read from ``table`` whenever they are needed.
+        """
+        group = f"string({quoted(label)})" if label else "''"
+        rows = table.select(*named(id=f"bigint({quoted(key)})", label=group, vector=quoted(vector))).dropna(subset="id")
+        usable = f"label IS NOT NULL AND {has_direction('vector')}"
+        keys, found = checkpoint_and_measure(
+            rows.select("id", *named(content=f"if({usable}, {_CONTENT}, NULL)"))
+            .groupBy("id")
+            .agg(*named(content="max(content)", rows="count(content)")),
+            usable_rows="coalesce(sum(rows), 0)",
+        )
+        members, distinct = keys.where("rows > 0"), rows.where(usable).select("*", *named(copies="1L"))
+        sets = members.groupBy("content").agg(*named(first="min(id)", copies="count(*)"))
+        by_label = sets.groupBy("content.length", "content.label").count()
+        totals = by_label.groupBy("length").agg(*named(rows="sum(count)", largest="max(count)")).collect()
+        sizes = {length: Size(*size) for length, *size in sorted(totals)}
+        if found["usable_rows"] == sum(size.rows for size in sizes.values()):
+            return cls(keys.select("id"), distinct, keys.select("id", *named(first="id")).limit(0), sizes)
+
+        in_crowds = join_salted(members, checkpoint(sets.where("copies > 1")), "content", "left")
+        contested = checkpoint(in_crowds.where("rows > 1 OR copies > 1").select("id", "first", "copies"))
+        screen = Screen(contested, "id")
+        settled = checkpoint(
+            screen.doubtful(distinct)
+            .groupBy("id")
+            .agg(*named(row=f"max_by(struct(label, vector), {_CONTENT})"))
+            .join(contested.hint("merge"), "id", "left")
+            .where("first IS NULL OR first = id")
+            .select("id", "row.*", *named(copies="coalesce(copies, 1)"))
+        )
+        others = contested.where("first != id").select("id", "first")
+        return cls(keys.select("id"), screen.clear(distinct).union(settled), others, sizes)
+
+    def sample(self, size: int, seed: int, components: int = 1 << 24) -> dict[int, np.ndarray]:
+        """By length, at most ``size`` unit vectors in all, and at most ``components`` numbers if there are several."""
+        size = max(1, min(size, components // max(self.sizes, default=1)))
+        rows = sum(known.rows for known in self.sizes.values())
+        chosen = bounded_sample(self.distinct.select("id", "vector"), size, "id", seed, rows).toArrow()
+        return {length: unit(matrix(part["vector"], length)) for length, part in by_length(chosen)}
+
+    def to_every_copy(self, results: DataFrame) -> DataFrame:
+        """``results``, one row per distinct ``id`` at most, and the same row under the key of each further copy."""
+        counts = self.others.groupBy("first").agg(*named(copies="count(*)"))
+        shared = checkpoint(counts.join(results.withColumnRenamed("id", "first").hint("merge"), "first"))
+        return results.unionByName(join_salted(self.others, shared, "first").drop("first", "copies"))
 
 
 def has_direction(vector: str) -> str:
@@ -38,13 +96,35 @@ def has_direction(vector: str) -> str:
     return f"coalesce({longest} > 0 AND {longest} < {INFINITY} AND forall({vector}, x -> x IS NOT NULL), false)"
 
 
+def by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    """The rows, grouped by the length of their ``vector``."""
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    for length in np.unique(lengths).tolist():
+        yield length, rows.filter(lengths == length)
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """The vectors as rows of doubles, each scaled by a power of two so that no square overflows."""
-    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    rows = lists.flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
+    rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, dimension)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
+def packed_rows(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    kind = pa.binary(rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(rows.tobytes())]).cast(pa.binary())
+
+
+def unpacked_rows(values: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The reverse of :func:`packed_rows`, for at least one value."""
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), kind).reshape(len(values), -1)
+
+
+def runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` consecutive numbers from each ``starts[i]``, one run after the other."""
+    return np.repeat(starts + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
+
+
 def lengths(rows: np.ndarray) -> np.ndarray:
     """The Euclidean length of each row."""
     return np.sqrt((rows * rows).sum(axis=-1))

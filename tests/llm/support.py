@@ -64,19 +64,3 @@ def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = "ka lo mi nu re sa ti vo we zy ba de".split()
     return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
-
-
-def smallest_reachable(nodes, links) -> dict:
-    """Each node's smallest connected node, by depth-first search."""
-    neighbours = {node: [] for node in nodes}
-    for a, b in links:
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    roots = {}
-    for root in sorted(nodes):
-        stack = [root]
-        while stack:
-            if (node := stack.pop()) not in roots:
-                roots[node] = root
-                stack += neighbours[node]
-    return roots

@@ -1,16 +1,13 @@
-"""Connected components and the shared joins and samples."""
-
-import random
+"""Spanning forests, screens and samples."""
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from moodatlas.llm.components import connected_components, spanning_links
-from moodatlas.llm.frames import bounded_sample, join_salted
-from tests.llm.support import smallest_reachable
-from tests.support import rows_of
+from moodatlas.llm.components import spanning_links
+from moodatlas.llm.frames import Screen, bounded_sample
+from tests.brute_force import smallest_reachable
+from tests.support import physical_plan, rows_of
 
 
 @given(st.lists(st.tuples(st.integers(-20, 20), st.integers(-20, 20))))
@@ -20,22 +17,11 @@ def test_spanning_links_point_at_the_smallest_node(links):
     assert dict(zip(*spanning_links(*ends.T))) == {a: b for a, b in expected.items() if a != b}
 
 
-def test_components_of_a_chain_a_hub_and_random_links(spark):
-    chance = random.Random(1)
-    chain = chance.sample(range(1000, 1120), 120)
-    links = [*zip(chain, chain[1:]), *((5000, n) for n in range(4000, 4400)), (7, 7), (-(2**63), 2**63 - 1)]
-    links += [(chance.randrange(300), chance.randrange(300)) for _ in range(200)] * 2
-    expected = smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(spark.createDataFrame([*links, (None, 3)], "node bigint, other bigint"))
-    assert sorted(rows_of(found)) == sorted((a, b) for a, b in expected.items() if a != b)
-
-
-def test_a_hot_key_is_joined_in_many_tasks(spark, as_if_huge):
-    rows = spark.range(9000).selectExpr("id", "if(id < 6000, 0, id) AS key")
-    groups = rows.groupBy("key").agg(F.count("*").alias("copies"))
-    joined = rows_of(join_salted(rows, groups, "key").select("id", "copies", F.spark_partition_id()))
-    assert sorted(row[:2] for row in joined) == [(n, 6000 if n < 6000 else 1) for n in range(9000)]
-    assert np.bincount([task for *_, task in joined]).max() < 2500
+def test_a_screen_doubts_every_suspect_and_few_others_without_a_shuffle(spark):
+    rows, screen = spark.range(30_000), Screen(spark.range(0, 30_000, 10), "id")
+    doubtful, clear = ({n for n, in rows_of(part(rows))} for part in (screen.doubtful, screen.clear))
+    assert set(range(0, 30_000, 10)) <= doubtful == set(range(30_000)) - clear and len(doubtful) < 3300
+    assert "hashpartitioning" not in physical_plan(screen.clear(rows))
 
 
 def test_a_sample_is_bounded_and_independent_of_the_layout(spark):

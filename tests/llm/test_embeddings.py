@@ -4,16 +4,20 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from moodatlas.llm import queries
 from moodatlas.llm.binary_codes import HammingTables, learn_rotation
 from moodatlas.llm.embedding_dedup import embedding_classes
 from moodatlas.llm.permutation_index import PermutationIndex
+from moodatlas.llm.pivots import greatest
 from moodatlas.llm.vectors import unit
-from tests.llm.support import data_folder, frame, smallest_reachable, stored_rows, with_clashing_columns
+from tests.brute_force import smallest_reachable
+from tests.llm.support import data_folder, frame, stored_rows, with_clashing_columns
 from tests.support import assert_rows, keyed, rows_of, settings
 
-UNUSABLE = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [1.0, math.nan, 0.0], [-math.inf, 1.0, 0.0], [1.0, 0.0]]
+UNUSABLE = [None, [], [0.0, -0.0, 0.0], [1.0, None, 0.0], [1.0, math.nan, 0.0], [-math.inf, 1.0, 0.0]]
 
 
 def all_cosines(vectors) -> np.ndarray:
@@ -39,16 +43,64 @@ def test_recall_on_the_stored_embeddings(spark, data_dir):
     assert recall_of(found, cosines, range(0, len(cosines), 50), 5) >= 0.95
 
 
-def test_recall_across_shards_and_blocks_with_a_crowd(spark):
+@given(st.integers(1, 700), st.integers(1, 40))
+def test_the_greatest_columns_are_those_of_a_full_sort(columns, count):
+    values = np.random.default_rng(columns).random((3, columns))
+    assert greatest(values, count).tolist() == (-values).argsort()[:, :count].tolist()
+
+
+def test_recall_across_packs_and_shards_with_a_crowd(spark):
     random = np.random.default_rng(0)
     vectors = unit(random.standard_normal((6000, 64)))
     vectors[::3] = turned(np.tile(vectors[0], (2000, 1)), 0.995, random)
     table = frame(spark, "embeddings", list(enumerate(vectors.tolist())))
-    index = PermutationIndex.build(table, sample_size=3000, shard_rows=3000)
-    found = rows_of(index.search(table.where("vec_id % 50 = 0"), 5, block_rows=50))
+    index = PermutationIndex.build(table, pack_size=5000)
+    found = rows_of(index.search(table.where("vec_id % 50 = 0"), 5, queries_per_task=50, shard_components=100_000))
     assert recall_of(found, all_cosines(vectors), range(0, 6000, 50), 5) >= 0.95
 
 
+def test_a_query_reads_few_postings_in_few_packs(spark):
+    random = np.random.default_rng(1)
+    vectors = unit(random.standard_normal((40, 32))[np.arange(80_000) % 40] + 0.5 * random.standard_normal((80_000, 32)))
+    table = frame(spark, "embeddings", list(enumerate(vectors.tolist())))
+    index = PermutationIndex.build(table, pack_size=20_000)
+    files = index.files.value[32]
+    probed = list(files.pivots.orders(vectors[:100], files.probes))
+    assert np.mean([np.diff(files.starts)[order].sum() for order in probed]) < len(vectors) / 10
+    assert np.mean([len(files.packs_of_files(order)) for order in probed]) < files.starts[-1] / 20_000 / 4
+
+    found = {(query, other) for query, _, other, _ in rows_of(index.search(table.where("vec_id < 100"), 5))}
+    nearest = (-vectors[:100] @ vectors.T).argsort()[:, 1:6]
+    assert np.mean([(query, other) in found for query, others in enumerate(nearest) for other in others]) >= 0.95
+
+
+def test_copies_are_searched_once_and_found_under_their_smallest_keys(spark):
+    rows = [(n, [1, 0] if n % 3 else [1, n]) for n in range(1, 900)]
+    table = frame(spark, "embeddings", rows)
+    index = PermutationIndex.build(table)
+    assert index.prefixes.count() == 300
+    found = sorted(rows_of(index.search(table.where("vec_id % 3 > 0"), 3)))
+    copies = [n for n, _ in rows if n % 3]
+    assert found == [(n, rank, m, 1.0) for n in copies for rank, m in enumerate([m for m in copies[:4] if m != n][:3], 1)]
+
+
+def test_every_length_is_compared_with_its_own(spark):
+    random, rows, nearest, classes = np.random.default_rng(2), [], [], []
+    for length, count in [(8, 150), (4, 3), (5, 1), (300, 8)]:
+        vectors = unit(random.standard_normal((count, length)))
+        vectors[1::2] = turned(vectors[: count - 1 : 2], 0.97, random)
+        cosines, first = all_cosines(vectors), len(rows)
+        roots = smallest_reachable(range(count), np.argwhere(cosines >= 0.93).tolist())
+        for n, vector in enumerate(vectors.tolist()):
+            rows.append((first + n, vector, 0))
+            others = (-cosines[n]).argsort()[: min(2, count - 1)].tolist()
+            nearest += [(first + n, rank, first + m, cosines[n, m].item()) for rank, m in enumerate(others, 1)]
+            classes.append((first + n, (cosines[n] >= 0.93).sum(), first + roots[n], roots[n] == n))
+    table = frame(spark, "embeddings", rows)
+    assert_rows(PermutationIndex.build(table, pivots_per_root=3).search(table, 2), nearest)
+    assert_rows(embedding_classes(table, 0.93, recall=1 - 1e-7, sample_size=60), classes)
+
+
 def test_ties_few_candidates_and_unusable_vectors_in_a_search(spark):
     rows = [(0, [1, 0, 0]), (9, [2, 0, 0]), (9, [2, 0, 0]), (4, [1, 0, 0]), (2, [-1, 0, 0]), (None, [1, 0, 0])]
     table = with_clashing_columns(frame(spark, "embeddings", [*rows, *enumerate(UNUSABLE, 50)]))
@@ -62,10 +114,27 @@ def test_the_rotation_lowers_the_loss_and_balances_the_bits():
     assert learnt @ learnt.T == pytest.approx(np.eye(16), abs=1e-9)
     assert np.abs(points @ learnt).sum() > np.abs(points @ start).sum()
     lopsided = unit(points + 2)
-    tables = HammingTables.fit(lopsided, 2000, 0.93, 0.99, 0)
+    tables = HammingTables.untrained(16, 2000, 8192, 0.93, 0.99).fitted(lopsided, 0.93, 0.99, 0)
     assert np.bitwise_count(tables.substrings(lopsided)).mean() / tables.width == pytest.approx(0.5, abs=0.03)
 
 
+def test_probing_finds_each_pair_of_neighbouring_substrings_in_its_first_table():
+    random = np.random.default_rng(0)
+    tables = HammingTables.untrained(6, 300, 300, 0.93, 0.99)
+    codes, teams = tables.substrings(unit(random.standard_normal((300, 6)))), random.integers(0, 50, 300)
+    assert (tables.unpacked(tables.packed(codes)) == codes[:, : tables.carried]).all()
+    bits = np.bitwise_count(codes[:, None] ^ codes)
+    wanted = (bits <= 2).any(axis=2) & (bits[:, :, : tables.carried].sum(axis=2) <= tables.radius)
+    chunks = (chunk for n in range(tables.count) for chunk in tables.close_pairs(n, codes[:, n], teams, codes))
+    found = sorted([a, b] for chunk in chunks for a, b in zip(*chunk))
+    assert found == np.argwhere(wanted & (teams[:, None] < teams)).tolist() != []
+
+
+def test_few_tables_suffice_for_large_labels():
+    counts = [HammingTables.untrained(64, rows, 8192, 0.93, 0.99).count for rows in (5000, 10**6, 10**9)]
+    assert counts[0] <= 8 and counts[1] <= 16 and counts[2] <= 70
+
+
 def test_pairs_at_the_threshold_are_found_and_none_below_it(spark, tmp_path):
     random = np.random.default_rng(0)
     originals = unit(random.standard_normal((2000, 64)))
@@ -91,7 +160,7 @@ def test_crowds_and_chains_get_the_counts_of_all_pairs(spark, dimension):
     roots = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     table = frame(spark, "embeddings", list(zip(range(len(vectors)), vectors.tolist(), labels.tolist())))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "90"}):
-        found = embedding_classes(table, 0.93, recall=1 - 1e-7, block_rows=64)
+        found = embedding_classes(table, 0.93, recall=1 - 1e-7, cell_rows=32)
         assert sorted(rows_of(found)) == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in sorted(roots)]
 
 
