@@ -66,7 +66,7 @@ def count_phrases(
 
     return (
         texts.mapInArrow(counted, _BLOCKS)
-        .repartition(math.ceil(buckets / _BUCKETS_PER_TASK), "bucket")
+        .repartitionById(math.ceil(buckets / _BUCKETS_PER_TASK), "bucket")
         .groupBy("bucket")
         .applyInArrow(summed, "lang string, phrase string, count bigint")
         .select("lang", "phrase", *named(n_words="if(phrase = '', 0, size(split(phrase, ' ')))"), "count")
