@@ -5,6 +5,7 @@ Superseded versions and failed attempts are left in place for the operator's ret
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,18 @@ class Versions:
             batch.write.format("noop").mode("append").save()
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of the given versions together."""
+        """The rows of the given finished versions together.
+
+        One listing finds their folders. A note is opened only where a failed attempt has left a second one.
+        """
         if not numbers:
             return self._spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self._schema}>>))")
-        paths = [f"{self._folder.path}/{self.note(number)['folder']}" for number in numbers]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        attempts = defaultdict(list)
+        for path in self._folder.find("*/[0-9a-f]*"):
+            number, attempt = path.split("/")[-2:]
+            attempts[int(number)].append(f"{number}/{attempt}")
+        folders = (attempts[n][0] if len(attempts[n]) == 1 else self.note(n)["folder"] for n in numbers)
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder.path}/{name}" for name in folders))
 
     def latest(self) -> DataFrame:
         """The last finished version; empty if there is none."""

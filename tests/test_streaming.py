@@ -1,12 +1,17 @@
 """Streams over made-up files: stopped, fed more, and restarted as if they had crashed."""
 
 import datetime
+import json
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from moodatlas.session import ROWS_PER_TASK
+from moodatlas.sources.folders import Folder
 from moodatlas.sources.scores import write_score_csv
+from moodatlas.sources.versions import Versions
 from moodatlas.streaming.chains import monitor_chains
 from moodatlas.streaming.posts import current_posts, hourly_sentiment, score_feed
 from moodatlas.streaming.scores import live_ranking, published_rankings
@@ -124,3 +129,16 @@ def test_chains_are_monitored_across_restarts(spark, paths, tmp_path):
             (1, "mu", 3, 4, 0, 1, None, None, False),
         ],
     )
+
+
+def test_many_batches_are_read_without_opening_their_notes(spark, tmp_path, monkeypatch):
+    # The second attempt at batch 7 is made up: it stands for one that failed before its note.
+    for number, attempt, value in [(7, "f0", -1), *((n, "a1", n) for n in range(300))]:
+        (tmp_path / f"{number}/{attempt}").mkdir(parents=True)
+        pq.write_table(pa.table({"n": [value]}), tmp_path / f"{number}/{attempt}/part-0.parquet")
+        (tmp_path / f"{number}/_version.json").write_text(json.dumps({"folder": f"{number}/{attempt}"}))
+    opened, read_note = [], Folder.read_note
+    monkeypatch.setattr(Folder, "read_note", lambda folder, name: opened.append(name) or read_note(folder, name))
+    versions = Versions(spark, str(tmp_path), "n bigint")
+    assert_rows(versions.read(versions.finished()), [(n,) for n in range(300)])
+    assert opened == ["299/_version.json", "7/_version.json"]
