@@ -36,6 +36,7 @@ JOBS = (
     analysis.estimate_robust_means,
     analysis.estimate_national_mean,
     fitting.fit_states,
+    fitting.check_models,
     diagnostics.diagnose_chains,
     diagnostics.summarise_draws,
     running_moments.merge_load,

@@ -1,4 +1,4 @@
-"""From score files to a model's report: draw from the posteriors, save, diagnose and summarise."""
+"""From score files to a model's report: draw from the posteriors, save, diagnose, summarise and check."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,18 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from moodatlas.checkpoints import checkpoint
+from moodatlas.functions.sql import INFINITY, named
 from moodatlas.jobs.diagnostics import checked_report, detail_tables, read_chains
 from moodatlas.operators.draw_summaries import posterior_summary
 from moodatlas.operators.histograms import interval_histogram
+from moodatlas.operators.model_checks import check_predictions, predictive_curves
 from moodatlas.operators.moments import moments
 from moodatlas.operators.normal_model import posterior_draws
+from moodatlas.operators.ordering import distribution
 from moodatlas.operators.regions import select_states
 from moodatlas.operators.robust_model import robust_draws
 from moodatlas.operators.series import sorted_values
 from moodatlas.session import side_by_side
-from moodatlas.sources.folders import Folder, mark_unfinished, write_tables, writer
+from moodatlas.sources.folders import Folder, deliver, mark_unfinished, write_tables, writer
 from moodatlas.sources.scores import read_scores
 
+_POSSIBLE_SCORES = (-1.0, 1.0)
 _IS_MU = "param = 'mu'"
 _OVERVIEW = ("n", "chains", "draws", "ess", "mcse", "psrf", "mean", "median", "mode", "hdi_low", "hdi_high")
 
@@ -31,6 +35,9 @@ def fit_states(
     chains: int = 3,
     draws: int = 20_000,
     seed: int = 0,
+    mass: float = 0.95,
+    comparison: float | None = None,
+    rope: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Fit all or the named states under the Student-t or the normal model, and report on the draws.
 
@@ -38,11 +45,13 @@ def fit_states(
     the saved files: the report, the summary, and for mu the histogram and the four diagnostic
     tables. Earlier or partial output is replaced. States with under three scores, or only equal
     ones, cannot be fitted. Returns one row per fitted state and parameter.
+
+    ``mass`` sets the interval of both the summary and the histogram. The stored summary also has the
+    shares of the draws around the value ``comparison`` and the range ``rope``, if those are given.
     """
     if Folder(spark, scores).overlaps(Folder(spark, output)):
         raise ValueError("The scores and the output must lie apart from each other.")
-    lines = read_scores(spark, scores)
-    tally = checkpoint((lines if states is None else select_states(lines, states)).groupBy("state", "score").count())
+    tally = checkpoint(_chosen_scores(spark, scores, states).groupBy("state", "score").count())
     sizes = moments(tally, "score", ["state"], weight="count")
     if robust:
         drawn = robust_draws(tally, "score", ["state"], chains, draws, seed, weight="count").drop("nu")
@@ -55,7 +64,10 @@ def fit_states(
 
     def summaries() -> dict[str, DataFrame]:
         pooled = sorted_values(saved, parameter)
-        return {"summary": posterior_summary(saved, pooled), "histogram": interval_histogram(pooled.where(_IS_MU))}
+        return {
+            "summary": posterior_summary(saved, pooled, mass, comparison, rope),
+            "histogram": interval_histogram(pooled.where(_IS_MU), mass),
+        }
 
     report, summarised, details = side_by_side(
         spark,
@@ -69,3 +81,31 @@ def fit_states(
         .join(sizes.select("state", "n"), "state")
         .select(*parameter, *_OVERVIEW)
     )
+
+
+def check_models(
+    spark: SparkSession,
+    scores: str,
+    states: Sequence[str] | None = None,
+    neutral: tuple[float, float] = (-0.05, 0.05),
+    draws: int = 10_000,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Fit all or the named states under both models, and compare what they predict with what was observed.
+
+    There is a row per state and model, with the observed and the predicted share of ``neutral`` scores,
+    the predicted share of impossible ones, and the largest gap between the two distributions. States
+    with under three scores, or only equal ones, cannot be fitted and get no rows.
+    """
+    values = distribution(_chosen_scores(spark, scores, states), "score", ["state"])
+    normal = posterior_draws(moments(values.counts, "value", ["state"], weight="weight"), ["state"], 1, draws, seed)
+    robust = robust_draws(values.counts, "value", ["state"], 1, draws, seed, weight="weight")
+    both = normal.select("*", *named(nu=INFINITY, model="'normal'")).union(robust.select("*", *named(model="'robust'")))
+    checks = check_predictions(values, predictive_curves(both, ["state", "model"]), "model", neutral, _POSSIBLE_SCORES)
+    return deliver({"checks": checks}, output)["checks"]
+
+
+def _chosen_scores(spark: SparkSession, scores: str, states: Sequence[str] | None) -> DataFrame:
+    lines = read_scores(spark, scores)
+    return lines if states is None else select_states(lines, states)

@@ -11,13 +11,15 @@ from moodatlas.functions.sql import named, over
 from moodatlas.functions.text import emoticon_balance
 from moodatlas.functions.times import utc_date
 from moodatlas.jobs.scoring import state_outlines
+from moodatlas.operators.homes import home_states, mood_shifts, stays
 from moodatlas.operators.neighbours import local_moran, touching
 from moodatlas.operators.ordering import with_positions
 from moodatlas.operators.outlines import Outlines
 from moodatlas.operators.polarity import Lexicon, score_with
-from moodatlas.operators.post_scoring import in_states
+from moodatlas.operators.post_scoring import HOME_COUNTRY, in_states
 from moodatlas.operators.rank_tests import kruskal_wallis_test, mean_ranks
 from moodatlas.operators.ranking import by_mean, with_colour_classes
+from moodatlas.operators.zones import mood_zones
 from moodatlas.plans.inputs import (
     STATE,
     all_posts,
@@ -245,6 +247,23 @@ def geographic_influence(spark: SparkSession, data_dir: str, output: str | None
     return write_tables(tables, output_folder(spark, output, "geographic-influence"))["influence"]
 
 
+def place_zones(spark: SparkSession, data_dir: str, radius_km: float = 25.0) -> DataFrame:
+    """Find the zones, whatever the borders, where posts are clearly happier or unhappier than in the whole country."""
+    places = load(spark, data_dir, "places").where(F.col("cc") == HOME_COUNTRY)
+    return mood_zones(places, scored_posts(spark, data_dir), radius_km)
+
+
+def home_and_away(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Measure how the same authors' mood changes when they post outside their home state.
+
+    The result and the table of every author's home are stored under ``output``, by default a new shared folder.
+    """
+    visits = checkpoint(stays(scored_posts(spark, data_dir)))
+    homes = checkpoint(home_states(visits))
+    tables = {"shifts": mood_shifts(visits, homes), "homes": homes}
+    return write_tables(tables, output_folder(spark, output, "home-and-away"))["shifts"]
+
+
 def _mood_by_feature(spark: SparkSession, data_dir: str, outlines: Outlines) -> DataFrame:
     inside = outlines.locate(geotagged_posts(spark, data_dir)).where("feature_id IS NOT NULL")
     return _lexicon(spark, data_dir).score(inside).groupBy("feature_id").agg(*named(**_MEAN_SCORE))

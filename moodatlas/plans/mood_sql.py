@@ -116,3 +116,15 @@ GEOGRAPHIC_INFLUENCE = f"""
         SELECT around.*, if(v < 1e-18, NULL, (avg_sent - m) * (neighbour_avg - m) / v) AS local_i
         FROM around, spread)
     SELECT *, avg(local_i) OVER () AS moran_i FROM judged"""
+
+HOME_AND_AWAY = f"""
+    WITH stays AS MATERIALIZED (
+        SELECT user_id, state, count(*) AS posts, avg(score) AS mean,
+            count(DISTINCT make_timestamp(epoch_us(created_at))::DATE) AS days
+        FROM ({SCORED_POSTS}) GROUP BY ALL),
+    homes AS (FROM stays QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY days DESC, posts DESC, state) = 1)
+    SELECT home.state AS home_state, stay.state, sum(stay.posts)::BIGINT AS n, count(*) AS authors,
+        sum(stay.posts * stay.mean) / sum(stay.posts) AS avg_sent,
+        avg(stay.mean - home.mean) FILTER (stay.state != home.state) AS mood_shift,
+        stddev_samp(stay.mean - home.mean) FILTER (stay.state != home.state) / sqrt(count(*)) AS shift_se
+    FROM stays stay JOIN homes home USING (user_id) GROUP BY home.state, stay.state"""

@@ -133,27 +133,7 @@ def normal_posterior(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def robust_draws(values, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Draws of mu and sigma under the Student-t model."""
-    return _metropolis(values, seed)[:2]
-
-
-def predictive_check(values, model: str, size: int = 400_000) -> tuple[float, float, float]:
-    """The predicted neutral and impossible shares and the largest gap, from simulated new values."""
-    random, values = np.random.default_rng(0), np.sort(values)
-    if model == "robust":
-        mu, sigma, nu = (np.resize(draws, size) for draws in _metropolis(values, 0))
-        new = np.sort(mu + sigma * random.standard_t(nu))
-    else:
-        mu, sigma, cells = normal_posterior(len(values))
-        i, j = np.unravel_index(random.choice(cells.size, size, p=cells.ravel()), cells.shape)
-        new = np.sort(values.mean() + values.std(ddof=1) * random.normal(middles(mu)[i], middles(sigma)[j]))
-    predicted = new.searchsorted(values) / size
-    gaps = [abs(predicted - values.searchsorted(values, side) / len(values)).max() for side in ("left", "right")]
-    return np.mean(abs(new) < 0.05), np.mean(abs(new) > 1), max(gaps)
-
-
-def _metropolis(values, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Draws of mu, sigma and nu from a population of Metropolis walkers."""
+    """Draws of mu and sigma under the Student-t model, from a population of Metropolis walkers."""
     mean, sd = np.mean(values), np.std(values, ddof=1)
     z, counts = np.unique((values - mean) / sd, return_counts=True)
 
@@ -186,7 +166,31 @@ def _metropolis(values, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         point, height = np.where(accept[:, None], proposal, point), np.where(accept, proposed, height)
         kept.append(point)
     draws = np.concatenate(kept[600:])
-    return mean + sd * draws[:, 0], sd * np.exp(draws[:, 1]), 1 + np.exp(draws[:, 2])
+    return mean + sd * draws[:, 0], sd * np.exp(draws[:, 1])
+
+
+def predictive_check(values, model: str, size: int = 400_000) -> tuple[float, float, float]:
+    """The predicted neutral and impossible shares and the largest gap, from values simulated on a dense grid.
+
+    Walkers would not do: with many ties the Student-t posterior has two peaks, and they settle on one.
+    """
+    random, values = np.random.default_rng(0), np.sort(values)
+    z = (values - values.mean()) / values.std(ddof=1)
+    if model == "robust":
+        mu = np.median(z) + 1e-3 * np.sinh(np.linspace(-11, 11, 301))
+        sigma, extra = np.geomspace(0.01, 100, 281), np.exp(np.linspace(-11, 6, 26))
+        m, s, nu = middles(mu)[:, None, None], middles(sigma)[:, None], 1 + extra
+        misfit = sum(n * np.log1p((x - m) ** 2 / (nu * s**2)) for x, n in zip(*np.unique(z, return_counts=True)))
+        scale = log_gamma((nu + 1) / 2) - log_gamma(nu / 2) - np.log(nu * s**2) / 2
+        log_p = len(z) * scale - (nu + 1) / 2 * misfit - (m / 10) ** 2 / 2 - nu / 29
+        cells = np.exp(log_p - log_p.max()) * np.diff(mu)[:, None, None] * s * extra
+    else:
+        mu, sigma, cells = normal_posterior(len(z))
+        cells, nu = cells[:, :, None], np.array([1e9])
+    i, j, k = np.unravel_index(random.choice(cells.size, size, p=cells.ravel() / cells.sum()), cells.shape)
+    new = np.sort(values.mean() + values.std(ddof=1) * (middles(mu)[i] + middles(sigma)[j] * random.standard_t(nu[k])))
+    gaps = (new.searchsorted(values) / size - values.searchsorted(values, side) / len(z) for side in ("left", "right"))
+    return np.mean(abs(new) < 0.05), np.mean(abs(new) > 1), max(abs(gap).max() for gap in gaps)
 
 
 def middles(edges: np.ndarray) -> np.ndarray:

@@ -239,3 +239,13 @@ def test_the_command_line_runs_jobs_and_analyses(spark, files, data_dir, tmp_pat
     with pytest.raises(SystemExit):
         cli.main(["geocode-by-outline", "--posts", "somewhere"])
     assert "--boundaries" in capsys.readouterr().err
+
+
+def test_a_fit_passes_its_mass_and_thresholds_on(spark, files, tmp_path):
+    options = {"robust": False, "draws": 3000, "mass": 0.5, "comparison": 0.8125, "rope": (-9.0, 9.0)}
+    fitting.fit_states(spark, files["scores"], f"{tmp_path}/fit", ["nórth"], **options)
+    tables = read_tables(spark, f"{tmp_path}/fit")
+    expected = diagnostics.summarise_draws(spark, f"{tmp_path}/fit/draws", None, 0.5, 0.8125, (-9.0, 9.0))
+    assert_rows(tables["summary"], expected)
+    mu, first = tables["summary"].where("param = 'mu'").first(), tables["histogram"].orderBy("bin").first()
+    assert first.bin_high - first.bin_low == pytest.approx((mu.hdi_high - mu.hdi_low) / 18)
