@@ -23,6 +23,7 @@ from moodatlas.session import shuffle_width
 _ROW_BITS = 33
 # A shard is permuted in runs, each about this many times smaller than an input partition.
 _RUNS_PER_PARTITION = 8
+_RUNS_PER_TASK = 4
 # The lines of the matrix are spread over the cluster after every so many halvings.
 _HALVINGS_PER_STAGE = 7
 
@@ -66,8 +67,14 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         .count()
         .select("run", *named(first=f"sum(count) {over(['shard'], 'run')} - count"))
     )
-    slot = f"first + row_number() {over(['run'], 'draw, position')} - 1"
-    return offsets.join(routed, "run").select("row", "shard", *named(slot=slot)).select("row.*", "shard", "slot")
+    # The exchange grows with the number of runs, so a task's share stays the same at every size.
+    return (
+        offsets.join(routed, "run")
+        .select("*", *named(task=f"int(run div {_RUNS_PER_TASK})"))
+        .repartitionById(math.ceil(shards * runs / _RUNS_PER_TASK), "task")
+        .select("row", "shard", *named(slot=f"first + row_number() {over(['task', 'run'], 'draw, position')} - 1"))
+        .select("row.*", "shard", "slot")
+    )
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
