@@ -2,8 +2,8 @@
 
 Nearly every phrase is rare, so counting in the task hardly shrinks what must be exchanged, and a
 row per phrase would be several times the phrase's size. Each task therefore packs its counts into
-one block per bucket. A bucket is chosen by the whole phrase, so a very frequent word or passage
-adds no more than one entry per pool of texts to any of them.
+one compressed block per bucket. A bucket is chosen by the whole phrase, so a very frequent word or
+passage adds no more than one entry per pool of texts to any of them.
 """
 
 import math
@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 
 from moodatlas.functions.sql import named, quoted
@@ -131,7 +132,7 @@ def _blocks(language: str, phrases: pa.Array, buckets: np.ndarray, counts: np.nd
         {
             "bucket": ordered[cuts[:-1]],
             "lang": pa.repeat(language, len(lines)),
-            "phrases": lines.cast(pa.binary()),
+            "phrases": list(map(zstandard.ZstdCompressor(level=1).compress, lines.to_pylist())),
             "counts": pa.ListArray.from_arrays(cuts, counts[order].astype(np.int32)),
         }
     )
@@ -142,7 +143,8 @@ def _frequent(blocks: pa.Table, min_count: int) -> pa.Table:
     found = []
     for language in blocks["lang"].unique():
         own = blocks.filter(pc.equal(blocks["lang"], language))
-        phrases = pc.split_pattern(own["phrases"].combine_chunks(), _BREAK).flatten().dictionary_encode()
+        lines = pa.array(map(zstandard.ZstdDecompressor().decompress, own["phrases"].to_pylist()), pa.binary())
+        phrases = pc.split_pattern(lines, _BREAK).flatten().dictionary_encode()
         totals = np.zeros(len(phrases.dictionary), np.int64)
         np.add.at(totals, phrases.indices.to_numpy(), pc.list_flatten(own["counts"]).to_numpy().astype(np.int64))
         frequent = np.flatnonzero(totals >= min_count)
