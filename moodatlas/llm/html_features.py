@@ -26,6 +26,9 @@ NAME_FAMILIES = {
     "story": "article content entry main post story".split(),
     "vague": "alert dialog discussion notice popular related reply responses search side social".split(),
 }
+# Words in such names that only describe the layout, and beginnings that describe an element's content or state.
+LAYOUT_WORDS = "area block body bottom box col container inner left list page right row site top wrap wrapper".split()
+DESCRIPTIVE_WORDS = "category has is js no tag with without".split()
 # Phrases that are typical of the small print around an article.
 SMALL_PRINT = (
     "©",
@@ -44,9 +47,16 @@ SMALL_PRINT = (
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _FAMILY_OF = {word: family for family, words in NAME_FAMILIES.items() for word in words}
 _TELLING_TAGS = frozenset(
-    "address aside blockquote code dialog figure footer form header label menu nav ol pre table ul".split()
+    "address article aside blockquote code dialog figure footer form header label menu nav ol pre table ul".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# Hints under which nobody puts the body of a story.
+_MARGIN_HINTS = frozenset(
+    f"{relation} {hint}"
+    for relation in ("own", "most")
+    for hint in ("<aside>", "<dialog>", "<footer>", "<nav>", "advert 2", "comments 2", "footer 2", "notice 2")
+)
+_NAME_FEATURES = 8
 _AMOUNTS = (1, 25, 60)
 _SIZES = (2, 4, 8, 16, 40, 100)
 _SHARES = (0.01, 0.3, 0.6, 0.95)
@@ -55,7 +65,7 @@ _SHARES = (0.01, 0.3, 0.6, 0.95)
 class _Context(NamedTuple):
     """What an element inherits. ``branch`` is its outermost ancestor that does not hold the headline.
 
-    ``flag`` says how it is marked like furniture: not at all (0), by an id (1), or by a class, role or tag (2).
+    ``flag`` says if it is marked like furniture: not at all (0), in a way that content also is (1), or plainly (2).
     """
 
     hints: frozenset[str] = frozenset()
@@ -76,10 +86,10 @@ def block_features(page: Page) -> Iterator[list[int]]:
     layout = _Layout(page)
     contexts = [layout.contexts[block.element] for block in page.blocks]
     zones, looks = list(map(layout.zone, contexts)), ["edge", *map(_look, page.blocks), "edge"]
-    prose = [0 if context.flag else block.words - block.link_words for block, context in zip(page.blocks, contexts)]
-    behind, ahead = Counter(), Counter()
-    for zone, words in zip(zones, prose):
+    prose, behind, ahead, beside = list(map(layout.prose, page.blocks)), Counter(), Counter(), Counter()
+    for block, zone, words in zip(page.blocks, zones, prose):
         ahead[zone] += words
+        beside[block.element.box.parent, block.element.box.name] += words
     side = "before" if layout.headline else "no headline"
     for place, (block, context, zone) in enumerate(zip(page.blocks, contexts, zones)):
         box, look, lowered = block.element.box, looks[place + 1], block.text.lower()
@@ -87,6 +97,7 @@ def block_features(page: Page) -> Iterator[list[int]]:
         if block is layout.headline or side == "headline":
             side = "headline" if block is layout.headline else "after"
         features = [
+            "any",
             side,
             f"box {box.name} links {_link_share(block)}",
             f"look {look}",
@@ -99,6 +110,7 @@ def block_features(page: Page) -> Iterator[list[int]]:
             f"small print {small_print} {side} last {ahead[zone] - prose[place] < _AMOUNTS[1]}",
             f"prose behind {bisect(_AMOUNTS, behind[zone])} ahead {bisect(_AMOUNTS, ahead[zone])} {side}",
             f"prose ahead {bisect(_AMOUNTS, ahead[zone])} {side}",
+            f"prose in like boxes {bisect(_AMOUNTS, beside[box.parent, box.name])} small print {small_print > 0}",
             *context.hints,
             *layout.placement(context.branch, side),
         ]
@@ -106,39 +118,39 @@ def block_features(page: Page) -> Iterator[list[int]]:
         ahead[zone] -= prose[place]
         situation = crc32(f"{zone} {context.flag}".encode())
         tied = [crc32(feature.encode(), situation) % BUCKETS for feature in features]
-        yield tied + [crc32(feature.encode()) % BUCKETS for feature in (*context.hints, *context.names)]
+        general = zone, f"flag {context.flag} links {_link_share(block) // 2}", *context.hints, *context.names
+        yield tied + [crc32(feature.encode()) % BUCKETS for feature in general]
 
 
 class _Layout:
     """The landmarks of a page, against which the place of every element is described."""
 
     def __init__(self, page: Page):
-        self._page = root = page.elements[0]
-        shown = [element for element in page.elements[1:] if element.blocks]
-        self.contexts = {root: _Context()}
+        self._page, *shown = (element for element in page.elements if element.blocks or not element.parent)
+        self.contexts = {self._page: _Context()}
         for element in shown:
             self.contexts[element] = _landmarks(element, self.contexts[element.parent])
         self.headline = self._likeliest_headline(page)
-        self._has_main = any(context.in_main for context in self.contexts.values())
-        self._article = self._principal_article(page)
-
+        main = next((element for element in shown if self.contexts[element].in_main), None)
         # Each ancestor of the headline, with its child that leads there.
-        lineage = list(self.headline.element.lineage()) if self.headline else [root]
+        lineage = list(self.headline.element.lineage()) if self.headline else [self._page]
         self._spine = dict(zip(lineage, [None, *lineage]))
-        main = next((element for element in shown if self.contexts[element].in_main), None)
-        self._relations = {
-            element: relation
-            for relation, inner in [("around article", self._article), ("around main", main), ("shared", lineage[0])]
-            for element in (inner.lineage() if inner else ())
-        }
-        self._placements = {}
-        for element in shown:
-            self.contexts[element] = self._described(element)
+        self._shown, self._has_main, self._relations, self._placements = shown, bool(main), {}, {}
+        self._relate({"shared": lineage[0], "around main": main})
+
+        following = page.blocks[page.blocks.index(self.headline) if self.headline else 0 :]
+        self._article = self._principal_article(following)
+        self._relate({"around article": self._article})
+        self._relate({"around body": self._wrapped_body(following)})
+
+    def prose(self, block: Block) -> int:
+        """The words of a block that are not links, unless it is plainly marked as furniture."""
+        return 0 if self.contexts[block.element].flag == 2 else block.words - block.link_words
 
     def zone(self, context: _Context) -> str:
         """Where a block lies relative to what the page calls its articles."""
         if self._article and context.article is not self._article:
-            return f"{'other' if context.article else 'beside'} article"
+            return f"{'other' if context.article else 'beside'} {self._relations[self._article]}"
         if context.article:
             return "article" if self._article else "minor article"
         return "main" if context.in_main else "beside main" if self._has_main else "unmarked"
@@ -166,55 +178,90 @@ class _Layout:
     def _likeliest_headline(self, page: Page) -> Block | None:
         def likelihood(block: Block) -> tuple:
             context, is_first_level = self.contexts[block.element], block.element.box.name == "h1"
-            return page.title.startswith(block.text), is_first_level, bool(context.article), context.in_main, block.words > 3
+            in_title = block.text in page.title
+            return in_title or is_first_level, in_title + context.in_main + bool(context.article), is_first_level
 
         headings = (block for block in page.blocks if block.element.box.name in ("h1", "h2"))
-        return max((block for block in headings if any(likelihood(block)[:2])), key=likelihood, default=None)
+        candidates = [block for block in headings if likelihood(block)[0]]
+        # Of equally likely ones, a first heading of a few words is taken for the name of the site.
+        return max(candidates, key=lambda block: (likelihood(block), block.words > 3), default=None)
 
-    def _principal_article(self, page: Page) -> Element | None:
+    def _principal_article(self, blocks: list[Block]) -> Element | None:
         """The first <article> from the headline on, unless it opens with a link or the story has already begun."""
         told, seen = 0, {None}
-        for block in page.blocks[page.blocks.index(self.headline) if self.headline else 0 :]:
+        for block in blocks:
             context = self.contexts[block.element]
-            if context.article not in seen and (block is self.headline or block.link_words < block.words):
+            opens = block is self.headline or block.link_words < block.words and not _is_margin(context)
+            if opens and context.article not in seen:
                 return context.article if told < _AMOUNTS[1] or 3 * told < context.article.words else None
             seen.add(context.article)
-            told += (block.words - block.link_words) * bool(self.headline)
+            told += self.prose(block) * bool(self.headline)
         return None
 
+    def _wrapped_body(self, blocks: list[Block]) -> Element | None:
+        """The longest block where the story should be, if all prose there is in boxes named like furniture."""
+        zone = "article" if self._article else "main" if self._has_main else "unmarked"
+        blocks = [block for block in blocks if self.zone(self.contexts[block.element]) == zone]
+        if any(self.prose(block) >= _AMOUNTS[1] for block in blocks):
+            return None
+        long = (block for block in blocks if block.words - block.link_words >= _AMOUNTS[1])
+        eligible = (block.element for block in long if not _is_margin(self.contexts[block.element]))
+        return max(eligible, key=lambda element: element.words, default=None)
+
+    def _relate(self, anchors: dict[str, Element | None]) -> None:
+        """Note the ancestors of each anchor. Their names describe the page, not a part of it, so they flag nothing."""
+        known = len(self._relations)
+        for relation, anchor in anchors.items():
+            for element in anchor.lineage() if anchor else ():
+                self._relations.setdefault(element, relation)
+        for element in self._shown if len(self._relations) > known else ():
+            self.contexts[element] = self._described(element)
+
     def _described(self, element: Element) -> _Context:
         """The element's context with all that its own markup adds to that of its ancestors."""
         above, own = self.contexts[element.parent], self.contexts[element]
         holds_most = 3 * (element.words - element.link_words) > 2 * (self._page.words - self._page.link_words)
         relation = self._relations.get(element, "most" if holds_most else "own")
-        hints = [f"{relation} <{element.name}>"] * (element.name in _TELLING_TAGS)
-        names, flags = [], [2 * (element.name in _FURNITURE_TAGS)]
+        hints, names = [f"{relation} <{element.name}>"] * (element.name in _TELLING_TAGS), []
+        heads_a_part = element.name == "header" and (above.article or above.in_main)
+        flag = 1 if heads_a_part else 2 * (element.name in _FURNITURE_TAGS)
         # Classes in code name its syntax, and the id of a heading spells its text.
         for source in () if own.in_code else ("class", "role") if element.name in HEADINGS else ("class", "id", "role"):
-            for word in _name_words(element.attributes.get(source, "")):
+            for word, family, strength in _name_words(element.attributes.get(source, ""), source):
                 names.append(f"{relation} {source} {word}")
-                if family := _FAMILY_OF.get(word):
-                    hints += f"{relation} {family}", f"{relation} {family} {source}"
-                    flags.append((family != "story") * (1 if source == "id" else 2))
+                hints += [f"{relation} {family} {strength}", f"{relation} {family} {source}"] * bool(family)
+                flag = max(flag, strength)
         return own._replace(
             hints=above.hints.union(hints) if hints else above.hints,
-            flag=0 if element in self._relations else max(above.flag, *flags),
-            names=tuple(names) or above.names,
+            flag=0 if element in self._relations else max(above.flag, flag),
+            names=tuple(names[:_NAME_FEATURES]) or above.names,
             branch=above.branch or (None if element in self._spine else element),
         )
 
 
 def _landmarks(element: Element, above: _Context) -> _Context:
-    is_article = element.name == "article" or not above.article and element.attributes.get("itemprop") == "articleBody"
+    is_article = element.name == "article" or element.attributes.get("itemprop") == "articleBody"
     return _Context(
-        article=element if is_article else above.article,
+        article=above.article or (element if is_article else None),
         in_main=above.in_main or "main" in (element.name, element.attributes.get("role")),
         in_code=above.in_code or element.name in ("code", "pre"),
     )
 
 
-def _name_words(value: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(value)]
+def _name_words(value: str, source: str) -> Iterator[tuple[str, str | None, int]]:
+    """Each word of a class, id or role, with its family and the flag that it raises."""
+    is_story = any(name in NAME_FAMILIES["story"] for name in value.split())
+    for name in value.split():
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        is_topic = source == "id" and not all(word in _FAMILY_OF or word in LAYOUT_WORDS for word in words)
+        for word in words:
+            family = _FAMILY_OF.get(word)
+            is_doubtful = is_topic or is_story and len(words) > 1 or family == "vague" or words[0] in DESCRIPTIVE_WORDS
+            yield word, family, 0 if family in (None, "story") else 1 if is_doubtful else 2
+
+
+def _is_margin(context: _Context) -> bool:
+    return not context.hints.isdisjoint(_MARGIN_HINTS)
 
 
 def _link_share(part: Block | Element) -> int:

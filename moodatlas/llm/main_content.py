@@ -14,21 +14,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodatlas.functions.sql import named, quoted
 from moodatlas.llm.frames import bounded_sample
 from moodatlas.llm.html_features import block_features
-from moodatlas.llm.html_tokens import Block, Page
+from moodatlas.llm.html_tokens import Page
 from moodatlas.session import busy_width
 
 # What a tag that is never content costs, counted in words that always are; from the paper.
 _TAG_COST = 3.25
 # Log odds are stretched by this. Otherwise a 1% doubt about a long footer outweighs a short article.
 _SHARPNESS = 2
-_EPOCHS = 12
+# Losing a block of the article counts as much as keeping this many others.
+_LOSS_COST = 3
+_EPOCHS = 6
 _BATCH = 128
 _STEP = 0.3
-_DECAY = 1e-3
+_DECAY = 3e-3
+_EXAMPLE = pa.schema({"features": pa.list_(pa.int32()), "within": pa.bool_(), "own": pa.bool_()})
 
 
 class Weights(NamedTuple):
@@ -38,7 +42,7 @@ class Weights(NamedTuple):
     own: Mapping[int, float]
 
 
-def fit_weights(labelled: DataFrame, max_pages: int = 2_000, seed: int = 0) -> Weights:
+def fit_weights(labelled: DataFrame, max_pages: int = 5_000, seed: int = 0) -> Weights:
     """Learn from at most ``max_pages`` pages with their ``html`` and their main ``text``, a line per block.
 
     Rows with a null are ignored, and so are other columns. Spark parses the pages and counts equal
@@ -48,19 +52,19 @@ def fit_weights(labelled: DataFrame, max_pages: int = 2_000, seed: int = 0) -> W
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if examples := [example for page in batch.to_pylist() for example in _examples(**page)]:
-                yield pa.RecordBatch.from_pylist(examples)
+                yield pa.RecordBatch.from_pylist(examples, _EXAMPLE)
 
     examples = (
         bounded_sample(labelled.select("html", "text").dropna(), max_pages, "html", seed)
         .repartition(busy_width(labelled.sparkSession))
-        .mapInArrow(described, "features array<bigint>, within boolean, own boolean")
+        .mapInArrow(described, from_arrow_schema(_EXAMPLE))
         .groupBy("features", "within", "own")
         .count()
         .select("*", *named(turn=f"xxhash64(features, within, own, {seed})"))
         .toArrow()
         .sort_by("turn")
     )
-    return Weights(_logistic(examples, "within"), _logistic(examples.filter(examples["within"]), "own"))
+    return Weights(_logistic(examples, "within"), _logistic(examples.drop_null(), "own"))
 
 
 def extract_main_text(pages: DataFrame, weights: Weights, html: str = "html") -> DataFrame:
@@ -93,9 +97,9 @@ def scored_tokens(html: str, weights: Weights) -> Iterator[tuple[float, str]]:
     page = Page(html)
     for block, features in zip(page.blocks, block_features(page)):
         within, own = (_sigmoid(_SHARPNESS * sum(map(odds.get, features, repeat(0.0)))) for odds in weights)
-        yield _tag_score(block, within), ""
-        yield within * own * block.words, block.text if own >= 0.5 else ""
-        yield _tag_score(block, within), ""
+        # Tags outside the article also cost the words between them, so length alone cannot win a region.
+        tags = -(1 - within) * (_TAG_COST * block.tags + own * block.words) / 2
+        yield from [(tags, ""), (within * own * block.words, block.text if own >= 0.5 else ""), (tags, "")]
 
 
 def best_region(scores: Iterable[float]) -> tuple[int, int]:
@@ -110,17 +114,17 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
-def _tag_score(block: Block, within: float) -> float:
-    """Tags outside the article also cost the words between them, so length alone cannot win a region."""
-    return -(1 - within) * (_TAG_COST * block.tags + block.words) / 2
-
-
 def _examples(html: str, text: str) -> Iterator[dict]:
-    """Each block's features and labels. The article runs from its first own block to its last."""
+    """Each block's features and labels. The article runs from its first own block to its last.
+
+    Beyond it the labels do not tell furniture from other prose, unless the page has no article at all.
+    """
     page, lines = Page(html), {" ".join(line.split()) for line in text.split("\n")}
-    own = [place for place, block in enumerate(page.blocks) if block.text in lines] or [-1]
+    places = [place for place, block in enumerate(page.blocks) if block.text in lines]
     for place, (block, features) in enumerate(zip(page.blocks, block_features(page))):
-        yield {"features": sorted(features), "within": own[0] <= place <= own[-1], "own": block.text in lines}
+        within = bool(places) and places[0] <= place <= places[-1]
+        own = block.text in lines if within or not places else None
+        yield {"features": sorted(features), "within": within, "own": own}
 
 
 def _logistic(examples: pa.Table, label: str) -> dict[str, float]:
@@ -128,7 +132,8 @@ def _logistic(examples: pa.Table, label: str) -> dict[str, float]:
     lists = examples["features"].combine_chunks()
     features = lists.flatten().dictionary_encode()
     numbers, starts = features.indices.to_numpy(), lists.offsets.to_numpy()
-    labels, counts = examples[label].to_numpy(), examples["count"].to_numpy()
+    labels = examples[label].to_numpy()
+    counts = examples["count"].to_numpy() * np.where(labels, _LOSS_COST, 1)
     weights, squares = np.zeros(len(features.dictionary)), np.full(len(features.dictionary), 1e-2)
     for first in [*range(0, len(examples), _BATCH)] * _EPOCHS:
         rows, cuts = slice(first, first + _BATCH), starts[first : first + _BATCH + 1]

@@ -14,14 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodatlas.llm.html_features import NAME_FAMILIES, SMALL_PRINT
+from moodatlas.checkpoints import checkpoint
+from moodatlas.llm.html_features import DESCRIPTIVE_WORDS, LAYOUT_WORDS, NAME_FAMILIES, SMALL_PRINT
 from moodatlas.session import busy_width
 
-_PLAIN_NAMES = "area block body box col container inner intro item left list open page part row text wrap".split()
+_OTHER_WORDS = "basic deep first intro long new part text user work".split()
+_RARE_HEADINGS = ["<h1>{}</h1>", "<header><h2>{}</h2></header>"]
 _FURNITURE = [family for family in NAME_FAMILIES if family != "story"]
 
 
-def composed_pages(spark: SparkSession, count: int = 2_000, seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 5_000, seed: int = 0) -> DataFrame:
     """``count`` pages, each with its ``html`` and its main ``text``. The seed fixes them."""
 
     @F.arrow_udf("html string, text string")
@@ -29,7 +31,8 @@ def composed_pages(spark: SparkSession, count: int = 2_000, seed: int = 0) -> Da
         pages = [compose(f"{seed}/{number}") for number in numbers.to_pylist()]
         return pa.array(pages, pa.struct({"html": pa.string(), "text": pa.string()}))
 
-    return spark.range(count, numPartitions=busy_width(spark)).select(composed("id").alias("page")).select("page.*")
+    numbers = spark.range(count, numPartitions=busy_width(spark))
+    return checkpoint(numbers.select(composed("id").alias("page")).select("page.*"))
 
 
 def compose(seed: str) -> tuple[str, str]:
@@ -48,44 +51,58 @@ class _Composer(random.Random):
         self._longest = self.choice([4, 30, 60, 60, 150, 150, 400] if self._container == "article" else [60, 150, 400])
 
     def page(self) -> str:
-        title = self._own(1, 14) if self._happens(0.9) else ""
+        if self._happens(0.06):
+            return self._paragraph() if self._happens(0.3) else self._some(self._frame, 1, 4)
+        title = self._own(1, 14) if self._happens(0.85) else ""
         level = "h1" if self._happens(0.9) else "h2"
-        headline = f"<{level}>{title}</{level}>" if title else ""
+        headline = self._tag(level, "", self._link(title) if self._happens(0.1) else title) if title else ""
         if title and self._happens(0.2):
             headline = self._tag(*self.choice([("header", ""), ("div", self._name("story", "header"))]), headline)
-        body = headline + self._contained(self._story("")) if self._happens(0.12) else self._contained(self._story(headline))
+        if self._happens(0.08):
+            headline = self._paragraph() + headline
+        outside, inside = (headline, "") if self._happens(0.12) else ("", headline)
+        body = outside + self._contained(self._story(inside))
         for _ in range(self.randint(0, 2)):
-            body = self._wrapped(self._some(self._leading, 0, 1) + body + self._some(self._trailing, 0, 2))
+            body = self._wrapped(self._some(self._leading, 0, 1) + body + self._some(self._trailing, 0, 2), bool(title))
         head = f"<title>{title} | {self._text(1, 3)}</title>" if level == "h2" or self._happens(0.6) else ""
         return head + self._some(self._leading, 0, 3) + body + self._some(self._trailing, 0, 3)
 
     def _contained(self, story: str) -> str:
-        name = self._name("story", *self.sample(_FURNITURE, self._happens(0.3)))
+        state = f" class='{self._word('story')} {self._word(self.choice(_FURNITURE))}-open'"
+        name = state if self._happens(0.2) else self._name("story")
         if self._container == "named":
             return self._tag(self.choice(["div", "div", "section"]), name, story)
         if self._container == "td":
             return f"<table><tr><td>{self._menu()}<td>{story}<tr><td>{self._trailing()}</table>"
         is_landmark = self._container in ("article", "main")
         if is_landmark and self._happens(0.3):
-            story = self._some(self._interruption, 0, 1) + story + self.choice([self._interruption, self._comments])()
+            ending = self._comments(is_inside=True) if self._happens(0.5) else self._interruption()
+            story = self._some(self._interruption, 0, 1) + story + ending
         return self._tag(self._container, name * (is_landmark and self._happens(0.4)), story)
 
-    def _wrapped(self, body: str) -> str:
-        kinds = [("div", ""), ("div", self._name("story")), ("div", self._name(self.choice(_FURNITURE))), ("form", "")]
-        kinds += [("div", self._name("story", "sidebar"))] + [("main", "")] * 2 * ("<main" not in body)
+    def _wrapped(self, body: str, has_headline: bool) -> str:
+        kinds = [("div", ""), ("div", self._name("story")), ("div", self._name("story", "sidebar")), ("form", "")]
+        kinds += [("div", self._name(self.choice(_FURNITURE)))] * has_headline
+        kinds += [("main", "")] * 2 * ("<main" not in body)
         return self._tag(*self.choice(kinds), body)
 
     def _story(self, headline: str) -> str:
-        opening = headline + self._paragraph() + self._some(self._piece, 0, 3)
+        opening = self._paragraph() + self._some(self._piece, 0, 3)
         if self._happens(0.45):
-            return opening + self._some(lambda: self._some(self._interruption, 0, 1) + self._paragraph(), 0, 4)
-        tag, heading = self.choice(["section", "div", "div", ""]), self.choice(["h2", "h2", "h3", "b", "p", ""])
+            body = opening + self._some(lambda: self._some(self._interruption, 0, 1) + self._paragraph(), 0, 4)
+            state = f" class='content {self.choice(DESCRIPTIVE_WORDS)}-{self._word(self.choice(_FURNITURE))}'"
+            names = self._name("story"), state, self._name("sidebar")
+            boxes = [("", ""), *(("div", name) for name in names), ("article", "")]
+            return headline + self._tag(*self.choices(boxes, [20, 8, 4, self._longest > 60, 1])[0], body)
+        opening, tag = headline + opening, self.choice(["section", "div", "div", ""])
+        heading = self.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<b>{}</b>", "<p>{}</p>", ""] * 2 + _RARE_HEADINGS)
         shared = self.choice(["", "", self._name(), self._name("story"), None, None])
 
         def section() -> str:
-            topic = self._name(self.choice(["vague", "vague", self.choice(_FURNITURE[2:])]), source="id")
-            name = self.choice([topic, topic, self._name()]) if shared is None else shared
-            text = (self._tag(heading, "", self._own(1, 7)) if heading else "") + self._paragraph()
+            topic = f" id='{self._word(self.choice(_FURNITURE))}-{self.choice(_OTHER_WORDS)}'"
+            names = [topic, topic, self._name("vague", source="id"), self._name("vague") * bool(heading), self._name()]
+            name = self.choice(names) if shared is None else shared
+            text = (heading.format(self._own(1, 9)) if heading else "") + self._paragraph()
             text = self._tag(tag * self._happens(0.15), "", text + self._some(self._piece, 0, 2))
             return self._interruption() * self._happens(0.15) + self._tag(tag, name, text)
 
@@ -98,7 +115,8 @@ class _Composer(random.Random):
         text = self._own(1 if self._container == "article" else self._longest // 8, self._longest)
         words, linked = text.split(), self.choice([0, 0, 0, 0, 0, 0.1, 0.1, 0.4])
         text = " ".join(self._link(word) if self._happens(linked) else word for word in words)
-        return self.choices(["<p>{}</p>", "<div>{}</div>", "<br>{}<br>", "<p><b>{}</b></p>"], [12, 1, 2, 1])[0].format(text)
+        forms = ["<p>{}</p>", "<div>{}</div>", "<br>{}<br>", "<p><b>{}</b></p>"]
+        return self.choices(forms, [12, 1, 2, 1])[0].format(text)
 
     def _piece(self) -> str:
         """Any part of an article's body."""
@@ -129,14 +147,22 @@ class _Composer(random.Random):
     def _interruption(self) -> str:
         """Furniture that says what it is, as it must where it stands amid the article."""
         family = self.choice(["advert", "advert", "notice", "notice", "menu", "sidebar", "vague", "footer"])
-        name = self._name(family, source="class" if family not in ("advert", "notice") else None)
+        name = self._name(family, source="class" if family == "vague" else None)
         tag = self.choice(["aside", "aside", "footer", "footer", "form", "form", "nav", "nav", "dialog", "menu"])
         named = self.choice(["div", "div", "div", "section"]), name
-        inner = self._some(self.choice([self._menu, self._blurb, self._blurb]), 1, 2)
+        longest = 30 if family == "vague" else self.choice([15, 40, 300])
+        inner = self._some(self._menu if self._happens(0.35) else lambda: self._blurb(longest), 1, 2)
         if self._happens(0.3):
-            named, inner = (self.choice(["div", "div", "p"]), name), self._text(1, 80, self._happens(0.3))
+            named, inner = (self.choice(["div", "div", "p"]), name), self._text(1, longest, self._happens(0.3))
         return self._tag(*self.choice([named, named, (tag, "")]), inner)
 
+    def _frame(self) -> str:
+        """A part of a page that has no article."""
+        name = self._name(self.choice(["advert", "footer", "notice", "sidebar"]), source="class")
+        box = self.choice([("div", name), ("div", name), ("footer", ""), ("aside", "")])
+        boxed = self._tag(*box, self._text(2, 200, self._happens(0.3)))
+        return self.choice([boxed, boxed, self._tag("nav", "", self._menu())])
+
     def _leading(self) -> str:
         def masthead() -> str:
             brand = self._tag(self.choice(["h1", "div", "p"]), "", self._text(1, 3))
@@ -148,7 +174,8 @@ class _Composer(random.Random):
     def _trailing(self) -> str:
         def teasers() -> str:
             tag = self.choice(["article", "div"])
-            return self._some(lambda: f"<{tag}><h3>{self._link(self._text(3, 9))}</h3>{self._text(5, 25)}</{tag}>", 1, 3)
+            form = self._tag(tag, "", f"<h3>{self._link('{}')}</h3>{{}}")
+            return self._some(lambda: form.format(self._text(3, 9), self._text(5, 25)), 1, 3)
 
         def small_print() -> str:
             return self._tag(self.choice(["div", ""]), "", f"<p>{self._text(4, 60, self.randint(1, 3))}</p>")
@@ -163,12 +190,12 @@ class _Composer(random.Random):
         inner = self._some(self._menu, 0, 1) + self._tag(tag, "", self._text(2, 15 if tag == "article" else longest))
         return self._tag(self.choice(["div", "div", ""]), self.choice(["", self._name()]), inner)
 
-    def _comments(self) -> str:
+    def _comments(self, is_inside: bool = False) -> str:
         tag, name = self.choice(["article", "div", "li", ""]), self.choice(["", self._name("comments", source="class")])
         signature = self.choice(["<b>{}</b>", "<h4>{}</h4>", "<div><a href=x>{}</a></div>", ""])
         posts = self._some(lambda: self._tag(tag, name, signature.format(self._text(1, 3)) + self._blurb(400)), 1, 4)
-        names = [self._name("comments")] * 6 + [self._name("vague", source="class")]
-        names += [""] * 3 * (tag == self._container == "article" or bool(tag and name))
+        names = [self._name("comments")] * 6 + [self._name("vague")] * bool(tag and name)
+        names += [""] * 3 * (tag == self._container == "article" and not is_inside or bool(tag and name))
         heading = f"<h3>{self._text(1, 3)}</h3>" * self._happens(0.5)
         return self._tag(self.choice(["div", "section"]), self.choice(names), heading + posts)
 
@@ -178,17 +205,21 @@ class _Composer(random.Random):
         longest = self.choice([3, 3, 3, 9])
         return f"<ul>{self._some(lambda: f'<li>{self._link(self._text(1, longest))}', 3, 6)}</ul>"
 
-    def _blurb(self, longest: int = 0) -> str:
-        return f"<p>{self._text(2, longest or self.choice([15, 40, 300]), self._happens(0.2))}</p>"
+    def _blurb(self, longest: int = 40) -> str:
+        return f"<p>{self._text(2, longest, self._happens(0.2))}</p>"
 
     def _name(self, *families: str, source: str | None = None) -> str:
         """A class or id with a word of each family, and often a word that says nothing."""
-        words = [self.choice(NAME_FAMILIES[family]) for family in families]
-        words += self.sample(_PLAIN_NAMES, not words or self._happens(0.5))
-        return f" {source or self.choice(['class', 'class', 'id'])}='{'-'.join(words)}'"
+        words, source = list(map(self._word, families)), source or self.choice(["class", "class", "id"])
+        words += self.sample(LAYOUT_WORDS + _OTHER_WORDS * (source == "class"), not words or self._happens(0.5))
+        return f" {source}='{'-'.join(words)}'"
+
+    def _word(self, family: str) -> str:
+        return self.choice(NAME_FAMILIES[family])
 
     def _own(self, least: int, most: int) -> str:
-        self.lines.append(self._text(least, most, self._happens(0.04) * self.randint(1, 1 + (self._container == "article"))))
+        small_print = self._happens(0.04) * self.randint(1, 1 + (self._container == "article"))
+        self.lines.append(self._text(least, most, small_print))
         return self.lines[-1]
 
     def _text(self, least: int, most: int, small_print: int = 0) -> str:

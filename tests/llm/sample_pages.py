@@ -1,10 +1,11 @@
-"""Hand-written pages with their main text. All are made up for the tests, and none is trained on."""
+"""Hand-written pages with their main text. All are made up for the tests."""
 
 from tests.llm.support import prose
 
 TITLE, FIRST, SECOND, JUNK, LONG_JUNK = (prose(seed, words) for seed, words in enumerate([5, 70, 40, 9, 300]))
 LEAD, LONG, OTHER = prose(5, 120), prose(6, 300), prose(7, 300)
-STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+STORY = f"<h1>{TITLE}</h1>{BODY}"
 MENU = "<ul>" + "<li><a href='/x?a>b'>Section name</a>" * 6 + "</ul>"
 SMALL_PRINT = "Copyright 2024 Example Press. All rights reserved. We use cookies to give you the best experience."
 
@@ -34,6 +35,25 @@ LAYOUTS = {
     "open for comments": f"{MENU}<article class='post comments-open'>{STORY}</article>",
     "unclosed menu": f"<nav>{MENU}<article>{STORY}</article><footer>{JUNK}</footer>",
     "headline outside": f"<nav>{MENU}</nav><h1>{TITLE}</h1><article><p>{FIRST}<p>{SECOND}</article><p>{JUNK}",
+    "blog": (
+        f"<title>{TITLE}</title><header id=masthead><p class=site-description>{JUNK}</p><nav>{MENU}</nav></header>"
+        "<div id=content><main><article class='post hentry category-social tag-cookies'><header class=entry-header>"
+        f"<h1>{TITLE}</h1></header><div class=entry-content>{BODY}<div class=sd-sharing><h3>Share</h3>{MENU}</div>"
+        "</div><footer>Posted in <a href=x>news</a></footer></article><div id=comments><ol><li class=comment>"
+        f"<article><p>{LONG_JUNK}</p></article></ol></div></main><aside><p>{OTHER}</p></aside></div>"
+    ),
+    "site name as h1": (
+        f"<div id=header><h1>Site</h1>{MENU}</div><div id=content><h2>{TITLE}</h2>{BODY}</div>"
+        f"<div id=sidebar><p>{LEAD}</p></div><div id=footer><p>{JUNK}</p></div><title>{TITLE} | Site</title>"
+    ),
+    "teaser first": f"<aside><article><h2>{JUNK}</h2><p>{LEAD}</article></aside><article><h2>{TITLE}</h2>{BODY}",
+    "page builder": f"<main><div class=widget><h1>{TITLE}</h1></div><div class=widget-container>{BODY}</div></main>",
+    "body with a sidebar": f"<h1>{TITLE}</h1><div class='content has-sidebar'>{BODY}</div><div class=sidebar>{JUNK}",
+    "body with adverts": f"<article><h1>{TITLE}</h1><div class='entry-content js-share with-ads'>{BODY}</div>",
+    "advert between": f"<div id=main><h1>{TITLE}</h1><p>{FIRST}</p><div class=ad-slot>{LEAD}</div><p>{SECOND}</p>",
+    "nested article": f"<article><h1>{TITLE}</h1><article>{BODY}</article></article>",
+    "linked headline": f"<nav>{MENU}</nav><article><h1><a href=x>{TITLE}</a></h1>{BODY}</article>",
+    "roles": f"<div role=banner>{JUNK}</div><div>{STORY}</div><div role=complementary><p>{LONG_JUNK}</p></div>",
     "small print": f"{MENU}<div>{STORY}</div><p>{SMALL_PRINT}</p>",
     "small print in a box": f"<div>{STORY}</div><div><p>{SMALL_PRINT}</p></div>",
     "small print in the flow": f"{MENU}{STORY}<p>{SMALL_PRINT}</p>",
@@ -44,7 +64,10 @@ _TOPICS = {"discussion": LEAD, "related-work": LONG, "binary-search": OTHER}
 # What an article may go on with after its story, and the lines that this adds.
 CONTINUATIONS = {
     "links": (f"<p>{_LINKS}</p>", ["See the first report, the second and the third."]),
-    "topics": ("".join(f"<section id={name}><p>{text}</p></section>" for name, text in _TOPICS.items()), [*_TOPICS.values()]),
+    "topics": (
+        "".join(f"<section id={name}><p>{text}</p></section>" for name, text in _TOPICS.items()),
+        [*_TOPICS.values()],
+    ),
     "headed topics": (
         "".join(f"<section id={name}><h2>{name}</h2><p>{text}</p></section>" for name, text in _TOPICS.items()),
         [line for topic in _TOPICS.items() for line in topic],
@@ -55,6 +78,8 @@ CONTINUATIONS = {
     ),
     "code": ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", ["x = 1 # one"]),
     "only a code comment": ("<pre><code><span class=hljs-comment># all</span></code></pre>", ["# all"]),
+    "section header": (f"<section><header><h2>Later</h2></header><p>{LEAD}</p></section>", ["Later", LEAD]),
+    "discussion": (f"<section class=discussion><h2>Discussion</h2><p>{LONG}</p></section>", ["Discussion", LONG]),
     "closing note": (f"{MENU}<div><p>{LONG}</p></div>", [LONG]),
 }
 
