@@ -68,14 +68,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of :func:`near_duplicate_classes`, with all columns.
 
-    It is a row with the smallest key, null last, even if keys or whole rows repeat.
+    It is a row with the smallest key, null last, even if keys or whole rows repeat. Rows are screened
+    in place against those that must go or that repeat, and only the suspects are shuffled.
     """
     identity = f"struct({quoted(key)} IS NULL AS unnamed, {quoted(key)} AS id, xxhash64({quoted(text)}) AS text)"
     prints = checkpoint(docs.select(*named(id=identity), fingerprint(quoted(text), shingle).alias("print")))
-    classes = _classes(prints, max_distance)
-    leaders = join_salted(prints, classes, "print", "left").where("leader IS NULL OR leader = id")
-    rows = docs.select(whole_row(docs), *named(id=identity)).dropDuplicates(["id"])
-    return rows.join(leaders.select("id").distinct().hint("merge"), "id", "left_semi").select("row.*")
+    surplus = checkpoint(
+        join_salted(prints, _classes(prints, max_distance), "print")
+        .groupBy("id", *named(leads="id = leader"))
+        .count()
+        .where("NOT leads OR count > 1")
+    )
+    rows, screen = docs.select(whole_row(docs), *named(id=identity)), Screen(surplus, "id")
+    spared = screen.doubtful(rows).dropDuplicates(["id"]).join(surplus.hint("merge"), "id", "left")
+    return screen.clear(rows).select("row.*").union(spared.where("leads IS NOT FALSE").select("row.*"))
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 3, block: int = _BLOCK) -> DataFrame:

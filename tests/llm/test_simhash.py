@@ -54,7 +54,7 @@ def test_no_link_is_lost_when_a_crowd_is_cut_into_blocks(spark, distance):
     assert smallest_reachable(prints, links) == smallest_reachable(prints, close_pairs(prints, distance))
 
 
-def test_null_and_repeated_keys(spark):
+def test_null_and_repeated_keys(spark, any_size):
     a, b, c = (prose(seed, 50) for seed in range(3))
     rows = [(5, a), (5, a), (None, a), (7, a), (7, b), (None, c), (None, c), (2, None), (1, ""), *[(9, b)] * 500]
     docs = with_clashing_columns(frame(spark, "documents", rows))
@@ -66,5 +66,13 @@ def test_null_and_repeated_keys(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_documents_without_a_duplicate_stay_in_their_partition(spark):
+    text = "sha2(string(if(id % 10 = 1, id - 1, id)), 256) AS text"
+    docs = spark.range(0, 4000, 1, 4).selectExpr("id AS doc_id", text)
+    kept = rows_of(drop_near_duplicates(docs).select("doc_id", F.spark_partition_id()))
+    assert sorted(doc_id for doc_id, _ in kept) == [n for n in range(4000) if n % 10 != 1]
+    assert sum(partition != doc_id // 1000 for doc_id, partition in kept) < 60
+
+
 def test_an_empty_table_has_no_classes(spark, tmp_path):
     assert queries.simhash_duplicates(spark, data_folder(tmp_path)).count() == 0
