@@ -103,7 +103,8 @@ class QualityModel:
             vectors = (self.features.of(text.as_py() or b"") for text in texts)
             return pa.array([_sigmoid(dense[buckets] @ values) for buckets, values in vectors], pa.float64())
 
-        return quality(F.col(quoted(text)).cast("binary"))
+        # Marked so, a filter on the score is not pushed below the repartition that spreads its work.
+        return quality.asNondeterministic()(F.col(quoted(text)).cast("binary"))
 
 
 def train_quality_model(

@@ -12,7 +12,7 @@ from tests.llm.support import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def test_every_decision_takes_effect(spark, data_dir, tmp_path):
@@ -50,5 +50,12 @@ def test_odd_rows_and_extra_columns_pass_every_stage(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.encode_tokens(spark, docs, folder).collect()} == {1, 3, 4, 5, 6}
 
 
+def test_a_small_corpus_is_spread_before_it_is_scored(spark, tmp_path):
+    folder = data_folder(tmp_path, documents=[(1, "one text")])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plan = physical_plan(corpus_pipeline.keep_good_quality(spark, docs, folder))
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange")
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path)).count() == 0

@@ -1,7 +1,9 @@
-"""The quality classifier, by its accuracy on labels that it never saw."""
+"""The quality classifier, against plain updates and by its accuracy on labels that it never saw."""
 
+import math
 import random
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -56,6 +58,28 @@ def test_sharded_training_on_a_bounded_sample_ignores_the_layout(spark):
     assert np.mean([(score > 0.5) == (n % 4 > 0) for n, score in scores[0]]) > 0.99
 
 
+def test_scores_equal_those_of_a_plain_dictionary_learner(spark):
+    documents, labels = made_up_corpus(150)
+    docs, rate = frame(spark, "documents", documents), Ftrl()
+    vectors = {n: dict(zip(*(part.tolist() for part in HashedNgrams().of(text.encode())))) for n, text in documents}
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(i: int) -> float:
+        shrunk = z[i] - math.copysign(rate.l1, z[i])
+        return 0.0 if abs(z[i]) <= rate.l1 else -shrunk / ((rate.beta + math.sqrt(n[i])) / rate.alpha + rate.l2)
+
+    def predict(doc_id: int) -> float:
+        return 1 / (1 + math.exp(-sum(weight(i) * x for i, x in vectors[doc_id].items())))
+
+    for _, doc_id in sorted(rows_of(docs.selectExpr("xxhash64(doc_id, 0)", "doc_id"))) * rate.epochs:
+        error = predict(doc_id) - labels[doc_id][1]
+        for i, x in vectors[doc_id].items():
+            z[i] += error * x - (math.sqrt(n[i] + (error * x) ** 2) - math.sqrt(n[i])) / rate.alpha * weight(i)
+            n[i] += (error * x) ** 2
+    scores = dict(rows_of(docs.select("doc_id", train_quality_model(docs, frame(spark, "labels", labels)).score())))
+    assert scores == pytest.approx({doc_id: predict(doc_id) for doc_id in vectors}, abs=1e-5)
+
+
 def test_one_update_has_the_closed_form():
     example = (np.array([0, 2]), np.array([1.0, 0.1]), 1.0)
     weights = Ftrl(alpha=2, beta=1, l1=0.1, l2=0.25, epochs=1).fit([example], 3)
