@@ -126,7 +126,8 @@ class HammingTables:
             askers, probes = rows[hits % len(rows)], probes[hits]
             firsts = entries.searchsorted(probes << 32 | teams[askers], "right")
             counts = ends[probes] - firsts
-            for part in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(np.cumsum(counts) // _PAIRS_AT_ONCE)) + 1):
+            cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _PAIRS_AT_ONCE)) + 1
+            for part in np.split(np.arange(len(hits)), cuts):
                 a, b = np.repeat(askers[part], counts[part]), order[runs(firsts[part], counts[part])]
                 differing = codes.take(a, axis=0) ^ codes.take(b, axis=0)
                 distances = np.einsum("ij->i", np.bitwise_count(differing[:, : self.carried]), dtype=np.int32)

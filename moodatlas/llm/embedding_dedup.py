@@ -112,7 +112,13 @@ class _Coder:
     """The tables and cores of each length. Its size is bounded by the sample's."""
 
     def __init__(
-        self, sizes: dict[int, Size], sample: dict[int, np.ndarray], cell_rows: int, threshold: float, recall: float, seed: int
+        self,
+        sizes: dict[int, Size],
+        sample: dict[int, np.ndarray],
+        cell_rows: int,
+        threshold: float,
+        recall: float,
+        seed: int,
     ):
         self.sizes, self.cell_rows, self.threshold, self._recall = sizes, cell_rows, threshold, recall
         self._cores, self._learnt = {length: _Cores(rows, threshold) for length, rows in sample.items()}, {}
@@ -167,7 +173,8 @@ def _coded(distinct: DataFrame, coder: Broadcast) -> DataFrame:
 
 def _core_links(coded: DataFrame) -> DataFrame:
     """Each member of a core linked to its smallest, and counted as linked to all the others."""
-    members = checkpoint(coded.where("core >= 0").select("id", *named(own="copies", crowd="struct(length, label, core)")))
+    members = coded.where("core >= 0").select("id", *named(own="copies", crowd="struct(length, label, core)"))
+    members = checkpoint(members)
     crowds = members.groupBy("crowd").agg(*named(copies="count(*)", rows="sum(own)", first="min(id)"))
     return join_salted(members, crowds, "crowd").select(*named(node="id", other="first", links="rows - own"))
 
@@ -193,7 +200,8 @@ def _candidates(coded: DataFrame, coder: Broadcast) -> DataFrame:
             ),
         )
     )
-    block = "int(if(core = main_core, loose_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), loose_blocks)))"
+    block = """int(if(core = main_core,
+        loose_blocks + pmod(xxhash64(id), core_blocks), pmod(xxhash64(id), loose_blocks)))"""
     facing = "explode(sequence(0, loose_blocks - 1 + if(block < loose_blocks, core_blocks, 0)))"
     tiled = (
         crowded.join(entries, "place", "left")
@@ -228,7 +236,8 @@ def _verified(candidates: DataFrame, distinct: DataFrame, coder: Broadcast) -> D
         for a, b in _pairs(tile, tables, codes):
             pairs = np.column_stack([a, b])[(labels[a] == labels[b]) & tables.meet(codes[a, tab] ^ codes[b, tab])]
             for chunk in _chunks(pairs, length):
-                a, b = chunk[cosines(*(matrix(vectors.take(ends), length) for ends in chunk.T)) >= coder.value.threshold].T
+                exact = cosines(*(matrix(vectors.take(ends), length) for ends in chunk.T))
+                a, b = chunk[exact >= coder.value.threshold].T
                 np.add.at(links, np.append(a, b), copies[np.append(b, a)])
                 joined, into = spanning_links(roots[a], roots[b])
                 roots[joined] = into

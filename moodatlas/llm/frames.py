@@ -21,9 +21,11 @@ class Screen:
     """
 
     def __init__(self, suspects: DataFrame, key: str):
-        words = max(1, min(suspects.count() // _KEYS_PER_WORD, broadcast_bytes(suspects.sparkSession) // _BYTES_PER_WORD))
+        most = broadcast_bytes(suspects.sparkSession) // _BYTES_PER_WORD
+        words = max(1, min(suspects.count() // _KEYS_PER_WORD, most))
         self._word = named(_word=f"pmod(xxhash64({key}), {words})")
-        self._mask = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), {at})))" for at in (40, 46, 52, 58))
+        bits = (f"int(shiftrightunsigned(xxhash64({key}), {shift}) % 64)" for shift in (40, 46, 52, 58))
+        self._mask = " | ".join(f"shiftleft(1L, {bit})" for bit in bits)
         self._filter = checkpoint(suspects.groupBy(*self._word).agg(*named(_bits=f"bit_or({self._mask})")))
 
     def doubtful(self, rows: DataFrame) -> DataFrame:

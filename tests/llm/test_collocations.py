@@ -49,7 +49,7 @@ def plain_collocations(documents: list[tuple], longest: int, least: int, top: in
 def babble(seed: int) -> list[tuple]:
     """Made-up texts of few words, some of which begin others or hold characters that sort before a space."""
     chance = random.Random(seed)
-    words = ["a", "a", "a", "A", "a\x01", "ab", "É", "é", "😀", "￿", "\x00", "new york city", "san jose", "b\xa0c"]
+    words = ["a", "a", "a", "A", "a\x01", "ab", "É", "é", "😀", "\uffff", "\x00", "new york city", "san jose", "b\xa0c"]
     gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\r\n", "\x0b", "?!"]
     texts = ("".join(chance.choice(words) + chance.choice(gaps) for _ in range(80)) for _ in range(60))
     return [(n, text, chance.choice(["en", "en", "", "und", None])) for n, text in enumerate(texts)]
@@ -77,7 +77,7 @@ def test_streams_are_joined_across_ranges_and_batches(spark, as_if_huge, longest
 
 
 def test_overlaps_in_a_long_text_and_absorbed_phrases(spark, tmp_path):
-    rows = [(1, "Ha " * 100_000, None), *[(2, "x y z. x y", "en")] * 10, *[(3, "p q r. p q", "de")] * 10, (4, "p q", "de")]
+    rows = [(1, "Ha " * 100_000, None), (2, "p q", "de"), *[(3, "x y z. x y", "en"), (4, "p q r. p q", "de")] * 10]
     assert sorted(rows_of(queries.strongest_collocations(spark, data_folder(tmp_path, documents=rows)))) == [
         ("de", 1, "p q", 21, 21, 21, 52, 1_000_000),
         ("de", 2, "p q r", 10, 21, 10, 52, 476_190),
@@ -89,7 +89,8 @@ def test_overlaps_in_a_long_text_and_absorbed_phrases(spark, tmp_path):
 def test_scores_are_exact_beyond_64_bits(spark):
     count = 10**15 + 3
     rows = [("en", name, 2, count, [1, count + more], [1, count], 0) for name, more in [("a b", 0), ("c d", 1)]]
-    schema = "lang string, phrase string, n_words int, count long, lefts array<long>, rights array<long>, extension long"
+    parts = "lefts array<long>, rights array<long>, extension long"
+    schema = f"lang string, phrase string, n_words int, count long, {parts}"
     scored = score_phrases(spark.createDataFrame(rows, schema), 50)
     assert dict(rows_of(scored.select("phrase", "score"))) == {"a b": 1_000_000, "c d": 999_999}
 

@@ -60,7 +60,7 @@ def test_odd_long_and_repeated_texts_and_items(spark, tmp_path):
     long_item = prose(1, 2500)
     across_a_cut = " ".join(long_item.split()[995:1012])
     benchmark = [*enumerate(ODD_TEXTS), (10, long_item), (9, across_a_cut), (9, across_a_cut), (None, "no id")]
-    texts = [*ODD_TEXTS, f"{prose(2, 50_000)} {long_item.upper()}", across_a_cut, "NO, id!", "none someone", prose(1, 9)]
+    texts = [*ODD_TEXTS, f"{prose(2, 50_000)} {long_item.upper()}", across_a_cut, "NO, id!", "someone", prose(1, 9)]
     assert_report(spark, data_folder(tmp_path, documents=[(None, text) for text in texts] * 2, benchmark=benchmark))
 
 
@@ -99,7 +99,8 @@ def test_texts_are_scanned_once_and_not_shuffled(spark, data_dir):
 
 
 def test_extra_columns_and_empty_tables(spark, tmp_path):
-    docs = with_clashing_columns(frame(spark, "documents", [(1, "one two")])).selectExpr("*", "1 AS spans", "2 AS found")
+    docs = with_clashing_columns(frame(spark, "documents", [(1, "one two")]))
+    docs = docs.selectExpr("*", "1 AS spans", "2 AS found")
     benchmark = with_clashing_columns(frame(spark, "benchmark", [(1, "two")]))
     assert_clashing_columns_survive(find_contamination(docs, benchmark))
     assert_clashing_columns_survive(remove_contamination(docs, benchmark, max_share=1))

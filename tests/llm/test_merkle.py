@@ -27,7 +27,7 @@ def assert_matches_plain_manifest(spark, rows: list[tuple], fanout: int) -> None
 
 @pytest.mark.parametrize("fanout", [2, 3, 16])
 def test_trees_of_every_shape(spark, fanout):
-    sizes = {None: 1, "": fanout, "a": fanout + 1, "Z": fanout**2, "é": fanout**2 + 1, "￿": 2, "😀": 1}
+    sizes = {None: 1, "": fanout, "a": fanout + 1, "Z": fanout**2, "é": fanout**2 + 1, "\uffff": 2, "😀": 1}
     assert_matches_plain_manifest(spark, documents(sizes), fanout)
 
 
