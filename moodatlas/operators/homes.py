@@ -31,7 +31,7 @@ def home_states(stays: DataFrame) -> DataFrame:
 
 
 def mood_shifts(stays: DataFrame, homes: DataFrame) -> DataFrame:
-    """Per ``home_state`` and visited ``state``: ``n`` posts, ``authors``, ``avg_sent``, ``mood_shift`` and ``shift_se``.
+    """Per ``home_state`` and ``state``: ``n`` posts, ``authors``, ``avg_sent``, ``mood_shift`` and ``shift_se``.
 
     An author's shift is their mean score in the state less that at home, so each is compared only
     with themselves, and each counts once. There is no shift at home, and no error for a single author.

@@ -338,7 +338,8 @@ def _slices(records: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[b
 def _fills(imputation: int, rows: np.ndarray) -> pa.RecordBatch:
     cells = rows["x"].ravel()
     filled = pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, rows["x"].shape[1]), cells)
-    return pa.record_batch({"_row": rows["_row"], "imputation": np.full(len(rows), imputation, "i4"), "_filled": filled})
+    numbers = np.full(len(rows), imputation, np.int32)
+    return pa.record_batch({"_row": rows["_row"], "imputation": numbers, "_filled": filled})
 
 
 def _fills_in_one_task(problem: _Problem) -> DataFrame:

@@ -49,7 +49,7 @@ def predictive_curves(draws: DataFrame, by: Sequence[str]) -> DataFrame:
 def check_predictions(
     values: Distribution, curves: DataFrame, model: str, neutral: tuple[float, float], possible: tuple[float, float]
 ) -> DataFrame:
-    """Per group and ``model`` of ``curves``: ``n``, ``obs_neutral``, ``pred_neutral``, ``pred_outside`` and ``max_gap``.
+    """Per group and ``model``: ``n``, ``obs_neutral``, ``pred_neutral``, ``pred_outside`` and ``max_gap``.
 
     These are the observed and the predicted share strictly inside ``neutral``, the predicted share
     outside ``possible``, and the largest gap between the two distribution functions on either side of a jump.

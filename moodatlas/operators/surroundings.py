@@ -21,7 +21,11 @@ EARTH_RADIUS_KM = 6371.0
 # The largest cells are as wide as a circle. Each of the levels below divides their sides by two to this power.
 _LEVELS = 3
 _BITS_PER_LEVEL = 3
-_AXES = {"x": "cos(radians(lat)) * cos(radians(lon))", "y": "cos(radians(lat)) * sin(radians(lon))", "z": "sin(radians(lat))"}
+_AXES = {
+    "x": "cos(radians(lat)) * cos(radians(lon))",
+    "y": "cos(radians(lat)) * sin(radians(lon))",
+    "z": "sin(radians(lat))",
+}
 
 
 def parts_in_reach(
@@ -41,7 +45,8 @@ def parts_in_reach(
     def squared(gap: str) -> str:
         return " + ".join(f"pow({gap.format(a=axis)}, 2)" for axis in _AXES)
 
-    nearest, farthest = squared("greatest(0D, _low_{a} - _{a}, _{a} - _high_{a})"), squared("greatest(_{a} - _low_{a}, _high_{a} - _{a})")
+    nearest = squared("greatest(0D, _low_{a} - _{a}, _{a} - _high_{a})")
+    farthest = squared("greatest(_{a} - _low_{a}, _high_{a} - _{a})")
     is_whole = f"{farthest} <= {reach} AND {squared('_high_{a} - _low_{a}')} <= {reach}"
 
     asking = centres.select("*", *named(**{f"_{axis}": formula for axis, formula in _AXES.items()}))
@@ -67,7 +72,8 @@ def _levels(points: DataFrame, side: str, totals: Mapping[str, str], by: Sequenc
     levels = [checkpoint(spots.select("*", *named(_cell="NULL", _parent=_cell(f"floor(_low_{{a}} / {side})"))))]
     for _ in range(_LEVELS):
         cells = levels[-1].groupBy(*by, *named(_cell="_parent")).agg(*summed, *merged)
-        levels.append(checkpoint(cells.select("*", *named(_parent=_cell(f"shiftright(_cell.{{a}}, {_BITS_PER_LEVEL})")))))
+        parent = _cell(f"shiftright(_cell.{{a}}, {_BITS_PER_LEVEL})")
+        levels.append(checkpoint(cells.select("*", *named(_parent=parent))))
     return levels
 
 

@@ -26,7 +26,10 @@ def mood_zones(
     """
     places = places.select("place_id", "lat", "lon")
     scored, whole = checkpoint_and_measure(
-        posts.select("lat", "lon", *named(total="score", n="1L")), n="count(*)", mean="avg(total)", sd="stddev_pop(total)"
+        posts.select("lat", "lon", *named(total="score", n="1L")),
+        n="count(*)",
+        mean="avg(total)",
+        sd="stddev_pop(total)",
     )
     around = (
         parts_in_reach(places, scored, radius_km, {"n": "sum", "total": "sum"})

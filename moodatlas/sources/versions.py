@@ -56,8 +56,8 @@ class Versions:
         attempts = defaultdict(list)
         for path in self._folder.find("*/[0-9a-f]*"):
             number, attempt = path.split("/")[-2:]
-            attempts[int(number)].append(f"{number}/{attempt}")
-        folders = (attempts[n][0] if len(attempts[n]) == 1 else self.note(n)["folder"] for n in numbers)
+            attempts[number].append(f"{number}/{attempt}")
+        folders = (attempts[n][0] if len(attempts[n]) == 1 else self.note(n)["folder"] for n in map(str, numbers))
         return self._spark.read.schema(self._schema).parquet(*(f"{self._folder.path}/{name}" for name in folders))
 
     def latest(self) -> DataFrame:

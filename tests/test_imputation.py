@@ -61,7 +61,8 @@ def test_the_closest_donor_is_found_when_no_row_is_complete(spark):
 
 
 def test_imputations_share_one_shuffle_per_step(spark):
-    table = spark.range(500).selectExpr("id", "if(id % 5 = 0, NULL, id % 37) AS a", "if(id % 7 = 0, NULL, id % 11) AS b")
+    columns = "if(id % 5 = 0, NULL, id % 37) AS a", "if(id % 7 = 0, NULL, id % 11) AS b"
+    table = spark.range(500).selectExpr("id", *columns)
 
     def jobs(times: int, sweeps: int) -> int:
         spark.sparkContext.setJobGroup(group := f"impute {times} {sweeps}", "")

@@ -59,20 +59,25 @@ def test_zones_cross_the_antimeridian_and_the_pole_but_not_moods(spark, as_if_hu
         return (np.vstack([strip, pole, city, random.uniform(10, 14, (count, 2))]) + 180) % 360 - 180
 
     places = [(int(n), *spot) for n, spot in zip(random.permutation(999), scattered(120).tolist())]
-    posts = [(lat, lon, random.normal(0.3 * (lat > 50) + np.sign(lon) * (abs(lat) < 1))) for lat, lon in scattered(1500)]
+    moods = ((lat, lon, 0.3 * (lat > 50) + np.sign(lon) * (abs(lat) < 1)) for lat, lon in scattered(1500))
+    posts = [(lat, lon, random.normal(usual)) for lat, lon, usual in moods]
     expected = plain_zones(places, posts)
-    assert 3 <= len({row[-1] for row in expected}) < 12 and {row[-2] for row in expected} == {None, "happier", "unhappier"}
+    assert 3 <= len({row[-1] for row in expected}) < 12
+    assert {row[-2] for row in expected} == {None, "happier", "unhappier"}
     assert_rows(mood_zones(table_of(spark, places, PLACES), table_of(spark, posts, POSTS)), expected, tolerance=1e-9)
 
 
 def test_a_dense_city_is_summed_in_far_fewer_parts_than_points(spark):
     points = np.random.default_rng(1).normal(40, 0.1, (40_000, 2))
-    posts, centre = table_of(spark, [(*point, 1.0) for point in points], POSTS), table_of(spark, [(1, 40.1, 40.0)], PLACES)
+    posts = table_of(spark, [(*point, 1.0) for point in points], POSTS)
+    centre = table_of(spark, [(1, 40.1, 40.0)], PLACES)
     parts = rows_of(parts_in_reach(centre, posts, 25, {"score": "sum"}))
     assert sum(part[-1] for part in parts) == is_near((40.1, 40.0), points).sum() > 15 * len(parts)
 
 
-@pytest.mark.parametrize("posts", [[], [(0.0, 0.0, 0.5)] * 40 + [(9.0, 9.0, 0.5)], [(0.0, 0.0, n / 40) for n in range(40)]])
+@pytest.mark.parametrize(
+    "posts", [[], [(0.0, 0.0, 0.5)] * 40 + [(9.0, 9.0, 0.5)], [(0.0, 0.0, n / 40) for n in range(40)]]
+)
 def test_no_place_stands_out_without_posts_variation_or_other_posts(spark, posts):
     found = mood_zones(table_of(spark, [(1, 0.0, 0.0)], PLACES), table_of(spark, posts, POSTS)).first()
     assert (found.n, found.z, found.mood, found.zone_id) == (40 if posts else 0, None, None, None)
