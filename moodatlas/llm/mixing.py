@@ -102,10 +102,14 @@ def plan_mix(
     )
 
 
+def emit_copies(planned: DataFrame) -> DataFrame:
+    """Each row of a :func:`plan_mix`, as many times as its ``copies`` say."""
+    return planned.select(whole_row(planned), F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+
+
 def mix_sources(
     docs: DataFrame, weigh: Weigher, size: Column, *, source: str = "source", key: str = "doc_id", **options
 ) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as often as :func:`plan_mix` says."""
     packed = docs.select(whole_row(docs), size.alias("size"), *named(source=quoted(source), doc_id=quoted(key)))
-    planned = plan_mix(packed, weigh, F.col("size"), **options)
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    return emit_copies(plan_mix(packed, weigh, F.col("size"), **options)).select("row.*")

@@ -74,14 +74,12 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix emits of every document, 0 if it is left out, beside its source's size and target."""
-    documents = read(spark, data_dir, "documents").select("doc_id", "source", "text")
-    words, weights = mixing.word_count("text"), mixing.cyclic_weights(MIX_WEIGHTS)
+    sizes = read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
     # Ids may be null or repeated, so a stored number leads each copy back to its row.
-    sized = checkpoint(documents.select("*", words.alias("size"), *named(origin="monotonically_increasing_id()")))
-    mixed = mixing.mix_sources(sized, weights, F.col("size"), **MIX_LIMITS)
-    emitted = mixed.groupBy("origin").agg(F.sum(words).alias("taken"))
-    planned = mixing.plan_mix(sized.drop("text"), weights, F.col("size"), **MIX_LIMITS)
-    report = planned.join(emitted, "origin", "left")
+    sizes = checkpoint(sizes.select("*", *named(origin="monotonically_increasing_id()")))
+    planned = mixing.plan_mix(sizes, mixing.cyclic_weights(MIX_WEIGHTS), F.col("size"), **MIX_LIMITS)
+    emitted = mixing.emit_copies(planned).groupBy("origin").agg(*named(taken="sum(size)"))
+    report = planned.join(emitted.hint("merge"), "origin", "left")
     return report.select("doc_id", "size", "source_size", "target", *named(taken="coalesce(taken, 0L)"))
 
 

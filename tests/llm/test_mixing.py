@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodatlas.llm import queries
-from moodatlas.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix, word_count
+from moodatlas.llm.mixing import cyclic_weights, emit_copies, mix_sources, named_weights, plan_mix, word_count
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -51,12 +51,11 @@ def test_sizes_and_targets_are_exact(spark, data_dir, tmp_path, any_size):
 
 
 def test_the_report_counts_the_words_that_the_mix_emits(spark, tmp_path, monkeypatch):
-    def altered_mix(*arguments, **options):
-        # The loss and the extra word are made up for the test: they show only if emitted texts are counted.
-        mixed = mix_sources(*arguments, **options)
-        return mixed.where("text != 'lost'").withColumn("text", F.expr("text || ' more'"))
+    def altered_copies(planned):
+        # The loss and the extra word are made up for the test: they show only if emitted rows are counted.
+        return emit_copies(planned).where("doc_id != 2").withColumn("size", F.col("size") + 1)
 
-    monkeypatch.setattr(queries.mixing, "mix_sources", altered_mix)
+    monkeypatch.setattr(queries.mixing, "emit_copies", altered_copies)
     rows = [(1, "a b", "en", "rare"), (2, "lost", "en", "rare"), (3, "w " * 100, "en", "web")]
     found = keyed(queries.source_mix(spark, data_folder(tmp_path, documents=rows)), "doc_id")
     assert [(found[n].size, found[n].taken) for n in (1, 2)] == [(2, 6), (1, 0)]
