@@ -1,7 +1,7 @@
 """Byte-level BPE encoding by replaying the merges over a corpus, and decoding.
 
 The usual encoder searches each word for its best pair again and again. Here a task pools the
-distinct words of many megabytes of text and goes through the merges once, in rank order, as
+distinct words of some megabytes of text and goes through the merges once, in rank order, as
 training did. An inverted index lists where each pair stands, and a merge looks only at the
 neighbours of those places. The ids are those of ``tiktoken`` for the same ranks and pattern.
 """
@@ -26,7 +26,7 @@ from moodatlas.functions.sql import named, quoted
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The texts whose words are replayed together add up to about this many bytes.
-_POOL_BYTES = 12 << 20
+_POOL_BYTES = 4 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
