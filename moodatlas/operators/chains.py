@@ -20,11 +20,16 @@ from moodatlas.session import busy_width
 _DRAWS_PER_RUN = 65_536
 
 
-def planned_runs(fits: DataFrame, by: Sequence[str], chains: int, draws: int) -> DataFrame:
-    """Share out each fit's ``draws`` as runs ``chain, first_iter, last_iter`` over the cluster."""
+def chain_length(chains: int, draws: int) -> int:
+    """How long each of ``chains`` must be for at least ``draws`` in all."""
     if chains < 1 or draws < 1:
         raise ValueError(f"Chains and draws must be positive, got {chains} and {draws}.")
-    length = math.ceil(draws / chains)
+    return math.ceil(draws / chains)
+
+
+def planned_runs(fits: DataFrame, by: Sequence[str], chains: int, draws: int) -> DataFrame:
+    """Share out each fit's ``draws`` as runs ``chain, first_iter, last_iter`` over the cluster."""
+    length = chain_length(chains, draws)
     return (
         fits.select("*", *named(chain=f"explode(sequence(1, {chains}))"))
         .select("*", *named(first_iter=f"explode(sequence(1L, {length}, {_DRAWS_PER_RUN}))"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from moodatlas.checkpoints import checkpoint
 from moodatlas.functions.sql import listed, named
 from moodatlas.functions.tails import log_gamma
-from moodatlas.operators.chains import planned_runs
+from moodatlas.operators.chains import chain_length, planned_runs
 from moodatlas.operators.intervals import check_mass
 from moodatlas.operators.joins import join_back, join_groups
 from moodatlas.operators.moments import moments
@@ -83,17 +83,17 @@ def robust_draws(
         return _sample(_resolve(bins["centre"], bins["size"]), count, random).tolist()
 
     _, groups = _binned_groups(rows, value, by, weight)
-    stream = f"xxhash64({int(seed)}L, {listed([*by, 'chain', 'first_iter'])})"
+    stream, length = f"xxhash64({int(seed)}L, {listed([*by, 'first_iter'])})", chain_length(chains, draws)
     fit = _per_group(sample, stream, "last_iter - first_iter + 1", returns="array<array<double>>")
+    # The draws are independent, so one sequence is cut into the chains and a grid serves them all.
     return (
-        planned_runs(groups, by, chains, draws)
-        .select(*by, "mean", "sd", "chain", "first_iter", F.posexplode_outer(fit))
+        planned_runs(groups, by, 1, chains * length)
+        .select(*by, "mean", "sd", "first_iter", F.posexplode_outer(fit))
+        .select("*", *named(place="first_iter - 1 + pos"))
         .select(
             *by,
-            "chain",
-            *named(
-                iter="first_iter + pos", mu="mean + sd * col[0]", sigma="sd * exp(col[1])", nu="exp(col[2])"
-            ),
+            *named(chain=f"int(place div {length}) + 1", iter=f"place % {length} + 1"),
+            *named(mu="mean + sd * col[0]", sigma="sd * exp(col[1])", nu="exp(col[2])"),
         )
     )
 

@@ -222,3 +222,12 @@ def test_parameters_and_chains_are_selected_exactly(spark, awkward_dir):
         draws.draw_trace(spark, awkward_dir, "MU")
     with pytest.raises(ValueError, match="'nu'"):
         diagnose_chains(spark, table_path(awkward_dir, "draws"), "nu")
+
+
+def test_histograms_on_given_breaks_equal_a_plain_count(spark, data_dir):
+    pooled = series_of(read_frame(data_dir, "draws"), "fit_id", "param")
+    bins = draws.posterior_histogram_breaks(spark, data_dir).collect()
+    assert len(bins) == len(pooled) * (len(draws.COMPARISON_BREAKS) - 1)
+    for row in bins:
+        x = pooled[row.fit_id, row.param]
+        assert row.n == ((x >= row.bin_low if row.bin == 1 else x > row.bin_low) & (x <= row.bin_high)).sum()
