@@ -93,6 +93,12 @@ class MerkleManifest:
         kept = proved.select("row.*").drop(*added).columns
         return proved.select(*(f"row.{quoted(name)}" for name in kept), *added)
 
+    def write(self, folder: str) -> None:
+        """Publish ``proofs``, ``subroots`` and last ``root`` as new Parquet folders. A manifest is never replaced."""
+        self.proofs().write.parquet(f"{folder}/proofs")
+        self.subroots().write.parquet(f"{folder}/subroots")
+        self.crown.tops().select(*named(root="digest")).write.parquet(f"{folder}/root")
+
 
 def verify(proved: DataFrame, leaf: Column) -> DataFrame:
     """Add ``folded_root``, to which ``leaf`` leads by the row's ``proof``, and ``verified``: is that the ``root``?

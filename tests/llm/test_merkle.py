@@ -40,10 +40,13 @@ def test_a_lone_leaf_is_the_root(spark):
     assert_matches_plain_manifest(spark, documents({"only": 1}), 16)
 
 
-def test_only_unchanged_rows_pass_their_proofs(spark):
+def test_only_unchanged_rows_pass_their_published_proofs(spark, tmp_path):
     table = frame(spark, "documents", documents({"a": 20, "b": 3}))
-    proofs = MerkleManifest.build(table, FIELDS).proofs()
-    assert "Cartesian" not in physical_plan(proofs) and "NestedLoop" not in physical_plan(proofs)
+    manifest = MerkleManifest.build(table, FIELDS)
+    assert not any(join in physical_plan(manifest.proofs()) for join in ("Cartesian", "NestedLoop"))
+    manifest.write(str(tmp_path))
+    proofs = spark.read.parquet(f"{tmp_path}/proofs")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/root")) == [(manifest.root(),)]
     changed = table.withColumn("text", F.expr("CASE n_chars WHEN 4 THEN NULL WHEN 21 THEN text || ' ' ELSE text END"))
     received = changed.union(frame(spark, "documents", [(9999, "New", "en", "a", 99)])).join(proofs, "doc_id", "left")
     checked = verify(received, leaf_digest([F.col(field) for field in FIELDS]))
