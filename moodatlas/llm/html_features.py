@@ -220,6 +220,9 @@ class _Layout:
     def _described(self, element: Element) -> _Context:
         """The element's context with all that its own markup adds to that of its ancestors."""
         above, own = self.contexts[element.parent], self.contexts[element]
+        branch = above.branch or (None if element in self._spine else element)
+        if not element.attributes and element.name not in _TELLING_TAGS:
+            return own._replace(hints=above.hints, flag=above.flag, names=above.names, branch=branch)
         holds_most = 3 * (element.words - element.link_words) > 2 * (self._page.words - self._page.link_words)
         relation = self._relations.get(element, "most" if holds_most else "own")
         hints, names = [f"{relation} <{element.name}>"] * (element.name in _TELLING_TAGS), []
@@ -235,7 +238,7 @@ class _Layout:
             hints=above.hints.union(hints) if hints else above.hints,
             flag=0 if element in self._relations else max(above.flag, flag),
             names=tuple(names[:_NAME_FEATURES]) or above.names,
-            branch=above.branch or (None if element in self._spine else element),
+            branch=branch,
         )
 
 
