@@ -27,7 +27,7 @@ _SUFFIX_ORDER = "if(n_words = 0, '', array_join(reverse(split(phrase, ' ')), ' '
 _ENTRY = ["lang", "phrase", "n_words", "count"]
 _MERGED = "lang string, phrase string, n_words int, count bigint, parts array<bigint>, extension bigint"
 # A task that picks a language's best phrases receives at most this many shortlists.
-_SHORTLISTS = 256
+_SHORTLISTS = 8
 
 
 def mine_collocations(
