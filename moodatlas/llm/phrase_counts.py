@@ -27,7 +27,8 @@ _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes.maketrans(b"\t" + _PIECE_ENDS, _SPACE + _BREAK * len(_PIECE_ENDS)).lower()
 # The golden ratio in 64 bits, the usual odd multiplier for mixing hashes.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BUCKETS_PER_TASK = 2
+_LEAST_BUCKETS_PER_TASK = 2
+_MOST_TASKS_PER_PARTITION = 4
 _BLOCKS = "bucket int, lang string, phrases binary, counts array<int>"
 
 
@@ -55,7 +56,10 @@ def count_phrases(
     texts = docs.select(
         *named(lang=f"coalesce(string({quoted(lang)}), '{UNKNOWN_LANGUAGE}')", text=f"binary({quoted(text)})")
     ).where("text IS NOT NULL")
-    buckets = math.ceil((texts.selectExpr("sum(length(text))").first()[0] or 1) / pool_bytes)
+    located = texts.select(*named(bytes="length(text)", part="spark_partition_id()"))
+    size, partitions = located.selectExpr("sum(bytes)", "max(part) + 1").first()
+    buckets = math.ceil((size or 1) / pool_bytes)
+    tasks = min(math.ceil(buckets / _LEAST_BUCKETS_PER_TASK), _MOST_TASKS_PER_PARTITION * (partitions or 1))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, pool in _pools(batches, pool_bytes):
@@ -67,7 +71,7 @@ def count_phrases(
 
     return (
         texts.mapInArrow(counted, _BLOCKS)
-        .repartitionById(math.ceil(buckets / _BUCKETS_PER_TASK), "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(summed, "lang string, phrase string, count bigint")
         .select("lang", "phrase", *named(n_words="if(phrase = '', 0, size(split(phrase, ' ')))"), "count")
