@@ -71,9 +71,12 @@ def embedding_classes(
     coder = _Coder(vectors.sizes, vectors.sample(sample_size, seed), cell_rows, threshold, recall, seed)
     shared = shared_with_tasks(embeddings.sparkSession, coder)
     coded = _coded(vectors.distinct, shared)
-    links = _verified(checkpoint(_candidates(coded, shared)), vectors.distinct, shared)
-    copies = vectors.others.groupBy(*named(node="first", other="first")).agg(*named(links="count(*)"))
-    found = checkpoint(links.union(copies).union(_core_links(coded)) if coder.has_cores else links.union(copies))
+    found = _verified(checkpoint(_candidates(coded, shared)), vectors.distinct, shared)
+    if coder.has_cores:
+        found = found.union(_core_links(coded))
+    if vectors.others is not None:
+        found = found.union(vectors.others.groupBy(*named(node="first", other="first")).count())
+    found = checkpoint(found)
 
     roots = connected_components(found).toDF("id", "root").hint("merge")
     classes = checkpoint(

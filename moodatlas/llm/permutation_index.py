@@ -9,60 +9,29 @@ then looked up where their vectors lie, and reranked by their true cosine.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodatlas.checkpoints import checkpoint
+from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
 from moodatlas.functions.sql import named, over
-from moodatlas.llm.pivots import MOST_PIVOTS, Pivots, footrule, greatest
-from moodatlas.llm.vectors import Vectors, by_length, cosines, matrix, packed_rows, runs, unit, unpacked_rows
+from moodatlas.llm.inverted_files import SCATTERED_ID, InvertedFiles, scattered
+from moodatlas.llm.pivots import MOST_PIVOTS, Pivots, greatest
+from moodatlas.llm.vectors import Vectors, by_length, cosines, matrix, packed_rows, unit, unpacked_rows
 from moodatlas.operators.joins import Lookup
-from moodatlas.session import shared_with_tasks
+from moodatlas.session import shared_with_tasks, side_by_side
 
-# Floors that cost a large table nothing and make the search of a small one all but exact.
-_LEAST_POSTINGS = 4096
-_LEAST_RERANKED = 256
-# Where neighbours are unusually close, postings beyond this multiple of the k-th best footrule are hopeless.
-_SLACK = 2.5
 _CANDIDATES = pa.schema({"query": pa.int64(), "ids": pa.list_(pa.int64())})
 _NEIGHBOURS = pa.schema({"query": pa.int64(), "first": pa.int64(), "score": pa.float64()})
 
 
-@dataclass(frozen=True)
-class _Files:
-    """The inverted files for vectors of one length, and how far a query must look into them.
-
-    The postings of all files lie on one line, those of pivot p from ``starts[p]`` to ``starts[p + 1]``,
-    and the line is cut into packs of equal size. Small files share a pack and a popular one spans several.
-    """
-
-    pivots: Pivots
-    postings: int
-    starts: np.ndarray
-    pack_size: int
-    probes: int
-    radius: float = math.inf
-
-    def packs_of_rows(self, ids: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
-        """The pack of each posting of each row."""
-        files, draws = prefixes[:, : self.postings].astype(np.int64), _scattered(ids)[:, None]
-        return (self.starts[files] + draws % (self.starts[files + 1] - self.starts[files])) // self.pack_size
-
-    def packs_of_files(self, files: np.ndarray) -> np.ndarray:
-        """The packs that hold any posting of the files."""
-        files = files[self.starts[files] < self.starts[files + 1]]
-        firsts, lasts = self.starts[files] // self.pack_size, (self.starts[files + 1] - 1) // self.pack_size
-        return np.unique(runs(firsts, lasts - firsts + 1))
-
-
 @dataclass(frozen=True)
 class PermutationIndex:
     """The ``vectors``, their stored ``prefixes``, and the broadcast layout of the ``files`` of each length."""
@@ -82,7 +51,7 @@ class PermutationIndex:
         pivots_per_root: int = 32,
         prefix: int = 32,
         postings: int = 6,
-        pack_size: int = 1 << 18,
+        pack_size: int = 1 << 19,
         key: str = "vec_id",
         vector: str = "embedding",
         seed: int = 0,
@@ -92,6 +61,7 @@ class PermutationIndex:
         The pivots are a sample of ``pivots_per_root`` times the square root of the number of rows:
         at most 65,536 vectors and 16 million components. Another ``trials`` rows are compared with
         all rows, to measure how far a query must look for ``recall`` of its nearest ``neighbours``.
+        A task holds at most about ``pack_size`` postings.
 
         Each length has its own pivots and files; different lengths have no cosine and are never
         compared. Rows take no part if their key is null, or their vector is null, zero or holds a null
@@ -101,20 +71,23 @@ class PermutationIndex:
         if not 0 < recall <= 1 or min(neighbours, trials, pivots_per_root, prefix, postings, pack_size) < 1:
             raise ValueError("The recall must be in (0, 1], and all sizes positive.")
         spark, vectors = embeddings.sparkSession, Vectors.of(embeddings, key, vector)
-        wanted = pivots_per_root * math.isqrt(sum(size.rows for size in vectors.sizes.values()))
-        sample = vectors.sample(min(wanted, MOST_PIVOTS), seed)
+        sizes = min(pivots_per_root * math.isqrt(len(vectors)), MOST_PIVOTS), trials
+        draws = [partial(vectors.sample, size, seed + turn) for turn, size in enumerate(sizes)]
+        sample, queries = side_by_side(spark, draws)
         # A length too rare to be sampled has about as many rows as one file, and gets one.
         pivots = {length: Pivots.among(sample.get(length, np.eye(1, length)), prefix) for length in vectors.sizes}
-        describe = partial(_prefixes, shared_with_tasks(spark, pivots))
-        prefixes = checkpoint(vectors.distinct.mapInArrow(describe, "id bigint, length int, prefix binary"))
+        prefixes, truth = side_by_side(
+            spark, [partial(_prefixes, vectors, pivots), partial(_true_neighbours, vectors, queries, neighbours)]
+        )
 
         files, end = {}, 0
-        for length, sizes in _file_sizes(prefixes, pivots, postings).items():
-            starts = end + np.append(0, np.cumsum(sizes))
-            files[length], end = _Files(pivots[length], postings, starts, pack_size, pivots[length].horizon), starts[-1]
-        queries = vectors.sample(trials, seed + 1)
-        for length, truth in by_length(_true_neighbours(vectors, queries, neighbours)):
-            files[length] = _calibrated(files[length], queries[length], truth, recall)
+        pack_size = min(pack_size, 1 + postings * len(vectors) // spark.sparkContext.defaultParallelism)
+        for length, counts in _file_sizes(prefixes, pivots, postings).items():
+            starts, end = end + np.append(0, np.cumsum(counts)), end + counts.sum()
+            files[length] = InvertedFiles(pivots[length], postings, starts, pack_size, pivots[length].horizon)
+        for length, rows in by_length(truth):
+            nearest = matrix(rows["vector"], length)
+            files[length] = files[length].calibrated(queries[length], rows["trial"].to_numpy(), nearest, recall)
         return cls(vectors, prefixes, shared_with_tasks(spark, files))
 
     def search(
@@ -137,13 +110,13 @@ class PermutationIndex:
         if k < 1:
             raise ValueError(f"A search must ask for at least one neighbour, got {k}.")
         asked, depth = Vectors.of(queries, key, vector), k + 1
-        route = partial(_routed_queries, self.files)
-        routed = checkpoint(asked.distinct.mapInArrow(route, _with_packs(asked.distinct.select("id", "vector"))))
-        posted = self.prefixes.mapInArrow(partial(_posted_rows, self.files), _with_packs(self.prefixes))
+        routed = checkpoint(_with_packs(asked.distinct.select("id", "vector"), partial(_routed, self.files)))
+        posted = _with_packs(self.prefixes, partial(_posted, self.files))
         in_packs = [table.select("*", *named(part="explode(packs)")).drop("packs") for table in (posted, routed)]
         candidates = _served(*in_packs, queries_per_task, partial(_ranked, self.files, depth), _CANDIDATES)
 
-        shards = math.ceil((sum(length * size.rows for length, size in self.vectors.sizes.items()) or 1) / shard_components)
+        components = sum(length * size.rows for length, size in self.vectors.sizes.items())
+        shards = max(1 + components // shard_components, queries.sparkSession.sparkContext.defaultParallelism)
         requests = checkpoint(
             candidates.mapInArrow(partial(_by_shard, shards), "query bigint, part bigint, ids array<bigint>")
             .repartition("query")
@@ -151,68 +124,38 @@ class PermutationIndex:
             .agg(*named(ids="flatten(collect_list(ids))"))
             .join(routed.select(*named(query="id"), "vector").hint("merge"), "query")
         )
-        stored = self.vectors.distinct.select("id", "vector", *named(part=f"{_SCATTERED} % {shards}"))
+        stored = self.vectors.distinct.select("id", "vector", *named(part=f"{SCATTERED_ID} % {shards}"))
         found = _served(stored, requests, queries_per_task, partial(_reranked, depth), _NEIGHBOURS)
-        return _listed(asked.to_every_copy(self._with_copies(found, depth)), k, exclude_self)
+        others = f"slice(filter(nearest, other -> other.vec_id != id OR {not exclude_self}), 1, {k})"
+        return (
+            asked.to_every_copy(self._nearest_keys(found, depth))
+            .selectExpr("id", f"posexplode({others})")
+            .select(*named(query_id="id", rank="pos + 1"), "col.vec_id", "col.score")
+        )
 
-    def _with_copies(self, found: DataFrame, depth: int) -> DataFrame:
+    def _nearest_keys(self, found: DataFrame, depth: int) -> DataFrame:
         """Per query ``id``, its ``depth`` ``nearest`` keys, where equal vectors count under each of theirs."""
-        others = _first(self.vectors.others, "first", "id", depth).groupBy("first").agg(*named(more="collect_list(id)"))
-        keyed = Lookup(others).join(_first(found, "query", "score DESC, first", depth), "first", "left")
-        return checkpoint(
-            keyed.select("query", "score", *named(vec_id="explode(array_append(coalesce(more, array()), first))"))
+        best, keys = _first(found, "query", "score DESC, first", depth), "first"
+        if self.vectors.others is not None:
+            more = _first(self.vectors.others, "first", "id", depth).groupBy("first").agg(*named(more="array_agg(id)"))
+            best, keys = Lookup(more).join(best, "first", "left"), "explode(coalesce(more, array()) || array(first))"
+        return (
+            best.select("query", "score", *named(vec_id=keys))
             .groupBy(*named(id="query"))
             .agg(*named(nearest=f"slice(sort_array(collect_list(struct(-score, vec_id, score))), 1, {depth})"))
         )
 
 
-# The same scattering of ids in SQL and in NumPy: two rounds of a Lehmer generator with the modulus 2^31 - 1.
-_SCATTERED = "(pmod(id, 2147483647) * 48271 % 2147483647 * 48271 % 2147483647)"
-
-
-def _scattered(ids: np.ndarray) -> np.ndarray:
-    return ids % 2147483647 * 48271 % 2147483647 * 48271 % 2147483647
-
-
-def _first(table: DataFrame, group: str, order: str, count: int) -> DataFrame:
-    """Each group's first rows. Spark applies the limit before the shuffle too, so no group is gathered."""
-    return table.select("*", *named(place=f"row_number() {over([group], order)}")).where(f"place <= {count}")
-
-
-def _listed(nearest: DataFrame, k: int, exclude_self: bool) -> DataFrame:
-    others = f"slice(filter(nearest, other -> other.vec_id != id OR {not exclude_self}), 1, {k})"
-    return nearest.selectExpr("id", f"posexplode({others})").select(
-        *named(query_id="id", rank="pos + 1"), "col.vec_id", "col.score"
-    )
-
-
-def _with_packs(table: DataFrame) -> str:
-    return f"{table.schema.toDDL()}, packs array<bigint>"
-
-
-def _served(stored: DataFrame, requests: DataFrame, per_task: int, serve: Callable, schema: pa.Schema) -> DataFrame:
-    """Bring each request to its ``part`` of the stored rows. Only a part in great demand is copied."""
-
-    def served(rows: pa.Table, asking: pa.Table) -> pa.Table:
-        answers = list(serve(rows, asking)) if len(rows) and len(asking) else []
-        return pa.table(pa.RecordBatch.from_struct_array(pa.array(answers, pa.struct(schema))))
-
-    demand = Lookup(requests.groupBy("part").agg(*named(tasks=f"ceil(count(*) / {per_task})")))
-    sides = (
-        demand.join(stored, "part").select("*", *named(task="explode(sequence(0L, tasks - 1))")),
-        demand.join(requests, "part").select("*", *named(task="pmod(xxhash64(vector), tasks)")),
-    )
-    partitions = 2 * (demand.table.selectExpr("sum(tasks)").first()[0] or 1)
-    left, right = (side.drop("tasks").repartition(partitions, "part", "task").groupBy("part", "task") for side in sides)
-    return left.cogroup(right).applyInArrow(served, from_arrow_schema(schema))
+def _prefixes(vectors: Vectors, pivots: dict[int, Pivots]) -> DataFrame:
+    shared = shared_with_tasks(vectors.distinct.sparkSession, pivots)
 
-
-def _prefixes(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for length, rows in by_length(batch):
-            prefixes = packed_rows(pivots.value[length].prefixes(matrix(rows["vector"], length)))
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, rows in (part for batch in batches for part in by_length(batch)):
+            prefixes = packed_rows(shared.value[length].prefixes(matrix(rows["vector"], length)))
             yield pa.record_batch({"id": rows["id"], "length": np.full(len(rows), length, "i4"), "prefix": prefixes})
 
+    return checkpoint(vectors.distinct.mapInArrow(described, "id bigint, length int, prefix binary"))
+
 
 def _file_sizes(prefixes: DataFrame, pivots: dict[int, Pivots], postings: int) -> dict[int, np.ndarray]:
     """By length, the number of postings of each pivot."""
@@ -226,9 +169,10 @@ def _file_sizes(prefixes: DataFrame, pivots: dict[int, Pivots], postings: int) -
 
 def _true_neighbours(vectors: Vectors, queries: dict[int, np.ndarray], count: int) -> pa.Table:
     """The ``vector`` of each of the ``count`` nearest other rows of each ``trial`` among the sampled queries."""
-    shared = vectors.distinct.sparkSession.sparkContext.broadcast(queries)
+    shared = shared_with_tasks(vectors.distinct.sparkSession, queries)
 
     def shortlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A batch reports only the rows that beat the task's records so far."""
         records = {}
         for length, rows in (part for batch in batches for part in by_length(batch) if part[0] in shared.value):
             scores = shared.value[length] @ unit(matrix(rows["vector"], length)).T
@@ -244,74 +188,75 @@ def _true_neighbours(vectors: Vectors, queries: dict[int, np.ndarray], count: in
     return _first(keyed, "query", "score DESC", count + 1).where("place > 1").select("trial", "vector").toArrow()
 
 
-def _calibrated(files: _Files, queries: np.ndarray, truth: pa.Table, recall: float) -> _Files:
-    """The fewest probes and the least footrule that reach the true neighbours; they share the allowed misses."""
-    pivots, trials = files.pivots, truth["trial"].to_numpy()
-    prefixes = pivots.prefixes(matrix(truth["vector"], queries.shape[1]))
-    orders = enumerate(pivots.orders(queries, pivots.horizon))
-    places = np.vstack([pivots.places(order)[prefixes[trials == trial]] for trial, order in orders])
-    if len(places) * (1 - recall) < 10:
-        return files
-    probes = np.quantile(places[:, : files.postings].min(axis=1), 1 - (1 - recall) * 3 / 4) + 1
-    radius = np.quantile(footrule(places), 1 - (1 - recall) / 4)
-    least = _LEAST_POSTINGS * len(pivots) / (files.starts[-1] - files.starts[0])
-    return replace(files, probes=min(math.ceil(max(probes, least)), pivots.horizon), radius=radius)
+def _first(table: DataFrame, group: str, order: str, count: int) -> DataFrame:
+    """Each group's first rows. Spark applies the limit before the shuffle too, so no group is gathered."""
+    return table.select("*", *named(place=f"row_number() {over([group], order)}")).where(f"place <= {count}")
 
 
-def _posted_rows(files: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for length in batch["length"].unique():
-            rows = batch.filter(pc.equal(batch["length"], length))
-            prefixes = unpacked_rows(rows["prefix"], np.uint16)
-            packs = np.sort(files.value[length.as_py()].packs_of_rows(rows["id"].to_numpy(), prefixes))
-            is_new = np.diff(packs, prepend=-1) > 0
-            offsets = np.append(0, np.cumsum(is_new.sum(axis=1)))
-            yield rows.append_column("packs", pa.ListArray.from_arrays(offsets, packs[is_new]))
+def _served(stored: DataFrame, requests: DataFrame, per_task: int, serve: Callable, schema: pa.Schema) -> DataFrame:
+    """Bring each request to its ``part`` of the stored rows. Only a part in great demand is copied."""
 
+    def served(rows: pa.Table, asking: pa.Table) -> pa.Table:
+        answers = list(serve(rows, asking)) if len(rows) and len(asking) else []
+        return pa.table(pa.RecordBatch.from_struct_array(pa.array(answers, pa.struct(schema))))
 
-def _routed_queries(files: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for length, rows in by_length(batch.select(["id", "vector"])):
-            if own := files.value.get(length):
-                orders = own.pivots.orders(matrix(rows["vector"], length), own.probes)
-                yield rows.append_column("packs", pa.array(list(map(own.packs_of_files, orders)), pa.list_(pa.int64())))
+    demand, total = checkpoint_and_measure(
+        requests.groupBy("part").agg(*named(replicas=f"ceil(count(*) / {per_task})")),
+        parts="coalesce(max(part), 0) + 1",
+        tasks="coalesce(sum(replicas), 1)",
+    )
+    replicas = Lookup(demand)
+
+    def in_tasks(side: DataFrame, replica: str) -> GroupedData:
+        dealt = replicas.join(side, "part").select(*side.columns, *named(replica=replica))
+        numbered = dealt.select(*side.columns, *named(task=f"int(replica * {total['parts']} + part)"))
+        return numbered.repartitionById(total["tasks"], "task").groupBy("task")
+
+    holders = in_tasks(stored, "explode(sequence(0L, replicas - 1))")
+    askers = in_tasks(requests, "pmod(xxhash64(vector), replicas)")
+    return holders.cogroup(askers).applyInArrow(served, from_arrow_schema(schema))
+
+
+def _with_packs(table: DataFrame, add_packs: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (part for batch in batches for part in add_packs(batch))
+
+    return table.mapInArrow(added, f"{table.schema.toDDL()}, packs array<bigint>")
+
+
+def _posted(files: Broadcast, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each row with the distinct packs of its postings."""
+    for length in batch["length"].unique():
+        rows = batch.filter(pc.equal(batch["length"], length))
+        prefixes = unpacked_rows(rows["prefix"], np.uint16)
+        packs = np.sort(files.value[length.as_py()].packs_of_rows(rows["id"].to_numpy(), prefixes))
+        is_new = np.diff(packs, prepend=-1) > 0
+        offsets = np.append(0, np.cumsum(is_new.sum(axis=1)))
+        yield rows.append_column("packs", pa.ListArray.from_arrays(offsets, packs[is_new]))
+
+
+def _routed(files: Broadcast, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each query with the packs of the files that it must read."""
+    for length, rows in by_length(batch):
+        if own := files.value.get(length):
+            orders = own.pivots.orders(matrix(rows["vector"], length), own.probes)
+            yield rows.append_column("packs", pa.array(list(map(own.packs_of_files, orders)), pa.list_(pa.int64())))
 
 
 def _ranked(files: Broadcast, k: int, pack: pa.Table, queries: pa.Table) -> Iterator[tuple]:
-    """Each query with the ids of the pack's postings that are worth reranking."""
+    """Each query with the ids of its candidates in the pack."""
     for length, asking in by_length(queries):
-        own, rows = files.value[length], pack.filter(pc.equal(pack["length"], length))
-        if not len(rows):
-            continue
-        ids, prefixes = rows["id"].to_numpy(), unpacked_rows(rows["prefix"], np.uint16)
-        members, turns = np.nonzero(own.packs_of_rows(ids, prefixes) == pack["part"][0].as_py())
-        by_file = prefixes[members, turns].argsort(kind="stable")
-        members, turns = members[by_file], turns[by_file]
-        starts = prefixes[members, turns].searchsorted(np.arange(len(own.pivots) + 1))
-        ids, prefixes = ids[members], prefixes[members]
-        least = max(k, _LEAST_RERANKED * len(ids) // (own.starts[-1] - own.starts[0]))
-        orders = own.pivots.orders(matrix(asking["vector"], length), own.pivots.horizon)
-        for query, order in zip(asking["id"].to_pylist(), orders):
-            probed = order[: own.probes]
-            if len(read := runs(starts[probed], starts[probed + 1] - starts[probed])):
-                places = own.pivots.places(order).take(prefixes.take(read, axis=0))
-                distances = footrule(places)
-                # A row may be read in each of its files, so that many postings stand for one row.
-                kth, deepest = (_smallest(distances, count * own.postings) for count in (k, least))
-                near = np.flatnonzero(distances <= max(min(own.radius, _SLACK * kth), deepest))
-                # It is reported only from the file that comes first in the query's order.
-                yield query, ids[read[near[places[near, : own.postings].argmin(axis=1) == turns[read[near]]]]]
-
-
-def _smallest(values: np.ndarray, place: int) -> int:
-    place = min(place, len(values)) - 1
-    return np.partition(values, place)[place]
+        if len(rows := pack.filter(pc.equal(pack["length"], length))):
+            postings = pack["part"][0].as_py(), rows["id"].to_numpy(), unpacked_rows(rows["prefix"], np.uint16)
+            candidates = files.value[length].candidates(*postings, matrix(asking["vector"], length), k)
+            yield from zip(asking["id"].to_pylist(), candidates)
 
 
 def _by_shard(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each list of candidates, split by the shards in which their vectors lie."""
     for batch in batches:
         ids = batch["ids"].flatten().to_numpy()
-        requests = pc.list_parent_indices(batch["ids"]).to_numpy() * shards + _scattered(ids) % shards
+        requests = pc.list_parent_indices(batch["ids"]).to_numpy() * shards + scattered(ids) % shards
         order = requests.argsort()
         cuts = np.flatnonzero(np.diff(requests[order], prepend=-1, append=-2))
         rows, parts = np.divmod(requests[order[cuts[:-1]]], shards)
@@ -325,6 +270,6 @@ def _reranked(k: int, shard: pa.Table, requests: pa.Table) -> Iterator[tuple]:
     for length, asking in by_length(requests):
         ids, rows = stored[length]["id"].to_numpy(), matrix(stored[length]["vector"], length)
         for query, row, wanted in zip(asking["query"].to_pylist(), matrix(asking["vector"], length), asking["ids"]):
-            places = ids.searchsorted(np.sort(wanted.values))
+            places = ids.searchsorted(np.unique(wanted.values))
             scores = cosines(rows[places], row)
             yield from ((query, ids[places[best]], scores[best]) for best in (-scores).argsort(kind="stable")[:k])

@@ -41,7 +41,7 @@ class Pivots:
     @property
     def horizon(self) -> int:
         """How many pivots a query puts in order."""
-        return min(len(self), max(len(self) // _HORIZON_SHARE, _LEAST_HORIZON))
+        return min(len(self), max(len(self) // _HORIZON_SHARE, _LEAST_HORIZON, self.prefix))
 
     def prefixes(self, rows: np.ndarray) -> np.ndarray:
         """For each row the numbers of its ``prefix`` nearest pivots, the nearest first."""
@@ -54,7 +54,7 @@ class Pivots:
 
     def places(self, order: np.ndarray) -> np.ndarray:
         """Each pivot's place in a query's ``order``."""
-        places = np.full(len(self), len(order), np.int32)
+        places = np.full(len(self), len(order), np.int16)
         places[order] = np.arange(len(order))
         return places
 
@@ -66,22 +66,24 @@ class Pivots:
 
 def footrule(places: np.ndarray) -> np.ndarray:
     """How far the pivots of each row's prefix have moved in all, given their ``places`` in a query's order."""
-    return np.einsum("ij->i", np.abs(places - np.arange(places.shape[1], dtype=places.dtype)))
+    return np.einsum("ij->i", np.abs(places - np.arange(places.shape[1], dtype=places.dtype)), dtype=np.int32)
 
 
-def greatest(values: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's ``count`` greatest values, the greatest first.
+def greatest(cosines: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's ``count`` greatest cosines in single precision, the greatest first.
 
     If that is a small share, the columns are first dealt into groups: the winners can only be in the
     ``count`` groups with the greatest maxima.
     """
-    members = math.isqrt(values.shape[1] // count)
-    if members < 4:
-        columns = values.argpartition(-min(count, values.shape[1]))[:, -count:]
-    else:
-        groups = values.shape[1] // members
-        best = greatest(values[:, : members * groups].reshape(len(values), members, groups).max(axis=1), count)
-        grouped = (best[:, None] + groups * np.arange(members)[:, None]).reshape(len(values), -1)
-        hopeful = np.hstack([grouped, np.tile(np.arange(members * groups, values.shape[1]), (len(values), 1))])
-        columns = np.take_along_axis(hopeful, np.take_along_axis(values, hopeful, 1).argpartition(-count)[:, -count:], 1)
-    return np.take_along_axis(columns, np.take_along_axis(values, columns, 1).argsort()[:, ::-1], 1)
+    height, width = cosines.shape
+    members, columns = math.isqrt(width // count), np.arange(width)
+    if members >= 4:
+        groups = width // members
+        best = greatest(cosines[:, : members * groups].reshape(height, members, groups).max(axis=1), count)
+        grouped = (best[:, None] + groups * np.arange(members)[:, None]).reshape(height, -1)
+        columns = np.hstack([grouped, np.tile(columns[members * groups :], (height, 1))])
+        cosines = np.take_along_axis(cosines, columns, 1)
+    # The bits of a distance sort like the distance. With the column behind them, no slow indirect sort is needed.
+    keys = np.abs(1 - cosines).astype(np.float32, copy=False).view(np.int32).astype(np.int64) << 32 | columns
+    keys.partition(min(count, width) - 1)
+    return np.sort(keys[:, :count]) & 0xFFFFFFFF

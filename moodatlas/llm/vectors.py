@@ -29,14 +29,18 @@ class Vectors:
     """A table of embeddings, with each set of equal vectors under one label reduced to its smallest key.
 
     ``keys`` has every ``id``. ``distinct`` has the ``id``, ``label``, ``vector`` and number of ``copies``
-    of each set, and ``others`` leads each further ``id`` of a set to that ``first`` one. ``sizes`` is by length.
+    of each set, and ``sizes`` counts those by length. If there are copies, ``others`` leads each further
+    ``id`` of a set to the ``first``.
     """
 
     keys: DataFrame
     distinct: DataFrame
-    others: DataFrame
+    others: DataFrame | None
     sizes: dict[int, Size]
 
+    def __len__(self) -> int:
+        return sum(size.rows for size in self.sizes.values())
+
     @classmethod
     def of(cls, table: DataFrame, key: str, vector: str, label: str | None = None) -> "Vectors":
         """Rows with a null key are left out. Those with a null label or a vector without direction are only keys.
@@ -60,7 +64,7 @@ class Vectors:
         totals = by_label.groupBy("length").agg(*named(rows="sum(count)", largest="max(count)")).collect()
         sizes = {length: Size(*size) for length, *size in sorted(totals)}
         if found["usable_rows"] == sum(size.rows for size in sizes.values()):
-            return cls(keys.select("id"), distinct, keys.select("id", *named(first="id")).limit(0), sizes)
+            return cls(keys.select("id"), distinct, None, sizes)
 
         in_crowds = join_salted(members, checkpoint(sets.where("copies > 1")), "content", "left")
         contested = checkpoint(in_crowds.where("rows > 1 OR copies > 1").select("id", "first", "copies"))
@@ -79,12 +83,13 @@ class Vectors:
     def sample(self, size: int, seed: int, components: int = 1 << 24) -> dict[int, np.ndarray]:
         """By length, at most ``size`` unit vectors in all, and at most ``components`` numbers if there are several."""
         size = max(1, min(size, components // max(self.sizes, default=1)))
-        rows = sum(known.rows for known in self.sizes.values())
-        chosen = bounded_sample(self.distinct.select("id", "vector"), size, "id", seed, rows).toArrow()
+        chosen = bounded_sample(self.distinct.select("id", "vector"), size, "id", seed, len(self)).toArrow()
         return {length: unit(matrix(part["vector"], length)) for length, part in by_length(chosen)}
 
     def to_every_copy(self, results: DataFrame) -> DataFrame:
         """``results``, one row per distinct ``id`` at most, and the same row under the key of each further copy."""
+        if self.others is None:
+            return results
         counts = self.others.groupBy("first").agg(*named(copies="count(*)"))
         shared = checkpoint(counts.join(results.withColumnRenamed("id", "first").hint("merge"), "first"))
         return results.unionByName(join_salted(self.others, shared, "first").drop("first", "copies"))

@@ -45,7 +45,7 @@ def test_recall_on_the_stored_embeddings(spark, data_dir):
 
 @given(st.integers(1, 700), st.integers(1, 40))
 def test_the_greatest_columns_are_those_of_a_full_sort(columns, count):
-    values = np.random.default_rng(columns).random((3, columns))
+    values = np.random.default_rng(columns).permuted(np.tile(np.linspace(-1, 1, columns), (3, 1)), axis=1)
     assert greatest(values, count).tolist() == (-values).argsort()[:, :count].tolist()
 
 
@@ -59,9 +59,21 @@ def test_recall_across_packs_and_shards_with_a_crowd(spark):
     assert recall_of(found, all_cosines(vectors), range(0, 6000, 50), 5) >= 0.95
 
 
+def test_a_nearby_crowd_does_not_hide_a_closer_vector(spark):
+    random = np.random.default_rng(3)
+    vectors = unit(random.standard_normal((3000, 64)))
+    vectors[1000:1100] = turned(np.tile(vectors[1000], (100, 1)), 0.999, random)
+    vectors[:40] = turned(np.tile(vectors[1000], (40, 1)), 0.45, random)
+    vectors[40:80] = turned(vectors[:40], 0.6, random)
+    table = frame(spark, "embeddings", list(enumerate(vectors.tolist())))
+    found = rows_of(PermutationIndex.build(table).search(table.where("vec_id < 40"), 1))
+    assert recall_of(found, all_cosines(vectors), range(40), 1) == 1
+
+
 def test_a_query_reads_few_postings_in_few_packs(spark):
     random = np.random.default_rng(1)
-    vectors = unit(random.standard_normal((40, 32))[np.arange(80_000) % 40] + 0.5 * random.standard_normal((80_000, 32)))
+    topics = random.standard_normal((40, 32))
+    vectors = unit(topics[np.arange(80_000) % 40] + 0.5 * random.standard_normal((80_000, 32)))
     table = frame(spark, "embeddings", list(enumerate(vectors.tolist())))
     index = PermutationIndex.build(table, pack_size=20_000)
     files = index.files.value[32]
@@ -81,7 +93,8 @@ def test_copies_are_searched_once_and_found_under_their_smallest_keys(spark):
     assert index.prefixes.count() == 300
     found = sorted(rows_of(index.search(table.where("vec_id % 3 > 0"), 3)))
     copies = [n for n, _ in rows if n % 3]
-    assert found == [(n, rank, m, 1.0) for n in copies for rank, m in enumerate([m for m in copies[:4] if m != n][:3], 1)]
+    firsts = {n: [m for m in copies[:4] if m != n][:3] for n in copies}
+    assert found == [(n, rank, m, 1.0) for n in copies for rank, m in enumerate(firsts[n], 1)]
 
 
 def test_every_length_is_compared_with_its_own(spark):
@@ -108,6 +121,12 @@ def test_ties_few_candidates_and_unusable_vectors_in_a_search(spark):
     assert_rows(found, [(0, 1, 4, 1.0), (0, 2, 9, 1.0), (0, 3, 2, -1.0)])
 
 
+def test_a_repeated_key_names_the_same_vector_in_any_order(spark):
+    rows = [(1, [1, 0], 0), (1, [0, 1], 0), (1, None, 0), (2, [1, 0.1], 0), (3, [0.1, 1], 0)]
+    found = [sorted(rows_of(embedding_classes(frame(spark, "embeddings", rows[::step]), 0.93))) for step in (1, -1)]
+    assert found[0] == found[1] and sorted(n_links for _, n_links, *_ in found[0]) == [0, 1, 1]
+
+
 def test_the_rotation_lowers_the_loss_and_balances_the_bits():
     points = np.random.default_rng(0).standard_normal((2000, 16)) * np.geomspace(0.2, 2, 16)
     start, learnt = (learn_rotation(points, np.random.default_rng(1), steps) for steps in (0, 20))
