@@ -5,10 +5,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from moodatlas.functions.sql import named, quoted
 from moodatlas.sources.tables import FACTOR_TYPES
 
 _KNOWN_TYPES = {"area_id": "bigint", "code": "string", **FACTOR_TYPES}
-_CSV = {"header": "true", "escape": '"', "enforceSchema": "false"}
+# Each of these types can hold the values of those before it.
+_WIDENING = ("int", "bigint", "double", "string")
+_MALFORMED = "_malformed"
+_CSV = {"header": "true", "escape": '"', "enforceSchema": "false", "columnNameOfCorruptRecord": _MALFORMED}
 
 
 def clean_name(header: str) -> str:
@@ -19,23 +23,46 @@ def clean_name(header: str) -> str:
 def read_factors(spark: SparkSession, path: str) -> DataFrame:
     """Read factor files with cleaned names and inferred numbers; empty fields are null.
 
-    The files must agree in their headers. They are split among tasks, unless a quoted value runs
-    over the end of a line.
+    The files must agree in their headers. One pass finds the types, and a column that holds anything
+    but numbers stays text. The files are split among tasks, unless a quoted value runs over the end
+    of a line.
     """
-    open_quotes = spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""")
-    options = {**_CSV, "multiLine": open_quotes.count() > 0}
-    inferred = spark.read.options(**options).csv(path, inferSchema=True).schema
-    schema = T.StructType([T.StructField(field.name, _settled_type(field)) for field in inferred])
+    options = _CSV
+    schema, has_broken_lines = _inspect(spark, path, options)
+    if has_broken_lines and not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty():
+        options = {**_CSV, "multiLine": "true"}
+        schema, _ = _inspect(spark, path, options)
     return spark.read.options(**options).csv(path, schema).toDF(*map(clean_name, schema.names))
 
 
-def _settled_type(inferred: T.StructField) -> T.DataType:
+def _inspect(spark: SparkSession, path: str, options: dict[str, str]) -> tuple[T.StructType, bool]:
+    """The files' schema, and whether any record looks like a part of one: too short or long, or with a quote left."""
+    header = spark.read.options(**options).csv(path).schema
+    texts = spark.read.options(**options).csv(path, T.StructType([*header]).add(_MALFORMED, "string"))
+    cells = list(map(quoted, header.names))
+    widths, has_broken_lines = texts.agg(
+        *named(
+            widths=f"array({', '.join(f'max({_narrowest(cell)})' for cell in cells)})",
+            broken=f"""any({_MALFORMED} IS NOT NULL OR contains(concat_ws('', {", ".join(cells)}), '"'))""",
+        )
+    ).first()
+    fields = [T.StructField(name, _settled_type(name, width)) for name, width in zip(header.names, widths)]
+    return T.StructType(fields), bool(has_broken_lines)
+
+
+def _narrowest(cell: str) -> str:
+    """A formula for the place in ``_WIDENING`` of the first type that holds a cell."""
+    whole = f"if({cell} RLIKE '^[+-]?[0-9]+$', try_cast({cell} AS bigint), NULL)"
+    return f"""CASE WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0 WHEN {whole} IS NOT NULL THEN 1
+        WHEN try_cast({cell} AS double) IS NOT NULL THEN 2 WHEN {cell} IS NOT NULL THEN 3 END"""
+
+
+def _settled_type(header: str, width: int | None) -> T.DataType:
     """Give known columns their usual type, whatever these files happen to hold.
 
     A code such as ``01`` thus stays text, and an empty factor is still a number. Only fractions in
     a usually whole column keep their inferred type, so that they are not lost.
     """
-    known = _KNOWN_TYPES.get(clean_name(inferred.name))
-    if known is None or (known == "int" and isinstance(inferred.dataType, (T.DoubleType, T.LongType))):
-        return inferred.dataType
-    return T.DataType.fromDDL(known)
+    known, inferred = _KNOWN_TYPES.get(clean_name(header)), _WIDENING[-1 if width is None else width]
+    is_wider = known == "int" and inferred in ("bigint", "double")
+    return T.DataType.fromDDL(inferred if known is None or is_wider else known)

@@ -203,6 +203,23 @@ def test_factor_files_get_clean_names_and_types(spark, tmp_path):
     assert_rows(factors, [("01", 100, 58, None, 1.5), (None, 93, None, None, 2)])
 
 
+def test_factor_types_hold_the_widest_value_of_any_file(spark, tmp_path):
+    header = "small,large,real,word,empty,sun%,clear.days\n"
+    (tmp_path / "a.csv").write_text(header + "1,1,1,1,,1,1\n")
+    (tmp_path / "b.csv").write_text(header + '-2147483648,2147483648,1e3,"say ""x""",,2.5,NA\n')
+    factors = read_factors(spark, str(tmp_path))
+    assert [kind for _, kind in factors.dtypes] == ["int", "bigint", "double", "string", "string", "double", "int"]
+    assert_rows(factors, [(1, 1, 1, "1", None, 1, 1), (-(2**31), 2**31, 1000, 'say "x"', None, 2.5, None)])
+
+
+@pytest.mark.parametrize("note", ["a\nb", "a\n", "\nb", "a,1\n2,b", "\n"])
+@pytest.mark.parametrize("header", ["note,rain", "rain,note", "note"])
+def test_a_line_break_is_noticed_wherever_a_factor_file_has_it(spark, tmp_path, header, note):
+    (tmp_path / "a.csv").write_text(f"{header}\n" + header.replace("rain", "7").replace("note", f'"{note}"') + "\n")
+    expected = tuple({"note": note, "rain": 7}[name] for name in header.split(","))
+    assert_rows(read_factors(spark, str(tmp_path)), [expected])
+
+
 def test_the_state_store_fetches_whole_names_from_their_own_files(spark, tmp_path):
     names = ["Velmora", "West Velmora", "velmora ", "É/..", "È/..", "", None, "VELMORA"]
     scores = table_of(spark, [(i, name, i or math.nan) for i, name in enumerate(names)], SCHEMAS["scores"])
