@@ -14,7 +14,7 @@ step is planned from: sums of products, and the current values of one fixed, bou
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -69,12 +69,18 @@ def impute_repeatedly(
     times: int = 5,
     sweeps: int = 5,
     donors: int = 5,
+    draw_coefficients: bool = False,
     seed: int = 0,
 ) -> DataFrame:
-    """Independent results of :func:`impute`, numbered from 1 in the column ``imputation``."""
+    """Independent results of :func:`impute`, numbered from 1 in the column ``imputation``.
+
+    With ``draw_coefficients``, donors are still predicted by the fitted regression, but gaps by one drawn
+    from its posterior. The results then also differ by what is unknown about the regression, as they
+    must if standard errors are to be pooled from them. The draws cost no further pass or shuffle.
+    """
     if times < 1:
         raise ValueError("The number of imputations must be positive.")
-    problem = _Problem(rows, key, columns, predictors, sweeps, donors, seed)
+    problem = _Problem(rows, key, columns, predictors, sweeps, donors, seed, draw_coefficients)
     return problem.completed(_fills_by_ranges(problem, times) if problem.targets else None, times)
 
 
@@ -125,7 +131,10 @@ class _Variables:
 
 @dataclass(frozen=True)
 class _Step:
-    """Filling one column once. A row's random numbers are the fractions of multiples of its ticket."""
+    """Filling one column once. A row's random numbers are the fractions of multiples of its ticket.
+
+    ``deviation`` is what the regression for the gaps adds to the donors' intercept and to each slope.
+    """
 
     target: int
     donors: int
@@ -133,10 +142,17 @@ class _Step:
     slopes: np.ndarray
     jitter_multiple: float
     pick_multiple: float
+    deviation: np.ndarray | None = None
 
     def predictions(self, rows: np.ndarray) -> np.ndarray:
         """Summed column by column, so that a row gets the same bits in every block and on the driver."""
-        fitted = sum(slope * (x - mean) for slope, x, mean in zip(self.slopes, rows["x"].T, self.mean))
+
+        def weighted(slopes: np.ndarray) -> np.ndarray:
+            return sum(slope * (x - mean) for slope, x, mean in zip(slopes, rows["x"].T, self.mean))
+
+        fitted = weighted(self.slopes)
+        if self.deviation is not None:
+            fitted += rows["gaps"][:, self.target] * (self.deviation[0] + weighted(self.deviation[1:]))
         return fitted + _JITTER * np.modf(rows["ticket"] * self.jitter_multiple)[0]
 
     def offers(self, rows: np.ndarray, predictions: np.ndarray) -> np.ndarray:
@@ -193,7 +209,7 @@ class _Ranges:
 class _Problem:
     """A stored table, its variables, and the column that each step fills."""
 
-    def __init__(self, rows, key, columns, predictors, sweeps, donors, seed):
+    def __init__(self, rows, key, columns, predictors, sweeps, donors, seed, draw_coefficients=False):
         if min(sweeps, donors) < 1:
             raise ValueError("The numbers of sweeps and donors must be positive.")
         self._cells = cells = [f"double({finite(quoted(name))})" for name in [*columns, *predictors]]
@@ -206,6 +222,7 @@ class _Problem:
             sd=_array(f"coalesce(nullif(float(stddev_pop({cell})), 0), 1)" for cell in cells),
         )
         self._key, self._seed, self._columns, self._donors = quoted(key), seed, columns, donors
+        self._draw_seed = seed % 2**64 if draw_coefficients else None
         self.size, self.variables = found["size"], _Variables(np.array(found["mean"]), np.array(found["sd"]))
         self.targets = [i for i in range(len(columns)) if 0 < found["observed"][i] < self.size] * sweeps
 
@@ -237,11 +254,17 @@ class _Problem:
 
     def solver(self):
         """:func:`_solve` for this problem, in a form that can be sent to a task."""
-        return partial(_solve, self.variables, self.targets, self._donors)
+        return partial(_solve, self.variables, self.targets, self._donors, self._draw_seed)
 
 
 def _solve(
-    variables: _Variables, targets: list[int], donors: int, imputation: int, number: int, sums: np.ndarray
+    variables: _Variables,
+    targets: list[int],
+    donors: int,
+    draw_seed: int | None,
+    imputation: int,
+    number: int,
+    sums: np.ndarray,
 ) -> _Step:
     """Step ``number`` from the table's :meth:`_Variables.sums`. Rounding hides the order in which they were added."""
     target, sums = targets[number], sums.reshape(len(variables.mean) + 1, -1)
@@ -250,7 +273,18 @@ def _solve(
     slopes, others = np.zeros(len(means)), np.arange(len(means)) != target
     slopes[others] = np.linalg.solve(covariance[np.ix_(others, others)], covariance[others, target])
     multiples = np.random.default_rng([imputation, number]).uniform(1e3, 1e4, 2)
-    return _Step(target, donors, variables.mean, slopes.round(7) / variables.sd, *multiples)
+    step = _Step(target, donors, variables.mean, slopes.round(7) / variables.sd, *multiples)
+    if draw_seed is None:
+        return step
+
+    # Under a flat prior the residual variance is inverse chi-squared, and given it the coefficients are normal.
+    random, tilts = np.random.default_rng([imputation, number, draw_seed, 1]), np.zeros(len(means))
+    unexplained = max(covariance[target, target] - _RIDGE - slopes @ covariance[:, target], 0)
+    scale = math.sqrt(unexplained / random.chisquare(max(sums[0, 0] - len(means), 1)))
+    root = np.linalg.cholesky(covariance[np.ix_(others, others)])
+    tilts[others] = scale * np.linalg.solve(root.T, random.standard_normal(len(root)))
+    deviation = np.append(scale * random.standard_normal() - tilts @ means, tilts)
+    return replace(step, deviation=deviation.round(7) / np.append(1, variables.sd))
 
 
 def _fills_by_ranges(problem: _Problem, times: int) -> DataFrame:

@@ -7,6 +7,7 @@ from moodatlas.functions.numeric import clamp, finite
 from moodatlas.functions.sql import named
 from moodatlas.operators.correlation import complete_rows, correlations, member_correlations
 from moodatlas.operators.imputation import impute, impute_repeatedly, impute_summary
+from moodatlas.operators.pooling import pooled_means
 from moodatlas.operators.quantiles import profile_columns
 from moodatlas.operators.ranking import with_colour_classes
 from moodatlas.operators.regions import with_factors
@@ -73,6 +74,18 @@ def pooled_imputed_correlation(
     return observed.join(spread, ["var_a", "var_b"], "left").where("var_a < var_b")
 
 
+def pooled_state_factors(
+    spark: SparkSession, data_dir: str, times: int = 5, level: float = 0.95, seed: int = 0
+) -> DataFrame:
+    """Estimate each state's living conditions from its areas, with intervals that allow for the gaps.
+
+    There is a row for every code and factor; the areas without a code form one group.
+    """
+    areas = load(spark, data_dir, "area_factors")
+    completed = impute_repeatedly(areas, "area_id", FACTORS, times=times, draw_coefficients=True, seed=seed)
+    return pooled_means(completed, FACTORS, ["code"], level).withColumnRenamed("variable", "factor")
+
+
 def imputation_holdout(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Hide one known factor per area, impute it, and compare the error with that of the mean.
 
