@@ -110,6 +110,33 @@ def verify(proved: DataFrame, leaf: Column) -> DataFrame:
     return proved.withColumn("folded_root", folded).withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
 
+def audit(rows: DataFrame, fields: Sequence[str], proofs: DataFrame, root: str, *, key: str = "doc_id") -> DataFrame:
+    """Hold a copy of the dataset against the published ``proofs``, trusting nothing but the ``root``.
+
+    Each ``key`` on either side gets one row, null keys together, with the number of its rows that are
+    ``intact``, ``missing`` from the copy and ``unlisted`` in the manifest. Its ``status`` is ``intact`` if
+    all are, ``altered`` if some are missing and others unlisted, and else ``missing`` or ``unlisted``.
+
+    Repeated rows each count, and other columns are ignored. A proof that does not lead to the root lists
+    nothing. A row that was removed or repeated together with its proof shows only in a rebuilt root.
+    Digests are counted before they move, and nothing is joined.
+    """
+    proved = verify(proofs.withColumn("root", F.lit(root)), F.col("leaf")).where("verified")
+    published = proved.select(*named(key=quoted(key), leaf="leaf", is_copy="false"))
+    leaf = leaf_digest([F.col(quoted(field)) for field in fields])
+    status = """CASE WHEN missing > 0 AND unlisted > 0 THEN 'altered' WHEN missing > 0 THEN 'missing'
+        WHEN unlisted > 0 THEN 'unlisted' ELSE 'intact' END"""
+    return (
+        published.union(rows.select(quoted(key), leaf, F.lit(True)))
+        .groupBy("key", "leaf")
+        .agg(*named(due="count_if(NOT is_copy)", held="count_if(is_copy)"))
+        .select("*", *named(matched="least(due, held)"))
+        .groupBy("key")
+        .agg(*named(intact="sum(matched)", missing="sum(due - matched)", unlisted="sum(held - matched)"))
+        .select("*", *named(status=status))
+    )
+
+
 @dataclass(frozen=True)
 class _Forest:
     """Trees, stored as one table of sibling runs per level: ``tree``, ``run``, ``children`` and ``is_top``."""

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from moodatlas.llm.merkle import MerkleManifest, leaf_digest, verify
+from moodatlas.llm.merkle import MerkleManifest, audit, leaf_digest, verify
 from tests.llm import plain_merkle
 from tests.llm.support import CLASHING, ODD_TEXTS, assert_clashing_columns_survive, frame, with_clashing_columns
 from tests.support import physical_plan, rows_of
@@ -53,6 +53,32 @@ def test_only_unchanged_rows_pass_their_published_proofs(spark, tmp_path):
     assert sorted(row.n_chars for row in checked.collect() if not row.verified) == [4, 21, 99]
 
 
+def test_an_audit_names_what_became_of_every_key(spark):
+    rows = [(n, text, None, "a") for n, text in enumerate(ODD_TEXTS)] + [(None, "twin")] * 3 + [(9, "twin")] * 2
+    manifest = MerkleManifest.build(frame(spark, "documents", rows), FIELDS)
+    proofs, root = manifest.proofs().checkpoint(), manifest.root()
+
+    def audited(copy: list[tuple], published=proofs) -> dict:
+        found = audit(with_clashing_columns(frame(spark, "documents", copy)), FIELDS, published, root)
+        return {key: tuple(rest) for key, *rest in rows_of(found)}
+
+    # Damage made up for the test: a null text becomes empty, a row and a twin go, one is doubled and one is new.
+    damaged = [(0, "", None, "a"), *rows[2:7], rows[2], *rows[8:], (8, "new")]
+    assert audited(damaged) == {
+        0: (0, 1, 1, "altered"),
+        1: (0, 1, 0, "missing"),
+        2: (1, 0, 1, "unlisted"),
+        **dict.fromkeys(range(3, 7), (1, 0, 0, "intact")),
+        8: (0, 0, 1, "unlisted"),
+        9: (2, 0, 0, "intact"),
+        None: (2, 1, 0, "missing"),
+    }
+    forged = MerkleManifest.build(frame(spark, "documents", damaged), FIELDS).proofs()
+    assert {status for *_, status in audited(damaged, forged).values()} == {"unlisted"}
+    assert {status for *_, status in audited([]).values()} == {"missing"}
+    assert audited([], proofs.limit(0)) == {}
+
+
 def test_extra_columns_and_empty_tables(spark):
     table = with_clashing_columns(frame(spark, "documents", documents({"a": 3}))).selectExpr("*", "1 AS root")
     proofs = MerkleManifest.build(table, FIELDS, keep=[*CLASHING, "root"]).proofs()
