@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from moodatlas.checkpoints import checkpoint, checkpoint_and_measure
 from moodatlas.functions.sql import named, over
+from moodatlas.llm.id_lists import packed_ids, unpacked_ids
 from moodatlas.llm.inverted_files import SCATTERED_ID, InvertedFiles, scattered
 from moodatlas.llm.pivots import MOST_PIVOTS, Pivots, greatest
 from moodatlas.llm.vectors import Vectors, by_length, cosines, matrix, packed_rows, unit, unpacked_rows
 from moodatlas.operators.joins import Lookup
 from moodatlas.session import shared_with_tasks, side_by_side
 
-_CANDIDATES = pa.schema({"query": pa.int64(), "ids": pa.list_(pa.int64())})
+_CANDIDATES = pa.schema({"query": pa.int64(), "wanted": pa.binary()})
 _NEIGHBOURS = pa.schema({"query": pa.int64(), "first": pa.int64(), "score": pa.float64()})
+_REQUESTS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -114,18 +117,7 @@ class PermutationIndex:
         posted = _with_packs(self.prefixes, partial(_posted, self.files))
         in_packs = [table.select("*", *named(part="explode(packs)")).drop("packs") for table in (posted, routed)]
         candidates = _served(*in_packs, queries_per_task, partial(_ranked, self.files, depth), _CANDIDATES)
-
-        components = sum(length * size.rows for length, size in self.vectors.sizes.items())
-        shards = max(1 + components // shard_components, queries.sparkSession.sparkContext.defaultParallelism)
-        requests = checkpoint(
-            candidates.mapInArrow(partial(_by_shard, shards), "query bigint, part bigint, ids array<bigint>")
-            .repartition("query")
-            .groupBy("query", "part")
-            .agg(*named(ids="flatten(collect_list(ids))"))
-            .join(routed.select(*named(query="id"), "vector").hint("merge"), "query")
-        )
-        stored = self.vectors.distinct.select("id", "vector", *named(part=f"{SCATTERED_ID} % {shards}"))
-        found = _served(stored, requests, queries_per_task, partial(_reranked, depth), _NEIGHBOURS)
+        found = self._exact_scores(candidates, routed, depth, shard_components)
         others = f"slice(filter(nearest, other -> other.vec_id != id OR {not exclude_self}), 1, {k})"
         return (
             asked.to_every_copy(self._nearest_keys(found, depth))
@@ -133,9 +125,28 @@ class PermutationIndex:
             .select(*named(query_id="id", rank="pos + 1"), "col.vec_id", "col.score")
         )
 
+    def _exact_scores(self, candidates: DataFrame, queries: DataFrame, depth: int, shard_components: int) -> DataFrame:
+        """Each query's ``depth`` best candidates in each shard of the vectors.
+
+        Shards are cut by a hash of the id, so a crowd's candidates fall evenly on them. A task holds one
+        shard while the requests stream past it, so every vector moves once, however many queries there are.
+        """
+        components = sum(length * size.rows for length, size in self.vectors.sizes.items())
+        shards = max(1 + components // shard_components, queries.sparkSession.sparkContext.defaultParallelism)
+        asking = candidates.withColumnRenamed("query", "id").join(queries.select("id", "vector").hint("merge"), "id")
+        requests = asking.mapInArrow(partial(_by_shard, shards), f"{asking.schema.toDDL()}, part bigint")
+        return (
+            self.vectors.distinct.select("id", "vector", *named(part=f"{SCATTERED_ID} % {shards}"))
+            .unionByName(requests, allowMissingColumns=True)
+            .repartitionById(shards, F.col("part").cast("int"))
+            .sortWithinPartitions(F.col("wanted").isNotNull())
+            .mapInArrow(partial(_reranked, depth), from_arrow_schema(_NEIGHBOURS))
+        )
+
     def _nearest_keys(self, found: DataFrame, depth: int) -> DataFrame:
         """Per query ``id``, its ``depth`` ``nearest`` keys, where equal vectors count under each of theirs."""
-        best, keys = _first(found, "query", "score DESC, first", depth), "first"
+        # Tasks may round a near tie of two pivots differently, and then both report a row.
+        best, keys = _first(found, "query", "score DESC, first", depth, "dense_rank").distinct(), "first"
         if self.vectors.others is not None:
             more = _first(self.vectors.others, "first", "id", depth).groupBy("first").agg(*named(more="array_agg(id)"))
             best, keys = Lookup(more).join(best, "first", "left"), "explode(coalesce(more, array()) || array(first))"
@@ -188,9 +199,9 @@ def _true_neighbours(vectors: Vectors, queries: dict[int, np.ndarray], count: in
     return _first(keyed, "query", "score DESC", count + 1).where("place > 1").select("trial", "vector").toArrow()
 
 
-def _first(table: DataFrame, group: str, order: str, count: int) -> DataFrame:
+def _first(table: DataFrame, group: str, order: str, count: int, numbering: str = "row_number") -> DataFrame:
     """Each group's first rows. Spark applies the limit before the shuffle too, so no group is gathered."""
-    return table.select("*", *named(place=f"row_number() {over([group], order)}")).where(f"place <= {count}")
+    return table.select("*", *named(place=f"{numbering}() {over([group], order)}")).where(f"place <= {count}")
 
 
 def _served(stored: DataFrame, requests: DataFrame, per_task: int, serve: Callable, schema: pa.Schema) -> DataFrame:
@@ -198,7 +209,7 @@ def _served(stored: DataFrame, requests: DataFrame, per_task: int, serve: Callab
 
     def served(rows: pa.Table, asking: pa.Table) -> pa.Table:
         answers = list(serve(rows, asking)) if len(rows) and len(asking) else []
-        return pa.table(pa.RecordBatch.from_struct_array(pa.array(answers, pa.struct(schema))))
+        return pa.table(_batch_of(answers, schema))
 
     demand, total = checkpoint_and_measure(
         requests.groupBy("part").agg(*named(replicas=f"ceil(count(*) / {per_task})")),
@@ -249,27 +260,49 @@ def _ranked(files: Broadcast, k: int, pack: pa.Table, queries: pa.Table) -> Iter
         if len(rows := pack.filter(pc.equal(pack["length"], length))):
             postings = pack["part"][0].as_py(), rows["id"].to_numpy(), unpacked_rows(rows["prefix"], np.uint16)
             candidates = files.value[length].candidates(*postings, matrix(asking["vector"], length), k)
-            yield from zip(asking["id"].to_pylist(), candidates)
+            answers = zip(asking["id"].to_pylist(), candidates)
+            yield from ((query, packed_ids(ids)) for query, ids in answers if len(ids))
 
 
 def _by_shard(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each list of candidates, split by the shards in which their vectors lie."""
+    """The neighbouring lists of each query, pooled and then split by the shards in which their vectors lie."""
+    for batch in filter(len, batches):
+        queries, lists, requests = batch["id"].to_numpy(), batch["wanted"].to_pylist(), []
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(queries)) + 1, len(batch)]):
+            ids = np.concatenate(list(map(unpacked_ids, lists[start:end])))
+            parts = scattered(ids) % shards
+            order = parts.argsort()
+            for places in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
+                requests.append((start, packed_ids(ids[places]), parts[places[0]]))
+        for some in batched(requests, _REQUESTS_AT_ONCE):
+            rows, wanted, parts = map(pa.array, zip(*some))
+            vectors = batch["vector"].take(rows)
+            yield pa.record_batch({"id": batch["id"].take(rows), "wanted": wanted, "vector": vectors, "part": parts})
+
+
+def _reranked(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The answers to a shard's requests, all of which follow its rows."""
+    rows, shard = [], None
     for batch in batches:
-        ids = batch["ids"].flatten().to_numpy()
-        requests = pc.list_parent_indices(batch["ids"]).to_numpy() * shards + scattered(ids) % shards
-        order = requests.argsort()
-        cuts = np.flatnonzero(np.diff(requests[order], prepend=-1, append=-2))
-        rows, parts = np.divmod(requests[order[cuts[:-1]]], shards)
-        lists = pa.ListArray.from_arrays(cuts, ids[order])
-        yield pa.record_batch({"query": batch["query"].take(rows), "part": parts, "ids": lists})
+        if held := batch["wanted"].null_count:
+            rows.append(batch[:held])
+        if held < len(batch):
+            shard = shard or {
+                length: (own["id"].to_numpy(), matrix(own["vector"], length))
+                for length, own in by_length(pa.Table.from_batches(rows).sort_by("id"))
+            }
+            yield _batch_of(list(_best(k, shard, batch[held:])), _NEIGHBOURS)
 
 
-def _reranked(k: int, shard: pa.Table, requests: pa.Table) -> Iterator[tuple]:
+def _best(k: int, shard: dict[int, tuple[np.ndarray, np.ndarray]], requests: pa.RecordBatch) -> Iterator[tuple]:
     """Each query with the id and the cosine of its ``k`` best candidates in the shard."""
-    stored = dict(by_length(shard.sort_by("id")))
     for length, asking in by_length(requests):
-        ids, rows = stored[length]["id"].to_numpy(), matrix(stored[length]["vector"], length)
-        for query, row, wanted in zip(asking["query"].to_pylist(), matrix(asking["vector"], length), asking["ids"]):
-            places = ids.searchsorted(np.unique(wanted.values))
+        ids, rows = shard[length]
+        for query, row, wanted in zip(asking["id"].to_pylist(), matrix(asking["vector"], length), asking["wanted"]):
+            places = ids.searchsorted(np.unique(unpacked_ids(wanted.as_py())))
             scores = cosines(rows[places], row)
             yield from ((query, ids[places[best]], scores[best]) for best in (-scores).argsort(kind="stable")[:k])
+
+
+def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

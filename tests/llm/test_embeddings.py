@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from moodatlas.llm import queries
 from moodatlas.llm.binary_codes import HammingTables, learn_rotation
 from moodatlas.llm.embedding_dedup import embedding_classes
+from moodatlas.llm.id_lists import packed_ids, unpacked_ids
 from moodatlas.llm.permutation_index import PermutationIndex
 from moodatlas.llm.pivots import greatest
 from moodatlas.llm.vectors import unit
@@ -49,6 +50,25 @@ def test_the_greatest_columns_are_those_of_a_full_sort(columns, count):
     assert greatest(values, count).tolist() == (-values).argsort()[:, :count].tolist()
 
 
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300), min_size=1))
+def test_packed_ids_come_back_in_order(ids):
+    assert unpacked_ids(packed_ids(np.array(ids, np.int64))).tolist() == sorted(ids)
+
+
+def test_close_ids_take_few_bytes_however_large_they_are():
+    assert len(packed_ids(2**62 + 50_000 * np.arange(1000))) < 2100
+
+
+def test_neighbours_do_not_depend_on_shards_or_batches(spark):
+    vectors = np.random.default_rng(4).standard_normal((1500, 16))
+    table = frame(spark, "embeddings", [((n - 700) << 50, vector) for n, vector in enumerate(vectors.tolist())])
+    index, asked = PermutationIndex.build(table), table.where("vec_id % 7 = 0")
+    at_once = sorted(rows_of(index.search(asked, 5)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert sorted(rows_of(index.search(asked, 5, shard_components=1000))) == at_once
+    assert len(at_once) == 5 * asked.count()
+
+
 def test_recall_across_packs_and_shards_with_a_crowd(spark):
     random = np.random.default_rng(0)
     vectors = unit(random.standard_normal((6000, 64)))
