@@ -60,6 +60,7 @@ _NAME_FEATURES = 8
 _AMOUNTS = (1, 25, 60)
 _SIZES = (2, 4, 8, 16, 40, 100)
 _SHARES = (0.01, 0.3, 0.6, 0.95)
+_LONGEST_TAGLINE = 40
 
 
 class _Context(NamedTuple):
@@ -136,6 +137,7 @@ class _Layout:
         lineage = list(self.headline.element.lineage()) if self.headline else [self._page]
         self._spine = dict(zip(lineage, [None, *lineage]))
         self._shown, self._has_main, self._relations, self._placements = shown, bool(main), {}, {}
+        self._chapters = _chapters(page)
         self._relate({"shared": lineage[0], "around main": main})
 
         following = page.blocks[page.blocks.index(self.headline) if self.headline else 0 :]
@@ -183,8 +185,12 @@ class _Layout:
 
         headings = (block for block in page.blocks if block.element.box.name in ("h1", "h2"))
         candidates = [block for block in headings if likelihood(block)[0]]
-        # Of equally likely ones, a first heading of a few words is taken for the name of the site.
-        return max(candidates, key=lambda block: (likelihood(block), block.words > 3), default=None)
+        told = _prose_under_headings(page) if len(candidates) > 1 else Counter()
+
+        def is_site_name(block: Block) -> bool:
+            return block.words <= 3 and told[block] <= _LONGEST_TAGLINE
+
+        return max(candidates, key=lambda block: (likelihood(block), not is_site_name(block)), default=None)
 
     def _principal_article(self, blocks: list[Block]) -> Element | None:
         """The first <article> from the headline on, unless it opens with a link or the story has already begun."""
@@ -228,8 +234,9 @@ class _Layout:
         hints, names = [f"{relation} <{element.name}>"] * (element.name in _TELLING_TAGS), []
         heads_a_part = element.name == "header" and (above.article or above.in_main)
         flag = 1 if heads_a_part else 2 * (element.name in _FURNITURE_TAGS)
-        # Classes in code name its syntax, and the id of a heading spells its text.
-        for source in () if own.in_code else ("class", "role") if element.name in HEADINGS else ("class", "id", "role"):
+        # Classes in code name its syntax, and the id of a heading or a chapter spells its text.
+        is_anchor = element.name in HEADINGS or element in self._chapters
+        for source in () if own.in_code else ("class", "role") if is_anchor else ("class", "id", "role"):
             for word, family, strength in _name_words(element.attributes.get(source, ""), source):
                 names.append(f"{relation} {source} {word}")
                 hints += [f"{relation} {family} {strength}", f"{relation} {family} {source}"] * bool(family)
@@ -242,6 +249,38 @@ class _Layout:
         )
 
 
+def _prose_under_headings(page: Page) -> Counter[Block]:
+    """For each heading, the words outside links that follow it in its own container, up to the next heading."""
+    told, heading = Counter(), None
+    for block in page.blocks:
+        box = block.element.box
+        if box.name in HEADINGS:
+            heading = block
+        elif heading and heading.element.box.parent in (box, box.parent):
+            told[heading] += block.words - block.link_words
+    return told
+
+
+def _chapters(page: Page) -> set[Element]:
+    """The sections of a generated outline: siblings whose ids spell their headings, not all in furniture words.
+
+    Reader comments are often appended in just that form, so a section named after them is no chapter.
+    """
+    spelt = {}
+    for block in page.blocks:
+        box = block.element.box
+        if box.name in HEADINGS and (words := _words_in(box.parent.attributes.get("id", ""))):
+            if words == _words_in(block.text):
+                spelt[box.parent] = set(map(_FAMILY_OF.get, words))
+    outlines = {(section.parent, section.name) for section, families in spelt.items() if families == {None}}
+    listed = (section for section in spelt if (section.parent, section.name) in outlines)
+    return {section for section in listed if "comments" not in spelt[section]}
+
+
+def _words_in(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 def _landmarks(element: Element, above: _Context) -> _Context:
     is_article = element.name == "article" or element.attributes.get("itemprop") == "articleBody"
     return _Context(
@@ -255,7 +294,7 @@ def _name_words(value: str, source: str) -> Iterator[tuple[str, str | None, int]
     """Each word of a class, id or role, with its family and the flag that it raises."""
     is_story = any(name in NAME_FAMILIES["story"] for name in value.split())
     for name in value.split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        words = _words_in(name)
         is_topic = source == "id" and not all(word in _FAMILY_OF or word in LAYOUT_WORDS for word in words)
         for word in words:
             family = _FAMILY_OF.get(word)

@@ -61,6 +61,9 @@ LAYOUTS = {
 
 _LINKS = "See <a href=a>the first report</a>, <a href=b>the second</a> and <a href=c>the third</a>."
 _TOPICS = {"discussion": LEAD, "related-work": LONG, "binary-search": OTHER}
+_CHAPTERS = {"History": LEAD, "Advertising": LONG, "Cookies": OTHER, "Navigation": prose(8, 50)}
+_OUTLINE = "".join(f"<section id={name.lower()}><h2>{name}</h2><p>{text}</section>" for name, text in _CHAPTERS.items())
+_OUTLINE_LINES = [line for chapter in _CHAPTERS.items() for line in chapter]
 # What an article may go on with after its story, and the lines that this adds.
 CONTINUATIONS = {
     "links": (f"<p>{_LINKS}</p>", ["See the first report, the second and the third."]),
@@ -72,6 +75,12 @@ CONTINUATIONS = {
         "".join(f"<section id={name}><h2>{name}</h2><p>{text}</p></section>" for name, text in _TOPICS.items()),
         [line for topic in _TOPICS.items() for line in topic],
     ),
+    "chapters": (_OUTLINE, _OUTLINE_LINES),
+    "chapters and comments": (
+        f"{_OUTLINE}<section id=comments><h2>Comments</h2><p>{LONG_JUNK}</section>",
+        _OUTLINE_LINES,
+    ),
+    "headed advert": (f"<section id=advertising><h2>Advertising</h2><p>{LEAD}</p></section>", []),
     "steps": (
         f"<div><div><b>Step one</b><p>{LONG}</p></div><div><b>Step two</b><p>{OTHER}</p></div></div>",
         ["Step one", LONG, "Step two", OTHER],
@@ -112,6 +121,13 @@ def _pages() -> dict[str, tuple[str, list[str]]]:
         for wrapper in ("<main>{}</main>", "<div id=content>{}</div>", "<div>{}</div>", "{}"):
             page = f"<div>{MENU}</div>{wrapper.format(article)}<div>{MENU}<div>{JUNK}</div></div>"
             pages[f"{name} in {wrapper}"] = page, story + [text for texts in SECTIONS for text in texts]
+    for tag in ("article", "main", "div"):
+        two_headings = f"<h1>Tea</h1>{BODY}<h1>{TITLE}</h1><p>{LONG}</p>"
+        pages[f"short headline in {tag}"] = f"{MENU}<{tag}>{two_headings}</{tag}>", ["Tea", FIRST, SECOND, TITLE, LONG]
+        pages[f"chapters in {tag}"] = f"{MENU}<{tag}>{STORY}{_OUTLINE}</{tag}><footer>{JUNK}", story + _OUTLINE_LINES
+    pages["short teaser first"] = f"<aside><article><h1>Tea</h1><p>{JUNK}</article></aside><article>{STORY}", story
+    pages["short lead"] = f"<article><h1>Tea</h1><p>{JUNK}</p>{STORY}</article>", ["Tea", JUNK, *story]
+    pages["site name and tagline"] = f"<div><h1>Site</h1><p>{JUNK}</p>{MENU}</div><div>{STORY}</div>", story
     table = "<section><h2>Sizes</h2><table><tr><td>S<td>M</table></section>"
     pages["main to its last cell"] = (
         f"<p>{LONG_JUNK}</p><main><section>{STORY}</section>{table}</main><p>{LONG_JUNK}</p>",
