@@ -30,6 +30,7 @@ from moodatlas.llm.vectors import Vectors, by_length, cosines, matrix, packed_ro
 from moodatlas.operators.joins import Lookup
 from moodatlas.session import shared_with_tasks, side_by_side
 
+_POSTINGS = pa.schema({"part": pa.int64(), "length": pa.int32(), "ids": pa.binary(), "prefixes": pa.binary()})
 _CANDIDATES = pa.schema({"query": pa.int64(), "wanted": pa.binary()})
 _NEIGHBOURS = pa.schema({"query": pa.int64(), "first": pa.int64(), "score": pa.float64()})
 _REQUESTS_AT_ONCE = 4096
@@ -113,10 +114,12 @@ class PermutationIndex:
         if k < 1:
             raise ValueError(f"A search must ask for at least one neighbour, got {k}.")
         asked, depth = Vectors.of(queries, key, vector), k + 1
-        routed = checkpoint(_with_packs(asked.distinct.select("id", "vector"), partial(_routed, self.files)))
-        posted = _with_packs(self.prefixes, partial(_posted, self.files))
-        in_packs = [table.select("*", *named(part="explode(packs)")).drop("packs") for table in (posted, routed)]
-        candidates = _served(*in_packs, queries_per_task, partial(_ranked, self.files, depth), _CANDIDATES)
+        unique = asked.distinct.select("id", "vector")
+        with_packs = f"{unique.schema.toDDL()}, packs array<bigint>"
+        routed = checkpoint(unique.mapInArrow(partial(_routed, self.files), with_packs))
+        requests = routed.select("id", "vector", *named(part="explode(packs)"))
+        posted = self.prefixes.mapInArrow(partial(_posted, self.files), from_arrow_schema(_POSTINGS))
+        candidates = _served(posted, requests, queries_per_task, partial(_ranked, self.files, depth), _CANDIDATES)
         found = self._exact_scores(candidates, routed, depth, shard_components)
         others = f"slice(filter(nearest, other -> other.vec_id != id OR {not exclude_self}), 1, {k})"
         return (
@@ -228,27 +231,21 @@ def _served(stored: DataFrame, requests: DataFrame, per_task: int, serve: Callab
     return holders.cogroup(askers).applyInArrow(served, from_arrow_schema(schema))
 
 
-def _with_packs(table: DataFrame, add_packs: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (part for batch in batches for part in add_packs(batch))
-
-    return table.mapInArrow(added, f"{table.schema.toDDL()}, packs array<bigint>")
-
-
-def _posted(files: Broadcast, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Each row with the distinct packs of its postings."""
-    for length in batch["length"].unique():
-        rows = batch.filter(pc.equal(batch["length"], length))
-        prefixes = unpacked_rows(rows["prefix"], np.uint16)
-        packs = np.sort(files.value[length.as_py()].packs_of_rows(rows["id"].to_numpy(), prefixes))
-        is_new = np.diff(packs, prepend=-1) > 0
-        offsets = np.append(0, np.cumsum(is_new.sum(axis=1)))
-        yield rows.append_column("packs", pa.ListArray.from_arrays(offsets, packs[is_new]))
+def _posted(files: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, length and pack one block: the ids and prefixes of the rows that have a posting there."""
+    for batch in batches:
+        for length in batch["length"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["length"], length)).sort_by("id")
+            ids, prefixes = rows["id"].to_numpy(), unpacked_rows(rows["prefix"], np.uint16)
+            packs = files.value[length].packs_of_rows(ids, prefixes)
+            members = ((pack, np.unique(places // packs.shape[1])) for pack, places in _places_of_each(packs.ravel()))
+            blocks = [(pack, length, packed_ids(ids[own]), prefixes[own].tobytes()) for pack, own in members]
+            yield _batch_of(blocks, _POSTINGS)
 
 
-def _routed(files: Broadcast, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _routed(files: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each query with the packs of the files that it must read."""
-    for length, rows in by_length(batch):
+    for length, rows in (part for batch in batches for part in by_length(batch)):
         if own := files.value.get(length):
             orders = own.pivots.orders(matrix(rows["vector"], length), own.probes)
             yield rows.append_column("packs", pa.array(list(map(own.packs_of_files, orders)), pa.list_(pa.int64())))
@@ -257,11 +254,13 @@ def _routed(files: Broadcast, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]
 def _ranked(files: Broadcast, k: int, pack: pa.Table, queries: pa.Table) -> Iterator[tuple]:
     """Each query with the ids of its candidates in the pack."""
     for length, asking in by_length(queries):
-        if len(rows := pack.filter(pc.equal(pack["length"], length))):
-            postings = pack["part"][0].as_py(), rows["id"].to_numpy(), unpacked_rows(rows["prefix"], np.uint16)
+        if len(blocks := pack.filter(pc.equal(pack["length"], length))):
+            ids = np.concatenate(list(map(unpacked_ids, blocks["ids"].to_pylist())))
+            prefixes = np.frombuffer(b"".join(blocks["prefixes"].to_pylist()), np.uint16).reshape(len(ids), -1)
+            postings = pack["part"][0].as_py(), ids, prefixes
             candidates = files.value[length].candidates(*postings, matrix(asking["vector"], length), k)
             answers = zip(asking["id"].to_pylist(), candidates)
-            yield from ((query, packed_ids(ids)) for query, ids in answers if len(ids))
+            yield from ((query, packed_ids(wanted)) for query, wanted in answers if len(wanted))
 
 
 def _by_shard(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,10 +269,7 @@ def _by_shard(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         queries, lists, requests = batch["id"].to_numpy(), batch["wanted"].to_pylist(), []
         for start, end in pairwise([0, *np.flatnonzero(np.diff(queries)) + 1, len(batch)]):
             ids = np.concatenate(list(map(unpacked_ids, lists[start:end])))
-            parts = scattered(ids) % shards
-            order = parts.argsort()
-            for places in np.split(order, np.flatnonzero(np.diff(parts[order])) + 1):
-                requests.append((start, packed_ids(ids[places]), parts[places[0]]))
+            requests += [(start, packed_ids(ids[own]), part) for part, own in _places_of_each(scattered(ids) % shards)]
         for some in batched(requests, _REQUESTS_AT_ONCE):
             rows, wanted, parts = map(pa.array, zip(*some))
             vectors = batch["vector"].take(rows)
@@ -304,5 +300,11 @@ def _best(k: int, shard: dict[int, tuple[np.ndarray, np.ndarray]], requests: pa.
             yield from ((query, ids[places[best]], scores[best]) for best in (-scores).argsort(kind="stable")[:k])
 
 
+def _places_of_each(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the places at which it stands."""
+    order = values.argsort()
+    return ((int(values[places[0]]), places) for places in np.split(order, np.flatnonzero(np.diff(values[order])) + 1))
+
+
 def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
