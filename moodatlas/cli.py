@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodatlas.jobs import analysis, diagnostics, fitting, running_moments, scoring
+from moodatlas.jobs import analysis, completion, diagnostics, fitting, running_moments, scoring
 from moodatlas.plans import (
     charts,
     comparisons,
@@ -35,6 +35,7 @@ JOBS = (
     analysis.estimate_means,
     analysis.estimate_robust_means,
     analysis.estimate_national_mean,
+    completion.complete_factors,
     fitting.fit_states,
     fitting.check_models,
     diagnostics.diagnose_chains,

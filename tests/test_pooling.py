@@ -5,10 +5,12 @@ import math
 import numpy as np
 import pytest
 
+from moodatlas import cli
 from moodatlas.operators.imputation import impute_repeatedly
 from moodatlas.operators.pooling import pool_estimates, pooled_means
 from moodatlas.plans import living_conditions
 from moodatlas.session import ROWS_PER_TASK
+from moodatlas.sources.folders import read_tables
 from moodatlas.sources.tables import FACTORS
 from tests.samples import table_of
 from tests.support import assert_rows, keyed, read_frame, rows_of, settings
@@ -101,3 +103,17 @@ def test_the_states_factors_stay_near_their_observed_means(spark, data_dir):
             elif own[name].count() >= 10:
                 covered.append(row.low < own[name].mean() < row.high)
     assert np.mean(covered) > 0.95
+
+
+def test_factor_files_are_completed_from_the_command_line(spark, tmp_path):
+    (tmp_path / "factors.csv").write_text("code,cost.of.life,sun%\nNO,120,40\nSO,90,70\nWS,101,\nEA,99,55\n")
+    job = ["complete-factors", "--factors", f"{tmp_path}/factors.csv", "--output", f"{tmp_path}/out"]
+    with pytest.raises(ValueError, match="lacks the columns area_id"):
+        cli.main(job)
+    cli.main([*job, "--key", "code", "--sweeps", "1"])
+    tables = read_tables(spark, f"{tmp_path}/out")
+    fills = [row.sun_pct for row in tables["completed"].collect() if row.code == "WS"]
+    assert len(fills) == 5 and set(fills) <= {40, 55, 70}
+    means = keyed(tables["means"], "variable")
+    assert means["sun_pct"].estimate == pytest.approx((165 + np.mean(fills)) / 4)
+    assert means["cost_of_life"].se == pytest.approx(np.std([120, 90, 101, 99], ddof=1) / 2)
