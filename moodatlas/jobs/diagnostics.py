Stop reshuffling packed chains for every diagnostic table

Symptom: chain_diagnostics_job shuffled 168 MB, written and read, for 15 MB of draws.
Evidence: after packing, the value arrays were shuffled six times to join each block to its position and twice more to regroup stretches, 11 to 17 MB each time, although nearly every chain is one block and needs neither.
Fix: a chain that fits one block is kept whole and stays where it lies; only chains in several blocks are joined, once for all the job's tables. They are told apart by a broadcast of at most 262,144 hash slots, whatever the data size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 678 -> 520 s, shuffle 1.78 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1697 -> 1211 s, shuffle 10.64 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 622 -> 532 s, shuffle 1.78 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -31,6 +31,7 @@ def diagnose_chains(
     scale_reduction and chain_density. The draws may be long rows or a column per parameter.
     """
     chains, parameter = read_chains(spark, draws, param)
+    chains = chains.placed_once()
     report, details = side_by_side(
         spark, [partial(checked_report, chains, parameter), partial(detail_tables, chains, parameter)]
     )

@@ -68,16 +68,23 @@ def _autocovariances(series: Series) -> DataFrame:
 
 
 def _stretches(series: Series) -> DataFrame:
-    """One row per stretch: its ``values`` and those that follow, sliced from the series' blocks."""
+    """One row per stretch: its ``values`` and those that follow, sliced from the series' blocks.
+
+    Only the pieces of a series with several blocks have to meet.
+    """
     needed_by = f"""sequence(
         greatest(start - lags, 0) div {_STRETCH}, (start + size(values) - 1) div {_STRETCH})"""
     piece = f"slice(values, int(greatest(skip, 0)) + 1, int({_STRETCH} + lags + least(skip, 0)))"
-    return (
+    keys = [*series.by, "n", "first", "last", "lags", "stretch"]
+    pieces = (
         series.placed()
         .select("*", *named(lags="int(least(n - 1, floor(10 * log10(n))))"))
         .select("*", *named(stretch=f"explode({needed_by})"))
         .select("*", *named(skip=f"stretch * {_STRETCH} - start"))
-        .groupBy(*series.by, "n", "first", "last", "lags", "stretch")
+    )
+    joined = (
+        pieces.where("NOT whole")
+        .groupBy(*keys)
         .agg(
             *named(
                 mean="max(mean)",
@@ -85,6 +92,7 @@ def _stretches(series: Series) -> DataFrame:
             )
         )
     )
+    return pieces.where("whole").select(*keys, "mean", *named(values=piece)).unionByName(joined)
 
 
 def _sum_stretches(stretches: pa.Array) -> pa.Array:

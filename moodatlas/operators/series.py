@@ -25,8 +25,10 @@ _BLOCK_BITS = 16
 _BLOCK_SIZE = 1 << _BLOCK_BITS
 # A block with fewer values than this is a crumb.
 _CRUMB = 256
-# Arrow batches that are cut into blocks together; with the default size they fill two blocks.
-_BATCHES_AT_ONCE = 13
+# Arrow batches that are cut into blocks together; with the default size they nearly fill a block.
+_BATCHES_AT_ONCE = 6
+# Series are set apart by their hash modulo this, so no more numbers than this are ever broadcast.
+_SLOTS = 1 << 18
 _MOMENTS = "n bigint, mean double, sd double, min_value double, max_value double"
 
 
@@ -43,23 +45,49 @@ class Series:
     blocks: DataFrame
     size: int
     n_blocks: int
+    stored_places: DataFrame | None = None
 
     def where(self, condition: str) -> "Series":
         """The series whose keys meet a condition. The two counts remain as upper bounds."""
-        return replace(self, blocks=self.blocks.where(condition))
+        return replace(self, blocks=self.blocks.where(condition), stored_places=None)
 
     def end_to_end(self, by: Sequence[str]) -> "Series":
         """The series that agree in ``by`` as one, in the order of their other keys. Nothing moves."""
         others = [quoted(name) for name in self.by if name not in by]
-        return replace(self, by=tuple(by), order=(*others, *self.order))
+        return replace(self, by=tuple(by), order=(*others, *self.order), stored_places=None)
+
+    def placed_once(self) -> "Series":
+        """The same series with :meth:`placed` stored, for when several tables are built from it."""
+        return replace(self, stored_places=checkpoint(self.placed()))
 
     def placed(self) -> DataFrame:
-        """Each block's arrays, ``own`` moments and zero-based ``start``; its series' ``n, mean, first, last``."""
+        """Each block's arrays, ``own`` moments and zero-based ``start``; its series' ``n, mean, first, last``.
+
+        A block that is known to be a ``whole`` series holds all of that itself, and is not shuffled.
+        """
+        if self.stored_places is not None:
+            return self.stored_places
+        split, single = _set_apart(self.blocks, self.by, "count(*) > 1")
+        in_place = _contents(single).select(
+            "*",
+            *named(
+                start="0L",
+                n="own.n",
+                mean=clamp("own.n * own.mean / own.n", "own.min_value", "own.max_value"),
+                first="values[0]",
+                last="element_at(values, -1)",
+                whole="true",
+            ),
+        )
+        joined = _contents(split).join(self._places(split).hint("shuffle_hash"), "_block")
+        return in_place.unionByName(joined.withColumn("whole", F.lit(False)))
+
+    def _places(self, blocks: DataFrame) -> DataFrame:
         keys = {f"_key{i}": formula for i, formula in enumerate(self.order)}
         order = ", ".join(keys)
         whole = over(self.by, f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
         mean = f"sum(n * mean) {whole} / sum(n) {whole}"
-        places = self.blocks.select("*", *named(**keys, head="values[0]", tail="element_at(values, -1)")).select(
+        return blocks.select("*", *named(**keys, head="values[0]", tail="element_at(values, -1)")).select(
             "_block",
             *named(
                 start=f"sum(n) {over(self.by, order)} - n",
@@ -69,9 +97,6 @@ class Series:
                 last=f"last(tail) {whole}",
             ),
         )
-        moments = T.StructType.fromDDL(_MOMENTS).names
-        contents = self.blocks.withColumn("own", F.struct(*moments)).drop(*moments)
-        return contents.join(places.hint("shuffle_hash"), "_block")
 
 
 @dataclass(frozen=True)
@@ -128,6 +153,24 @@ def sorted_values(series: Series, by: Sequence[str]) -> SortedValues:
     return SortedValues(tuple(by), (), counts, packed.size, checkpoint(packed.placed()))
 
 
+def _set_apart(blocks: DataFrame, by: Sequence[str], condition: str) -> tuple[DataFrame, DataFrame]:
+    """The blocks of the groups that meet an aggregate ``condition``, and the others. Neither is shuffled.
+
+    A group whose hash shares a slot with one that meets the condition goes along with it, so the first
+    table must take a route that is right for any group.
+    """
+    slot = named(_slot=f"pmod(xxhash64({listed(by) or 0}), {_SLOTS})")
+    taken = F.broadcast(blocks.groupBy(*by).agg(*named(_meets=condition)).where("_meets").select(*slot).distinct())
+    slotted = blocks.select("*", *slot)
+    meeting, others = (slotted.join(taken, "_slot", how).drop("_slot") for how in ("left_semi", "left_anti"))
+    return meeting, others
+
+
+def _contents(blocks: DataFrame) -> DataFrame:
+    moments = T.StructType.fromDDL(_MOMENTS).names
+    return blocks.withColumn("own", F.struct(*moments)).drop(*moments)
+
+
 def _pack(rows: DataFrame, by: Sequence[str], order: str, within: Sequence[str] = ()) -> Series:
     """Cut partitions, in which each series ascends, into blocks that do not span two values of ``within``.
 
@@ -138,16 +181,23 @@ def _pack(rows: DataFrame, by: Sequence[str], order: str, within: Sequence[str]
     arrays = [T.StructField(names[name], T.ArrayType(rows.schema[name].dataType)) for name in names]
     schema = T.StructType([*(rows.schema[name] for name in by), *arrays, *T.StructType.fromDDL(_MOMENTS)])
 
+    def cut(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+        offsets = np.append(starts, len(batch)).astype(np.int32)
+        columns = [batch[name].take(starts) for name in by]
+        columns += [pa.ListArray.from_arrays(offsets, batch[name]) for name in names]
+        return pa.record_batch([*columns, *_moments(batch["value"].to_numpy(), starts)], names=schema.names)
+
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
-            opens = np.arange(len(batch)) % _BLOCK_SIZE == 0
-            for name in [*by, *within]:
-                opens[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).fill_null(True).to_numpy(False)
-            starts = np.flatnonzero(opens)
-            offsets = np.append(starts, len(batch)).astype(np.int32)
-            columns = [batch[name].take(starts) for name in by]
-            columns += [pa.ListArray.from_arrays(offsets, batch[name]) for name in names]
-            yield pa.record_batch([*columns, *_moments(batch["value"].to_numpy(), starts)], names=schema.names)
+        # The last block waits for the next batches, so that a series which fits a block stays whole.
+        waiting = []
+        for more in batched(batches, _BATCHES_AT_ONCE):
+            batch = pa.concat_batches([*waiting, *more])
+            starts = _block_starts(batch, [*by, *within])
+            if len(starts) > 1:
+                yield cut(batch[: starts[-1]], starts[:-1])
+            waiting = [batch[starts[-1] :]]
+        for batch in waiting:
+            yield cut(batch, np.array([0]))
 
     packed = rows.mapInArrow(in_blocks, schema)
     blocks, found = checkpoint_and_measure(
@@ -156,6 +206,15 @@ def _pack(rows: DataFrame, by: Sequence[str], order: str, within: Sequence[str]
     return Series(tuple(by), (f"{names[order]}[0]", "_block"), blocks, found["size"], found["blocks"])
 
 
+def _block_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The rows at which the ``keys`` change, or since whose last change another block has filled."""
+    rows = np.arange(len(batch))
+    changes = rows == 0
+    for name in keys:
+        changes[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).fill_null(True).to_numpy(False)
+    return np.flatnonzero((rows - np.maximum.accumulate(rows * changes)) % _BLOCK_SIZE == 0)
+
+
 def _moments(values: np.ndarray, starts: np.ndarray) -> list:
     """The moments of the stretches that begin at ``starts``; those of equal values are exact."""
     n = np.diff(starts, append=len(values))

@@ -3,6 +3,7 @@
 import math
 import os
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -72,6 +73,23 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, build) -> int:
+    """The bytes that shuffles write to compute the table ``build()`` and the checkpoints on its way."""
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as stored:
+        build().checkpoint()
+    return sum(_written(call.args[0]._jdf.queryExecution().executedPlan()) for call in stored.call_args_list)
+
+
+def _written(step) -> int:
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return _written(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        return _written(step.plan())
+    own = step.metrics().apply("shuffleBytesWritten").value() if step.nodeName() == "Exchange" else 0
+    return own + sum(_written(step.children().apply(i)) for i in range(step.children().size()))
+
+
 def _agree(a, b, rel: float, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=rel, abs_tol=tolerance) or (a != a and b != b)
