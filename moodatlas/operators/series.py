Sort a chain's values in place when it is one block

Symptom: chain_density shuffled 65 MB, written and read, for 15 MB of draws.
Evidence: every packed chain was exploded, range-shuffled row by row (14 MB) and packed a second time only to sort it, and then shuffled for its position (11 MB), although nearly every chain already was one array.
Fix: a group that is a single block is sorted with sort_array where it lies. Groups in several blocks keep the sampled ranges, so a very long chain is still spread over tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 428 -> 349 s, shuffle 0.68 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1191 -> 861 s, shuffle 4.07 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 451 -> 322 s, shuffle 0.68 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -143,14 +143,26 @@ def pack_series(draws: DataFrame, by: Sequence[str]) -> Series:
 
 
 def sorted_values(series: Series, by: Sequence[str]) -> SortedValues:
-    """The distribution of the values in each group, which pools one or more of the series."""
-    values = series.blocks.select(*by, "_block", F.explode("values")).select(*by, "_block", *named(value="col + 0D"))
+    """The distribution of the values in each group, which pools one or more of the series.
+
+    A group that is a single block is sorted where it lies. The others are cut into sampled ranges.
+    """
+    split, single = _set_apart(series.blocks, by, "count(*) > 1")
+    ascending = "sort_array(transform(values, value -> value + 0D))"
+    whole = single.select(*by, "n", *named(values=ascending, start="0L", own="struct(n)"))
+    ranged = _sort_by_ranges(split, by).placed().select(*by, "n", "values", "start", *named(own="struct(own.n)"))
+    placed, found = checkpoint_and_measure(whole.unionByName(ranged), size="coalesce(sum(own.n), 0)")
+    counts = placed.select(*by, *named(value="explode(values)", weight="1L"))
+    return SortedValues(tuple(by), (), counts, found["size"], placed)
+
+
+def _sort_by_ranges(blocks: DataFrame, by: Sequence[str]) -> Series:
+    """The values of groups of any size, as one ascending series for each."""
+    values = blocks.select(*by, "_block", F.explode("values")).select(*by, "_block", *named(value="col + 0D"))
     # With the block among the keys, even a value that fills a third of the table is split.
     ranges = values.repartitionByRange(busy_width(values.sparkSession), *by, "value", "_block")
     key = f"4 * pmod(xxhash64({listed(by)}), {1 << 20}) + atan(value)"
-    packed = _pack(ranges.drop("_block").sortWithinPartitions(F.expr(key), "value"), by, "value")
-    counts = packed.blocks.select(*by, *named(value="explode(values)", weight="1L"))
-    return SortedValues(tuple(by), (), counts, packed.size, checkpoint(packed.placed()))
+    return _pack(ranges.drop("_block").sortWithinPartitions(F.expr(key), "value"), by, "value")
 
 
 def _set_apart(blocks: DataFrame, by: Sequence[str], condition: str) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,10 @@ import pytest
 from moodatlas.operators import series
 from moodatlas.operators.autocorrelation import autocorrelation
 from moodatlas.operators.chains import trace
-from moodatlas.operators.series import pack_series
+from moodatlas.operators.draw_summaries import chain_densities
+from moodatlas.operators.series import pack_series, sorted_values
 from moodatlas.session import SHUFFLE_WIDTH
+from tests import brute_force
 from tests.support import assert_rows, settings, shuffled_bytes
 
 CHAIN = ["fit_id", "chain"]
@@ -90,4 +92,26 @@ def test_stored_places_do_not_outlast_a_change_of_the_series(odd_chains):
 
 def test_no_draws_give_no_rows(odd_chains):
     chains = pack_series(odd_chains[0].where("fit_id = 5"), CHAIN).placed_once()
-    assert trace(chains).isEmpty() and autocorrelation(chains).isEmpty()
+    assert trace(chains).isEmpty() and autocorrelation(chains).isEmpty() and chain_densities(chains).isEmpty()
+
+
+def test_chains_that_fit_a_block_are_sorted_where_they_lie(spark):
+    chains = made_up_chains(spark, 20_000)
+    assert shuffled_bytes(spark, lambda: sorted_values(chains, CHAIN).counts) < VALUE_BYTES / 20
+
+
+def test_odd_chains_have_the_same_density_on_either_route(odd_chains, any_slots):
+    rows, kept = odd_chains
+    expected = [
+        (*key, point, x, density, *brute_force.interval(values, 0.95))
+        for key, values in kept.items()
+        if len(values) > 1
+        for point, (x, density) in enumerate(zip(*brute_force.density(values, brute_force.bandwidth(values))))
+    ]
+    assert_rows(chain_densities(pack_series(rows, CHAIN)), expected)
+
+
+def test_sorted_values_have_no_negative_zero(odd_chains, any_slots):
+    values = sorted_values(pack_series(odd_chains[0], CHAIN), CHAIN)
+    assert values.size == sum(map(len, odd_chains[1].values()))
+    assert [str(row.value) for row in values.counts.where("fit_id = 4").collect()] == ["0.0", "0.0"]
