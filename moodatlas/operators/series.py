@@ -145,12 +145,24 @@ def pack_series(draws: DataFrame, by: Sequence[str]) -> Series:
 def sorted_values(series: Series, by: Sequence[str]) -> SortedValues:
     """The distribution of the values in each group, which pools one or more of the series.
 
-    A group that is a single block is sorted where it lies. The others are cut into sampled ranges.
+    A group that is a single block is sorted where it lies, and one that fits a block once its blocks
+    have met. Larger groups are cut into sampled ranges.
     """
+    spark = series.blocks.sparkSession
     split, single = _set_apart(series.blocks, by, "count(*) > 1")
+    large, small = _set_apart(split, by, f"sum(n) > {min(rows_per_task(spark), _BLOCK_SIZE)}")
+    merged = (
+        small.repartition(busy_width(spark), *by)
+        .groupBy(*by)
+        .agg(*named(n="sum(n)", values="flatten(collect_list(values))"))
+    )
     ascending = "sort_array(transform(values, value -> value + 0D))"
-    whole = single.select(*by, "n", *named(values=ascending, start="0L", own="struct(n)"))
-    ranged = _sort_by_ranges(split, by).placed().select(*by, "n", "values", "start", *named(own="struct(own.n)"))
+    whole = (
+        single.select(*merged.columns)
+        .unionByName(merged)
+        .select(*by, "n", *named(values=ascending, start="0L", own="struct(n)"))
+    )
+    ranged = _sort_by_ranges(large, by).placed().select(*by, "n", "values", "start", *named(own="struct(own.n)"))
     placed, found = checkpoint_and_measure(whole.unionByName(ranged), size="coalesce(sum(own.n), 0)")
     counts = placed.select(*by, *named(value="explode(values)", weight="1L"))
     return SortedValues(tuple(by), (), counts, found["size"], placed)

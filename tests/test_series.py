@@ -8,9 +8,9 @@ import pytest
 from moodatlas.operators import series
 from moodatlas.operators.autocorrelation import autocorrelation
 from moodatlas.operators.chains import trace
-from moodatlas.operators.draw_summaries import chain_densities
+from moodatlas.operators.draw_summaries import chain_densities, curves_with_intervals
 from moodatlas.operators.series import pack_series, sorted_values
-from moodatlas.session import SHUFFLE_WIDTH
+from moodatlas.session import ROWS_PER_TASK, SHUFFLE_WIDTH
 from tests import brute_force
 from tests.support import assert_rows, settings, shuffled_bytes
 
@@ -100,15 +100,38 @@ def test_chains_that_fit_a_block_are_sorted_where_they_lie(spark):
     assert shuffled_bytes(spark, lambda: sorted_values(chains, CHAIN).counts) < VALUE_BYTES / 20
 
 
-def test_odd_chains_have_the_same_density_on_either_route(odd_chains, any_slots):
-    rows, kept = odd_chains
-    expected = [
+def test_pooled_chains_that_fit_a_block_move_once_and_packed(spark):
+    chains = made_up_chains(spark, 15_000)
+    assert shuffled_bytes(spark, lambda: sorted_values(chains, ["fit_id"]).counts) < 1.05 * VALUE_BYTES
+
+
+def test_a_large_pool_of_short_chains_is_still_spread(spark):
+    placed = sorted_values(made_up_chains(spark, 60_000), ["fit_id"]).placed
+    sizes = [row.n for row in placed.select("own.n").collect()]
+    assert sum(sizes) == DRAWS and max(sizes) <= 65_536
+
+
+def direct_curves(groups):
+    return [
         (*key, point, x, density, *brute_force.interval(values, 0.95))
-        for key, values in kept.items()
+        for key, values in groups.items()
         if len(values) > 1
         for point, (x, density) in enumerate(zip(*brute_force.density(values, brute_force.bandwidth(values))))
     ]
-    assert_rows(chain_densities(pack_series(rows, CHAIN)), expected)
+
+
+def test_odd_chains_have_the_same_density_on_either_route(odd_chains, any_slots):
+    rows, kept = odd_chains
+    assert_rows(chain_densities(pack_series(rows, CHAIN)), direct_curves(kept))
+
+
+@pytest.mark.parametrize("limit", ["79", "80"])
+def test_odd_chains_pool_alike_on_either_side_of_the_limit(spark, odd_chains, any_slots, limit):
+    rows, kept = odd_chains
+    pooled = {(fit,): np.concatenate([x for key, x in kept.items() if key[0] == fit]) for fit, _ in kept}
+    with settings(spark, {ROWS_PER_TASK: limit}):
+        curves = curves_with_intervals(sorted_values(pack_series(rows, CHAIN), ["fit_id"]))
+        assert_rows(curves.drop("bandwidth"), direct_curves(pooled))
 
 
 def test_sorted_values_have_no_negative_zero(odd_chains, any_slots):
