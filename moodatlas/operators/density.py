Join intervals to density curves before they become rows

Symptom: chain_density shuffled 52 MB instead of 39 MB, written and read, whenever Spark did not broadcast the intervals, which it cannot do once there are many chains.
Evidence: each curve was exploded into 512 rows, and all 517,632 rows (12.5 MB) were then shuffled and sorted only to pick up two numbers per chain.
Fix: the bins are collected by the group's keys alone and meet their interval there, in a hash join that moves only the intervals, before the curve is evaluated. density_curve takes such per-group columns as `beside`.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 428 -> 349 s, shuffle 0.68 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1191 -> 861 s, shuffle 4.07 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 451 -> 322 s, shuffle 0.68 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -22,6 +22,8 @@ from moodatlas.operators.ordering import Distribution, distribution, observation
 from moodatlas.operators.quantiles import describe, sketch
 
 POINTS = 512
+# The columns that lay out a group's curve.
+_GRID = ("n", "bandwidth", "low", "high")
 _STEP = f"((high - low) / {POINTS - 1})"
 _X = f"if(point = {POINTS - 1}, high, low + point * {_STEP})"
 # Bandwidths from its centre at which a kernel underflows to zero.
@@ -34,13 +36,14 @@ _QUARTILE_ACCURACY = 10_000
 _QUARTILE_MARGIN = 0.001
 
 
-def density_curve(values: Distribution, adjust: float = 1.0) -> DataFrame:
+def density_curve(values: Distribution, adjust: float = 1.0, beside: DataFrame | None = None) -> DataFrame:
     """512 rows per group with two or more values: ``point, n, bandwidth, x, density``.
 
     The bandwidth is Silverman's rule of thumb times ``adjust``. The points run evenly from three
-    bandwidths below the least value to three above the greatest.
+    bandwidths below the least value to three above the greatest. ``beside`` has a row per group,
+    whose columns are repeated at each point.
     """
-    return _as_rows(_curves(values.gathered(), describe(values), values.by, adjust), values.by)
+    return _as_rows(_curves(values.gathered(), describe(values), values.by, adjust, beside=beside), values.by)
 
 
 def density_mode(values: Distribution, *more: Column) -> DataFrame:
@@ -88,7 +91,8 @@ def sketched_density_curve(rows: DataFrame, value: str, by: Sequence[str] = ())
 
 def _as_rows(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     points = curves.select("*", F.posexplode_outer("curve").alias("point", "density"))
-    return points.select(*by, "point", "n", "bandwidth", *named(x=_X), "density")
+    beside = curves.drop(*by, *_GRID, "curve").columns
+    return points.select(*by, "point", "n", "bandwidth", *named(x=_X), "density", *beside)
 
 
 def _curves(
@@ -97,6 +101,7 @@ def _curves(
     by: Sequence[str],
     adjust: float = 1.0,
     terms: int = _EXACT_TERMS,
+    beside: DataFrame | None = None,
 ) -> DataFrame:
     """Each group's ``curve`` as an array, from weighted ``values`` and their :func:`describe` row."""
     if not adjust > 0:
@@ -118,24 +123,27 @@ def _curves(
             ),
         )
     )
-    grid = [*by, "n", "bandwidth", "low", "high"]
     sums = ", ".join(f"sum(damped{' * u' * power})" for power in range(terms))
     # A kernel is exactly zero beyond its reach, so only a bounded number of bins can matter.
     to_nearest_point = f"abs(value - low - rint((value - low) / {_STEP}) * {_STEP})"
     in_reach = f"{to_nearest_point} <= {_REACH} * bandwidth + 1e-15 * (abs(low) + abs(high))"
     evaluate = F.arrow_udf(_evaluate_curves, "array<double>")
-    return (
+    binned = (
         join_back(values, grids, by)
         .where(in_reach)
         .select("*", *named(centre="rint(value / bin_width) * bin_width"))
         .select("*", *named(u="(value - centre) / bandwidth"))
         .select("*", *named(damped="weight * exp(-u * u / 2)"))
-        .groupBy(*grid, "centre")
+        .groupBy(*by, *_GRID, "centre")
         .agg(*named(bin=f"array(centre, {sums})"))
-        .groupBy(*grid)
-        .agg(*named(bins="collect_list(bin)"))
-        .select(*grid, evaluate(F.struct("n", "bandwidth", "low", "high"), "bins").alias("curve"))
+        .groupBy(*by)
+        .agg(*(F.max(name).alias(name) for name in _GRID), *named(bins="collect_list(bin)"))
+        .where("size(bins) > 0")
     )
+    if beside is not None:
+        # Here the bins are partitioned by group and need not move; past the Python step they would.
+        binned = join_groups(binned, beside.hint("shuffle_hash") if by else beside, by)
+    return binned.withColumn("curve", evaluate(F.struct(*_GRID), "bins")).drop("bins")
 
 
 def _evaluate_curves(grids: pa.Array, groups: pa.Array) -> pa.Array:

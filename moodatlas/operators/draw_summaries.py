@@ -36,7 +36,7 @@ def convergence_report(chains: Series, by: Sequence[str]) -> DataFrame:
 def curves_with_intervals(values: Distribution, mass: float = 0.95, adjust: float = 1.0) -> DataFrame:
     """Each group's density curve, with its highest-density interval repeated in every row."""
     intervals = highest_density_intervals(values, [mass]).drop("n")
-    return join_groups(density_curve(values, adjust), intervals, values.by).select(
+    return density_curve(values, adjust, beside=intervals).select(
         *values.by, "point", "bandwidth", "x", "density", "hdi_low", "hdi_high"
     )
 

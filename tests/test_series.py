@@ -8,7 +8,10 @@ import pytest
 from moodatlas.operators import series
 from moodatlas.operators.autocorrelation import autocorrelation
 from moodatlas.operators.chains import trace
+from moodatlas.operators.density import density_curve
 from moodatlas.operators.draw_summaries import chain_densities, curves_with_intervals
+from moodatlas.operators.intervals import highest_density_intervals
+from moodatlas.operators.ordering import distribution
 from moodatlas.operators.series import pack_series, sorted_values
 from moodatlas.session import ROWS_PER_TASK, SHUFFLE_WIDTH
 from tests import brute_force
@@ -111,6 +114,19 @@ def test_a_large_pool_of_short_chains_is_still_spread(spark):
     assert sum(sizes) == DRAWS and max(sizes) <= 65_536
 
 
+def test_curves_are_not_shuffled_to_meet_their_intervals(spark):
+    values = sorted_values(made_up_chains(spark, 1000), CHAIN)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        curves = shuffled_bytes(spark, lambda: density_curve(values))
+        intervals = shuffled_bytes(spark, lambda: highest_density_intervals(values))
+        assert shuffled_bytes(spark, lambda: curves_with_intervals(values)) < 1.1 * (curves + intervals)
+
+
+@pytest.mark.parametrize(("size", "points"), [(0, 0), (1, 0), (2, 512)])
+def test_ungrouped_values_have_a_curve_from_two_values_on(spark, size, points):
+    assert len(curves_with_intervals(distribution(spark.range(size), "id")).collect()) == points
+
+
 def direct_curves(groups):
     return [
         (*key, point, x, density, *brute_force.interval(values, 0.95))
